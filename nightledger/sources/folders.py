@@ -1,0 +1,65 @@
+"""Folders on whichever file system the cluster uses, and the shared folder for intermediate data."""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_setup_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session without that setting falls back on a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="nightledger-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
+
+
+def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """``out_dir`` if the caller named one, otherwise a new folder for this run inside the shared folder."""
+    return str(out_dir) if out_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. It appears all at once, so it can vouch for the data written before it."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def marked_subfolders(spark: SparkSession, folder: str, marker: str) -> list[str]:
+    """The sorted names of the subfolders that hold the marker file."""
+    file_system, pattern = _locate(spark, f"{folder}/*/{marker}")
+    return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or [])
