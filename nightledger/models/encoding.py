@@ -42,6 +42,7 @@ class Encoder:
         n_levels: the number of levels of each category.
         base_rate: the occupancy of all training rows.
         condensed: categories that take a single position, holding their level's occupancy; see :meth:`within`.
+        blanked: features whose positions stay empty; see :meth:`without`.
     """
 
     features: Features
@@ -49,18 +50,20 @@ class Encoder:
     n_levels: Mapping[str, int]
     base_rate: float
     condensed: tuple[str, ...] = ()
+    blanked: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, patterns: DataFrame, features: Features) -> "Encoder":
         """Learn the levels from weighted training rows: distinct non-null values, in ascending order."""
+        if not features.categorical:
+            return cls(features, summary_table(patterns.sparkSession, [], _LEVELS_SCHEMA), {}, 0.0)
         values = [
             F.struct(
                 F.lit(name).alias("feature"),
                 _as_number(patterns, name).alias("number"),
                 _as_level(patterns, name).alias("level"),
             )
-            for name in features.names
-            if name in features.categorical or not features.categorical
+            for name in features.categorical
         ]
         counts = (
             patterns.select(F.inline(F.array(*values)), LABEL, WEIGHT)
@@ -92,8 +95,14 @@ class Encoder:
         return sum(map(self.n_positions, self.features.names))
 
     def without(self, feature: str) -> "Encoder":
-        """An encoder with the same levels that leaves one feature out."""
-        return replace(self, features=self.features.without(feature))
+        """An encoder that hides one feature but moves no other.
+
+        Trees sample features by position. With the layout unchanged they draw the same ones as before, so any
+        difference in the fit is due to the hidden feature and not to chance.
+        """
+        if feature not in self.features.names:
+            raise ValueError(f"{feature} is not one of {self.features.names}")
+        return replace(self, blanked=(*self.blanked, feature))
 
     def within(self, max_width: int) -> "Encoder":
         """This encoder if its vector fits a learner's limit, otherwise one that condenses the widest categories.
@@ -128,7 +137,7 @@ class Encoder:
         Spark has no function that builds a sparse vector from indices, but it reads one from JSON. That keeps
         the work in the JVM and, unlike ``VectorAssembler``, needs no metadata entry per position.
         """
-        entries = ", ".join(self._entry(name, offset) for name, offset in self.offsets.items())
+        entries = ", ".join(self._entry(name, at) for name, at in self.offsets.items() if name not in self.blanked)
         present = f"filter(array({entries}), entry -> entry.at IS NOT NULL)"
         sparse = f"struct(0 AS type, {self.width} AS size, {present}.at AS indices, {present}.is AS values)"
         parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS v))"), StructType().add("v", VectorUDT()))
@@ -137,9 +146,8 @@ class Encoder:
     def save(self, path: str) -> None:
         """Write the levels and the layout, replacing what is there."""
         self.levels.write.parquet(f"{path}/levels", "overwrite")
-        layout = {**vars(self.features), **vars(self), "features": None, "levels": None}
-        layout = json.dumps({name: value for name, value in layout.items() if value is not None})
-        line = summary_table(self.levels.sparkSession, [{"value": layout}], "value string")
+        layout = {name: value for name, value in vars(self).items() if name != "levels"}
+        line = summary_table(self.levels.sparkSession, [{"value": json.dumps(layout, default=vars)}], "value string")
         line.write.mode("overwrite").text(f"{path}/layout")
 
     @classmethod
@@ -147,11 +155,12 @@ class Encoder:
         """Read what :meth:`save` wrote."""
         layout = json.loads(spark.read.text(f"{path}/layout").first().value)
         return cls(
-            Features(tuple(layout["numeric"]), tuple(layout["categorical"])),
+            Features(**{kind: tuple(names) for kind, names in layout["features"].items()}),
             spark.read.schema(_LEVELS_SCHEMA).parquet(f"{path}/levels"),
             layout["n_levels"],
             layout["base_rate"],
             tuple(layout["condensed"]),
+            tuple(layout["blanked"]),
         )
 
     def _has_indicators(self, feature: str) -> bool:

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import normalize_name, parse_date, parse_decimal, parse_integer
 from nightledger.operators.rows import spread
-
-# The years that the booking system exported as Latin-1; all others are UTF-8.
-LATIN_1_YEARS = (2017, 2018)
+from nightledger.settings import LATIN_1_YEARS
 
 # The only columns that leave an export. Guest identity and payments are never selected.
 STAY_COLUMNS = (
@@ -58,6 +56,11 @@ def _evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def type_stay_columns(records: DataFrame) -> DataFrame:
+    """Turn the text of the id, arrival, nights and rent into values; what cannot be read becomes null."""
+    return records.withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
+
+
 def read_headers(files: DataFrame) -> DataFrame:
     """Add each file's ``raw_names``, their normalised ``names``, and the verdict on them.
 
@@ -93,7 +96,7 @@ def _read_records(headed_files: DataFrame, *keys: str) -> DataFrame:
         .withColumn("fields", _evaluated_once(_raw_fields(F.col("record"))))
         .withColumns({name: F.get("fields", f"{name}_at") for name in STAY_COLUMNS})
         .withColumns({name: F.nullif(_unquote(F.col(name)), F.lit("")) for name in STAY_COLUMNS})
-        .withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
+        .transform(type_stay_columns)
     )
     is_stay = F.col("record_no").between(1, F.col("n_stays"))
     return records.select(*keys, F.col("record_no").cast("bigint"), *STAY_COLUMNS, is_stay.alias("is_stay"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.operators import reports
 from nightledger.operators.history import slice_days
-from nightledger.settings import FORECAST_START, MODEL_NAMES, PEAK_SEASON, PRODUCTION_MODEL, PeakSeason
+from nightledger.settings import FORECAST_START, MODEL_NAMES, PEAK_SEASON, PORTFOLIO_LABEL, PRODUCTION_MODEL, PeakSeason
 from nightledger.sources.tables import read_input, read_inputs
 
 
@@ -46,6 +46,25 @@ def portfolio_peak_report(
     return reports.portfolio_report(*_history_and_scores(spark, data_dir, model), peak)
 
 
+def occupancy_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    choice: str = PORTFOLIO_LABEL,
+    period: str = "year",
+    peak: PeakSeason = PEAK_SEASON,
+    model: str = PRODUCTION_MODEL,
+) -> DataFrame:
+    """Answer one request of the dashboard: the chart of a menu ``choice`` for the ``year`` or the ``peak`` season."""
+    if period not in ("year", "peak"):
+        raise ValueError(f"period must be year or peak, not {period!r}")
+    history, scores = _history_and_scores(spark, data_dir, model)
+    season = peak if period == "peak" else None
+    if choice == PORTFOLIO_LABEL:
+        return reports.portfolio_report(history, scores, season)
+    return reports.property_report(history, scores, choice, season).drop("property_code")
+
+
 def property_options(spark: SparkSession, data_dir: str, *, as_of: date = FORECAST_START) -> DataFrame:
     """List the dashboard's menu: the portfolio, then the homes with more than two years of history."""
     return reports.menu_options(reports.eligible_properties(read_input(spark, data_dir, "property_days"), as_of))
