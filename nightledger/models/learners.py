@@ -48,7 +48,11 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """A random forest with a fixed seed."""
+    """A random forest whose trees differ in the features that they sample at each split.
+
+    Rows are not resampled: a training row stands for many days, so MLlib's bootstrap would drop all the booked
+    or all the vacant days of a pattern at once.
+    """
 
     name: ClassVar[str] = "rf"
     n_trees: int = 40
@@ -59,7 +63,7 @@ class RandomForest:
     def classifier(self, n_rows: int) -> Estimator:
         """An unfitted classifier with these settings."""
         return RandomForestClassifier(
-            numTrees=self.n_trees, maxDepth=self.max_depth, featureSubsetStrategy="sqrt", seed=self.seed
+            numTrees=self.n_trees, maxDepth=self.max_depth, featureSubsetStrategy="sqrt", bootstrap=False, seed=self.seed
         )
 
 

@@ -1,18 +1,23 @@
 """Helpers shared by the tests."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nightledger.sources import folders
 from nightledger.sources.schemas import SCHEMAS
 
 
@@ -84,3 +89,42 @@ def auc(labels: pd.Series, guesses: pd.Series) -> float:
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would start with."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def input_frame(data_dir: str, table: str) -> pd.DataFrame:
+    """An input table in pandas, with dates as timestamps."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pandas(date_as_object=False)
+
+
+def to_frame(rows: DataFrame) -> pd.DataFrame:
+    """A result in pandas, with dates as timestamps."""
+    return rows.toArrow().to_pandas(date_as_object=False)
+
+
+def file_ages(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was written, to tell whether a rerun touched it."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+class SimulatedStop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_marker(matching: str) -> Iterator[None]:
+    """Kill the job inside the block after it has written a folder's data but before it marks the folder."""
+    create_marker = folders.create_marker
+
+    def stop_or_create(spark: SparkSession, path: str) -> None:
+        if matching in path:
+            raise SimulatedStop(f"simulated stop at {path}")
+        create_marker(spark, path)
+
+    with patch.object(folders, "create_marker", stop_or_create), pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
+def start_all(work: Mapping[str, Callable[[], object]]) -> dict[str, Future]:
+    """Run independent jobs side by side and wait for them. Each test then takes its own result or error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(task) for name, task in work.items()}
