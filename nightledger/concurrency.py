@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,3 +25,8 @@ def map_concurrently(
             return [future.result() for future in started]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
+    """Run independent steps of one job side by side and return their results in order."""
+    return map_concurrently(spark, lambda task: task(), tasks)

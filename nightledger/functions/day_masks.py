@@ -6,6 +6,8 @@ Masks let overlapping date ranges be merged by ``bit_or`` in a map-side aggregat
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LONGEST_MONTH = 31
+
 
 def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)
@@ -16,6 +18,19 @@ def range_mask(first: Column | str, last: Column | str) -> Column:
     return _bit(F.dayofmonth(last)) - _bit(F.dayofmonth(first) - 1)
 
 
-def mask_has_day(mask: Column | str, day: Column | str) -> Column:
-    """Whether the mask of the day's month holds the day."""
-    return F.bit_get(mask, F.dayofmonth(day) - 1) == 1
+def mask_has_day(mask: Column | str, month_start: Column | str, day: Column | str) -> Column:
+    """Whether the mask of a month holds the day. It holds no day of another month."""
+    offset = F.datediff(day, month_start)
+    return F.when(offset.between(0, _LONGEST_MONTH - 1), F.bit_get(mask, offset) == 1).otherwise(False)
+
+
+def each_offset() -> Column:
+    """Generate one row per position that a mask can use."""
+    return F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_MONTH - 1)))
+
+
+def run_length(mask: Column, offset: Column) -> Column:
+    """The number of consecutive days in the run that begins at ``offset``, or 0 if none begins there."""
+    rest = F.call_function("shiftright", mask, offset)
+    is_continued = F.bit_get(F.shiftleft(mask, 1), offset) == 1
+    return F.when(is_continued, 0).otherwise(F.bit_count(rest.bitwiseXOR(rest + 1)) - 1)

@@ -1,11 +1,13 @@
 """Cut the raw text of the wanted blocks out of one stored page. Typing it is left to Spark expressions.
 
-Spark's ``xpath`` rejects ordinary HTML, so this step uses the standard library's tokenizer together with the
-rules by which browsers supply omitted end tags.
+Spark's ``xpath`` rejects ordinary HTML, so this one step is Python. It follows the rules by which browsers supply
+omitted end tags, as far as they decide what belongs to a list item, a table cell or a block.
 """
 
-from collections.abc import Iterator
-from html.parser import HTMLParser
+import re
+from collections import Counter
+from collections.abc import Collection, Iterator
+from html import unescape
 
 # Where the rental site puts each block.
 CONTENT_ID = "content2Right"
@@ -18,124 +20,125 @@ PROPERTY_PANEL_CLASS = "lr-info-block-property-rating-property-panel"
 AMENITIES_CHILD_NO = 7
 RATE_TABLE_CLASS = "responsive-rate-table"
 
+_TOKEN = re.compile(
+    r"""<(script|style|title|textarea|template|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>|\Z)  # inert element
+      | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+)>?                  # tag and attributes
+      | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?/][^>]*>?                                            # comment
+      | (.[^<]*)                                                                               # text
+    """,
+    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
+# In an address such as ?id=1&copy=2 the ampersand starts no entity.
+_BARE_AMPERSAND = re.compile(r"&(?!#|\w+;)")
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CELLS = frozenset({"td", "th"})
 _SECTIONS = frozenset({"thead", "tbody", "tfoot"})
-_TABLE_PARTS = _CELLS | _SECTIONS | {"table", "tr", "caption", "colgroup"}
-_BLOCKS = _HEADINGS | _TABLE_PARTS | frozenset(
-    "address article aside blockquote center dd details div dl dt fieldset figure footer form header hr li "
-    "main menu nav ol p pre section ul".split()
-)
+_ROW_HOLDERS = _SECTIONS | {"table"}
+_TABLE_PARTS = _CELLS | _ROW_HOLDERS | {"tr", "caption"}
+_CONTAINERS = """
+    address article aside blockquote center dd details div dl dt fieldset figure footer form header hr li main menu
+    nav ol p pre section ul"""
+_BLOCKS = _HEADINGS | _TABLE_PARTS | frozenset(_CONTAINERS.split())
 _ITEM_SCOPE = _BLOCKS - {"address", "div", "p"}
 
-# Start tag: (the open tags that it ends, the tags that shield those further out).
+# For a start tag: the open tags that it ends, and the tags that shield those further out.
 _IMPLIED_ENDS = {
     "a": ({"a"}, _BLOCKS),
     "li": ({"li"}, _ITEM_SCOPE),
-    "tr": (_TABLE_PARTS - _SECTIONS - {"table"}, {"table"}),
+    "tr": ({"tr", "caption"}, {"table"}),
     "table": ({"table"}, _CELLS | {"caption"}),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _ITEM_SCOPE)),
     **dict.fromkeys(_HEADINGS, (_HEADINGS, _BLOCKS)),
     **dict.fromkeys(_CELLS, (_CELLS, {"tr", "table"})),
-    **dict.fromkeys(_SECTIONS, (_TABLE_PARTS - {"table"}, {"table"})),
+    **dict.fromkeys(_SECTIONS, ({"tr", "caption"}, {"table"})),
 }
 
+# For an end tag: the tags that it cannot close on its way out. An inline end tag closes no block.
+_END_TAG_SHIELDS = {**dict.fromkeys(_BLOCKS, _TABLE_PARTS), **dict.fromkeys(_TABLE_PARTS, {"table"}), "li": _ITEM_SCOPE}
 
-class _Element:
-    __slots__ = ("tag", "attrs", "parent", "content")
 
-    def __init__(self, tag: str, attrs: dict, parent: "_Element | None"):
-        self.tag, self.attrs, self.parent, self.content = tag, attrs, parent, []
+class _Element:
+    """An element and its content, which is the stretch from ``start`` to ``end`` of the page's nodes."""
 
-    def matches(self, tag: str | None = None, classes: str = "", **attrs: str) -> bool:
-        return (
-            tag in (None, self.tag)
-            and attrs.items() <= self.attrs.items()
-            and (not classes or set(classes.split()) <= set((self.attrs.get("class") or "").split()))
-        )
+    __slots__ = ("tag", "attrs", "parent", "nodes", "start", "end")
 
-    def children(self) -> list["_Element"]:
-        return [node for node in self.content if not isinstance(node, str)]
+    def __init__(self, tag: str, attrs: dict[str, str], parent: "_Element | None", nodes: list):
+        self.tag, self.attrs, self.parent = tag, attrs, parent
+        self.nodes, self.start, self.end = nodes, len(nodes) + 1, None
+        nodes.append(self)
 
-    def walk(self, skip_inside: str | None = None) -> Iterator["_Element | str"]:
-        pending = self.content[::-1]
-        while pending:
-            node = pending.pop()
-            yield node
-            if not isinstance(node, str) and node.tag not in (skip_inside, "template"):
-                pending.extend(node.content[::-1])
+    def has(self, classes: str = "", **attrs: str) -> bool:
+        return attrs.items() <= self.attrs.items() and {*classes.split()} <= {*self.attrs.get("class", "").split()}
 
     def find_all(self, tag: str | None = None, classes: str = "", **attrs: str) -> Iterator["_Element"]:
-        return (n for n in self.walk() if not isinstance(n, str) and n.matches(tag, classes, **attrs))
+        found = (n for n in self.nodes[self.start : self.end] if type(n) is _Element and tag in (None, n.tag))
+        return (n for n in found if n.attrs and n.has(classes, **attrs)) if classes or attrs else found
 
     def find(self, tag: str | None = None, classes: str = "", **attrs: str) -> "_Element":
         return next(self.find_all(tag, classes, **attrs), _ABSENT)
 
-    def outermost(self, tag: str) -> Iterator["_Element"]:
-        return (n for n in self.walk(skip_inside=tag) if not isinstance(n, str) and n.tag == tag)
+    def outermost(self, tag: str | None = None) -> list["_Element"]:
+        found = []
+        for element in self.find_all(tag):
+            if not found or element.start > found[-1].end:
+                found.append(element)
+        return found
 
     def text(self) -> str:
-        return "".join(node for node in self.walk() if isinstance(node, str))
+        return "".join([node for node in self.nodes[self.start : self.end] if type(node) is str])
+
 
+_ABSENT = _Element("", {}, None, [])
 
-_ABSENT = _Element("", {}, None)
 
+def _attributes(source: str) -> dict[str, str]:
+    found = reversed(_ATTRIBUTE.findall(source))
+    return {name.lower(): unescape(_BARE_AMPERSAND.sub("&amp;", "".join(value))) for name, *value in found}
 
-class _Page(HTMLParser):
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea", "noscript", "iframe")
 
-    def __init__(self, html: str):
-        super().__init__()
-        self.root = self._open = _Element("", {}, None)
-        self.feed(html.replace("\r\n", "\n").replace("\r", "\n"))
-        self.close()
+def _parse(html: str) -> _Element:
+    nodes = []
+    open_elements, n_open = [_Element("", {}, None, nodes)], Counter([""])
 
-    def _end(self, tags, shields, repeat: bool = False) -> bool:
-        element, ended = self._open, False
-        while element.parent and (repeat or not ended):
+    def end(tags: Collection[str], shields: Collection[str] = ()) -> bool:
+        """Close the innermost open element among ``tags``, unless one of ``shields`` was opened inside it."""
+        for element in reversed(open_elements if any(map(n_open.get, tags)) else ()):
             if element.tag in tags:
-                self._open, ended = element.parent, True
-            elif element.tag in shields:
+                while element.end is None:
+                    n_open[open_elements[-1].tag] -= 1
+                    open_elements.pop().end = len(nodes)
+                return True
+            if element.tag in shields:
                 break
-            element = element.parent
-        return ended
+        return False
 
-    def handle_starttag(self, tag, attrs):
+    def start(tag: str, attrs: str = "", is_empty: bool = False) -> None:
         if tag in _IMPLIED_ENDS:
-            self._end(*_IMPLIED_ENDS[tag], repeat=tag in _TABLE_PARTS)
-        if tag in _CELLS:
-            if self._open.tag in _SECTIONS or self._open.tag == "table":
-                self.handle_starttag("tr", [])
-        elif tag in _BLOCKS:
-            self._end({"p"}, _BLOCKS)
-        element = _Element(tag, dict(reversed(attrs)), self._open)
-        self._open.content.append(element)
-        if tag not in _VOID:
-            self._open = element
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag not in _BLOCKS:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        if tag in _TABLE_PARTS:
-            shields = ("table",)
-        elif tag == "li":
-            shields = _ITEM_SCOPE
-        else:
-            shields = _TABLE_PARTS if tag in _BLOCKS else () if tag == "template" else _BLOCKS
-        if not self._end(_HEADINGS if tag in _HEADINGS else (tag,), shields) and tag == "p":
-            self._open.content.append(_Element("p", {}, self._open))
-
-    def handle_data(self, data):
-        if self._open.tag not in self.CDATA_CONTENT_ELEMENTS:
-            self._open.content.append(data)
-
-    def parse_marked_section(self, i, report=1):
-        """Treat ``<![...]>`` as a comment, as browsers do; the inherited method raises on most of them."""
-        return self.parse_bogus_comment(i, report)
+            end(*_IMPLIED_ENDS[tag])
+        if tag in _CELLS and open_elements[-1].tag in _ROW_HOLDERS:
+            start("tr")
+        elif tag in _BLOCKS and tag not in _CELLS:
+            end(("p",), _BLOCKS)
+        open_elements.append(_Element(tag, _attributes(attrs) if attrs else {}, open_elements[-1], nodes))
+        n_open[tag] += 1
+        if is_empty:
+            end((tag,))
+
+    for inert, slash, name, attrs, text in _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n")):
+        tag = (name or inert).lower()
+        if text:
+            nodes.append(unescape(text))
+        elif slash:
+            if not end(_HEADINGS if tag in _HEADINGS else (tag,), _END_TAG_SHIELDS.get(tag, _BLOCKS)) and tag == "p":
+                start("p", is_empty=True)
+        elif tag:
+            start(tag, attrs, is_empty=bool(inert) or tag in _VOID)
+    end(("",))
+    return nodes[0]
 
 
 def _squeeze(text: str) -> str:
@@ -143,34 +146,32 @@ def _squeeze(text: str) -> str:
 
 
 def _table_lines(table: _Element) -> list[str]:
-    return [
-        _squeeze(" ".join(cell.text() for cell in row.children() if cell.tag in _CELLS))
-        for row in table.outermost("tr")
-    ]
+    rows = table.outermost("tr")
+    return [_squeeze(" ".join([cell.text() for cell in row.outermost() if cell.tag in _CELLS])) for row in rows]
 
 
 def read_results_page(html: str) -> dict:
     """The code and link of every complete card on a search-result page, in document order."""
     cards = []
-    for card in _Page(html).root.find("div", id=CONTENT_ID).find_all("div", CARD_CLASSES):
+    for card in _parse(html).find("div", id=CONTENT_ID).find_all("div", CARD_CLASSES):
         code = card.find("li", CARD_CODE_CLASS).find("strong")
         link = next((a for a in card.find_all("a") if "href" in a.attrs), _ABSENT)
         if code is not _ABSENT and link is not _ABSENT:
-            cards.append({"property_code": code.text(), "url": link.attrs["href"] or ""})
+            cards.append({"property_code": code.text(), "url": link.attrs["href"]})
     return {"cards": cards}
 
 
 def read_detail_page(html: str) -> dict:
     """The fact lines, rating scores, amenities and rate lines of a home's page. Absent blocks are empty."""
-    page = _Page(html).root
+    page = _parse(html)
     tables = page.find_all("table", FACTS_TABLE_CLASSES)
-    facts = next((table for table in tables if table.parent.matches("div", FACTS_WRAPPER_CLASS)), _ABSENT)
+    wrapped = (table for table in tables if table.parent.tag == "div" and table.parent.has(FACTS_WRAPPER_CLASS))
     manager_panel = page.find("div", MANAGER_PANEL_CLASS)
-    candidates = page.find(id=CONTENT_ID).children()[AMENITIES_CHILD_NO - 1 : AMENITIES_CHILD_NO]
+    candidates = page.find(id=CONTENT_ID).outermost()[AMENITIES_CHILD_NO - 1 : AMENITIES_CHILD_NO]
     lists = [found for block in candidates if block.tag == "div" for found in block.find_all("ul")]
     amenities = (_squeeze(item.text()) for found in lists[:2] for item in found.outermost("li"))
     return {
-        "fact_lines": _table_lines(facts),
+        "fact_lines": _table_lines(next(wrapped, _ABSENT)),
         "is_rated": manager_panel is not _ABSENT,
         "manager_score": manager_panel.find(name="score").attrs.get("value"),
         "property_score": page.find("div", PROPERTY_PANEL_CLASS).find(name="score").attrs.get("value"),

@@ -9,7 +9,7 @@ from nightledger.functions.dates import each_day
 from nightledger.functions.draws import poisson_count, uniform_draw
 from nightledger.functions.retail import retail_slot, retail_week, retail_year, slot_parts
 from nightledger.operators.history import latest_attributes
-from nightledger.operators.rows import join_lookup, spread
+from nightledger.operators.rows import join_lookup, never_broadcast, spread
 
 
 def retail_calendar(days: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def slot_means_from_totals(daily_totals: DataFrame) -> DataFrame:
 
 def align_by_slot(days: DataFrame, baseline: DataFrame, *by: str, how: str = "left") -> DataFrame:
     """Give each day the baseline of its slot. A portfolio baseline has at most 371 rows and is broadcast."""
-    baseline = baseline if by else F.broadcast(baseline)
+    baseline = never_broadcast(baseline) if by else F.broadcast(baseline)
     return attach_retail_slot(days).join(baseline, [*by, "slot"], how).drop("slot")
 
 
@@ -83,7 +83,7 @@ def with_fallback_baseline(days: DataFrame, history: DataFrame) -> DataFrame:
     own = (
         attach_retail_slot(days)
         .join(latest_attributes(history, ["property_city"]), "property_code", "left")
-        .join(level("property", "property_code"), ["property_code", "slot"], "left")
+        .join(never_broadcast(level("property", "property_code")), ["property_code", "slot"], "left")
     )
     town = join_lookup(own, level("city", "property_city"), ["property_city", "slot"], "left", ["property_code"])
     return (

@@ -43,7 +43,8 @@ def _text() -> Column:
 
 
 def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
+    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
+    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

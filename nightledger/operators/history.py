@@ -7,14 +7,16 @@ most as many rows as the calendar has days, so windows and joins on ``property_c
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import date_parts, each_day, in_months, weekend_flag
 from nightledger.functions.day_masks import mask_has_day
 from nightledger.operators.homes import DETAIL_COLUMNS
 from nightledger.operators.ranges import split_by_month
-from nightledger.operators.stays import booked_spans, with_stay_range
+from nightledger.operators.rate_cards import NO_SEASON
+from nightledger.operators.rows import union_all
+from nightledger.operators.stays import with_stay_range
 from nightledger.settings import ATTRIBUTE_DEFAULTS
 
 # Attributes that come from the bookings and can change over time.
@@ -56,64 +58,107 @@ def fill_defaults(nights: DataFrame, defaults: Mapping[str, str] = ATTRIBUTE_DEF
     return nights.fillna({**defaults, "daily_rental_rate": 0.0})
 
 
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("property_code").orderBy("day")
+
+
+def merge_timelines(**timelines: DataFrame) -> DataFrame:
+    """An as-of join of tables that have at most one row per home and day, in a single shuffle.
+
+    Returns:
+        One row per home and ``day`` found in any table, with the ``next_day`` that is found. Each table becomes a
+        struct column of its name that holds its latest row up to that day, or null if there is none yet.
+    """
+    entries = (
+        rows.select("property_code", "day", F.struct(rows.drop("property_code").columns).alias(name))
+        for name, rows in timelines.items()
+    )
+    so_far = _by_day().rowsBetween(Window.unboundedPreceding, 0)
+    latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in timelines}
+    merged = union_all(entries).withColumns({**latest, "next_day": F.lead("day").over(_by_day())})
+    return merged.where("next_day IS DISTINCT FROM day")
+
+
 def forward_fill(rows: DataFrame, gap_values: Mapping[str, object] = VACANT) -> DataFrame:
     """Insert the days missing between a home's rows, of which there must be at most one per day.
 
     An inserted day copies the row before it whole, nulls included, except for the columns in ``gap_values``.
-    Each row generates the gap that follows it, so the dense result is never shuffled or joined.
+    Each row generates the gap up to its ``next_day``, which is looked up unless the rows bring it, so the dense
+    result is never shuffled or joined.
     """
-    next_day = F.lead("day").over(Window.partitionBy("property_code").orderBy("day"))
-    gap_length = F.coalesce(F.datediff(next_day, "day") - 1, F.lit(0))
+    if "next_day" not in rows.columns:
+        rows = rows.withColumn("next_day", F.lead("day").over(_by_day()))
+    gap_length = F.coalesce(F.datediff("next_day", "day") - 1, F.lit(0))
     is_original = F.col("_offset") == 0
     filled = {name: F.when(is_original, F.col(name)).otherwise(value) for name, value in gap_values.items()}
     return (
-        rows.withColumn("_gap", gap_length)
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_gap")))
+        rows.withColumn("_offset", F.explode(F.sequence(F.lit(0), gap_length)))
         .withColumns({"day": F.date_add("day", "_offset"), **filled})
-        .drop("_gap", "_offset")
+        .drop("next_day", "_offset")
     )
 
 
-def daily_history(
-    nights: DataFrame, homes: DataFrame, defaults: Mapping[str, str] = ATTRIBUTE_DEFAULTS
-) -> DataFrame:
+def _fill_with_seasons(nights: DataFrame, seasons: DataFrame, homes: DataFrame) -> DataFrame:
+    """Fill forward from every night and from every start of a season between a home's first and last night."""
+    day, last_night = F.col("day"), F.col("last_night")
+    is_night = day == F.col("night.day")
+    turning_points = (
+        merge_timelines(night=nights, line=seasons.withColumnRenamed("first_day", "day"))
+        .withColumn("last_night", F.max("night.day").over(Window.partitionBy("property_code")))
+        .where(F.isnotnull("night") & (day <= last_night))
+        .select(
+            "property_code",
+            "day",
+            F.when(day < last_night, F.col("next_day")).alias("next_day"),
+            *(f"night.{name}" for name in BOOKED_ATTRIBUTES),
+            *(F.when(is_night, F.col(f"night.{name}")).otherwise(value).alias(name) for name, value in VACANT.items()),
+            *(f"line.{name}" for name in ("last_day", *NO_SEASON)),
+        )
+    )
+    in_season = day <= F.col("last_day")
+    return forward_fill(attach_attributes(turning_points, homes)).withColumns(
+        {name: F.when(in_season, F.col(name)).otherwise(value) for name, value in NO_SEASON.items()}
+    )
+
+
+def daily_history(nights: DataFrame, homes: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
     """The gap-free daily table, from each home's first booked night to its last.
 
     Args:
         nights: at most one row per home and day.
         homes: one row per home to keep, with its details and ``city_override``.
-        defaults: stand-ins for blank attributes.
+        seasons: periods that do not overlap within a home. With them each day gets ``season`` and ``min_nights``.
     """
-    nights = nights.select("property_code", "day", *BOOKED_ATTRIBUTES, *VACANT).repartition("property_code")
-    days = forward_fill(attach_attributes(fill_defaults(nights, defaults), homes))
-    return days.withColumns({**date_parts("day"), "weekend": weekend_flag("day")}).select(*HISTORY_COLUMNS)
+    nights = fill_defaults(nights.select("property_code", "day", *BOOKED_ATTRIBUTES, *VACANT))
+    if seasons is None:
+        days, columns = forward_fill(attach_attributes(nights.repartition("property_code"), homes)), HISTORY_COLUMNS
+    else:
+        days, columns = _fill_with_seasons(nights, seasons, homes), (*HISTORY_COLUMNS, *NO_SEASON)
+    return days.withColumns({**date_parts("day"), "weekend": weekend_flag("day")}).select(*columns)
 
 
-def daily_totals_from_stays(stays: DataFrame, homes: DataFrame) -> DataFrame:
+def daily_totals_from_stays(stays: DataFrame, codes: DataFrame) -> DataFrame:
     """Per ``day``, how many of the homes have history (``n_days``) and how many are booked (``n_occupied``).
 
-    Equals counting the daily table, but only one day mask per home and month is shuffled.
+    Equals counting the daily table, but only one day mask per home and booked month is shuffled. Each such month
+    then accounts for its own days and for the vacant months that follow it.
     """
-    booked_months = (
+    by_month = Window.partitionBy("property_code").orderBy("month_start")
+    is_first_month = F.row_number().over(by_month) == 1
+    stretches = (
         split_by_month(with_stay_range(stays))
         .groupBy("property_code", "month_start")
-        .agg(F.bit_or("day_mask").alias("day_mask"))
-    )
-    codes = homes.select("property_code")
-    booked = (
-        booked_months.join(codes, "property_code")
-        .withColumn("day", each_day("month_start", F.last_day("month_start")))
-        .where(mask_has_day("day_mask", "day"))
-        .select("day", F.lit(0).alias("n_days"), F.lit(1).alias("n_occupied"))
-    )
-    on_record = date_spine(booked_spans(stays).join(codes, "property_code")).select(
-        "day", F.lit(1).alias("n_days"), F.lit(0).alias("n_occupied")
-    )
-    return (
-        on_record.unionByName(booked)
-        .groupBy("day")
-        .agg(F.sum("n_days").alias("n_days"), F.sum("n_occupied").alias("n_occupied"))
+        .agg(F.bit_or("day_mask").alias("day_mask"), F.min("first_day").alias("first"), F.max("last_day").alias("last"))
+        .join(codes, "property_code")
+        .select(
+            "month_start",
+            "day_mask",
+            F.when(is_first_month, F.col("first")).otherwise(F.col("month_start")).alias("first_day"),
+            F.coalesce(F.date_sub(F.lead("month_start").over(by_month), 1), "last").alias("last_day"),
+        )
     )
+    is_booked = mask_has_day("day_mask", "month_start", "day")
+    return date_spine(stretches).groupBy("day").agg(F.count("*").alias("n_days"), F.count_if(is_booked).alias("n_occupied"))
 
 
 def slice_days(
@@ -168,21 +213,21 @@ def late_night_changes(stored: DataFrame, nights: DataFrame) -> DataFrame:
         nights: at most one night per home and day, of homes that the table knows.
     """
     attributes = (*BOOKED_ATTRIBUTES, *DETAIL_COLUMNS)
-    key = ["property_code", "day"]
-    old = stored.select(
-        *key, F.struct(*attributes).alias("home"), "season", "min_nights", F.col("occupied").alias("was_occupied")
-    )
-    new = nights.select(*key, *VACANT).fillna({"daily_rental_rate": 0.0})
-    so_far = Window.partitionBy("property_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    action = F.when(F.isnull("was_occupied"), "inserted").when(
-        F.col("occupied") > F.col("was_occupied"), "updated"
+    merged = merge_timelines(
+        old=stored.select("property_code", "day", *attributes, *NO_SEASON, "occupied"),
+        new=nights.select("property_code", "day", *VACANT).fillna({"daily_rental_rate": 0.0}),
     )
-    merged = old.join(new, key, "full").withColumns(
-        {"home": F.last("home", ignorenulls=True).over(so_far), "action": action}
-    )
-    return (
-        forward_fill(merged, {**VACANT, "season": None, "min_nights": None, "action": "inserted"})
-        .where(F.isnotnull("action"))
-        .fillna({"min_nights": 1})
-        .select(*key, "home.*", weekend_flag("day").alias("weekend"), "season", "min_nights", *VACANT, "action")
+    is_stored, is_booked = (F.col("day").eqNullSafe(F.col(f"{side}.day")) for side in ("old", "new"))
+    rows = merged.select(
+        "property_code",
+        "day",
+        "next_day",
+        *(f"old.{name}" for name in attributes),
+        *(F.when(is_stored, F.col(f"old.{name}")).otherwise(value).alias(name) for name, value in NO_SEASON.items()),
+        *(f"new.{name}" for name in VACANT),
+        F.when(~is_stored, "inserted").when(is_booked & (F.col("old.occupied") == 0), "updated").alias("action"),
     )
+    changed_or_before_gap = rows.where("action IS NOT NULL OR datediff(next_day, day) > 1")
+    changes = forward_fill(changed_or_before_gap, {**VACANT, **NO_SEASON, "action": "inserted"}).dropna(subset="action")
+    weekend = weekend_flag("day").alias("weekend")
+    return changes.select("property_code", "day", *attributes, weekend, *NO_SEASON, *VACANT, "action")

@@ -1,12 +1,10 @@
 """Which homes take part in the analysis, and what is known about them. Codes always match exactly."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import yes_no_flag
-from nightledger.operators.rows import first_per_key, join_lookup
+from nightledger.operators.rows import first_per_key, join_lookup, union_all
 
 DETAIL_COLUMNS = (
     "num_guests",
@@ -54,6 +52,11 @@ def home_attributes(details: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def managed_codes(listings: DataFrame, details: DataFrame, rules: DataFrame) -> DataFrame:
+    """The codes of the homes that are listed, have details and are not excluded."""
+    return valid_properties(listings, rules).join(distinct_properties(details), "property_code", "left_semi")
+
+
 def managed_homes(listings: DataFrame, details: DataFrame, rules: DataFrame) -> DataFrame:
     """The attributes of every home that is listed, has details and is not excluded."""
     described = latest_details(details).join(valid_properties(listings, rules), "property_code", "left_semi")
@@ -74,7 +77,7 @@ def source_coverage(
     ]
     flags = ("is_listed", "has_details", "has_rates", "is_excluded")
     return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), sightings)
+        union_all(sightings)
         .dropna(subset="property_code")
         .groupBy("property_code")
         .agg(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import each_day
-from nightledger.functions.day_masks import mask_has_day
+from nightledger.functions.day_masks import each_offset, mask_has_day, run_length
 from nightledger.operators.homes import distinct_properties
 from nightledger.operators.ranges import overlap_depth, split_by_month
 from nightledger.operators.rows import broadcast_if_small, first_per_key, join_lookup
@@ -16,6 +16,9 @@ from nightledger.sources.folders import materialize
 
 WEEKDAYS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
 
+# What a day gets when no line governs it.
+NO_SEASON = {"season": None, "min_nights": 1}
+
 DayRange = tuple[date | None, date | None]
 
 
@@ -72,21 +75,29 @@ def _attach_lines(days: DataFrame, lines: DataFrame) -> DataFrame:
     governs = (
         (F.col("property_code") == F.col("line_code"))
         & (F.trunc("day", "month") == F.col("month_start"))
-        & mask_has_day("governed_days", "day")
+        & mask_has_day("governed_days", "month_start", "day")
     )
     joined = days.join(broadcast_if_small(lines, lines.count()), governs, "left")
     return joined.drop("line_code", "month_start", "governed_days")
 
 
-def attach_season(
-    days: DataFrame, rates: DataFrame, within: DayRange, newest_first: Sequence[Column] | None = None
-) -> DataFrame:
-    """Add each day's ``season`` and ``min_nights``: null and 1 where no line governs.
+def season_periods(rates: DataFrame, within: DayRange, newest_first: Sequence[Column] | None = None) -> DataFrame:
+    """The governing ``season`` and ``min_nights`` as periods, ``first_day`` to ``last_day``, that never overlap."""
+    first_day = F.date_add("month_start", "offset")
+    return (
+        governing_lines(rates, within, list(NO_SEASON), newest_first)
+        .withColumn("offset", each_offset())
+        .withColumn("n_days", run_length(F.col("governed_days"), F.col("offset")))
+        .where("n_days > 0")
+        .withColumns({"first_day": first_day, "last_day": F.date_add(first_day, F.col("n_days") - 1)})
+        .select("property_code", "first_day", "last_day", *NO_SEASON)
+    )
 
-    ``within`` must hold all the days. See :func:`governing_lines` for how overlaps are settled.
-    """
-    lines = governing_lines(rates, within, ["season", "min_nights"], newest_first)
-    return _attach_lines(days, lines).fillna({"min_nights": 1})
+
+def attach_season(days: DataFrame, rates: DataFrame, within: DayRange) -> DataFrame:
+    """Add each day's ``season`` and ``min_nights``. ``within`` must hold all the days."""
+    lines = governing_lines(rates, within, list(NO_SEASON))
+    return _attach_lines(days, lines).fillna({"min_nights": NO_SEASON["min_nights"]})
 
 
 def attach_posted_rate(days: DataFrame, rates: DataFrame, within: DayRange) -> DataFrame:
@@ -108,7 +119,7 @@ def price_stays(stays: DataFrame, rates: DataFrame, within: DayRange) -> DataFra
     nights = join_lookup(pieces, lines, ["property_code", "month_start"], "left", ["reservation_id"]).withColumn(
         "day", each_day("first_day", "last_day")
     )
-    governed = mask_has_day("governed_days", "day")
+    governed = mask_has_day("governed_days", "month_start", "day")
     rate = F.when(governed, posted_rate("day"))
     too_short = governed & (F.col("day") == F.col("arrival_date")) & (F.col("n_nights") < F.col("min_nights"))
     return nights.groupBy("reservation_id", "property_code", "n_nights").agg(

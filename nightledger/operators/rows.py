@@ -1,6 +1,7 @@
 """General building blocks that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def spread(rows: DataFrame, n_pieces: int | None = None) -> DataFrame:
     return rows.repartition(cores) if 0 < n_pieces < cores else rows
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the row of each key that sorts first.
 
@@ -41,9 +47,18 @@ def newer_rows(arrived: DataFrame, stored: DataFrame, keys: Sequence[str], versi
     return latest.join(known, outdated, "left_anti")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make a join with these rows shuffle.
+
+    Spark judges a table by the size of its files, and daily rows compress to about a byte each. Left to itself it
+    would broadcast tens of millions of them.
+    """
+    return rows.hint("merge")
+
+
 def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
     """Hint a broadcast if the counted size allows it; otherwise the join shuffles."""
-    return F.broadcast(lookup) if n_rows <= BROADCAST_ROW_LIMIT else lookup
+    return F.broadcast(lookup) if n_rows <= BROADCAST_ROW_LIMIT else never_broadcast(lookup)
 
 
 def join_lookup(
@@ -59,8 +74,8 @@ def join_lookup(
     if lookup.count() <= BROADCAST_ROW_LIMIT:
         return rows.join(F.broadcast(lookup), keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(_SALTS)))
-    salted_lookup = salted.select(*keys, "_salt").distinct().join(lookup, keys)
-    return salted.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    salted_lookup = salted.select(*keys, "_salt").distinct().join(never_broadcast(lookup), keys)
+    return salted.join(never_broadcast(salted_lookup), [*keys, "_salt"], how).drop("_salt")
 
 
 def running_totals(

@@ -48,15 +48,6 @@ def booked_nights(reservations: DataFrame) -> DataFrame:
     return winning_nights(expand_stays(spread(reservations)))
 
 
-def booked_spans(stays: DataFrame) -> DataFrame:
-    """Each home's first and last booked night, as ``first_day`` and ``last_day``."""
-    return (
-        with_stay_range(stays)
-        .groupBy("property_code")
-        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
-    )
-
-
 def current_states(reservations: DataFrame) -> DataFrame:
     """The most recently exported row of each booking."""
     return first_per_key(reservations, ["reservation_id"], [F.desc("exported_at")])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.concurrency import run_concurrently
 from nightledger.operators import booking_analysis, double_bookings
 from nightledger.operators.homes import source_coverage
 from nightledger.operators.stays import flag_problems, live_stays
@@ -16,10 +17,13 @@ def validate_reservations(spark: SparkSession, data_dir: str, out_dir: str | Non
     folder = output_folder(spark, out_dir, "validate_reservations")
     checked = flag_problems(*read_inputs(spark, data_dir, "reservations", "listings"))
     is_sound = F.size("problems") == 0
-    store(checked.where(is_sound).drop("problems"), f"{folder}/clean")
+    _, quarantine = run_concurrently(
+        spark,
+        lambda: store(checked.where(is_sound).drop("problems"), f"{folder}/clean"),
+        lambda: store(checked.where(~is_sound), f"{folder}/quarantine"),
+    )
     return (
-        store(checked.where(~is_sound), f"{folder}/quarantine")
-        .withColumn("problem", F.explode("problems"))
+        quarantine.withColumn("problem", F.explode("problems"))
         .groupBy("reservation_id", "exported_at", "problem")
         .agg(F.count("*").alias("n_copies"))
     )

@@ -8,6 +8,7 @@ from nightledger.functions.scores import row_log_loss
 from nightledger.models.calibration import apply_calibration, fit_calibration
 from nightledger.operators import metrics
 from nightledger.operators.history import slice_days
+from nightledger.operators.rows import never_broadcast
 from nightledger.settings import PEAK_SEASON, PRODUCTION_MODEL, PeakSeason
 from nightledger.sources.folders import output_folder
 from nightledger.sources.tables import read_input, read_inputs, store
@@ -52,7 +53,7 @@ def error_by_segment(
     scores, days = read_inputs(spark, data_dir, "validation_scores", "property_days")
     days = slice_days(days, start=scores.agg(F.min("day")).scalar()).select("property_code", "day", *segments)
     return (
-        scores.join(days, ["property_code", "day"])
+        scores.join(never_broadcast(days), ["property_code", "day"])
         .groupBy("model", *segments)
         .agg(
             F.count("*").alias("n_rows"),

@@ -8,7 +8,7 @@ from nightledger import settings
 from nightledger.operators.history import daily_history
 from nightledger.operators.homes import managed_homes
 from nightledger.operators.horizon import scoring_horizon
-from nightledger.operators.rate_cards import attach_season, day_range
+from nightledger.operators.rate_cards import day_range, season_periods
 from nightledger.operators.stays import booked_nights, with_stay_range
 from nightledger.sources.folders import output_folder
 from nightledger.sources.tables import read_input, read_inputs, store
@@ -19,7 +19,7 @@ HOME_TABLES = ("listings", "property_details", "property_rules")
 def training_rows(reservations: DataFrame, homes: DataFrame, rates: DataFrame) -> DataFrame:
     """The daily history of the homes with each day's season and minimum stay."""
     within = day_range(with_stay_range(reservations), "first_day", "last_day")
-    return attach_season(daily_history(booked_nights(reservations), homes), rates, within)
+    return daily_history(booked_nights(reservations), homes, season_periods(rates, within))
 
 
 def build_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger import settings
+from nightledger.concurrency import run_concurrently
 from nightledger.operators import exports
 from nightledger.operators.homes import keep_managed, valid_properties
 from nightledger.operators.pages import extract_listings
 from nightledger.operators.stays import expand_stays
 from nightledger.sources.export_folder import read_export_files
-from nightledger.sources.folders import output_folder
+from nightledger.sources.folders import materialize, output_folder
 from nightledger.sources.staged_csv import write_csv
-from nightledger.sources.tables import read_input, store
+from nightledger.sources.tables import read_inputs, store
 
 log = logging.getLogger(__name__)
 
@@ -42,12 +43,17 @@ def build_nights(
     counts the stays of each file that has any and, under a null ``file_id``, of all files.
     """
     folder = output_folder(spark, out_dir, "build_nights")
-    stays = store(load_yearly_exports(spark, data_dir, folder, exports_dir=exports_dir), f"{folder}/stays")
+    files = read_export_files(spark, data_dir, exports_dir)
+    pages, rules = read_inputs(spark, data_dir, "site_pages", "property_rules")
+    stays, managed, _ = run_concurrently(
+        spark,
+        lambda: store(exports.read_stays(files), f"{folder}/stays"),
+        lambda: materialize(valid_properties(extract_listings(pages), rules)),
+        lambda: store(exports.rejected_files(files), f"{folder}/rejected_files"),
+    )
     store(stays.rollup("file_id").agg(F.count("*").alias("n_stays")), f"{folder}/stays_read")
     log.info("Read %d stays; the count of each file is in %s/stays_read", stays.count(), folder)
-    listings = extract_listings(read_input(spark, data_dir, "site_pages"))
-    managed = keep_managed(stays, valid_properties(listings, read_input(spark, data_dir, "property_rules")))
-    nights = expand_stays(managed)
+    nights = expand_stays(keep_managed(stays, managed))
     key = ["file_id", "record_no", "day"]
     nights = nights.select(*key, *nights.drop(*key).columns)
     write_csv(nights, f"{folder}/nights")

@@ -5,12 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.concurrency import map_concurrently
+from nightledger.concurrency import map_concurrently, run_concurrently
 from nightledger.operators import exports
 from nightledger.operators import pages as site
 from nightledger.operators.history import daily_history
 from nightledger.operators.homes import home_attributes, keep_managed, valid_properties
-from nightledger.operators.rate_cards import attach_season, day_range
+from nightledger.operators.rate_cards import day_range, season_periods
 from nightledger.operators.rows import first_per_key
 from nightledger.operators.stays import expand_stays, winning_nights
 from nightledger.sources.export_folder import read_export_files
@@ -23,8 +23,8 @@ log = logging.getLogger(__name__)
 
 def _training_table(nights: DataFrame, details: DataFrame, rates: DataFrame, rules: DataFrame) -> DataFrame:
     homes = home_attributes(first_per_key(details, ["property_code"], ["url"]), rules)
-    history = daily_history(winning_nights(nights, newest_by=("file_id", "record_no")), homes)
-    return attach_season(history, rates, day_range(nights), newest_first=[F.asc("url"), F.desc("line_no")])
+    seasons = season_periods(rates, day_range(nights), newest_first=[F.asc("url"), F.desc("line_no")])
+    return daily_history(winning_nights(nights, newest_by=("file_id", "record_no")), homes, seasons)
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -51,13 +51,20 @@ def full_refresh_from_raw(
     files = read_export_files(spark, data_dir, exports_dir)
 
     listings = stages.table("listings", lambda: site.extract_listings(pages))
-    blocks = stages.table("page_blocks", lambda: site.listed_home_blocks(pages, listings))
-    details = stages.table("details", lambda: site.extract_details(blocks, "property_code", "url"))
-    rates = stages.table("rates", lambda: site.extract_season_rates(blocks, "property_code", "url"))
-    stages.table("rejected_files", lambda: exports.rejected_files(files))
-    nights = stages.table(
-        "nights", lambda: expand_stays(keep_managed(exports.read_stays(files), valid_properties(listings, rules)))
-    )
+
+    def read_home_pages() -> tuple[DataFrame, DataFrame]:
+        blocks = stages.table("page_blocks", lambda: site.listed_home_blocks(pages, listings))
+        return (
+            stages.table("details", lambda: site.extract_details(blocks, "property_code", "url")),
+            stages.table("rates", lambda: site.extract_season_rates(blocks, "property_code", "url")),
+        )
+
+    def read_exports() -> DataFrame:
+        stages.table("rejected_files", lambda: exports.rejected_files(files))
+        managed = valid_properties(listings, rules)
+        return stages.table("nights", lambda: expand_stays(keep_managed(exports.read_stays(files), managed)))
+
+    (details, rates), nights = run_concurrently(spark, read_home_pages, read_exports)
     training = stages.table("training", lambda: _training_table(nights, details, rates, rules))
     stages.table("row_counts", lambda: _row_counts(spark, stages.tables))
     return training

@@ -11,6 +11,7 @@ from nightledger.models import pricing
 from nightledger.operators.history import date_spine, slice_days
 from nightledger.operators.rate_cards import attach_posted_rate, card_coverage, day_range, price_stays
 from nightledger.operators.reports import model_scores
+from nightledger.operators.rows import never_broadcast
 from nightledger.operators.stays import live_stays, with_stay_range
 from nightledger.settings import PEAK_SEASON, PRODUCTION_MODEL, PeakSeason
 from nightledger.sources.folders import materialize
@@ -91,7 +92,7 @@ def recommend_daily_rates(
     booked = slice_days(days, start=start).where("occupied = 1").select(key).union(late_nights.select(key)).distinct()
     open_days = (
         slice_days(_priced_scores(spark, data_dir, model), months=peak.months)
-        .join(booked.withColumn("is_booked", F.lit(True)), key, "left")
+        .join(never_broadcast(booked.withColumn("is_booked", F.lit(True))), key, "left")
         .fillna({"is_booked": False})
     )
     sensitivity = pricing.estimate_sensitivity(priced_past, assumed_sensitivity)

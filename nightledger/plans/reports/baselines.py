@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightledger import settings
 from nightledger.operators import baselines
 from nightledger.operators.history import daily_totals_from_stays, slice_days
-from nightledger.operators.homes import managed_homes
+from nightledger.operators.homes import managed_codes
 from nightledger.operators.horizon import horizon_days
 from nightledger.operators.reports import horizon_start
 from nightledger.plans.history.build import HOME_TABLES
@@ -31,8 +31,8 @@ def baseline_portfolio_year(
     spark: SparkSession, data_dir: str, *, start: date = settings.FORECAST_START, n_days: int = settings.HORIZON_DAYS
 ) -> DataFrame:
     """Tell, straight from the bookings, how full the portfolio was on each coming retail day in earlier years."""
-    homes = managed_homes(*read_inputs(spark, data_dir, *HOME_TABLES))
-    totals = daily_totals_from_stays(read_input(spark, data_dir, "reservations"), homes)
+    codes = managed_codes(*read_inputs(spark, data_dir, *HOME_TABLES))
+    totals = daily_totals_from_stays(read_input(spark, data_dir, "reservations"), codes)
     baseline = baselines.slot_means_from_totals(slice_days(totals, before=start))
     return baselines.align_by_slot(horizon_days(spark, start, n_days), baseline, how="inner")
 

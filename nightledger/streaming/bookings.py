@@ -7,7 +7,7 @@ from nightledger import settings
 from nightledger.operators.history import date_spine
 from nightledger.operators.rate_cards import day_range
 from nightledger.operators.reports import model_scores
-from nightledger.operators.rows import newer_rows
+from nightledger.operators.rows import never_broadcast, newer_rows
 from nightledger.operators.stays import expand_stays, is_live, stay_length, with_stay_range
 from nightledger.sources.folders import materialize, output_folder
 from nightledger.sources.keyed_table import KeyedTable
@@ -43,7 +43,7 @@ def _updated_totals(totals: DataFrame, entered: DataFrame, withdrawn: DataFrame)
         .groupBy(_NIGHT_KEY)
         .agg(F.sum("n_stays").alias("n_moved"), F.sum("revenue").alias("rent_moved"))
     )
-    return moves.join(totals, _NIGHT_KEY, "left").select(
+    return moves.join(never_broadcast(totals), _NIGHT_KEY, "left").select(
         *_NIGHT_KEY,
         (F.col("n_moved") + F.zeroifnull("n_stays")).alias("n_stays"),
         (F.col("rent_moved").cast(_MONEY) + F.zeroifnull("revenue")).cast(_MONEY).alias("revenue"),
@@ -120,7 +120,7 @@ def stream_bookings_vs_forecast(
     def check(batch: DataFrame, label: str) -> None:
         checks = (
             date_spine(materialize(batch))
-            .join(scores, _NIGHT_KEY)
+            .join(never_broadcast(scores), _NIGHT_KEY)
             .groupBy(*_STATE_KEY, "property_code")
             .agg(
                 F.count("*").alias("n_scored_nights"),
