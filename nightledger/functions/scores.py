@@ -1,4 +1,4 @@
-"""Expressions that judge probabilities."""
+"""Expressions that assess probabilities."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

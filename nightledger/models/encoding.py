@@ -20,16 +20,18 @@ from nightledger.sources.folders import materialize
 from nightledger.sources.tables import summary_table
 
 _LEVELS_SCHEMA = "feature string, level string, rank int, occupancy double"
+_FEW_LEVELS = 20_000
 
 
-def _as_number(rows: DataFrame, feature: str) -> Column:
-    """A numeric category's value, with -0.0 as 0.0; null for a category of text."""
-    is_numeric = isinstance(rows.schema[feature].dataType, NumericType)
-    return F.expr(f"cast({f'`{feature}`' if is_numeric else 'NULL'} AS double) + 0")
+def _as_number(rows: DataFrame, category: str) -> str:
+    """SQL for a numeric category's value, with -0.0 as 0.0; null for a category of text."""
+    is_numeric = isinstance(rows.schema[category].dataType, NumericType)
+    return f"double(`{category}`) + 0" if is_numeric else "double(NULL)"
 
 
-def _as_level(rows: DataFrame, feature: str) -> Column:
-    return F.coalesce(_as_number(rows, feature).cast("string"), F.col(feature).cast("string"))
+def _as_level(rows: DataFrame, category: str) -> str:
+    """SQL for the key of a row's level, such as ``season=Winter``; null for a null value."""
+    return f"concat('{category}=', coalesce(string({_as_number(rows, category)}), string(`{category}`)))"
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class Encoder:
         features: what is encoded.
         levels: per ``feature`` and ``level``, its ``rank`` from 0 and its ``occupancy`` in the training rows.
         n_levels: the number of levels of each category.
-        base_rate: the occupancy of all training rows.
+        base_rates: per category, the occupancy of the training rows that have any level of it.
         condensed: categories that take a single position, holding their level's occupancy; see :meth:`within`.
         blanked: features whose positions stay empty; see :meth:`without`.
     """
@@ -48,7 +50,7 @@ class Encoder:
     features: Features
     levels: DataFrame
     n_levels: Mapping[str, int]
-    base_rate: float
+    base_rates: Mapping[str, float]
     condensed: tuple[str, ...] = ()
     blanked: tuple[str, ...] = ()
 
@@ -56,28 +58,24 @@ class Encoder:
     def fit(cls, patterns: DataFrame, features: Features) -> "Encoder":
         """Learn the levels from weighted training rows: distinct non-null values, in ascending order."""
         if not features.categorical:
-            return cls(features, summary_table(patterns.sparkSession, [], _LEVELS_SCHEMA), {}, 0.0)
-        values = [
-            F.struct(
-                F.lit(name).alias("feature"),
-                _as_number(patterns, name).alias("number"),
-                _as_level(patterns, name).alias("level"),
-            )
+            return cls(features, summary_table(patterns.sparkSession, [], _LEVELS_SCHEMA), {}, {})
+        values = (
+            f"struct('{name}' AS feature, {_as_number(patterns, name)} AS number, {_as_level(patterns, name)} AS level)"
             for name in features.categorical
-        ]
+        )
         counts = (
-            patterns.select(F.inline(F.array(*values)), LABEL, WEIGHT)
+            patterns.selectExpr(f"inline(array({', '.join(values)}))", LABEL, WEIGHT)
             .dropna(subset="level")
             .groupBy("feature", "number", "level")
             .agg(F.sum(WEIGHT).alias("n_days"), F.sum(F.col(WEIGHT) * F.col(LABEL)).alias("n_occupied"))
         )
         ranked = materialize(running_totals(counts, ["feature"], ["number", "level"], {"place": F.lit(1)}))
-        sizes = ranked.groupBy("feature").agg(F.count("*"), F.sum("n_days"), F.sum("n_occupied")).collect()
+        sizes = ranked.groupBy("feature").agg(F.count("*"), F.sum("n_occupied") / F.sum("n_days")).collect()
         return cls(
             features,
             ranked.selectExpr("feature", "level", "int(place - 1) AS rank", "n_occupied / n_days AS occupancy"),
-            dict.fromkeys(features.categorical, 0) | {feature: size for feature, size, _, _ in sizes},
-            sum(n_occupied for *_, n_occupied in sizes) / max(sum(n_days for *_, n_days, _ in sizes), 1),
+            dict.fromkeys(features.categorical, 0) | {feature: n_levels for feature, n_levels, _ in sizes},
+            {feature: occupancy for feature, _, occupancy in sizes},
         )
 
     def n_positions(self, feature: str) -> int:
@@ -117,15 +115,20 @@ class Encoder:
         return encoder
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        """Add ``<category>_rank`` and ``<category>_occupancy``; both are null for null and unseen values."""
-        found = rows
+        """Add ``<category>_rank`` and ``<category>_occupancy``; both are null for null and unseen values.
+
+        The categories with few levels share one broadcast. Any other, in practice the home, is joined by itself.
+        """
+        few = [name for name in self.features.categorical if self.n_levels[name] <= _FEW_LEVELS]
+        shared = F.broadcast(self.levels.where(F.col("feature").isin(few)))
+        found, added = rows, []
         for name in self.features.categorical:
-            levels = self.levels.where(F.col("feature") == name).selectExpr(
-                f"level AS `{name}_level`", f"rank AS `{name}_rank`", f"occupancy AS `{name}_occupancy`"
-            )
-            same_level = _as_level(rows, name) == F.col(f"{name}_level")
-            found = found.join(broadcast_if_small(levels, self.n_levels[name]), same_level, "left")
-        return found.drop(*(f"{name}_level" for name in self.features.categorical))
+            own = self.levels.where(F.col("feature") == name)
+            levels = shared if name in few else broadcast_if_small(own, self.n_levels[name])
+            alias = f"{name}_levels"
+            found = found.join(levels.alias(alias), F.expr(f"{_as_level(rows, name)} = `{alias}`.level"), "left")
+            added += [f"`{alias}`.{value} AS `{name}_{value}`" for value in ("rank", "occupancy")]
+        return found.selectExpr(*(f"`{name}`" for name in rows.columns), *added)
 
     def position(self, category: str) -> Column:
         """For looked-up rows, the position of the category's set indicator; null if none is set."""
@@ -158,7 +161,7 @@ class Encoder:
             Features(**{kind: tuple(names) for kind, names in layout["features"].items()}),
             spark.read.schema(_LEVELS_SCHEMA).parquet(f"{path}/levels"),
             layout["n_levels"],
-            layout["base_rate"],
+            layout["base_rates"],
             tuple(layout["condensed"]),
             tuple(layout["blanked"]),
         )
@@ -170,7 +173,7 @@ class Encoder:
         if self._has_indicators(feature):
             at, value = f"{offset} + `{feature}_rank`", "1"
         elif feature in self.condensed:
-            at, value = offset, f"coalesce(`{feature}_occupancy`, {self.base_rate}D)"
+            at, value = offset, f"coalesce(`{feature}_occupancy`, {self.base_rates[feature]}D)"
         else:
             at, value = offset, f"coalesce(`{feature}`, 0)"
         return f"named_struct('at', {at}, 'is', double({value}))"

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.operators.rows import spread
 from nightledger.sources.folders import materialize
 
 ROW_KEY = ("property_code", "day")
@@ -81,4 +82,4 @@ def join_on_values(days: DataFrame, results: DataFrame, names: Sequence[str]) ->
 
 def per_pattern(days: DataFrame, features: Features, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let ``compute`` add columns once per distinct combination of features, and hand them to every day."""
-    return join_on_values(days, compute(days.select(*features.names).distinct()), features.names)
+    return join_on_values(days, compute(spread(days.select(*features.names).distinct())), features.names)

@@ -69,7 +69,7 @@ class RandomForest:
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression on unscaled features: summed log loss plus ``penalty`` times half the squared weights."""
+    """Unscaled logistic regression: summed log loss plus ``penalty`` times half the squared weights."""
 
     name: ClassVar[str] = "lr"
     penalty: float = 1.0

@@ -33,8 +33,11 @@ class OccupancyModel:
 
         The classifier runs once per distinct combination of features, which is some twenty per home and year.
         """
-        features = self.encoder.features
-        scored = per_pattern(days, features, lambda rows: self.score_looked_up(self.encoder.look_up(rows), *rows.columns))
+
+        def score_patterns(patterns: DataFrame) -> DataFrame:
+            return self.score_looked_up(self.encoder.look_up(patterns), *patterns.columns)
+
+        scored = per_pattern(days, self.encoder.features, score_patterns)
         return scored.withColumn("prediction", predicted_class(F.col("prob")))
 
     def score_looked_up(self, rows: DataFrame, *kept: str) -> DataFrame:

@@ -94,6 +94,30 @@ def night_fates(reservations: DataFrame, listings: DataFrame, details: DataFrame
     )
 
 
+def misspelt_codes(stays: DataFrame, listings: DataFrame) -> DataFrame:
+    """The unlisted codes that differ from exactly one listed code only in case or white space.
+
+    Stays are totalled per code first, and codes are matched on their tidied form, so no pairs are compared.
+    """
+    tidied = F.lower(F.trim(F.regexp_replace("property_code", r"\s+", " "))).alias("tidied")
+    listed = distinct_properties(listings)
+    unambiguous = (
+        listed.groupBy(tidied).agg(F.min("property_code").alias("listed_code"), F.count("*").alias("n")).where("n = 1")
+    )
+    return (
+        stays.groupBy("property_code")
+        .agg(
+            F.count("*").alias("n_stays"),
+            F.sum(stay_length()).alias("n_nights"),
+            F.sum(F.zeroifnull("rental_rate")).alias("revenue"),
+        )
+        .join(listed, "property_code", "left_anti")
+        .select("*", tidied)
+        .join(unambiguous, "tidied")
+        .select("property_code", "listed_code", "n_stays", "n_nights", "revenue")
+    )
+
+
 def attribute_periods(reservations: DataFrame) -> DataFrame:
     """The periods over which each home's town, zip and series stayed the same, going by arrival dates."""
     arrivals = first_per_key(

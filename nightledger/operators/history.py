@@ -15,7 +15,7 @@ from nightledger.functions.day_masks import mask_has_day
 from nightledger.operators.homes import DETAIL_COLUMNS
 from nightledger.operators.ranges import split_by_month
 from nightledger.operators.rate_cards import NO_SEASON
-from nightledger.operators.rows import union_all
+from nightledger.operators.rows import first_per_key, union_all
 from nightledger.operators.stays import with_stay_range
 from nightledger.settings import ATTRIBUTE_DEFAULTS
 
@@ -157,8 +157,8 @@ def daily_totals_from_stays(stays: DataFrame, codes: DataFrame) -> DataFrame:
             F.coalesce(F.date_sub(F.lead("month_start").over(by_month), 1), "last").alias("last_day"),
         )
     )
-    is_booked = mask_has_day("day_mask", "month_start", "day")
-    return date_spine(stretches).groupBy("day").agg(F.count("*").alias("n_days"), F.count_if(is_booked).alias("n_occupied"))
+    n_occupied = F.count_if(mask_has_day("day_mask", "month_start", "day"))
+    return date_spine(stretches).groupBy("day").agg(F.count("*").alias("n_days"), n_occupied.alias("n_occupied"))
 
 
 def slice_days(
@@ -196,10 +196,10 @@ def slice_days(
 def latest_attributes(days: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of each home's latest row, nulls included.
 
-    The latest day is found by a hash aggregate on two columns and joined back, so no wide row is sorted.
+    Attributes rarely change, so a hash aggregate first shrinks each home to its few distinct states.
     """
-    latest = days.groupBy("property_code").agg(F.max("day").alias("day"))
-    return days.join(latest, ["property_code", "day"], "left_semi").select("property_code", *columns)
+    states = days.groupBy("property_code", *columns).agg(F.max("day").alias("last_seen"))
+    return first_per_key(states, ["property_code"], [F.desc("last_seen")]).drop("last_seen")
 
 
 def late_night_changes(stored: DataFrame, nights: DataFrame) -> DataFrame:

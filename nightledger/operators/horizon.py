@@ -9,6 +9,7 @@ from nightledger.functions.dates import each_day, weekend_flag
 from nightledger.operators.history import BOOKED_ATTRIBUTES, latest_attributes, slice_days
 from nightledger.operators.homes import DETAIL_COLUMNS
 from nightledger.operators.rate_cards import attach_season
+from nightledger.operators.rows import spread
 
 _CARRIED = (*BOOKED_ATTRIBUTES, *(name for name in DETAIL_COLUMNS if name != "property_size"))
 
@@ -19,11 +20,14 @@ def _last_day(start: date, n_days: int) -> date:
     return start + timedelta(days=n_days - 1)
 
 
+def on_each_horizon_day(rows: DataFrame, start: date, n_days: int) -> DataFrame:
+    """Repeat every row for each ``day`` of the horizon."""
+    return rows.withColumn("day", each_day(F.lit(start), F.lit(_last_day(start, n_days))))
+
+
 def horizon_days(spark: SparkSession, start: date, n_days: int) -> DataFrame:
     """One row per ``day`` of the horizon."""
-    return spark.range(1, numPartitions=1).select(
-        each_day(F.lit(start), F.lit(_last_day(start, n_days))).alias("day")
-    )
+    return on_each_horizon_day(spark.range(1, numPartitions=1), start, n_days).select("day")
 
 
 def scoring_horizon(history: DataFrame, rates: DataFrame, start: date, n_days: int) -> DataFrame:
@@ -31,11 +35,8 @@ def scoring_horizon(history: DataFrame, rates: DataFrame, start: date, n_days: i
 
     A home keeps the attributes of its last day before ``start``; seasons come from its rate card.
     """
-    last = _last_day(start, n_days)
-    days = (
-        latest_attributes(slice_days(history, before=start), _CARRIED)
-        .withColumn("day", each_day(F.lit(start), F.lit(last)))
-        .select("property_code", "day", F.month("day").alias("month"), *_CARRIED)
-        .withColumn("weekend", weekend_flag("day"))
+    homes = latest_attributes(slice_days(history, before=start), _CARRIED)
+    days = on_each_horizon_day(spread(homes), start, n_days).select(
+        "property_code", "day", F.month("day").alias("month"), *_CARRIED, weekend_flag("day").alias("weekend")
     )
-    return attach_season(days, rates, (start, last))
+    return attach_season(days, rates, (start, _last_day(start, n_days)))

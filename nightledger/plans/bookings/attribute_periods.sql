@@ -15,6 +15,7 @@ WITH arrivals AS (
     FROM (SELECT *, count_if(changed) OVER (PARTITION BY property_code ORDER BY arrival_date) AS period FROM changes)
     GROUP BY property_code, period, property_city, property_zip, series
 )
-SELECT property_code, valid_from, lead(valid_from) OVER (PARTITION BY property_code ORDER BY valid_from) - 1 AS valid_to,
+SELECT property_code, valid_from,
+       lead(valid_from) OVER (PARTITION BY property_code ORDER BY valid_from) - 1 AS valid_to,
        property_city, property_zip, series, n_arrivals
 FROM periods

@@ -41,6 +41,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return booking_analysis.night_fates(*read_inputs(spark, data_dir, *tables))
 
 
+def misspelt_home_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the listed home that a misspelt booking code stands for, with the live nights and rent that it loses."""
+    reservations, listings = read_inputs(spark, data_dir, "reservations", "listings")
+    return booking_analysis.misspelt_codes(live_stays(reservations), listings)
+
+
 def cancellation_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per home and year how many occupied days are owed only to cancelled or superseded rows."""
     return booking_analysis.overstated_days(read_input(spark, data_dir, "reservations"))

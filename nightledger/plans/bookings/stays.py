@@ -73,6 +73,6 @@ def upsert_reservations(spark: SparkSession, data_dir: str, out_dir: str | None
     for year, contents in sorted(reservations.groupBy(F.year("exported_at")).agg(digest).collect()):
         exported_at = F.col("exported_at")
         batch = reservations.where((exported_at >= date(year, 1, 1)) & (exported_at < date(year + 1, 1, 1)))
-        changes = newer_rows(batch, table.read(), ["reservation_id"], ["exported_at"])
+        changes = newer_rows(batch, table.read(superseded=True), ["reservation_id"], ["exported_at"])
         table.commit(changes, f"{year}-{contents}")
     return table.read()

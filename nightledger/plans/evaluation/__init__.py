@@ -1 +1 @@
-"""Jobs that judge and correct stored scores."""
+"""Jobs that assess and correct stored scores."""

@@ -11,10 +11,9 @@ from nightledger.operators.horizon import scoring_horizon
 from nightledger.operators.rate_cards import day_range, season_periods
 from nightledger.operators.stays import booked_nights, with_stay_range
 from nightledger.sources.folders import output_folder
+from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.tables import read_input, read_inputs, store
 
-HOME_TABLES = ("listings", "property_details", "property_rules")
-
 
 def training_rows(reservations: DataFrame, homes: DataFrame, rates: DataFrame) -> DataFrame:
     """The daily history of the homes with each day's season and minimum stay."""

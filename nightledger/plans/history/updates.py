@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from nightledger.operators.history import VACANT, daily_history, late_night_changes
 from nightledger.operators.homes import distinct_properties, keep_managed, managed_homes
 from nightledger.operators.stays import booked_nights
-from nightledger.plans.history.build import HOME_TABLES
 from nightledger.sources.folders import output_folder
 from nightledger.sources.keyed_table import KeyedTable
+from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.stages import fingerprint
 from nightledger.sources.tables import input_path, read_input, read_inputs
 

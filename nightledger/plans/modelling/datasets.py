@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from nightledger.models import splits
 from nightledger.models.encoding import Encoder
-from nightledger.models.features import LABEL, ROW_KEY, Features, count_patterns, per_pattern
-from nightledger.operators.history import slice_days
+from nightledger.models.features import LABEL, ROW_KEY, Features, count_patterns, join_on_values
+from nightledger.operators.rows import broadcast_if_small
 from nightledger.settings import LAST_FULL_YEAR
 from nightledger.sources.folders import materialize, output_folder
 from nightledger.sources.tables import read_input, store
@@ -32,16 +32,16 @@ def one_hot_encode(
     folder = output_folder(spark, out_dir, "one_hot_encode")
     features = Features.of(numeric, categorical)
     days = read_input(spark, data_dir, "property_days")
-    encoder = Encoder.fit(count_patterns(slice_days(days, before=train_before), features), features)
+    patterns = count_patterns(days.withColumn("is_train", F.col("day") < train_before), features, "is_train")
+    encoder = Encoder.fit(patterns.where("is_train"), features)
     encoder.save(f"{folder}/encoder")
-    vectors = per_pattern(days, features, lambda rows: encoder.look_up(rows).select(*rows.columns, encoder.vector()))
-    store(vectors.select(*ROW_KEY, LABEL, "features"), f"{folder}/vectors")
-    return encoder.look_up(days).select(
-        *ROW_KEY,
-        *(F.coalesce(name, F.lit(0)).cast("double").alias(name) for name in features.numeric),
-        *(encoder.position(name).alias(f"{name}_pos") for name in features.categorical),
-        F.lit(encoder.width).alias("width"),
-    )
+    positions = {f"{name}_pos": encoder.position(name) for name in features.categorical}
+    looked_up = encoder.look_up(patterns.select(*features.names).distinct()).withColumns(positions)
+    encodings = materialize(looked_up.select(*features.names, *positions, encoder.vector()))
+    encoded = join_on_values(days, broadcast_if_small(encodings, encodings.count()), features.names)
+    store(encoded.select(*ROW_KEY, LABEL, "features"), f"{folder}/vectors")
+    numbers = (F.zeroifnull(name).cast("double").alias(name) for name in features.numeric)
+    return encoded.select(*ROW_KEY, *numbers, *positions, F.lit(encoder.width).alias("width"))
 
 
 def random_split(

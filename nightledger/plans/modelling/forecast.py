@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import map_concurrently
-from nightledger.models.features import ROW_KEY
+from nightledger.models.drift import level_drift
+from nightledger.models.features import CATEGORICAL_FEATURES, ROW_KEY
 from nightledger.models.learners import COMPACT_TREES, MODEL_FAMILIES, Learner
 from nightledger.models.occupancy import OccupancyModel, TrainingSet
 from nightledger.operators.baselines import align_by_slot, slot_means
@@ -15,9 +16,10 @@ from nightledger.operators.history import slice_days
 from nightledger.operators.homes import managed_homes
 from nightledger.operators.horizon import scoring_horizon
 from nightledger.operators.reports import baseline_correlation, portfolio_forecast
-from nightledger.plans.history.build import HOME_TABLES, training_rows
+from nightledger.plans.history.build import training_rows
 from nightledger.settings import FORECAST_START, HORIZON_DAYS
 from nightledger.sources.folders import materialize, output_folder
+from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.stages import Stages
 from nightledger.sources.tables import input_path, read_inputs, store, summary_table
 
@@ -27,6 +29,15 @@ def _score_horizon(model_dir: str, history: DataFrame, rates: DataFrame, start:
     return OccupancyModel.load(history.sparkSession, model_dir).score(horizon).select(*ROW_KEY, "prob", "prediction")
 
 
+def horizon_feature_drift(
+    spark: SparkSession, data_dir: str, *, start: date = FORECAST_START, n_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Check before scoring how far the coming days' categories differ from those that a model can have learnt."""
+    days, rates = read_inputs(spark, data_dir, "property_days", "season_rates")
+    horizon = scoring_horizon(days, rates, start, n_days)
+    return level_drift(slice_days(days, before=start), horizon, CATEGORICAL_FEATURES)
+
+
 def score_saved_model(
     spark: SparkSession,
     data_dir: str,

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from nightledger import settings
 from nightledger.operators import baselines
 from nightledger.operators.history import daily_totals_from_stays, slice_days
-from nightledger.operators.homes import managed_codes
-from nightledger.operators.horizon import horizon_days
-from nightledger.operators.reports import horizon_start
-from nightledger.plans.history.build import HOME_TABLES
+from nightledger.operators.homes import distinct_properties, managed_codes
+from nightledger.operators.horizon import horizon_days, on_each_horizon_day
+from nightledger.operators.reports import horizon_start, with_baseline
+from nightledger.settings import PeakSeason
 from nightledger.sources.folders import output_folder
+from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.tables import read_input, read_inputs, store
 
 
@@ -37,6 +38,44 @@ def baseline_portfolio_year(
     return baselines.align_by_slot(horizon_days(spark, start, n_days), baseline, how="inner")
 
 
+def _home_baselines(spark: SparkSession, data_dir: str, start: date, n_days: int, peak: PeakSeason | None) -> DataFrame:
+    history = _history(spark, data_dir, start)
+    days = on_each_horizon_day(distinct_properties(history), start, n_days)
+    return with_baseline(days, history, start, peak).dropna(subset="occupied")
+
+
+def baseline_property_year(
+    spark: SparkSession, data_dir: str, *, start: date = settings.FORECAST_START, n_days: int = settings.HORIZON_DAYS
+) -> DataFrame:
+    """Tell how full each home was on each coming retail day in earlier years. No forecast is needed."""
+    return _home_baselines(spark, data_dir, start, n_days, peak=None)
+
+
+def baseline_property_peak(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = settings.FORECAST_START,
+    n_days: int = settings.HORIZON_DAYS,
+    peak: PeakSeason = settings.PEAK_SEASON,
+) -> DataFrame:
+    """Give each home's coming peak days its scaled occupancy on the same retail day of the base year."""
+    return _home_baselines(spark, data_dir, start, n_days, peak)
+
+
+def baseline_portfolio_peak(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = settings.FORECAST_START,
+    n_days: int = settings.HORIZON_DAYS,
+    peak: PeakSeason = settings.PEAK_SEASON,
+) -> DataFrame:
+    """Give the coming peak days the portfolio's scaled occupancy on the same retail day of the base year."""
+    history = read_input(spark, data_dir, "property_days")
+    return with_baseline(horizon_days(spark, start, n_days), history, start, peak).dropna(subset="occupied")
+
+
 def slot_mean_by_property(spark: SparkSession, data_dir: str, *, before: date = settings.FORECAST_START) -> DataFrame:
     """Compute each home's mean occupancy per retail slot."""
     return baselines.spell_out_slot(baselines.slot_means(_history(spark, data_dir, before), "property_code"))

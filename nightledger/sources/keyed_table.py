@@ -63,17 +63,21 @@ class KeyedTable:
         folders.create_marker(self._spark, f"{folder}/{_MARKER}")
         return True
 
-    def read(self) -> DataFrame:
-        """The table as of its last commit."""
+    def read(self, superseded: bool = False) -> DataFrame:
+        """The table as of its last commit.
+
+        With ``superseded`` the result may also hold rows that were since replaced. That is a plain scan, and all
+        that a merge needs to tell whether it has seen a later version of a row.
+        """
         paths = [f"{self._path}/{name}" for name in _current(self._commits())]
         if not paths:
             if self._schema is None:
                 raise FileNotFoundError(f"Nothing has been committed to {self._path}")
             return summary_table(self._spark, [], self._schema)
         schema = self._schema or self._spark.read.parquet(paths[0]).drop(_VERSION).schema
+        if superseded or len(paths) == 1:
+            return self._spark.read.schema(schema).parquet(*paths)
         snapshot = self._spark.read.schema(schema).parquet(paths[0])
-        if len(paths) == 1:
-            return snapshot
         changes = self._spark.read.schema(StructType(list(schema)).add(_VERSION, "integer")).parquet(*paths[1:])
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION)))
         newest = changes if len(paths) == 2 else changes.withColumn(_VERSION, age).where(F.col(_VERSION) == 1)

@@ -44,3 +44,6 @@ SCHEMAS = {
         page_id bigint NOT NULL, page_kind string NOT NULL, url string NOT NULL,
         fetched_at timestamp_ntz NOT NULL, html string""",
 }
+
+# The tables that decide which homes are managed.
+HOME_TABLES = ("listings", "property_details", "property_rules")

@@ -1,6 +1,7 @@
 """Parquet folders, catalog tables and database tables."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from typing import Any
 
 import pyarrow as pa
@@ -92,3 +93,16 @@ def write_database_table(
 ) -> None:
     """Bulk-load rows into a database over JDBC, one connection per partition, in the same three modes."""
     rows.write.jdbc(url, name, mode=_save_mode(if_exists), properties=dict(properties or {}))
+
+
+def read_database_table(
+    spark: SparkSession, url: str, name: str, days: tuple[date, date], properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a whole daily table over JDBC, with one connection per core.
+
+    ``days`` only says how to divide the work on the column ``day``; rows outside that range are read too.
+    """
+    first, last = days
+    division = {"partitionColumn": "day", "lowerBound": str(first), "upperBound": str(last)}
+    reader = spark.read.options(numPartitions=spark.sparkContext.defaultParallelism, **division)
+    return reader.jdbc(url, name, properties=dict(properties or {}))

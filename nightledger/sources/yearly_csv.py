@@ -44,7 +44,9 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
-def conform_schema(rows: DataFrame, base_columns: Sequence[str], private: Collection[str] = PRIVATE_COLUMNS) -> DataFrame:
+def conform_schema(
+    rows: DataFrame, base_columns: Sequence[str], private: Collection[str] = PRIVATE_COLUMNS
+) -> DataFrame:
     """Keep the base year's columns, in its order, except the private ones. Raises if one is missing."""
     kept = [name for name in base_columns if name not in private]
     if missing := [name for name in kept if name not in rows.columns]:

@@ -51,7 +51,7 @@ def stream_export_ingest(
         verdicts = materialize(exports.file_verdicts(batch))
         runner.append_once(verdicts.where("NOT accepted").drop("accepted"), f"{folder}/quarantine", label)
         accepted = verdicts.where("accepted").select(*_OFFICE_YEAR, *_DELIVERY)
-        current = stays.read().where(F.isnull("record_no"))
+        current = stays.read(superseded=True).where(F.isnull("record_no"))
         replacing = materialize(newer_rows(accepted, current, _OFFICE_YEAR, _DELIVERY))
         files = _across_cores(batch).join(replacing.select("file_id"), "file_id", "left_semi")
         records = exports.read_stays(files, "received_at", *_OFFICE_YEAR)
@@ -75,7 +75,7 @@ def stream_page_details(
     details = KeyedTable(spark, f"{folder}/details", ["url"], readings(pages).schema)
 
     def merge(batch: DataFrame, label: str) -> None:
-        stored = details.read()
+        stored = details.read(superseded=True)
         details.commit(newer_rows(readings(_across_cores(batch)), stored, ["url"], ["fetched_at", "page_id"]), label)
 
     runner.catch_up(pages, folder, merge)

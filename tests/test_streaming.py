@@ -34,7 +34,7 @@ def shuffled_thirds(rows: list[dict]) -> list[list[dict]]:
         (occupancy.stream_slot_baseline, "property_days", "batch_1"),
     ],
 )
-def test_a_stream_that_is_stopped_in_a_batch_resumes_to_the_batch_answer(spark, messy, tmp_path, job, table, stopped_at):
+def test_a_stream_stopped_in_a_batch_resumes_to_the_batch_answer(spark, messy, tmp_path, job, table, stopped_at):
     first, second, third = shuffled_thirds(input_rows(messy, table))
     with stop_before_marker(stopped_at):
         job(spark, deliver(tmp_path / "in", table, first, second), tmp_path / "out", files_per_batch=1)
