@@ -7,12 +7,14 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+JOBS_AT_ONCE = 8
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def map_concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = JOBS_AT_ONCE
 ) -> list[Result]:
     """Apply ``work`` to each item on its own thread and return the results in order.
 

@@ -103,16 +103,16 @@ class Encoder:
         return replace(self, blanked=(*self.blanked, feature))
 
     def within(self, max_width: int) -> "Encoder":
-        """This encoder if its vector fits a learner's limit, otherwise one that condenses the widest categories.
+        """This encoder if its vector fits a learner's limit, otherwise one that condenses the wide categories.
 
-        A condensed category is one number: the training occupancy of the row's level, or the base rate for an
-        unknown one. No level or row is dropped, and the width stops growing with the portfolio.
+        A category is wide if it takes more than an even share of the limit. Condensed, it is one number: the
+        training occupancy of the row's level, or the base rate for an unknown one. No level or row is dropped, and
+        the width stops growing with the portfolio.
         """
-        encoder = self
-        for feature in sorted(self.features.categorical, key=self.n_positions, reverse=True):
-            if encoder.width > max_width:
-                encoder = replace(encoder, condensed=(*encoder.condensed, feature))
-        return encoder
+        if self.width <= max_width:
+            return self
+        even_share = max_width // len(self.features.names)
+        return replace(self, condensed=tuple(name for name, size in self.n_levels.items() if size > even_share))
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add ``<category>_rank`` and ``<category>_occupancy``; both are null for null and unseen values.

@@ -15,7 +15,7 @@ from nightledger.models.learners import Learner
 from nightledger.sources.folders import materialize
 
 # Fewer patterns than this are not worth a task of their own; more would make a task's binned rows too large.
-_MIN_PATTERNS_PER_TASK = 10_000
+_MIN_PATTERNS_PER_TASK = 6_000
 _MAX_PATTERNS_PER_TASK = 100_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -71,17 +71,21 @@ class TrainingSet:
         patterns: weighted training rows, from :func:`count_patterns`. Only these decide the levels.
         features: what the models see.
         held_out: weighted rows that :meth:`score_held_out` scores. They enter no fit.
+        fits_at_once: how many fits will share the cluster; each gets its share of the cores.
     """
 
-    def __init__(self, patterns: DataFrame, features: Features, held_out: DataFrame | None = None):
-        n_patterns, self.n_rows = patterns.agg(F.count("*"), F.sum(WEIGHT)).first()
+    def __init__(
+        self, patterns: DataFrame, features: Features, held_out: DataFrame | None = None, fits_at_once: int = 1
+    ):
+        distinct = F.approx_count_distinct(F.xxhash64(*features.names, LABEL))
+        n_patterns, self.n_rows = patterns.agg(distinct, F.sum(WEIGHT)).first()
         if not n_patterns:
             raise ValueError("There are no rows to train on")
         self.encoder = Encoder.fit(patterns, features)
         rows = patterns.withColumn("is_held_out", F.lit(False))
         if held_out is not None:
             rows = rows.unionByName(held_out.withColumn("is_held_out", F.lit(True)))
-        cores = patterns.sparkSession.sparkContext.defaultParallelism
+        cores = patterns.sparkSession.sparkContext.defaultParallelism // fits_at_once
         n_tasks = max(
             min(cores, math.ceil(n_patterns / _MIN_PATTERNS_PER_TASK)),
             math.ceil(n_patterns / _MAX_PATTERNS_PER_TASK),

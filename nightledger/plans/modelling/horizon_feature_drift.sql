@@ -7,7 +7,7 @@ WITH sides AS (
     SELECT feature, level,
            count(*) FILTER (NOT is_later) / (SELECT count(*) FROM sides WHERE NOT is_later) AS train_share,
            count(*) FILTER (is_later) / (SELECT count(*) FROM sides WHERE is_later) AS later_share,
-           level IS NOT NULL AND train_share = 0 AS is_unseen
+           level IS NOT NULL AND bool_and(is_later) AS is_unseen
     FROM (SELECT is_later, CAST(COLUMNS(* EXCLUDE (is_later)) AS VARCHAR) FROM sides)
     UNPIVOT INCLUDE NULLS (level FOR feature IN (
         property_code, property_city, property_zip, series, num_guests, num_bedrooms, num_bathrooms, season, min_nights

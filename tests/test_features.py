@@ -34,10 +34,10 @@ def test_a_hidden_feature_leaves_the_others_in_place(spark, encoder):
     assert vectors(spark, encoder.without("town")) == [[1, 0, 0, 0, 1], [0, 0, 0, 1, 0], [0, 0, 0, 0, 0]]
 
 
-def test_a_vector_that_is_too_wide_condenses_a_category_also_after_reloading(spark, encoder, tmp_path):
+def test_a_vector_that_is_too_wide_condenses_categories_also_after_reloading(spark, encoder, tmp_path):
     assert encoder.within(5) is encoder
     encoder.within(4).save(str(tmp_path))
-    assert vectors(spark, Encoder.load(spark, str(tmp_path))) == [[1, 0, 0, 1], [0, 0.75, 1, 0], [0, 0.375, 0, 0]]
+    assert vectors(spark, Encoder.load(spark, str(tmp_path))) == [[1, 0, 1], [0, 0.75, 0], [0, 0.375, 0.375]]
 
 
 def test_empty_lists_mean_the_thirteen_defaults():
