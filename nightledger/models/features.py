@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.rows import spread
+from nightledger.operators.rows import broadcast_if_small
 from nightledger.sources.folders import materialize
 
 ROW_KEY = ("property_code", "day")
@@ -77,9 +77,5 @@ def join_on_values(days: DataFrame, results: DataFrame, names: Sequence[str]) ->
     """Add the other columns of ``results`` to the days that agree with them in ``names``; null equals null."""
     renamed = {name: f"_{name}" for name in names}
     same_values = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return days.join(results.withColumnsRenamed(renamed), same_values).drop(*renamed.values())
-
-
-def per_pattern(days: DataFrame, features: Features, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let ``compute`` add columns once per distinct combination of features, and hand them to every day."""
-    return join_on_values(days, compute(spread(days.select(*features.names).distinct())), features.names)
+    results = materialize(results.withColumnsRenamed(renamed))
+    return days.join(broadcast_if_small(results, results.count()), same_values).drop(*renamed.values())

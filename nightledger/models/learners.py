@@ -63,7 +63,11 @@ class RandomForest:
     def classifier(self, n_rows: int) -> Estimator:
         """An unfitted classifier with these settings."""
         return RandomForestClassifier(
-            numTrees=self.n_trees, maxDepth=self.max_depth, featureSubsetStrategy="sqrt", bootstrap=False, seed=self.seed
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            featureSubsetStrategy="sqrt",
+            bootstrap=False,
+            seed=self.seed,
         )
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.scores import predicted_class
 from nightledger.models.encoding import Encoder
-from nightledger.models.features import DEFAULT_FEATURES, LABEL, WEIGHT, Features, count_patterns, per_pattern
+from nightledger.models.features import DEFAULT_FEATURES, LABEL, WEIGHT, Features, count_patterns, join_on_values
 from nightledger.models.learners import Learner
+from nightledger.operators.rows import spread
 from nightledger.sources.folders import materialize
 
 # Fewer patterns than this are not worth a task of their own; more would make a task's binned rows too large.
@@ -33,11 +34,9 @@ class OccupancyModel:
 
         The classifier runs once per distinct combination of features, which is some twenty per home and year.
         """
-
-        def score_patterns(patterns: DataFrame) -> DataFrame:
-            return self.score_looked_up(self.encoder.look_up(patterns), *patterns.columns)
-
-        scored = per_pattern(days, self.encoder.features, score_patterns)
+        names = self.encoder.features.names
+        patterns = self.encoder.look_up(spread(days.select(*names).distinct()))
+        scored = join_on_values(days, self.score_looked_up(patterns, *names), names)
         return scored.withColumn("prediction", predicted_class(F.col("prob")))
 
     def score_looked_up(self, rows: DataFrame, *kept: str) -> DataFrame:

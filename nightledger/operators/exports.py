@@ -1,10 +1,12 @@
 """Stays from yearly CSV exports that are held as bytes, one file per row.
 
 Spark's CSV reader matches columns by position and takes one encoding per scan, while every export has its own
-header order and the encoding depends on the year. So files are decoded and split by expressions: no shuffle, no
-Python, and one plan for any number of layouts.
+header order and the encoding depends on the year. So files are decoded and split by expressions, which gives one
+plan, without Python, for any number of layouts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ _PARSERS = {
     "rental_rate": parse_decimal,
 }
 
+LARGE_FILE_BYTES = 8 * 2**20
+
 # A record runs to the first line break outside quotes, and a field to the first such comma. No record begins
 # with the byte-order mark that opens a file.
 _RECORD = r'(?!\A\x{FEFF})((?:[^"\r\n]++|"[^"]*+")++)'
@@ -83,17 +87,29 @@ def read_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _read_records(headed_files: DataFrame, *keys: str) -> DataFrame:
-    """One row per record of every file, the header as ``record_no`` 0; an empty file gives one row of nulls.
-
-    ``is_stay`` is false for the header, the closing totals record and every record of a rejected file.
-    """
+def _split_into_records(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per ``record`` of text, with the position of each stay column in its file."""
     positions = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in STAY_COLUMNS}
-    records = (
-        headed_files.withColumns(positions)
+    return (
+        read_headers(files)
+        .withColumns(positions)
         .withColumn("records", _evaluated_once(F.regexp_extract_all(_text(), F.lit(_RECORD))))
         .withColumn("n_stays", F.when(F.col("accepted"), F.size("records") - 2).otherwise(0))
         .select(*keys, *positions, "n_stays", F.posexplode_outer("records").alias("record_no", "record"))
+    )
+
+
+def _read_records(files: DataFrame, *keys: str) -> DataFrame:
+    """One row per record of every file, the header as ``record_no`` 0; an empty file gives one row of nulls.
+
+    ``is_stay`` is false for the header, the closing totals record and every record of a rejected file. The records
+    of a large file are dealt out over the cluster before their fields are read, which is most of the work.
+    """
+    is_large = F.length("content") > LARGE_FILE_BYTES
+    dealt_out = _split_into_records(files.where(is_large), keys).repartition("file_id", "record_no")
+    records = (
+        _split_into_records(files.where(~is_large), keys)
+        .union(dealt_out)
         .withColumn("fields", _evaluated_once(_raw_fields(F.col("record"))))
         .withColumns({name: F.get("fields", f"{name}_at") for name in STAY_COLUMNS})
         .withColumns({name: F.nullif(_unquote(F.col(name)), F.lit("")) for name in STAY_COLUMNS})
@@ -109,8 +125,7 @@ def read_stays(files: DataFrame, *file_columns: str) -> DataFrame:
     Blank lines are skipped and each file's last record is dropped. Empty, missing and unreadable fields are
     null. ``file_columns`` are copied from the file to its stays.
     """
-    accepted = read_headers(files).where("accepted")
-    return _read_records(accepted, *file_columns, "file_id").where("is_stay").drop("is_stay")
+    return _read_records(files, *file_columns, "file_id").where("is_stay").drop("is_stay")
 
 
 def audit_files(files: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def newer_rows(arrived: DataFrame, stored: DataFrame, keys: Sequence[str], versi
     latest = first_per_key(arrived, keys, [F.desc(name) for name in version])
     known = stored.select(*(F.col(key).alias(f"_{key}") for key in keys), F.struct(*version).alias("_version"))
     outdated = [*(F.col(key) == F.col(f"_{key}") for key in keys), F.struct(*version) <= F.col("_version")]
-    return latest.join(known, outdated, "left_anti")
+    return latest.join(never_broadcast(known), outdated, "left_anti")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

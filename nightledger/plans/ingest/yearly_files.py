@@ -17,6 +17,8 @@ def combine_yearly_files(spark: SparkSession, paths: Mapping[int, str], base_yea
         paths: each year's CSV file, or its folder of files with the same header.
         base_year: the year whose columns are kept, apart from the private ones. Every year must have them.
     """
+    if base_year not in paths:
+        raise ValueError(f"The base year {base_year} is not among the years given: {sorted(paths)}")
     years = {year: normalize_columns(read_yearly_csv(spark, str(path), year)) for year, path in paths.items()}
     base_columns = years[base_year].columns
     return type_stay_columns(union_years(conform_schema(rows, base_columns) for rows in years.values()))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from nightledger.models import splits
 from nightledger.models.encoding import Encoder
 from nightledger.models.features import LABEL, ROW_KEY, Features, count_patterns, join_on_values
-from nightledger.operators.rows import broadcast_if_small
 from nightledger.settings import LAST_FULL_YEAR
 from nightledger.sources.folders import materialize, output_folder
 from nightledger.sources.tables import read_input, store
@@ -37,8 +36,7 @@ def one_hot_encode(
     encoder.save(f"{folder}/encoder")
     positions = {f"{name}_pos": encoder.position(name) for name in features.categorical}
     looked_up = encoder.look_up(patterns.select(*features.names).distinct()).withColumns(positions)
-    encodings = materialize(looked_up.select(*features.names, *positions, encoder.vector()))
-    encoded = join_on_values(days, broadcast_if_small(encodings, encodings.count()), features.names)
+    encoded = join_on_values(days, looked_up.select(*features.names, *positions, encoder.vector()), features.names)
     store(encoded.select(*ROW_KEY, LABEL, "features"), f"{folder}/vectors")
     numbers = (F.zeroifnull(name).cast("double").alias(name) for name in features.numeric)
     return encoded.select(*ROW_KEY, *numbers, *positions, F.lit(encoder.width).alias("width"))

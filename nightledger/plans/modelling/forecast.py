@@ -102,7 +102,11 @@ def select_model(
     names = [learner.name for learner in learners]
     models = dict(zip(names, map_concurrently(spark, TrainingSet.of_days(history).fit, learners)))
     horizon = materialize(scoring_horizon(history, rates, start, n_days))
-    forecasts = (model.score(horizon).groupBy("day").agg(F.avg("prob").alias(name)) for name, model in models.items())
+
+    def daily_mean(name: str) -> DataFrame:
+        return models[name].score(horizon).groupBy("day").agg(F.avg("prob").alias(name))
+
+    forecasts = map_concurrently(spark, daily_mean, names)
     series = align_by_slot(reduce(lambda left, right: left.join(right, "day"), forecasts), slot_means(history))
     results = baseline_correlation(series, names).orderBy(F.desc_nulls_last("correlation"), "model").collect()
     chosen = results[0].model

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightledger.operators.rows import broadcast_if_small
 from nightledger.sources import folders
 from nightledger.sources.tables import summary_table
 
@@ -88,7 +89,8 @@ class KeyedTable:
 
     def _untouched(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         touched = changes.select(*(F.col(key).alias(f"_{key}") for key in self._keys)).distinct()
-        return stored.join(touched, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys], "left_anti")
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
+        return stored.join(broadcast_if_small(touched, touched.count()), same_key, "left_anti")
 
 
 def _label(commit: str) -> str:

@@ -39,7 +39,9 @@ def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def check_input_schema(spark: SparkSession, data_dir: str, table: str) -> None:
     """Raise unless the stored table has every declared column with its declared type."""
-    stored = dict(spark.read.parquet(input_path(data_dir, table)).dtypes)
+    # Writers differ in whether they mark a timestamp as zoned; either kind reads as the declared one.
+    types = spark.read.parquet(input_path(data_dir, table)).dtypes
+    stored = {name: "timestamp_ntz" if data_type == "timestamp" else data_type for name, data_type in types}
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
         for field in StructType.fromDDL(SCHEMAS[table])

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from nightledger.operators.exports import STAY_COLUMNS
+from nightledger.operators.exports import STAY_COLUMNS, read_stays
 from nightledger.plans.ingest import exports
 from nightledger.plans.ingest.yearly_files import combine_yearly_files
 from nightledger.sources.export_folder import read_export_files
@@ -66,6 +66,11 @@ def test_stays_are_loaded_and_rejections_explained(spark, inputs, files, tmp_pat
     ]
 
 
+def test_large_files_give_the_same_stays_when_their_records_are_dealt_out(spark, inputs, files, monkeypatch):
+    monkeypatch.setattr("nightledger.operators.exports.LARGE_FILE_BYTES", 1000)
+    assert_same_rows(read_stays(read_export_files(spark, inputs)), brute_force.export_stays(files))
+
+
 def test_the_audit_counts_every_file(spark, inputs, files):
     def audit(file):
         header, *records = brute_force.csv_records(file) or [[]]
