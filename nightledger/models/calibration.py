@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import map_concurrently
-from nightledger.operators.rows import join_lookup
-from nightledger.sources.folders import materialize
+from nightledger.scaling import join_lookup, materialize
 from nightledger.sources.tables import summary_table
 
 _CELLS = 1024

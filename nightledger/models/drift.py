@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.sources.folders import materialize
+from nightledger.scaling import materialize
 
 
 def level_drift(train: DataFrame, later: DataFrame, categories: Sequence[str]) -> DataFrame:

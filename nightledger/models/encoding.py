@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from nightledger.models.features import LABEL, WEIGHT, Features
-from nightledger.operators.rows import broadcast_if_small, running_totals
-from nightledger.sources.folders import materialize
+from nightledger.operators.rows import running_totals
+from nightledger.scaling import broadcast_if_small, materialize
 from nightledger.sources.tables import summary_table
 
 _LEVELS_SCHEMA = "feature string, level string, rank int, occupancy double"

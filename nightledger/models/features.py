@@ -1,13 +1,12 @@
 """Which columns the models see."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.rows import broadcast_if_small
-from nightledger.sources.folders import materialize
+from nightledger.scaling import broadcast_if_small, materialize
 
 ROW_KEY = ("property_code", "day")
 LABEL = "occupied"

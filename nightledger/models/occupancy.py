@@ -12,8 +12,7 @@ from nightledger.functions.scores import predicted_class
 from nightledger.models.encoding import Encoder
 from nightledger.models.features import DEFAULT_FEATURES, LABEL, WEIGHT, Features, count_patterns, join_on_values
 from nightledger.models.learners import Learner
-from nightledger.operators.rows import spread
-from nightledger.sources.folders import materialize
+from nightledger.scaling import materialize, spread
 
 # Fewer patterns than this are not worth a task of their own; more would make a task's binned rows too large.
 _MIN_PATTERNS_PER_TASK = 6_000

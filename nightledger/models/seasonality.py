@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.retail import SLOTS_PER_YEAR
 from nightledger.operators.baselines import attach_retail_slot
-from nightledger.sources.folders import materialize
+from nightledger.scaling import materialize
 from nightledger.sources.tables import summary_table
 
 _MONTHS = range(1, 13)

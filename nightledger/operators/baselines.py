@@ -9,7 +9,7 @@ from nightledger.functions.dates import each_day
 from nightledger.functions.draws import poisson_count, uniform_draw
 from nightledger.functions.retail import retail_slot, retail_week, retail_year, slot_parts
 from nightledger.operators.history import latest_attributes
-from nightledger.operators.rows import join_lookup, never_broadcast, spread
+from nightledger.scaling import join_lookup, never_broadcast, spread
 
 
 def retail_calendar(days: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.operators.ranges import overlap_depth
-from nightledger.operators.rows import join_lookup
-from nightledger.sources.folders import materialize
+from nightledger.scaling import join_lookup, materialize
 
 _RANGE = ["property_code", "first_day", "last_day"]
 

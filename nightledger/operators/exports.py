@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import normalize_name, parse_date, parse_decimal, parse_integer
-from nightledger.operators.rows import spread
+from nightledger.scaling import spread
 from nightledger.settings import LATIN_1_YEARS
 
 # The only columns that leave an export. Guest identity and payments are never selected.

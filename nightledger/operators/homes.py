@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import yes_no_flag
-from nightledger.operators.rows import first_per_key, join_lookup, union_all
+from nightledger.operators.rows import first_per_key, union_all
+from nightledger.scaling import join_lookup
 
 DETAIL_COLUMNS = (
     "num_guests",

@@ -9,7 +9,7 @@ from nightledger.functions.dates import each_day, weekend_flag
 from nightledger.operators.history import BOOKED_ATTRIBUTES, latest_attributes, slice_days
 from nightledger.operators.homes import DETAIL_COLUMNS
 from nightledger.operators.rate_cards import attach_season
-from nightledger.operators.rows import spread
+from nightledger.scaling import spread
 
 _CARRIED = (*BOOKED_ATTRIBUTES, *(name for name in DETAIL_COLUMNS if name != "property_size"))
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from nightledger.functions import page_blocks
 from nightledger.functions.parsing import is_integer, parse_date, parse_decimal, parse_integer, parse_price
 from nightledger.operators.rate_cards import WEEKDAYS
-from nightledger.operators.rows import spread
+from nightledger.scaling import spread
 
 # Send the helper's code along with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(page_blocks)

@@ -10,9 +10,9 @@ from nightledger.functions.dates import each_day
 from nightledger.functions.day_masks import each_offset, mask_has_day, run_length
 from nightledger.operators.homes import distinct_properties
 from nightledger.operators.ranges import overlap_depth, split_by_month
-from nightledger.operators.rows import broadcast_if_small, first_per_key, join_lookup
+from nightledger.operators.rows import first_per_key
 from nightledger.operators.stays import stay_length
-from nightledger.sources.folders import materialize
+from nightledger.scaling import broadcast_if_small, join_lookup, materialize
 
 WEEKDAYS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
 

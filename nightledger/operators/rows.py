@@ -6,22 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.sources.folders import materialize
-
-# The most rows of a narrow lookup table that are sent to every executor: some tens of megabytes.
-BROADCAST_ROW_LIMIT = 300_000
-_SALTS = 256
-
-
-def spread(rows: DataFrame, n_pieces: int | None = None) -> DataFrame:
-    """Give every core a share of the rows ahead of costly per-row work, if they come in only a few pieces.
-
-    ``n_pieces`` defaults to the number of input files. With at least as many pieces as cores the rows are left
-    alone, so large inputs pay no shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_pieces = len(rows.inputFiles()) if n_pieces is None else n_pieces
-    return rows.repartition(cores) if 0 < n_pieces < cores else rows
+from nightledger.scaling import materialize, never_broadcast
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -47,37 +32,6 @@ def newer_rows(arrived: DataFrame, stored: DataFrame, keys: Sequence[str], versi
     return latest.join(never_broadcast(known), outdated, "left_anti")
 
 
-def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Make a join with these rows shuffle.
-
-    Spark judges a table by the size of its files, and daily rows compress to about a byte each. Left to itself it
-    would broadcast tens of millions of them.
-    """
-    return rows.hint("merge")
-
-
-def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
-    """Hint a broadcast if the counted size allows it; otherwise the join shuffles."""
-    return F.broadcast(lookup) if n_rows <= BROADCAST_ROW_LIMIT else never_broadcast(lookup)
-
-
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salt_by: Sequence[str]
-) -> DataFrame:
-    """Join rows with possibly hot keys to a table that has few rows per key.
-
-    The lookup is counted. A small one is broadcast. Otherwise each key is split by a hash of ``salt_by`` and
-    the lookup is repeated only for the salts that occur, which for an ordinary key are few.
-    """
-    keys = list(keys)
-    lookup = materialize(lookup)
-    if lookup.count() <= BROADCAST_ROW_LIMIT:
-        return rows.join(F.broadcast(lookup), keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(_SALTS)))
-    salted_lookup = salted.select(*keys, "_salt").distinct().join(never_broadcast(lookup), keys)
-    return salted.join(never_broadcast(salted_lookup), [*keys, "_salt"], how).drop("_salt")
-
-
 def running_totals(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
 ) -> DataFrame:

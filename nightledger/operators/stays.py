@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import each_day
-from nightledger.operators.rows import first_per_key, join_lookup, spread
+from nightledger.operators.rows import first_per_key
+from nightledger.scaling import join_lookup, spread
 
 
 def stay_length() -> Column:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import run_concurrently
+from nightledger.folders import output_folder
 from nightledger.operators import booking_analysis, double_bookings
 from nightledger.operators.homes import source_coverage
 from nightledger.operators.stays import flag_problems, live_stays
-from nightledger.sources.folders import output_folder
 from nightledger.sources.tables import check_input_schema, read_input, read_inputs, store
 
 

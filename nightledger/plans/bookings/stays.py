@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.folders import output_folder
 from nightledger.functions.dates import date_parts
 from nightledger.operators import booking_analysis, stays
 from nightledger.operators.rows import newer_rows
-from nightledger.sources.folders import output_folder
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.tables import read_input
 

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.folders import output_folder
 from nightledger.functions.dates import date_parts
 from nightledger.functions.scores import row_log_loss
 from nightledger.models.calibration import apply_calibration, fit_calibration
 from nightledger.operators import metrics
 from nightledger.operators.history import slice_days
-from nightledger.operators.rows import never_broadcast
+from nightledger.scaling import never_broadcast
 from nightledger.settings import PEAK_SEASON, PRODUCTION_MODEL, PeakSeason
-from nightledger.sources.folders import output_folder
 from nightledger.sources.tables import read_input, read_inputs, store
 
 THRESHOLD_PERCENTS = tuple(range(5, 100, 5))

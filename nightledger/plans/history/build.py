@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger import settings
+from nightledger.folders import output_folder
 from nightledger.operators.history import daily_history
 from nightledger.operators.homes import managed_homes
 from nightledger.operators.horizon import scoring_horizon
 from nightledger.operators.rate_cards import day_range, season_periods
 from nightledger.operators.stays import booked_nights, with_stay_range
-from nightledger.sources.folders import output_folder
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.tables import read_input, read_inputs, store
 

@@ -5,10 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.folders import output_folder
 from nightledger.operators.history import VACANT, daily_history, late_night_changes
 from nightledger.operators.homes import distinct_properties, keep_managed, managed_homes
 from nightledger.operators.stays import booked_nights
-from nightledger.sources.folders import output_folder
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.stages import fingerprint

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from nightledger import settings
 from nightledger.concurrency import run_concurrently
+from nightledger.folders import output_folder
 from nightledger.operators import exports
 from nightledger.operators.homes import keep_managed, valid_properties
 from nightledger.operators.pages import extract_listings
 from nightledger.operators.stays import expand_stays
+from nightledger.scaling import materialize
 from nightledger.sources.export_folder import read_export_files
-from nightledger.sources.folders import materialize, output_folder
 from nightledger.sources.staged_csv import write_csv
 from nightledger.sources.tables import read_inputs, store
 

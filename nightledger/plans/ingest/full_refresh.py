@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import map_concurrently, run_concurrently
+from nightledger.folders import output_folder
 from nightledger.operators import exports
 from nightledger.operators import pages as site
 from nightledger.operators.history import daily_history
@@ -14,7 +15,6 @@ from nightledger.operators.rate_cards import day_range, season_periods
 from nightledger.operators.rows import first_per_key
 from nightledger.operators.stays import expand_stays, winning_nights
 from nightledger.sources.export_folder import read_export_files
-from nightledger.sources.folders import output_folder
 from nightledger.sources.stages import Stages
 from nightledger.sources.tables import input_path, read_input, summary_table
 

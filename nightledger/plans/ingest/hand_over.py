@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger import settings
+from nightledger.folders import output_folder
 from nightledger.operators.history import slice_days
-from nightledger.sources.folders import output_folder
 from nightledger.sources.schemas import SCHEMAS
 from nightledger.sources.staged_csv import read_staged_csv, write_csv
 from nightledger.sources.tables import TableExistsError, read_input, read_table, summary_table, write_table

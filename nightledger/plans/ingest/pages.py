@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import map_concurrently
+from nightledger.folders import output_folder
 from nightledger.operators import pages as site
 from nightledger.operators.rate_cards import card_changes
-from nightledger.sources.folders import materialize, output_folder
+from nightledger.scaling import materialize
 from nightledger.sources.staged_csv import write_csv
 from nightledger.sources.tables import read_input
 

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.folders import output_folder
 from nightledger.models import splits
 from nightledger.models.encoding import Encoder
 from nightledger.models.features import LABEL, ROW_KEY, Features, count_patterns, join_on_values
+from nightledger.scaling import materialize
 from nightledger.settings import LAST_FULL_YEAR
-from nightledger.sources.folders import materialize, output_folder
 from nightledger.sources.tables import read_input, store
 
 

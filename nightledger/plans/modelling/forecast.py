@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import map_concurrently
+from nightledger.folders import output_folder
 from nightledger.models.drift import level_drift
 from nightledger.models.features import CATEGORICAL_FEATURES, ROW_KEY
 from nightledger.models.learners import COMPACT_TREES, MODEL_FAMILIES, Learner
@@ -17,8 +18,8 @@ from nightledger.operators.homes import managed_homes
 from nightledger.operators.horizon import scoring_horizon
 from nightledger.operators.reports import baseline_correlation, portfolio_forecast
 from nightledger.plans.history.build import training_rows
+from nightledger.scaling import materialize
 from nightledger.settings import FORECAST_START, HORIZON_DAYS
-from nightledger.sources.folders import materialize, output_folder
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.stages import Stages
 from nightledger.sources.tables import input_path, read_inputs, store, summary_table

@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.folders import output_folder
 from nightledger.models.seasonality import cluster_profiles, monthly_profiles, slot_and_home_effects
 from nightledger.operators.history import slice_days
 from nightledger.settings import FORECAST_START
-from nightledger.sources.folders import output_folder
 from nightledger.sources.tables import read_input, store
 
 

@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.folders import output_folder
 from nightledger.models.features import DEFAULT_FEATURES, LABEL, ROW_KEY, Features
 from nightledger.models.learners import COMPACT_TREES, BoostedTrees, Learner, Logistic, RandomForest
 from nightledger.models.occupancy import OccupancyModel, TrainingSet
 from nightledger.models.splits import year_split
 from nightledger.operators.history import slice_days
 from nightledger.settings import LAST_FULL_YEAR
-from nightledger.sources.folders import output_folder
 from nightledger.sources.tables import read_input, summary_table
 
 

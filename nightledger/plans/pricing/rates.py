@@ -11,10 +11,9 @@ from nightledger.models import pricing
 from nightledger.operators.history import date_spine, slice_days
 from nightledger.operators.rate_cards import attach_posted_rate, card_coverage, day_range, price_stays
 from nightledger.operators.reports import model_scores
-from nightledger.operators.rows import never_broadcast
 from nightledger.operators.stays import live_stays, with_stay_range
+from nightledger.scaling import materialize, never_broadcast
 from nightledger.settings import PEAK_SEASON, PRODUCTION_MODEL, PeakSeason
-from nightledger.sources.folders import materialize
 from nightledger.sources.tables import read_inputs
 
 

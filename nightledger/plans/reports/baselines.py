@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger import settings
+from nightledger.folders import output_folder
 from nightledger.operators import baselines
 from nightledger.operators.history import daily_totals_from_stays, slice_days
 from nightledger.operators.homes import distinct_properties, managed_codes
 from nightledger.operators.horizon import horizon_days, on_each_horizon_day
 from nightledger.operators.reports import horizon_start, with_baseline
 from nightledger.settings import PeakSeason
-from nightledger.sources.folders import output_folder
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.tables import read_input, read_inputs, store
 

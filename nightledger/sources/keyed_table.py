@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightledger.operators.rows import broadcast_if_small
-from nightledger.sources import folders
+from nightledger import folders
+from nightledger.scaling import broadcast_if_small
 from nightledger.sources.tables import summary_table
 
 _MARKER = "_COMMITTED"

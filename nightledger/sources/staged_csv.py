@@ -13,7 +13,7 @@ _INDEX = "_index"
 
 def _to_text(field: StructField) -> Column:
     column = F.col(field.name)
-    return F.to_json(column).alias(field.name) if isinstance(field.dataType, ArrayType) else column
+    return (F.to_json(column) if isinstance(field.dataType, ArrayType) else column.cast("string")).alias(field.name)
 
 
 def _from_text(field: StructField) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.sources import folders
+from nightledger import folders
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import NAME_REPLACEMENTS
+from nightledger.scaling import materialize
 from nightledger.settings import LATIN_1_YEARS
-from nightledger.sources.folders import materialize
 from nightledger.sources.tables import SchemaMismatchError
 
 # Export columns that the analysis must not carry: addresses, guest identity, statuses, taxes and payments.

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger import settings
+from nightledger.folders import output_folder
 from nightledger.operators.history import date_spine
 from nightledger.operators.rate_cards import day_range
 from nightledger.operators.reports import model_scores
-from nightledger.operators.rows import never_broadcast, newer_rows
+from nightledger.operators.rows import newer_rows
 from nightledger.operators.stays import expand_stays, is_live, stay_length, with_stay_range
-from nightledger.sources.folders import materialize, output_folder
+from nightledger.scaling import materialize, never_broadcast
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.tables import read_input
 from nightledger.streaming import runner

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.folders import output_folder
 from nightledger.operators import exports
 from nightledger.operators.pages import detail_blocks, extract_details
-from nightledger.operators.rows import newer_rows, spread
+from nightledger.operators.rows import newer_rows
+from nightledger.scaling import materialize, spread
 from nightledger.sources import export_folder
-from nightledger.sources.folders import materialize, output_folder
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.streaming import runner
 

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.sources import folders
+from nightledger import folders
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.schemas import SCHEMAS
 from nightledger.sources.tables import input_path

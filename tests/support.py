@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from nightledger.sources import folders
+from nightledger import folders
 from nightledger.sources.schemas import SCHEMAS
 
 

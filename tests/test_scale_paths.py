@@ -7,8 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from nightledger import scaling
 from nightledger.cli import find_jobs
 from nightledger.operators import rows
+from nightledger.operators.homes import managed_homes
+from nightledger.plans.history.build import training_rows
+from nightledger.sources.schemas import HOME_TABLES
+from nightledger.sources.tables import read_inputs
 from nightledger.sql_statements import sql_statements
 from tests.support import assert_same_rows, physical_plan, run_sql, start_all
 
@@ -19,7 +24,7 @@ JOBS = find_jobs()
 def as_if_large(spark, monkeypatch):
     """Make every lookup too large to broadcast, and keep small shuffles from being merged into one task."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    monkeypatch.setattr(rows, "BROADCAST_ROW_LIMIT", -1)
+    monkeypatch.setattr(scaling, "BROADCAST_ROW_LIMIT", -1)
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -31,15 +36,25 @@ def test_results_do_not_depend_on_broadcasts_or_single_ranges(spark, messy, as_i
     def check(name):
         assert_same_rows(JOBS[name](spark, messy), run_sql(messy, sql_statements()[name]))
 
-    names = ["validate_reservations", "posted_vs_paid_rate", "baseline_with_fallback", "build_training_table"]
-    for outcome in start_all({n: partial(check, n) for n in [*names, "roc_curve", "property_options"]}).values():
+    names = [
+        "validate_reservations",
+        "posted_vs_paid_rate",
+        "baseline_with_fallback",
+        "build_training_table",
+        "build_scoring_horizon",
+        "merge_late_stays",
+        "one_hot_encode",
+        "roc_curve",
+        "property_options",
+    ]
+    for outcome in start_all({name: partial(check, name) for name in names}).values():
         outcome.result()
 
 
 def test_a_hot_key_is_spread_over_all_tasks_of_a_lookup_join(spark, as_if_large):
     stays = spark.range(9000).withColumn("home", F.when(F.col("id") < 6000, 0).otherwise(F.col("id")))
     homes = spark.range(9000).toDF("home")
-    joined = rows.join_lookup(stays, homes, ["home"], "inner", ["id"])
+    joined = scaling.join_lookup(stays, homes, ["home"], "inner", ["id"])
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 9000
     assert max(sizes) < 9000 / 4
@@ -59,6 +74,12 @@ def test_the_first_row_per_key_is_chosen_before_the_shuffle(spark):
     assert re.search(r"Exchange.*WindowGroupLimit .* Partial", plan, re.DOTALL)
 
 
+def test_the_dense_daily_table_is_generated_after_the_last_shuffle(spark, sample, as_if_large):
+    reservations, rates, *home_tables = read_inputs(spark, sample, "reservations", "season_rates", *HOME_TABLES)
+    plan = physical_plan(training_rows(reservations, managed_homes(*home_tables), rates))
+    assert re.search("Generate|Exchange|Join", plan)[0] == "Generate"
+
+
 def test_a_slice_pushes_its_conditions_and_columns_into_the_scan(spark, sample):
     spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     plan = physical_plan(JOBS["slice_days"](spark, sample, property_code="O'Neil"))

@@ -1,14 +1,16 @@
 """Hand-overs between jobs and outputs that survive a stop."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from nightledger import folders
 from nightledger.plans.ingest.hand_over import staged_csv_round_trip, table_load_modes
-from nightledger.sources import folders
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.stages import Stages
-from nightledger.sources.tables import TableExistsError, read_table, write_table
+from nightledger.sources.tables import TableExistsError, read_table, write_database_table, write_table
 from tests.support import assert_same_rows, input_rows, rows_of, run_sql, stop_before_marker, write_inputs
 
 TRICKY_TEXTS = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "\\N", "null", "#", "畳"]
@@ -57,6 +59,14 @@ def test_named_tables_refuse_by_default_and_bind_parameters(spark):
     assert rows_of(read_table(spark, "codes", "code = :code", code="O'Neil")) == [("O'Neil",)]
 
 
+@pytest.mark.parametrize(("if_exists", "save_mode"), [("fail", "errorifexists"), ("replace", "overwrite")])
+def test_database_loads_use_the_same_modes(spark, if_exists, save_mode):
+    # The address is made up, and nothing connects to it.
+    with patch.object(DataFrameWriter, "jdbc") as jdbc:
+        write_database_table(spark.range(1), "jdbc:postgresql://db.example/rentals", "history", if_exists)
+    assert jdbc.call_args.kwargs["mode"] == save_mode
+
+
 def test_a_stage_is_redone_only_when_its_inputs_or_parameters_change(spark, tmp_path):
     source, builds = tmp_path / "input.txt", []
 

@@ -60,6 +60,7 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, messy,
         job(spark, deliver(tmp_path / "in", "reservations", first), tmp_path / "out")
     result = job(spark, deliver(tmp_path / "in", "reservations", second, third, first), tmp_path / "out")
     assert_same_rows(result, run_sql(messy, sql_statements()[job.__name__]))
+    assert "RocksDB" in (tmp_path / "out" / "progress" / "offsets" / "0").read_text()
 
 
 def test_only_a_later_accepted_file_replaces_an_office_s_year(spark, tmp_path):
