@@ -19,8 +19,14 @@ from nightledger.session import build_session
 Job = Callable[..., DataFrame]
 
 
+def _is_job(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+
+
 def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that takes ``(spark, data_dir)``, by name."""
+    """Every public function of the job packages that needs only ``(spark, data_dir)``, by name."""
     modules = (
         importlib.import_module(found.name)
         for package in (plans, streaming)
@@ -30,9 +36,7 @@ def find_jobs() -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and _is_job(function)
     }
 
 

@@ -24,11 +24,6 @@ def mask_has_day(mask: Column | str, month_start: Column | str, day: Column | st
     return F.when(offset.between(0, _LONGEST_MONTH - 1), F.bit_get(mask, offset) == 1).otherwise(False)
 
 
-def each_offset() -> Column:
-    """Generate one row per position that a mask can use."""
-    return F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_MONTH - 1)))
-
-
 def run_length(mask: Column, offset: Column) -> Column:
     """The number of consecutive days in the run that begins at ``offset``, or 0 if none begins there."""
     rest = F.call_function("shiftright", mask, offset)

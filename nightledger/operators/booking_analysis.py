@@ -9,7 +9,7 @@ from nightledger.operators.history import BOOKED_ATTRIBUTES
 from nightledger.operators.homes import distinct_properties
 from nightledger.operators.ranges import split_by_month
 from nightledger.operators.rows import first_per_key
-from nightledger.operators.stays import booked_nights, live_stays, stay_length, with_stay_range
+from nightledger.operators.stays import booked_periods, live_stays, stay_length, with_stay_range
 
 
 def pace_by_town(stays: DataFrame, lead_days: Sequence[int]) -> DataFrame:
@@ -69,9 +69,10 @@ def night_fates(reservations: DataFrame, listings: DataFrame, details: DataFrame
         rent.alias("revenue"),
     )
     won = (
-        booked_nights(reservations)
+        booked_periods(reservations)
+        .withColumn("n", F.datediff("last_day", "first_day") + 1)
         .groupBy("property_code")
-        .agg(F.count("*").alias("n"), F.sum(F.coalesce("daily_rental_rate", F.lit(0.0))).alias("rent"))
+        .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.zeroifnull("daily_rental_rate")).alias("rent"))
         .selectExpr("property_code", "stack(2, 'in_history', n, rent, 'overlap', -n, -rent)")
     )
     totals = [F.sum("n_nights").alias("n_nights"), F.sum("revenue").alias("revenue")]

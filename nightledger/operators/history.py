@@ -1,7 +1,8 @@
 """The daily table: one row per home and day, booked or not.
 
-Nights are reduced to one per home and day before anything is partitioned by home. From there on a home has at
-most as many rows as the calendar has days, so windows and joins on ``property_code`` cannot be skewed.
+Overlapping bookings are settled before anything is partitioned by home. From there on a home has at most as many
+rows as the calendar has days, so windows and joins on ``property_code`` cannot be skewed. Days are generated last,
+from the periods that they belong to, so the dense table is never shuffled or joined.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,10 +11,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightledger.functions.dates import date_parts, each_day, in_months, weekend_flag
+from nightledger.functions.dates import date_parts, in_months, weekend_flag
 from nightledger.functions.day_masks import mask_has_day
 from nightledger.operators.homes import DETAIL_COLUMNS
-from nightledger.operators.ranges import split_by_month
+from nightledger.operators.ranges import date_spine, split_by_month
 from nightledger.operators.rate_cards import NO_SEASON
 from nightledger.operators.rows import first_per_key, union_all
 from nightledger.operators.stays import with_stay_range
@@ -42,20 +43,15 @@ def day_spans(days: DataFrame) -> DataFrame:
     return days.groupBy("property_code").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
 
 
-def date_spine(spans: DataFrame) -> DataFrame:
-    """One row per ``day`` from each row's ``first_day`` to its ``last_day``, with its other columns."""
-    return spans.withColumn("day", each_day("first_day", "last_day")).drop("first_day", "last_day")
-
-
-def attach_attributes(nights: DataFrame, homes: DataFrame) -> DataFrame:
+def attach_attributes(periods: DataFrame, homes: DataFrame) -> DataFrame:
     """Add each home's fixed attributes and apply its ``city_override``. Unknown homes are dropped."""
-    joined = nights.join(homes, "property_code")
+    joined = periods.join(homes, "property_code")
     return joined.withColumn("property_city", F.coalesce("city_override", "property_city")).drop("city_override")
 
 
-def fill_defaults(nights: DataFrame, defaults: Mapping[str, str] = ATTRIBUTE_DEFAULTS) -> DataFrame:
+def fill_defaults(periods: DataFrame, defaults: Mapping[str, str] = ATTRIBUTE_DEFAULTS) -> DataFrame:
     """Give blank attributes their stand-ins and count an unknown rent as 0."""
-    return nights.fillna({**defaults, "daily_rental_rate": 0.0})
+    return periods.fillna({**defaults, "daily_rental_rate": 0.0})
 
 
 def _by_day() -> WindowSpec:
@@ -79,62 +75,56 @@ def merge_timelines(**timelines: DataFrame) -> DataFrame:
     return merged.where("next_day IS DISTINCT FROM day")
 
 
-def forward_fill(rows: DataFrame, gap_values: Mapping[str, object] = VACANT) -> DataFrame:
-    """Insert the days missing between a home's rows, of which there must be at most one per day.
+def _revert_after(days: DataFrame, end: str, values: Mapping[str, object]) -> DataFrame:
+    """Set the columns in ``values`` to those values on the days after the date in ``end``, or if it is null."""
+    still_holds = F.col("day") <= F.col(end)
+    return days.withColumns({name: F.when(still_holds, F.col(name)).otherwise(value) for name, value in values.items()})
 
-    An inserted day copies the row before it whole, nulls included, except for the columns in ``gap_values``.
-    Each row generates the gap up to its ``next_day``, which is looked up unless the rows bring it, so the dense
-    result is never shuffled or joined.
-    """
-    if "next_day" not in rows.columns:
-        rows = rows.withColumn("next_day", F.lead("day").over(_by_day()))
-    gap_length = F.coalesce(F.datediff("next_day", "day") - 1, F.lit(0))
-    is_original = F.col("_offset") == 0
-    filled = {name: F.when(is_original, F.col(name)).otherwise(value) for name, value in gap_values.items()}
-    return (
-        rows.withColumn("_offset", F.explode(F.sequence(F.lit(0), gap_length)))
-        .withColumns({"day": F.date_add("day", "_offset"), **filled})
-        .drop("next_day", "_offset")
-    )
 
+def forward_fill(stays: DataFrame) -> DataFrame:
+    """Stretch each of a home's periods over the days up to its next one, so that they carry the whole row."""
+    next_start = F.lead("first_day").over(Window.partitionBy("property_code").orderBy("first_day"))
+    return stays.withColumn("last_day", F.coalesce(F.date_sub(next_start, 1), "last_day"))
 
-def _fill_with_seasons(nights: DataFrame, seasons: DataFrame, homes: DataFrame) -> DataFrame:
-    """Fill forward from every night and from every start of a season between a home's first and last night."""
-    day, last_night = F.col("day"), F.col("last_night")
-    is_night = day == F.col("night.day")
-    turning_points = (
-        merge_timelines(night=nights, line=seasons.withColumnRenamed("first_day", "day"))
-        .withColumn("last_night", F.max("night.day").over(Window.partitionBy("property_code")))
-        .where(F.isnotnull("night") & (day <= last_night))
+
+def _forward_fill_by_season(stays: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Like :func:`forward_fill`, but cut wherever a season starts. Each part has that season and ``season_end``."""
+    timelines = {
+        "stay": stays.withColumnRenamed("first_day", "day"),
+        "line": seasons.withColumnsRenamed({"first_day": "day", "last_day": "season_end"}),
+    }
+    last_night = F.max("stay.last_day").over(Window.partitionBy("property_code"))
+    return (
+        merge_timelines(**timelines)
+        .withColumns({"first_day": F.col("day"), "last_day": F.least(F.date_sub("next_day", 1), last_night)})
+        .where("stay IS NOT NULL AND first_day <= last_day")
         .select(
             "property_code",
-            "day",
-            F.when(day < last_night, F.col("next_day")).alias("next_day"),
-            *(f"night.{name}" for name in BOOKED_ATTRIBUTES),
-            *(F.when(is_night, F.col(f"night.{name}")).otherwise(value).alias(name) for name, value in VACANT.items()),
-            *(f"line.{name}" for name in ("last_day", *NO_SEASON)),
+            "first_day",
+            "last_day",
+            *(f"stay.{name}" for name in (*BOOKED_ATTRIBUTES, *VACANT, "stay_end")),
+            *(f"line.{name}" for name in (*NO_SEASON, "season_end")),
         )
     )
-    in_season = day <= F.col("last_day")
-    return forward_fill(attach_attributes(turning_points, homes)).withColumns(
-        {name: F.when(in_season, F.col(name)).otherwise(value) for name, value in NO_SEASON.items()}
-    )
 
 
-def daily_history(nights: DataFrame, homes: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
+def daily_history(booked: DataFrame, homes: DataFrame, seasons: DataFrame | None = None) -> DataFrame:
     """The gap-free daily table, from each home's first booked night to its last.
 
     Args:
-        nights: at most one row per home and day.
+        booked: periods of occupied nights, ``first_day`` to ``last_day``, that do not overlap within a home.
         homes: one row per home to keep, with its details and ``city_override``.
-        seasons: periods that do not overlap within a home. With them each day gets ``season`` and ``min_nights``.
+        seasons: periods of the same kind. With them each day gets ``season`` and ``min_nights``.
     """
-    nights = fill_defaults(nights.select("property_code", "day", *BOOKED_ATTRIBUTES, *VACANT))
+    stays = fill_defaults(booked.withColumn("occupied", F.lit(1))).select(
+        "property_code", "first_day", "last_day", F.col("last_day").alias("stay_end"), *BOOKED_ATTRIBUTES, *VACANT
+    )
+    stretches = forward_fill(stays) if seasons is None else _forward_fill_by_season(stays, seasons)
+    days = _revert_after(date_spine(attach_attributes(stretches, homes)), "stay_end", VACANT)
+    days = days.withColumns({**date_parts("day"), "weekend": weekend_flag("day")})
     if seasons is None:
-        days, columns = forward_fill(attach_attributes(nights.repartition("property_code"), homes)), HISTORY_COLUMNS
-    else:
-        days, columns = _fill_with_seasons(nights, seasons, homes), (*HISTORY_COLUMNS, *NO_SEASON)
-    return days.withColumns({**date_parts("day"), "weekend": weekend_flag("day")}).select(*columns)
+        return days.select(*HISTORY_COLUMNS)
+    return _revert_after(days, "season_end", NO_SEASON).select(*HISTORY_COLUMNS, *NO_SEASON)
 
 
 def daily_totals_from_stays(stays: DataFrame, codes: DataFrame) -> DataFrame:
@@ -202,7 +192,7 @@ def latest_attributes(days: DataFrame, columns: Sequence[str]) -> DataFrame:
     return first_per_key(states, ["property_code"], [F.desc("last_seen")]).drop("last_seen")
 
 
-def late_night_changes(stored: DataFrame, nights: DataFrame) -> DataFrame:
+def late_night_changes(stored: DataFrame, booked: DataFrame) -> DataFrame:
     """The rows that late bookings update or insert in a stored daily table, marked in ``action``.
 
     Occupied days are never overwritten. Days missing from a home's span are inserted as vacant. An inserted day
@@ -210,24 +200,25 @@ def late_night_changes(stored: DataFrame, nights: DataFrame) -> DataFrame:
 
     Args:
         stored: the daily table.
-        nights: at most one night per home and day, of homes that the table knows.
+        booked: periods of nights that do not overlap within a home, of homes that the table knows.
     """
-    attributes = (*BOOKED_ATTRIBUTES, *DETAIL_COLUMNS)
+    key, attributes = ("property_code", "day"), (*BOOKED_ATTRIBUTES, *DETAIL_COLUMNS)
+    nights = date_spine(fill_defaults(booked)).withColumn("occupied", F.lit(1))
     merged = merge_timelines(
-        old=stored.select("property_code", "day", *attributes, *NO_SEASON, "occupied"),
-        new=nights.select("property_code", "day", *VACANT).fillna({"daily_rental_rate": 0.0}),
+        old=stored.select(*key, *attributes, *NO_SEASON, "occupied"), new=nights.select(*key, *VACANT)
     )
     is_stored, is_booked = (F.col("day").eqNullSafe(F.col(f"{side}.day")) for side in ("old", "new"))
-    rows = merged.select(
+    stretches = merged.select(
         "property_code",
-        "day",
-        "next_day",
-        *(f"old.{name}" for name in attributes),
-        *(F.when(is_stored, F.col(f"old.{name}")).otherwise(value).alias(name) for name, value in NO_SEASON.items()),
+        F.col("day").alias("first_day"),
+        F.coalesce(F.date_sub("next_day", 1), "day").alias("last_day"),
+        F.col("day").alias("known_day"),
+        F.col("old.day").alias("stored_day"),
+        *(f"old.{name}" for name in (*attributes, *NO_SEASON)),
         *(f"new.{name}" for name in VACANT),
         F.when(~is_stored, "inserted").when(is_booked & (F.col("old.occupied") == 0), "updated").alias("action"),
     )
-    changed_or_before_gap = rows.where("action IS NOT NULL OR datediff(next_day, day) > 1")
-    changes = forward_fill(changed_or_before_gap, {**VACANT, **NO_SEASON, "action": "inserted"}).dropna(subset="action")
+    days = date_spine(stretches.where("action IS NOT NULL OR last_day > first_day"))
+    days = _revert_after(_revert_after(days, "known_day", {**VACANT, "action": "inserted"}), "stored_day", NO_SEASON)
     weekend = weekend_flag("day").alias("weekend")
-    return changes.select("property_code", "day", *attributes, weekend, *NO_SEASON, *VACANT, "action")
+    return days.dropna(subset="action").select(*key, *attributes, weekend, *NO_SEASON, *VACANT, "action")

@@ -1,9 +1,26 @@
-"""Work on inclusive date ranges, held in ``first_day`` and ``last_day``, without making a row per day."""
+"""Work on inclusive date ranges, held in ``first_day`` and ``last_day``."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.day_masks import range_mask
+from nightledger.functions.dates import each_day
+from nightledger.functions.day_masks import range_mask, run_length
+from nightledger.operators.rows import first_per_key
+
+DayRange = tuple[date | None, date | None]
+
+
+def day_range(rows: DataFrame, first: str = "day", last: str = "day") -> DayRange:
+    """The earliest and latest day of a table; both are None if it is empty."""
+    return tuple(rows.agg(F.min(first), F.max(last)).first())
+
+
+def date_spine(ranges: DataFrame) -> DataFrame:
+    """One row per ``day`` of each range, with the range's other columns."""
+    return ranges.withColumn("day", each_day("first_day", "last_day")).drop("first_day", "last_day")
 
 
 def split_by_month(ranges: DataFrame) -> DataFrame:
@@ -26,6 +43,37 @@ def split_by_month(ranges: DataFrame) -> DataFrame:
     )
 
 
+def settle_overlaps(ranges: DataFrame, precedence: Sequence[Column]) -> DataFrame:
+    """Give each day of a home to the range that covers it and sorts first.
+
+    Pieces that cover the same days of a month are reduced to one before the shuffle, which leaves at most 496 per
+    home and month however many ranges the home has. Each then keeps the days that no better piece took.
+
+    Returns:
+        The pieces of :func:`split_by_month` that win anything, with the mask ``won_days``, partitioned by home.
+    """
+    month = ["month_start", "property_code"]
+    better = Window.partitionBy(*month).orderBy(*precedence).rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce(F.bit_or("day_mask").over(better), F.lit(0))
+    return (
+        first_per_key(split_by_month(ranges.dropna(subset="property_code")), ["day_mask", *month], precedence)
+        .repartition("property_code")
+        .withColumn("won_days", F.col("day_mask").bitwiseAND(F.bitwise_not(taken)))
+        .where("won_days != 0")
+    )
+
+
+def won_periods(pieces: DataFrame) -> DataFrame:
+    """Turn the result of :func:`settle_overlaps` back into ranges, which no longer overlap within a home."""
+    n_days = run_length(F.col("won_days"), F.datediff("day", "month_start"))
+    return (
+        date_spine(pieces)
+        .where(n_days > 0)
+        .withColumns({"first_day": F.col("day"), "last_day": F.date_add("day", n_days - 1)})
+        .drop("day", "month_start", "day_mask", "won_days")
+    )
+
+
 def overlap_depth(ranges: DataFrame) -> DataFrame:
     """Cut each home's timeline into stretches over which the same ranges are open.
 

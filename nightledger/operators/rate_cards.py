@@ -3,14 +3,13 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import each_day
-from nightledger.functions.day_masks import each_offset, mask_has_day, run_length
+from nightledger.functions.day_masks import mask_has_day
 from nightledger.operators.homes import distinct_properties
-from nightledger.operators.ranges import overlap_depth, split_by_month
-from nightledger.operators.rows import first_per_key
+from nightledger.operators.ranges import DayRange, overlap_depth, settle_overlaps, split_by_month, won_periods
 from nightledger.operators.stays import stay_length
 from nightledger.scaling import broadcast_if_small, join_lookup, materialize
 
@@ -19,54 +18,32 @@ WEEKDAYS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
 # What a day gets when no line governs it.
 NO_SEASON = {"season": None, "min_nights": 1}
 
-DayRange = tuple[date | None, date | None]
-
-
-def day_range(rows: DataFrame, first: str = "day", last: str = "day") -> DayRange:
-    """The earliest and latest day of a table; both are None if it is empty."""
-    return tuple(rows.agg(F.min(first), F.max(last)).first())
-
 
 def posted_rate(day: Column | str) -> Column:
     """Pick the rate for the day's weekday from the columns ``sun`` to ``sat``."""
     return F.get(F.array(*WEEKDAYS), F.dayofweek(day) - 1)
 
 
-def governing_lines(
-    rates: DataFrame, within: DayRange, columns: Sequence[str], newest_first: Sequence[Column] | None = None
-) -> DataFrame:
+def governing_lines(rates: DataFrame, within: DayRange, newest_first: Sequence[Column] | None = None) -> DataFrame:
     """Settle overlaps on the rate cards, month by month.
 
     Of the lines that cover a day, the latest start governs, then the lowest season name, then the newest line.
-    Lines that cover the same days of a month are reduced to one before the shuffle, which leaves at most 496
-    per home and month however often a card is repeated. Each then keeps the days that no better line took.
 
     Args:
         rates: rate lines. Those with a null code, a null date or reversed dates cover nothing.
         within: the days of interest; open-ended lines are cut to them.
-        columns: the columns of a line to return.
         newest_first: the last tie-break; by default the highest ``row_no``.
-
-    Returns:
-        ``property_code``, ``month_start``, ``governed_days`` and ``columns``. The masks of one home and month
-        never share a day.
     """
     earliest, latest = (F.lit(bound).cast("date") for bound in within)
-    clipped = rates.where(
-        F.isnotnull("property_code")
-        & (F.col("start_date") <= F.col("end_date"))
-        & (F.col("start_date") <= latest)
-        & (F.col("end_date") >= earliest)
-    ).withColumns({"first_day": F.greatest("start_date", earliest), "last_day": F.least("end_date", latest)})
-    month = ["month_start", "property_code"]
-    precedence = [F.desc("start_date"), F.asc("season"), *(newest_first or [F.desc("row_no")])]
-    better = Window.partitionBy(*month).orderBy(*precedence).rowsBetween(Window.unboundedPreceding, -1)
-    taken = F.coalesce(F.bit_or("day_mask").over(better), F.lit(0))
-    return (
-        first_per_key(split_by_month(clipped), ["day_mask", *month], precedence)
-        .select(*month, F.col("day_mask").bitwiseAND(F.bitwise_not(taken)).alias("governed_days"), *columns)
-        .where("governed_days != 0")
+    start, end = F.col("start_date"), F.col("end_date")
+    clipped = rates.where((start <= end) & (start <= latest) & (end >= earliest)).withColumns(
+        {"first_day": F.greatest(start, earliest), "last_day": F.least(end, latest)}
     )
+    return settle_overlaps(clipped, [start.desc(), F.asc("season"), *(newest_first or [F.desc("row_no")])])
+
+
+def _monthly_lookup(rates: DataFrame, within: DayRange, *columns: str) -> DataFrame:
+    return governing_lines(rates, within).select("property_code", "month_start", "won_days", *columns)
 
 
 def _attach_lines(days: DataFrame, lines: DataFrame) -> DataFrame:
@@ -75,34 +52,27 @@ def _attach_lines(days: DataFrame, lines: DataFrame) -> DataFrame:
     governs = (
         (F.col("property_code") == F.col("line_code"))
         & (F.trunc("day", "month") == F.col("month_start"))
-        & mask_has_day("governed_days", "month_start", "day")
+        & mask_has_day("won_days", "month_start", "day")
     )
     joined = days.join(broadcast_if_small(lines, lines.count()), governs, "left")
-    return joined.drop("line_code", "month_start", "governed_days")
+    return joined.drop("line_code", "month_start", "won_days")
 
 
 def season_periods(rates: DataFrame, within: DayRange, newest_first: Sequence[Column] | None = None) -> DataFrame:
     """The governing ``season`` and ``min_nights`` as periods, ``first_day`` to ``last_day``, that never overlap."""
-    first_day = F.date_add("month_start", "offset")
-    return (
-        governing_lines(rates, within, list(NO_SEASON), newest_first)
-        .withColumn("offset", each_offset())
-        .withColumn("n_days", run_length(F.col("governed_days"), F.col("offset")))
-        .where("n_days > 0")
-        .withColumns({"first_day": first_day, "last_day": F.date_add(first_day, F.col("n_days") - 1)})
-        .select("property_code", "first_day", "last_day", *NO_SEASON)
-    )
+    periods = won_periods(governing_lines(rates, within, newest_first))
+    return periods.select("property_code", "first_day", "last_day", *NO_SEASON)
 
 
 def attach_season(days: DataFrame, rates: DataFrame, within: DayRange) -> DataFrame:
     """Add each day's ``season`` and ``min_nights``. ``within`` must hold all the days."""
-    lines = governing_lines(rates, within, list(NO_SEASON))
+    lines = _monthly_lookup(rates, within, *NO_SEASON)
     return _attach_lines(days, lines).fillna({"min_nights": NO_SEASON["min_nights"]})
 
 
 def attach_posted_rate(days: DataFrame, rates: DataFrame, within: DayRange) -> DataFrame:
     """Add each day's ``season`` and ``posted_rate``, both null where no line governs."""
-    lines = governing_lines(rates, within, ["season", *WEEKDAYS])
+    lines = _monthly_lookup(rates, within, "season", *WEEKDAYS)
     return _attach_lines(days, lines).withColumn("posted_rate", posted_rate("day")).drop(*WEEKDAYS)
 
 
@@ -115,11 +85,11 @@ def price_stays(stays: DataFrame, rates: DataFrame, within: DayRange) -> DataFra
         within: a range that holds all the nights.
     """
     pieces = split_by_month(stays.withColumn("n_nights", stay_length()))
-    lines = governing_lines(rates, within, ["min_nights", *WEEKDAYS])
+    lines = _monthly_lookup(rates, within, "min_nights", *WEEKDAYS)
     nights = join_lookup(pieces, lines, ["property_code", "month_start"], "left", ["reservation_id"]).withColumn(
         "day", each_day("first_day", "last_day")
     )
-    governed = mask_has_day("governed_days", "month_start", "day")
+    governed = mask_has_day("won_days", "month_start", "day")
     rate = F.when(governed, posted_rate("day"))
     too_short = governed & (F.col("day") == F.col("arrival_date")) & (F.col("n_nights") < F.col("min_nights"))
     return nights.groupBy("reservation_id", "property_code", "n_nights").agg(

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import each_day
+from nightledger.operators.ranges import settle_overlaps, won_periods
 from nightledger.operators.rows import first_per_key
-from nightledger.scaling import join_lookup, spread
+from nightledger.scaling import join_lookup
 
 
 def stay_length() -> Column:
@@ -38,15 +39,14 @@ def expand_stays(stays: DataFrame) -> DataFrame:
     )
 
 
-def winning_nights(nights: DataFrame, newest_by: Sequence[str] = ("exported_at",)) -> DataFrame:
-    """One night per home and day: that of the earliest booking, in the state that ``newest_by`` ranks last."""
-    order = [F.asc_nulls_last("reservation_id"), *map(F.desc, newest_by)]
-    return first_per_key(nights.where(F.col("property_code").isNotNull()), ["day", "property_code"], order)
+def winning_periods(ranges: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+    """Cut overlapping bookings back so that each night belongs to the earliest one, in its newest state."""
+    return won_periods(settle_overlaps(ranges, [F.asc_nulls_last("reservation_id"), *map(F.desc, newest_by)]))
 
 
-def booked_nights(reservations: DataFrame) -> DataFrame:
-    """The winning night of every home and day that any booking row covers, cancelled or not."""
-    return winning_nights(expand_stays(spread(reservations)))
+def booked_periods(reservations: DataFrame) -> DataFrame:
+    """The nights that each booking row, cancelled or not, wins, as ranges with their ``daily_rental_rate``."""
+    return winning_periods(prorate_rate(with_stay_range(reservations)), newest_by=["exported_at"])
 
 
 def current_states(reservations: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from nightledger.folders import output_folder
 from nightledger.operators.history import daily_history
 from nightledger.operators.homes import managed_homes
 from nightledger.operators.horizon import scoring_horizon
-from nightledger.operators.rate_cards import day_range, season_periods
-from nightledger.operators.stays import booked_nights, with_stay_range
+from nightledger.operators.ranges import day_range
+from nightledger.operators.rate_cards import season_periods
+from nightledger.operators.stays import booked_periods, with_stay_range
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.tables import read_input, read_inputs, store
 
@@ -18,7 +19,7 @@ from nightledger.sources.tables import read_input, read_inputs, store
 def training_rows(reservations: DataFrame, homes: DataFrame, rates: DataFrame) -> DataFrame:
     """The daily history of the homes with each day's season and minimum stay."""
     within = day_range(with_stay_range(reservations), "first_day", "last_day")
-    return daily_history(booked_nights(reservations), homes, season_periods(rates, within))
+    return daily_history(booked_periods(reservations), homes, season_periods(rates, within))
 
 
 def build_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,7 +29,7 @@ def build_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     days carry the home's attributes forward from the night before them.
     """
     homes = managed_homes(*read_inputs(spark, data_dir, *HOME_TABLES))
-    history = daily_history(booked_nights(read_input(spark, data_dir, "reservations")), homes)
+    history = daily_history(booked_periods(read_input(spark, data_dir, "reservations")), homes)
     return store(history, f"{output_folder(spark, out_dir, 'build_history')}/history")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from nightledger.folders import output_folder
 from nightledger.operators.history import VACANT, daily_history, late_night_changes
 from nightledger.operators.homes import distinct_properties, keep_managed, managed_homes
-from nightledger.operators.stays import booked_nights
+from nightledger.operators.stays import booked_periods
+from nightledger.scaling import spread
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.stages import fingerprint
@@ -38,7 +39,7 @@ def refresh_history_incrementally(
     homes = managed_homes(*read_inputs(spark, data_dir, *HOME_TABLES))
 
     def load(stays: DataFrame, end: datetime, rebuilt: bool) -> None:
-        history = daily_history(booked_nights(stays.where(_exported_before(end))), homes)
+        history = daily_history(booked_periods(stays.where(_exported_before(end))), homes)
         table.commit(history.withColumn("rebuilt", F.lit(rebuilt)), end.strftime(_LOADED_LABEL))
 
     if not table.labels():
@@ -56,9 +57,9 @@ def merge_late_stays(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     table = KeyedTable(spark, f"{output_folder(spark, out_dir, 'merge_late_stays')}/daily", ["property_code", "day"])
     days, reservations = read_inputs(spark, data_dir, "property_days", "reservations")
-    table.commit(days.withColumn("action", F.lit("kept")), "copy")
+    table.commit(spread(days, "property_code").withColumn("action", F.lit("kept")), "copy")
     stored = table.read()
-    nights = booked_nights(keep_managed(reservations, distinct_properties(stored)))
+    booked = booked_periods(keep_managed(reservations, distinct_properties(stored)))
     batch = fingerprint(spark, [input_path(data_dir, "reservations")])
-    table.commit(late_night_changes(stored, nights), f"bookings-{batch}")
+    table.commit(late_night_changes(stored, booked), f"bookings-{batch}")
     return table.read().select("property_code", "day", "property_city", "series", *VACANT, "action")

@@ -11,9 +11,10 @@ from nightledger.operators import exports
 from nightledger.operators import pages as site
 from nightledger.operators.history import daily_history
 from nightledger.operators.homes import home_attributes, keep_managed, valid_properties
-from nightledger.operators.rate_cards import day_range, season_periods
+from nightledger.operators.ranges import day_range
+from nightledger.operators.rate_cards import season_periods
 from nightledger.operators.rows import first_per_key
-from nightledger.operators.stays import expand_stays, winning_nights
+from nightledger.operators.stays import expand_stays, winning_periods
 from nightledger.sources.export_folder import read_export_files
 from nightledger.sources.stages import Stages
 from nightledger.sources.tables import input_path, read_input, summary_table
@@ -24,7 +25,8 @@ log = logging.getLogger(__name__)
 def _training_table(nights: DataFrame, details: DataFrame, rates: DataFrame, rules: DataFrame) -> DataFrame:
     homes = home_attributes(first_per_key(details, ["property_code"], ["url"]), rules)
     seasons = season_periods(rates, day_range(nights), newest_first=[F.asc("url"), F.desc("line_no")])
-    return daily_history(winning_nights(nights, newest_by=("file_id", "record_no")), homes, seasons)
+    single_nights = nights.withColumns({"first_day": F.col("day"), "last_day": F.col("day")}).drop("day")
+    return daily_history(winning_periods(single_nights, newest_by=["file_id", "record_no"]), homes, seasons)
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

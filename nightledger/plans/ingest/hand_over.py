@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nightledger import settings
 from nightledger.folders import output_folder
 from nightledger.operators.history import slice_days
+from nightledger.scaling import spread
 from nightledger.sources.schemas import SCHEMAS
 from nightledger.sources.staged_csv import read_staged_csv, write_csv
 from nightledger.sources.tables import TableExistsError, read_input, read_table, summary_table, write_table
@@ -60,7 +61,7 @@ def table_load_modes(
     entries = []
     for step, (mode, rows) in enumerate(loads, start=1):
         try:
-            write_table(rows, table, mode, path)
+            write_table(spread(rows, "property_code"), table, mode, path)
             outcome = "written"
         except TableExistsError:
             outcome = "refused"

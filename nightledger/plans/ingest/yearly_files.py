@@ -1,24 +1,34 @@
 """Combining one office's yearly CSV files with all their non-private columns."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.operators.exports import type_stay_columns
 from nightledger.settings import LAST_FULL_YEAR
 from nightledger.sources.yearly_csv import conform_schema, normalize_columns, read_yearly_csv, union_years
 
+EXPORT_YEARS = tuple(range(2012, 2019))
+
 
-def combine_yearly_files(spark: SparkSession, paths: Mapping[int, str], base_year: int = LAST_FULL_YEAR) -> DataFrame:
-    """Stack the exports of several years under the base year's header.
+def combine_yearly_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    file_name: str = "bookings_{yy}.csv",
+    years: tuple[int, ...] = EXPORT_YEARS,
+    base_year: int = LAST_FULL_YEAR,
+) -> DataFrame:
+    """Stack the yearly CSV files in ``data_dir``, of any size, under the base year's header.
 
-    Args:
-        spark: the session.
-        paths: each year's CSV file, or its folder of files with the same header.
-        base_year: the year whose columns are kept, apart from the private ones. Every year must have them.
+    ``file_name`` names a year's file, or its folder of files with one header, with ``{year}`` or ``{yy}`` for the
+    year. Every year must have all the base year's columns, apart from the private ones, which are dropped.
     """
-    if base_year not in paths:
-        raise ValueError(f"The base year {base_year} is not among the years given: {sorted(paths)}")
-    years = {year: normalize_columns(read_yearly_csv(spark, str(path), year)) for year, path in paths.items()}
-    base_columns = years[base_year].columns
-    return type_stay_columns(union_years(conform_schema(rows, base_columns) for rows in years.values()))
+    if base_year not in years:
+        raise ValueError(f"The base year {base_year} is not among the years {years}")
+
+    def read(year: int) -> DataFrame:
+        name = file_name.format(year=year, yy=f"{year % 100:02d}")
+        return normalize_columns(read_yearly_csv(spark, f"{data_dir}/{name}", year))
+
+    exports = {year: read(year) for year in years}
+    base_columns = exports[base_year].columns
+    return type_stay_columns(union_years(conform_schema(rows, base_columns) for rows in exports.values()))

@@ -9,7 +9,7 @@ from nightledger.folders import output_folder
 from nightledger.models import splits
 from nightledger.models.encoding import Encoder
 from nightledger.models.features import LABEL, ROW_KEY, Features, count_patterns, join_on_values
-from nightledger.scaling import materialize
+from nightledger.scaling import materialize, spread
 from nightledger.settings import LAST_FULL_YEAR
 from nightledger.sources.tables import read_input, store
 
@@ -37,7 +37,8 @@ def one_hot_encode(
     encoder.save(f"{folder}/encoder")
     positions = {f"{name}_pos": encoder.position(name) for name in features.categorical}
     looked_up = encoder.look_up(patterns.select(*features.names).distinct()).withColumns(positions)
-    encoded = join_on_values(days, looked_up.select(*features.names, *positions, encoder.vector()), features.names)
+    encodings = looked_up.select(*features.names, *positions, encoder.vector())
+    encoded = join_on_values(spread(days, "property_code"), encodings, features.names)
     store(encoded.select(*ROW_KEY, LABEL, "features"), f"{folder}/vectors")
     numbers = (F.zeroifnull(name).cast("double").alias(name) for name in features.numeric)
     return encoded.select(*ROW_KEY, *numbers, *positions, F.lit(encoder.width).alias("width"))

@@ -1,7 +1,6 @@
 """Producing next year's forecast."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +16,22 @@ from nightledger.operators.history import slice_days
 from nightledger.operators.homes import managed_homes
 from nightledger.operators.horizon import scoring_horizon
 from nightledger.operators.reports import baseline_correlation, portfolio_forecast
+from nightledger.operators.rows import union_all
 from nightledger.plans.history.build import training_rows
 from nightledger.scaling import materialize
-from nightledger.settings import FORECAST_START, HORIZON_DAYS
+from nightledger.settings import FORECAST_START, HORIZON_DAYS, PRODUCTION_MODEL
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.stages import Stages
 from nightledger.sources.tables import input_path, read_inputs, store, summary_table
 
 
-def _score_horizon(model_dir: str, history: DataFrame, rates: DataFrame, start: date, n_days: int) -> DataFrame:
-    horizon = materialize(scoring_horizon(history, rates, start, n_days))
-    return OccupancyModel.load(history.sparkSession, model_dir).score(horizon).select(*ROW_KEY, "prob", "prediction")
+def _forecast(model: OccupancyModel, name: str, horizon: DataFrame) -> DataFrame:
+    """Scores with the columns of ``forecast_scores``, which the reports read, and the ``prediction``."""
+    return model.score(horizon).select(*ROW_KEY, F.lit(name).alias("model"), "prob", "prediction")
+
+
+def _production_forecast(model_dir: str, horizon: DataFrame) -> DataFrame:
+    return _forecast(OccupancyModel.load(horizon.sparkSession, model_dir), PRODUCTION_MODEL, materialize(horizon))
 
 
 def horizon_feature_drift(
@@ -58,7 +62,8 @@ def score_saved_model(
     if model_dir is None:
         model_dir = f"{folder}/model"
         TrainingSet.of_days(slice_days(days, before=start)).fit(learner).save(model_dir)
-    return store(_score_horizon(str(model_dir), days, rates, start, n_days), f"{folder}/scores")
+    scores = _production_forecast(str(model_dir), scoring_horizon(days, rates, start, n_days))
+    return store(scores, f"{folder}/scores").drop("model")
 
 
 def forecast_end_to_end(
@@ -83,7 +88,9 @@ def forecast_end_to_end(
 
     history = stages.table("training", lambda: slice_days(training_rows(reservations, homes, rates), before=start))
     model_dir = stages.run("model", lambda path: TrainingSet.of_days(history).fit(learner).save(path))
-    scores = stages.table("scores", lambda: _score_horizon(model_dir, history, rates, start, n_days))
+    scores = stages.table(
+        "scores", lambda: _production_forecast(model_dir, scoring_horizon(history, rates, start, n_days))
+    )
     report = align_by_slot(portfolio_forecast(scores), slot_means(history))
     return stages.table("report", lambda: report.select("day", "n_properties", "occupied", "prob"))
 
@@ -97,20 +104,21 @@ def select_model(
     start: date = FORECAST_START,
     n_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Fit each model family and save, as ``model``, the one whose portfolio forecast best follows the baseline."""
+    """Fit each model family and save, as ``model``, the one whose portfolio forecast best follows the baseline.
+
+    The forecasts of all families are stored in ``scores``, ready for the comparison charts.
+    """
+    folder = output_folder(spark, out_dir, "select_model")
     days, rates = read_inputs(spark, data_dir, "property_days", "season_rates")
     history = slice_days(days, before=start)
     names = [learner.name for learner in learners]
     models = dict(zip(names, map_concurrently(spark, TrainingSet.of_days(history).fit, learners)))
     horizon = materialize(scoring_horizon(history, rates, start, n_days))
-
-    def daily_mean(name: str) -> DataFrame:
-        return models[name].score(horizon).groupBy("day").agg(F.avg("prob").alias(name))
-
-    forecasts = map_concurrently(spark, daily_mean, names)
-    series = align_by_slot(reduce(lambda left, right: left.join(right, "day"), forecasts), slot_means(history))
+    forecasts = map_concurrently(spark, lambda name: _forecast(models[name], name, horizon), names)
+    daily_means = store(union_all(forecasts), f"{folder}/scores").groupBy("day").pivot("model", names).avg("prob")
+    series = align_by_slot(daily_means, slot_means(history))
     results = baseline_correlation(series, names).orderBy(F.desc_nulls_last("correlation"), "model").collect()
     chosen = results[0].model
-    models[chosen].save(f"{output_folder(spark, out_dir, 'select_model')}/model")
+    models[chosen].save(f"{folder}/model")
     rows = ({**result.asDict(), "is_chosen": result.model == chosen} for result in results)
     return summary_table(spark, rows, "model string, n_days bigint, correlation double, is_chosen boolean")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from nightledger import settings
 from nightledger.functions.dates import date_parts, in_months
 from nightledger.models import pricing
-from nightledger.operators.history import date_spine, slice_days
-from nightledger.operators.rate_cards import attach_posted_rate, card_coverage, day_range, price_stays
+from nightledger.operators.history import slice_days
+from nightledger.operators.ranges import date_spine, day_range
+from nightledger.operators.rate_cards import attach_posted_rate, card_coverage, price_stays
 from nightledger.operators.reports import model_scores
 from nightledger.operators.stays import live_stays, with_stay_range
 from nightledger.scaling import materialize, never_broadcast

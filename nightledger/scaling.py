@@ -19,14 +19,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, n_pieces: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, *by: str, n_pieces: int | None = None) -> DataFrame:
     """Give every core a share of the rows ahead of costly per-row work, if they come in only a few pieces.
 
-    ``n_pieces`` defaults to the number of input files. Large inputs have many, and pay no shuffle.
+    Rows that agree in ``by`` stay together. ``n_pieces`` defaults to the number of input files; large inputs have
+    many, and pay no shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_pieces = len(rows.inputFiles()) if n_pieces is None else n_pieces
-    return rows.repartition(cores) if 0 < n_pieces < min(cores, _FEW_PIECES) else rows
+    return rows.repartition(cores, *by) if 0 < n_pieces < min(cores, _FEW_PIECES) else rows
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightledger import folders
-from nightledger.scaling import broadcast_if_small
+from nightledger.scaling import broadcast_if_small, materialize
 from nightledger.sources.tables import summary_table
 
 _MARKER = "_COMMITTED"
@@ -41,7 +41,7 @@ class KeyedTable:
     ):
         self._spark = spark
         self._path = path
-        self._keys = list(keys)
+        self.keys = list(keys)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._max_change_sets = max_change_sets
 
@@ -56,7 +56,7 @@ class KeyedTable:
             return False
         kind = _CHANGES if commits else _SNAPSHOT
         if len(_current(commits)) > self._max_change_sets:
-            rows = folders.materialize(rows)
+            rows = materialize(rows)
             kind, rows = _SNAPSHOT, self._untouched(self.read(), rows).unionByName(rows)
         version = int(commits[-1].split("-")[0]) + 1 if commits else 0
         folder = f"{self._path}/{version:09d}-{kind}-{label}"
@@ -80,7 +80,7 @@ class KeyedTable:
             return self._spark.read.schema(schema).parquet(*paths)
         snapshot = self._spark.read.schema(schema).parquet(paths[0])
         changes = self._spark.read.schema(StructType(list(schema)).add(_VERSION, "integer")).parquet(*paths[1:])
-        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION)))
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
         newest = changes if len(paths) == 2 else changes.withColumn(_VERSION, age).where(F.col(_VERSION) == 1)
         return self._untouched(snapshot, changes).unionByName(newest.drop(_VERSION))
 
@@ -88,8 +88,8 @@ class KeyedTable:
         return folders.marked_subfolders(self._spark, self._path, _MARKER)
 
     def _untouched(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        touched = changes.select(*(F.col(key).alias(f"_{key}") for key in self._keys)).distinct()
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys]
+        touched = changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
         return stored.join(broadcast_if_small(touched, touched.count()), same_key, "left_anti")
 
 

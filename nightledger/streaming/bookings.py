@@ -1,12 +1,13 @@
 """Streams over the exported booking rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger import settings
 from nightledger.folders import output_folder
-from nightledger.operators.history import date_spine
-from nightledger.operators.rate_cards import day_range
+from nightledger.operators.ranges import date_spine, day_range
 from nightledger.operators.reports import model_scores
 from nightledger.operators.rows import newer_rows
 from nightledger.operators.stays import expand_stays, is_live, stay_length, with_stay_range
@@ -23,6 +24,7 @@ _NIGHT_KEY = ["property_code", "day"]
 # Rent is kept in fixed point, so that withdrawing a stay takes away exactly what it added.
 _MONEY = "decimal(36, 12)"
 _NIGHT_TOTALS = f"property_code string, day date, n_stays bigint, revenue {_MONEY}"
+_WEEKLY_TOTALS = "week_start date, property_city string, n_updates bigint, n_cancellations bigint, n_nights bigint"
 _FORECAST_CHECKS = """
     reservation_id bigint, exported_at timestamp_ntz, property_code string, n_scored_nights bigint,
     mean_prob double, n_unlikely_nights bigint"""
@@ -36,21 +38,6 @@ def _night_entries(states: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _updated_totals(totals: DataFrame, entered: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """The new totals of just those nights that the entered and withdrawn states touch."""
-    moves = (
-        _night_entries(entered, 1)
-        .union(_night_entries(withdrawn, -1))
-        .groupBy(_NIGHT_KEY)
-        .agg(F.sum("n_stays").alias("n_moved"), F.sum("revenue").alias("rent_moved"))
-    )
-    return moves.join(never_broadcast(totals), _NIGHT_KEY, "left").select(
-        *_NIGHT_KEY,
-        (F.col("n_moved") + F.zeroifnull("n_stays")).alias("n_stays"),
-        (F.col("rent_moved").cast(_MONEY) + F.zeroifnull("revenue")).cast(_MONEY).alias("revenue"),
-    )
-
-
 def stream_nights_on_books(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -69,7 +56,7 @@ def stream_nights_on_books(
         entered = materialize(newer_rows(batch, known, ["reservation_id"], ["exported_at"]))
         withdrawn = known.join(entered.select("reservation_id"), "reservation_id", "left_semi")
         # In this order a batch that is replayed after the first commit still finds the states that it replaces.
-        nights.commit(_updated_totals(nights.read(), entered, withdrawn), label)
+        runner.add_to_totals(nights, _night_entries(entered, 1).union(_night_entries(withdrawn, -1)), label)
         bookings.commit(entered, label)
 
     runner.catch_up(stream, folder, enter)
@@ -80,21 +67,20 @@ def stream_weekly_bookings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep ``weekly`` counts of booking activity per town, counting a repeated row once however late it comes."""
+    folder = output_folder(spark, out_dir, "stream_weekly_bookings")
+    weekly = KeyedTable(spark, f"{folder}/weekly", ["week_start", "property_city"], _WEEKLY_TOTALS)
+    stream = runner.read_input_stream(spark, data_dir, "reservations", files_per_batch)
+    states = runner.first_sightings(stream.select(*_STATE_KEY, "property_city", "num_nights", "cancellation_date"))
     is_cancelled = F.isnotnull("cancellation_date")
-    week_start = F.date_sub(F.to_date("exported_at"), F.dayofweek("exported_at") - 1)
-    weekly = (
-        runner.read_input_stream(spark, data_dir, "reservations", files_per_batch)
-        .select(*_STATE_KEY, "property_city", "num_nights", "cancellation_date")
-        .dropDuplicates(_STATE_KEY)
-        .groupBy(week_start.alias("week_start"), "property_city")
-        .agg(
-            F.count("*").alias("n_updates"),
-            F.count_if(is_cancelled).alias("n_cancellations"),
-            F.sum(F.when(is_cancelled, 0).otherwise(stay_length())).alias("n_nights"),
-        )
+    entries = states.select(
+        F.date_sub(F.to_date("exported_at"), F.dayofweek("exported_at") - 1).alias("week_start"),
+        "property_city",
+        F.lit(1).alias("n_updates"),
+        is_cancelled.cast("int").alias("n_cancellations"),
+        F.when(is_cancelled, 0).otherwise(stay_length()).alias("n_nights"),
     )
-    folder = output_folder(spark, out_dir, "stream_weekly_bookings")
-    return runner.keep_aggregate(weekly, folder, "weekly", ["week_start", "property_city"])
+    runner.catch_up(entries, folder, partial(runner.add_to_totals, weekly))
+    return weekly.read()
 
 
 def stream_bookings_vs_forecast(
@@ -115,7 +101,7 @@ def stream_bookings_vs_forecast(
         with_stay_range(runner.read_input_stream(spark, data_dir, "reservations", files_per_batch))
         .where(is_live() & (F.col("first_day") <= last_day) & (F.col("last_day") >= first_day))
         .select(*_STATE_KEY, "property_code", "first_day", "last_day")
-        .dropDuplicates(_STATE_KEY)
+        .transform(runner.first_sightings)
     )
 
     def check(batch: DataFrame, label: str) -> None:

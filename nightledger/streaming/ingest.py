@@ -7,7 +7,7 @@ from nightledger.folders import output_folder
 from nightledger.operators import exports
 from nightledger.operators.pages import detail_blocks, extract_details
 from nightledger.operators.rows import newer_rows
-from nightledger.scaling import materialize, spread
+from nightledger.scaling import broadcast_if_small, materialize, spread
 from nightledger.sources import export_folder
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.streaming import runner
@@ -21,7 +21,7 @@ _STAYS = """
 
 
 def _across_cores(batch: DataFrame) -> DataFrame:
-    return spread(batch, batch.rdd.getNumPartitions())
+    return spread(batch, n_pieces=batch.rdd.getNumPartitions())
 
 
 def _export_stream(spark: SparkSession, data_dir: str, exports_dir: str | None, files_per_batch: int) -> DataFrame:
@@ -54,7 +54,8 @@ def stream_export_ingest(
         accepted = verdicts.where("accepted").select(*_OFFICE_YEAR, *_DELIVERY)
         current = stays.read(superseded=True).where(F.isnull("record_no"))
         replacing = materialize(newer_rows(accepted, current, _OFFICE_YEAR, _DELIVERY))
-        files = _across_cores(batch).join(replacing.select("file_id"), "file_id", "left_semi")
+        wanted = broadcast_if_small(replacing.select("file_id"), replacing.count())
+        files = _across_cores(batch).join(wanted, "file_id", "left_semi")
         records = exports.read_stays(files, "received_at", *_OFFICE_YEAR)
         stays.commit(records.unionByName(replacing, allowMissingColumns=True), label)
 

@@ -1,15 +1,20 @@
 """Streams over the daily table."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger.folders import output_folder
-from nightledger.operators.baselines import slot_means, spell_out_slot
+from nightledger.operators.baselines import attach_retail_slot, spell_out_slot
 from nightledger.operators.history import slice_days
 from nightledger.settings import FORECAST_START
+from nightledger.sources.keyed_table import KeyedTable
 from nightledger.streaming import runner
 
+_SLOT_TOTALS = "month_no int, week_no int, day_no int, n_days bigint, n_occupied bigint"
+
 
 def stream_slot_baseline(
     spark: SparkSession,
@@ -19,7 +24,13 @@ def stream_slot_baseline(
     files_per_batch: int = runner.FILES_PER_BATCH,
     before: date = FORECAST_START,
 ) -> DataFrame:
-    """Keep the portfolio's pooled ``baseline`` per retail slot current. The state is one sum and count per slot."""
-    days = slice_days(runner.read_input_stream(spark, data_dir, "property_days", files_per_batch), before=before)
+    """Keep the portfolio's pooled occupancy per retail slot current as daily rows arrive.
+
+    ``baseline`` stores each slot's counts of days and of occupied days, so that batches add up exactly.
+    """
     folder = output_folder(spark, out_dir, "stream_slot_baseline")
-    return runner.keep_aggregate(spell_out_slot(slot_means(days)), folder, "baseline", ["week_no", "day_no"])
+    baseline = KeyedTable(spark, f"{folder}/baseline", ["month_no", "week_no", "day_no"], _SLOT_TOTALS)
+    days = slice_days(runner.read_input_stream(spark, data_dir, "property_days", files_per_batch), before=before)
+    entries = attach_retail_slot(days).select("slot", F.lit(1).alias("n_days"), F.col("occupied").alias("n_occupied"))
+    runner.catch_up(spell_out_slot(entries), folder, partial(runner.add_to_totals, baseline))
+    return baseline.read().withColumn("occupied", F.col("n_occupied") / F.col("n_days")).drop("n_occupied")

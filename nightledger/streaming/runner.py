@@ -4,8 +4,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightledger import folders
+from nightledger.scaling import materialize, never_broadcast
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.schemas import SCHEMAS
 from nightledger.sources.tables import input_path
@@ -25,6 +27,17 @@ def read_input_stream(spark: SparkSession, data_dir: str, table: str, files_per_
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregate merges the copies before the
+    shuffle. It emits a row whenever one is seen, and the row is new if all its sightings are in the same batch.
+    """
+    in_one_batch = F.min("batch_time") == F.max("batch_time")
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*stream.columns).agg(in_one_batch.alias("is_new")).where("is_new").drop("is_new")
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep state in RocksDB unless the session has chosen a store; unexpiring state would outgrow the heap."""
@@ -57,17 +70,22 @@ def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str],
         query.stop()
 
 
-def keep_aggregate(aggregate: DataFrame, folder: str, name: str, keys: list[str]) -> DataFrame:
-    """Store a streaming aggregate as the table ``name``, writing after each batch only the groups that changed."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", keys, aggregate.schema)
+def add_to_totals(totals: KeyedTable, entries: DataFrame, label: str) -> None:
+    """Add a batch's entries to a stored table of sums, rewriting only the keys that they touch.
 
-    def write(changed: DataFrame, label: str) -> None:
-        if not table.commit(changed, label):
-            # Spark saves a batch's state only as its rows are read, so a replayed batch is read all the same.
-            changed.write.save(format="noop", mode="append")
-
-    catch_up(aggregate, folder, write)
-    return table.read()
+    The entries are read even if the batch turns out to be committed already, because Spark saves the state of a
+    stream only as its rows are read.
+    """
+    stored = totals.read()
+    measures = {name: data_type for name, data_type in stored.dtypes if name not in totals.keys}
+    moves = materialize(entries.groupBy(totals.keys).agg(*(F.sum(name).alias(name) for name in measures)))
+    before = stored.toDF(*(f"_{name}" for name in stored.columns))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in totals.keys]
+    sums = (
+        (F.col(name).cast(data_type) + F.zeroifnull(f"_{name}")).cast(data_type).alias(name)
+        for name, data_type in measures.items()
+    )
+    totals.commit(moves.join(never_broadcast(before), same_key, "left").select(*totals.keys, *sums), label)
 
 
 def append_once(rows: DataFrame, path: str, label: str) -> None:

@@ -127,12 +127,12 @@ def test_exports_can_be_csv_files_in_a_folder(spark, tmp_path):
 
 
 def test_yearly_files_are_stacked_under_the_base_header(spark, tmp_path):
-    (tmp_path / "2017").mkdir()
+    (tmp_path / "2017.csv").mkdir()
     for name in ("a", "b"):
         text = export_text(CAFE + ',"two\nlines"').replace("Email", "Email,Check-In (Time)")
-        (tmp_path / "2017" / f"{name}.csv").write_text(text, encoding="latin-1")
+        (tmp_path / "2017.csv" / f"{name}.csv").write_text(text, encoding="latin-1")
     (tmp_path / "2016.csv").write_text(f"Check-In Time,Linen,{HEADER}\n4 PM,2,{CAFE}\nTotal\n", encoding="utf-8")
-    stays = combine_yearly_files(spark, {2016: tmp_path / "2016.csv", 2017: tmp_path / "2017"})
+    stays = combine_yearly_files(spark, tmp_path, file_name="{year}.csv", years=(2016, 2017))
     assert stays.columns == [*STAY_COLUMNS, "check_in_time"]
     stay = (1, "Café", "Ashby", "00100", "Luxury", "Online", date(2017, 1, 5), 3, 100.0)
     assert rows_of(stays) == [(*stay, "4 PM"), (*stay, "two\nlines"), (*stay, "two\nlines")]
@@ -140,7 +140,7 @@ def test_yearly_files_are_stacked_under_the_base_header(spark, tmp_path):
 
 @pytest.mark.parametrize(("renamed", "fault"), [("Line", "missing: series"), ("NUM-NIGHTS", "twice: num_nights")])
 def test_a_yearly_file_that_does_not_fit_is_refused(spark, tmp_path, renamed, fault):
-    (tmp_path / "2017.csv").write_text(export_text())
-    (tmp_path / "2016.csv").write_text(export_text().replace("Series", renamed))
+    (tmp_path / "bookings_17.csv").write_text(export_text())
+    (tmp_path / "bookings_16.csv").write_text(export_text().replace("Series", renamed))
     with pytest.raises(SchemaMismatchError, match=fault):
-        combine_yearly_files(spark, {year: tmp_path / f"{year}.csv" for year in (2016, 2017)})
+        combine_yearly_files(spark, tmp_path, years=(2016, 2017))
