@@ -37,8 +37,8 @@ LARGE_FILE_BYTES = 8 * 2**20
 
 # A record runs to the first line break outside quotes, and a field to the first such comma. No record begins
 # with the byte-order mark that opens a file.
-_RECORD = r'(?!\A\x{FEFF})((?:[^"\r\n]++|"[^"]*+")++)'
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+_RECORD = r'(?!\A\x{FEFF})((?:[^"\r\n]+|"[^"]*")++)'
+_FIELD = r'((?:[^",]+|"[^"]*")*+),'
 
 
 def _text() -> Column:
@@ -103,7 +103,7 @@ def _read_records(files: DataFrame, *keys: str) -> DataFrame:
     """One row per record of every file, the header as ``record_no`` 0; an empty file gives one row of nulls.
 
     ``is_stay`` is false for the header, the closing totals record and every record of a rejected file. The records
-    of a large file are dealt out over the cluster before their fields are read, which is most of the work.
+    of a large file are dealt out over the cluster before their fields are read.
     """
     is_large = F.length("content") > LARGE_FILE_BYTES
     dealt_out = _split_into_records(files.where(is_large), keys).repartition("file_id", "record_no")

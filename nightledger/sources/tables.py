@@ -38,17 +38,21 @@ def read_inputs(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 
 def check_input_schema(spark: SparkSession, data_dir: str, table: str) -> None:
-    """Raise unless the stored table has every declared column with its declared type."""
+    """Raise unless the stored table has every declared column, with its type and without forbidden nulls."""
+    declared = StructType.fromDDL(SCHEMAS[table])
+    rows = spark.read.parquet(input_path(data_dir, table))
     # Writers differ in whether they mark a timestamp as zoned; either kind reads as the declared one.
-    types = spark.read.parquet(input_path(data_dir, table)).dtypes
-    stored = {name: "timestamp_ntz" if data_type == "timestamp" else data_type for name, data_type in types}
+    stored = {name: "timestamp_ntz" if data_type == "timestamp" else data_type for name, data_type in rows.dtypes}
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
-        for field in StructType.fromDDL(SCHEMAS[table])
+        for field in declared
         if stored.get(field.name) != field.dataType.simpleString()
     ]
     if faults:
         raise SchemaMismatchError(f"{table}: {'; '.join(faults)}")
+    required = [field.name for field in declared if not field.nullable]
+    if not rows.where(" OR ".join(f"{name} IS NULL" for name in required)).isEmpty():
+        raise SchemaMismatchError(f"{table}: {', '.join(required)} must never be null")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

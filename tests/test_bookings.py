@@ -43,6 +43,14 @@ def test_bookings_with_the_wrong_schema_are_refused(spark, tmp_path):
         quality.validate_reservations(spark, str(tmp_path))
 
 
+def test_bookings_without_an_id_are_refused(spark, sample, tmp_path):
+    bookings = pq.read_table(f"{sample}/reservations.parquet")
+    without_id = bookings.set_column(0, "reservation_id", pa.nulls(bookings.num_rows, pa.int64()))
+    pq.write_table(without_id, tmp_path / "reservations.parquet")
+    with pytest.raises(SchemaMismatchError, match="must never be null"):
+        quality.validate_reservations(spark, str(tmp_path))
+
+
 def test_upserts_resume_after_a_stop_and_ignore_the_order_of_batches(spark, tmp_path):
     def state(booking, year, series):
         return {"reservation_id": booking, "exported_at": datetime(year, 12, 31, 23), "series": series}
