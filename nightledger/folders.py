@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -47,10 +48,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It appears all at once, so it can vouch for the data written before it."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Write the file that vouches for the data written before it."""
+    write_text(spark, path, note)
 
 
 def marked_subfolders(spark: SparkSession, folder: str, marker: str) -> list[str]:

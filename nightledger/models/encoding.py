@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from nightledger import folders
 from nightledger.models.features import LABEL, WEIGHT, Features
 from nightledger.operators.rows import running_totals
 from nightledger.scaling import broadcast_if_small, materialize
@@ -150,13 +151,12 @@ class Encoder:
         """Write the levels and the layout, replacing what is there."""
         self.levels.write.parquet(f"{path}/levels", "overwrite")
         layout = {name: value for name, value in vars(self).items() if name != "levels"}
-        line = summary_table(self.levels.sparkSession, [{"value": json.dumps(layout, default=vars)}], "value string")
-        line.write.mode("overwrite").text(f"{path}/layout")
+        folders.write_text(self.levels.sparkSession, f"{path}/layout.json", json.dumps(layout, default=vars, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoder":
         """Read what :meth:`save` wrote."""
-        layout = json.loads(spark.read.text(f"{path}/layout").first().value)
+        layout = json.loads(folders.read_text(spark, f"{path}/layout.json"))
         return cls(
             Features(**{kind: tuple(names) for kind, names in layout["features"].items()}),
             spark.read.schema(_LEVELS_SCHEMA).parquet(f"{path}/levels"),

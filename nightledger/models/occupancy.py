@@ -52,14 +52,14 @@ class OccupancyModel:
         }
 
     def save(self, path: str) -> None:
-        """Replace the folder at ``path`` with the classifier and its encoding."""
-        PipelineModel([self.classifier]).write().overwrite().save(path)
+        """Write the subfolders ``classifier`` and ``encoder``, replacing those of an earlier model."""
+        PipelineModel([self.classifier]).write().overwrite().save(f"{path}/classifier")
         self.encoder.save(f"{path}/encoder")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OccupancyModel":
         """Read what :meth:`save` wrote."""
-        return cls(Encoder.load(spark, f"{path}/encoder"), PipelineModel.load(path).stages[0])
+        return cls(Encoder.load(spark, f"{path}/encoder"), PipelineModel.load(f"{path}/classifier").stages[0])
 
 
 class TrainingSet:
@@ -102,12 +102,9 @@ class TrainingSet:
         """Fit one model, optionally leaving a feature out."""
         encoder = (self.encoder.without(without) if without else self.encoder).within(learner.max_width)
         label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-        vectors = self._rows.where("NOT is_held_out").select(encoder.vector(), label, WEIGHT).persist()
-        classifier = learner.classifier(self.n_rows).setWeightCol(WEIGHT)
-        try:
-            return OccupancyModel(encoder, classifier.setRawPredictionCol("").setPredictionCol("").fit(vectors))
-        finally:
-            vectors.unpersist()
+        vectors = materialize(self._rows.where("NOT is_held_out").select(encoder.vector(), label, WEIGHT))
+        classifier = learner.classifier(self.n_rows).setWeightCol(WEIGHT).setRawPredictionCol("").setPredictionCol("")
+        return OccupancyModel(encoder, classifier.fit(vectors))
 
     def score_held_out(self, learner: Learner, without: str | None = None) -> DataFrame:
         """Fit one model and return the held-out patterns with its ``prob``."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.operators.history import BOOKED_ATTRIBUTES
@@ -18,7 +18,7 @@ def pace_by_town(stays: DataFrame, lead_days: Sequence[int]) -> DataFrame:
     The nights of a stay that meet a lead form a date range, so they are counted without a row per night.
     """
 
-    def nights_booked(lead: int):
+    def nights_booked(lead: int) -> Column:
         first = F.greatest("first_day", F.date_add("date_booked", lead))
         n_booked = F.sum(F.greatest(F.datediff("last_day", first) + 1, F.lit(0)))
         return F.struct(F.lit(lead).alias("lead_days"), n_booked.alias("n_booked"))

@@ -8,7 +8,7 @@ from the periods that they belong to, so the dense table is never shuffled or jo
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import date_parts, in_months, weekend_flag
@@ -54,10 +54,6 @@ def fill_defaults(periods: DataFrame, defaults: Mapping[str, str] = ATTRIBUTE_DE
     return periods.fillna({**defaults, "daily_rental_rate": 0.0})
 
 
-def _by_day() -> WindowSpec:
-    return Window.partitionBy("property_code").orderBy("day")
-
-
 def merge_timelines(**timelines: DataFrame) -> DataFrame:
     """An as-of join of tables that have at most one row per home and day, in a single shuffle.
 
@@ -69,13 +65,14 @@ def merge_timelines(**timelines: DataFrame) -> DataFrame:
         rows.select("property_code", "day", F.struct(rows.drop("property_code").columns).alias(name))
         for name, rows in timelines.items()
     )
-    so_far = _by_day().rowsBetween(Window.unboundedPreceding, 0)
+    by_day = Window.partitionBy("property_code").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
     latest = {name: F.last(name, ignorenulls=True).over(so_far) for name in timelines}
-    merged = union_all(entries).withColumns({**latest, "next_day": F.lead("day").over(_by_day())})
+    merged = union_all(entries).withColumns({**latest, "next_day": F.lead("day").over(by_day)})
     return merged.where("next_day IS DISTINCT FROM day")
 
 
-def _revert_after(days: DataFrame, end: str, values: Mapping[str, object]) -> DataFrame:
+def revert_after(days: DataFrame, end: str, values: Mapping[str, object]) -> DataFrame:
     """Set the columns in ``values`` to those values on the days after the date in ``end``, or if it is null."""
     still_holds = F.col("day") <= F.col(end)
     return days.withColumns({name: F.when(still_holds, F.col(name)).otherwise(value) for name, value in values.items()})
@@ -120,11 +117,11 @@ def daily_history(booked: DataFrame, homes: DataFrame, seasons: DataFrame | None
         "property_code", "first_day", "last_day", F.col("last_day").alias("stay_end"), *BOOKED_ATTRIBUTES, *VACANT
     )
     stretches = forward_fill(stays) if seasons is None else _forward_fill_by_season(stays, seasons)
-    days = _revert_after(date_spine(attach_attributes(stretches, homes)), "stay_end", VACANT)
+    days = revert_after(date_spine(attach_attributes(stretches, homes)), "stay_end", VACANT)
     days = days.withColumns({**date_parts("day"), "weekend": weekend_flag("day")})
     if seasons is None:
         return days.select(*HISTORY_COLUMNS)
-    return _revert_after(days, "season_end", NO_SEASON).select(*HISTORY_COLUMNS, *NO_SEASON)
+    return revert_after(days, "season_end", NO_SEASON).select(*HISTORY_COLUMNS, *NO_SEASON)
 
 
 def daily_totals_from_stays(stays: DataFrame, codes: DataFrame) -> DataFrame:
@@ -190,35 +187,3 @@ def latest_attributes(days: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     states = days.groupBy("property_code", *columns).agg(F.max("day").alias("last_seen"))
     return first_per_key(states, ["property_code"], [F.desc("last_seen")]).drop("last_seen")
-
-
-def late_night_changes(stored: DataFrame, booked: DataFrame) -> DataFrame:
-    """The rows that late bookings update or insert in a stored daily table, marked in ``action``.
-
-    Occupied days are never overwritten. Days missing from a home's span are inserted as vacant. An inserted day
-    takes the home's attributes from the latest stored day before it and has no season.
-
-    Args:
-        stored: the daily table.
-        booked: periods of nights that do not overlap within a home, of homes that the table knows.
-    """
-    key, attributes = ("property_code", "day"), (*BOOKED_ATTRIBUTES, *DETAIL_COLUMNS)
-    nights = date_spine(fill_defaults(booked)).withColumn("occupied", F.lit(1))
-    merged = merge_timelines(
-        old=stored.select(*key, *attributes, *NO_SEASON, "occupied"), new=nights.select(*key, *VACANT)
-    )
-    is_stored, is_booked = (F.col("day").eqNullSafe(F.col(f"{side}.day")) for side in ("old", "new"))
-    stretches = merged.select(
-        "property_code",
-        F.col("day").alias("first_day"),
-        F.coalesce(F.date_sub("next_day", 1), "day").alias("last_day"),
-        F.col("day").alias("known_day"),
-        F.col("old.day").alias("stored_day"),
-        *(f"old.{name}" for name in (*attributes, *NO_SEASON)),
-        *(f"new.{name}" for name in VACANT),
-        F.when(~is_stored, "inserted").when(is_booked & (F.col("old.occupied") == 0), "updated").alias("action"),
-    )
-    days = date_spine(stretches.where("action IS NOT NULL OR last_day > first_day"))
-    days = _revert_after(_revert_after(days, "known_day", {**VACANT, "action": "inserted"}), "stored_day", NO_SEASON)
-    weekend = weekend_flag("day").alias("weekend")
-    return days.dropna(subset="action").select(*key, *attributes, weekend, *NO_SEASON, *VACANT, "action")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.folders import output_folder
-from nightledger.operators.history import VACANT, daily_history, late_night_changes
+from nightledger.operators.history import VACANT, daily_history
 from nightledger.operators.homes import distinct_properties, keep_managed, managed_homes
+from nightledger.operators.late_stays import late_stay_changes
 from nightledger.operators.stays import booked_periods
 from nightledger.scaling import spread
 from nightledger.sources.keyed_table import KeyedTable
@@ -58,8 +59,7 @@ def merge_late_stays(spark: SparkSession, data_dir: str, out_dir: str | None = N
     table = KeyedTable(spark, f"{output_folder(spark, out_dir, 'merge_late_stays')}/daily", ["property_code", "day"])
     days, reservations = read_inputs(spark, data_dir, "property_days", "reservations")
     table.commit(spread(days, "property_code").withColumn("action", F.lit("kept")), "copy")
-    stored = table.read()
-    booked = booked_periods(keep_managed(reservations, distinct_properties(stored)))
-    batch = fingerprint(spark, [input_path(data_dir, "reservations")])
-    table.commit(late_night_changes(stored, booked), f"bookings-{batch}")
+    label = f"bookings-{fingerprint(spark, [input_path(data_dir, 'reservations')])}"
+    if label not in table.labels():
+        table.commit(late_stay_changes(table.read(), reservations), label)
     return table.read().select("property_code", "day", "property_city", "series", *VACANT, "action")

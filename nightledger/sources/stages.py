@@ -11,6 +11,8 @@ from nightledger import folders
 
 log = logging.getLogger(__name__)
 
+_MARKER = "_STAGE"
+
 
 def fingerprint(spark: SparkSession, paths: Sequence[str], parameters: object = None) -> str:
     """Digest the parameters and the names, sizes and ages of the input files. No content is read."""
@@ -22,32 +24,31 @@ def fingerprint(spark: SparkSession, paths: Sequence[str], parameters: object =
 class Stages:
     """Stores each stage of a job in a subfolder and skips the stages that are finished.
 
-    A stage is finished once it holds a marker, which is written after its data. The marker names the inputs
-    and parameters, so neither a half-written stage nor one made from other inputs is ever reused.
+    A stage is finished once its marker holds a digest of the inputs and parameters. That is written after the data
+    and wiped before any rewrite, so neither a half-written stage nor one made from other inputs is ever reused.
     """
 
     def __init__(self, spark: SparkSession, folder: str, inputs: Sequence[str], parameters: object = None):
         self._spark = spark
         self._folder = folder
-        self._marker = f"_FINISHED_{fingerprint(spark, inputs, parameters)}"
+        self._fingerprint = fingerprint(spark, inputs, parameters)
         self.tables: dict[str, DataFrame] = {}
 
     def is_finished(self, name: str) -> bool:
         """Whether the stage was completed from these inputs and parameters."""
-        return folders.exists(self._spark, f"{self._folder}/{name}/{self._marker}")
+        marker = f"{self._folder}/{name}/{_MARKER}"
+        return folders.exists(self._spark, marker) and folders.read_text(self._spark, marker) == self._fingerprint
 
     def run(self, name: str, write: Callable[[str], None]) -> str:
-        """Call ``write(path)`` unless the stage is finished, and return the path.
-
-        ``write`` must replace the folder whole, so that the marker of an earlier run goes with its data.
-        """
+        """Call ``write(path)`` unless the stage is finished, and return the path."""
         path = f"{self._folder}/{name}"
         if self.is_finished(name):
             log.info("Stage %s is finished; reusing it", name)
-        else:
-            write(path)
-            folders.create_marker(self._spark, f"{path}/{self._marker}")
-            log.info("Stage %s written to %s", name, path)
+            return path
+        folders.write_text(self._spark, f"{path}/{_MARKER}", "in progress")
+        write(path)
+        folders.create_marker(self._spark, f"{path}/{_MARKER}", self._fingerprint)
+        log.info("Stage %s written to %s", name, path)
         return path
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -2,5 +2,7 @@
 
 A job takes ``(spark, data_dir, out_dir)``, processes everything that has arrived since its last run in batches of
 ``files_per_batch`` files, and returns its stored table. Progress is kept under ``out_dir``, so the same call
-resumes after a stop. There are no watermarks: exports can be more than a year late and still have to count.
+resumes after a stop; to start afresh, use a new ``out_dir``.
+
+There are no watermarks: exports can be more than a year late and still have to count.
 """

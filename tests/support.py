@@ -115,10 +115,10 @@ def stop_before_marker(matching: str) -> Iterator[None]:
     """Kill the job inside the block after it has written a folder's data but before it marks the folder."""
     create_marker = folders.create_marker
 
-    def stop_or_create(spark: SparkSession, path: str) -> None:
+    def stop_or_create(spark: SparkSession, path: str, note: str = "") -> None:
         if matching in path:
             raise SimulatedStop(f"simulated stop at {path}")
-        create_marker(spark, path)
+        create_marker(spark, path, note)
 
     with patch.object(folders, "create_marker", stop_or_create), pytest.raises(Exception, match="simulated stop"):
         yield
