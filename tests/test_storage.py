@@ -1,18 +1,28 @@
 """Hand-overs between jobs and outputs that survive a stop."""
 
+from datetime import date
 from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from nightledger import folders
 from nightledger.plans.ingest.hand_over import staged_csv_round_trip, table_load_modes
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.stages import Stages
-from nightledger.sources.tables import TableExistsError, read_table, write_database_table, write_table
+from nightledger.sources.tables import (
+    TableExistsError,
+    read_database_table,
+    read_table,
+    write_database_table,
+    write_table,
+)
 from tests.support import assert_same_rows, input_rows, rows_of, run_sql, stop_before_marker, write_inputs
 
+# The address is made up, and nothing connects to it.
+DATABASE_URL = "jdbc:postgresql://db.example/rentals"
+
 TRICKY_TEXTS = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "\\N", "null", "#", "畳"]
 
 
@@ -61,12 +71,22 @@ def test_named_tables_refuse_by_default_and_bind_parameters(spark):
 
 @pytest.mark.parametrize(("if_exists", "save_mode"), [("fail", "errorifexists"), ("replace", "overwrite")])
 def test_database_loads_use_the_same_modes(spark, if_exists, save_mode):
-    # The address is made up, and nothing connects to it.
     with patch.object(DataFrameWriter, "jdbc") as jdbc:
-        write_database_table(spark.range(1), "jdbc:postgresql://db.example/rentals", "history", if_exists)
+        write_database_table(spark.range(1), DATABASE_URL, "history", if_exists)
     assert jdbc.call_args.kwargs["mode"] == save_mode
 
 
+def test_a_database_table_is_read_in_parallel_by_day(spark):
+    with patch.object(DataFrameReader, "options") as options:
+        read_database_table(spark, DATABASE_URL, "history", (date(2012, 1, 1), date(2018, 12, 31)))
+    assert options.call_args.kwargs == {
+        "partitionColumn": "day",
+        "lowerBound": "2012-01-01",
+        "upperBound": "2018-12-31",
+        "numPartitions": spark.sparkContext.defaultParallelism,
+    }
+
+
 def test_a_stage_is_redone_only_when_its_inputs_or_parameters_change(spark, tmp_path):
     source, builds = tmp_path / "input.txt", []
 
