@@ -1,6 +1,5 @@
 """Folders on whichever file system the cluster uses, and the shared folder for intermediate data."""
 
-import tempfile
 import threading
 import uuid
 from contextlib import closing
@@ -11,18 +10,23 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
 
 
+def _warehouse_subfolder(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return f"{warehouse.rstrip('/')}/nightledger-shared"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting falls back on a temporary folder.
+    Without that setting it is a subfolder of the SQL warehouse. A cluster is refused if that lies on a local disk.
     """
     context = spark.sparkContext
     configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
-                raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="nightledger-"))
+            context.setCheckpointDir(configured or _warehouse_subfolder(spark))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
@@ -31,33 +35,34 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return str(out_dir) if out_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds the path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode()
 
@@ -69,5 +74,5 @@ def create_marker(spark: SparkSession, path: str, note: str = "") -> None:
 
 def marked_subfolders(spark: SparkSession, folder: str, marker: str) -> list[str]:
     """The sorted names of the subfolders that hold the marker file."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{marker}")
+    file_system, pattern = locate(spark, f"{folder}/*/{marker}")
     return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or [])
