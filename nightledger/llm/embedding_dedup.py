@@ -25,9 +25,10 @@ class EmbeddingDedup:
 
     Equal vectors are indexed once, with their number. The rest are dealt to shards by a hash, which also splits a
     crowd of near copies, and each shard gets a graph. Every vector then queries every shard, with a beam that is
-    widened until a recall audit against brute force passes. Each link is verified in double precision. A task
-    returns only counts and a spanning forest of its links, never all pairs of a crowd. The work is the number of
-    vectors times the number of shards, so shards should be as large as a task's memory allows.
+    widened until a recall audit against brute force passes. Each link is verified in double precision. A query that
+    lands in a crowd is answered by an exact scan of that shard, so no beam limits its links. A task returns only
+    counts and a spanning forest, never all pairs of a crowd. The work is the number of vectors times the number of
+    shards, so shards should be as large as a task's memory allows.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths never link. Rows without an id are left out, a repeated id counts once with its greatest
@@ -52,8 +53,8 @@ class EmbeddingDedup:
     least_shards: int = 4
 
     def __post_init__(self):
-        if not -1 < self.threshold < 1 or self.degree < 2:
-            raise ValueError("The threshold must lie between -1 and 1, and the degree must be at least 2")
+        if not -1 < self.threshold < 1 or self.least_recall > 1 or self.degree < 2:
+            raise ValueError("The threshold must lie between -1 and 1, the recall be at most 1, the degree at least 2")
 
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """One row per vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``, and how it was searched.

@@ -110,9 +110,9 @@ class Graph:
         layer[targets] = self._diverse(targets, np.hstack([layer[targets], offers]), degree)
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray, degree: int) -> np.ndarray:
-        """Take candidates nearest first, but none that is nearer to one already taken than to the node.
+        """Take candidates nearest first, but pass over any that is nearer to one already taken than to the node.
 
-        This keeps ways out of a crowd of near copies.
+        This keeps ways out of a crowd of near copies. Those passed over fill the places that are left.
         """
         chosen = np.full((len(nodes), degree), NO_NODE, np.int32)
         for part in self._parts(len(nodes)):
@@ -124,7 +124,7 @@ class Graph:
             for place in range(nearest.shape[1] - 1):
                 taken[:, place + 1 :] &= ~(taken[:, place, None] & shadows[:, place, place + 1 :])
             front = np.argsort(~taken, axis=1, kind="stable")[:, :degree]
-            chosen[part, : front.shape[1]] = np.take_along_axis(np.where(taken, nearest, NO_NODE), front, axis=1)
+            chosen[part, : front.shape[1]] = np.take_along_axis(nearest, front, axis=1)
         return chosen
 
 

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.folders import output_folder
+from nightledger.llm import warc
+from nightledger.llm.chat import as_events, format_log
 from nightledger.llm.embedding_dedup import EmbeddingDedup
+from nightledger.llm.fingerprints import Chunker
+from nightledger.llm.html_extraction import extract_main_text
 from nightledger.llm.jaccard_join import JaccardJoin
 from nightledger.llm.language_id import LanguageModel
 from nightledger.llm.mixing import Mixture
+from nightledger.llm.sentence_pieces import PieceCodec
 from nightledger.llm.substring_dedup import remove_repeated_passages
 from nightledger.sources.tables import input_path
 
@@ -47,3 +53,31 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents").withColumn("held_out", is_held_out)
     model = LanguageModel.fit(docs.where("NOT held_out"))
     return model.identify(docs.select("doc_id", "held_out", "text")).drop("text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pages to WARC files in a new folder, with copies as revisits, and index what is read back."""
+    folder = output_folder(spark, out_dir, "archives")
+    warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    return warc.index_pages(warc.read_archives(spark, folder))
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as marked-up text, with the spans that the loss is taken on."""
+    return format_log(as_events(read_corpus(spark, data_dir, "conversations")))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document."""
+    return Chunker().with_fingerprints(read_corpus(spark, data_dir, "documents")).select("doc_id", "fingerprint")
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return PieceCodec(spark, model_file).with_ids(docs).drop("text")

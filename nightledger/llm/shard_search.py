@@ -13,6 +13,10 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 # The graphs work in single precision; whatever they place this close to the threshold is verified too.
 _SINGLE_PRECISION_MARGIN = 1e-4
+# A query with more links than this in one shard lies in a crowd, which a beam cannot be trusted to cover.
+CROWD_LINKS = 7
+# Brute force is cheaper than a wider beam.
+_WIDEST_BEAM = 512
 _QUERIES_AT_ONCE = 2048
 _MATRIX_CELLS = 1 << 21
 
@@ -61,22 +65,23 @@ class Shard:
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The verified links that the graph finds, and a mark on each crowded query.
 
-        A crowded query fills half its beam with links, so it may have more than any beam holds. Its links are left
-        to :meth:`scan`.
+        The links of a crowded query are left to :meth:`scan`, as are those of all queries beyond the widest beam.
         """
+        if beam > _WIDEST_BEAM:
+            return *np.empty((2, 0), np.int64), np.ones(len(queries), bool)
         found, is_crowded = [], np.zeros(len(queries), bool)
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             part = slice(start, start + _QUERIES_AT_ONCE)
             nodes, distances = self.graph.search(queries[part], beam)
             is_near = distances <= 1 - self.threshold + _SINGLE_PRECISION_MARGIN
-            is_crowded[part] = is_near[:, beam // 2]
+            is_crowded[part] = is_near[:, min(CROWD_LINKS, beam - 1)]
             rows, places = np.nonzero(is_near & ~is_crowded[part, None])
             pairs = np.stack([rows + start, nodes[rows, places]])
             found.append(pairs[:, np.einsum("ij,ij->i", queries[pairs[0]], self.vectors[pairs[1]]) >= self.threshold])
         return *np.hstack(found), is_crowded
 
     def audit(self, queries: np.ndarray, beam: int, n_probes: int, least_recall: float) -> Audit:
-        """Double the beam until the graph finds ``least_recall`` of the links that brute force finds.
+        """Double the beam until the graph finds, on average, ``least_recall`` of the links that a query has.
 
         Most real queries have no link and would tell nothing. So beside a sample of them, the audit plants probes
         beside nodes of the shard, barely within the threshold, where a link is hardest to find.
@@ -86,9 +91,10 @@ class Shard:
         n_true = sum(np.bincount(rows, minlength=len(probes)) for rows, _ in self.scan(probes))
         while True:
             rows, _, is_crowded = self.search(probes, beam)
-            n_wanted = n_true[~is_crowded].sum()
-            recall = len(rows) / n_wanted if n_wanted else 1.0
-            if recall >= least_recall or beam >= len(self.vectors):
+            is_telling = (n_true > 0) & ~is_crowded
+            shares = np.bincount(rows, minlength=len(probes))[is_telling] / n_true[is_telling]
+            recall = float(shares.mean()) if len(shares) else 1.0
+            if recall >= least_recall:
                 return Audit(beam, min(recall, 1.0))
             beam *= 2
 

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nightledger.llm.arrays import binary_column, expand_ranges, flat_bytes, offsets_of
 from nightledger.llm.repeats import Grams, repeated_grams
@@ -28,9 +29,7 @@ from nightledger.scaling import broadcast_if_small, materialize, never_broadcast
 
 WINDOW_WORDS = 13
 
-_CUT_SCHEMA = (
-    "doc_id long, text string, n_words long, n_removed long, removed array<struct<first_word long, n_words long>>"
-)
+_CUT_SCHEMA = "text string, n_words long, n_removed long, removed array<struct<first_word long, n_words long>>"
 
 
 def _edges(window_words: int, texts: pa.Array) -> Grams:
@@ -134,11 +133,11 @@ def _verify_and_cut(docs: pa.RecordBatch) -> pa.RecordBatch:
     removed = pa.StructArray.from_arrays([first - words.first[rows], after - first], ["first_word", "n_words"])
     return pa.record_batch(
         {
-            "doc_id": docs["doc_id"],
             "text": _without(docs["text"], words, rows, first, after),
             "n_words": words.counts,
             "n_removed": np.bincount(rows, after - first, len(docs)).astype(np.int64),
             "removed": pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(docs))), removed),
+            "others": docs["others"],
         }
     )
 
@@ -146,23 +145,28 @@ def _verify_and_cut(docs: pa.RecordBatch) -> pa.RecordBatch:
 def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Cut every word covered by ``window_words`` consecutive words that a document with a smaller id also has.
 
-    Returns ``doc_id``, the remaining ``text``, ``n_words`` before the cut, ``n_removed`` and the ``removed`` spans
-    (``first_word`` from 0, ``n_words``). Words are compared unchanged, whatever white space parts them, and are
-    judged on the input. What is not cut keeps its white space, so a clean document comes back as it was.
+    Returns the documents with their remaining ``text``, ``n_words`` before the cut, ``n_removed`` and the ``removed``
+    spans (``first_word`` from 0, ``n_words``). Words are compared unchanged, whatever white space parts them, and
+    are judged on the input. What is not cut keeps its white space, so a clean document comes back as it was.
 
     A null text stays null and has no words. A text shorter than a window loses nothing, and neither does one that
     only repeats itself. Texts of any length are read whole. Rows without an id are left out, a repeated id counts
-    once with its greatest text, other columns are ignored, and no rows give no rows.
+    once with its greatest text, other columns are kept unless a result has their name, and no rows give no rows.
     """
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
+    docs = one_row_per_id(docs, "doc_id", "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        steps = repeated_grams(docs, partial(_edges, window_words), scratch).where("doc_id > source_id")
+        steps = repeated_grams(texts, partial(_edges, window_words), scratch).where("doc_id > source_id")
         paths = scratch.table(compact_paths(steps, window_words))
-        paths = scratch.table(_with_digests(paths, docs))
+        paths = scratch.table(_with_digests(paths, texts))
         # Both sides are plain tables, so adaptive execution splits the partition of a path that many walk.
         walks = steps.join(broadcast_if_small(paths, paths.count()), ["source_id", "source_position"])
         span = F.struct("position", "n_words", "digest")
         spans = materialize(walks.groupBy("doc_id").agg(F.collect_list(span).alias("spans")))
-    return map_slices(docs.join(never_broadcast(spans), "doc_id", "left"), _verify_and_cut, _CUT_SCHEMA)
+    schema = StructType.fromDDL(_CUT_SCHEMA)
+    docs = docs.select("doc_id", "text", F.struct("*").dropFields(*schema.names).alias("others"))
+    marked = docs.join(never_broadcast(spans), "doc_id", "left")
+    cut = map_slices(marked, _verify_and_cut, StructType([*schema, docs.schema["others"]]))
+    return cut.select("others.*", *schema.names)

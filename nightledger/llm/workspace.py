@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nightledger import folders
 
@@ -46,19 +47,22 @@ def slice_bounds(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterable[tuple[
     return pairwise([*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(sizes)])
 
 
-def text_sizes(texts: pa.Array) -> np.ndarray:
-    """The bytes of each text; a null has none."""
-    return pc.binary_length(texts).fill_null(0).to_numpy()
+def value_sizes(values: pa.Array) -> np.ndarray:
+    """The bytes of each text, or about those of each list; a null has none."""
+    if not pa.types.is_list(values.type):
+        return pc.binary_length(values).fill_null(0).to_numpy()
+    lengths = values.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    return lengths * (values.nbytes // max(lengths.sum(), 1))
 
 
 def map_slices(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, sized_by: str = "text"
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str, sized_by: str = "text"
 ) -> DataFrame:
     """Apply ``work`` to the rows in slices of about ``SLICE_BYTES`` of one column. No row is ever cut."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slice_bounds(text_sizes(batch[sized_by])):
+            for start, end in slice_bounds(value_sizes(batch[sized_by])):
                 yield work(batch[start:end])
 
     ship_library(rows.sparkSession)
@@ -69,7 +73,7 @@ def text_function(spark: SparkSession, work: Callable[..., pa.Array], result_typ
     """A column function that applies ``work`` to slices of about ``SLICE_BYTES`` of its text arguments."""
 
     def run(*columns):
-        bounds = slice_bounds(sum(map(text_sizes, columns)))
+        bounds = slice_bounds(sum(map(value_sizes, columns)))
         return pa.concat_arrays([work(*(column[start:end] for column in columns)) for start, end in bounds])
 
     ship_library(spark)
