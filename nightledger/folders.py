@@ -2,11 +2,13 @@
 
 import threading
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_VERSION_MARKER = "_COMPLETE"
 _setup_lock = threading.Lock()
 
 
@@ -53,11 +55,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority of its file system."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -76,3 +89,22 @@ def marked_subfolders(spark: SparkSession, folder: str, marker: str) -> list[str
     """The sorted names of the subfolders that hold the marker file."""
     file_system, pattern = locate(spark, f"{folder}/*/{marker}")
     return sorted(found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or [])
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new subfolder of ``path`` to write to. It becomes the current version if the block ends without an error.
+
+    Nothing is overwritten, so a stop leaves the earlier version in force and its readers undisturbed.
+    """
+    versions = marked_subfolders(spark, path, _VERSION_MARKER)
+    number = int(versions[-1].split("-")[0]) + 1 if versions else 0
+    folder = f"{path}/{number:09d}-{uuid.uuid4().hex[:8]}"
+    yield folder
+    create_marker(spark, f"{folder}/{_VERSION_MARKER}")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the last complete version at ``path``, or ``path`` itself if it has none."""
+    versions = marked_subfolders(spark, path, _VERSION_MARKER)
+    return f"{path}/{versions[-1]}" if versions else str(path)

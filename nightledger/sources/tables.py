@@ -1,6 +1,7 @@
 """Parquet folders, catalog tables and database tables."""
 
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nightledger import folders
 from nightledger.sources.schemas import SCHEMAS
 
 _SAVE_MODES = {"fail": "errorifexists", "append": "append", "replace": "overwrite"}
@@ -55,10 +57,16 @@ def check_input_schema(spark: SparkSession, data_dir: str, table: str) -> None:
         raise SchemaMismatchError(f"{table}: {', '.join(required)} must never be null")
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with the rows and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Make the rows the current version of the Parquet table at ``path``, and return them as stored."""
+    with folders.new_version(rows.sparkSession, path) as folder:
+        rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current version of a table that :func:`store` wrote, or a plain Parquet folder."""
+    return spark.read.parquet(folders.current_version(spark, path))
 
 
 def summary_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
@@ -94,6 +102,33 @@ def read_table(spark: SparkSession, name: str, where: str = "true", **values: An
     return spark.sql(f"SELECT * FROM IDENTIFIER(:_table) WHERE {where}", args={"_table": name, **values})
 
 
+def new_table_name(kind: str) -> str:
+    """A name that no table of the catalog has."""
+    return f"{kind}_{uuid.uuid4().hex[:12]}"
+
+
+def register_input(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Make an input table known to the catalog as a view of this session, and return its new name."""
+    name = new_table_name(table)
+    read_input(spark, data_dir, table).createTempView(name)
+    return name
+
+
+def publish(rows: DataFrame, name: str | None, path: str | None = None) -> DataFrame:
+    """Replace the catalog table ``name`` with the rows and read it back; without a name, just return them."""
+    if name is None:
+        return rows
+    write_table(rows, name, "replace", path)
+    return read_table(rows.sparkSession, name)
+
+
+def append_new_rows(rows: DataFrame, name: str, keys: Sequence[str], path: str | None = None) -> None:
+    """Append to a catalog table the rows whose keys it does not have yet."""
+    if rows.sparkSession.catalog.tableExists(name):
+        rows = rows.join(read_table(rows.sparkSession, name), list(keys), "left_anti").select(rows.columns)
+    write_table(rows, name, "append", path)
+
+
 def write_database_table(
     rows: DataFrame, url: str, name: str, if_exists: str = "fail", properties: Mapping[str, str] | None = None
 ) -> None:

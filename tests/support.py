@@ -1,6 +1,7 @@
 """Helpers shared by the tests."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,9 +48,8 @@ def input_rows(data_dir: str, table: str) -> list[dict]:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -86,6 +86,36 @@ def auc(labels: pd.Series, guesses: pd.Series) -> float:
     return (guesses.rank()[labels == 1].mean() - (n_occupied + 1) / 2) / (len(labels) - n_occupied)
 
 
+def rule_auc(train: pd.DataFrame, test: pd.DataFrame) -> float:
+    """The AUC of predicting the training mean of each season and day type."""
+    means = train.groupby(["season", "weekend"], dropna=False).occupied.mean().rename("guess").reset_index()
+    guessed = test.merge(means, how="left").fillna({"guess": train.occupied.mean()})
+    return auc(guessed.occupied, guessed.guess)
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plan of everything that is checkpointed or written as Parquet inside the block."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint, parquet = frame.checkpoint, DataFrameWriter.parquet
+
+    def record_checkpoint(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    def record_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        parquet(writer, *arguments, **options)
+
+    with patch.object(frame, "checkpoint", record_checkpoint), patch.object(DataFrameWriter, "parquet", record_write):
+        yield plans
+
+
+def count_scans(plans: Iterable[str], column: str) -> int:
+    """How many file scans of the plans read a column."""
+    return len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", "".join(plans)))
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would start with."""
     return frame._jdf.queryExecution().executedPlan().toString()
