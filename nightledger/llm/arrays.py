@@ -15,13 +15,6 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Marks each value that differs from the one before it."""
-    marks = np.ones(len(values), bool)
-    marks[1:] = values[1:] != values[:-1]
-    return marks
-
-
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all the texts back to back, and the offsets of the texts. A null has no bytes."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

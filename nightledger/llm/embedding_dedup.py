@@ -13,8 +13,9 @@ from nightledger.llm.components import with_components
 from nightledger.llm.hnsw import Graph
 from nightledger.llm.rows import one_row_per_id
 from nightledger.llm.shard_search import Shard, links_between, unit_vectors, unite
-from nightledger.llm.workspace import Scratch, ship_library
+from nightledger.llm.workspace import Scratch
 from nightledger.scaling import join_lookup, materialize, never_broadcast
+from nightledger.shipping import ship_library
 
 _MOST_TASKS = 1 << 16
 

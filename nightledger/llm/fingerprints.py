@@ -14,12 +14,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from nightledger.llm.arrays import flat_bytes, run_starts
-from nightledger.llm.words import mix
+from nightledger.functions.arrays import mix, run_starts
+from nightledger.llm.arrays import flat_bytes
 from nightledger.llm.workspace import text_function
 
 _GEAR_BITS = 16
-_GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
+GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _CHUNK = np.dtype([("digest", "<u8"), ("weight", "<u4")])
 
 
@@ -28,7 +28,7 @@ def gear_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
     A byte has left the hash after 16 steps, so four doublings do the work of the rolling loop.
     """
-    hashes = _GEAR.take(data)
+    hashes = GEAR.take(data)
     for span in (1, 2, 4, 8):
         hashes[span:] += hashes[:-span] << span
     has_earlier = offsets[:-1] > 0

@@ -8,7 +8,7 @@ from typing import Self
 
 import numpy as np
 
-from nightledger.llm.arrays import run_starts
+from nightledger.functions.arrays import run_starts
 
 NO_NODE = -1
 

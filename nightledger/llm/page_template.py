@@ -1,7 +1,7 @@
 """Nesting a host's equivalence classes into a template, and reading the article from the slots that it leaves."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from nightledger.llm.page_outline import ROOT, Kind, Outline, Token
@@ -73,10 +73,11 @@ class _Slots:
             return []
         slots = {self._tokens[token].parent for token, _ in blocks}
         body = self._body({slot: self._usual[slot].n_chars - self._fixed_chars[slot] for slot in sorted(slots)})
-        inside = self._inside(body)
         # Where most of the body is fixed, the host's pages are copies of one article and show no template in it.
-        if sum(self._usual[slot].n_chars - 2 * self._fixed_chars[slot] for slot in slots & inside) > 0:
-            blocks = [(token, text) for token, text in blocks if token not in self._template.fixed]
+        if sum(self._usual[slot].n_chars - 2 * self._fixed_chars[slot] for slot in slots & self._inside(body)) < 0:
+            return Template().article(Outline(self._tokens, self._blocks))
+        inside = self._inside(body, self._template.records)
+        blocks = [(token, text) for token, text in blocks if token not in self._template.fixed]
         roles = [self._tokens[token].parent for token, _ in blocks]
         taken = [place for place, role in enumerate(roles) if role in inside]
         if taken and not any(self._tokens[roles[place]].kind == Kind.HEADLINE for place in taken):
@@ -126,11 +127,11 @@ class _Slots:
         articles = [role for role in totals if self._tokens[role].kind == Kind.ARTICLE and 4 * totals[role] >= heaviest]
         return max(articles or totals, key=totals.get)
 
-    def _inside(self, element: int) -> set[int]:
-        """The roles below an element, without records and without articles within the article."""
+    def _inside(self, element: int, records: Collection[int] = ()) -> set[int]:
+        """The roles below an element, without the records and without articles within the article."""
         inside, is_article = {element}, self._tokens[element].kind == Kind.ARTICLE
         for token in self._tokens.values():
-            stands_apart = token.token in self._template.records or is_article and token.kind == Kind.ARTICLE
+            stands_apart = token.token in records or is_article and token.kind == Kind.ARTICLE
             if token.parent in inside and not stands_apart:
                 inside.add(token.token)
         return inside
@@ -139,7 +140,7 @@ class _Slots:
         """Of the blocks before the body, the places of the last headline and, if that is close by, what follows it."""
         headlines = [place for place, role in enumerate(roles) if self._tokens[role].kind == Kind.HEADLINE]
         around = [role for role in _lineage(self._tokens, body) if role != ROOT][: _HEADLINE_LEVELS + 1]
-        nearby = self._inside(around[-1]) if headlines and around else set()
+        nearby = self._inside(around[-1], self._template.records) if headlines and around else set()
         if not headlines or roles[headlines[-1]] not in nearby:
             return headlines[-1:]
         return [place for place in range(headlines[-1], len(roles)) if roles[place] in nearby]

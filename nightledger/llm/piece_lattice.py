@@ -5,7 +5,8 @@ from itertools import pairwise
 
 import numpy as np
 
-from nightledger.llm.arrays import expand_ranges, overlapping_view, run_starts
+from nightledger.functions.arrays import run_starts
+from nightledger.llm.arrays import expand_ranges, overlapping_view
 from nightledger.llm.piece_vocabulary import Vocabulary
 
 # Stretches of the lattice are relaxed side by side up to this length; the few longer ones go on edge by edge.

@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.arrays import run_starts
+from nightledger.functions.arrays import run_starts
 from nightledger.llm.workspace import Scratch, map_slices
 from nightledger.scaling import never_broadcast
 

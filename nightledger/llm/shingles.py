@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from nightledger.llm.arrays import binary_column, expand_ranges, flat_bytes, offsets_of, run_starts
+from nightledger.functions.arrays import run_starts
+from nightledger.llm.arrays import binary_column, expand_ranges, flat_bytes, offsets_of
 from nightledger.llm.repeats import Grams
 from nightledger.llm.words import Words, window_hashes
 

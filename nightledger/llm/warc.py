@@ -27,8 +27,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from nightledger import folders
 from nightledger.llm.rows import one_row_per_id
 from nightledger.llm.warc_records import Record, Split, file_system_of, serialize
-from nightledger.llm.workspace import ship_library, written
+from nightledger.llm.workspace import written
 from nightledger.scaling import broadcast_if_small, join_lookup, materialize
+from nightledger.shipping import ship_library
 
 LEAST_REVISIT_BYTES = 100
 SPLIT_BYTES = 4 << 20
@@ -115,7 +116,7 @@ def write_archives(
     pages = pages.join(broadcast_if_small(revisits, revisits.count()), "page_id", "left")
 
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_file, file_system.makeQualified(location).toString(), date, compressed)
+    write = partial(_write_file, folders.qualified(spark, folder), date, compressed)
     ship_library(spark)
     return written(pages.mapInArrow(write, "path string, n_bytes long"))
 

@@ -7,30 +7,22 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from nightledger.functions.arrays import MIXERS, mix
 from nightledger.llm.arrays import flat_bytes, overlapping_view
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# The multipliers of the SplitMix64 finaliser.
-_MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _LEADING_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 _SHORT_WORD_BYTES = 32
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit values one to one."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
-
-
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` values from each place on, for every place that has as many."""
     n_windows = max(len(hashes) - width + 1, 0)
     windows = hashes[:n_windows].copy()
     for step in range(1, width):
         windows ^= windows >> 29
-        windows *= _MIXERS[0]
+        windows *= MIXERS[0]
         windows += hashes[step : step + n_windows]
     return windows
 

@@ -1,11 +1,8 @@
 """Running Python over Arrow batches of bounded size, and keeping intermediate tables in the shared folder."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from itertools import count, pairwise
-from pathlib import Path
 from typing import Self
 
 import numpy as np
@@ -16,29 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightledger import folders
+from nightledger.shipping import ship_library
 
 # The text that a task works on at once. Its working arrays take about fifty times as much.
 SLICE_BYTES = 4 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_applications_with_library: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on executors where it is not installed. It is sent once per application."""
-    if spark.sparkContext.applicationId in _applications_with_library:
-        return
-    package = Path(__file__).parents[1]
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{folders.output_folder(spark, None, package.name)}.zip"
-    file_system, location = folders.locate(spark, path)
-    with closing(file_system.create(location)) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _applications_with_library.add(spark.sparkContext.applicationId)
 
 
 def slice_bounds(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterable[tuple[int, int]]:
