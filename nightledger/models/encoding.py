@@ -8,6 +8,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from math import ceil
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from nightledger import folders
-from nightledger.models.features import LABEL, WEIGHT, Features
+from nightledger.models.features import Features
+from nightledger.models.tree_splits import ABSENT
 from nightledger.operators.rows import running_totals
 from nightledger.scaling import broadcast_if_small, materialize
 from nightledger.sources.tables import summary_table
 
-_LEVELS_SCHEMA = "feature string, level string, rank int, occupancy double"
+_LEVELS_SCHEMA = "feature string, level string, rank int"
 _FEW_LEVELS = 20_000
 
+# Fewer patterns than this are not worth a task of their own; more would make a task too long.
+_MIN_PATTERNS_PER_TASK = 6_000
+_MAX_PATTERNS_PER_TASK = 500_000
+
 
 def _as_number(rows: DataFrame, category: str) -> str:
     """SQL for a numeric category's value, with -0.0 as 0.0; null for a category of text."""
@@ -41,47 +47,31 @@ class Encoder:
 
     Attributes:
         features: what is encoded.
-        levels: per ``feature`` and ``level``, its ``rank`` from 0 and its ``occupancy`` in the training rows.
+        levels: per ``feature`` and ``level``, its ``rank`` from 0.
         n_levels: the number of levels of each category.
-        base_rates: per category, the occupancy of the training rows that have any level of it.
-        condensed: categories that take a single position, holding their level's occupancy; see :meth:`within`.
-        blanked: features whose positions stay empty; see :meth:`without`.
     """
 
     features: Features
     levels: DataFrame
     n_levels: Mapping[str, int]
-    base_rates: Mapping[str, float]
-    condensed: tuple[str, ...] = ()
-    blanked: tuple[str, ...] = ()
 
     @classmethod
     def fit(cls, patterns: DataFrame, features: Features) -> "Encoder":
-        """Learn the levels from weighted training rows: distinct non-null values, in ascending order."""
+        """Learn the levels from training rows: distinct non-null values, in ascending order."""
         if not features.categorical:
-            return cls(features, summary_table(patterns.sparkSession, [], _LEVELS_SCHEMA), {}, {})
+            return cls(features, summary_table(patterns.sparkSession, [], _LEVELS_SCHEMA), {})
         values = (
             f"struct('{name}' AS feature, {_as_number(patterns, name)} AS number, {_as_level(patterns, name)} AS level)"
             for name in features.categorical
         )
-        counts = (
-            patterns.selectExpr(f"inline(array({', '.join(values)}))", LABEL, WEIGHT)
-            .dropna(subset="level")
-            .groupBy("feature", "number", "level")
-            .agg(F.sum(WEIGHT).alias("n_days"), F.sum(F.col(WEIGHT) * F.col(LABEL)).alias("n_occupied"))
-        )
-        ranked = materialize(running_totals(counts, ["feature"], ["number", "level"], {"place": F.lit(1)}))
-        sizes = ranked.groupBy("feature").agg(F.count("*"), F.sum("n_occupied") / F.sum("n_days")).collect()
-        return cls(
-            features,
-            ranked.selectExpr("feature", "level", "int(place - 1) AS rank", "n_occupied / n_days AS occupancy"),
-            dict.fromkeys(features.categorical, 0) | {feature: n_levels for feature, n_levels, _ in sizes},
-            {feature: occupancy for feature, _, occupancy in sizes},
-        )
+        distinct = patterns.selectExpr(f"inline(array({', '.join(values)}))").dropna(subset="level").distinct()
+        ranked = materialize(running_totals(distinct, ["feature"], ["number", "level"], {"place": F.lit(1)}))
+        n_levels = dict.fromkeys(features.categorical, 0) | dict(ranked.groupBy("feature").count().collect())
+        return cls(features, ranked.selectExpr("feature", "level", "int(place - 1) AS rank"), n_levels)
 
     def n_positions(self, feature: str) -> int:
         """How many positions of the vector a feature takes."""
-        return self.n_levels[feature] if self._has_indicators(feature) else 1
+        return self.n_levels[feature] if feature in self.features.categorical else 1
 
     @property
     def offsets(self) -> dict[str, int]:
@@ -94,29 +84,11 @@ class Encoder:
         return sum(map(self.n_positions, self.features.names))
 
     def without(self, feature: str) -> "Encoder":
-        """An encoder that hides one feature but moves no other.
-
-        Trees sample features by position. With the layout unchanged they draw the same ones as before, so any
-        difference in the fit is due to the hidden feature and not to chance.
-        """
-        if feature not in self.features.names:
-            raise ValueError(f"{feature} is not one of {self.features.names}")
-        return replace(self, blanked=(*self.blanked, feature))
-
-    def within(self, max_width: int) -> "Encoder":
-        """This encoder if its vector fits a learner's limit, otherwise one that condenses the wide categories.
-
-        A category is wide if it takes more than an even share of the limit. Condensed, it is one number: the
-        training occupancy of the row's level, or the base rate for an unknown one. No level or row is dropped, and
-        the width stops growing with the portfolio.
-        """
-        if self.width <= max_width:
-            return self
-        even_share = max_width // len(self.features.names)
-        return replace(self, condensed=tuple(name for name, size in self.n_levels.items() if size > even_share))
+        """The encoder of the other features, whose vector is shorter by the positions of this one."""
+        return replace(self, features=self.features.without(feature))
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        """Add ``<category>_rank`` and ``<category>_occupancy``; both are null for null and unseen values.
+        """Add ``<category>_rank``, which is null for null and unseen values.
 
         The categories with few levels share one broadcast. Any other, in practice the home, is joined by itself.
         """
@@ -128,7 +100,7 @@ class Encoder:
             levels = shared if name in few else broadcast_if_small(own, self.n_levels[name])
             alias = f"{name}_levels"
             found = found.join(levels.alias(alias), F.expr(f"{_as_level(rows, name)} = `{alias}`.level"), "left")
-            added += [f"`{alias}`.{value} AS `{name}_{value}`" for value in ("rank", "occupancy")]
+            added.append(f"`{alias}`.rank AS `{name}_rank`")
         return found.selectExpr(*(f"`{name}`" for name in rows.columns), *added)
 
     def position(self, category: str) -> Column:
@@ -141,15 +113,25 @@ class Encoder:
         Spark has no function that builds a sparse vector from indices, but it reads one from JSON. That keeps
         the work in the JVM and, unlike ``VectorAssembler``, needs no metadata entry per position.
         """
-        entries = ", ".join(self._entry(name, at) for name, at in self.offsets.items() if name not in self.blanked)
+        entries = ", ".join(f"named_struct('at', {at}, 'is', {value})" for at, value in self._entries())
         present = f"filter(array({entries}), entry -> entry.at IS NOT NULL)"
         sparse = f"struct(0 AS type, {self.width} AS size, {present}.at AS indices, {present}.is AS values)"
         parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS v))"), StructType().add("v", VectorUDT()))
         return parsed["v"].alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
 
+    def slots(self, n_slots: int = 0) -> list[Column]:
+        """For looked-up rows, the same vector as ``positions`` and ``values`` with one slot per feature.
+
+        Absent positions pad it to ``n_slots``.
+        """
+        entries = self._entries() + [("NULL", "0D")] * (n_slots - len(self.features.names))
+        positions = ", ".join(f"coalesce({at}, {ABSENT})" for at, _ in entries)
+        values = ", ".join(value for _, value in entries)
+        return [F.expr(f"array({positions})").alias("positions"), F.expr(f"array({values})").alias("values")]
+
     def save(self, path: str) -> None:
-        """Write the levels and the layout, replacing what is there."""
-        self.levels.write.parquet(f"{path}/levels", "overwrite")
+        """Write the levels and the layout into a new folder."""
+        self.levels.write.parquet(f"{path}/levels")
         layout = {name: value for name, value in vars(self).items() if name != "levels"}
         folders.write_text(self.levels.sparkSession, f"{path}/layout.json", json.dumps(layout, default=vars, indent=2))
 
@@ -161,19 +143,26 @@ class Encoder:
             Features(**{kind: tuple(names) for kind, names in layout["features"].items()}),
             spark.read.schema(_LEVELS_SCHEMA).parquet(f"{path}/levels"),
             layout["n_levels"],
-            layout["base_rates"],
-            tuple(layout["condensed"]),
-            tuple(layout["blanked"]),
         )
 
-    def _has_indicators(self, feature: str) -> bool:
-        return feature in self.features.categorical and feature not in self.condensed
-
-    def _entry(self, feature: str, offset: int) -> str:
-        if self._has_indicators(feature):
-            at, value = f"{offset} + `{feature}_rank`", "1"
-        elif feature in self.condensed:
-            at, value = offset, f"coalesce(`{feature}_occupancy`, {self.base_rates[feature]}D)"
-        else:
-            at, value = offset, f"coalesce(`{feature}`, 0)"
-        return f"named_struct('at', {at}, 'is', double({value}))"
+    def _entries(self) -> list[tuple[str, str]]:
+        """SQL for the position and the value that each feature sets."""
+        at = self.offsets
+        numbers = [(str(at[name]), f"double(coalesce(`{name}`, 0))") for name in self.features.numeric]
+        return numbers + [(f"{at[name]} + `{name}_rank`", "1D") for name in self.features.categorical]
+
+
+@dataclass(frozen=True)
+class Examples:
+    """The input of one fit: ``n_patterns`` looked-up rows with label and weight, which stand for ``n_rows`` days."""
+
+    rows: DataFrame
+    encoder: Encoder
+    n_rows: int
+    n_patterns: int
+
+    @staticmethod
+    def n_tasks(spark: SparkSession, n_patterns: int, fits_at_once: int = 1) -> int:
+        """Among how many tasks to share the patterns of a fit that shares the cluster with others."""
+        cores = spark.sparkContext.defaultParallelism // fits_at_once
+        return max(min(cores, ceil(n_patterns / _MIN_PATTERNS_PER_TASK)), ceil(n_patterns / _MAX_PATTERNS_PER_TASK))

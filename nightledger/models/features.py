@@ -48,6 +48,12 @@ class Features:
         """Build from two lists, of which an empty one means the default."""
         return cls(tuple(numeric) or NUMERIC_FEATURES, tuple(categorical) or CATEGORICAL_FEATURES)
 
+    @classmethod
+    def among(cls, names: Sequence[str] = (), categorical: Sequence[str] = ()) -> "Features":
+        """Build from a list of features and a list of those that are categories. An empty one means the default."""
+        names, categorical = names or NUMERIC_FEATURES + CATEGORICAL_FEATURES, categorical or CATEGORICAL_FEATURES
+        return cls(tuple(n for n in names if n not in categorical), tuple(n for n in names if n in categorical))
+
     @property
     def names(self) -> tuple[str, ...]:
         """All features in vector order."""

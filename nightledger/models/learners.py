@@ -1,93 +1,137 @@
-"""The model families and their settings. Each knows how to make its MLlib classifier."""
+"""The model families and their settings."""
 
+import logging
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import ClassVar, Protocol, Self
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# MLlib's trees hold every row as a dense array of bins, four bytes per position, however sparse the vector is.
-MAX_TREE_WIDTH = 1024
+from nightledger.concurrency import map_concurrently
+from nightledger.models.encoding import Encoder, Examples
+from nightledger.models.features import LABEL, WEIGHT
+from nightledger.models.trees import Nursery, TreeEnsemble
 
-# A linear model sends its coefficients to every executor at each step, eight bytes per position.
-MAX_LINEAR_WIDTH = 2**21
+log = logging.getLogger(__name__)
+
+_DEEPEST_TREE = 30
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+
+@dataclass(frozen=True)
+class MllibClassifier:
+    """A fitted probabilistic classifier of MLlib."""
+
+    model: Transformer
+
+    def score(self, rows: DataFrame, encoder: Encoder, *kept: str) -> DataFrame:
+        """The ``kept`` columns and ``prob`` of looked-up rows."""
+        scored = self.model.transform(rows.select(*kept, encoder.vector()))
+        return scored.select(*kept, vector_to_array("probability")[1].alias("prob"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model in MLlib's format."""
+        PipelineModel([self.model]).write().session(spark).save(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what :meth:`save` wrote."""
+        return cls(PipelineModel.read().session(spark).load(path).stages[0])
+
+
+Classifier = TreeEnsemble | MllibClassifier
 
 
 class Learner(Protocol):
-    """Anything that supplies an MLlib probabilistic classifier which accepts row weights."""
+    """A model family with its settings."""
 
     name: str
-    max_width: int
 
-    def classifier(self, n_rows: int) -> Estimator:
+    def fit(self, examples: Sequence[Examples]) -> Sequence[Classifier]:
+        """One classifier for each set of training rows."""
+
+
+class MllibLearner(ABC):
+    """Derive from this to use any probabilistic classifier of MLlib that accepts row weights."""
+
+    @abstractmethod
+    def estimator(self, n_rows: int) -> Estimator:
         """An unfitted classifier for ``n_rows`` training rows."""
 
+    def fit(self, examples: Sequence[Examples]) -> list[MllibClassifier]:
+        """One classifier for each set of training rows, fitted side by side."""
+
+        def fit_one(own: Examples) -> MllibClassifier:
+            label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
+            estimator = self.estimator(own.n_rows).setWeightCol(WEIGHT).setRawPredictionCol("").setPredictionCol("")
+            return MllibClassifier(estimator.fit(own.rows.select(own.encoder.vector(), label, WEIGHT)))
+
+        return map_concurrently(examples[0].rows.sparkSession, fit_one, examples)
+
 
 @dataclass(frozen=True)
-class BoostedTrees:
-    """The production model: gradient-boosted trees on all rows, sampling features at each split."""
+class _Trees:
+    n_trees: int
+    max_depth: int
+    seed: int = 1
+
+    def __post_init__(self):
+        if self.n_trees < 1 or not 1 <= self.max_depth <= _DEEPEST_TREE:
+            raise ValueError(f"A model needs at least one tree, of depth 1 to {_DEEPEST_TREE}")
+
+
+@dataclass(frozen=True)
+class BoostedTrees(_Trees):
+    """The production model: gradient-boosted trees on all rows, sampling positions at each split."""
 
     name: ClassVar[str] = "gbt"
     n_trees: int = 1000
     max_depth: int = 10
     learning_rate: float = 0.05
-    seed: int = 1
-    max_width: int = MAX_TREE_WIDTH
 
-    def classifier(self, n_rows: int) -> Estimator:
-        """An unfitted classifier with these settings."""
-        return GBTClassifier(
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=1.0,
-            featureSubsetStrategy="sqrt",
-            seed=self.seed,
-        )
+    def fit(self, examples: Sequence[Examples]) -> list[TreeEnsemble]:
+        """One ensemble for each set of training rows, all grown in the same Spark jobs."""
+        return Nursery(examples).boost(self.n_trees, self.max_depth, self.learning_rate, self.seed)
 
 
 @dataclass(frozen=True)
-class RandomForest:
-    """A random forest whose trees differ in the features that they sample at each split.
-
-    Rows are not resampled: a training row stands for many days, so MLlib's bootstrap would drop all the booked
-    or all the vacant days of a pattern at once.
-    """
+class RandomForest(_Trees):
+    """A random forest whose trees differ in the positions that they sample at each split. Rows are not resampled."""
 
     name: ClassVar[str] = "rf"
-    n_trees: int = 40
-    max_depth: int = 8
-    seed: int = 1
-    max_width: int = MAX_TREE_WIDTH
+    n_trees: int = 60
+    max_depth: int = 10
 
-    def classifier(self, n_rows: int) -> Estimator:
-        """An unfitted classifier with these settings."""
-        return RandomForestClassifier(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            featureSubsetStrategy="sqrt",
-            bootstrap=False,
-            seed=self.seed,
-        )
+    def fit(self, examples: Sequence[Examples]) -> list[TreeEnsemble]:
+        """One forest for each set of training rows, all grown in the same Spark jobs."""
+        return Nursery(examples).grow_forests(self.n_trees, self.max_depth, self.seed)
 
 
 @dataclass(frozen=True)
-class Logistic:
+class Logistic(MllibLearner):
     """Unscaled logistic regression: summed log loss plus ``penalty`` times half the squared weights."""
 
     name: ClassVar[str] = "lr"
     penalty: float = 1.0
-    max_iterations: int = 100
-    max_width: int = MAX_LINEAR_WIDTH
+    max_iterations: int = 1000
+    tolerance: float = 1e-5
 
-    def classifier(self, n_rows: int) -> Estimator:
+    def estimator(self, n_rows: int) -> Estimator:
         """An unfitted classifier. MLlib averages the loss over the rows, so the penalty is divided likewise."""
-        return LogisticRegression(
-            family="binomial", regParam=self.penalty / n_rows, standardization=False, maxIter=self.max_iterations
-        )
+        settings = {"regParam": self.penalty / n_rows, "maxIter": self.max_iterations, "tol": self.tolerance}
+        return LogisticRegression(family="binomial", standardization=False, **settings)
+
+    def fit(self, examples: Sequence[Examples]) -> list[MllibClassifier]:
+        """Iterate until the loss settles within the tolerance, and warn of a fit that runs out of iterations."""
+        classifiers = super().fit(examples)
+        if any(fitted.model.summary.totalIterations >= self.max_iterations for fitted in classifiers):
+            log.warning("Logistic regression has not converged after %d iterations", self.max_iterations)
+        return classifiers
 
 
-# Boosting runs one Spark job per tree level, so the full model takes 10,000 of them. Jobs fit this smaller one
-# unless they are given another.
-COMPACT_TREES = BoostedTrees(n_trees=40, max_depth=3)
-MODEL_FAMILIES = (COMPACT_TREES, RandomForest(), Logistic())
+MODEL_FAMILIES = (BoostedTrees(), RandomForest(), Logistic())

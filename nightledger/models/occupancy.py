@@ -1,24 +1,20 @@
 """Fitting, saving and applying the occupancy model."""
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import get_args
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger import folders
 from nightledger.functions.scores import predicted_class
-from nightledger.models.encoding import Encoder
+from nightledger.models.encoding import Encoder, Examples
 from nightledger.models.features import DEFAULT_FEATURES, LABEL, WEIGHT, Features, count_patterns, join_on_values
-from nightledger.models.learners import Learner
+from nightledger.models.learners import Classifier, Learner
 from nightledger.scaling import materialize, spread
 
-# Fewer patterns than this are not worth a task of their own; more would make a task's binned rows too large.
-_MIN_PATTERNS_PER_TASK = 6_000
-_MAX_PATTERNS_PER_TASK = 100_000
-
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_CLASSIFIERS = {kind.__name__: kind for kind in get_args(Classifier)}
 
 
 @dataclass(frozen=True)
@@ -26,7 +22,7 @@ class OccupancyModel:
     """A fitted classifier together with the encoding that it was trained on."""
 
     encoder: Encoder
-    classifier: Transformer
+    classifier: Classifier
 
     def score(self, days: DataFrame) -> DataFrame:
         """Add ``prob``, the chance that the night is booked, and the ``prediction``. No label is needed.
@@ -40,26 +36,33 @@ class OccupancyModel:
 
     def score_looked_up(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns and ``prob`` of rows that the encoder has already looked up."""
-        scored = self.classifier.transform(rows.select(*kept, self.encoder.vector()))
-        return scored.select(*kept, vector_to_array("probability")[1].alias("prob"))
+        return self.classifier.score(rows, self.encoder, *kept)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree model's gain from splits, all its positions together."""
-        by_position = self.classifier.featureImportances.toArray()
-        return {
-            name: float(by_position[offset : offset + self.encoder.n_positions(name)].sum())
-            for name, offset in self.encoder.offsets.items()
-        }
+        names = self.encoder.features.names
+        gains = self.classifier.gains(len(names))
+        return dict(zip(names, (gains / (gains.sum() or 1)).tolist()))
 
     def save(self, path: str) -> None:
-        """Write the subfolders ``classifier`` and ``encoder``, replacing those of an earlier model."""
-        PipelineModel([self.classifier]).write().overwrite().save(f"{path}/classifier")
-        self.encoder.save(f"{path}/encoder")
+        """Write ``classifier`` and ``encoder`` as a new version. An earlier model holds until that is complete."""
+        spark = self.encoder.levels.sparkSession
+        with folders.new_version(spark, path) as folder:
+            self.classifier.save(spark, f"{folder}/classifier")
+            self.encoder.save(f"{folder}/encoder")
+            folders.write_text(spark, f"{folder}/kind", type(self.classifier).__name__)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OccupancyModel":
-        """Read what :meth:`save` wrote."""
-        return cls(Encoder.load(spark, f"{path}/encoder"), PipelineModel.load(f"{path}/classifier").stages[0])
+        """Read what :meth:`save` wrote last."""
+        folder = folders.current_version(spark, path)
+        kind = _CLASSIFIERS[folders.read_text(spark, f"{folder}/kind")]
+        return cls(Encoder.load(spark, f"{folder}/encoder"), kind.load(spark, f"{folder}/classifier"))
+
+
+def fit_models(learner: Learner, examples: Sequence[Examples]) -> list[OccupancyModel]:
+    """Fit one learner on several sets of training rows at once."""
+    return [OccupancyModel(own.encoder, classifier) for own, classifier in zip(examples, learner.fit(examples))]
 
 
 class TrainingSet:
@@ -76,19 +79,15 @@ class TrainingSet:
         self, patterns: DataFrame, features: Features, held_out: DataFrame | None = None, fits_at_once: int = 1
     ):
         distinct = F.approx_count_distinct(F.xxhash64(*features.names, LABEL))
-        n_patterns, self.n_rows = patterns.agg(distinct, F.sum(WEIGHT)).first()
-        if not n_patterns:
+        self._n_patterns, self.n_rows = patterns.agg(distinct, F.sum(WEIGHT)).first()
+        if not self._n_patterns:
             raise ValueError("There are no rows to train on")
         self.encoder = Encoder.fit(patterns, features)
         rows = patterns.withColumn("is_held_out", F.lit(False))
         if held_out is not None:
             rows = rows.unionByName(held_out.withColumn("is_held_out", F.lit(True)))
-        cores = patterns.sparkSession.sparkContext.defaultParallelism // fits_at_once
-        n_tasks = max(
-            min(cores, math.ceil(n_patterns / _MIN_PATTERNS_PER_TASK)),
-            math.ceil(n_patterns / _MAX_PATTERNS_PER_TASK),
-        )
-        # Learners sample by row position, so a fixed order makes a fit repeatable.
+        n_tasks = Examples.n_tasks(patterns.sparkSession, self._n_patterns, fits_at_once)
+        # A fixed order of summation makes a fit repeatable.
         key = ["is_held_out", *features.names, LABEL]
         merged = rows.repartition(n_tasks, *features.names).groupBy(*key).agg(F.sum(WEIGHT).alias(WEIGHT))
         self._rows = materialize(self.encoder.look_up(merged).sortWithinPartitions(*key))
@@ -98,15 +97,15 @@ class TrainingSet:
         """A training set of all the given daily rows."""
         return cls(count_patterns(days, features), features)
 
-    def fit(self, learner: Learner, without: str | None = None) -> OccupancyModel:
-        """Fit one model, optionally leaving a feature out."""
-        encoder = (self.encoder.without(without) if without else self.encoder).within(learner.max_width)
-        label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
-        vectors = materialize(self._rows.where("NOT is_held_out").select(encoder.vector(), label, WEIGHT))
-        classifier = learner.classifier(self.n_rows).setWeightCol(WEIGHT).setRawPredictionCol("").setPredictionCol("")
-        return OccupancyModel(encoder, classifier.fit(vectors))
-
-    def score_held_out(self, learner: Learner, without: str | None = None) -> DataFrame:
-        """Fit one model and return the held-out patterns with its ``prob``."""
-        kept = (*self.encoder.features.names, LABEL, WEIGHT)
-        return self.fit(learner, without).score_looked_up(self._rows.where("is_held_out"), *kept)
+    def examples(self, without: str | None = None) -> Examples:
+        """What a learner is given, optionally with a feature removed."""
+        encoder = self.encoder.without(without) if without else self.encoder
+        return Examples(self._rows.where("NOT is_held_out"), encoder, self.n_rows, self._n_patterns)
+
+    def fit(self, learner: Learner) -> OccupancyModel:
+        """Fit one model."""
+        return fit_models(learner, [self.examples()])[0]
+
+    def score_held_out(self, model: OccupancyModel) -> DataFrame:
+        """The held-out patterns with the ``prob`` of a model that was fitted on this set."""
+        return model.score_looked_up(self._rows.where("is_held_out"), *self.encoder.features.names, LABEL, WEIGHT)

@@ -1,0 +1,111 @@
+"""Choosing and following the splits of decision trees over sparse vectors, inside one task.
+
+A vector has one slot per feature, which holds a position (``ABSENT`` for an unknown level) and a value. Nodes are
+numbered as in a heap, and a node's key is its tree's number followed by its own. Node 0 leads to the root and
+carries the root's value. A node without a split hands all its rows to its left child, which draws again.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from nightledger.functions.arrays import mix, run_starts
+
+ABSENT = -1
+NODE_BITS = 32
+NODE_MASK = (1 << NODE_BITS) - 1
+
+# A row goes right if it has more than the threshold at the position. Each side adds its step to the row's score.
+SPLIT = np.dtype(
+    [(name, "<i8") for name in ("key", "slot", "position")]
+    + [(name, "<f8") for name in ("threshold", "left_step", "right_step", "gain")]
+)
+
+
+@dataclass(frozen=True)
+class Draws:
+    """Square-root feature sampling as a hash, so that every task knows any node's positions without a list.
+
+    Attributes:
+        seeds, widths: the seed of each tree, and the length of its vectors.
+    """
+
+    seeds: np.ndarray
+    widths: np.ndarray
+
+    def includes(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Whether nodes may split on positions. Of n positions, each is drawn with a chance of 1 in the root of n."""
+        trees = keys >> NODE_BITS
+        node_seeds = mix(mix(self.seeds[trees].astype(np.uint64)) + (keys & NODE_MASK).astype(np.uint64))
+        lots = mix(node_seeds + positions.astype(np.uint64)) >> 11
+        return (lots < 2.0**53 / np.sqrt(self.widths[trees])) & (positions != ABSENT)
+
+
+def children(keys: np.ndarray, side: np.ndarray | int) -> np.ndarray:
+    """The keys of the left (0) or right (1) children."""
+    return keys + (keys & NODE_MASK) + side
+
+
+def descend(
+    splits: np.ndarray, keys: np.ndarray, positions: np.ndarray, values: np.ndarray, n_levels: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move each row down from its node. Returns where it arrives and the sum of its steps."""
+    scores, split_keys = np.zeros(len(keys)), np.append(splits["key"], np.iinfo(np.int64).max)
+    for _ in range(n_levels):
+        found = split_keys.searchsorted(keys)
+        rows = np.flatnonzero(split_keys[found] == keys)
+        split = splits.take(found[rows])
+        cell = rows, split["slot"]
+        goes_right = np.where(positions[cell] == split["position"], values[cell], 0) > split["threshold"]
+        scores[rows] += np.where(goes_right, split["right_step"], split["left_step"])
+        keys = children(keys, 0)
+        keys[rows] += goes_right
+    return keys, scores
+
+
+def sum_by(groups: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Add up the rows of ``sums`` for each of the groups, which are numbered from 0."""
+    return np.column_stack([np.bincount(groups, column) for column in sums.T])
+
+
+def _value(sums: np.ndarray) -> np.ndarray:
+    _, gradient, curvature = sums.T
+    return np.divide(gradient, curvature, out=np.zeros(len(sums)), where=curvature > 0)
+
+
+def root_values(keys: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Node 0 of the trees whose roots hold the rows. ``sums`` has each row's weight, gradient and curvature."""
+    roots, groups = np.unique(keys, return_inverse=True)
+    splits = np.zeros(len(roots), SPLIT)
+    splits["key"], splits["threshold"], splits["right_step"] = roots - 1, -np.inf, _value(sum_by(groups, sums))
+    return splits
+
+
+def best_splits(
+    draws: Draws, keys: np.ndarray, positions: np.ndarray, values: np.ndarray, sums: np.ndarray
+) -> np.ndarray:
+    """For each node, the drawn split that most reduces the squared error of the gradients, if any does.
+
+    Only the entries that a row has are visited; the left side is the node's total less the right side. A tie goes
+    to the lowest position and threshold.
+    """
+    nodes, groups = np.unique(keys, return_inverse=True)
+    rows, slots = np.nonzero(draws.includes(keys[:, None], positions))
+    order = np.lexsort((values[rows, slots], groups[rows] << NODE_BITS | positions[rows, slots]))
+    rows, slots = rows[order], slots[order]
+    is_new_position = run_starts(groups[rows]) | run_starts(positions[rows, slots])
+    bins = np.flatnonzero(is_new_position | run_starts(values[rows, slots]))
+    below = np.vstack([np.zeros(3), np.cumsum(sums[rows], axis=0)])
+    position_ends = np.append(np.flatnonzero(is_new_position), len(rows))[np.cumsum(is_new_position)[bins]]
+    right = below[position_ends] - below[bins]
+
+    rows, slots = rows[bins], slots[bins]
+    total = sum_by(groups, sums)[groups[rows]]
+    left, value = total - right, values[rows, slots].astype(np.float64)
+    contrast = right[:, 1] * left[:, 0] - left[:, 1] * right[:, 0]
+    gain = np.divide(contrast**2, left[:, 0] * right[:, 0] * total[:, 0], out=np.zeros(len(bins)), where=left[:, 0] > 0)
+    threshold = (value + np.where(is_new_position[bins], 0, np.roll(value, 1))) / 2
+    steps = _value(left) - _value(total), _value(right) - _value(total)
+    splits = np.rec.fromarrays([nodes[groups[rows]], slots, positions[rows, slots], threshold, *steps, gain], SPLIT)
+    splits = np.asarray(splits)[np.lexsort((-gain, groups[rows]))]
+    return splits[run_starts(splits["key"]) & (splits["gain"] > 1e-9)]

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.folders import output_folder
+from nightledger.folders import new_version, output_folder
 from nightledger.models import splits
 from nightledger.models.encoding import Encoder
 from nightledger.models.features import LABEL, ROW_KEY, Features, count_patterns, join_on_values
@@ -34,7 +34,8 @@ def one_hot_encode(
     days = read_input(spark, data_dir, "property_days")
     patterns = count_patterns(days.withColumn("is_train", F.col("day") < train_before), features, "is_train")
     encoder = Encoder.fit(patterns.where("is_train"), features)
-    encoder.save(f"{folder}/encoder")
+    with new_version(spark, f"{folder}/encoder") as encoder_folder:
+        encoder.save(encoder_folder)
     positions = {f"{name}_pos": encoder.position(name) for name in features.categorical}
     looked_up = encoder.look_up(patterns.select(*features.names).distinct()).withColumns(positions)
     encodings = looked_up.select(*features.names, *positions, encoder.vector())

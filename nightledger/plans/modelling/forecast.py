@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from nightledger.concurrency import map_concurrently
 from nightledger.folders import output_folder
 from nightledger.models.drift import level_drift
-from nightledger.models.features import CATEGORICAL_FEATURES, ROW_KEY
-from nightledger.models.learners import COMPACT_TREES, MODEL_FAMILIES, Learner
+from nightledger.models.features import CATEGORICAL_FEATURES, DEFAULT_FEATURES, ROW_KEY, Features
+from nightledger.models.learners import MODEL_FAMILIES, BoostedTrees, Learner
 from nightledger.models.occupancy import OccupancyModel, TrainingSet
 from nightledger.operators.baselines import align_by_slot, slot_means
 from nightledger.operators.history import slice_days
@@ -49,7 +49,8 @@ def score_saved_model(
     out_dir: str | None = None,
     *,
     model_dir: str | None = None,
-    learner: Learner = COMPACT_TREES,
+    learner: Learner = BoostedTrees(),
+    features: Features = DEFAULT_FEATURES,
     start: date = FORECAST_START,
     n_days: int = HORIZON_DAYS,
 ) -> DataFrame:
@@ -61,7 +62,7 @@ def score_saved_model(
     days, rates = read_inputs(spark, data_dir, "property_days", "season_rates")
     if model_dir is None:
         model_dir = f"{folder}/model"
-        TrainingSet.of_days(slice_days(days, before=start)).fit(learner).save(model_dir)
+        TrainingSet.of_days(slice_days(days, before=start), features).fit(learner).save(model_dir)
     scores = _production_forecast(str(model_dir), scoring_horizon(days, rates, start, n_days))
     return store(scores, f"{folder}/scores").drop("model")
 
@@ -71,7 +72,8 @@ def forecast_end_to_end(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    learner: Learner = COMPACT_TREES,
+    learner: Learner = BoostedTrees(),
+    features: Features = DEFAULT_FEATURES,
     start: date = FORECAST_START,
     n_days: int = HORIZON_DAYS,
 ) -> DataFrame:
@@ -82,12 +84,13 @@ def forecast_end_to_end(
     """
     tables = ("reservations", "season_rates", *HOME_TABLES)
     folder = output_folder(spark, out_dir, "forecast_end_to_end")
-    stages = Stages(spark, folder, [input_path(data_dir, table) for table in tables], (learner, start, n_days))
+    inputs = [input_path(data_dir, table) for table in tables]
+    stages = Stages(spark, folder, inputs, (learner, features, start, n_days))
     reservations, rates, *home_tables = read_inputs(spark, data_dir, *tables)
     homes = managed_homes(*home_tables)
 
     history = stages.table("training", lambda: slice_days(training_rows(reservations, homes, rates), before=start))
-    model_dir = stages.run("model", lambda path: TrainingSet.of_days(history).fit(learner).save(path))
+    model_dir = stages.run("model", lambda path: TrainingSet.of_days(history, features).fit(learner).save(path))
     scores = stages.table(
         "scores", lambda: _production_forecast(model_dir, scoring_horizon(history, rates, start, n_days))
     )
@@ -101,6 +104,7 @@ def select_model(
     out_dir: str | None = None,
     *,
     learners: tuple[Learner, ...] = MODEL_FAMILIES,
+    features: Features = DEFAULT_FEATURES,
     start: date = FORECAST_START,
     n_days: int = HORIZON_DAYS,
 ) -> DataFrame:
@@ -112,7 +116,7 @@ def select_model(
     days, rates = read_inputs(spark, data_dir, "property_days", "season_rates")
     history = slice_days(days, before=start)
     names = [learner.name for learner in learners]
-    models = dict(zip(names, map_concurrently(spark, TrainingSet.of_days(history).fit, learners)))
+    models = dict(zip(names, map_concurrently(spark, TrainingSet.of_days(history, features).fit, learners)))
     horizon = materialize(scoring_horizon(history, rates, start, n_days))
     forecasts = map_concurrently(spark, lambda name: _forecast(models[name], name, horizon), names)
     daily_means = store(union_all(forecasts), f"{folder}/scores").groupBy("day").pivot("model", names).avg("prob")

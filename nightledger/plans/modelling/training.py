@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.folders import output_folder
 from nightledger.models.features import DEFAULT_FEATURES, LABEL, ROW_KEY, Features
-from nightledger.models.learners import COMPACT_TREES, BoostedTrees, Learner, Logistic, RandomForest
+from nightledger.models.learners import BoostedTrees, Learner, Logistic, RandomForest
 from nightledger.models.occupancy import OccupancyModel, TrainingSet
 from nightledger.models.splits import year_split
 from nightledger.operators.history import slice_days
@@ -14,15 +14,15 @@ from nightledger.settings import LAST_FULL_YEAR
 from nightledger.sources.tables import read_input, summary_table
 
 
-def _fit_before(days: DataFrame, year: int, learner: Learner, features: Features = DEFAULT_FEATURES) -> OccupancyModel:
+def _fit_before(days: DataFrame, year: int, learner: Learner, features: Features) -> OccupancyModel:
     return TrainingSet.of_days(slice_days(days, before=date(year, 1, 1)), features).fit(learner)
 
 
 def _fit_and_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None, learner: Learner, test_year: int
+    spark: SparkSession, data_dir: str, out_dir: str | None, learner: Learner, features: Features, test_year: int
 ) -> DataFrame:
     days = read_input(spark, data_dir, "property_days")
-    model = _fit_before(days, test_year, learner)
+    model = _fit_before(days, test_year, learner, features)
     model.save(f"{output_folder(spark, out_dir, f'fit_{learner.name}')}/model")
     test = year_split(days, test_year).where("split = 'test'")
     return model.score(test).select(*ROW_KEY, LABEL, "prob", "prediction")
@@ -33,11 +33,12 @@ def fit_gbt(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    learner: BoostedTrees = COMPACT_TREES,
+    learner: BoostedTrees = BoostedTrees(),
+    features: Features = DEFAULT_FEATURES,
     test_year: int = LAST_FULL_YEAR,
 ) -> DataFrame:
     """Fit boosted trees on earlier years, save them as ``model`` and score the known homes in the test year."""
-    return _fit_and_score(spark, data_dir, out_dir, learner, test_year)
+    return _fit_and_score(spark, data_dir, out_dir, learner, features, test_year)
 
 
 def fit_logistic(
@@ -46,10 +47,11 @@ def fit_logistic(
     out_dir: str | None = None,
     *,
     learner: Logistic = Logistic(),
+    features: Features = DEFAULT_FEATURES,
     test_year: int = LAST_FULL_YEAR,
 ) -> DataFrame:
     """Fit a logistic regression on earlier years, save it as ``model`` and score the known homes in the test year."""
-    return _fit_and_score(spark, data_dir, out_dir, learner, test_year)
+    return _fit_and_score(spark, data_dir, out_dir, learner, features, test_year)
 
 
 def fit_random_forest(
@@ -58,10 +60,11 @@ def fit_random_forest(
     out_dir: str | None = None,
     *,
     learner: RandomForest = RandomForest(),
+    features: Features = DEFAULT_FEATURES,
     test_year: int = LAST_FULL_YEAR,
 ) -> DataFrame:
     """Fit a random forest on earlier years, save it as ``model`` and score the known homes in the test year."""
-    return _fit_and_score(spark, data_dir, out_dir, learner, test_year)
+    return _fit_and_score(spark, data_dir, out_dir, learner, features, test_year)
 
 
 def cold_start_forecast(
@@ -74,13 +77,18 @@ def cold_start_forecast(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, *, learner: BoostedTrees = COMPACT_TREES, test_year: int = LAST_FULL_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: BoostedTrees = BoostedTrees(),
+    features: Features = DEFAULT_FEATURES,
+    test_year: int = LAST_FULL_YEAR,
 ) -> DataFrame:
     """Rank the features by their share of the split gain of boosted trees fitted before the test year."""
-    model = _fit_before(read_input(spark, data_dir, "property_days"), test_year, learner)
+    model = _fit_before(read_input(spark, data_dir, "property_days"), test_year, learner, features)
     ranking = sorted(model.importances().items(), key=lambda entry: (-entry[1], entry[0]))
     rows = (
-        {"feature": name, "n_positions": model.encoder.n_levels.get(name, 1), "importance": share, "position": place}
+        {"feature": name, "n_positions": model.encoder.n_positions(name), "importance": share, "position": place}
         for place, (name, share) in enumerate(ranking, start=1)
     )
     return summary_table(spark, rows, "feature string, n_positions bigint, importance double, position int")

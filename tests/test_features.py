@@ -30,14 +30,14 @@ def test_levels_are_ordered_by_value_and_unknown_ones_set_nothing(spark, encoder
     assert vectors(spark, encoder) == [[1, 1, 0, 0, 1], [0, 0, 1, 1, 0], [0, 0, 0, 0, 0]]
 
 
-def test_a_hidden_feature_leaves_the_others_in_place(spark, encoder):
-    assert vectors(spark, encoder.without("town")) == [[1, 0, 0, 0, 1], [0, 0, 0, 1, 0], [0, 0, 0, 0, 0]]
+def test_a_removed_feature_gives_up_its_positions_also_after_reloading(spark, encoder, tmp_path):
+    encoder.without("town").save(str(tmp_path))
+    assert vectors(spark, Encoder.load(spark, str(tmp_path))) == [[1, 0, 1], [0, 1, 0], [0, 0, 0]]
 
 
-def test_a_vector_that_is_too_wide_condenses_categories_also_after_reloading(spark, encoder, tmp_path):
-    assert encoder.within(5) is encoder
-    encoder.within(4).save(str(tmp_path))
-    assert vectors(spark, Encoder.load(spark, str(tmp_path))) == [[1, 0, 1], [0, 0.75, 0], [0, 0.375, 0.375]]
+def test_listed_features_that_are_no_categories_are_numbers():
+    assert Features.among() == DEFAULT_FEATURES
+    assert Features.among(["season", "num_guests"], ["season"]) == Features(("num_guests",), ("season",))
 
 
 def test_empty_lists_mean_the_thirteen_defaults():
