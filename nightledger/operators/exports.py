@@ -5,7 +5,7 @@ header order and the encoding depends on the year. So files are decoded and spli
 plan, without Python, for any number of layouts.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,71 +87,84 @@ def read_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_into_records(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per ``record`` of text, with the position of each stay column in its file."""
-    positions = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in STAY_COLUMNS}
-    return (
-        read_headers(files)
-        .withColumns(positions)
-        .withColumn("records", _evaluated_once(F.regexp_extract_all(_text(), F.lit(_RECORD))))
-        .withColumn("n_stays", F.when(F.col("accepted"), F.size("records") - 2).otherwise(0))
-        .select(*keys, *positions, "n_stays", F.posexplode_outer("records").alias("record_no", "record"))
-    )
+class Exports(NamedTuple):
+    """What one reading of the export files yields.
 
+    Attributes:
+        stays: the typed stays of all accepted files, keyed by ``file_id`` and ``record_no``. Blank lines are skipped
+            and each file's last record is dropped. Empty, missing and unreadable fields are null.
+        verdicts: the files without their content, with the verdict of :func:`read_headers` and ``n_rows_read``.
+    """
 
-def _read_records(files: DataFrame, *keys: str) -> DataFrame:
-    """One row per record of every file, the header as ``record_no`` 0; an empty file gives one row of nulls.
+    stays: DataFrame
+    verdicts: DataFrame
 
-    ``is_stay`` is false for the header, the closing totals record and every record of a rejected file. The records
-    of a large file are dealt out over the cluster before their fields are read.
-    """
-    is_large = F.length("content") > LARGE_FILE_BYTES
-    dealt_out = _split_into_records(files.where(is_large), keys).repartition("file_id", "record_no")
-    records = (
-        _split_into_records(files.where(~is_large), keys)
-        .union(dealt_out)
-        .withColumn("fields", _evaluated_once(_raw_fields(F.col("record"))))
-        .withColumns({name: F.get("fields", f"{name}_at") for name in STAY_COLUMNS})
+    @property
+    def rejected_files(self) -> DataFrame:
+        """The files that cannot be loaded, with their missing and repeated columns."""
+        return self.verdicts.where("NOT accepted").drop("accepted")
+
+    def audit(self) -> DataFrame:
+        """One row per file: the verdict on its header and its records before and after cleaning."""
+        counts = {"n_rows_kept": F.count("*"), "n_bad_dates": F.count_if(F.isnull("arrival_date"))}
+        kept = self.stays.groupBy("file_id").agg(*(count.alias(name) for name, count in counts.items()))
+        n_columns = len(STAY_COLUMNS) - F.size("missing_columns") - F.size("repeated_columns")
+        return self.verdicts.join(kept, "file_id", "left").fillna(0, list(counts)).withColumn("n_columns", n_columns)
+
+
+def _with_stay(records: DataFrame, record: Column) -> DataFrame:
+    """Add the typed stay columns of a record, which lie at its file's ``positions``."""
+    fields = {name: F.get("fields", F.col("positions")[place]) for place, name in enumerate(STAY_COLUMNS)}
+    return (
+        records.withColumn("fields", _evaluated_once(_raw_fields(record)))
+        .withColumns(fields)
         .withColumns({name: F.nullif(_unquote(F.col(name)), F.lit("")) for name in STAY_COLUMNS})
         .transform(type_stay_columns)
     )
-    is_stay = F.col("record_no").between(1, F.col("n_stays"))
-    return records.select(*keys, F.col("record_no").cast("bigint"), *STAY_COLUMNS, is_stay.alias("is_stay"))
 
 
-def read_stays(files: DataFrame, *file_columns: str) -> DataFrame:
-    """The typed stays of all accepted files, keyed by ``file_id`` and ``record_no``.
+def scan_exports(files: DataFrame, *file_columns: str) -> DataFrame:
+    """One pass over the content: a row per stay, and a row per file that has ``record_no`` 0 and its ``verdict``.
 
-    Blank lines are skipped and each file's last record is dropped. Empty, missing and unreadable fields are
-    null. ``file_columns`` are copied from the file to its stays.
+    The stays of a large file are only cut out, as ``record`` and ``positions``, and left for other tasks to read.
     """
-    return _read_records(files, *file_columns, "file_id").where("is_stay").drop("is_stay")
-
-
-def audit_files(files: DataFrame) -> DataFrame:
-    """One row per file: the verdict on its header and its records before and after cleaning."""
-    verdict = ["file_id", "export_year", "file_name", "accepted", "missing_columns", "repeated_columns"]
-    is_stay = F.col("is_stay")
-    return (
-        _read_records(read_headers(files), *verdict)
-        .groupBy(*verdict)
-        .agg(
-            F.count_if(F.col("record_no") > 0).alias("n_rows_read"),
-            F.count_if(is_stay).alias("n_rows_kept"),
-            F.count_if(is_stay & F.isnull("arrival_date")).alias("n_bad_dates"),
-        )
-        .withColumn("n_columns", len(STAY_COLUMNS) - F.size("missing_columns") - F.size("repeated_columns"))
+    headed = read_headers(files)
+    n_records = F.size("records")
+    verdict = F.struct(
+        *headed.drop("content", "raw_names", "names").columns,
+        F.greatest(n_records - 1, F.lit(0)).cast("bigint").alias("n_rows_read"),
+    )
+    records = headed.withColumn("records", _evaluated_once(F.regexp_extract_all(_text(), F.lit(_RECORD)))).select(
+        *file_columns,
+        "file_id",
+        verdict.alias("verdict"),
+        F.array(*(F.array_position("names", name).cast("int") - 1 for name in STAY_COLUMNS)).alias("positions"),
+        (F.length("content") > LARGE_FILE_BYTES).alias("is_large"),
+        F.when(F.col("accepted"), F.slice("records", 1, n_records - 1)).alias("records"),
+    )
+    records = records.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
+    is_stay, is_large = F.col("record_no") > 0, F.col("is_large")
+    return _with_stay(records.fillna({"record_no": 0}), F.when(is_stay & ~is_large, F.col("record"))).select(
+        *file_columns,
+        "file_id",
+        F.col("record_no").cast("bigint"),
+        *STAY_COLUMNS,
+        F.when(~is_stay, F.col("verdict")).alias("verdict"),
+        *(F.when(is_stay & is_large, F.col(name)).alias(name) for name in ("record", "positions")),
     )
 
 
-def file_verdicts(files: DataFrame) -> DataFrame:
-    """The files without their content, each with the verdict of :func:`read_headers`."""
-    return read_headers(files).drop("content", "raw_names", "names")
-
+def read_exports(files: DataFrame, *file_columns: str) -> Exports:
+    """Read every file once, into a checkpoint. ``file_columns`` are copied from the file to its stays.
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """The files that cannot be loaded, with their missing and repeated columns."""
-    return file_verdicts(files).where("NOT accepted").drop("accepted")
+    The records of a large file are dealt out over the cluster before their fields are read.
+    """
+    scanned = materialize(scan_exports(files, *file_columns))
+    columns = [*file_columns, "file_id", "record_no", *STAY_COLUMNS]
+    dealt_out = scanned.where("record IS NOT NULL").drop(*STAY_COLUMNS).repartition("file_id", "record_no")
+    stays = scanned.where("record_no > 0 AND record IS NULL").select(columns)
+    stays = stays.union(_with_stay(dealt_out, F.col("record")).select(columns))
+    return Exports(stays, scanned.where("record_no = 0").select("verdict.*"))
 
 
 def header_drift(files: DataFrame, base_year: int) -> DataFrame:

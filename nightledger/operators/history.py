@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import date_parts, in_months, weekend_flag
 from nightledger.functions.day_masks import mask_has_day
-from nightledger.operators.homes import DETAIL_COLUMNS
+from nightledger.operators.homes import DETAIL_COLUMNS, home_attributes
 from nightledger.operators.ranges import date_spine, split_by_month
 from nightledger.operators.rate_cards import NO_SEASON
 from nightledger.operators.rows import first_per_key, union_all
-from nightledger.operators.stays import with_stay_range
+from nightledger.operators.stays import winning_periods, with_stay_range
 from nightledger.settings import ATTRIBUTE_DEFAULTS
 
 # Attributes that come from the bookings and can change over time.
@@ -124,6 +124,15 @@ def daily_history(booked: DataFrame, homes: DataFrame, seasons: DataFrame | None
     return revert_after(days, "season_end", NO_SEASON).select(*HISTORY_COLUMNS, *NO_SEASON)
 
 
+def history_of_nights(
+    nights: DataFrame, details: DataFrame, rules: DataFrame, seasons: DataFrame | None = None
+) -> DataFrame:
+    """The daily table from exported nights and scraped details. Of a home's pages, that with the lowest url counts."""
+    homes = home_attributes(first_per_key(details, ["property_code"], ["url"]), rules)
+    single_nights = nights.withColumns({"first_day": F.col("day"), "last_day": F.col("day")}).drop("day")
+    return daily_history(winning_periods(single_nights, newest_by=["file_id", "record_no"]), homes, seasons)
+
+
 def daily_totals_from_stays(stays: DataFrame, codes: DataFrame) -> DataFrame:
     """Per ``day``, how many of the homes have history (``n_days``) and how many are booked (``n_occupied``).
 

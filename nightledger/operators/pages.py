@@ -7,7 +7,6 @@ tokenising, typing and matching to homes are Spark expressions.
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,10 +15,8 @@ from pyspark.sql.types import StructType
 from nightledger.functions import page_blocks
 from nightledger.functions.parsing import is_integer, parse_date, parse_decimal, parse_integer, parse_price
 from nightledger.operators.rate_cards import WEEKDAYS
-from nightledger.scaling import spread
-
-# Send the helper's code along with each task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(page_blocks)
+from nightledger.scaling import broadcast_if_small, materialize, spread
+from nightledger.shipping import ship_library
 
 _RESULTS_BLOCKS = "cards array<struct<property_code: string, url: string>>"
 _DETAIL_BLOCKS = """
@@ -37,17 +34,16 @@ _RATE_FIELDS = 2 + len(WEEKDAYS)
 def latest_fetches(pages: DataFrame, kind: str, depth: int = 1) -> DataFrame:
     """The last ``depth`` successful fetches of each url that has so many; ``age`` is 1 for the current one.
 
-    The fetches are chosen on their keys alone, so no page is sorted or parsed only to be thrown away.
+    The pages are scanned once. Every task passes on only its own last fetches of a url, so one that was fetched
+    very often is no hot key.
     """
     same_url = Window.partitionBy("url")
-    fetched = pages.where((F.col("page_kind") == kind) & F.isnotnull("html"))
-    chosen = (
-        fetched.withColumn("age", F.row_number().over(same_url.orderBy(F.desc("fetched_at"), F.desc("page_id"))))
-        .where(F.col("age") <= depth)
-        .withColumn("n_found", F.max("age").over(same_url))
-        .where(F.col("n_found") == depth)
-    )
-    return spread(fetched.select("page_id", "url", "html").join(chosen.select("page_id", "age"), "page_id"))
+    fetched = spread(pages.where((F.col("page_kind") == kind) & F.isnotnull("html")), "url")
+    age = F.row_number().over(same_url.orderBy(F.desc("fetched_at"), F.desc("page_id")))
+    latest = fetched.select("page_id", "url", "html", age.alias("age")).where(F.col("age") <= depth)
+    if depth == 1:
+        return latest
+    return latest.withColumn("n_found", F.max("age").over(same_url)).where(F.col("n_found") == depth).drop("n_found")
 
 
 def _read_blocks(pages: DataFrame, read_page: Callable[[str], dict], blocks: str) -> DataFrame:
@@ -61,6 +57,7 @@ def _read_blocks(pages: DataFrame, read_page: Callable[[str], dict], blocks: str
             columns = batch.select(kept_names).columns + read.columns
             yield pa.RecordBatch.from_arrays(columns, kept_names + found_schema.names)
 
+    ship_library(pages.sparkSession)
     return pages.mapInArrow(read_batches, StructType(kept.fields + found.fields))
 
 
@@ -79,10 +76,16 @@ def extract_listings(pages: DataFrame) -> DataFrame:
     )
 
 
+def listed_pages(pages: DataFrame, listings: DataFrame) -> DataFrame:
+    """The current page of each listed url."""
+    urls = broadcast_if_small(listings.select("url"), listings.count())
+    return latest_fetches(pages.join(urls, "url", "left_semi"), "detail")
+
+
 def listed_home_blocks(pages: DataFrame, listings: DataFrame) -> DataFrame:
-    """The blocks of the current page of each distinct listed ``property_code`` and ``url``."""
-    blocks = detail_blocks(latest_fetches(pages, "detail").select("url", "html"))
-    return listings.select("property_code", "url").distinct().join(blocks, "url")
+    """The blocks of the current page of each distinct listed ``property_code`` and ``url``. No other is parsed."""
+    listings = materialize(listings.select("property_code", "url").distinct())
+    return listings.join(detail_blocks(listed_pages(pages, listings).select("url", "html")), "url")
 
 
 def has_facts() -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from nightledger.folders import output_folder
 from nightledger.functions.dates import date_parts
 from nightledger.operators import booking_analysis, stays
-from nightledger.operators.rows import newer_rows
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.tables import read_input
 
@@ -73,6 +72,6 @@ def upsert_reservations(spark: SparkSession, data_dir: str, out_dir: str | None
     for year, contents in sorted(reservations.groupBy(F.year("exported_at")).agg(digest).collect()):
         exported_at = F.col("exported_at")
         batch = reservations.where((exported_at >= date(year, 1, 1)) & (exported_at < date(year + 1, 1, 1)))
-        changes = newer_rows(batch, table.read(superseded=True), ["reservation_id"], ["exported_at"])
-        table.commit(changes, f"{year}-{contents}")
+        if (label := f"{year}-{contents}") not in table.labels():
+            table.commit(table.newer_rows(batch, ["exported_at"]), label)
     return table.read()

@@ -30,9 +30,9 @@ def load_yearly_exports(
 
     Writes ``rejected_files``, which names the missing and repeated columns of each file that was left out.
     """
-    files = read_export_files(spark, data_dir, exports_dir)
-    store(exports.rejected_files(files), f"{output_folder(spark, out_dir, 'load_yearly_exports')}/rejected_files")
-    return exports.read_stays(files)
+    loaded = exports.read_exports(read_export_files(spark, data_dir, exports_dir))
+    store(loaded.rejected_files, f"{output_folder(spark, out_dir, 'load_yearly_exports')}/rejected_files")
+    return loaded.stays
 
 
 def build_nights(
@@ -46,13 +46,17 @@ def build_nights(
     folder = output_folder(spark, out_dir, "build_nights")
     files = read_export_files(spark, data_dir, exports_dir)
     pages, rules = read_inputs(spark, data_dir, "site_pages", "property_rules")
-    stays, managed, _ = run_concurrently(
+    loaded, managed = run_concurrently(
         spark,
-        lambda: store(exports.read_stays(files), f"{folder}/stays"),
+        lambda: exports.read_exports(files),
         lambda: materialize(valid_properties(extract_listings(pages), rules)),
-        lambda: store(exports.rejected_files(files), f"{folder}/rejected_files"),
     )
-    store(stays.rollup("file_id").agg(F.count("*").alias("n_stays")), f"{folder}/stays_read")
+    stays, *_ = run_concurrently(
+        spark,
+        lambda: store(loaded.stays, f"{folder}/stays"),
+        lambda: store(loaded.rejected_files, f"{folder}/rejected_files"),
+        lambda: store(loaded.stays.rollup("file_id").agg(F.count("*").alias("n_stays")), f"{folder}/stays_read"),
+    )
     log.info("Read %d stays; the count of each file is in %s/stays_read", stays.count(), folder)
     nights = expand_stays(keep_managed(stays, managed))
     key = ["file_id", "record_no", "day"]
@@ -63,7 +67,7 @@ def build_nights(
 
 def ingest_audit(spark: SparkSession, data_dir: str, *, exports_dir: str | None = None) -> DataFrame:
     """Count each export's usable columns and its records before and after cleaning."""
-    return exports.audit_files(read_export_files(spark, data_dir, exports_dir)).select(
+    return exports.read_exports(read_export_files(spark, data_dir, exports_dir)).audit().select(
         "file_id", "export_year", "n_columns", "accepted", "n_rows_read", "n_rows_kept", "n_bad_dates"
     )
 

@@ -1,6 +1,7 @@
 """The whole load as one restartable job."""
 
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,11 @@ from nightledger.concurrency import map_concurrently, run_concurrently
 from nightledger.folders import output_folder
 from nightledger.operators import exports
 from nightledger.operators import pages as site
-from nightledger.operators.history import daily_history
-from nightledger.operators.homes import home_attributes, keep_managed, valid_properties
+from nightledger.operators.history import history_of_nights
+from nightledger.operators.homes import keep_managed, valid_properties
 from nightledger.operators.ranges import day_range
 from nightledger.operators.rate_cards import season_periods
-from nightledger.operators.rows import first_per_key
-from nightledger.operators.stays import expand_stays, winning_periods
+from nightledger.operators.stays import expand_stays
 from nightledger.sources.export_folder import read_export_files
 from nightledger.sources.stages import Stages
 from nightledger.sources.tables import input_path, read_input, summary_table
@@ -23,10 +23,8 @@ log = logging.getLogger(__name__)
 
 
 def _training_table(nights: DataFrame, details: DataFrame, rates: DataFrame, rules: DataFrame) -> DataFrame:
-    homes = home_attributes(first_per_key(details, ["property_code"], ["url"]), rules)
     seasons = season_periods(rates, day_range(nights), newest_first=[F.asc("url"), F.desc("line_no")])
-    single_nights = nights.withColumns({"first_day": F.col("day"), "last_day": F.col("day")}).drop("day")
-    return daily_history(winning_periods(single_nights, newest_by=["file_id", "record_no"]), homes, seasons)
+    return history_of_nights(nights, details, rules, seasons)
 
 
 def _row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -62,9 +60,10 @@ def full_refresh_from_raw(
         )
 
     def read_exports() -> DataFrame:
-        stages.table("rejected_files", lambda: exports.rejected_files(files))
+        loaded = cache(lambda: exports.read_exports(files))
+        stages.table("rejected_files", lambda: loaded().rejected_files)
         managed = valid_properties(listings, rules)
-        return stages.table("nights", lambda: expand_stays(keep_managed(exports.read_stays(files), managed)))
+        return stages.table("nights", lambda: expand_stays(keep_managed(loaded().stays, managed)))
 
     (details, rates), nights = run_concurrently(spark, read_home_pages, read_exports)
     training = stages.table("training", lambda: _training_table(nights, details, rates, rules))

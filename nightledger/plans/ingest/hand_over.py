@@ -1,6 +1,5 @@
 """Passing tables between jobs: through CSV files and through named tables."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,14 @@ from nightledger.operators.history import slice_days
 from nightledger.scaling import spread
 from nightledger.sources.schemas import SCHEMAS
 from nightledger.sources.staged_csv import read_staged_csv, write_csv
-from nightledger.sources.tables import TableExistsError, read_input, read_table, summary_table, write_table
+from nightledger.sources.tables import (
+    TableExistsError,
+    new_table_name,
+    read_input,
+    read_table,
+    summary_table,
+    write_table,
+)
 
 _LOAD_LOG = """
     step int, mode string, outcome string, n_rows bigint, n_properties bigint, n_occupied bigint, revenue double"""
@@ -22,7 +28,7 @@ def staged_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Write the home details as the indexed CSV folder ``details`` and return what a later job reads from it."""
     path = f"{output_folder(spark, out_dir, 'staged_csv_round_trip')}/details"
     write_csv(read_input(spark, data_dir, "property_details"), path, index=True)
-    return read_staged_csv(spark, path, SCHEMAS["property_details"], index=True)
+    return read_staged_csv(spark, path, SCHEMAS["property_details"])
 
 
 def _contents(stored: DataFrame) -> dict:
@@ -49,7 +55,7 @@ def table_load_modes(
     The days before ``append_from`` create it, the others are appended, a second attempt to create it is refused,
     and the days before ``start`` replace it. Without ``table`` a new name is chosen.
     """
-    table = table or f"property_days_{uuid.uuid4().hex[:12]}"
+    table = table or new_table_name("property_days")
     path = f"{output_folder(spark, out_dir, 'table_load_modes')}/{table}"
     days = read_input(spark, data_dir, "property_days")
     loads = [

@@ -1,27 +1,31 @@
 """A Parquet table that takes updates by key, for merges and streaming sinks."""
 
+import json
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightledger import folders
+from nightledger.operators.rows import first_per_key, union_all
 from nightledger.scaling import broadcast_if_small, materialize
 from nightledger.sources.tables import summary_table
 
-_MARKER = "_COMMITTED"
-_VERSION = "_version"
+_MARKER, _LAYOUT = "_COMMITTED", "_LAYOUT"
+_VERSION, _BUCKET = "_version", "key_bucket"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
 class KeyedTable:
     """A snapshot plus the change sets committed since, each in a folder of its own.
 
-    A change set holds the new rows of the keys that it touches, so a commit costs as much as the change, not
-    as much as the table. Committed files are never altered and a folder counts only once it is marked: a stop
-    at any moment leaves the earlier state readable. Every commit has a label, by which a restarted job tells
-    what it has already done.
+    A change set holds the new rows of the keys that it touches, and a snapshot is partitioned by a hash of the key.
+    So a merge writes as much as it changes, reads only the buckets of its keys, and shuffles no stored row that it
+    does not touch. Committed files are never altered and a folder counts only once it is marked: a stop at any
+    moment leaves the earlier state readable. Every commit has a label, by which a restarted job tells what it has
+    already done.
 
     Args:
         spark: the session.
@@ -29,6 +33,7 @@ class KeyedTable:
         keys: the columns by which rows are replaced. Null is a value. A key may own several rows.
         schema: the table's columns. With it a table without commits reads as empty instead of raising.
         max_change_sets: how many change sets may pile up before they are folded into a new snapshot.
+        bucket_rows: the rows of a bucket. Each snapshot has as many buckets as its size asks for.
     """
 
     def __init__(
@@ -38,12 +43,23 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | str | None = None,
         max_change_sets: int = 16,
+        bucket_rows: int = 250_000,
     ):
         self._spark = spark
         self._path = path
         self.keys = list(keys)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._max_change_sets = max_change_sets
+        self._bucket_rows = bucket_rows
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The table's columns, as declared or else as first committed."""
+        if self._declared is not None:
+            return self._declared
+        if not (commits := self._commits()):
+            raise FileNotFoundError(f"Nothing has been committed to {self._path}")
+        return StructType.fromJson(self._layout(commits[0])["schema"])
 
     def labels(self) -> list[str]:
         """The labels of all commits, oldest first."""
@@ -57,40 +73,78 @@ class KeyedTable:
         kind = _CHANGES if commits else _SNAPSHOT
         if len(_current(commits)) > self._max_change_sets:
             rows = materialize(rows)
-            kind, rows = _SNAPSHOT, self._untouched(self.read(), rows).unionByName(rows)
+            kind, rows = _SNAPSHOT, self._matching(self.read(), self._keys_of(rows), "left_anti").unionByName(rows)
         version = int(commits[-1].split("-")[0]) + 1 if commits else 0
         folder = f"{self._path}/{version:09d}-{kind}-{label}"
-        rows.withColumn(_VERSION, F.lit(version)).write.parquet(folder, "overwrite")
+        layout = {"schema": rows.schema.jsonValue()}
+        if kind == _SNAPSHOT:
+            rows = materialize(rows)
+            layout["n_buckets"] = 1 + rows.count() // self._bucket_rows
+            bucketed = rows.withColumn(_BUCKET, self._bucket(layout["n_buckets"])).hint("rebalance", _BUCKET)
+            bucketed.write.parquet(folder, "overwrite", partitionBy=_BUCKET)
+        else:
+            rows.withColumn(_VERSION, F.lit(version)).write.parquet(folder, "overwrite")
+        folders.write_text(self._spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
         folders.create_marker(self._spark, f"{folder}/{_MARKER}")
         return True
 
-    def read(self, superseded: bool = False) -> DataFrame:
-        """The table as of its last commit.
-
-        With ``superseded`` the result may also hold rows that were since replaced. That is a plain scan, and all
-        that a merge needs to tell whether it has seen a later version of a row.
-        """
-        paths = [f"{self._path}/{name}" for name in _current(self._commits())]
-        if not paths:
-            if self._schema is None:
-                raise FileNotFoundError(f"Nothing has been committed to {self._path}")
-            return summary_table(self._spark, [], self._schema)
-        schema = self._schema or self._spark.read.parquet(paths[0]).drop(_VERSION).schema
-        if superseded or len(paths) == 1:
-            return self._spark.read.schema(schema).parquet(*paths)
-        snapshot = self._spark.read.schema(schema).parquet(paths[0])
-        changes = self._spark.read.schema(StructType(list(schema)).add(_VERSION, "integer")).parquet(*paths[1:])
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
-        newest = changes if len(paths) == 2 else changes.withColumn(_VERSION, age).where(F.col(_VERSION) == 1)
-        return self._untouched(snapshot, changes).unionByName(newest.drop(_VERSION))
+    def read(self) -> DataFrame:
+        """The table as of its last commit."""
+        snapshot, changes = self._scan(_current(self._commits()))
+        if changes is None:
+            return snapshot.drop(_BUCKET)
+        newest = materialize(changes.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION)))
+        untouched = self._matching(snapshot.drop(_BUCKET), newest.drop(_VERSION), "left_anti")
+        return untouched.unionByName(self._matching(changes, newest, "left_semi").drop(_VERSION))
+
+    def versions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows, replaced ones included, of the keys in ``rows``. Only their buckets are read."""
+        current = _current(self._commits())
+        snapshot, changes = self._scan(current)
+        if current:
+            buckets = rows.select(self._bucket(self._layout(current[0])["n_buckets"])).distinct().collect()
+            snapshot = snapshot.where(f"{_BUCKET} IN ({', '.join(str(bucket) for (bucket,) in buckets) or 'NULL'})")
+        stored = snapshot.drop(_BUCKET).withColumn(_VERSION, F.lit(-1))
+        return self._matching(union_all(filter(None, [stored, changes])), rows.select(self.keys), "left_semi")
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The current row of each key in ``rows``, in a table that has one row per key."""
+        return materialize(first_per_key(self.versions_of(rows), self.keys, [F.desc(_VERSION)]).drop(_VERSION))
+
+    def newer_rows(self, arrived: DataFrame, version: Sequence[str]) -> DataFrame:
+        """The latest arrived row of each key, unless the table has the key in the same ``version`` or a later one."""
+        latest = materialize(first_per_key(arrived, self.keys, [F.desc(name) for name in version]))
+        known = self.versions_of(latest).select(*self.keys, *version).distinct().withColumn("_is_stored", F.lit(True))
+        order = [*map(F.desc, version), F.desc_nulls_last("_is_stored")]
+        winners = first_per_key(union_all([latest, known]), self.keys, order)
+        return winners.where("_is_stored IS NULL").drop("_is_stored")
 
     def _commits(self) -> list[str]:
         return folders.marked_subfolders(self._spark, self._path, _MARKER)
 
-    def _untouched(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        touched = changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        return stored.join(broadcast_if_small(touched, touched.count()), same_key, "left_anti")
+    def _layout(self, commit: str) -> dict:
+        return json.loads(folders.read_text(self._spark, f"{self._path}/{commit}/{_LAYOUT}"))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), F.lit(n_buckets))
+
+    def _scan(self, current: list[str]) -> tuple[DataFrame, DataFrame | None]:
+        """The snapshot with its buckets, and the change sets, if there are any, with their versions."""
+        bucketed, versioned = (StructType(list(self.schema)).add(name, "integer") for name in (_BUCKET, _VERSION))
+        if not current:
+            return summary_table(self._spark, [], bucketed), None
+        snapshot, *change_sets = (f"{self._path}/{name}" for name in current)
+        changes = self._spark.read.schema(versioned).parquet(*change_sets) if change_sets else None
+        return self._spark.read.schema(bucketed).parquet(snapshot), changes
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows.select(self.keys).distinct())
+
+    @staticmethod
+    def _matching(stored: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+        same_values = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
+        wanted = wanted.toDF(*(f"_wanted_{name}" for name in wanted.columns))
+        return stored.join(broadcast_if_small(wanted, wanted.count()), same_values, how)
 
 
 def _label(commit: str) -> str:

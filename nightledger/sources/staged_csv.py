@@ -32,10 +32,11 @@ def write_csv(rows: DataFrame, path: str, index: bool = False) -> None:
     rows.select(*leading, *map(_to_text, rows.schema)).write.csv(path, mode="overwrite", **_DIALECT)
 
 
-def read_staged_csv(spark: SparkSession, path: str, schema: str, index: bool = False) -> DataFrame:
+def read_staged_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what :func:`write_csv` wrote to a declared schema, discarding the index column if there is one."""
     fields = StructType.fromDDL(schema)
-    names = ([_INDEX] if index else []) + fields.names
+    header = spark.read.text(path).first()
+    names = ([_INDEX] if header and header.value.startswith((",", '"",')) else []) + fields.names
     as_text = StructType([StructField(name, StringType()) for name in names])
     text = spark.read.csv(
         path, as_text, multiLine=True, lineSep="\n", emptyValue=_EMPTY_STRING, mode="FAILFAST", **_DIALECT

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from nightledger import settings
 from nightledger.folders import output_folder
-from nightledger.operators.ranges import date_spine, day_range
+from nightledger.functions.dates import each_day
+from nightledger.operators.ranges import day_range
 from nightledger.operators.reports import model_scores
-from nightledger.operators.rows import newer_rows
 from nightledger.operators.stays import expand_stays, is_live, stay_length, with_stay_range
-from nightledger.scaling import materialize, never_broadcast
+from nightledger.scaling import broadcast_if_small, join_lookup, materialize
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.tables import read_input
 from nightledger.streaming import runner
@@ -20,6 +20,7 @@ from nightledger.streaming.runner import FILES_PER_BATCH
 _STATE_KEY = ["reservation_id", "exported_at"]
 _STAY = ["property_code", "arrival_date", "num_nights", "rental_rate", "cancellation_date"]
 _NIGHT_KEY = ["property_code", "day"]
+_RANGE = ["property_code", "first_day", "last_day"]
 
 # Rent is kept in fixed point, so that withdrawing a stay takes away exactly what it added.
 _MONEY = "decimal(36, 12)"
@@ -52,9 +53,8 @@ def stream_nights_on_books(
     nights = KeyedTable(spark, f"{folder}/nights", _NIGHT_KEY, _NIGHT_TOTALS)
 
     def enter(batch: DataFrame, label: str) -> None:
-        known = bookings.read()
-        entered = materialize(newer_rows(batch, known, ["reservation_id"], ["exported_at"]))
-        withdrawn = known.join(entered.select("reservation_id"), "reservation_id", "left_semi")
+        entered = materialize(bookings.newer_rows(batch, ["exported_at"]))
+        withdrawn = bookings.look_up(entered)
         # In this order a batch that is replayed after the first commit still finds the states that it replaces.
         runner.add_to_totals(nights, _night_entries(entered, 1).union(_night_entries(withdrawn, -1)), label)
         bookings.commit(entered, label)
@@ -83,6 +83,24 @@ def stream_weekly_bookings(
     return weekly.read()
 
 
+def check_against_forecast(states: DataFrame, scores: DataFrame, unlikely_up_to: float) -> DataFrame:
+    """Add to each booking state with scored nights how many they are and how likely they were thought.
+
+    Each distinct home and date range is scored once, so a home with much of the bookings costs no more than the
+    calendar allows. Only the scores of the homes at hand are joined.
+    """
+    ranges = materialize(states.select(_RANGE).distinct())
+    homes = broadcast_if_small(ranges.select("property_code").distinct(), ranges.count())
+    nights = ranges.withColumn("day", each_day("first_day", "last_day"))
+    scored = join_lookup(nights, scores.join(homes, "property_code", "left_semi"), _NIGHT_KEY, "inner", _RANGE)
+    verdicts = scored.groupBy(_RANGE).agg(
+        F.count("*").alias("n_scored_nights"),
+        F.avg("prob").alias("mean_prob"),
+        F.count_if(F.col("prob") <= unlikely_up_to).alias("n_unlikely_nights"),
+    )
+    return join_lookup(states, verdicts, _RANGE, "inner", _STATE_KEY).drop("first_day", "last_day")
+
+
 def stream_bookings_vs_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -94,7 +112,7 @@ def stream_bookings_vs_forecast(
 ) -> DataFrame:
     """Append to ``checks``, once per uncancelled booking state, how likely the forecast had thought its nights."""
     folder = output_folder(spark, out_dir, "stream_bookings_vs_forecast")
-    scores = model_scores(read_input(spark, data_dir, "forecast_scores"), model)
+    scores = materialize(model_scores(read_input(spark, data_dir, "forecast_scores"), model))
     first_day, last_day = (F.lit(day).cast("date") for day in day_range(scores))
     # Stays outside the forecast can match nothing, so they are dropped before they take up state.
     stream = (
@@ -105,16 +123,7 @@ def stream_bookings_vs_forecast(
     )
 
     def check(batch: DataFrame, label: str) -> None:
-        checks = (
-            date_spine(materialize(batch))
-            .join(never_broadcast(scores), _NIGHT_KEY)
-            .groupBy(*_STATE_KEY, "property_code")
-            .agg(
-                F.count("*").alias("n_scored_nights"),
-                F.avg("prob").alias("mean_prob"),
-                F.count_if(F.col("prob") <= unlikely_up_to).alias("n_unlikely_nights"),
-            )
-        )
+        checks = check_against_forecast(materialize(batch), scores, unlikely_up_to)
         runner.append_once(checks, f"{folder}/checks", label)
 
     runner.catch_up(stream, folder, check)

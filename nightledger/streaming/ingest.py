@@ -1,12 +1,10 @@
 """Streams over raw deliveries: export files and fetched pages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightledger.folders import output_folder
 from nightledger.operators import exports
 from nightledger.operators.pages import detail_blocks, extract_details
-from nightledger.operators.rows import newer_rows
 from nightledger.scaling import broadcast_if_small, materialize, spread
 from nightledger.sources import export_folder
 from nightledger.sources.keyed_table import KeyedTable
@@ -49,14 +47,12 @@ def stream_export_ingest(
     stays = KeyedTable(spark, f"{folder}/stays", _OFFICE_YEAR, _STAYS)
 
     def load(batch: DataFrame, label: str) -> None:
-        verdicts = materialize(exports.file_verdicts(batch))
+        records, verdicts = exports.read_exports(_across_cores(batch), "received_at", *_OFFICE_YEAR)
         runner.append_once(verdicts.where("NOT accepted").drop("accepted"), f"{folder}/quarantine", label)
         accepted = verdicts.where("accepted").select(*_OFFICE_YEAR, *_DELIVERY)
-        current = stays.read(superseded=True).where(F.isnull("record_no"))
-        replacing = materialize(newer_rows(accepted, current, _OFFICE_YEAR, _DELIVERY))
+        replacing = materialize(stays.newer_rows(accepted, _DELIVERY))
         wanted = broadcast_if_small(replacing.select("file_id"), replacing.count())
-        files = _across_cores(batch).join(wanted, "file_id", "left_semi")
-        records = exports.read_stays(files, "received_at", *_OFFICE_YEAR)
+        records = records.join(wanted, "file_id", "left_semi")
         stays.commit(records.unionByName(replacing, allowMissingColumns=True), label)
 
     runner.catch_up(_export_stream(spark, data_dir, exports_dir, files_per_batch), folder, load)
@@ -77,8 +73,7 @@ def stream_page_details(
     details = KeyedTable(spark, f"{folder}/details", ["url"], readings(pages).schema)
 
     def merge(batch: DataFrame, label: str) -> None:
-        stored = details.read(superseded=True)
-        details.commit(newer_rows(readings(_across_cores(batch)), stored, ["url"], ["fetched_at", "page_id"]), label)
+        details.commit(details.newer_rows(readings(_across_cores(batch)), ["fetched_at", "page_id"]), label)
 
     runner.catch_up(pages, folder, merge)
     return details.read().drop("fetched_at")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger import folders
-from nightledger.scaling import materialize, never_broadcast
+from nightledger.scaling import materialize
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.schemas import SCHEMAS
 from nightledger.sources.tables import input_path
@@ -76,16 +76,10 @@ def add_to_totals(totals: KeyedTable, entries: DataFrame, label: str) -> None:
     The entries are read even if the batch turns out to be committed already, because Spark saves the state of a
     stream only as its rows are read.
     """
-    stored = totals.read()
-    measures = {name: data_type for name, data_type in stored.dtypes if name not in totals.keys}
-    moves = materialize(entries.groupBy(totals.keys).agg(*(F.sum(name).alias(name) for name in measures)))
-    before = stored.toDF(*(f"_{name}" for name in stored.columns))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in totals.keys]
-    sums = (
-        (F.col(name).cast(data_type) + F.zeroifnull(f"_{name}")).cast(data_type).alias(name)
-        for name, data_type in measures.items()
-    )
-    totals.commit(moves.join(never_broadcast(before), same_key, "left").select(*totals.keys, *sums), label)
+    measures = (field for field in totals.schema if field.name not in totals.keys)
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures]
+    moves = materialize(entries.groupBy(totals.keys).agg(*sums))
+    totals.commit(moves.unionByName(totals.look_up(moves)).groupBy(totals.keys).agg(*sums), label)
 
 
 def append_once(rows: DataFrame, path: str, label: str) -> None:

@@ -4,11 +4,11 @@ from datetime import date
 
 import pytest
 
-from nightledger.operators.exports import STAY_COLUMNS, read_stays
+from nightledger.operators.exports import STAY_COLUMNS, read_exports
 from nightledger.plans.ingest import exports
 from nightledger.plans.ingest.yearly_files import combine_yearly_files
 from nightledger.sources.export_folder import read_export_files
-from nightledger.sources.tables import SchemaMismatchError
+from nightledger.sources.tables import SchemaMismatchError, read_stored
 from tests import brute_force
 from tests.raw_inputs import HEADER, card, export, export_text, fetch, results_page
 from tests.support import assert_same_rows, input_rows, rows_of, write_inputs
@@ -56,7 +56,7 @@ def inputs(files, tmp_path_factory):
 
 def test_stays_are_loaded_and_rejections_explained(spark, inputs, files, tmp_path):
     assert_same_rows(exports.load_yearly_exports(spark, inputs, tmp_path), brute_force.export_stays(files))
-    rejected = spark.read.parquet(f"{tmp_path}/rejected_files")
+    rejected = read_stored(spark, f"{tmp_path}/rejected_files")
     assert "content" not in rejected.columns
     assert rows_of(rejected.where("file_id < 10"), "file_id", "missing_columns", "repeated_columns") == [
         (4, list(STAY_COLUMNS), []),
@@ -68,7 +68,7 @@ def test_stays_are_loaded_and_rejections_explained(spark, inputs, files, tmp_pat
 
 def test_large_files_give_the_same_stays_when_their_records_are_dealt_out(spark, inputs, files, monkeypatch):
     monkeypatch.setattr("nightledger.operators.exports.LARGE_FILE_BYTES", 1000)
-    assert_same_rows(read_stays(read_export_files(spark, inputs)), brute_force.export_stays(files))
+    assert_same_rows(read_exports(read_export_files(spark, inputs)).stays, brute_force.export_stays(files))
 
 
 def test_the_audit_counts_every_file(spark, inputs, files):
@@ -110,7 +110,7 @@ def test_nights_are_built_for_listed_homes_that_are_not_excluded(spark, inputs,
     ]
     assert_same_rows(exports.build_nights(spark, inputs, tmp_path), expected)
     assert spark.read.csv(f"{tmp_path}/nights", header=True).count() == len(expected)
-    stays_read = dict(rows_of(spark.read.parquet(f"{tmp_path}/stays_read")))
+    stays_read = dict(rows_of(read_stored(spark, f"{tmp_path}/stays_read")))
     assert (stays_read[None], stays_read[1]) == (len(stays), 7)
 
 

@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
+from nightledger.operators.pages import extract_listings, listed_pages
 from nightledger.plans.ingest import pages
 from nightledger.sources.staged_csv import read_staged_csv
+from nightledger.sources.tables import read_input
 from tests.raw_inputs import FACTS, card, detail_page, fetch, results_page
 from tests.support import rows_of, write_inputs
 
@@ -59,6 +61,11 @@ def test_details_are_typed_and_all_three_outputs_are_written(spark, site, tmp_pa
     assert [spark.read.csv(f"{tmp_path}/{name}", header=True).count() for name in ("details", "rates")] == [3, 9]
 
 
+def test_only_current_pages_of_listed_homes_reach_the_parser(spark, site):
+    fetches = read_input(spark, site, "site_pages")
+    assert rows_of(listed_pages(fetches, extract_listings(fetches)), "page_id") == [(11,), (20,), (30,)]
+
+
 def test_amenities_are_numbered_through_both_lists(spark, site):
     assert rows_of(pages.extract_amenities(spark, site)) == [
         (code, "/a", *item) for code in ("A", "A too") for item in [(1, "Wifi"), (2, "Deck"), (3, "Wifi")]

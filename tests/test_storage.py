@@ -2,8 +2,9 @@
 
 from datetime import date
 from types import SimpleNamespace
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
@@ -14,11 +15,21 @@ from nightledger.sources.stages import Stages
 from nightledger.sources.tables import (
     TableExistsError,
     read_database_table,
+    read_stored,
     read_table,
+    store,
     write_database_table,
     write_table,
 )
-from tests.support import assert_same_rows, input_rows, rows_of, run_sql, stop_before_marker, write_inputs
+from tests.support import (
+    assert_same_rows,
+    input_rows,
+    physical_plan,
+    rows_of,
+    run_sql,
+    stop_before_marker,
+    write_inputs,
+)
 
 # The address is made up, and nothing connects to it.
 DATABASE_URL = "jdbc:postgresql://db.example/rentals"
@@ -128,6 +139,39 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_commits(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_a_batch_of_one_key_reads_one_bucket_and_shuffles_no_stored_row(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_rows=100)
+    table.commit(spark.range(999).selectExpr("id", "1 AS edition"), "first")
+    batch = spark.range(7, 8).selectExpr("id", "2 AS edition")
+    files = list(tmp_path.glob("*/key_bucket=*/*.parquet"))
+    assert len({file.parent for file in files}) == 10
+    # All other buckets are corrupted on purpose, so reading any of them would fail.
+    for file in files:
+        if 7 not in pq.ParquetFile(file).read()["id"].to_pylist():
+            file.write_bytes(b"unreadable")
+
+    assert "Exchange hashpartitioning" not in physical_plan(table.versions_of(batch))
+    assert rows_of(table.look_up(batch)) == [(7, 1)]
+    table.commit(table.newer_rows(batch, ["edition"]), "second")
+    assert rows_of(table.look_up(batch)) == [(7, 2)]
+    assert rows_of(table.newer_rows(batch, ["edition"])) == []
+
+
+def test_a_stored_table_is_replaced_only_once_its_successor_is_complete(spark, tmp_path):
+    store(spark.range(1), str(tmp_path))
+    with stop_before_marker("_COMPLETE"):
+        store(spark.range(5), str(tmp_path))
+    assert read_stored(spark, str(tmp_path)).count() == 1
+    store(spark.range(2), str(tmp_path))
+    assert read_stored(spark, str(tmp_path)).count() == 2
+
+
+def test_one_machine_without_a_shared_folder_uses_its_warehouse():
+    context = Mock(master="local[2]", **{"getCheckpointDir.side_effect": [None, "chosen"]})
+    folders.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/data"}))
+    context.setCheckpointDir.assert_called_once_with("file:/data/nightledger-shared")
+
+
 def test_unnamed_outputs_go_to_new_folders_in_the_shared_folder(spark):
     first, second = (folders.output_folder(spark, None, "job") for _ in range(2))
     assert first != second
@@ -137,4 +181,4 @@ def test_unnamed_outputs_go_to_new_folders_in_the_shared_folder(spark):
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        folders.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/data"}))
