@@ -13,7 +13,7 @@ from nightledger.operators.ranges import day_range
 from nightledger.operators.rate_cards import season_periods
 from nightledger.operators.stays import booked_periods, with_stay_range
 from nightledger.sources.schemas import HOME_TABLES
-from nightledger.sources.tables import read_input, read_inputs, store
+from nightledger.sources.tables import publish, read_input, read_inputs, store
 
 
 def training_rows(reservations: DataFrame, homes: DataFrame, rates: DataFrame) -> DataFrame:
@@ -22,15 +22,18 @@ def training_rows(reservations: DataFrame, homes: DataFrame, rates: DataFrame) -
     return daily_history(booked_periods(reservations), homes, season_periods(rates, within))
 
 
-def build_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str | None = None
+) -> DataFrame:
     """Store ``history``: every day of every managed home from its first booked night to its last.
 
     Every booking row counts, even if cancelled; where rows overlap, the earliest booking wins the night. Vacant
-    days carry the home's attributes forward from the night before them.
+    days carry the home's attributes forward from the night before them. The history is partitioned by year, and
+    also replaces ``table`` in the catalog if that is named.
     """
     homes = managed_homes(*read_inputs(spark, data_dir, *HOME_TABLES))
     history = daily_history(booked_periods(read_input(spark, data_dir, "reservations")), homes)
-    return store(history, f"{output_folder(spark, out_dir, 'build_history')}/history")
+    return publish(store(history, f"{output_folder(spark, out_dir, 'build_history')}/history", "year"), table)
 
 
 def build_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

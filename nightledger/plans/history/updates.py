@@ -1,16 +1,17 @@
 """Keeping a stored daily table current without rebuilding it."""
 
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.folders import output_folder
 from nightledger.operators.history import VACANT, daily_history
-from nightledger.operators.homes import distinct_properties, keep_managed, managed_homes
+from nightledger.operators.homes import keep_managed, managed_homes
 from nightledger.operators.late_stays import late_stay_changes
+from nightledger.operators.rows import union_all
 from nightledger.operators.stays import booked_periods
-from nightledger.scaling import spread
+from nightledger.scaling import materialize, spread
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.stages import fingerprint
@@ -18,37 +19,47 @@ from nightledger.sources.tables import input_path, read_input, read_inputs
 
 FIRST_LOAD_END = date(2019, 1, 1)
 
-# A commit's label says how far the exports are loaded, so that the mark and the data change together.
-_LOADED_LABEL = "exported-before-%Y%m%dT%H%M%S.%f"
+_HOME = "property_code"
 
 
-def _exported_before(moment: datetime) -> Column:
-    return F.col("exported_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
+def _input_digests(reservations: DataFrame, homes: DataFrame) -> DataFrame:
+    """For each managed home with bookings, a ``digest`` of all that its history is made from."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)").alias("hash")
+    used = reservations.drop("date_booked", "cancellation_date", "transaction_notes")
+    booked = used.select(_HOME, row_hash).groupBy(_HOME).agg(F.sum("hash").alias("bookings"))
+    described = booked.join(homes.select(_HOME, row_hash), _HOME)
+    return described.select(_HOME, F.xxhash64("bookings", "hash").alias("digest"))
 
 
 def refresh_history_incrementally(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, first_load_end: date = FIRST_LOAD_END
 ) -> DataFrame:
-    """Bring the stored ``history`` up to date by rebuilding only the homes that new exports mention.
+    """Bring the stored ``history`` up to date by rebuilding only the homes whose inputs have changed.
+
+    Each home is stored with one extra row, without a day, that holds a digest of the bookings and attributes that
+    were loaded for it. A home is rebuilt when its digest differs, so it does not matter when a row was exported or
+    in which file it lies, and corrections and withdrawals count too.
 
     If nothing is stored yet, the exports before ``first_load_end`` are loaded first. ``rebuilt`` marks the rows
     that a refresh has replaced or added since then.
     """
-    folder = output_folder(spark, out_dir, "refresh_history_incrementally")
-    table = KeyedTable(spark, f"{folder}/history", ["property_code"])
+    table = KeyedTable(spark, f"{output_folder(spark, out_dir, 'refresh_history_incrementally')}/history", [_HOME])
     reservations = read_input(spark, data_dir, "reservations")
-    homes = managed_homes(*read_inputs(spark, data_dir, *HOME_TABLES))
+    homes = materialize(managed_homes(*read_inputs(spark, data_dir, *HOME_TABLES)))
 
-    def load(stays: DataFrame, end: datetime, rebuilt: bool) -> None:
-        history = daily_history(booked_periods(stays.where(_exported_before(end))), homes)
-        table.commit(history.withColumn("rebuilt", F.lit(rebuilt)), end.strftime(_LOADED_LABEL))
+    def load(stays: DataFrame, digests: DataFrame, rebuilt: bool) -> None:
+        history = daily_history(booked_periods(stays), homes).withColumn("rebuilt", F.lit(rebuilt))
+        table.commit(union_all([history, digests]), f"load-{len(table.labels())}")
 
     if not table.labels():
-        load(reservations, datetime.combine(first_load_end, datetime.min.time()), rebuilt=False)
-    arrived = reservations.where(~_exported_before(datetime.strptime(table.labels()[-1], _LOADED_LABEL)))
-    if newest := arrived.agg(F.max("exported_at")).first()[0]:
-        load(keep_managed(reservations, distinct_properties(arrived)), newest + datetime.resolution, rebuilt=True)
-    return table.read()
+        first_exports = reservations.where(F.col("exported_at") < first_load_end)
+        load(first_exports, _input_digests(first_exports, homes), rebuilt=False)
+    loaded = table.read().where("day IS NULL").select(_HOME, F.col("digest").alias("loaded"))
+    compared = _input_digests(reservations, homes).join(loaded, _HOME, "full")
+    touched = materialize(compared.where("digest IS DISTINCT FROM loaded").drop("loaded"))
+    if not touched.isEmpty():
+        load(keep_managed(reservations, touched), touched, rebuilt=True)
+    return table.read().where("day IS NOT NULL").drop("digest")
 
 
 def merge_late_stays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from datetime import date
 
+from nightledger.plans.history.staged import NIGHTS_SCHEMA, history_from_staged_files
 from nightledger.plans.ingest.full_refresh import full_refresh_from_raw
+from nightledger.sources.staged_csv import read_staged_csv, write_csv
 from tests.raw_inputs import FACTS, card, detail_page, export, export_text, fetch, results_page
-from tests.support import file_ages, rows_of, stop_before_marker, write_inputs
+from tests.support import assert_same_rows, file_ages, input_rows, rows_of, stop_before_marker, write_inputs
 
 RATES = "$1 $1 $1 $1 $1 $1 $1"
 
@@ -59,3 +61,15 @@ def test_a_stopped_refresh_resumes_and_gives_the_training_table(spark, tmp_path)
     assert homes == {("Hut", "Lakeside", 6, 1)}
     counts = dict(rows_of(spark.read.parquet(f"{out}/row_counts")))
     assert counts.items() >= {"listings": 3, "details": 2, "rates": 6, "rejected_files": 1, "nights": 9}.items()
+
+
+def test_the_history_from_handed_over_files_equals_that_of_the_whole_load(spark, tmp_path):
+    inputs, out = raw_inputs(tmp_path / "in"), tmp_path / "out"
+    expected = full_refresh_from_raw(spark, inputs).drop("season", "min_nights").toArrow()
+    assert_same_rows(history_from_staged_files(spark, inputs, out, table="staged_history"), expected)
+
+    write_csv(read_staged_csv(spark, f"{out}/nights", NIGHTS_SCHEMA), f"{out}/indexed", index=True)
+    only_rules = write_inputs(tmp_path / "rules", property_rules=input_rows(inputs, "property_rules"))
+    folders = {"nights_dir": f"{out}/indexed", "details_dir": f"{out}/details"}
+    history_from_staged_files(spark, only_rules, table="staged_history", **folders)
+    assert_same_rows(spark.table("staged_history"), expected)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from nightledger.plans.history import analysis, build, updates
 from nightledger.sources.keyed_table import KeyedTable
+from nightledger.sources.tables import read_stored
 from nightledger.sql_statements import sql_statements
 from tests.odd_rows import HOMES
 from tests.support import assert_same_rows, file_ages, input_rows, rows_of, run_sql, stop_before_marker, write_inputs
@@ -37,7 +38,9 @@ def test_history_of_a_worked_example_is_stored_once_after_a_rerun(spark, tmp_pat
     ]
     inputs = staged(tmp_path / "in", stays)
     build.build_history(spark, inputs, tmp_path / "out")
-    history = build.build_history(spark, inputs, tmp_path / "out")
+    history = build.build_history(spark, inputs, tmp_path / "out", table="worked_history")
+    assert spark.table("worked_history").count() == read_stored(spark, f"{tmp_path}/out/history").count() == 7
+    assert {path.name for path in tmp_path.glob("out/history/*/year=*")} == {"year=2016"}
     assert rows_of(history, "day", "series", "occupied", "daily_rental_rate", "weekend") == [
         (date(2016, 2, 27), "Luxury", 1, 100.0, 1.0),
         (date(2016, 2, 28), "Luxury", 1, 100.0, 1.0),
@@ -71,6 +74,22 @@ def test_a_refresh_rebuilds_only_touched_homes_and_can_be_repeated(spark, tmp_pa
     assert set(pq.read_table(changes)["property_code"].to_pylist()) == {"Hut", "New"}
 
 
+def test_a_refresh_takes_in_rows_exported_before_those_loaded_and_lets_withdrawn_ones_go(spark, tmp_path):
+    out = tmp_path / "out"
+    loaded = [
+        stay(1, date(2016, 1, 1), 5, 10.0),
+        stay(2, date(2016, 1, 1), 1, 10.0, home="Inn", exported=datetime(2019, 1, 9)),
+    ]
+    late = stay(3, date(2016, 1, 6), 5, 10.0, exported=datetime(2019, 1, 5))
+    updates.refresh_history_incrementally(spark, staged(tmp_path / "first", loaded), out)
+
+    for delivery, stays, touched in (("late", [*loaded, late], "Hut"), ("withdrawn", [loaded[0], late], "Inn")):
+        inputs = staged(tmp_path / delivery, stays)
+        history = updates.refresh_history_incrementally(spark, inputs, out)
+        assert_same_rows(history.drop("rebuilt"), run_sql(inputs, sql_statements()["build_history"]))
+        assert set(pq.read_table(max(out.glob("history/*")))["property_code"].to_pylist()) == {touched}
+
+
 def test_a_stopped_merge_leaves_the_table_readable_and_a_second_merge_changes_nothing(spark, messy, tmp_path):
     out = tmp_path / "out"
     days, reservations = input_rows(messy, "property_days"), input_rows(messy, "reservations")
