@@ -5,7 +5,7 @@ omitted end tags, as far as they decide what belongs to a list item, a table cel
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
 
@@ -20,14 +20,16 @@ PROPERTY_PANEL_CLASS = "lr-info-block-property-rating-property-panel"
 AMENITIES_CHILD_NO = 7
 RATE_TABLE_CLASS = "responsive-rate-table"
 
-_TOKEN = re.compile(
-    r"""<(script|style|title|textarea|template|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>|\Z)  # inert element
-      | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+)>?                  # tag and attributes
-      | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?/][^>]*>?                                            # comment
-      | (.[^<]*)                                                                               # text
-    """,
-    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
-)
+_MARKUP = r"""
+    <({inert})(?=[\s/>]).*?(?:</\1[^>]*>|\Z)                                   # element whose content is no markup
+  | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+)>?      # tag and attributes
+  | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?/][^>]*>?                                # comment
+  | (.[^<]*)                                                                   # text
+"""
+_FLAGS = re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII
+_TOKEN = re.compile(_MARKUP.format(inert="script|style|title|textarea|template|noscript|iframe"), _FLAGS)
+# Inside SVG and MathML every tag is an ordinary one, and may close itself.
+_FOREIGN_TOKEN = re.compile(_MARKUP.format(inert="(?!)"), _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 # In an address such as ?id=1&copy=2 the ampersand starts no entity.
@@ -43,6 +45,8 @@ _CONTAINERS = """
     address article aside blockquote center dd details div dl dt fieldset figure footer form header hr li main menu
     nav ol p pre section ul"""
 _BLOCKS = _HEADINGS | _TABLE_PARTS | frozenset(_CONTAINERS.split())
+_FOREIGN = frozenset({"svg", "math"})
+_NEVER_ENDED = frozenset({"html", "body"})
 _ITEM_SCOPE = _BLOCKS - {"address", "div", "p"}
 
 # For a start tag: the open tags that it ends, and the tags that shield those further out.
@@ -102,7 +106,7 @@ def _attributes(source: str) -> dict[str, str]:
 
 def _parse(html: str) -> _Element:
     nodes = []
-    open_elements, n_open = [_Element("", {}, None, nodes)], Counter([""])
+    open_elements, n_open = [_Element("", {}, None, nodes)], defaultdict(int, {"": 1})
 
     def end(tags: Collection[str], shields: Collection[str] = ()) -> bool:
         """Close the innermost open element among ``tags``, unless one of ``shields`` was opened inside it."""
@@ -128,15 +132,36 @@ def _parse(html: str) -> _Element:
         if is_empty:
             end((tag,))
 
-    for inert, slash, name, attrs, text in _TOKEN.findall(html.replace("\r\n", "\n").replace("\r", "\n")):
+    def end_form() -> None:
+        """Close the form, but none of the elements that are still open inside it."""
+        while n_open["form"] and open_elements[-1].tag in ("p", "li", "dd", "dt"):
+            end((open_elements[-1].tag,))
+        if n_open["form"]:
+            n_open["form"] -= 1
+            form = next(element for element in reversed(open_elements) if element.tag == "form")
+            open_elements.remove(form)
+            form.end = len(nodes)
+
+    html, position = html.replace("\r\n", "\n").replace("\r", "\n"), 0
+    while position < len(html):
+        is_foreign = n_open["svg"] or n_open["math"]
+        token = (_FOREIGN_TOKEN if is_foreign else _TOKEN).match(html, position)
+        (inert, slash, name, attrs, text), position = token.groups(""), token.end()
         tag = (name or inert).lower()
         if text:
             nodes.append(unescape(text))
-        elif slash:
+        elif tag in _TABLE_PARTS and tag != "table" and not n_open["table"]:
+            continue
+        elif slash and tag == "form":
+            end_form()
+        elif slash and tag not in _NEVER_ENDED:
             if not end(_HEADINGS if tag in _HEADINGS else (tag,), _END_TAG_SHIELDS.get(tag, _BLOCKS)) and tag == "p":
                 start("p", is_empty=True)
-        elif tag:
-            start(tag, attrs, is_empty=bool(inert) or tag in _VOID)
+        elif tag and not slash:
+            if is_foreign and tag in _BLOCKS and not n_open["foreignobject"]:
+                end(_FOREIGN)
+            closes_itself = attrs.endswith("/") and (is_foreign or tag in _FOREIGN)
+            start(tag, attrs, is_empty=bool(inert or closes_itself) or tag in _VOID)
     end(("",))
     return nodes[0]
 

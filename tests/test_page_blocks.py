@@ -80,3 +80,16 @@ def test_no_markup_makes_the_readers_fail(fragments):
     html = "".join(fragments)
     assert read_results_page(html) == {"cards": []}
     assert read_detail_page(html)["fact_lines"] == []
+
+
+@pytest.mark.parametrize("icon", ["<svg><title/></svg>", "<svg><style/><path d='M0'/></svg>", "<svg/>"])
+def test_a_drawing_with_self_closed_tags_hides_no_card(icon):
+    assert codes(results_page(icon, card("A", "/a"), card("B", "/b"))) == ["A", "B"]
+
+
+def test_a_cell_outside_any_table_does_not_keep_the_container_open():
+    assert codes(results_page(card("A", "/a"), "<td>") + card("Outside", "/o")) == ["A"]
+
+
+def test_ending_a_form_from_outside_does_not_close_the_container():
+    assert codes("<form>" + results_page(card("A", "/a"), "</form>", card("B", "/b")) + card("No", "/n")) == ["A", "B"]
