@@ -4,14 +4,15 @@ This reader streams a file, so it has no limit on file size, but it needs one sc
 offices with layouts of their own use :mod:`nightledger.operators.exports`.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import NAME_REPLACEMENTS
-from nightledger.scaling import materialize
 from nightledger.settings import LATIN_1_YEARS
 from nightledger.sources.tables import SchemaMismatchError
 
@@ -54,12 +55,21 @@ def conform_schema(
     return rows.select(*(f"`{name}`" for name in kept))
 
 
-def union_years(years: Iterable[DataFrame]) -> DataFrame:
-    """Stack freshly read years by column name and drop each file's last record, which holds its totals.
+def drop_footers(records: DataFrame) -> DataFrame:
+    """Drop the last record, which holds the totals, of each file of a freshly read year.
 
-    Records are numbered at the scan and materialized, so the numbers cannot change on a retry.
+    A file is read whole and in order by one task, so holding one record back is all that it takes.
     """
-    place = {"_file": F.input_file_name(), "_record": F.monotonically_increasing_id()}
-    records = materialize(reduce(DataFrame.unionByName, (year.withColumns(place) for year in years)))
-    footers = records.groupBy("_file").agg(F.max("_record").alias("_record"))
-    return records.join(footers, list(place), "left_anti").drop(*place)
+
+    def hold_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            rows, held = pa.concat_batches([*held, batch]), [batch[-1:]]
+            yield rows[:-1].filter(pc.equal(rows["_file"][:-1], rows["_file"][1:])).drop_columns("_file")
+
+    return records.withColumn("_file", F.input_file_name()).mapInArrow(hold_back, records.schema)
+
+
+def union_years(years: Iterable[DataFrame]) -> DataFrame:
+    """Stack freshly read years by column name, without their totals records. Nothing is shuffled or stored."""
+    return reduce(DataFrame.unionByName, map(drop_footers, years))
