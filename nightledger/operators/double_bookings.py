@@ -38,32 +38,45 @@ def double_booked_spans(stays: DataFrame) -> DataFrame:
     )
 
 
+def overlap_islands(ranges: DataFrame) -> DataFrame:
+    """Number the ``island`` of each range: those of a home that chain by overlaps. ``is_lone`` if it overlaps none."""
+    timeline = Window.partitionBy("property_code").orderBy("first_day", "last_day")
+    reach = F.max("last_day").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("opens_island")
+    places = {"island": F.count_if(opens).over(timeline), "is_lone": opens & F.lead(opens, 1, True).over(timeline)}
+    marked = ranges.withColumn("opens_island", F.coalesce(F.col("first_day") > reach, F.lit(True)))
+    return marked.withColumns(places).drop("opens_island")
+
+
 def _first_holders(ranges: DataFrame) -> DataFrame:
     """For each date range, the lowest accepted booking that holds any of its nights, as ``holder``.
 
-    Decisions chain, so a home's ranges are streamed in booking order. Spark does the sorting; all that a task
-    remembers is who holds each night of the current home.
+    A lone range holds itself. Inside an island decisions chain, so its ranges are streamed in booking order. Spark
+    does the sorting; all that a task remembers is who holds each night of the current island.
     """
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        home, held_by = None, {}
+        current, held_by = None, {}
         for batch in batches:
             holders = []
-            for code, first, last, booking in zip(*(column.to_pylist() for column in batch.columns)):
-                if code != home:
-                    home, held_by = code, {}
+            for code, first, last, booking, island in zip(*(column.to_pylist() for column in batch.columns)):
+                if (code, island) != current:
+                    current, held_by = (code, island), {}
                 nights = range(first, last + 1)
                 holder = min((held_by[night] for night in nights if night in held_by), default=booking)
                 if holder == booking:
                     held_by.update(dict.fromkeys(nights, booking))
                 holders.append(holder)
-            yield batch.set_column(3, "holder", pa.array(holders, pa.int64()))
+            yield batch.select(_RANGE).append_column("holder", pa.array(holders, pa.int64()))
 
+    islands = materialize(overlap_islands(ranges))
     return (
-        ranges.select(*_RANGE, "reservation_id")
-        .repartition("property_code")
-        .sortWithinPartitions("property_code", "reservation_id")
+        islands.where("NOT is_lone")
+        .select(*_RANGE, "reservation_id", "island")
+        .repartition("property_code", "island")
+        .sortWithinPartitions("property_code", "island", "reservation_id")
         .mapInArrow(decide, "property_code string, first_day int, last_day int, holder bigint")
+        .union(islands.where("is_lone").select(*_RANGE, "reservation_id"))
     )
 
 
