@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightledger.operators.price_tests import demand_slopes
+
 # With this sensitivity rates go up exactly when the probability passes 0.5, the lower review threshold.
 ASSUMED_SENSITIVITY = 2.0
 
@@ -19,7 +21,7 @@ _MIN_SIGNIFICANCE = 3.0
 # A home's rate stays within these quantiles of what its guests have paid, relative to the posted rate. A home
 # with too few paid nights gets the fixed band.
 _PAID_QUANTILES = (0.05, 0.95)
-_MIN_PAID_NIGHTS = 30
+MIN_PAID_NIGHTS = 30
 _FIXED_BAND = (0.9, 1.1)
 
 
@@ -67,14 +69,22 @@ def estimate_sensitivity(priced_history: DataFrame, assumed: float = ASSUMED_SEN
     return Sensitivity(-(xy / xx) / (steepness / n), "measured")
 
 
-def accepted_price_bands(priced_history: DataFrame) -> DataFrame:
+def tested_sensitivity(nights: DataFrame, assumed: float = ASSUMED_SENSITIVITY) -> Sensitivity:
+    """The response to price on the nights of a price test, or the assumed one if that shows none clearly."""
+    demand = demand_slopes(nights.withColumn("is_tested", F.lit(True)), "is_tested").first()
+    if not demand or demand.std_error is None or -demand.slope <= _MIN_SIGNIFICANCE * demand.std_error:
+        return Sensitivity(assumed, "assumed")
+    return Sensitivity(-demand.slope / nights.agg(F.var_pop("occupied")).first()[0], "price_test")
+
+
+def accepted_price_bands(priced_history: DataFrame, min_paid_nights: int = MIN_PAID_NIGHTS) -> DataFrame:
     """Per home with enough paid nights, the ``lowest`` and ``highest`` usual ratio of paid to posted rate."""
     ratio = F.col("daily_rental_rate") / F.col("posted_rate")
     return (
         priced_history.where("occupied = 1 AND daily_rental_rate > 0 AND posted_rate > 0")
         .groupBy("property_code")
         .agg(F.count("*").alias("n_nights"), F.percentile_approx(ratio, _PAID_QUANTILES).alias("band"))
-        .where(F.col("n_nights") >= _MIN_PAID_NIGHTS)
+        .where(F.col("n_nights") >= min_paid_nights)
         .selectExpr("property_code", "least(band[0], 1) AS lowest", "greatest(band[1], 1) AS highest")
     )
 
@@ -89,7 +99,8 @@ def recommend_rates(days: DataFrame, bands: DataFrame, sensitivity: Sensitivity)
 
     Returns:
         The days with ``recommended_rate``, ``recommended_prob``, ``posted_rent``, ``recommended_rent`` and an
-        ``action``: raise, lower or keep; or booked or unpriced, for which nothing is recommended.
+        ``action``: raise, lower or keep; or booked or unpriced, for which nothing is recommended. ``price_band``
+        says whether the home's own ``paid`` band applied, or the ``fixed`` one.
     """
     prob, posted, factor = F.col("prob"), F.col("posted_rate"), F.col("factor")
     best = F.col("highest")
@@ -107,6 +118,7 @@ def recommend_rates(days: DataFrame, bands: DataFrame, sensitivity: Sensitivity)
     )
     return (
         days.join(bands, "property_code", "left")
+        .withColumn("price_band", F.when(F.isnull("lowest"), "fixed").otherwise("paid"))
         .fillna(dict(zip(("lowest", "highest"), _FIXED_BAND)))
         .withColumn("factor", F.when(is_open, best))
         .withColumn("recommended_prob", scaled_prob / (scaled_prob + 1 - prob))
@@ -117,6 +129,7 @@ def recommend_rates(days: DataFrame, bands: DataFrame, sensitivity: Sensitivity)
             F.when(is_open, posted * prob).alias("posted_rent"),
             (posted * factor * F.col("recommended_prob")).alias("recommended_rent"),
             action.alias("action"),
+            "price_band",
             F.lit(float(sensitivity.value)).alias("sensitivity"),
             F.lit(sensitivity.source).alias("sensitivity_source"),
         )

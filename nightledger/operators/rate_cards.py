@@ -24,6 +24,14 @@ def posted_rate(day: Column | str) -> Column:
     return F.get(F.array(*WEEKDAYS), F.dayofweek(day) - 1)
 
 
+def clip_lines(lines: DataFrame, within: DayRange) -> DataFrame:
+    """The lines that cover any of the days, with their dates cut to those as ``first_day`` and ``last_day``."""
+    earliest, latest = (F.lit(bound).cast("date") for bound in within)
+    start, end = F.col("start_date"), F.col("end_date")
+    covering = lines.where((start <= end) & (start <= latest) & (end >= earliest))
+    return covering.withColumns({"first_day": F.greatest(start, earliest), "last_day": F.least(end, latest)})
+
+
 def governing_lines(rates: DataFrame, within: DayRange, newest_first: Sequence[Column] | None = None) -> DataFrame:
     """Settle overlaps on the rate cards, month by month.
 
@@ -34,19 +42,15 @@ def governing_lines(rates: DataFrame, within: DayRange, newest_first: Sequence[C
         within: the days of interest; open-ended lines are cut to them.
         newest_first: the last tie-break; by default the highest ``row_no``.
     """
-    earliest, latest = (F.lit(bound).cast("date") for bound in within)
-    start, end = F.col("start_date"), F.col("end_date")
-    clipped = rates.where((start <= end) & (start <= latest) & (end >= earliest)).withColumns(
-        {"first_day": F.greatest(start, earliest), "last_day": F.least(end, latest)}
-    )
-    return settle_overlaps(clipped, [start.desc(), F.asc("season"), *(newest_first or [F.desc("row_no")])])
+    precedence = [F.desc("start_date"), F.asc("season"), *(newest_first or [F.desc("row_no")])]
+    return settle_overlaps(clip_lines(rates, within), precedence)
 
 
 def _monthly_lookup(rates: DataFrame, within: DayRange, *columns: str) -> DataFrame:
     return governing_lines(rates, within).select("property_code", "month_start", "won_days", *columns)
 
 
-def _attach_lines(days: DataFrame, lines: DataFrame) -> DataFrame:
+def attach_lines(days: DataFrame, lines: DataFrame) -> DataFrame:
     """Left-join governing lines to a table with one row per home and day; no row is added or lost."""
     lines = materialize(lines.withColumnRenamed("property_code", "line_code"))
     governs = (
@@ -67,13 +71,13 @@ def season_periods(rates: DataFrame, within: DayRange, newest_first: Sequence[Co
 def attach_season(days: DataFrame, rates: DataFrame, within: DayRange) -> DataFrame:
     """Add each day's ``season`` and ``min_nights``. ``within`` must hold all the days."""
     lines = _monthly_lookup(rates, within, *NO_SEASON)
-    return _attach_lines(days, lines).fillna({"min_nights": NO_SEASON["min_nights"]})
+    return attach_lines(days, lines).fillna({"min_nights": NO_SEASON["min_nights"]})
 
 
 def attach_posted_rate(days: DataFrame, rates: DataFrame, within: DayRange) -> DataFrame:
     """Add each day's ``season`` and ``posted_rate``, both null where no line governs."""
     lines = _monthly_lookup(rates, within, "season", *WEEKDAYS)
-    return _attach_lines(days, lines).withColumn("posted_rate", posted_rate("day")).drop(*WEEKDAYS)
+    return attach_lines(days, lines).withColumn("posted_rate", posted_rate("day")).drop(*WEEKDAYS)
 
 
 def price_stays(stays: DataFrame, rates: DataFrame, within: DayRange) -> DataFrame:

@@ -5,17 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger import settings
+from nightledger import folders, settings
 from nightledger.functions.dates import date_parts, in_months
 from nightledger.models import pricing
 from nightledger.operators.history import slice_days
+from nightledger.operators.price_tests import nights_under_test
 from nightledger.operators.ranges import date_spine, day_range
 from nightledger.operators.rate_cards import attach_posted_rate, card_coverage, price_stays
 from nightledger.operators.reports import model_scores
 from nightledger.operators.stays import live_stays, with_stay_range
 from nightledger.scaling import materialize, never_broadcast
 from nightledger.settings import PEAK_SEASON, PRODUCTION_MODEL, PeakSeason
-from nightledger.sources.tables import read_inputs
+from nightledger.sources.tables import input_path, read_inputs
 
 
 def _priced_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
@@ -75,12 +76,14 @@ def recommend_daily_rates(
     start: date = settings.FORECAST_START,
     peak: PeakSeason = PEAK_SEASON,
     assumed_sensitivity: float = pricing.ASSUMED_SENSITIVITY,
+    min_paid_nights: int = pricing.MIN_PAID_NIGHTS,
     model: str = PRODUCTION_MODEL,
 ) -> DataFrame:
     """Propose for each home and peak day the rate with the highest expected rent.
 
     Past peak seasons supply the response to price and each home's band of accepted prices; see
-    :mod:`nightledger.models.pricing`. Nights that are already on the books are listed but not repriced.
+    :mod:`nightledger.models.pricing`. The response comes from ``price_tests`` if there is such a table, and else
+    from the posted rates. Nights that are already on the books are listed but not repriced.
     """
     days, reservations, rates = read_inputs(spark, data_dir, "property_days", "reservations", "season_rates")
     past = slice_days(days, before=start, months=peak.months).select(
@@ -95,5 +98,9 @@ def recommend_daily_rates(
         .join(never_broadcast(booked.withColumn("is_booked", F.lit(True))), key, "left")
         .fillna({"is_booked": False})
     )
-    sensitivity = pricing.estimate_sensitivity(priced_past, assumed_sensitivity)
-    return pricing.recommend_rates(open_days, pricing.accepted_price_bands(priced_past), sensitivity)
+    if folders.exists(spark, input_path(data_dir, "price_tests")):
+        tested = nights_under_test(priced_past, *read_inputs(spark, data_dir, "price_tests"))
+        sensitivity = pricing.tested_sensitivity(tested, assumed_sensitivity)
+    else:
+        sensitivity = pricing.estimate_sensitivity(priced_past, assumed_sensitivity)
+    return pricing.recommend_rates(open_days, pricing.accepted_price_bands(priced_past, min_paid_nights), sensitivity)

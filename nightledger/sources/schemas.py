@@ -35,6 +35,8 @@ SCHEMAS = {
     "validation_scores": """
         property_code string NOT NULL, day date NOT NULL, model string NOT NULL, fold int NOT NULL,
         occupied int NOT NULL, prob double NOT NULL""",
+    # One line in the log of a price test; both dates are inclusive and a higher row_no replaces earlier lines.
+    "price_tests": "row_no bigint NOT NULL, property_code string, start_date date, end_date date, change_pct int",
     # One yearly CSV export of an office, as delivered.
     "export_files": """
         file_id bigint NOT NULL, office_id bigint NOT NULL, export_year int NOT NULL,

@@ -133,4 +133,14 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "property_days": _property_days(draw),
         "forecast_scores": forecasts + draw.choices(forecasts, k=300),
         "validation_scores": _scores(draw, date(2017, 1, 1), 200),
+        "price_tests": [
+            {
+                "row_no": FIRST_ROW_NO + row_no,
+                "property_code": _maybe(draw, draw.choice(HOMES)),
+                "start_date": _maybe(draw, _day(draw)),
+                "end_date": _maybe(draw, draw.choice([_day(draw), _day(draw), date(2099, 12, 31)])),
+                "change_pct": _maybe(draw, draw.choice([-20, 0, 10])),
+            }
+            for row_no in range(120)
+        ],
     }

@@ -32,6 +32,13 @@ def test_a_real_response_to_price_is_measured(spark):
     assert (estimate.value, estimate.source) == (pytest.approx(3.0, rel=0.1), "measured")
 
 
+@pytest.mark.parametrize(("sensitivity", "expected"), [(3.0, (3.0, "price_test")), (0.0, (2.0, "assumed"))])
+def test_a_price_test_reveals_the_response_if_there_is_one(spark, sensitivity, expected):
+    markup = F.log(F.col("posted_rate") / (100 + 10 * F.col("property_code")))
+    estimate = pricing.tested_sensitivity(market(spark, sensitivity).withColumn("change_pct", F.round(100 * markup)))
+    assert (estimate.value, estimate.source) == (pytest.approx(expected[0], rel=0.15), expected[1])
+
+
 @pytest.mark.parametrize("sensitivity", [0.0, -2.0])
 def test_without_evidence_that_higher_rates_sell_less_the_assumption_stands(spark, sensitivity):
     assert pricing.estimate_sensitivity(market(spark, sensitivity), 1.5) == pricing.Sensitivity(1.5, "assumed")
@@ -61,6 +68,7 @@ def test_every_peak_day_is_listed_and_only_open_priced_ones_are_repriced(spark,
     assert len(advice.merge(expected)) == len(advice) == len(expected)
     is_open = ~advice.is_booked & advice.posted_rate.notna()
     assert (advice.recommended_rate.notna() == is_open).all()
+    assert set(advice.price_band) == {"paid", "fixed"}
     assert set(advice[~is_open].action) == {"booked", "unpriced"}
     assert (advice[is_open].recommended_rent >= advice[is_open].posted_rent - 1e-9).all()
 

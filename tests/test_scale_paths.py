@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from nightledger import scaling
 from nightledger.cli import find_jobs
-from nightledger.operators import rows
+from nightledger.operators import double_bookings, rows
 from nightledger.operators.homes import managed_homes
 from nightledger.plans.history.build import training_rows
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.tables import read_inputs
 from nightledger.sql_statements import sql_statements
-from tests.support import assert_same_rows, physical_plan, run_sql, start_all
+from nightledger.streaming.bookings import check_against_forecast
+from tests.support import assert_same_rows, count_scans, physical_plan, recorded_plans, rows_of, run_sql, start_all
 
 JOBS = find_jobs()
 
@@ -46,6 +47,8 @@ def test_results_do_not_depend_on_broadcasts_or_single_ranges(spark, messy, as_i
         "one_hot_encode",
         "roc_curve",
         "property_options",
+        "price_sensitivity",
+        "stream_bookings_vs_forecast",
     ]
     for outcome in start_all({name: partial(check, name) for name in names}).values():
         outcome.result()
@@ -60,6 +63,42 @@ def test_a_hot_key_is_spread_over_all_tasks_of_a_lookup_join(spark, as_if_large)
     assert max(sizes) < 9000 / 4
 
 
+def test_the_forecast_check_spreads_a_home_that_has_all_the_bookings(spark, as_if_large):
+    day = "date_add(DATE '2018-06-01', int(id % 3))"
+    scores = spark.range(3).selectExpr("'Resort' AS property_code", f"{day} AS day", "0.25D AS prob")
+    states = spark.range(8000).selectExpr(
+        "id AS reservation_id", "0 AS exported_at", "'Resort' AS property_code", f"{day} first_day", f"{day} last_day"
+    )
+    checks = check_against_forecast(states, scores, unlikely_up_to=0.5)
+    sizes = [size for _, size in checks.groupBy(F.spark_partition_id()).agg(F.sum("n_unlikely_nights")).collect()]
+    assert sum(sizes) == 8000
+    assert max(sizes) < 8000 / 4
+
+
+def test_a_timeline_is_cut_into_islands_and_lone_ranges_are_told_apart(spark):
+    ranges = spark.sql("VALUES (1, 9), (2, 3), (9, 10), (11, 12), (20, 21), (21, 21)").toDF("first_day", "last_day")
+    islands = double_bookings.overlap_islands(ranges.withColumn("property_code", F.lit("Hut")))
+    expected = [(1, 1, False), (2, 1, False), (9, 1, False), (11, 2, True), (20, 3, False), (21, 3, False)]
+    assert rows_of(islands, "first_day", "island", "is_lone") == expected
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "n_scans"),
+    [
+        ("load_yearly_exports", "content", 1),
+        ("ingest_audit", "content", 1),
+        ("build_nights", "content", 1),
+        ("scrape_listings", "html", 1),
+        ("rate_card_changes", "html", 1),
+        ("extract_amenities", "html", 2),
+    ],
+)
+def test_raw_input_is_scanned_once_per_kind(spark, sample, as_if_large, name, column, n_scans):
+    with recorded_plans(spark) as plans:
+        plans.append(physical_plan(JOBS[name](spark, sample)))
+    assert count_scans(plans, column) == n_scans
+
+
 def test_running_totals_over_many_ranges_equal_a_plain_window(spark, as_if_large):
     values = spark.range(5000).selectExpr("id", "least(id % 7, 2) AS team", "id % 5 AS points")
     team = Window.partitionBy("team")
