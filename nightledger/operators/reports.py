@@ -14,9 +14,11 @@ from nightledger import settings
 from nightledger.functions.scores import pearson
 from nightledger.operators.baselines import align_by_slot, first_n_days, history_years, slot_means
 from nightledger.operators.history import day_spans, slice_days
-from nightledger.operators.rows import running_totals
+from nightledger.operators.rows import running_totals, union_all
 from nightledger.settings import PeakSeason
 
+CHARTS = ("year", "peak")
+
 _HOME = "property_code"
 
 
@@ -104,6 +106,36 @@ def baseline_vs_forecast(history: DataFrame, scores: DataFrame, as_of: date) ->
     return choices.dropna(subset="occupied").withColumnRenamed("prob", "prob_1")
 
 
+def chart_season(chart: str, peak: PeakSeason) -> PeakSeason | None:
+    """The season that a chart is cut to; None for the whole year."""
+    if chart not in CHARTS:
+        raise ValueError(f"The period of a chart must be year or peak, not {chart!r}")
+    return peak if chart == "peak" else None
+
+
+def menu_charts(
+    history: DataFrame,
+    scores: DataFrame,
+    as_of: date,
+    peak: PeakSeason,
+    choices: Sequence[str | None] = (),
+    charts: Sequence[str] = CHARTS,
+) -> DataFrame:
+    """The ``charts`` of the menu's ``choices``: codes of eligible homes and None for the portfolio, by default all."""
+    homes = eligible_properties(history, as_of)
+    if choices:
+        homes = homes.where(F.col(_HOME).isin([code for code in choices if code is not None]))
+
+    def draw(chart: str) -> DataFrame:
+        season = chart_season(chart, peak)
+        portfolio = portfolio_report(history, scores, season).where(F.lit(not choices or None in choices))
+        series = _as_choices(portfolio, property_report(history, scores, peak=season).join(homes, _HOME), *shown)
+        return series.select("is_portfolio", "choice", F.lit(chart).alias("chart"), "day", *shown)
+
+    shown = ("occupied", "prob", "num_years")
+    return union_all(map(draw, charts))
+
+
 def compare_models(history: DataFrame, forecasts: DataFrame, models: Sequence[str]) -> DataFrame:
     """The baseline and one column per model on one date axis, for each home and for the portfolio."""
     start = horizon_start(forecasts)

@@ -1,4 +1,7 @@
-"""The data behind the dashboard: its menu, its forecast charts and the comparison of models."""
+"""The data behind the dashboard: its menu, its forecast charts and the comparison of models.
+
+The forecast is the ``forecast_scores`` table or, if ``scores_dir`` is given, the ``scores`` that a forecast job stored.
+"""
 
 from datetime import date
 
@@ -6,25 +9,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.operators import reports
 from nightledger.operators.history import slice_days
-from nightledger.settings import FORECAST_START, MODEL_NAMES, PEAK_SEASON, PORTFOLIO_LABEL, PRODUCTION_MODEL, PeakSeason
-from nightledger.sources.tables import read_input, read_inputs
+from nightledger.settings import FORECAST_START, MODEL_NAMES, PEAK_SEASON, PRODUCTION_MODEL, PeakSeason
+from nightledger.sources.tables import read_input, read_stored
+
 
+def _forecasts(spark: SparkSession, data_dir: str, scores_dir: str | None) -> DataFrame:
+    return read_stored(spark, scores_dir) if scores_dir else read_input(spark, data_dir, "forecast_scores")
 
-def _history_and_scores(spark: SparkSession, data_dir: str, model: str) -> tuple[DataFrame, DataFrame]:
-    history, forecasts = read_inputs(spark, data_dir, "property_days", "forecast_scores")
-    return history, reports.model_scores(forecasts, model)
+
+def _history_and_scores(
+    spark: SparkSession, data_dir: str, model: str, scores_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    scores = reports.model_scores(_forecasts(spark, data_dir, scores_dir), model)
+    return read_input(spark, data_dir, "property_days"), scores
 
 
 def property_year_report(
-    spark: SparkSession, data_dir: str, *, property_code: str | None = None, model: str = PRODUCTION_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    property_code: str | None = None,
+    model: str = PRODUCTION_MODEL,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Set the forecast of every home, or of one, beside its occupancy on the same retail day of earlier years."""
-    return reports.property_report(*_history_and_scores(spark, data_dir, model), property_code)
+    return reports.property_report(*_history_and_scores(spark, data_dir, model, scores_dir), property_code)
 
 
-def portfolio_year_report(spark: SparkSession, data_dir: str, *, model: str = PRODUCTION_MODEL) -> DataFrame:
+def portfolio_year_report(
+    spark: SparkSession, data_dir: str, *, model: str = PRODUCTION_MODEL, scores_dir: str | None = None
+) -> DataFrame:
     """Set the portfolio's mean forecast beside its pooled occupancy on the same retail day of earlier years."""
-    return reports.portfolio_report(*_history_and_scores(spark, data_dir, model))
+    return reports.portfolio_report(*_history_and_scores(spark, data_dir, model, scores_dir))
 
 
 def property_peak_report(
@@ -34,33 +50,38 @@ def property_peak_report(
     property_code: str | None = None,
     peak: PeakSeason = PEAK_SEASON,
     model: str = PRODUCTION_MODEL,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Set the peak-season forecast of every home, or of one, beside its scaled occupancy in the base year."""
-    return reports.property_report(*_history_and_scores(spark, data_dir, model), property_code, peak)
+    return reports.property_report(*_history_and_scores(spark, data_dir, model, scores_dir), property_code, peak)
 
 
 def portfolio_peak_report(
-    spark: SparkSession, data_dir: str, *, peak: PeakSeason = PEAK_SEASON, model: str = PRODUCTION_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    peak: PeakSeason = PEAK_SEASON,
+    model: str = PRODUCTION_MODEL,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Set the portfolio's peak-season forecast beside its scaled occupancy in the base year."""
-    return reports.portfolio_report(*_history_and_scores(spark, data_dir, model), peak)
+    return reports.portfolio_report(*_history_and_scores(spark, data_dir, model, scores_dir), peak)
 
 
 def occupancy_report(
     spark: SparkSession,
     data_dir: str,
     *,
-    choice: str = PORTFOLIO_LABEL,
+    choice: str | None = None,
     period: str = "year",
     peak: PeakSeason = PEAK_SEASON,
     model: str = PRODUCTION_MODEL,
+    scores_dir: str | None = None,
 ) -> DataFrame:
-    """Answer one request of the dashboard: the chart of a menu ``choice`` for the ``year`` or the ``peak`` season."""
-    if period not in ("year", "peak"):
-        raise ValueError(f"period must be year or peak, not {period!r}")
-    history, scores = _history_and_scores(spark, data_dir, model)
-    season = peak if period == "peak" else None
-    if choice == PORTFOLIO_LABEL:
+    """Answer one request of the dashboard: the ``year`` or ``peak`` chart of a home, or of the portfolio for None."""
+    season = reports.chart_season(period, peak)
+    history, scores = _history_and_scores(spark, data_dir, model, scores_dir)
+    if choice is None:
         return reports.portfolio_report(history, scores, season)
     return reports.property_report(history, scores, choice, season).drop("property_code")
 
@@ -71,26 +92,42 @@ def property_options(spark: SparkSession, data_dir: str, *, as_of: date = FORECA
 
 
 def dashboard_series(
-    spark: SparkSession, data_dir: str, *, as_of: date = FORECAST_START, model: str = PRODUCTION_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = FORECAST_START,
+    model: str = PRODUCTION_MODEL,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Prepare, for every choice on the menu, the days that have both a baseline and a forecast."""
-    return reports.baseline_vs_forecast(*_history_and_scores(spark, data_dir, model), as_of)
+    return reports.baseline_vs_forecast(*_history_and_scores(spark, data_dir, model, scores_dir), as_of)
 
 
 def top_peak_properties(
-    spark: SparkSession, data_dir: str, *, k: int = 10, peak: PeakSeason = PEAK_SEASON, model: str = PRODUCTION_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = 10,
+    peak: PeakSeason = PEAK_SEASON,
+    model: str = PRODUCTION_MODEL,
+    scores_dir: str | None = None,
 ) -> DataFrame:
     """Rank the ``k`` homes with the highest mean forecast over the peak season."""
-    scores = reports.model_scores(read_input(spark, data_dir, "forecast_scores"), model)
+    scores = reports.model_scores(_forecasts(spark, data_dir, scores_dir), model)
     return reports.top_properties(slice_days(scores, months=peak.months), k)
 
 
-def model_comparison(spark: SparkSession, data_dir: str, *, models: tuple[str, ...] = MODEL_NAMES) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, *, models: tuple[str, ...] = MODEL_NAMES, scores_dir: str | None = None
+) -> DataFrame:
     """Put the models' forecasts and the baseline on one date axis, for each home and for the portfolio."""
-    return reports.compare_models(*read_inputs(spark, data_dir, "property_days", "forecast_scores"), models)
+    history = read_input(spark, data_dir, "property_days")
+    return reports.compare_models(history, _forecasts(spark, data_dir, scores_dir), models)
 
 
-def model_correlation(spark: SparkSession, data_dir: str, *, models: tuple[str, ...] = MODEL_NAMES) -> DataFrame:
+def model_correlation(
+    spark: SparkSession, data_dir: str, *, models: tuple[str, ...] = MODEL_NAMES, scores_dir: str | None = None
+) -> DataFrame:
     """Measure how closely each model's forecast follows the baseline, for each home and for the portfolio."""
-    comparison = model_comparison(spark, data_dir, models=models)
+    comparison = model_comparison(spark, data_dir, models=models, scores_dir=scores_dir)
     return reports.baseline_correlation(comparison, models, "is_portfolio", "choice")

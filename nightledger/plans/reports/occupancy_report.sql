@@ -1,2 +1,2 @@
--- The dashboard opens on the portfolio's full year.
+-- The request with which the dashboard opens: the portfolio's full year.
 SELECT * FROM {{portfolio_year_report}}
