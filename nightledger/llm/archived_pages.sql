@@ -2,8 +2,8 @@
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ), matched AS (
-    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
-    FROM payloads
+    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER equal, page_id), NULL) AS refers_to
+    FROM payloads WINDOW equal AS (PARTITION BY payload_digest)
 )
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM matched

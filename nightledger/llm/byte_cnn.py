@@ -15,6 +15,7 @@ _EMBEDDING_SIZE = 8
 # So few windows that their activations stay in the processor's cache.
 _WINDOWS_AT_ONCE = 48
 _BATCH_WINDOWS = 96
+_SHORTEST_BYTES = 12
 _LEARNING_RATE = 0.02
 _ADAM_DECAYS = (0.9, 0.99)
 _SPACE = 0x20
@@ -55,7 +56,10 @@ class ByteNetwork:
     def train(
         cls, windows: np.ndarray, weights: np.ndarray, labels: np.ndarray, widths: Sequence[int], steps: int, seed: int
     ) -> Self:
-        """Fit one filter per entry of ``widths`` by Adam, on batches drawn in proportion to ``weights``."""
+        """Fit one filter per entry of ``widths`` by Adam, on batches drawn in proportion to ``weights``.
+
+        Many windows are cut short at random, so that the network also learns to judge a few words.
+        """
         random, n_classes = np.random.default_rng(seed), labels.max() + 1
         is_used = np.arange(max(widths) * _EMBEDDING_SIZE)[:, None] < np.multiply(widths, _EMBEDDING_SIZE)
         start = (
@@ -69,7 +73,9 @@ class ByteNetwork:
         network, moments = cls(*parameters), [np.zeros((2, *values.shape), np.float32) for values in parameters]
         batches = random.choice(len(windows), (steps, _BATCH_WINDOWS), p=weights / weights.sum())
         for step, batch in enumerate(batches, 1):
-            gradients = astuple(network.gradients(windows[batch], labels[batch]))
+            lengths = np.exp(random.uniform(np.log(_SHORTEST_BYTES), np.log(4 * WINDOW_BYTES), (len(batch), 1)))
+            shortened = np.where(np.arange(WINDOW_BYTES) < lengths, windows[batch], _SPACE)
+            gradients = astuple(network.gradients(shortened, labels[batch]))
             for values, gradient, moment in zip(parameters, gradients, moments):
                 for order, decay in enumerate(_ADAM_DECAYS):
                     moment[order] += (1 - decay) * (gradient ** (order + 1) - moment[order])

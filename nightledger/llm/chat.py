@@ -17,6 +17,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightledger.scaling import never_broadcast
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TURNS_PER_PART = 256
@@ -67,7 +69,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
     deltas = events.where("event.is_delta").select(F.col("message").alias("streamed"), "event").distinct()
     is_live = F.col("reset").isNull() | (F.col("event") > F.col("reset"))
-    joined = states.join(deltas.hint("merge"), (F.col("message") == F.col("streamed")) & is_live, "left")
+    joined = states.join(never_broadcast(deltas), (F.col("message") == F.col("streamed")) & is_live, "left")
     folded = joined.where(~F.col("reset.kind").eqNullSafe("delete")).groupBy("message").agg(
         F.coalesce(F.first("role"), F.lit("")).alias("role"),
         F.concat_ws("", F.first("reset.text"), F.sort_array(F.collect_list("event"))["text"]).alias("text"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.scaling import join_lookup, materialize
+from nightledger.scaling import join_lookup, materialize, never_broadcast
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -39,5 +39,5 @@ def with_components(nodes: DataFrame, id_column: str, links: DataFrame) -> DataF
     edges = materialize(edges.distinct())
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    labelled = nodes.join(edges.toDF(id_column, "component_id").hint("merge"), id_column, "left")
+    labelled = nodes.join(never_broadcast(edges.toDF(id_column, "component_id")), id_column, "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", id_column))

@@ -61,7 +61,9 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     return map_slices(spread(pages, "page"), _outline, from_arrow_schema(_OUTLINES), sized_by="html")
 
 
-def deduce_templates(outlines: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def deduce_templates(
+    outlines: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE
+) -> DataFrame:
     """Per ``host``, the ``members`` of its large, frequent and ordered classes.
 
     An occurrence vector is never built: a sum of hashes stands for it, which every task adds up for its own pages,
@@ -76,7 +78,8 @@ def deduce_templates(outlines: DataFrame, least_pages: int = LEAST_PAGES, least_
         *(F.avg(name).alias(name) for name in ("count", "n_chars", "n_link_chars")),
     )
     hosts = hosted.groupBy("host").agg(F.count("*").alias("n_pages"))
-    tokens = join_lookup(materialize(tokens.where(F.col("support") >= least_pages)), hosts, ["host"], "inner", ["token"])
+    tokens = materialize(tokens.where(F.col("support") >= least_pages))
+    tokens = join_lookup(tokens, hosts, ["host"], "inner", salt_by=["token"])
     with Scratch(outlines.sparkSession) as scratch:
         frequent = scratch.table(tokens.where(F.col("support") >= F.col("n_pages") * least_share))
         classes = broadcast_if_small(frequent.select("host", "token", "class_id"), frequent.count())

@@ -113,7 +113,8 @@ def _describe(tag: str, attributes: tuple[tuple[str, str | None], ...]) -> tuple
         kind = Kind.HEADLINE if tag == "h1" else Kind.PROSE if tag in _PROSE else Kind.ITEM
     is_hidden = value("hidden") is not None or bool(_HIDING_STYLE.search(value("style", "")))
     is_inline_furniture = tag not in _BLOCKS and kind >= Kind.SUSPECT
-    label = re.sub(r"\d+", "", classes[0] if classes else value("id", ""))
+    # Numbers in names such as post-123 tell pages or records apart, not places in a template.
+    label = re.sub(r"[-_]\d+", "", classes[0]) if classes else re.sub(r"\d+", "", value("id", ""))
     return f"<{tag} {label} {kind}", kind, tag in _UNSEEN or is_hidden or is_inline_furniture
 
 

@@ -10,6 +10,7 @@ from nightledger.llm.page_outline import ROOT, Kind, Outline, Token
 _MENU_LINK_SHARE = 0.8
 # What lies between the headline and the body belongs to the article if they meet within so many levels.
 _HEADLINE_LEVELS = 2
+_DECLARED_BODIES = (Kind.ARTICLE, Kind.MAIN)
 
 
 class Member(NamedTuple):
@@ -31,6 +32,10 @@ def _lineage(tokens: Mapping[int, Token | Member], token: int) -> Iterator[int]:
         token = None if token == ROOT else tokens[token].parent
 
 
+def _is_links(token: Token | Member) -> bool:
+    return token.n_link_chars > _MENU_LINK_SHARE * token.n_chars
+
+
 class Template:
     """The classes of a host that nest: all their tokens lie in elements of classes that nest, up to the root.
 
@@ -68,7 +73,7 @@ class _Slots:
             self._fixed_chars[page.tokens[token].parent] += self._usual[token].n_chars
 
     def article(self) -> list[str]:
-        blocks = [(token, text) for token, text in self._blocks if self._holds_prose(self._tokens[token].parent)]
+        blocks = [(token, text) for token, text in self._blocks if self._is_prose(self._tokens[token])]
         if not blocks:
             return []
         slots = {self._tokens[token].parent for token, _ in blocks}
@@ -101,17 +106,17 @@ class _Slots:
                 (roles if token.kind == Kind.HEADLINE else in_header).add(role)
             elif token.parent in roles and (token.kind != Kind.HEADER or wraps_page):
                 roles.add(role)
-                if token.parent in in_article or token.kind in (Kind.ARTICLE, Kind.MAIN):
+                if token.parent in in_article or token.kind in _DECLARED_BODIES:
                     in_article.add(role)
         return roles
 
-    def _holds_prose(self, role: int) -> bool:
-        usual = self._usual[role]
-        is_menu = usual.kind >= Kind.ITEM and usual.n_link_chars > _MENU_LINK_SHARE * usual.n_chars
-        return role in self._roles and not is_menu
+    def _is_prose(self, text: Token) -> bool:
+        slot = self._usual[text.parent]
+        is_menu = slot.kind >= Kind.ITEM and _is_links(slot) or slot.kind >= Kind.GROUP and _is_links(text)
+        return text.parent in self._roles and not is_menu
 
     def _body(self, weights: Mapping[int, float]) -> int:
-        """The article, or else the single element, whose slots hold the most varying text outside of records."""
+        """The element whose slots hold the most varying text outside of records, or the declared body around it."""
         holders, in_record = {ROOT: ROOT}, set()
         for token in list(self._tokens.values())[1:]:
             outer = holders[token.parent]
@@ -125,7 +130,9 @@ class _Slots:
             totals[holders[slot]] += 0 if slot in in_record else weight + 1
         heaviest = max(totals.values())
         articles = [role for role in totals if self._tokens[role].kind == Kind.ARTICLE and 4 * totals[role] >= heaviest]
-        return max(articles or totals, key=totals.get)
+        body = max(articles or totals, key=totals.get)
+        declared = (role for role in _lineage(self._tokens, body) if self._tokens[role].kind in _DECLARED_BODIES)
+        return next(declared, body)
 
     def _inside(self, element: int, records: Collection[int] = ()) -> set[int]:
         """The roles below an element, without the records and without articles within the article."""

@@ -113,5 +113,6 @@ class Vocabulary:
             holds[undecided[breaks]] = False
             goes_on = ~breaks & (np.minimum(before["next_rank"], after["next_rank"]) < _NEVER)
             left_is_next = before["next_rank"] <= after["next_rank"]
-            left, right, undecided = (left + left_is_next)[goes_on], (right + ~left_is_next)[goes_on], undecided[goes_on]
+            left, right = (left + left_is_next)[goes_on], (right + ~left_is_next)[goes_on]
+            undecided = undecided[goes_on]
         return holds

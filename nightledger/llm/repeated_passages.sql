@@ -4,7 +4,8 @@ WITH texts AS (
 ), places AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM texts
 ), windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
     FROM places
 ), judged AS (
     SELECT *, place + 12 <= n_words AND min(doc_id) OVER (PARTITION BY run) < doc_id AS repeats FROM windows

@@ -98,7 +98,7 @@ def _spell(sources: pa.RecordBatch) -> pa.RecordBatch:
 def _with_digests(paths: DataFrame, docs: DataFrame) -> DataFrame:
     span = F.struct(F.col("source_position").alias("position"), "n_words")
     by_source = paths.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_list(span).alias("spans"))
-    sources = docs.join(by_source.hint("shuffle_hash"), "doc_id")
+    sources = docs.join(never_broadcast(by_source), "doc_id")
     return map_slices(sources, _spell, "source_id long, source_position int, n_words int, digest long")
 
 

@@ -37,6 +37,7 @@ UNREADABLE = "unreadable"
 
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _MOST_TASKS = 1 << 17
+_ROWS_AT_ONCE = 64
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -48,6 +49,8 @@ _RECORDS = pa.schema(
     }
 )
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def _record_id(page_id: int, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}').urn}>"
@@ -71,9 +74,15 @@ def _page_record(page: dict, date: str, compressed: bool) -> bytes:
     return serialize(fields, _HTTP_HEADER % len(payload) + (b"" if is_revisit else payload), compressed)
 
 
-def _write_file(folder: str, date: str, compressed: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _each_row(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+
+
+def _write_file(folder: str, date: str, compressed: bool, batches: Batches) -> Batches:
     """Write a partition under a hidden name and then rename it, so a lost attempt leaves no half of a file."""
-    pages = (page for batch in batches for row in range(0, len(batch), 64) for page in batch[row : row + 64].to_pylist())
+    pages = _each_row(batches)
     if not (first_page := next(pages, None)):
         return
     task, (file_system, path) = TaskContext.get(), file_system_of(folder)
@@ -121,9 +130,9 @@ def write_archives(
     return written(pages.mapInArrow(write, "path string, n_bytes long"))
 
 
-def _find_candidates(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_candidates(splits: Batches) -> Batches:
     """Each candidate with its successor, and the ``exit`` at which its chain leaves the split's candidates."""
-    for split in (split for batch in splits for split in batch.to_pylist()):
+    for split in _each_row(splits):
         with Split(split["path"], split["start"], split["end"]) as content:
             # The start of a file is always a node, so that a file which begins with no record gets reported.
             links = ({0: content.file_size} if split["start"] == 0 else {}) | dict(content.candidates())
@@ -151,9 +160,9 @@ def _entries(candidates: DataFrame, most_splits: int) -> DataFrame:
     return materialize(hops.where("reached").select(*key, "reached"))
 
 
-def _read_chains(splits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_chains(splits: Batches) -> Batches:
     """Read the candidates that the chain reaches in each split, and report it if the chain then breaks off."""
-    for split in (split for batch in splits for split in batch.to_pylist()):
+    for split in _each_row(splits):
         offset, successors, found = split["entry"], dict(split["links"]), []
         with Split(split["path"], split["start"], split["end"]) as content:
             while (parsed := content.record_at(offset)) and offset in successors:

@@ -62,12 +62,14 @@ def text_function(spark: SparkSession, work: Callable[..., pa.Array], result_typ
 
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def written(rows: DataFrame, path: str | None = None) -> DataFrame:

@@ -50,7 +50,7 @@ def test_containment_follows_the_shared_length_wherever_it_lies():
 
 def test_equal_texts_have_equal_fingerprints_and_others_do_not(spark):
     docs = Chunker().with_fingerprints(documents(spark, [(None, text) for text in ODD_TEXTS * 2]))
-    found = rows_of(docs.withColumn("own", containment(spark, "fingerprint", "fingerprint")), "text", "fingerprint", "own")
+    found = rows_of(docs.select("text", "fingerprint", containment(spark, "fingerprint", "fingerprint")))
     assert found[::2] == found[1::2] and {row[2] for row in found} == {1}
     assert len({row[1] for row in found}) == len({text or "" for text in ODD_TEXTS})
     assert Chunker().with_fingerprints(documents(spark, [])).collect() == []

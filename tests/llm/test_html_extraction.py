@@ -35,7 +35,8 @@ def test_articles_are_freed_from_templates_but_keep_the_lines_that_they_share(sp
             noise, *blocks = (" ".join(prose(draw, n_words)) for n_words in (25, 4, 30, 30))
             blocks[2] = "A line that every other article has." if number % 2 else blocks[2]
             blocks = [copied] * 3 if host == "copies" else blocks
-            rows.append((len(rows), f"https://{host}.example/{number}", layout.format(*blocks, noise=noise, welcome=welcome)))
+            html = layout.format(*blocks, noise=noise, welcome=welcome)
+            rows.append((len(rows), f"https://{host}.example/{number}", html))
             expected.append("\n".join(blocks))
     found = rows_of(extract_main_text(table(spark, SCHEMA, rows)))
     assert found == [(page_id, url, text, len(text)) for (page_id, url, _), text in zip(rows, expected)]
@@ -53,7 +54,8 @@ def test_tokens_that_change_their_order_form_no_class(spark):
     layouts = {"steady": ["<p>One<p>Two"] * 6, "restless": ["<p>One<p>Two", "<p>Two<p>One"] * 3}
     rows = [(n, f"//{host}/", html) for host, pages in layouts.items() for n, html in enumerate(pages)]
     hosts = deduce_templates(outline_pages(table(spark, SCHEMA, rows))).collect()
-    kinds = [sorted(member.kind for member in Template(starmap(Member, host.members)).members.values()) for host in hosts]
+    templates = [Template(starmap(Member, host.members)) for host in hosts]
+    kinds = [sorted(member.kind for member in template.members.values()) for template in templates]
     assert sorted(kinds) == [[], [Kind.TEXT, Kind.TEXT, Kind.PROSE, Kind.GROUP]]
 
 

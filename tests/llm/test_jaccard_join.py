@@ -37,7 +37,8 @@ def hard_corpus(draw):
 def test_groups_equal_those_of_all_pairs(spark, join):
     texts = hard_corpus(random.Random(7))
     sets = {doc_id: shingle_set(text, join.shingle_words) for doc_id, text in texts.items()}
-    links = [pair for pair in combinations(sets, 2) if similarity(*map(sets.get, pair)) >= Fraction(str(join.threshold))]
+    threshold = Fraction(str(join.threshold))
+    links = [pair for pair in combinations(sets, 2) if similarity(*map(sets.get, pair)) >= threshold]
     expected = [(doc_id, len(sets[doc_id]), first) for doc_id, first in smallest_reachable(sets, links).items()]
     assert rows_of(join.groups(documents(spark, texts.items()))) == expected
 

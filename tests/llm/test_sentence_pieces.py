@@ -47,7 +47,8 @@ def test_documents_glued_pieces_and_endless_words_get_the_ids_of_the_library():
     draw = random.Random(0)
     texts = [row["text"] for row in input_rows(sample_dir("sf0.001"), "documents")]
     texts += ["".join(library().id_to_piece(draw.choices(range(259, 32_000), k=50))) for _ in range(600)]
-    assert_encodes_like_the_library([*texts, "a" * 20_001, " " * 3001, "".join(draw.choices("acgt", k=9000)), "<s></s>"])
+    texts += ["a" * 20_001, " " * 3001, "".join(draw.choices("acgt", k=9000)), "<s></s>"]
+    assert_encodes_like_the_library(texts)
 
 
 def test_faulty_ids_decode_to_stand_ins():

@@ -21,7 +21,8 @@ def record(block, kind="resource"):
 @pytest.mark.parametrize("compressed", [False, True])
 def test_pages_come_back_with_copies_as_revisits(spark, tmp_path, compressed):
     decoy = record(b"decoy", "response").decode() * 3
-    texts = {9: "é" * 50, 4: "é" * 50, 7: "é" * 50, 1: "a" * 99, 2: "a" * 99, 3: None, 5: "", 6: decoy, 8: "z" * 300_000}
+    texts = {9: "é" * 50, 4: "é" * 50, 7: "é" * 50, 1: "a" * 99, 2: "a" * 99}
+    texts |= {3: None, 5: "", 6: decoy, 8: "z" * 300_000}
     rows = [(page_id, "http://example.com/a b\r\n\r\nWARC/1.1", html) for page_id, html in texts.items()]
     folder = f"{tmp_path}/an archive"
     warc.write_archives(table(spark, SCHEMA, [*rows, (3, None, None), (None, "", "lost")]), folder, compressed)
