@@ -7,9 +7,9 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -25,13 +25,8 @@ def _is_job(function: Callable) -> bool:
     return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that needs only ``(spark, data_dir)``, by name."""
-    modules = (
-        importlib.import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    )
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function of the modules that needs only ``(spark, data_dir)``, by name."""
     return {
         name: function
         for module in modules
@@ -40,6 +35,15 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
+def find_jobs() -> dict[str, Job]:
+    """The batch and streaming jobs by name."""
+    return jobs_in(
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
@@ -86,9 +90,9 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the job named in the arguments."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parsed = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("nightledger").setLevel(logging.INFO)

@@ -28,7 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _warehouse_subfolder(spark))
+            folder = configured or _warehouse_subfolder(spark)
+            context.setCheckpointDir(folder)
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

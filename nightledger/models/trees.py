@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightledger.functions.arrays import mix
 from nightledger.models.encoding import Encoder, Examples
@@ -72,12 +73,13 @@ def _as_arrow(splits: np.ndarray) -> pa.RecordBatch:
 
 
 def _as_splits(table: pa.Table) -> np.ndarray:
-    return np.asarray(np.rec.fromarrays([table.sort_by("key")[name].to_numpy() for name in SPLIT.names], SPLIT))
+    columns = table.sort_by("key").select(SPLIT.names).columns
+    return np.asarray(np.rec.fromarrays([column.to_numpy() for column in columns], SPLIT))
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Fitted trees, as their splits in the order of their keys. Boosted scores add up to log-odds, others to a share."""
+    """Fitted trees, as their splits sorted by key. Boosted trees add up to log-odds; others are averaged."""
 
     splits: np.ndarray
     is_boosted: bool
@@ -149,7 +151,7 @@ class _Deepening:
     def run(self, rows: DataFrame) -> np.ndarray:
         """The new splits."""
         summaries = rows.mapInArrow(self._summarise, "part int, summaries binary")
-        schema = "key long, slot long, position long, threshold double, left_step double, right_step double, gain double"
+        schema = from_arrow_schema(_as_arrow(_NO_SPLITS).schema)
         return _as_splits(summaries.repartitionById(self.n_parts, "part").mapInArrow(self._choose, schema).toArrow())
 
     def _is_drawn_below(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -228,17 +230,17 @@ class Nursery:
         base_rates = np.clip([rate for _, rate in sorted(totals)], 1e-9, 1 - 1e-9)
         log_odds = np.log(base_rates / (1 - base_rates))
         rows = self._rows.withColumn("score", F.get(F.lit(log_odds), F.col("fit").cast("int")))
-        rounds, unstored = [], []
+        stages, unstored = [], []
         for number in range(n_trees):
             if len(unstored) == _TREES_PER_CHECKPOINT:
                 rows, unstored = materialize(rows.mapInArrow(partial(_with_scores, unstored), rows.schema)), []
             trees = self._grow(rows, partial(_log_loss, unstored), np.array([(seed << NODE_BITS) + number]), max_depth)
             for side in ("left_step", "right_step"):
                 trees[side] *= learning_rate
-            rounds.append(trees)
+            stages.append(trees)
             unstored.append(trees)
-        rounds[0]["right_step"][rounds[0]["key"] & NODE_MASK == 0] += log_odds
-        splits, numbers = np.concatenate(rounds), np.repeat(np.arange(n_trees), list(map(len, rounds)))
+        stages[0]["right_step"][stages[0]["key"] & NODE_MASK == 0] += log_odds
+        splits, numbers = np.concatenate(stages), np.repeat(np.arange(n_trees), list(map(len, stages)))
         return self._ensembles(splits, splits["key"] >> NODE_BITS, numbers, is_boosted=True)
 
     def _grow(self, rows: DataFrame, gradients: Gradients, seeds: np.ndarray, max_depth: int) -> np.ndarray:
@@ -247,11 +249,14 @@ class Nursery:
         job = _Deepening(draws, gradients, len(seeds), self._n_slots, self._n_parts, _NO_SPLITS)
         for depth in range(0, max_depth, LEVELS_PER_JOB):
             n_levels, n_parts = min(LEVELS_PER_JOB, max_depth - depth), min(self._n_parts, len(draws.seeds) << depth)
-            splits = np.concatenate([job.splits, replace(job, depth=depth, n_levels=n_levels, n_parts=n_parts).run(rows)])
+            job = replace(job, depth=depth, n_levels=n_levels, n_parts=n_parts)
+            splits = np.concatenate([job.splits, job.run(rows)])
             job = replace(job, splits=splits[np.argsort(splits["key"])])
         return job.splits
 
-    def _ensembles(self, splits: np.ndarray, fits: np.ndarray, trees: np.ndarray, is_boosted: bool) -> list[TreeEnsemble]:
+    def _ensembles(
+        self, splits: np.ndarray, fits: np.ndarray, trees: np.ndarray, is_boosted: bool
+    ) -> list[TreeEnsemble]:
         splits["key"] = trees << NODE_BITS | splits["key"] & NODE_MASK
         return [TreeEnsemble(splits[fits == fit], is_boosted) for fit in range(len(self._widths))]
 
@@ -260,17 +265,17 @@ def _occupancy(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return batch[LABEL].to_numpy(), batch[WEIGHT].to_numpy()
 
 
-def _scores(rounds: Sequence[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
+def _scores(stages: Sequence[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
     fits, vectors = batch["fit"].to_numpy(), _vectors(batch)
-    return sum((_tree_scores(trees, fits, vectors) for trees in rounds), batch["score"].to_numpy())
+    return sum((_tree_scores(trees, fits, vectors) for trees in stages), batch["score"].to_numpy())
 
 
-def _with_scores(rounds: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_scores(stages: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        yield batch.drop_columns("score").append_column("score", pa.array(_scores(rounds, batch)))
+        yield batch.drop_columns("score").append_column("score", pa.array(_scores(stages, batch)))
 
 
-def _log_loss(rounds: Sequence[np.ndarray], batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _log_loss(stages: Sequence[np.ndarray], batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     n_occupied, n_days = _occupancy(batch)
-    chance = _sigmoid(_scores(rounds, batch))
+    chance = _sigmoid(_scores(stages, batch))
     return n_occupied - n_days * chance, n_days * chance * (1 - chance)

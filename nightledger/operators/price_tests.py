@@ -26,11 +26,15 @@ def demand_slopes(nights: DataFrame, *groups: str) -> DataFrame:
     ``std_error`` is clustered by home. The slope needs one home with different changes and the error two; otherwise
     they are null. Nights are reduced to a few integer sums per home before anything else.
     """
-    change, n_nights = F.col("change_pct").cast("long"), F.count("*")
+    change = F.col("change_pct").cast("long")
+
+    def centred_products(other: Column) -> Column:
+        return (F.count("*") * F.sum(change * other) - F.sum(change) * F.sum(other)) / F.count("*")
+
     homes = nights.groupBy(F.struct(*groups).alias("group"), "property_code").agg(
-        n_nights.alias("n_nights"),
-        ((n_nights * F.sum(change * change) - F.sum(change) * F.sum(change)) / n_nights / 100**2).alias("xx"),
-        ((n_nights * F.sum(change * F.col("occupied")) - F.sum(change) * F.sum("occupied")) / n_nights / 100).alias("xy"),
+        F.count("*").alias("n_nights"),
+        (centred_products(change) / 100**2).alias("xx"),
+        (centred_products(F.col("occupied")) / 100).alias("xy"),
     )
     homes = materialize(homes)
     slopes = homes.groupBy("group").agg(F.try_divide(F.sum("xy"), F.sum("xx")).alias("slope"))

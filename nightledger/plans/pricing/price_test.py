@@ -57,4 +57,5 @@ def rate_policy_backtest(
         "threshold": F.when(F.col("prob") > raise_above, raise_by).otherwise(0),
         "demand_model": best_change(F.col("prob"), slope),
     }
-    return replay_policies(attach_posted_rate(scored, rates, (year_start, next_year)).where("posted_rate > 0"), policies)
+    priced = attach_posted_rate(scored, rates, (year_start, next_year))
+    return replay_policies(priced.where("posted_rate > 0"), policies)

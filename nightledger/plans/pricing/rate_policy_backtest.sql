@@ -10,7 +10,8 @@ WITH nights AS (SELECT * FROM {{nights_under_test}} WHERE is_peak), demand AS (
     WHERE year(day) = 2017 AND model = 'gbt'
     QUALIFY row_number() OVER (PARTITION BY n.property_code, day ORDER BY start_date DESC, season, row_no DESC) = 1
 ), picks AS (
-    SELECT *, unnest(['posted', 'threshold', 'demand_model']) AS policy, unnest([0, if(prob > 0.6, 10, 0), best]) AS pick
+    SELECT *, unnest(['posted', 'threshold', 'demand_model']) AS policy,
+           unnest([0, if(prob > 0.6, 10, 0), best]) AS pick
     FROM (SELECT *, list_min([{loss: -round((100 + c) * greatest(least(prob + slope * c / 100, 1), 0), 6), c: c}
                               FOR c IN [-20, -10, 0, 10, 20]]).c AS best
           FROM priced, demand WHERE rate > 0)

@@ -12,6 +12,8 @@ from tests.support import input_rows, sample_dir, write_inputs
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -41,7 +41,8 @@ def test_depth_of_history_is_one_less_than_its_years(spark, three_homes):
 
 def test_peak_charts_divide_the_base_year_but_not_the_forecast(spark, three_homes):
     assert rows_of(charts.portfolio_peak_report(spark, three_homes), "occupied") == [(0.5 / 2.5,)]
-    assert rows_of(charts.occupancy_report(spark, three_homes, choice="Old", period="peak")) == [(JULY_2018, 0.4, 0.9, 2)]
+    one_home = charts.occupancy_report(spark, three_homes, choice="Old", period="peak")
+    assert rows_of(one_home) == [(JULY_2018, 0.4, 0.9, 2)]
 
 
 def test_a_home_shows_366_days_of_baseline_and_the_portfolio_365(spark, tmp_path):
