@@ -17,7 +17,7 @@ _STAGE = np.dtype([("next_rank", "<i4"), ("first_part", "<i4"), ("last_part", "<
 
 
 class UnsupportedModelError(ValueError):
-    """The model is not BPE with byte fallback over unnormalised text that is split at spaces."""
+    """The model is not BPE with byte fallback over unnormalised text."""
 
 
 def _surface(model: sentencepiece.SentencePieceProcessor, piece_id: int) -> bytes:
@@ -50,6 +50,7 @@ class Vocabulary:
         byte_pieces: the id that stands in for each byte value.
         searched: the ids that merges can build, ordered by their bytes.
         lowest, highest: for each of those, the least and the greatest string of fixed width that starts with it.
+        inner_pairs: for each two bytes, read as a little-endian number, whether some piece has them side by side.
         histories: for each id and stage of its merges, the rank of the next merge and its outermost parts.
         merge_keys, merge_ranks: the pairs of ids that merge, sorted, and how early each does.
     """
@@ -61,6 +62,7 @@ class Vocabulary:
     searched: np.ndarray
     lowest: np.ndarray
     highest: np.ndarray
+    inner_pairs: np.ndarray
     histories: np.ndarray
     merge_keys: np.ndarray
     merge_ranks: np.ndarray
@@ -72,9 +74,8 @@ class Vocabulary:
         special = (model.is_byte, model.is_control, model.is_unknown)
         ids = {model.id_to_piece(number): number for number in range(n_ids) if not any(is_(number) for is_ in special)}
         byte_pieces = np.array([model.piece_to_id(f"<0x{value:02X}>") for value in range(256)], np.int32)
-        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in ids)
-        if spans_words or model.unk_id() in byte_pieces or not set("".join(ids)) <= ids.keys():
-            raise UnsupportedModelError("The model needs byte fallback and pieces that stay inside a word")
+        if model.unk_id() in byte_pieces or not set("".join(ids)) <= ids.keys():
+            raise UnsupportedModelError("The model needs byte fallback, and a piece for every character of its pieces")
 
         rank_by_id = np.unique([-model.get_score(number) for number in range(n_ids)], return_inverse=True)[1].tolist()
         ranks = {piece: rank_by_id[number] for piece, number in ids.items()}
@@ -92,8 +93,21 @@ class Vocabulary:
         highest = np.array([surfaces[number].ljust(lowest.itemsize, SEPARATOR) for number in searched])
         lengths = np.array(list(map(len, surfaces)), np.int32)
         merge_keys, merge_ranks = np.array(sorted(merges)).T.copy()
-        tables = (lengths, byte_pieces, np.int32(searched), lowest, highest, histories, merge_keys, merge_ranks)
-        return cls(model.unk_id(), pa.array(surfaces, pa.large_binary()), *tables)
+        inner_pairs = np.zeros(1 << 16, bool)
+        inner_pairs[[first | second << 8 for number in searched for first, second in pairwise(surfaces[number])]] = True
+        return cls(
+            unknown_id=model.unk_id(),
+            surfaces=pa.array(surfaces, pa.large_binary()),
+            lengths=lengths,
+            byte_pieces=byte_pieces,
+            searched=np.int32(searched),
+            lowest=lowest,
+            highest=highest,
+            inner_pairs=inner_pairs,
+            histories=histories,
+            merge_keys=merge_keys,
+            merge_ranks=merge_ranks,
+        )
 
     def can_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the text of each pair of pieces encodes as that very pair.

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from nightledger.llm.arrays import binary_column, flat_bytes, offsets_of
+from nightledger.llm.arrays import binary_column, flat_bytes, offsets_of, overlapping_view
 from nightledger.llm.piece_lattice import Segmenter
 from nightledger.llm.piece_vocabulary import SEPARATOR, SPACE_MARK, UnsupportedModelError, Vocabulary
 from nightledger.llm.workspace import slice_bounds, text_function, value_sizes
@@ -32,12 +32,15 @@ def _word_ids(segmenter: Segmenter, words: pa.Array) -> pa.Array:
 
 
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """The ids of a batch. No piece reaches into the spaces before a word, so each distinct word is cut only once."""
+    """The ids of a batch.
+
+    A word ends wherever two bytes meet that no piece has side by side, as before a space or a comma. Words do not
+    affect one another, so each distinct one is indexed only once.
+    """
     plain = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
     data, offsets = flat_bytes(pc.if_else(pc.equal(plain, ""), plain, pc.binary_join_element_wise("", plain, " ")))
-    is_space = data == ord(" ")
     starts_word = np.zeros(len(data) + 1, bool)
-    starts_word[1:-1] = is_space[1:] & ~is_space[:-1]
+    starts_word[1:-1] = ~vocabulary.inner_pairs[overlapping_view(data, "<u2")[:-1]]
     starts_word[offsets] = True
     word_offsets = np.flatnonzero(starts_word)
     words = binary_column(data, word_offsets).dictionary_encode()
