@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from nightledger.llm.components import with_components
 from nightledger.llm.repeats import repeated_grams
 from nightledger.llm.rows import one_row_per_id
-from nightledger.llm.shingles import describe_sets, join_block, shingle_grams, with_sets
+from nightledger.llm.shingles import all_links, describe_sets, shingle_grams, spanning_links, with_sets
 from nightledger.llm.workspace import Scratch, map_slices
 from nightledger.scaling import broadcast_if_small, join_lookup, materialize, never_broadcast
 
@@ -50,11 +50,14 @@ class JaccardJoin:
         shingle_words: the words of a shingle.
         threshold: the least Jaccard similarity of a link.
         block_weight: the shingles that a task compares at once. It does not affect the groups.
+        every_link: whether to find all links between different sets, or only enough to connect each group. The
+            groups are the same, but a crowd of near copies has as many links as pairs.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     block_weight: int = 1_000_000
+    every_link: bool = False
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
@@ -65,9 +68,9 @@ class JaccardJoin:
         return 1 - self.threshold + _ROUNDING
 
     def links(self, docs: DataFrame) -> DataFrame:
-        """Verified pairs that connect every group: ``doc_id``, ``other_id`` and their ``similarity``.
+        """Linked pairs: ``doc_id``, ``other_id`` and their ``similarity``.
 
-        A group of n copies gives about n pairs, not all of them.
+        Of documents with equal sets the first stands for all, and the others are paired only with it.
         """
         docs = _texts(docs)
         return self._links(docs, self._sets(docs))
@@ -96,7 +99,7 @@ class JaccardJoin:
         copies = sets.where("doc_id <> other_id").withColumn("similarity", F.lit(1.0)).select(_LINK)
         distinct = sets.where("other_id IS NULL OR doc_id = other_id").select("doc_id", "n_shingles")
         with Scratch(docs.sparkSession) as scratch:
-            return materialize(copies.union(self._join(docs, distinct, scratch)))
+            return materialize(copies.union(self._join(docs, distinct, scratch).distinct()))
 
     def _join(self, docs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
         members = scratch.table(self._divide(scratch.table(self._pivot_shares(docs, sets, scratch))))
@@ -180,6 +183,8 @@ class JaccardJoin:
         wanted = docs.join(broadcast_if_small(leaves, leaves.count()), "doc_id")
         schema = "doc_id long, region long, n_shingles long, n_blocks long, shingles binary"
         members = scratch.table(map_slices(wanted, partial(with_sets, self.shingle_words), schema))
+        if self.every_link:
+            return self._compare_loose(members, members).select(_LINK)
         draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("doc_id"), "doc_id"))
         anchors = members.where("n_blocks > 1").withColumn("draw", draw).where(F.col("draw") <= _ANCHORS)
         compared = self._compare(
@@ -207,9 +212,9 @@ class JaccardJoin:
 
     def _compare(self, *sides: DataFrame) -> DataFrame:
         rows = reduce(DataFrame.union, (side.select("region", "block", "role", "doc_id", "shingles") for side in sides))
-        threshold = self.threshold
+        join_block = partial(all_links if self.every_link else spanning_links, threshold=self.threshold)
         return rows.groupBy("region", "block").applyInArrow(
-            lambda block: join_block(block, threshold),
+            lambda block: join_block(block),
             "region long, doc_id long, other_id long, similarity double, is_loose boolean",
         )
 

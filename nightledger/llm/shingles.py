@@ -75,6 +75,13 @@ def _overlaps(packed_sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return common, sizes[:, None] + sizes - common
 
 
+def _compare(block: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The similarity of every two sets, and whether it reaches the threshold, which is decided in integers."""
+    common, union = _overlaps(block["shingles"].combine_chunks())
+    least = Fraction(threshold).limit_denominator()
+    return common / union, common * least.denominator >= union * least.numerator
+
+
 def _spanning_forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The parent and the root of each node in a breadth-first forest. A root is its own parent."""
     parents, roots = np.arange(len(linked)), np.arange(len(linked))
@@ -90,7 +97,7 @@ def _spanning_forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return parents, roots
 
 
-def join_block(block: pa.Table, threshold: float) -> pa.Table:
+def spanning_links(block: pa.Table, threshold: float) -> pa.Table:
     """A spanning forest of the links inside a block, and the members that are loose.
 
     Two rows whose ``role`` is ``target`` are not linked with each other. If the block has anchors, a member is
@@ -99,9 +106,7 @@ def join_block(block: pa.Table, threshold: float) -> pa.Table:
     """
     block = block.sort_by("doc_id")
     doc_ids, roles = block["doc_id"].to_numpy(), block["role"].to_numpy()
-    common, union = _overlaps(block["shingles"].combine_chunks())
-    least = Fraction(threshold).limit_denominator()
-    linked = common * least.denominator >= union * least.numerator
+    similarities, linked = _compare(block, threshold)
     linked &= ~np.outer(roles == "target", roles == "target")
     np.fill_diagonal(linked, False)
     parents, roots = _spanning_forest(linked)
@@ -114,7 +119,16 @@ def join_block(block: pa.Table, threshold: float) -> pa.Table:
         "region": block["region"],
         "doc_id": doc_ids,
         "other_id": pa.array(doc_ids[parents], mask=unlinked),
-        "similarity": common[rows, parents] / union[rows, parents],
+        "similarity": similarities[rows, parents],
         "is_loose": is_loose,
     }
     return pa.table(found).filter(is_loose | ~unlinked)
+
+
+def all_links(block: pa.Table, threshold: float) -> pa.Table:
+    """Every link from a row whose ``role`` is ``probe`` to a ``target`` with a smaller id."""
+    doc_ids, roles = block["doc_id"].to_numpy(), block["role"].to_numpy()
+    similarities, linked = _compare(block, threshold)
+    rows, partners = np.nonzero(linked & np.outer(roles == "probe", roles == "target") & (doc_ids[:, None] > doc_ids))
+    found = {"doc_id": doc_ids[rows], "other_id": doc_ids[partners], "similarity": similarities[rows, partners]}
+    return pa.table({"region": block["region"].take(rows), **found, "is_loose": np.zeros(len(rows), bool)})

@@ -43,6 +43,16 @@ def test_groups_equal_those_of_all_pairs(spark, join):
     assert rows_of(join.groups(documents(spark, texts.items()))) == expected
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    texts = hard_corpus(random.Random(8))
+    sets = {doc_id: frozenset(shingle_set(text, 5)) for doc_id, text in texts.items() if words_of(text)}
+    firsts = {shingles: doc_id for doc_id, shingles in reversed(sets.items())}
+    pairs = [*combinations(sorted(firsts.values(), reverse=True), 2), *((n, firsts[sets[n]]) for n in sets)]
+    scored = ((one, other, similarity(sets[one], sets[other])) for one, other in pairs if one != other)
+    expected = sorted((one, other, float(score)) for one, other, score in scored if score >= Fraction(4, 5))
+    assert rows_of(JaccardJoin(block_weight=30_000, every_link=True).links(documents(spark, texts.items()))) == expected
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(20)]
     docs = documents(spark, enumerate(map(" ".join, [words, words[:17], words[4:]])))
