@@ -1,7 +1,7 @@
 """A Parquet table that takes updates by key, for merges and streaming sinks."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +16,13 @@ from nightledger.sources.tables import summary_table
 _MARKER, _LAYOUT = "_COMMITTED", "_LAYOUT"
 _VERSION, _BUCKET = "_version", "key_bucket"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MOST_BUCKETS = 1 << 14
 
 
 class KeyedTable:
     """A snapshot plus the change sets committed since, each in a folder of its own.
 
-    A change set holds the new rows of the keys that it touches, and a snapshot is partitioned by a hash of the key.
+    A change set holds the new rows of the keys that it touches, and every commit is partitioned by a hash of the key.
     So a merge writes as much as it changes, reads only the buckets of its keys, and shuffles no stored row that it
     does not touch. Committed files are never altered and a folder counts only once it is marked: a stop at any
     moment leaves the earlier state readable. Every commit has a label, by which a restarted job tells what it has
@@ -33,7 +34,7 @@ class KeyedTable:
         keys: the columns by which rows are replaced. Null is a value. A key may own several rows.
         schema: the table's columns. With it a table without commits reads as empty instead of raising.
         max_change_sets: how many change sets may pile up before they are folded into a new snapshot.
-        bucket_rows: the rows of a bucket. Each snapshot has as many buckets as its size asks for.
+        bucket_rows: the rows of a bucket. Each commit has as many buckets, a power of two, as its size asks for.
     """
 
     def __init__(
@@ -74,38 +75,36 @@ class KeyedTable:
         if len(_current(commits)) > self._max_change_sets:
             rows = materialize(rows)
             kind, rows = _SNAPSHOT, self._matching(self.read(), self._keys_of(rows), "left_anti").unionByName(rows)
-        version = int(commits[-1].split("-")[0]) + 1 if commits else 0
+        version = _version(commits[-1]) + 1 if commits else 0
         folder = f"{self._path}/{version:09d}-{kind}-{label}"
-        layout = {"schema": rows.schema.jsonValue()}
-        if kind == _SNAPSHOT:
-            rows = materialize(rows)
-            layout["n_buckets"] = 1 + rows.count() // self._bucket_rows
-            bucketed = rows.withColumn(_BUCKET, self._bucket(layout["n_buckets"])).hint("rebalance", _BUCKET)
-            bucketed.write.parquet(folder, "overwrite", partitionBy=_BUCKET)
-        else:
-            rows.withColumn(_VERSION, F.lit(version)).write.parquet(folder, "overwrite")
+        rows = materialize(rows)
+        n_buckets = min(1 << (rows.count() // self._bucket_rows).bit_length(), _MOST_BUCKETS)
+        bucketed = rows.withColumn(_BUCKET, self._bucket(n_buckets))
+        bucketed = bucketed.hint("rebalance", _BUCKET) if n_buckets > 1 else bucketed
+        bucketed.write.parquet(folder, "overwrite", partitionBy=_BUCKET)
+        layout = {"n_buckets": n_buckets, "schema": rows.schema.jsonValue()}
         folders.write_text(self._spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
         folders.create_marker(self._spark, f"{folder}/{_MARKER}")
         return True
 
     def read(self) -> DataFrame:
         """The table as of its last commit."""
-        snapshot, changes = self._scan(_current(self._commits()))
-        if changes is None:
-            return snapshot.drop(_BUCKET)
+        snapshot, *change_sets = [self._scan(name) for name in _current(self._commits())] or [self._no_rows()]
+        if not change_sets:
+            return snapshot.drop(_VERSION)
+        changes = union_all(change_sets)
         newest = materialize(changes.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION)))
-        untouched = self._matching(snapshot.drop(_BUCKET), newest.drop(_VERSION), "left_anti")
-        return untouched.unionByName(self._matching(changes, newest, "left_semi").drop(_VERSION))
+        untouched = self._matching(snapshot, newest.drop(_VERSION), "left_anti")
+        return untouched.unionByName(self._matching(changes, newest, "left_semi")).drop(_VERSION)
 
     def versions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows, replaced ones included, of the keys in ``rows``. Only their buckets are read."""
-        current = _current(self._commits())
-        snapshot, changes = self._scan(current)
-        if current:
-            buckets = rows.select(self._bucket(self._layout(current[0])["n_buckets"])).distinct().collect()
-            snapshot = snapshot.where(f"{_BUCKET} IN ({', '.join(str(bucket) for (bucket,) in buckets) or 'NULL'})")
-        stored = snapshot.drop(_BUCKET).withColumn(_VERSION, F.lit(-1))
-        return self._matching(union_all(filter(None, [stored, changes])), rows.select(self.keys), "left_semi")
+        n_buckets = {name: self._layout(name)["n_buckets"] for name in _current(self._commits())}
+        if not n_buckets:
+            return self._no_rows()
+        finest = rows.select(self._bucket(max(n_buckets.values()))).distinct().collect()
+        scans = (self._scan(name, {bucket % count for (bucket,) in finest}) for name, count in n_buckets.items())
+        return self._matching(union_all(scans), rows.select(self.keys), "left_semi")
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """The current row of each key in ``rows``, in a table that has one row per key."""
@@ -128,14 +127,18 @@ class KeyedTable:
     def _bucket(self, n_buckets: int) -> Column:
         return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), F.lit(n_buckets))
 
-    def _scan(self, current: list[str]) -> tuple[DataFrame, DataFrame | None]:
-        """The snapshot with its buckets, and the change sets, if there are any, with their versions."""
-        bucketed, versioned = (StructType(list(self.schema)).add(name, "integer") for name in (_BUCKET, _VERSION))
-        if not current:
-            return summary_table(self._spark, [], bucketed), None
-        snapshot, *change_sets = (f"{self._path}/{name}" for name in current)
-        changes = self._spark.read.schema(versioned).parquet(*change_sets) if change_sets else None
-        return self._spark.read.schema(bucketed).parquet(snapshot), changes
+    def _scan(self, commit: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of a commit, or of some of its buckets, with its version."""
+        rows = self._spark.read.schema(self._schema_with(_BUCKET)).parquet(f"{self._path}/{commit}")
+        if buckets is not None:
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return rows.drop(_BUCKET).withColumn(_VERSION, F.lit(_version(commit)))
+
+    def _no_rows(self) -> DataFrame:
+        return summary_table(self._spark, [], self._schema_with(_VERSION))
+
+    def _schema_with(self, number: str) -> StructType:
+        return StructType(list(self.schema)).add(number, "integer")
 
     def _keys_of(self, rows: DataFrame) -> DataFrame:
         return materialize(rows.select(self.keys).distinct())
@@ -147,6 +150,10 @@ class KeyedTable:
         return stored.join(broadcast_if_small(wanted, wanted.count()), same_values, how)
 
 
+def _version(commit: str) -> int:
+    return int(commit.split("-")[0])
+
+
 def _label(commit: str) -> str:
     return commit.split("-", 2)[2]
 

@@ -9,6 +9,7 @@ import pytest
 from nightledger.plans.bookings import quality, stays
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.tables import SchemaMismatchError
+from nightledger.sources.tables import read_stored
 from tests import brute_force
 from tests.support import assert_same_rows, file_ages, input_rows, rows_of, stop_before_marker, write_inputs
 
@@ -32,7 +33,7 @@ def test_double_bookings_are_settled_first_come_first_served(spark, messy, tmp_p
 
 def test_clean_and_quarantined_rows_together_are_the_input(spark, messy, tmp_path):
     quality.validate_reservations(spark, messy, tmp_path)
-    clean, quarantine = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("clean", "quarantine"))
+    clean, quarantine = (read_stored(spark, f"{tmp_path}/{name}") for name in ("clean", "quarantine"))
     assert quarantine.where("size(problems) = 0").isEmpty()
     assert_same_rows(clean.union(quarantine.drop("problems")), input_rows(messy, "reservations"))
 

@@ -142,9 +142,10 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_commits(spark, tmp_path):
 def test_a_batch_of_one_key_reads_one_bucket_and_shuffles_no_stored_row(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], bucket_rows=100)
     table.commit(spark.range(999).selectExpr("id", "1 AS edition"), "first")
+    table.commit(spark.range(300).selectExpr("id", "1 AS edition"), "again")
     batch = spark.range(7, 8).selectExpr("id", "2 AS edition")
     files = list(tmp_path.glob("*/key_bucket=*/*.parquet"))
-    assert len({file.parent for file in files}) == 10
+    assert len({file.parent for file in files}) == 16 + 4
     # All other buckets are corrupted on purpose, so reading any of them would fail.
     for file in files:
         if 7 not in pq.ParquetFile(file).read()["id"].to_pylist():
