@@ -2,11 +2,16 @@
 
 A corpus has as many n-grams as words, and a Spark row for each would be several times the size of the text. They
 travel as compressed blocks instead, about ten bytes apiece, and only those that repeat become rows.
+
+Equal n-grams meet in a bucket, and the buckets multiply with the corpus. So that blocks stay large, no sender
+addresses more than ``FAN_OUT`` stops: beyond some 30 GB of text the n-grams change at a stop on the way. Every
+sender passes an n-gram on only once, so a passage that all documents share overloads no stop.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -14,19 +19,21 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from nightledger.functions.arrays import run_starts
+from nightledger.functions.arrays import mix, run_starts
 from nightledger.llm.workspace import Scratch, map_slices
 from nightledger.scaling import never_broadcast
 
-# One task compares the n-grams of about this much text: a million or so.
+FAN_OUT = 4096
+
+# A bucket gets the n-grams of about this much text: a million or so.
 _BUCKET_TEXT_BYTES = 8 << 20
-# A task that has gathered this many entries sheds the repeats among them before it reads on.
-GATHER_LIMIT = 2_000_000
+_MOST_TASKS = 1 << 17
 
-_ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("position", "<i4")])
+_ENTRY = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("position", "<i4"), ("bucket", "<i4")])
 _REPEAT = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ("source_id", "<i8"), ("source_position", "<i4")])
-_BLOCKS = pa.schema({"bucket": pa.int32(), "are_repeats": pa.bool_(), "block": pa.binary()})
+_BLOCKS = pa.schema({"stop": pa.int64(), "are_repeats": pa.bool_(), "block": pa.binary()})
 
 
 class Grams(NamedTuple):
@@ -64,47 +71,68 @@ def _split_off_repeats(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_first, np.asarray(np.rec.fromarrays(columns, _REPEAT))
 
 
-def _deal(grams_of: Callable[[pa.Array], Grams], n_buckets: int, docs: pa.RecordBatch) -> pa.RecordBatch:
-    """Send the first occurrence of each n-gram in the batch to its bucket. The others only remember that one."""
-    grams, doc_ids = grams_of(docs["text"]), docs["doc_id"].to_numpy()
-    entries = np.asarray(np.rec.fromarrays([grams.keys, doc_ids[grams.rows], grams.positions], _ENTRY))
+def _send(entries: np.ndarray, span: int, sender: int) -> pa.RecordBatch:
+    """Send the first occurrence of each n-gram towards its bucket. The others only remember that one.
+
+    The buckets are taken in ranges of ``span``, each served by as many stops, of which a sender always uses the same.
+    """
     is_first, repeats = _split_off_repeats(entries)
-    buckets = ((grams.routes[is_first] >> 16) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    by_bucket = np.argsort(buckets, kind="stable")
-    entries, buckets = entries.take(np.flatnonzero(is_first)[by_bucket]), buckets[by_bucket]
-    bounds = pairwise([*np.flatnonzero(run_starts(buckets)), len(buckets)])
-    blocks = [(int(buckets[start]), False, _pack(entries[start:end])) for start, end in bounds]
-    any_bucket = hash((int(doc_ids[0]), len(repeats))) % n_buckets
-    blocks.append((any_bucket, True, _pack(repeats)))
+    ranges = entries["bucket"][is_first] // span
+    order = np.argsort((ranges % FAN_OUT).astype(np.uint16), kind="stable")
+    entries, ranges = entries.take(np.flatnonzero(is_first)[order]), ranges[order]
+    bounds = pairwise([*np.flatnonzero(run_starts(ranges)), len(ranges)])
+    blocks = [(int(ranges[start]) * span + sender % span, False, _pack(entries[start:end])) for start, end in bounds]
+    return _as_blocks([*blocks, (sender, True, _pack(repeats))])
+
+
+def _as_blocks(blocks: list[tuple[int, bool, bytes]]) -> pa.RecordBatch:
     return pa.record_batch(list(map(list, zip(*blocks))), schema=_BLOCKS)
 
 
-def _rows(repeats: np.ndarray, provisional: bool) -> pa.RecordBatch:
+def _as_rows(repeats: np.ndarray, provisional: bool) -> pa.RecordBatch:
     columns = {name: np.ascontiguousarray(repeats[name]) for name in _REPEAT.names}
     return pa.record_batch({**columns, "provisional": np.full(len(repeats), provisional)})
 
 
-def _in_corpus_order(blocks: list[np.ndarray]) -> np.ndarray:
-    entries = np.concatenate([np.empty(0, _ENTRY), *blocks])
+def _arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, Iterator[bytes]]]:
+    """The sorted blocks of a task, by stop and kind."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    return ((*group, map(itemgetter(2), blocks)) for group, blocks in groupby(rows, itemgetter(0, 1)))
+
+
+def _in_corpus_order(blocks: Iterator[bytes]) -> np.ndarray:
+    entries = np.concatenate([_unpack(block, _ENTRY) for block in blocks])
     return entries.take(np.argsort(entries["doc_id"], kind="stable"))
 
 
-def _compare(batches: Iterator[pa.RecordBatch], gather_limit: int) -> Iterator[pa.RecordBatch]:
-    """Find the repeats of one bucket. A source is provisional if it was chosen from only part of the bucket."""
-    gathered, n_new = [], 0
-    for batch in batches:
-        for are_repeats, block in zip(batch["are_repeats"].to_pylist(), batch["block"]):
-            if are_repeats:
-                yield _rows(_unpack(block.as_py(), _REPEAT), provisional=True)
-                continue
-            if n_new > gather_limit:
-                entries = _in_corpus_order(gathered)
-                is_first, repeats = _split_off_repeats(entries)
-                gathered, n_new = [entries.compress(is_first)], 0
-                yield _rows(repeats, provisional=True)
-            gathered.append(_unpack(block.as_py(), _ENTRY))
-            n_new += len(gathered[-1])
-    yield _rows(_split_off_repeats(_in_corpus_order(gathered))[1], provisional=False)
+def _set_out(grams_of: Callable[[pa.Array], Grams], n_buckets: int, span: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    grams, doc_ids = grams_of(docs["text"]), docs["doc_id"].to_numpy()
+    columns = [grams.keys, doc_ids[grams.rows], grams.positions, (grams.routes >> 16) % n_buckets]
+    sender = mix(doc_ids[:1].view(np.uint64)).item() % n_buckets
+    return _send(np.asarray(np.rec.fromarrays(columns, _ENTRY)), span, sender)
+
+
+def _change(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stop, are_repeats, blocks in _arrivals(batches):
+        if are_repeats:
+            yield from (_as_blocks([(stop, True, block)]) for block in blocks)
+        else:
+            yield _send(_in_corpus_order(blocks), span, stop)
+
+
+def _arrive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeats as rows. A source is provisional if it was chosen on the way, from only some occurrences."""
+    for _, are_repeats, blocks in _arrivals(batches):
+        if are_repeats:
+            yield from (_as_rows(_unpack(block, _REPEAT), provisional=True) for block in blocks)
+        else:
+            yield _as_rows(_split_off_repeats(_in_corpus_order(blocks))[1], provisional=False)
+
+
+def _to_stops(blocks: DataFrame, n_buckets: int) -> DataFrame:
+    n_tasks = min(n_buckets, _MOST_TASKS)
+    task = (F.col("stop") % n_tasks).cast("int")
+    return blocks.repartitionById(n_tasks, task).sortWithinPartitions("stop", "are_repeats")
 
 
 def _follow(unsure: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -124,17 +152,19 @@ def repeated_grams(docs: DataFrame, grams_of: Callable[[pa.Array], Grams], scrat
     """Every occurrence of an n-gram but its first: ``doc_id``, ``position``, ``source_id``, ``source_position``.
 
     The source is the first occurrence, by document id and then by position. ``docs`` has a unique ``doc_id`` and
-    ``text``. Each batch sends an n-gram only once, so a passage that all documents share overloads no bucket.
+    ``text``.
     """
     n_buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BUCKET_TEXT_BYTES
+    span = 1
+    while span * FAN_OUT < n_buckets:
+        span *= FAN_OUT
     # Sorted input gives a task that is run again the very same batches.
     in_order = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id")
-    blocks = map_slices(in_order, partial(_deal, grams_of, n_buckets), "bucket int, are_repeats boolean, block binary")
-    found = blocks.repartitionById(n_buckets, "bucket").mapInArrow(
-        partial(_compare, gather_limit=GATHER_LIMIT),
-        "doc_id long, position int, source_id long, source_position int, provisional boolean",
-    )
-    found = scratch.table(found)
+    blocks = map_slices(in_order, partial(_set_out, grams_of, n_buckets, span), from_arrow_schema(_BLOCKS))
+    while span := span // FAN_OUT:
+        blocks = _to_stops(blocks, n_buckets).mapInArrow(partial(_change, span), blocks.schema)
+    schema = "doc_id long, position int, source_id long, source_position int, provisional boolean"
+    found = scratch.table(_to_stops(blocks, n_buckets).mapInArrow(_arrive, schema))
     settled, unsure = found.where("NOT provisional"), found.where("provisional")
     while not unsure.isEmpty():
         followed = scratch.table(_follow(unsure, settled.union(unsure)))

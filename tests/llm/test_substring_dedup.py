@@ -20,10 +20,10 @@ def kept_words(texts, width):
     return kept
 
 
-@pytest.mark.parametrize("width", [3, 13])
-def test_exactly_the_words_of_earlier_windows_go(spark, monkeypatch, width):
-    monkeypatch.setattr(repeats, "_BUCKET_TEXT_BYTES", 200_000)
-    monkeypatch.setattr(repeats, "GATHER_LIMIT", 100 if width == 3 else repeats.GATHER_LIMIT)
+@pytest.mark.parametrize(("width", "fan_out"), [(3, 2), (13, repeats.FAN_OUT)])
+def test_exactly_the_words_of_earlier_windows_go(spark, monkeypatch, width, fan_out):
+    monkeypatch.setattr(repeats, "_BUCKET_TEXT_BYTES", 70_000)
+    monkeypatch.setattr(repeats, "FAN_OUT", fan_out)
     draw = random.Random(width)
     passage, long = prose(draw, 60), prose(draw, 20_000)
     bodies = [prose(draw, 20) + mutated(draw, passage, draw.randint(0, 3)) + prose(draw, 5) for _ in range(40)]
