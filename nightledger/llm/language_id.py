@@ -86,10 +86,10 @@ class LanguageModel:
         return docs.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= least_score))
 
     def _verdict(self, docs: DataFrame) -> Column:
-        judge = text_function(docs.sparkSession, self._judge, "lang_pred string, score double")
-        return judge(F.when(_has_letter(docs["text"]), docs["text"]))
+        classify = text_function(docs.sparkSession, self._classify, "lang_pred string, score double")
+        return classify(F.when(_has_letter(docs["text"]), docs["text"]))
 
-    def _judge(self, texts: pa.Array) -> pa.Array:
+    def _classify(self, texts: pa.Array) -> pa.Array:
         votes = np.zeros((len(texts), 1 + len(self.languages)))
         if self.network:
             windows, rows, weights = cut_windows(texts)

@@ -90,24 +90,23 @@ class _Slots:
         return [blocks[place][1] for place in taken]
 
     def _content_roles(self) -> set[int]:
-        """The roles that lie in no furniture. Of an article's own header, only the headline counts."""
+        """The roles that lie in no furniture. Of a header below the top level, only the headline counts."""
         tokens = [token for token in self._tokens.values() if token.kind != Kind.TEXT]
         n_chars, kinds = {token.token: token.n_chars for token in tokens}, {token.token: set() for token in tokens}
         for token in tokens[:0:-1]:
             n_chars[token.parent] += n_chars[token.token]
             kinds[token.parent] |= kinds[token.token] | {token.kind}
-        roles, in_article, in_header = {ROOT}, set(), set()
+        roles, in_header = {ROOT}, set()
         for token in tokens[1:]:
             role, below = token.token, kinds[token.token]
             wraps_page = Kind.MAIN in below or Kind.HEADLINE in below and 2 * n_chars[role] > n_chars[ROOT]
             if token.kind == Kind.FURNITURE or token.kind == Kind.SUSPECT and not wraps_page:
                 continue
-            if token.parent in in_header or token.kind == Kind.HEADER and token.parent in in_article:
+            is_header = token.kind == Kind.HEADER and not below & set(_DECLARED_BODIES)
+            if token.parent in in_header or is_header and token.parent in roles and token.parent != ROOT:
                 (roles if token.kind == Kind.HEADLINE else in_header).add(role)
-            elif token.parent in roles and (token.kind != Kind.HEADER or wraps_page):
+            elif token.parent in roles and not is_header:
                 roles.add(role)
-                if token.parent in in_article or token.kind in _DECLARED_BODIES:
-                    in_article.add(role)
         return roles
 
     def _is_prose(self, text: Token) -> bool:

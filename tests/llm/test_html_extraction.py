@@ -74,9 +74,11 @@ def test_a_class_that_does_not_nest_is_dropped_with_all_below_it():
         ("<p>a<span hidden>x</span><span class=ad>y</span><svg><title/></svg> b</p></div></td>", ["a b"]),
         ("<nav><p>menu</nav><footer>end</footer>", []),
         ("<![if !IE]><p>1 < 2<![unknown[ x ]]>", ["1 < 2"]),
+        ("<header><h1>Site</h1></header><div><header><h1>T</h1><p>by</header><div class=a><p>aaa</div>", ["T", "aaa"]),
+        ("<main><div class=a><p>long one</div><div class=b><p>b</div></main><div class=c>c</div>", ["long one", "b"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
-    ids=["references", "omitted ends", "wrappers", "unseen", "no article", "marked sections", "deep"],
+    ids=["entities", "omitted ends", "wrappers", "unseen", "no article", "sections", "header", "main", "deep"],
 )
 def test_a_page_without_a_template_is_judged_by_its_markup(html, blocks):
     assert Template().article(outline_of(html)) == blocks

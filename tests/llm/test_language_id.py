@@ -78,7 +78,7 @@ def test_a_jumble_of_languages_is_rejected(spark, model):
     assert rows_of(model.keep_identified(documents(spark, rows)), "doc_id", "score") == [(2, "extra")]
 
 
-def test_nothing_to_learn_from_and_nothing_to_judge(spark, model):
+def test_nothing_to_learn_from_and_nothing_to_identify(spark, model):
     unlabelled = documents(spark, [(1, "text")])
     assert rows_of(LanguageModel.fit(unlabelled).identify(unlabelled), "lang_pred", "score") == [("und", 0)]
     assert model.identify(documents(spark, [])).collect() == []
