@@ -1,5 +1,7 @@
 """Folders on whichever file system the cluster uses, and the shared folder for intermediate data."""
 
+import os
+import re
 import threading
 import uuid
 from collections.abc import Iterator
@@ -12,23 +14,27 @@ _VERSION_MARKER = "_COMPLETE"
 _setup_lock = threading.Lock()
 
 
-def _warehouse_subfolder(spark: SparkSession) -> str:
+def _default_folder(spark: SparkSession) -> str:
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        scratch = spark.conf.get("spark.local.dir", None) or spark._jvm.System.getProperty("java.io.tmpdir")
+        return f"file:{os.path.abspath(scratch.split(',')[0])}/nightledger"
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+    if warehouse.startswith(("file:", "/")):
         raise RuntimeError(f"Set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return f"{warehouse.rstrip('/')}/nightledger-shared"
+    return f"{warehouse.rstrip('/')}/nightledger"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Without that setting it is a subfolder of the SQL warehouse. A cluster is refused if that lies on a local disk.
+    Without that setting, a session on one machine uses Spark's own scratch space. A cluster uses its SQL warehouse,
+    and is refused if that lies on a local disk.
     """
     context = spark.sparkContext
     configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            folder = configured or _warehouse_subfolder(spark)
+            folder = configured or _default_folder(spark)
             context.setCheckpointDir(folder)
     return (configured or context.getCheckpointDir()).rstrip("/")
 

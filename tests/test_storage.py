@@ -167,10 +167,12 @@ def test_a_stored_table_is_replaced_only_once_its_successor_is_complete(spark, t
     assert read_stored(spark, str(tmp_path)).count() == 2
 
 
-def test_one_machine_without_a_shared_folder_uses_its_warehouse():
-    context = Mock(master="local[2]", **{"getCheckpointDir.side_effect": [None, "chosen"]})
-    folders.shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/data"}))
-    context.setCheckpointDir.assert_called_once_with("file:/data/nightledger-shared")
+@pytest.mark.parametrize(("master", "folder"), [("local[2]", "file:/scratch"), ("yarn", "hdfs://store/warehouse")])
+def test_without_a_shared_folder_one_is_taken_from_other_settings(master, folder):
+    context = Mock(master=master, **{"getCheckpointDir.side_effect": [None, "chosen"]})
+    settings = {"spark.local.dir": "/scratch,/more", "spark.sql.warehouse.dir": "hdfs://store/warehouse"}
+    folders.shared_folder(SimpleNamespace(sparkContext=context, conf=settings))
+    context.setCheckpointDir.assert_called_once_with(f"{folder}/nightledger")
 
 
 def test_unnamed_outputs_go_to_new_folders_in_the_shared_folder(spark):
