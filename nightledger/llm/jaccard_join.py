@@ -13,7 +13,7 @@ region.
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from nightledger.llm.repeats import repeated_grams
 from nightledger.llm.rows import one_row_per_id
 from nightledger.llm.shingles import all_links, describe_sets, shingle_grams, spanning_links, with_sets
 from nightledger.llm.workspace import Scratch, map_slices
+from nightledger.operators.rows import union_all
 from nightledger.scaling import broadcast_if_small, join_lookup, materialize, never_broadcast
 
 # Smaller shares of a pivot are forgotten, which bounds the windows that a document is copied into.
@@ -102,7 +103,8 @@ class JaccardJoin:
             return materialize(copies.union(self._join(docs, distinct, scratch).distinct()))
 
     def _join(self, docs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        members = scratch.table(self._divide(scratch.table(self._pivot_shares(docs, sets, scratch))))
+        repeats = repeated_grams(docs, partial(shingle_grams, self.shingle_words), scratch)
+        members = scratch.table(self._divide(scratch.table(self._pivot_shares(sets, repeats))))
         links = []
         is_far = F.col("is_outer") & (F.col("n_blocks") > 1)
         far = members.where(is_far).select("doc_id", "n_shingles")
@@ -115,15 +117,14 @@ class JaccardJoin:
         while not members.where(is_divisible).isEmpty():
             members = scratch.table(self._divide(members.where(is_divisible)))
             leaves = leaves.union(members.where(~is_divisible))
-        return reduce(DataFrame.union, links, self._join_leaves(docs, leaves, scratch))
+        return union_all([*links, self._join_leaves(docs, leaves, repeats, scratch)])
 
-    def _pivot_shares(self, docs: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+    def _pivot_shares(self, sets: DataFrame, repeats: DataFrame) -> DataFrame:
         """Put all documents into one region, each with its ``pivots``, nearest first.
 
         A pair is looked for in the home of its later document. One whose own pivot holds more than a radius of it
         is that far from all earlier documents, so it needs no home and only visits.
         """
-        repeats = repeated_grams(docs, partial(shingle_grams, self.shingle_words), scratch)
         held = repeats.groupBy("doc_id", F.col("source_id").alias("pivot")).count()
         borrowed = held.groupBy("doc_id").agg(
             F.sum("count").alias("n_borrowed"), F.collect_list(F.struct("count", "pivot")).alias("held")
@@ -144,8 +145,9 @@ class JaccardJoin:
             (n_own / size <= self._radius).alias("at_home"),
         )
 
-    def _n_blocks(self) -> Column:
-        return F.ceil(F.sum(F.col("n_shingles") + _DOCUMENT_WEIGHT) / self.block_weight)
+    def _n_blocks(self, counts: Column | bool = True) -> Column:
+        """Aggregate: the blocks needed for the rows that count, or null if there are none."""
+        return F.ceil(F.sum(F.when(F.lit(counts), F.col("n_shingles") + _DOCUMENT_WEIGHT)) / self.block_weight)
 
     def _divide(self, members: DataFrame) -> DataFrame:
         """Divide each region into Voronoi regions with their windows, and keep those in which a pair can meet.
@@ -172,7 +174,7 @@ class JaccardJoin:
         )
         return join_lookup(divided, regions.where("has_pair").drop("has_pair"), ["region"], "inner", ["doc_id"])
 
-    def _join_leaves(self, docs: DataFrame, leaves: DataFrame, scratch: Scratch) -> DataFrame:
+    def _join_leaves(self, docs: DataFrame, leaves: DataFrame, repeats: DataFrame, scratch: Scratch) -> DataFrame:
         """Compare the sets inside each region, which for most is one block.
 
         A region that no pivot divides is a crowd of near copies. It is cut into blocks that all get the same few
@@ -184,7 +186,7 @@ class JaccardJoin:
         schema = "doc_id long, region long, n_shingles long, n_blocks long, shingles binary"
         members = scratch.table(map_slices(wanted, partial(with_sets, self.shingle_words), schema))
         if self.every_link:
-            return self._compare_loose(members, members).select(_LINK)
+            return self._compare_all(members, members).select(_LINK)
         draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("doc_id"), "doc_id"))
         anchors = members.where("n_blocks > 1").withColumn("draw", draw).where(F.col("draw") <= _ANCHORS)
         compared = self._compare(
@@ -192,26 +194,48 @@ class JaccardJoin:
             anchors.withColumn("block", _each_of("n_blocks")).withColumn("role", F.lit("anchor")),
         )
         compared = scratch.table(compared)
-        loose = compared.where("is_loose").select("region", "doc_id")
-        if n_loose := loose.count():
-            loose = members.join(broadcast_if_small(loose, n_loose), ["region", "doc_id"], "left_semi")
-            compared = compared.union(self._compare_loose(loose, members))
+        loose = compared.where("is_loose").select("region", "doc_id", "is_loose")
+        if not loose.isEmpty():
+            compared = compared.union(self._compare_loose(members.where("n_blocks > 1"), loose, repeats))
         return compared.where("other_id IS NOT NULL").select(_LINK)
 
-    def _compare_loose(self, loose: DataFrame, members: DataFrame) -> DataFrame:
-        """Let the loose documents of a region, in batches of a block's weight, meet each of its blocks."""
-        batches = loose.groupBy("region").agg(self._n_blocks().alias("n_batches"))
-        probes, members = (join_lookup(side, batches, ["region"], "inner", ["doc_id"]) for side in (loose, members))
-        probes = probes.withColumn("batch", _one_of("n_batches")).withColumn("part", _each_of("n_blocks"))
-        members = members.withColumn("batch", _each_of("n_batches")).withColumn("part", _one_of("n_blocks"))
-        block = F.col("batch") * F.col("n_blocks") + F.col("part")
-        return self._compare(
-            probes.withColumns({"block": block, "role": F.lit("probe")}),
-            members.withColumns({"block": block, "role": F.lit("target")}),
+    def _compare_loose(self, crowds: DataFrame, loose: DataFrame, repeats: DataFrame) -> DataFrame:
+        """Let loose documents meet those others of their crowd that could be within the radius.
+
+        Shingles that no other member has add to a document's distance from everyone. With a radius of them it has
+        no partner, and of two partners at least one is central: it would link with a peer that has just as many. So
+        pages that fill one template with different words are told apart without being compared.
+        """
+        ids = broadcast_if_small(crowds.select("doc_id"), n_members := crowds.count())
+        places = F.stack(F.lit(2), "doc_id", "position", "source_id", "source_position").alias("doc_id", "position")
+        shared = repeats.join(ids, "doc_id", "left_semi").select(places).distinct().groupBy("doc_id").count()
+        size, n_shared, least = F.col("n_shingles"), F.col("count"), 1 - self._radius
+        standing = crowds.select("region", "doc_id", "n_shingles").join(never_broadcast(shared), "doc_id")
+        standing = standing.where(n_shared >= least * size).join(never_broadcast(loose), ["region", "doc_id"], "left")
+        is_central = (n_shared >= least * (2 * size - n_shared)).alias("is_central")
+        standing = materialize(standing.select("region", "doc_id", "is_loose", is_central))
+        crowds = crowds.join(broadcast_if_small(standing, n_members), ["region", "doc_id"])
+        probes = crowds.where("is_loose").withColumn("meets_central", F.explode(F.lit([True, False])))
+        return self._compare_all(
+            probes.where("meets_central OR is_central").withColumn("region", F.xxhash64("region", "meets_central")),
+            crowds.withColumn("region", F.xxhash64("region", "is_central")),
+        )
+
+    def _compare_all(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """Cut both sides of each region into parts of a block's weight, and let every two parts meet."""
+        rows = probes.withColumn("role", F.lit("probe")), targets.withColumn("role", F.lit("target"))
+        rows, is_probe = union_all(rows), F.col("role") == "probe"
+        grids = rows.groupBy("region").agg(
+            self._n_blocks(is_probe).alias("n_rows"), self._n_blocks(~is_probe).alias("n_columns")
         )
+        rows = join_lookup(rows, grids.dropna(), ["region"], "inner", salt_by=["doc_id"])
+        probes = rows.where(is_probe).withColumn("row", _one_of("n_rows")).withColumn("column", _each_of("n_columns"))
+        targets = rows.where(~is_probe).withColumn("row", _each_of("n_rows")).withColumn("column", _one_of("n_columns"))
+        block = F.col("row") * F.col("n_columns") + F.col("column")
+        return self._compare(probes.withColumn("block", block), targets.withColumn("block", block))
 
     def _compare(self, *sides: DataFrame) -> DataFrame:
-        rows = reduce(DataFrame.union, (side.select("region", "block", "role", "doc_id", "shingles") for side in sides))
+        rows = union_all(side.select("region", "block", "role", "doc_id", "shingles") for side in sides)
         join_block = partial(all_links if self.every_link else spanning_links, threshold=self.threshold)
         return rows.groupBy("region", "block").applyInArrow(
             lambda block: join_block(block),

@@ -53,6 +53,21 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert rows_of(JaccardJoin(block_weight=30_000, every_link=True).links(documents(spark, texts.items()))) == expected
 
 
+def test_pages_of_one_template_meet_the_bare_template_but_not_each_other(spark, monkeypatch):
+    draw, compare_all, n_pairs = random.Random(9), JaccardJoin._compare_all, []
+
+    def count_pairs(join, probes, targets):
+        n_pairs.append(targets.join(probes.select("region"), "region").count())
+        return compare_all(join, probes, targets)
+
+    monkeypatch.setattr(JaccardJoin, "_compare_all", count_pairs)
+    template = prose(draw, 100)
+    bodies = [template + prose(draw, 20 if number % 2 else 30) for number in range(300)] + [template]
+    groups = JaccardJoin(block_weight=30_000).groups(documents(spark, enumerate(map(" ".join, bodies))))
+    assert rows_of(groups, "doc_id", "component_id") == [(n, 1 if n % 2 or n == 300 else n) for n in range(301)]
+    assert 0 < sum(n_pairs) <= 2 * len(bodies)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(20)]
     docs = documents(spark, enumerate(map(" ".join, [words, words[:17], words[4:]])))
