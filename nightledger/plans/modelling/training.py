@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.concurrency import run_concurrently
 from nightledger.folders import output_folder
 from nightledger.models.features import DEFAULT_FEATURES, LABEL, ROW_KEY, Features
 from nightledger.models.learners import BoostedTrees, Learner, Logistic, RandomForest
@@ -23,9 +24,10 @@ def _fit_and_score(
 ) -> DataFrame:
     days = read_input(spark, data_dir, "property_days")
     model = _fit_before(days, test_year, learner, features)
-    model.save(f"{output_folder(spark, out_dir, f'fit_{learner.name}')}/model")
+    folder = output_folder(spark, out_dir, f"fit_{learner.name}")
     test = year_split(days, test_year).where("split = 'test'")
-    return model.score(test).select(*ROW_KEY, LABEL, "prob", "prediction")
+    scored, _ = run_concurrently(spark, lambda: model.score(test), lambda: model.save(f"{folder}/model"))
+    return scored.select(*ROW_KEY, LABEL, "prob", "prediction")
 
 
 def fit_gbt(
