@@ -17,13 +17,13 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.scaling import never_broadcast
-
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TURNS_PER_PART = 256
 
 _RESETS = ("message", "edit", "regenerate", "delete")
+_PART = ("conv_id", "part")
+_MESSAGE = (*_PART, "turn", "message_id")
 
 
 def escape(text: Column) -> Column:
@@ -37,69 +37,77 @@ def unescape(text: Column) -> Column:
 
 
 def as_events(turns: DataFrame) -> DataFrame:
-    """A table of finished turns as a log. Rows that share a turn are all kept, ordered by role and text."""
-    message_id = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
+    """A table of finished turns as a log. Rows that share a turn are all kept, ordered by role and text.
+
+    Only the keys are shuffled unless some repeat.
+    """
+    message_id = F.lit(1)
+    if not turns.groupBy("conv_id", "turn").count().where("count > 1").isEmpty():
+        message_id = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
     event = {"message_id": message_id, "seq": F.lit(0), "kind": F.lit("message")}
     return turns.select("conv_id", "turn", "role", "text").withColumns(event)
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """The final messages of a log: ``conv_id``, ``turn``, ``message_id``, ``role`` and ``text``.
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part of its conversation that a ``turn`` lies in. Parts keep an endless conversation out of one task."""
+    return F.floor(F.col("turn") / turns_per_part)
 
-    A message is its last reset followed by the later deltas in sequence. The last reset is a maximum, which tasks
-    take before the shuffle, so only what ends up in a message is ever gathered, however long its history.
+
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
+
+    A message is its last reset followed by the later deltas in sequence. Earlier resets and repeated deliveries are
+    reduced away before the log is partitioned by conversation and part, and only what ends up in a message is ever
+    gathered, however long its history.
 
     A null text or role is empty, a null key is a key like any other, and a null ``seq`` comes first. An event that
     was delivered twice counts once. Among events of equal ``seq``, resets come before deltas, and then kind and text
     decide. Events of unknown kind and other columns are ignored, and no rows give no rows.
     """
-    events = events.where(F.col("kind").isin("delta", *_RESETS)).select(
-        F.struct("conv_id", "turn", "message_id").alias("message"),
-        "role",
-        F.struct(
-            "seq",
-            (F.col("kind") == "delta").alias("is_delta"),
-            "kind",
-            F.coalesce(F.when(F.col("kind") != "regenerate", F.col("text")), F.lit("")).alias("text"),
-        ).alias("event"),
-    )
-    states = events.groupBy("message").agg(
-        F.max(F.when(~F.col("event.is_delta"), F.col("event"))).alias("reset"),
-        F.max(F.when(F.col("role").isNotNull(), F.struct("event.seq", "role")))["role"].alias("role"),
+    text = F.coalesce(F.when(F.col("kind") != "regenerate", F.col("text")), F.lit(""))
+    event, is_delta = F.struct("seq", "kind", text.alias("text")), F.col("kind") == "delta"
+    reduced = (
+        events.where(F.col("kind").isin("delta", *_RESETS))
+        .withColumn("part", part_of_turn(turns_per_part))
+        .groupBy(*_MESSAGE, F.when(is_delta, event).alias("delta"))
+        .agg(
+            F.max(F.when(~is_delta, event)).alias("reset"),
+            F.max(F.when(F.isnotnull("role"), F.struct("seq", "role"))).alias("speaker"),
+        )
     )
-    deltas = events.where("event.is_delta").select(F.col("message").alias("streamed"), "event").distinct()
-    is_live = F.col("reset").isNull() | (F.col("event") > F.col("reset"))
-    joined = states.join(never_broadcast(deltas), (F.col("message") == F.col("streamed")) & is_live, "left")
-    folded = joined.where(~F.col("reset.kind").eqNullSafe("delete")).groupBy("message").agg(
-        F.coalesce(F.first("role"), F.lit("")).alias("role"),
-        F.concat_ws("", F.first("reset.text"), F.sort_array(F.collect_list("event"))["text"]).alias("text"),
+    since = F.max("reset.seq").over(Window.partitionBy(*_MESSAGE))
+    live = reduced.repartition(*_PART).withColumn("since", since)
+    live = live.where("delta IS NULL OR since IS NULL OR delta.seq >= since")
+    messages = live.groupBy(*_MESSAGE).agg(
+        F.coalesce(F.max("speaker")["role"], F.lit("")).alias("role"),
+        F.concat_ws("", F.max("reset.text"), F.sort_array(F.collect_list("delta"))["text"]).alias("text"),
+        F.max("reset.kind").eqNullSafe("delete").alias("is_deleted"),
     )
-    return folded.select("message.*", "role", "text")
+    return messages.where("NOT is_deleted").drop("is_deleted")
 
 
-def render(messages: DataFrame, loss_role: str = "assistant", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def render(messages: DataFrame, loss_role: str = "assistant") -> DataFrame:
     """Lay final messages out as ``<|im_start|>role``, a line feed, the text, ``<|im_end|>`` and a line feed.
 
     Returns ``conv_id``, ``part``, ``text`` and ``loss_spans``: the ``start`` (from 0) and ``length``, in code
-    points, of every text of ``loss_role``. A conversation comes in parts of ``turns_per_part`` turn numbers, whose
-    texts add up to the whole, so that an endless one is no single row or task. Texts of any length are kept whole
-    and escaped; roles are percent-encoded. Null turns come first, and messages of one turn follow their ids.
+    points, of every text of ``loss_role``. The texts of a conversation's parts add up to the whole. Texts of any
+    length are kept whole and escaped; roles are percent-encoded. Null turns come first, and messages of one turn
+    follow their ids. The result of :func:`fold_events` is not shuffled again.
     """
     header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     turns = messages.select(
-        "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        *_PART,
         F.struct("turn", "message_id").alias("place"),
         F.concat(header, escape(F.col("text")), F.lit(TURN_END)).alias("rendered"),
         F.length(header).alias("n_header"),
         (F.col("role") == loss_role).alias("has_loss"),
     ).withColumn("n_chars", F.length("rendered"))
-    before = Window.partitionBy("conv_id", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*_PART).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     span = F.struct(
         (F.coalesce(F.sum("n_chars").over(before), F.lit(0)) + F.col("n_header")).cast("int").alias("start"),
         (F.col("n_chars") - F.col("n_header") - len(TURN_END)).alias("length"),
     )
-    parts = turns.withColumn("span", span).groupBy("conv_id", "part")
+    parts = turns.withColumn("span", span).groupBy(*_PART)
     return parts.agg(
         F.concat_ws("", F.sort_array(F.collect_list(F.struct("place", "rendered")))["rendered"]).alias("text"),
         F.sort_array(F.collect_list(F.when(F.col("has_loss"), F.col("span")))).alias("loss_spans"),
@@ -108,7 +116,7 @@ def render(messages: DataFrame, loss_role: str = "assistant", turns_per_part: in
 
 def format_log(events: DataFrame, loss_role: str = "assistant", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Training examples from a log: :func:`fold_events`, then :func:`render`."""
-    return render(fold_events(events), loss_role, turns_per_part)
+    return render(fold_events(events, turns_per_part), loss_role)
 
 
 def read_turns(text: Column) -> Column:

@@ -25,7 +25,7 @@ def test_a_shuffled_log_with_repeats_folds_as_if_replayed_in_order(spark):
             text = {"delta": appended, "edit": piece, "regenerate": "", "delete": None}.get(kind, text)
         expected += [] if text is None else [(*key, "user", text)]
     delivered = draw.sample(events, len(events)) + events[::3]
-    assert rows_of(chat.fold_events(table(spark, EVENTS, delivered))) == expected
+    assert rows_of(chat.fold_events(table(spark, EVENTS, delivered)).drop("part")) == expected
 
 
 def test_ties_put_resets_before_deltas(spark):
@@ -37,8 +37,9 @@ def test_a_worked_example(spark):
     turns = table(spark, TURNS, [(1, 1, "assistant", "\U0001f3e0<|"), (1, 0, "user", "Hi")])
     text = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\n\U0001f3e0<\\|<|im_end|>\n"
     formatted = chat.format_log(chat.as_events(turns))
-    assert rows_of(formatted) == [(1, 0, text, [(52, 4)])]
     assert not re.search("Python|Pandas|Arrow", physical_plan(formatted))
+    assert physical_plan(formatted).count("Exchange") <= 2
+    assert rows_of(formatted) == [(1, 0, text, [(52, 4)])]
 
 
 def test_no_text_or_role_can_forge_a_turn_and_long_conversations_come_in_parts(spark):
