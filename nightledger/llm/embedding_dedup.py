@@ -13,9 +13,8 @@ from nightledger.llm.components import with_components
 from nightledger.llm.hnsw import Graph
 from nightledger.llm.rows import one_row_per_id
 from nightledger.llm.shard_search import Shard, links_between, unit_vectors, unite
-from nightledger.llm.workspace import Scratch
+from nightledger.llm.workspace import Scratch, prepare_workers
 from nightledger.scaling import join_lookup, materialize, never_broadcast
-from nightledger.shipping import ship_library
 
 _MOST_TASKS = 1 << 16
 
@@ -63,7 +62,7 @@ class EmbeddingDedup:
         ``audited_recall`` is the lowest recall among the audits of the vector's searches, and ``beam`` the widest
         beam that they needed.
         """
-        ship_library(embeddings.sparkSession)
+        prepare_workers(embeddings.sparkSession)
         vectors = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
         is_usable = F.forall("embedding", lambda x: F.abs(x) < float("inf")) & F.exists("embedding", lambda x: x != 0)
         digest = F.unhex(F.sha2(F.col("embedding").cast("string"), 256))

@@ -4,7 +4,7 @@ A corpus has as many n-grams as words, and a Spark row for each would be several
 travel as compressed blocks instead, about ten bytes apiece, and only those that repeat become rows.
 
 Equal n-grams meet in a bucket, and the buckets multiply with the corpus. So that blocks stay large, no sender
-addresses more than ``FAN_OUT`` stops: beyond some 30 GB of text the n-grams change at a stop on the way. Every
+addresses more than ``FAN_OUT`` stops: beyond some 70 GB of text the n-grams change at a stop on the way. Every
 sender passes an n-gram on only once, so a passage that all documents share overloads no stop.
 """
 
@@ -25,7 +25,7 @@ from nightledger.functions.arrays import mix, run_starts
 from nightledger.llm.workspace import Scratch, map_slices
 from nightledger.scaling import never_broadcast
 
-FAN_OUT = 4096
+FAN_OUT = 8192
 
 # A bucket gets the n-grams of about this much text: a million or so.
 _BUCKET_TEXT_BYTES = 8 << 20

@@ -18,7 +18,7 @@ from nightledger.llm.workspace import slice_bounds, text_function, value_sizes
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The distinct words that share one suffix array.
-_INDEX_BYTES = 1 << 20
+_INDEX_BYTES = 1 << 19
 _PROBE = " Unnormalised  ﬁgures: 12,345\tnaïve Ａ internationalisations\n\U0001d11e "
 
 

@@ -27,9 +27,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from nightledger import folders
 from nightledger.llm.rows import one_row_per_id
 from nightledger.llm.warc_records import Record, Split, file_system_of, serialize
-from nightledger.llm.workspace import written
+from nightledger.llm.workspace import prepare_workers, written
 from nightledger.scaling import broadcast_if_small, join_lookup, materialize
-from nightledger.shipping import ship_library
 
 LEAST_REVISIT_BYTES = 100
 SPLIT_BYTES = 4 << 20
@@ -126,7 +125,7 @@ def write_archives(
 
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_file, folders.qualified(spark, folder), date, compressed)
-    ship_library(spark)
+    prepare_workers(spark)
     return written(pages.mapInArrow(write, "path string, n_bytes long"))
 
 
@@ -184,7 +183,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     ``payload``. Compressed files need one gzip member per record. Where a file is cut off or damaged, one row of
     type ``unreadable`` stands for all that follows its last good record. An empty folder or file gives no rows.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes)))
     splits = files.where("length > 0").select("path", "length", starts.alias("start"))

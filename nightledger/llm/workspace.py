@@ -16,11 +16,22 @@ from nightledger import folders
 from nightledger.shipping import ship_library
 
 # The text that a task works on at once. Its working arrays take about fifty times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the executors, and make Arrow batches the size of a slice unless the session has chosen one.
+
+    A batch of the usual size is held several times outside the JVM's heap, and that memory is not given back.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def slice_bounds(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterable[tuple[int, int]]:
     """Cut consecutive items into runs that pass ``limit`` by less than one item."""
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
@@ -45,7 +56,7 @@ def map_slices(
             for start, end in slice_bounds(value_sizes(batch[sized_by])):
                 yield work(batch[start:end])
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -56,7 +67,7 @@ def text_function(spark: SparkSession, work: Callable[..., pa.Array], result_typ
         bounds = slice_bounds(sum(map(value_sizes, columns)))
         return pa.concat_arrays([work(*(column[start:end] for column in columns)) for start, end in bounds])
 
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(run, result_type)
 
 
