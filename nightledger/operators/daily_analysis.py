@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import date_parts
+from nightledger.operators.homes import amenity_names
 
 
 def _by_day() -> WindowSpec:
@@ -121,10 +122,8 @@ def occupancy_by_amenity(days: DataFrame, details: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_days"), F.sum("occupied").alias("n_occupied"))
         .join(details, "property_code")
     )
-    names = F.array_distinct(F.transform("amenities", lambda name: F.lower(F.trim(name))))
     return (
-        homes.withColumn("amenity", F.explode(names))
-        .where(F.col("amenity") != "")
+        homes.withColumn("amenity", F.explode(amenity_names("amenities")))
         .groupBy("amenity")
         .agg(F.count("*").alias("n_properties"), *totals)
         .withColumn("everyone", homes.agg(F.struct(*totals)).scalar())

@@ -1,6 +1,6 @@
 """Which homes take part in the analysis, and what is known about them. Codes always match exactly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import yes_no_flag
@@ -44,6 +44,12 @@ def latest_details(details: DataFrame) -> DataFrame:
     return first_per_key(details.dropna(subset="property_code"), ["property_code"], [F.desc("row_no")])
 
 
+def amenity_names(amenities: Column | str) -> Column:
+    """The distinct names in a list of amenities, in lower case and without padding. Null and blank ones go."""
+    names = F.transform(amenities, lambda name: F.lower(F.trim(name)))
+    return F.array_distinct(F.filter(names, lambda name: name != ""))
+
+
 def home_attributes(details: DataFrame, rules: DataFrame) -> DataFrame:
     """From one details row per home, the fixed attributes of its history and its ``city_override``."""
     return (

@@ -6,10 +6,17 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.dates import each_day
+from nightledger.functions.dates import each_day, in_months
 from nightledger.functions.day_masks import mask_has_day
 from nightledger.operators.homes import distinct_properties
-from nightledger.operators.ranges import DayRange, overlap_depth, settle_overlaps, split_by_month, won_periods
+from nightledger.operators.ranges import (
+    DayRange,
+    date_spine,
+    overlap_depth,
+    settle_overlaps,
+    split_by_month,
+    won_periods,
+)
 from nightledger.operators.stays import stay_length
 from nightledger.scaling import broadcast_if_small, join_lookup, materialize
 
@@ -80,6 +87,13 @@ def attach_posted_rate(days: DataFrame, rates: DataFrame, within: DayRange) -> D
     return attach_lines(days, lines).withColumn("posted_rate", posted_rate("day")).drop(*WEEKDAYS)
 
 
+def mean_posted_rates(rates: DataFrame, year: int, months: tuple[int, int]) -> DataFrame:
+    """Each home's mean ``posted_rate`` over the days of some months of a year. Days without a rate do not count."""
+    lines = governing_lines(rates, (date(year, 1, 1), date(year, 12, 31))).where(in_months("month_start", months))
+    days = date_spine(lines).where(mask_has_day("won_days", "month_start", "day"))
+    return days.groupBy("property_code").agg(F.avg(posted_rate("day")).alias("posted_rate"))
+
+
 def price_stays(stays: DataFrame, rates: DataFrame, within: DayRange) -> DataFrame:
     """Price each stay night by night from the rate card and check it against the minimum stay.
 
