@@ -17,13 +17,18 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightledger.scaling import materialize
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TURNS_PER_PART = 256
+# A part with more events than this is thinned out before they meet in one task.
+BUSY_EVENTS = 100_000
 
 _RESETS = ("message", "edit", "regenerate", "delete")
 _PART = ("conv_id", "part")
 _MESSAGE = (*_PART, "turn", "message_id")
+_BUCKETS = 1 << 18
 
 
 def escape(text: Column) -> Column:
@@ -53,35 +58,51 @@ def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
     return F.floor(F.col("turn") / turns_per_part)
 
 
-def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def _thin_out(log: DataFrame) -> DataFrame:
+    """Keep each delta once, and only the last reset of each message and role. This starts before the shuffle."""
+    event = F.struct("seq", "kind", "text")
+    alike = log.groupBy(*_MESSAGE, "role", F.when(F.col("kind") == "delta", event).alias("delta"))
+    return alike.agg(F.max(event).alias("event")).select(*_MESSAGE, "role", "event.*")
+
+
+def _thin_out_busy_parts(log: DataFrame, busy_events: int) -> DataFrame:
+    """Apply :func:`_thin_out` to the parts with many events, so that no other text is shuffled twice.
+
+    Busy parts are known by a hash bucket, which bounds their list.
+    """
+    bucket = F.pmod(F.xxhash64(*_PART), F.lit(_BUCKETS)).alias("bucket")
+    busy = materialize(log.groupBy(*_PART).count().where(F.col("count") > busy_events).select(bucket).distinct())
+    if busy.isEmpty():
+        return log
+    bucketed = log.select("*", bucket)
+    calm = bucketed.join(F.broadcast(busy), "bucket", "left_anti").drop("bucket")
+    return calm.unionByName(_thin_out(bucketed.join(F.broadcast(busy), "bucket", "left_semi")))
+
+
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART, busy_events: int = BUSY_EVENTS) -> DataFrame:
     """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
 
-    A message is its last reset followed by the later deltas in sequence. Earlier resets and repeated deliveries are
-    reduced away before the log is partitioned by conversation and part, and only what ends up in a message is ever
-    gathered, however long its history.
+    A message is its last reset followed by the later deltas in sequence. The log is shuffled once, by conversation
+    and part, and only what ends up in a message is ever gathered, however long its history. A part with more than
+    ``busy_events`` events first loses its earlier resets and repeated deliveries, which does not alter the result.
 
     A null text or role is empty, a null key is a key like any other, and a null ``seq`` comes first. An event that
     was delivered twice counts once. Among events of equal ``seq``, resets come before deltas, and then kind and text
     decide. Events of unknown kind and other columns are ignored, and no rows give no rows.
     """
     text = F.coalesce(F.when(F.col("kind") != "regenerate", F.col("text")), F.lit(""))
-    event, is_delta = F.struct("seq", "kind", text.alias("text")), F.col("kind") == "delta"
-    reduced = (
-        events.where(F.col("kind").isin("delta", *_RESETS))
-        .withColumn("part", part_of_turn(turns_per_part))
-        .groupBy(*_MESSAGE, F.when(is_delta, event).alias("delta"))
-        .agg(
-            F.max(F.when(~is_delta, event)).alias("reset"),
-            F.max(F.when(F.isnotnull("role"), F.struct("seq", "role"))).alias("speaker"),
-        )
-    )
-    since = F.max("reset.seq").over(Window.partitionBy(*_MESSAGE))
-    live = reduced.repartition(*_PART).withColumn("since", since)
-    live = live.where("delta IS NULL OR since IS NULL OR delta.seq >= since")
-    messages = live.groupBy(*_MESSAGE).agg(
-        F.coalesce(F.max("speaker")["role"], F.lit("")).alias("role"),
-        F.concat_ws("", F.max("reset.text"), F.sort_array(F.collect_list("delta"))["text"]).alias("text"),
-        F.max("reset.kind").eqNullSafe("delete").alias("is_deleted"),
+    log = events.where(F.col("kind").isin("delta", *_RESETS)).withColumn("part", part_of_turn(turns_per_part))
+    log = _thin_out_busy_parts(log.select(*_MESSAGE, "role", "seq", "kind", text.alias("text")), busy_events)
+
+    event, is_delta = F.struct("seq", "kind", "text"), F.col("kind") == "delta"
+    since = F.max(F.when(~is_delta, F.col("seq"))).over(Window.partitionBy(*_MESSAGE))
+    is_live_delta = is_delta & F.expr("since IS NULL OR seq >= since")
+    reset, deltas = F.max(F.when(~is_delta, event)), F.sort_array(F.collect_set(F.when(is_live_delta, event)))
+    histories = log.repartition(*_PART).withColumn("since", since).groupBy(*_MESSAGE)
+    messages = histories.agg(
+        F.coalesce(F.max(F.when(F.isnotnull("role"), F.struct("seq", "role")))["role"], F.lit("")).alias("role"),
+        F.concat_ws("", reset["text"], deltas["text"]).alias("text"),
+        reset["kind"].eqNullSafe("delete").alias("is_deleted"),
     )
     return messages.where("NOT is_deleted").drop("is_deleted")
 

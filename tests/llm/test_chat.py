@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from nightledger.llm import chat
@@ -13,7 +14,8 @@ EVENTS = "conv_id long, turn long, message_id long, seq long, kind string, role
 TURNS = "conv_id long, turn long, role string, text string"
 
 
-def test_a_shuffled_log_with_repeats_folds_as_if_replayed_in_order(spark):
+@pytest.mark.parametrize("busy_events", [0, 1000, chat.BUSY_EVENTS], ids=["all busy", "one busy", "none busy"])
+def test_a_shuffled_log_with_repeats_folds_as_if_replayed_in_order(spark, busy_events):
     draw, events, expected = random.Random(1), [], []
     for key in ((conv_id, turn, 0) for conv_id in (None, 1, 2) for turn in (None, *range(30))):
         events.append((*key, None, "message", "user", None))
@@ -24,8 +26,8 @@ def test_a_shuffled_log_with_repeats_folds_as_if_replayed_in_order(spark):
             appended = None if text is None else text + piece
             text = {"delta": appended, "edit": piece, "regenerate": "", "delete": None}.get(kind, text)
         expected += [] if text is None else [(*key, "user", text)]
-    delivered = draw.sample(events, len(events)) + events[::3]
-    assert rows_of(chat.fold_events(table(spark, EVENTS, delivered)).drop("part")) == expected
+    delivered = draw.sample(events, len(events)) + events[::3] + events[:20] * 100
+    assert rows_of(chat.fold_events(table(spark, EVENTS, delivered), busy_events=busy_events).drop("part")) == expected
 
 
 def test_ties_put_resets_before_deltas(spark):
@@ -38,7 +40,7 @@ def test_a_worked_example(spark):
     text = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\n\U0001f3e0<\\|<|im_end|>\n"
     formatted = chat.format_log(chat.as_events(turns))
     assert not re.search("Python|Pandas|Arrow", physical_plan(formatted))
-    assert physical_plan(formatted).count("Exchange") <= 2
+    assert physical_plan(formatted).count("Exchange") == 1
     assert rows_of(formatted) == [(1, 0, text, [(52, 4)])]
 
 
