@@ -5,18 +5,21 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import offsets_of
 from nightledger.llm.components import with_components
 from nightledger.llm.hnsw import Graph
 from nightledger.llm.rows import one_row_per_id
-from nightledger.llm.shard_search import Shard, links_between, unit_vectors, unite
+from nightledger.llm.shard_search import Audit, Shard, links_between, unit_vectors, unite
 from nightledger.llm.workspace import Scratch, prepare_workers
+from nightledger.operators.rows import union_all
 from nightledger.scaling import join_lookup, materialize, never_broadcast
 
-_MOST_TASKS = 1 << 16
+# What a search tells about a vector: its links, a vector of its group, and the audit that the search passed.
+_FINDINGS = {"n_links": "long", "root_id": "long", "recall": "double", "beam": "long"}
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,8 @@ class EmbeddingDedup:
     widened until a recall audit against brute force passes. Each link is verified in double precision. A query that
     lands in a crowd is answered by an exact scan of that shard, so no beam limits its links. A task returns only
     counts and a spanning forest, never all pairs of a crowd. The work is the number of vectors times the number of
-    shards, so shards should be as large as a task's memory allows.
+    shards, so shards should be as large as a task's memory allows. Shards meet in passes, so that the shuffle never
+    holds more than two copies of the index.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors of
     different lengths never link. Rows without an id are left out, a repeated id counts once with its greatest
@@ -59,8 +63,8 @@ class EmbeddingDedup:
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """One row per vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``, and how it was searched.
 
-        ``audited_recall`` is the lowest recall among the audits of the vector's searches, and ``beam`` the widest
-        beam that they needed.
+        ``audited_recall`` is the lowest recall among the audits that the vector's shard took part in, and ``beam``
+        the widest beam that they needed.
         """
         prepare_workers(embeddings.sparkSession)
         vectors = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
@@ -70,11 +74,8 @@ class EmbeddingDedup:
             usable = scratch.table(vectors.where(is_usable).withColumn("digest", digest))
             equals = usable.groupBy("digest").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_equal"))
             usable = join_lookup(usable, equals, ["digest"], "inner", salt_by=["vec_id"])
-            found = scratch.table(self._search(usable.where("vec_id = first_id"), scratch))
-            distinct = found.groupBy("first_id").agg(
-                F.sum("n_links").alias("n_links"), F.min("recall").alias("audited_recall"), F.max("beam").alias("beam")
-            )
-            distinct = with_components(distinct, "first_id", found.select("first_id", "root_id"))
+            found = self._search(usable.where("vec_id = first_id"), scratch).withColumnRenamed("vec_id", "first_id")
+            distinct = with_components(_totals(found), "first_id", found.select("first_id", "root_id"))
             members = usable.select("vec_id", "first_id", "n_equal")
             linked = materialize(join_lookup(members, distinct, ["first_id"], "inner", salt_by=["vec_id"]))
         component_id = F.coalesce("component_id", "vec_id")
@@ -96,53 +97,94 @@ class EmbeddingDedup:
             "vec_id", "n_equal", "embedding", shard.alias("shard"), F.size("embedding").alias("length")
         )
         shards = dealt.repartitionById(n_shards, "shard").groupBy("shard", "length")
-        schema = f"{dealt.schema.toNullable().toDDL()}, node int, neighbours array<array<int>>"
+        findings = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
+        schema = f"{dealt.schema.toNullable().toDDL()}, node int, neighbours array<array<int>>, {findings}"
         index = scratch.table(shards.applyInArrow(lambda rows: self._index(rows), schema))
 
-        index = index.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-        high, low = F.greatest("shard", "other").cast("long"), F.least("shard", "other")
-        n_tasks = min(n_shards * (n_shards + 1) // 2, _MOST_TASKS)
-        meetings = index.withColumn("meeting", F.shiftright(high * (high + 1), 1) + low)
-        meetings = meetings.withColumn("task", (F.col("meeting") % n_tasks).cast("int"))
-        meetings = meetings.repartitionById(n_tasks, "task").groupBy("task", "meeting", "length")
-        schema = "first_id long, n_links long, root_id long, recall double, beam long"
-        return meetings.applyInArrow(lambda rows: self._meet(rows), schema)
-
-    def _index(self, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("vec_id").take(np.random.default_rng(0).permutation(len(shard)))
-        layers = Graph.build(unit_vectors(shard["embedding"]), self.degree, self.beam).layers
-        owners = np.concatenate([np.arange(len(layer)) for layer in layers])
-        lists = np.vstack(layers)[np.argsort(owners, kind="stable")]
-        lists = pa.ListArray.from_arrays(np.arange(len(lists) + 1) * self.degree, lists.ravel())
-        neighbours = pa.ListArray.from_arrays(offsets_of(np.bincount(owners)), lists)
-        nodes = pa.array(np.arange(len(shard), dtype=np.int32))
-        return shard.append_column("node", nodes).append_column("neighbours", neighbours)
+        found = [index.select("shard", "vec_id", *_FINDINGS)]
+        for step in range(1, n_shards // 2 + 1):
+            meetings = _meetings(index.drop("n_links", "recall", "beam"), n_shards, step)
+            met = meetings.applyInArrow(lambda rows: self._meet(rows), f"shard int, vec_id long, {findings}")
+            found.append(scratch.table(met))
+        return union_all(found)
+
+    def _index(self, rows: pa.Table) -> pa.Table:
+        """Build the graph of a shard, and count and unite the links inside it."""
+        rows = rows.sort_by("vec_id").take(np.random.default_rng(0).permutation(len(rows)))
+        vectors, n_equal = unit_vectors(rows["embedding"]), rows["n_equal"].to_numpy()
+        shard = Shard(vectors, Graph.build(vectors, self.degree, self.beam), self.threshold)
+        audit = shard.audit(vectors, self.beam, self.audit_probes, self.least_recall)
+        n_links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for ones, others in links_between(shard, shard, audit.beam, audit.beam):
+            _add_links(n_links, roots, n_equal, ones[ones < others], others[ones < others])
+        added = {
+            "node": np.arange(len(rows), dtype=np.int32),
+            "neighbours": _neighbour_lists(shard.graph),
+            **_findings(n_links, rows["vec_id"].to_numpy()[roots], [audit]),
+        }
+        return pa.table(dict(zip(rows.column_names, rows.columns)) | added)
 
     def _meet(self, rows: pa.Table) -> pa.Table:
-        """Count and unite the links between two shards, or inside one."""
+        """Count and unite the links between two shards.
+
+        Groups inside a shard are known already, so only their roots are joined to others. Vectors about which there
+        is nothing new are left out, but for the first of each shard, which carries the audit.
+        """
         rows = rows.sort_by([("shard", "ascending"), ("node", "ascending")])
         shards, vec_ids, n_equal = (rows[name].to_numpy() for name in ("shard", "vec_id", "n_equal"))
-        n_left, is_one_shard = int((shards == shards[0]).sum()), shards[0] == rows["other"][0].as_py()
-        n_links, roots, audits = np.zeros(len(rows), np.int64), np.arange(len(rows)), []
-        if is_one_shard or n_left < len(rows):
-            left = Shard.read(rows[:n_left], self.threshold)
-            right = left if is_one_shard else Shard.read(rows[n_left:], self.threshold)
-            directions = [(left, right)] if is_one_shard else [(left, right), (right, left)]
+        own_roots = pc.index_in(rows["root_id"], rows["vec_id"]).to_numpy().astype(np.int64)
+        n_left = int((shards == shards[0]).sum())
+        n_links, roots, audits = np.zeros(len(rows), np.int64), own_roots.copy(), []
+        if n_left < len(rows):
+            left, right = Shard.read(rows[:n_left], self.threshold), Shard.read(rows[n_left:], self.threshold)
             audits = [
                 searched.audit(asking.vectors, self.beam, self.audit_probes, self.least_recall)
-                for searched, asking in directions
+                for searched, asking in ((left, right), (right, left))
             ]
-            for ones, others in links_between(left, right, audits[0].beam, audits[-1].beam):
-                ones, others = (ones[ones < others], others[ones < others]) if is_one_shard else (ones, others + n_left)
-                np.add.at(n_links, ones, n_equal[others])
-                np.add.at(n_links, others, n_equal[ones])
-                unite(roots, ones, others)
-        return pa.table(
-            {
-                "first_id": vec_ids,
-                "n_links": n_links,
-                "root_id": vec_ids[roots],
-                "recall": np.full(len(rows), min((audit.recall for audit in audits), default=1.0)),
-                "beam": np.full(len(rows), max((audit.beam for audit in audits), default=0)),
-            }
-        )
+            for ones, others in links_between(left, right, audits[0].beam, audits[1].beam):
+                _add_links(n_links, roots, n_equal, ones, others + n_left)
+        root_ids = np.where(own_roots == np.arange(len(rows)), vec_ids[roots], vec_ids)
+        found = pa.table({"shard": shards, "vec_id": vec_ids, **_findings(n_links, root_ids, audits)})
+        return found.filter((n_links > 0) | (root_ids != vec_ids) | (rows["node"].to_numpy() == 0))
+
+
+def _meetings(index: DataFrame, n_shards: int, step: int) -> GroupedData:
+    """Stand the shards in a ring and pair each with the one ``step`` places on. Opposite shards are paired once."""
+    n_meetings = step if 2 * step == n_shards else n_shards
+    attended = F.array(*(F.pmod(F.col("shard") - back, F.lit(n_meetings)) for back in (0, step)))
+    seated = index.withColumn("meeting", F.explode(F.array_distinct(attended)))
+    return seated.repartitionById(n_meetings, "meeting").groupBy("meeting", "length")
+
+
+def _totals(found: DataFrame) -> DataFrame:
+    """Each vector's links over all searches, with the worst audit of its shard."""
+    in_shard = Window.partitionBy("shard")
+    totals = found.groupBy("shard", "first_id").agg(
+        F.sum("n_links").alias("n_links"), F.min("recall").alias("recall"), F.max("beam").alias("beam")
+    )
+    return totals.withColumns({"audited_recall": F.min("recall").over(in_shard), "beam": F.max("beam").over(in_shard)})
+
+
+def _neighbour_lists(graph: Graph) -> pa.Array:
+    """For each node, its neighbours in every layer that it reaches."""
+    owners = np.concatenate([np.arange(len(layer)) for layer in graph.layers])
+    lists = np.vstack(graph.layers)[np.argsort(owners, kind="stable")]
+    lists = pa.ListArray.from_arrays(np.arange(len(lists) + 1) * lists.shape[1], lists.ravel())
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(owners)), lists)
+
+
+def _add_links(
+    n_links: np.ndarray, roots: np.ndarray, n_equal: np.ndarray, ones: np.ndarray, others: np.ndarray
+) -> None:
+    np.add.at(n_links, ones, n_equal[others])
+    np.add.at(n_links, others, n_equal[ones])
+    unite(roots, ones, others)
+
+
+def _findings(n_links: np.ndarray, root_ids: np.ndarray, audits: list[Audit]) -> dict[str, np.ndarray]:
+    return {
+        "n_links": n_links,
+        "root_id": root_ids,
+        "recall": np.full(len(n_links), min((audit.recall for audit in audits), default=1.0)),
+        "beam": np.full(len(n_links), max((audit.beam for audit in audits), default=0)),
+    }

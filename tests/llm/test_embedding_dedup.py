@@ -1,6 +1,7 @@
 """Near duplicates among made-up vectors, against the cosines of all pairs."""
 
 import numpy as np
+import pytest
 
 from nightledger.llm.embedding_dedup import EmbeddingDedup
 from nightledger.llm.hnsw import Graph
@@ -15,7 +16,8 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_links_and_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("n_shards", [1, EmbeddingDedup.least_shards, 7])
+def test_links_and_groups_equal_those_of_all_pairs(spark, n_shards):
     random = np.random.default_rng(3)
     singles = random.standard_normal((900, 32))
     twins = singles[:300] + random.normal(0, 0.32, (300, 32))
@@ -24,7 +26,7 @@ def test_links_and_groups_equal_those_of_all_pairs(spark):
     linked = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     groups = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
 
-    found = rows_of(EmbeddingDedup().groups(table(spark, SCHEMA, enumerate(vectors.tolist()))))
+    found = rows_of(EmbeddingDedup(least_shards=n_shards).groups(table(spark, SCHEMA, enumerate(vectors.tolist()))))
 
     assert [row[:4] for row in found] == [(n, linked[n].sum(), first, n == first) for n, first in groups.items()]
     assert min(row[4] for row in found) >= 0.95
