@@ -6,7 +6,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import offsets_of
@@ -158,11 +158,9 @@ def _meetings(index: DataFrame, n_shards: int, step: int) -> GroupedData:
 
 def _totals(found: DataFrame) -> DataFrame:
     """Each vector's links over all searches, with the worst audit of its shard."""
-    in_shard = Window.partitionBy("shard")
-    totals = found.groupBy("shard", "first_id").agg(
-        F.sum("n_links").alias("n_links"), F.min("recall").alias("recall"), F.max("beam").alias("beam")
-    )
-    return totals.withColumns({"audited_recall": F.min("recall").over(in_shard), "beam": F.max("beam").over(in_shard)})
+    links = found.groupBy("shard", "first_id").agg(F.sum("n_links").alias("n_links"))
+    audits = found.groupBy("shard").agg(F.min("recall").alias("audited_recall"), F.max("beam").alias("beam"))
+    return join_lookup(links, audits, ["shard"], "inner", salt_by=["first_id"])
 
 
 def _neighbour_lists(graph: Graph) -> pa.Array:
