@@ -63,14 +63,38 @@ def first_n_days(series: DataFrame, n: int, *by: str) -> DataFrame:
     return series.withColumn("occupied", F.when(F.count("occupied").over(so_far) <= n, F.col("occupied")))
 
 
-def years_before(start: date | Column) -> Column:
-    """Aggregate: the depth of history, as distinct calendar years before ``start`` less one; -1 for none."""
-    return (F.count_distinct(F.when(F.col("day") < start, F.year("day"))) - 1).cast("int")
+def home_summaries(history: DataFrame, base_year: int | None = None) -> DataFrame:
+    """All that the charts need of each home's history, from one scan and in one row.
+
+    ``num_years`` is the number of distinct calendar years less one. ``slots`` maps each of at most 371 slots to its
+    ``n_days`` and ``n_occupied``, which count only the days of ``base_year`` if that is given.
+    """
+    counted = F.when(F.lit(base_year is None) | (F.year("day") == base_year), F.col("occupied"))
+    totals = F.struct(F.count(counted).alias("n_days"), F.sum(counted).alias("n_occupied"))
+    return (
+        attach_retail_slot(history)
+        .withColumn("year", F.year("day"))
+        .groupingSets([["property_code", "slot"], ["property_code", "year"]], "property_code", "slot", "year")
+        .agg(totals.alias("totals"), F.min("day").alias("first_day"))
+        .groupBy("property_code")
+        .agg(
+            F.min("first_day").alias("first_day"),
+            (F.count("year") - 1).cast("int").alias("num_years"),
+            F.map_from_entries(F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", "totals")))).alias("slots"),
+        )
+    )
+
+
+def own_slot_mean() -> Column:
+    """For a ``day`` joined to its row of :func:`home_summaries`, the mean occupancy of its slot; null without one."""
+    totals = F.try_element_at("slots", retail_slot("day"))
+    return F.try_divide(totals["n_occupied"], totals["n_days"])
 
 
-def history_years(history: DataFrame, start: date | Column) -> DataFrame:
-    """Each home's ``num_years``; see :func:`years_before`."""
-    return history.groupBy("property_code").agg(years_before(start).alias("num_years"))
+def pooled_slot_means(summaries: DataFrame) -> DataFrame:
+    """The portfolio's mean ``occupied`` per ``slot``, from :func:`home_summaries`."""
+    totals = summaries.select(F.explode("slots").alias("slot", "totals"))
+    return totals.groupBy("slot").agg(F.expr("try_divide(sum(totals.n_occupied), sum(totals.n_days)) AS occupied"))
 
 
 def with_fallback_baseline(days: DataFrame, history: DataFrame) -> DataFrame:

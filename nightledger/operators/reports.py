@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 
 from nightledger import settings
 from nightledger.functions.scores import pearson
-from nightledger.operators.baselines import align_by_slot, first_n_days, history_years, slot_means
+from nightledger.operators.baselines import (
+    align_by_slot,
+    first_n_days,
+    home_summaries,
+    own_slot_mean,
+    pooled_slot_means,
+    slot_means,
+)
 from nightledger.operators.history import day_spans, slice_days
 from nightledger.operators.rows import running_totals, union_all
+from nightledger.scaling import materialize, never_broadcast
 from nightledger.settings import PeakSeason
 
 CHARTS = ("year", "peak")
@@ -55,17 +63,21 @@ def with_baseline(
     return first_n_days(align_by_slot(series, baseline, *by), shown, *by)
 
 
+def _beside_summaries(scores: DataFrame, summaries: DataFrame, how: str, divisor: float = 1.0) -> DataFrame:
+    """Join each scored day to its home's summary, and read the home's own baseline from it."""
+    series = scores.join(never_broadcast(summaries), _HOME, how).withColumn("occupied", own_slot_mean() / divisor)
+    return first_n_days(series.drop("slots"), settings.PROPERTY_BASELINE_DAYS, _HOME)
+
+
 def property_report(
     history: DataFrame, scores: DataFrame, property_code: str | None = None, peak: PeakSeason | None = None
 ) -> DataFrame:
     """Forecast, baseline and depth of history for every home, or for the one named."""
-    start = horizon_start(scores)
-    history = slice_days(history, property_code, before=start)
-    return (
-        with_baseline(slice_days(scores, property_code), history, start, peak)
-        .join(history_years(history, start), _HOME, "left")
-        .select(_HOME, "day", "occupied", "prob", F.coalesce("num_years", F.lit(-1)).alias("num_years"))
-    )
+    past = slice_days(history, property_code, before=horizon_start(scores))
+    months, base_year, divisor = (peak.months, peak.base_year, peak.divisor) if peak else (None, None, 1.0)
+    shown = slice_days(scores, property_code, months=months)
+    series = _beside_summaries(shown, home_summaries(past, base_year), "left", divisor)
+    return series.select(_HOME, "day", "occupied", "prob", F.coalesce("num_years", F.lit(-1)).alias("num_years"))
 
 
 def portfolio_report(history: DataFrame, scores: DataFrame, peak: PeakSeason | None = None) -> DataFrame:
@@ -74,11 +86,15 @@ def portfolio_report(history: DataFrame, scores: DataFrame, peak: PeakSeason | N
     return series.select("day", "occupied", "prob", F.lit(settings.PORTFOLIO_NUM_YEARS).alias("num_years"))
 
 
+def _is_eligible(as_of: date, min_days: int) -> Column:
+    return F.date_add("first_day", min_days) < as_of
+
+
 def eligible_properties(
     history: DataFrame, as_of: date, min_days: int = settings.MENU_MIN_HISTORY_DAYS
 ) -> DataFrame:
     """The homes whose history began more than ``min_days`` before ``as_of``."""
-    return day_spans(history).where(F.date_add("first_day", min_days) < as_of).select(_HOME)
+    return day_spans(history).where(_is_eligible(as_of, min_days)).select(_HOME)
 
 
 def menu_options(eligible: DataFrame) -> DataFrame:
@@ -99,9 +115,10 @@ def _as_choices(portfolio: DataFrame, homes: DataFrame, *columns: str) -> DataFr
 
 def baseline_vs_forecast(history: DataFrame, scores: DataFrame, as_of: date) -> DataFrame:
     """For every menu choice, the days that have both a baseline and a forecast (``prob_1``)."""
-    start = horizon_start(scores)
-    homes = with_baseline(scores, history, start).join(eligible_properties(history, as_of), _HOME)
-    portfolio = with_baseline(portfolio_forecast(scores), history, start)
+    summaries = materialize(home_summaries(slice_days(history, before=horizon_start(scores))))
+    homes = _beside_summaries(scores, summaries.where(_is_eligible(as_of, settings.MENU_MIN_HISTORY_DAYS)), "inner")
+    pooled = align_by_slot(portfolio_forecast(scores), pooled_slot_means(summaries))
+    portfolio = first_n_days(pooled, settings.PORTFOLIO_BASELINE_DAYS)
     choices = _as_choices(portfolio, homes, "occupied", "prob")
     return choices.dropna(subset="occupied").withColumnRenamed("prob", "prob_1")
 
