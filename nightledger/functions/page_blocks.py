@@ -9,6 +9,8 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator
 from html import unescape
 
+from nightledger.functions.markup import shorten_references
+
 # Where the rental site puts each block.
 CONTENT_ID = "content2Right"
 CARD_CLASSES = "row-same-height row-full-height"
@@ -142,7 +144,7 @@ def _parse(html: str) -> _Element:
             open_elements.remove(form)
             form.end = len(nodes)
 
-    html, position = html.replace("\r\n", "\n").replace("\r", "\n"), 0
+    html, position = shorten_references(html).replace("\r\n", "\n").replace("\r", "\n"), 0
     while position < len(html):
         is_foreign = n_open["svg"] or n_open["math"]
         token = (_FOREIGN_TOKEN if is_foreign else _TOKEN).match(html, position)

@@ -22,6 +22,13 @@ def test_inert_markup_holds_no_cards(wrapper):
     assert codes(results_page(wrapper.format(card("Hidden", "/0")), card("Shown", "/1"))) == ["Shown"]
 
 
+@pytest.mark.parametrize(("last_digits", "character"), [("65", "A"), ("", "\ufffd"), ("9" * 9, "\ufffd")])
+def test_a_character_reference_may_have_any_number_of_digits(last_digits, character):
+    reference = f"&#{'0' * 5000}{last_digits};"
+    cards = read_results_page(results_page(card(reference, f"/{reference}")))["cards"]
+    assert cards == [{"property_code": character, "url": f"/{character}"}]
+
+
 def test_cards_without_code_or_link_are_skipped():
     no_link = card("A", "/a").replace('href="/a"', "name=top")
     no_code = card("B", "/b").replace("property-list-code", "")
