@@ -5,7 +5,7 @@ on several, come from the same place of a template.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from enum import IntEnum
@@ -15,6 +15,8 @@ from typing import NamedTuple
 
 import xxhash
 
+from nightledger.functions.markup import shorten_references
+
 ROOT = 0
 
 # Tags by how HTML treats them.
@@ -25,7 +27,9 @@ _UNSEEN = frozenset(
     "title video".split()
 )
 _GROUPS = frozenset("article aside center details dialog div fieldset footer form header main menu nav section".split())
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CODE = frozenset({"code", "pre"})
+_PROSE = _HEADINGS | {"p", "blockquote", "pre"}
 _LISTS = frozenset("address caption dd dl dt figcaption figure hgroup li ol summary table td th tr ul".split())
 _BLOCKS = _GROUPS | _PROSE | _LISTS
 # For a start tag: the open elements that it ends, and those beyond which it does not look for them.
@@ -46,6 +50,11 @@ _FURNITURE_WORDS = re.compile(
     r"|topbar|widget)s?\b"
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HIDING_ATTRIBUTES = frozenset({"hidden", "style"})
+_TELLING_ATTRIBUTES = _HIDING_ATTRIBUTES | {"class", "id", "role"}
+
+# Comments whose end a browser accepts and the parser would read past.
+_ODDLY_ENDED_COMMENT = re.compile(r"<!--(?:-?>|[^<>]*--!>)")
 
 
 class Kind(IntEnum):
@@ -123,7 +132,7 @@ class _Outliner(HTMLParser):
         super().__init__()
         self.outline = Outline({ROOT: Token(ROOT, ROOT, Kind.GROUP, 1)}, [])
         self._open = [_Open("", ROOT, False)]
-        self._n_open = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._n_link_chars = 0
 
@@ -136,21 +145,23 @@ class _Outliner(HTMLParser):
             self._close({"p"}, _UNSEEN)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        name, kind, is_unseen = _describe(tag, tuple(pair for pair in attrs if pair[0] != "href"))
+        name, kind, is_unseen = _describe(tag, self._telling(tag, attrs))
         role, is_unseen = self._open[-1].role, is_unseen or self._open[-1].is_unseen
         if tag in _BLOCKS and not is_unseen:
             self.end_block()
             role = self._count(name, kind).token
+        self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, role, is_unseen))
-        self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in ("br", "p") and not self._depths[tag]:
+            self.handle_starttag("br", [])
         self._close({tag}, () if tag in _BLOCKS or tag in _UNSEEN or self._open[-1].is_unseen else _BLOCKS)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unseen:
             self._pieces.append(data)
-            self._n_link_chars += len(data) if self._n_open["a"] else 0
+            self._n_link_chars += len(data) if self._depths["a"] else 0
 
     def end_block(self) -> None:
         """File the text gathered so far as one block."""
@@ -171,26 +182,45 @@ class _Outliner(HTMLParser):
         token.count += 1
         return token
 
+    def _telling(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[tuple[str, str | None], ...]:
+        """The attributes that say what an element is for.
+
+        The id of a heading only repeats its words, and the classes inside a listing only colour its syntax.
+        """
+        telling = tuple(pair for pair in attrs if pair[0] in _TELLING_ATTRIBUTES)
+        if telling and self._innermost(_CODE):
+            return tuple(pair for pair in telling if pair[0] in _HIDING_ATTRIBUTES)
+        if telling and (tag in _HEADINGS or tag not in _BLOCKS and self._innermost(_HEADINGS)):
+            return tuple(pair for pair in telling if pair[0] != "id")
+        return telling
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element of ``tags``, or 0. Its cost does not grow with the nesting."""
+        return max([0, *[depths[-1] for tag in tags if (depths := self._depths.get(tag))]])
+
     def _close(self, tags: Collection[str], barriers: Collection[str]) -> None:
         """End the innermost open element of ``tags`` and all inside it, unless a barrier comes first."""
-        if not any(map(self._n_open.get, tags)):
-            return
         depth = len(self._open) - 1
-        while self._open[depth].tag not in tags:
-            if self._open[depth].tag in barriers:
+        if self._open[depth].tag not in tags:
+            depth = self._innermost(tags)
+            if not depth or self._innermost(barriers) > depth:
                 return
-            depth -= 1
         if self._open[depth - 1].role != self._open[-1].role:
             self.end_block()
         while len(self._open) > depth:
-            self._n_open[self._open.pop().tag] -= 1
+            self._depths[self._open.pop().tag].pop()
 
 
 def outline_of(html: str | None) -> Outline:
-    """Parse a page. Omitted end tags are implied, stray ones are ignored, and a line break ends a block."""
+    """Parse a page. Omitted end tags are implied, and a line break ends a block.
+
+    As in a browser, a stray ``</p>`` or ``</br>`` breaks the line, other stray end tags are ignored, and a tag or
+    comment that the end of the page cuts off shows nothing.
+    """
+    html = _ODDLY_ENDED_COMMENT.sub("<!---->", shorten_references(html or "").removeprefix("\ufeff"))
     outliner = _Outliner()
     # HTML has no marked sections: browsers read them as comments, while the parser would refuse unknown ones.
-    outliner.feed((html or "").removeprefix("﻿").replace("<![", "<! ["))
-    outliner.close()
+    # A last tag flushes the text before it. Closing the parser would turn cut-off markup into text, in quadratic time.
+    outliner.feed(html.replace("<![", "<! [") + "<br>")
     outliner.end_block()
     return outliner.outline

@@ -82,3 +82,34 @@ def test_a_class_that_does_not_nest_is_dropped_with_all_below_it():
 )
 def test_a_page_without_a_template_is_judged_by_its_markup(html, blocks):
     assert Template().article(outline_of(html)) == blocks
+
+
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ("<h1 id=social-life>Social life</h1><h2><b id=side-effects>Effects</b></h2>", ["Social life", "Effects"]),
+        ("<pre><code>x = 1 <span class='token comment'># why</span><i hidden>no</i></code></pre>", ["x = 1 # why"]),
+        ("<h2 class=widget-title>More</h2><p>text<span id=ad>no</span>", ["text"]),
+    ],
+    ids=["anchors", "syntax colours", "true furniture"],
+)
+def test_anchors_and_syntax_colours_do_not_mark_furniture(html, blocks):
+    assert Template().article(outline_of(html)) == blocks
+
+
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"]),
+        ("<div>one</p>two</br>three</div>", ["one", "two", "three"]),
+        ("<p>a<!-->b<!--->c<!-- no --!>d", ["abcd"]),
+        ("<p>Q&A &amp", ["Q&A &"]),
+        ("<p>whole<a href='/cut", ["whole"]),
+        ("<p>whole<!-- <p>cut", ["whole"]),
+        ("<p>whole" + "<a " * 50_000, ["whole"]),
+        ("<b><div>" + "<i>" * 50_000 + "</b>" * 20_000 + "deep", ["deep"]),
+    ],
+    ids=["long references", "stray ends", "comments", "last text", "cut tag", "cut comment", "open tags", "misnested"],
+)
+def test_broken_markup_is_read_as_a_browser_would(html, blocks):
+    assert Template().article(outline_of(html)) == blocks
