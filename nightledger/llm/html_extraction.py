@@ -8,22 +8,24 @@ the element whose slots hold the most prose.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import fields
+from functools import cache, partial
 from itertools import islice, starmap
 from operator import attrgetter
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from nightledger import scaling
 from nightledger.llm.page_outline import Kind, Outline, Token, outline_of
 from nightledger.llm.page_template import Member, Template
 from nightledger.llm.workspace import Scratch, map_slices, written
-from nightledger.scaling import broadcast_if_small, join_lookup, materialize, spread
+from nightledger.scaling import broadcast_if_small, never_broadcast, spread
 
-# A class is frequent if it is on this many pages and on this share of its host's pages.
+# A class is frequent if it is on this many pages, however many its host has.
 LEAST_PAGES = 4
-LEAST_SHARE = 0.05
 # A class is ordered if this share of its pages agree on the order of its tokens.
 _AGREEMENT = 0.9
 
@@ -61,27 +63,25 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     return map_slices(spread(pages, "page"), _outline, from_arrow_schema(_OUTLINES), sized_by="html")
 
 
-def deduce_templates(
-    outlines: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE
-) -> DataFrame:
-    """Per ``host``, the ``members`` of its large, frequent and ordered classes.
+def _occurrences(outlines: DataFrame) -> DataFrame:
+    hosted = outlines.where("host IS NOT NULL")
+    return hosted.select("host", "page", F.posexplode("tokens")).select("host", "page", "pos", "col.*")
+
 
-    An occurrence vector is never built: a sum of hashes stands for it, which every task adds up for its own pages,
-    so a host may have any number of them. Only frequent tokens are gathered per host, and they are at most
-    ``1 / least_share`` times as many as its average page has.
+def deduce_templates(outlines: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+    """A row for each token of a large, frequent and ordered class: its ``host`` and the fields of a ``Member``.
+
+    An occurrence vector is never built: a sum of hashes stands for it, which every task adds up for its own pages.
+    Nothing is gathered per host, so a host may have any number of pages and of layouts.
     """
-    hosted = outlines.where("host IS NOT NULL")
-    occurrences = hosted.select("host", "page", F.posexplode("tokens")).select("host", "page", "pos", "col.*")
+    occurrences = _occurrences(outlines)
     tokens = occurrences.groupBy("host", "token", "parent", "kind").agg(
         F.xxhash64(F.sum(F.xxhash64("page", "count").cast("decimal(20,0)"))).alias("class_id"),
         F.count("*").alias("support"),
         *(F.avg(name).alias(name) for name in ("count", "n_chars", "n_link_chars")),
     )
-    hosts = hosted.groupBy("host").agg(F.count("*").alias("n_pages"))
-    tokens = materialize(tokens.where(F.col("support") >= least_pages))
-    tokens = join_lookup(tokens, hosts, ["host"], "inner", salt_by=["token"])
     with Scratch(outlines.sparkSession) as scratch:
-        frequent = scratch.table(tokens.where(F.col("support") >= F.col("n_pages") * least_share))
+        frequent = scratch.table(tokens.where(F.col("support") >= least_pages))
         classes = broadcast_if_small(frequent.select("host", "token", "class_id"), frequent.count())
         on_page = occurrences.join(classes, ["host", "token"]).groupBy("host", "class_id", "page")
         # An element is two tokens, its start and its end, so it makes a class large by itself.
@@ -92,7 +92,7 @@ def deduce_templates(
         votes = orders.where("is_large").groupBy("host", "class_id", "order").count()
         agreement = votes.groupBy("host", "class_id").agg((F.max("count") / F.sum("count")).alias("agreement"))
         members = frequent.join(agreement.where(F.col("agreement") >= _AGREEMENT), ["host", "class_id"], "left_semi")
-        return written(members.groupBy("host").agg(F.collect_list(F.struct(*Member._fields)).alias("members")))
+        return written(members.select("host", *Member._fields))
 
 
 def _tuples(lists: pa.ListArray) -> Iterator[Iterable[tuple]]:
@@ -101,33 +101,65 @@ def _tuples(lists: pa.ListArray) -> Iterator[Iterable[tuple]]:
     return (list(islice(structs, length)) for length in lists.value_lengths().fill_null(0).to_pylist())
 
 
-def _extract(pages: pa.RecordBatch) -> pa.RecordBatch:
-    templates, texts = {}, []
-    outlines = zip(pages["host"].to_pylist(), _tuples(pages["tokens"]), _tuples(pages["blocks"]))
-    for row, (host, tokens, blocks) in enumerate(outlines):
-        if host not in templates:
-            templates[host] = Template(starmap(Member, next(_tuples(pages["members"][row : row + 1]))))
+def _extract(pages: pa.RecordBatch, members: Iterable[Iterable[tuple]]) -> pa.RecordBatch:
+    """Read each page by the members among its own tokens.
+
+    A page that has one token of a class has all of them, and their ancestors too. So its own members nest, fix text
+    and mark records exactly as they do in the template of the whole host.
+    """
+    template_of, texts = cache(lambda own: Template(starmap(Member, own))), []
+    for tokens, blocks, own in zip(_tuples(pages["tokens"]), _tuples(pages["blocks"]), members):
         outline = Outline({token.token: token for token in starmap(Token, tokens)}, blocks)
-        texts.append("\n".join(templates[host].article(outline)))
+        texts.append("\n".join(template_of(frozenset(own)).article(outline)))
     return pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def _extract_looked_up(shared: Broadcast, pages: pa.RecordBatch) -> pa.RecordBatch:
+    tokens, members = iter(pages["tokens"].flatten().field("token").to_numpy().tolist()), []
+    for host, n_tokens in zip(pages["host"].to_pylist(), pages["tokens"].value_lengths().to_pylist()):
+        known = shared.value.get(host, {})
+        members.append([known[token] for token in islice(tokens, n_tokens) if token in known])
+    return _extract(pages, members)
+
+
+def _extract_joined(pages: pa.RecordBatch) -> pa.RecordBatch:
+    return _extract(pages, _tuples(pages["members"]))
+
+
+def _broadcast_members(members: DataFrame) -> Broadcast:
+    """Send the members to every executor, keyed by host and token."""
+    by_host = {}
+    for row in members.collect():
+        by_host.setdefault(row.host, {})[row.token] = row[1:]
+    return members.sparkSession.sparkContext.broadcast(by_host)
+
+
+def _join_members(outlines: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to each page the ``members`` among its own tokens, so that no list is longer than a page's tokens."""
+    # Both sides are plain tables, so adaptive execution splits a token that is on very many pages.
+    found = _occurrences(outlines).select("host", "page", "token").join(never_broadcast(members), ["host", "token"])
+    by_page = found.groupBy("host", "page").agg(F.collect_set(F.struct(*Member._fields)).alias("members"))
+    return outlines.join(never_broadcast(written(by_page)), ["host", "page"], "left")
+
+
+def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """The article of each page: ``page_id``, ``url``, ``text`` and its ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
     feeds. Left out are the template's own text, repeated records such as comments, lists of links, what is hidden,
     and elements whose tag, role or name marks them as furniture. A line that many articles merely share stays.
 
-    A page whose host is unknown or has too few pages for a template is judged by its own markup. Null or empty
+    A page without a host, or with a layout on fewer than ``least_pages`` pages, is judged by its markup. Null or empty
     ``html`` gives an empty text, and pages of any length are read whole. Of equally heavy elements the same one wins
     in every run. Every row gives one row, whatever its id, so repeated rows stay repeated. Other columns are
     ignored, and no rows give no rows.
     """
     outlines = written(outline_pages(pages))
-    templates = deduce_templates(outlines, least_pages, least_share)
-    n_members = templates.agg(F.sum(F.size("members"))).first()[0] or 0
-    # Both sides are plain tables, so if they have to be shuffled, adaptive execution splits a large host.
-    matched = outlines.join(broadcast_if_small(templates, n_members), "host", "left")
-    texts = map_slices(matched, _extract, "page_id long, url string, text string", sized_by="blocks")
+    members = deduce_templates(outlines, least_pages)
+    # Looking the members up where the pages lie spares the shuffle of all their text.
+    if members.count() <= scaling.BROADCAST_ROW_LIMIT:
+        extract = partial(_extract_looked_up, _broadcast_members(members))
+    else:
+        outlines, extract = _join_members(outlines, members), _extract_joined
+    texts = map_slices(outlines, extract, "page_id long, url string, text string", sized_by="blocks")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -4,7 +4,9 @@ import random
 from itertools import starmap
 
 import pytest
+from pyspark.sql import functions as F
 
+from nightledger import scaling
 from nightledger.llm.html_extraction import deduce_templates, extract_main_text, outline_pages
 from nightledger.llm.page_outline import ROOT, Kind, outline_of
 from nightledger.llm.page_template import Member, Template
@@ -42,6 +44,23 @@ def test_articles_are_freed_from_templates_but_keep_the_lines_that_they_share(sp
     assert found == [(page_id, url, text, len(text)) for (page_id, url, _), text in zip(rows, expected)]
 
 
+@pytest.mark.parametrize("row_limit", [scaling.BROADCAST_ROW_LIMIT, 0], ids=["broadcast", "shuffled"])
+def test_a_layout_on_few_of_a_hosts_pages_has_its_own_template(spark, monkeypatch, row_limit):
+    monkeypatch.setattr(scaling, "BROADCAST_ROW_LIMIT", row_limit)
+    draw, rows, expected = random.Random(4), [], []
+    welcome = " ".join(prose(draw, 400))
+    for number, layout in enumerate([PLAIN_SITE] * 12 + [SEMANTIC_SITE] * 388):
+        noise, *blocks = (" ".join(prose(draw, n_words)) for n_words in (25, 4, 30, 30))
+        rows.append((number, f"https://large.example/{number}", layout.format(*blocks, noise=noise, welcome=welcome)))
+        expected.append((number, "\n".join(blocks)))
+    # A repeated row stays repeated, and the template does not reach the same markup on another host or on none.
+    html = rows[0][2]
+    by_markup = "\n".join(Template().article(outline_of(html)))
+    rows += [rows[-1], (400, "https://other.example/", html), (401, None, html), (402, "https://large.example/", None)]
+    expected += [expected[-1], (400, by_markup), (401, by_markup), (402, "")]
+    assert rows_of(extract_main_text(table(spark, SCHEMA, rows)), "page_id", "text") == expected
+
+
 def test_every_odd_row_gives_a_row(spark):
     long = "<p>" + "\U0001f3e0 " * 200_000
     rows = [(None, None, None), (1, "", ""), (2, "::", "<p>a"), (2, "::", "<p>a"), (3, "http://x.example", long)]
@@ -53,7 +72,8 @@ def test_every_odd_row_gives_a_row(spark):
 def test_tokens_that_change_their_order_form_no_class(spark):
     layouts = {"steady": ["<p>One<p>Two"] * 6, "restless": ["<p>One<p>Two", "<p>Two<p>One"] * 3}
     rows = [(n, f"//{host}/", html) for host, pages in layouts.items() for n, html in enumerate(pages)]
-    hosts = deduce_templates(outline_pages(table(spark, SCHEMA, rows))).collect()
+    members = deduce_templates(outline_pages(table(spark, SCHEMA, rows)))
+    hosts = members.groupBy("host").agg(F.collect_list(F.struct(*Member._fields)).alias("members")).collect()
     templates = [Template(starmap(Member, host.members)) for host in hosts]
     kinds = [sorted(member.kind for member in template.members.values()) for template in templates]
     assert sorted(kinds) == [[], [Kind.TEXT, Kind.TEXT, Kind.PROSE, Kind.GROUP]]
