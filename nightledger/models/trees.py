@@ -5,7 +5,8 @@ its own few entries. One Spark job deepens every growing tree by five levels:
 
 1. Each task leads its rows to their nodes and blanks the positions that none of the next five levels has drawn. Of
    n positions about 31 times the root of n remain, so at scale most rows become equal and are summed on the spot.
-2. The sums are shuffled by node, and a task chooses the splits of its nodes from them.
+2. Spark adds up the sums that agree in node and vector, so that one of each is left however many batches there are.
+3. These are shuffled by node, and a task chooses the splits of its nodes from them.
 
 Only the splits are collected. The trees of a forest grow in the same jobs, and so do the models of all folds.
 """
@@ -50,6 +51,8 @@ _GRID = 2.0**-20
 # Numbers keep 12 bits of their mantissa, which bounds the distinct values of a feature.
 _VALUE_BITS = np.uint32(0xFFFFF800)
 _NO_SPLITS = np.empty(0, SPLIT)
+_SUMS = ("weight", "gradient", "curvature")
+_SUMMARIES = pa.schema({"part": pa.int32(), "identity": pa.binary(), **dict.fromkeys(_SUMS, pa.float64())})
 
 Gradients = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
@@ -144,13 +147,15 @@ class _Deepening:
     n_levels: int = LEVELS_PER_JOB
 
     @property
-    def _summary(self) -> np.dtype:
+    def _identity(self) -> np.dtype:
+        """A node and a vector, whose bytes tell the summaries apart."""
         slots = (self.n_slots,)
-        return np.dtype([("key", "<i8"), ("positions", "<i4", slots), ("values", "<f4", slots), ("sums", "<f8", 3)])
+        return np.dtype([("key", "<i8"), ("positions", "<i4", slots), ("values", "<f4", slots)])
 
     def run(self, rows: DataFrame) -> np.ndarray:
         """The new splits."""
-        summaries = rows.mapInArrow(self._summarise, "part int, summaries binary")
+        summaries = rows.mapInArrow(self._summarise, from_arrow_schema(_SUMMARIES))
+        summaries = summaries.groupBy("part", "identity").agg(*(F.sum(name).alias(name) for name in _SUMS))
         schema = from_arrow_schema(_as_arrow(_NO_SPLITS).schema)
         return _as_splits(summaries.repartitionById(self.n_parts, "part").mapInArrow(self._choose, schema).toArrow())
 
@@ -163,15 +168,14 @@ class _Deepening:
         is_drawn = self.draws.includes(np.hstack(levels), (pairs[:, None] & NODE_MASK) + ABSENT).any(axis=1)
         return is_drawn[which].reshape(positions.shape)
 
-    def _merge(self, summaries: np.ndarray) -> np.ndarray:
-        """Add up the summaries that agree in node and vector."""
-        width = self._summary.fields["sums"][1]
-        identities = np.ndarray(len(summaries), f"V{width}", summaries, strides=summaries.strides).tobytes()
-        identities = pa.Array.from_buffers(pa.binary(width), len(summaries), [None, pa.py_buffer(identities)])
-        groups = identities.dictionary_encode().indices.to_numpy()
-        merged = summaries.take(np.unique(groups, return_index=True)[1])
-        merged["sums"] = sum_by(groups, summaries["sums"])
-        return merged
+    def _merge(self, identities: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        """One summary for the rows of a batch that agree in node and vector."""
+        packed = pa.Array.from_buffers(pa.binary(identities.itemsize), len(sums), [None, pa.py_buffer(identities)])
+        distinct = packed.dictionary_encode()
+        keys = np.frombuffer(distinct.dictionary.buffers()[1], self._identity, len(distinct.dictionary))["key"]
+        parts = mix(keys.astype(np.uint64)) % self.n_parts
+        columns = [parts, distinct.dictionary.cast(pa.binary()), *sum_by(distinct.indices.to_numpy(), sums).T]
+        return pa.record_batch(columns, schema=_SUMMARIES)
 
     def _summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -181,19 +185,15 @@ class _Deepening:
                 keys = (batch["fit"].to_numpy() * self.trees_per_fit + tree) << NODE_BITS | 1
                 keys = descend(self.splits, keys, positions, values, self.depth)[0]
                 is_drawn = self._is_drawn_below(keys, positions)
-                columns = [keys, np.where(is_drawn, positions, ABSENT), np.where(is_drawn, values, 0), sums]
-                summaries = self._merge(np.asarray(np.rec.fromarrays(columns, self._summary)))
-                parts = mix(summaries["key"].astype(np.uint64)) % self.n_parts
-                blocks = {part: summaries.compress(parts == part).tobytes() for part in np.unique(parts).tolist()}
-                yield pa.record_batch({"part": pa.array(list(blocks), pa.int32()), "summaries": list(blocks.values())})
+                columns = [keys, np.where(is_drawn, positions, ABSENT), np.where(is_drawn, values, 0)]
+                yield self._merge(np.asarray(np.rec.fromarrays(columns, self._identity)), sums)
 
     def _choose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = np.empty(0, self._summary)
-        for batch in batches:
-            arrived = b"".join([summaries.tobytes(), *batch["summaries"].to_pylist()])
-            summaries = self._merge(np.frombuffer(arrived, self._summary))
-        if len(summaries):
-            keys, positions, values, sums = (np.ascontiguousarray(summaries[name]) for name in self._summary.names)
+        if arrived := list(filter(len, batches)):
+            summaries = pa.Table.from_batches(arrived)
+            identities = np.frombuffer(b"".join(summaries["identity"].to_numpy()), self._identity)
+            keys, positions, values = (np.ascontiguousarray(identities[name]) for name in self._identity.names)
+            sums = np.column_stack([summaries[name].to_numpy() for name in _SUMS])
             chosen = [root_values(keys, sums)] if self.depth == 0 else []
             for _ in range(self.n_levels):
                 chosen.append(best_splits(self.draws, keys, positions, values, sums))

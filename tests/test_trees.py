@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger.functions.draws import uniform_draw
-from nightledger.models import encoding
+from nightledger.models import encoding, trees
 from nightledger.models.features import Features
 from nightledger.models.learners import BoostedTrees, RandomForest
 from nightledger.models.occupancy import OccupancyModel, TrainingSet, fit_models
@@ -66,6 +66,29 @@ def test_sparse_trees_over_many_tasks_equal_a_dense_exhaustive_search(days, lear
     np.testing.assert_allclose(scored.prob, expected, atol=1e-4)
 
 
+def test_what_the_choosing_task_reads_does_not_grow_with_the_number_of_batches(spark, days, monkeypatch):
+    n_bytes, choose = spark.sparkContext.accumulator(0), trees._Deepening._choose
+
+    def count_and_choose(job, batches):
+        batches = list(batches)
+        n_bytes.add(sum(batch.nbytes for batch in batches))
+        return choose(job, iter(batches))
+
+    monkeypatch.setattr(trees._Deepening, "_choose", count_and_choose)
+    examples = [TrainingSet.of_days(days, FEATURES).examples()]
+
+    def fit():
+        n_bytes.value = 0
+        (model,) = trees.Nursery(examples).boost(n_trees=3, max_depth=1, learning_rate=0.5, seed=1)
+        return model.splits, n_bytes.value
+
+    splits_of_one, bytes_of_one = fit()
+    monkeypatch.setattr(encoding, "_MAX_PATTERNS_PER_TASK", 100)
+    splits_of_many, bytes_of_many = fit()
+    assert bytes_of_many == bytes_of_one > 0
+    np.testing.assert_array_equal(splits_of_many, splits_of_one)
+
+
 def test_rows_of_a_single_class_give_a_model_without_splits(days):
     model = TrainingSet.of_days(days.withColumn("occupied", F.lit(1)), FEATURES).fit(BoostedTrees(2, 2))
     assert set(model.importances().values()) == {0}
