@@ -11,16 +11,20 @@ from nightledger.llm.fingerprints import Chunker
 from nightledger.llm.html_extraction import extract_main_text
 from nightledger.llm.jaccard_join import JaccardJoin
 from nightledger.llm.language_id import LanguageModel
+from nightledger.llm.lexical_search import LexicalSearch
+from nightledger.llm.merkle import Manifest
 from nightledger.llm.mixing import Mixture
 from nightledger.llm.sentence_pieces import PieceCodec
 from nightledger.llm.substring_dedup import remove_repeated_passages
+from nightledger.llm.token_store import TokenStore
 from nightledger.sources.tables import input_path
 
 TRAINING_MIX = Mixture(weights=(5, 2, 1), budget=1.5, max_repeats=2)
+END_OF_DOCUMENT = 1
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``documents``, ``embeddings``, ``pages`` or ``conversations``."""
+    """Read ``documents``, ``embeddings``, ``pages``, ``conversations`` or ``benchmark``."""
     return spark.read.parquet(input_path(data_dir, table))
 
 
@@ -81,3 +85,22 @@ def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None =
     """The SentencePiece ids of each document, and whether they decode to its text."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     return PieceCodec(spark, model_file).with_ids(docs).drop("text")
+
+
+def stored_tokens(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the documents' token ids to binary files in a new folder, and list what is read back, with checksums."""
+    docs, folder = read_corpus(spark, data_dir, "documents"), output_folder(spark, out_dir, "tokens")
+    stored = TokenStore.write(docs, folder, END_OF_DOCUMENT, tokenizer_file).documents(packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str, *, search: LexicalSearch = LexicalSearch()) -> DataFrame:
+    """For each benchmark item, the documents that match it best by BM25."""
+    return search.rank(read_corpus(spark, data_dir, "benchmark"), read_corpus(spark, data_dir, "documents"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a Merkle manifest of the documents, and give each the proof that it belongs to the corpus."""
+    return Manifest.build(read_corpus(spark, data_dir, "documents"), output_folder(spark, out_dir, "manifest")).proofs()
