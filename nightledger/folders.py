@@ -80,11 +80,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return stream.readAllBytes().decode()
+        return stream.readAllBytes()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    return read_bytes(spark, path).decode()
 
 
 def create_marker(spark: SparkSession, path: str, note: str = "") -> None:
@@ -104,14 +109,18 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
 
     Nothing is overwritten, so a stop leaves the earlier version in force and its readers undisturbed.
     """
-    versions = marked_subfolders(spark, path, _VERSION_MARKER)
-    number = int(versions[-1].split("-")[0]) + 1 if versions else 0
+    names = marked_subfolders(spark, path, _VERSION_MARKER)
+    number = int(names[-1].split("-")[0]) + 1 if names else 0
     folder = f"{path}/{number:09d}-{uuid.uuid4().hex[:8]}"
     yield folder
     create_marker(spark, f"{folder}/{_VERSION_MARKER}")
 
 
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the complete versions at ``path``, oldest first."""
+    return [f"{path}/{name}" for name in marked_subfolders(spark, path, _VERSION_MARKER)]
+
+
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder of the last complete version at ``path``, or ``path`` itself if it has none."""
-    versions = marked_subfolders(spark, path, _VERSION_MARKER)
-    return f"{path}/{versions[-1]}" if versions else str(path)
+    return [str(path), *versions(spark, path)][-1]

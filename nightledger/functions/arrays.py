@@ -1,6 +1,7 @@
 """Small NumPy helpers for the work inside a task."""
 
 import numpy as np
+import pyarrow as pa
 
 # The multipliers of the SplitMix64 finaliser.
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -18,3 +19,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     marks = np.ones(len(values), bool)
     marks[1:] = values[1:] != values[:-1]
     return marks
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities, without overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """Some lists of equal length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Cumulative probabilities of a Poisson count with mean 1. The tail beyond them is below 1e-10.
-_POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(13)))
+POISSON_STEPS = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(13)))
 
 
 def uniform_draw(seed: int, *key: Column | str) -> Column:
@@ -20,7 +20,7 @@ def uniform_draw(seed: int, *key: Column | str) -> Column:
 
 def poisson_count(uniform: Column) -> Column:
     """Turn a uniform draw into how often an item appears in a resample with replacement."""
-    count = F.when(uniform < _POISSON_STEPS[0], 0)
-    for value, step in enumerate(_POISSON_STEPS[1:], start=1):
+    count = F.when(uniform < POISSON_STEPS[0], 0)
+    for value, step in enumerate(POISSON_STEPS[1:], start=1):
         count = count.when(uniform < step, value)
-    return count.otherwise(len(_POISSON_STEPS))
+    return count.otherwise(len(POISSON_STEPS))

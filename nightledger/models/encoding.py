@@ -17,7 +17,6 @@ from pyspark.sql.types import NumericType, StructType
 
 from nightledger import folders
 from nightledger.models.features import Features
-from nightledger.models.tree_splits import ABSENT
 from nightledger.operators.rows import running_totals
 from nightledger.scaling import broadcast_if_small, materialize
 from nightledger.sources.tables import summary_table
@@ -119,15 +118,15 @@ class Encoder:
         parsed = F.from_json(F.expr(f"to_json(struct({sparse} AS v))"), StructType().add("v", VectorUDT()))
         return parsed["v"].alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
 
-    def slots(self, n_slots: int = 0) -> list[Column]:
-        """For looked-up rows, the same vector as ``positions`` and ``values`` with one slot per feature.
+    def values(self) -> Column:
+        """For looked-up rows, the same vector as one value per feature: its number, or its level counted from 1.
 
-        Absent positions pad it to ``n_slots``.
+        A null number is 0, and so is a null or unseen level.
         """
-        entries = self._entries() + [("NULL", "0D")] * (n_slots - len(self.features.names))
-        positions = ", ".join(f"coalesce({at}, {ABSENT})" for at, _ in entries)
-        values = ", ".join(value for _, value in entries)
-        return [F.expr(f"array({positions})").alias("positions"), F.expr(f"array({values})").alias("values")]
+        values = [f"double(`{name}`) + 0" for name in self.features.numeric]
+        values += [f"`{name}_rank` + 1D" for name in self.features.categorical]
+        listed = ", ".join(f"coalesce({value}, 0D)" for value in values)
+        return F.expr(f"cast(array({listed}) AS array<double>)").alias("values")
 
     def save(self, path: str) -> None:
         """Write the levels and the layout into a new folder."""
@@ -154,13 +153,23 @@ class Encoder:
 
 @dataclass(frozen=True)
 class Examples:
-    """The input of one fit: ``n_patterns`` looked-up rows with label and weight, which stand for ``n_rows`` days."""
+    """The input of one fit.
 
-    rows: DataFrame
+    Attributes:
+        all_rows: looked-up patterns with label and weight. Those marked ``is_held_out`` may only be measured on.
+        n_rows, n_patterns: the days and the patterns of the others.
+    """
+
+    all_rows: DataFrame
     encoder: Encoder
     n_rows: int
     n_patterns: int
 
+    @property
+    def rows(self) -> DataFrame:
+        """The patterns to learn from."""
+        return self.all_rows.where("NOT is_held_out")
+
     @staticmethod
     def n_tasks(spark: SparkSession, n_patterns: int, fits_at_once: int = 1) -> int:
         """Among how many tasks to share the patterns of a fit that shares the cluster with others."""

@@ -1,9 +1,9 @@
 """The model families and their settings."""
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, Protocol, Self
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.concurrency import map_concurrently
+from nightledger.models.boosting import Boosting, BoostingSettings
 from nightledger.models.encoding import Encoder, Examples
 from nightledger.models.features import LABEL, WEIGHT
-from nightledger.models.trees import Nursery, TreeEnsemble
+from nightledger.models.logistic import LogisticModel, fit_logistic_model
+from nightledger.models.nursery import TreeSettings, grow_forests
+from nightledger.models.trees import TreeEnsemble
 
-log = logging.getLogger(__name__)
-
-_DEEPEST_TREE = 30
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -44,7 +44,7 @@ class MllibClassifier:
         return cls(PipelineModel.read().session(spark).load(path).stages[0])
 
 
-Classifier = TreeEnsemble | MllibClassifier
+Classifier = TreeEnsemble | LogisticModel | MllibClassifier
 
 
 class Learner(Protocol):
@@ -52,8 +52,8 @@ class Learner(Protocol):
 
     name: str
 
-    def fit(self, examples: Sequence[Examples]) -> Sequence[Classifier]:
-        """One classifier for each set of training rows."""
+    def fit(self, examples: Sequence[Examples], progress_dir: str | None = None) -> Sequence[Classifier]:
+        """One classifier for each set of training rows. A long fit may keep its progress in ``progress_dir``."""
 
 
 class MllibLearner(ABC):
@@ -63,7 +63,7 @@ class MllibLearner(ABC):
     def estimator(self, n_rows: int) -> Estimator:
         """An unfitted classifier for ``n_rows`` training rows."""
 
-    def fit(self, examples: Sequence[Examples]) -> list[MllibClassifier]:
+    def fit(self, examples: Sequence[Examples], progress_dir: str | None = None) -> list[MllibClassifier]:
         """One classifier for each set of training rows, fitted side by side."""
 
         def fit_one(own: Examples) -> MllibClassifier:
@@ -75,46 +75,59 @@ class MllibLearner(ABC):
 
 
 @dataclass(frozen=True)
-class _Trees:
-    n_trees: int
-    max_depth: int
-    seed: int = 1
-
-    def __post_init__(self):
-        if self.n_trees < 1 or not 1 <= self.max_depth <= _DEEPEST_TREE:
-            raise ValueError(f"A model needs at least one tree, of depth 1 to {_DEEPEST_TREE}")
-
-
-@dataclass(frozen=True)
-class BoostedTrees(_Trees):
+class BoostedTrees(BoostingSettings):
     """The production model: gradient-boosted trees on all rows, sampling positions at each split."""
 
     name: ClassVar[str] = "gbt"
     n_trees: int = 1000
     max_depth: int = 10
-    learning_rate: float = 0.05
 
-    def fit(self, examples: Sequence[Examples]) -> list[TreeEnsemble]:
-        """One ensemble for each set of training rows, all grown in the same Spark jobs."""
-        return Nursery(examples).boost(self.n_trees, self.max_depth, self.learning_rate, self.seed)
+    def fit(self, examples: Sequence[Examples], progress_dir: str | None = None) -> list[TreeEnsemble]:
+        """One ensemble for each set of training rows, all grown in the same Spark jobs. It resumes after a stop."""
+        return [own.ensemble for own in Boosting(examples, [self] * len(examples), progress_dir=progress_dir).run()]
 
 
 @dataclass(frozen=True)
-class RandomForest(_Trees):
-    """A random forest whose trees differ in the positions that they sample at each split. Rows are not resampled."""
+class RandomForest(TreeSettings):
+    """A random forest: each tree sees its own resample of the patterns, and each node its own positions."""
 
     name: ClassVar[str] = "rf"
     n_trees: int = 60
     max_depth: int = 10
 
-    def fit(self, examples: Sequence[Examples]) -> list[TreeEnsemble]:
+    def fit(self, examples: Sequence[Examples], progress_dir: str | None = None) -> list[TreeEnsemble]:
         """One forest for each set of training rows, all grown in the same Spark jobs."""
-        return Nursery(examples).grow_forests(self.n_trees, self.max_depth, self.seed)
+        return grow_forests(examples, self)
 
 
 @dataclass(frozen=True)
-class Logistic(MllibLearner):
-    """Unscaled logistic regression: summed log loss plus ``penalty`` times half the squared weights."""
+class Logistic:
+    """Unscaled logistic regression: summed log loss plus ``penalty`` times half the squared weights.
+
+    The homes' weights stay in a table, so there may be any number of them.
+    """
+
+    name: ClassVar[str] = "lr"
+    penalty: float = 1.0
+    max_iterations: int = 100
+    tolerance: float = 1e-9
+
+    def __post_init__(self):
+        if self.penalty <= 0:
+            raise ValueError("Indicators that add up to 1 have no unique weights without a positive penalty")
+
+    def fit(self, examples: Sequence[Examples], progress_dir: str | None = None) -> list[LogisticModel]:
+        """One model for each set of training rows, fitted side by side."""
+        fit_one = partial(fit_logistic_model, **vars(self))
+        return map_concurrently(examples[0].rows.sparkSession, fit_one, examples)
+
+
+@dataclass(frozen=True)
+class WideLogistic(MllibLearner):
+    """The same regression by MLlib's L-BFGS, for features of which others than the home have thousands of levels.
+
+    It takes many more Spark jobs, and holds all weights in one process.
+    """
 
     name: ClassVar[str] = "lr"
     penalty: float = 1.0
@@ -126,12 +139,5 @@ class Logistic(MllibLearner):
         settings = {"regParam": self.penalty / n_rows, "maxIter": self.max_iterations, "tol": self.tolerance}
         return LogisticRegression(family="binomial", standardization=False, **settings)
 
-    def fit(self, examples: Sequence[Examples]) -> list[MllibClassifier]:
-        """Iterate until the loss settles within the tolerance, and warn of a fit that runs out of iterations."""
-        classifiers = super().fit(examples)
-        if any(fitted.model.summary.totalIterations >= self.max_iterations for fitted in classifiers):
-            log.warning("Logistic regression has not converged after %d iterations", self.max_iterations)
-        return classifiers
-
 
 MODEL_FAMILIES = (BoostedTrees(), RandomForest(), Logistic())

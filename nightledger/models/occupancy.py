@@ -60,9 +60,10 @@ class OccupancyModel:
         return cls(Encoder.load(spark, f"{folder}/encoder"), kind.load(spark, f"{folder}/classifier"))
 
 
-def fit_models(learner: Learner, examples: Sequence[Examples]) -> list[OccupancyModel]:
-    """Fit one learner on several sets of training rows at once."""
-    return [OccupancyModel(own.encoder, classifier) for own, classifier in zip(examples, learner.fit(examples))]
+def fit_models(learner: Learner, examples: Sequence[Examples], progress_dir: str | None = None) -> list[OccupancyModel]:
+    """Fit one learner on several sets of training rows at once. With ``progress_dir``, boosting resumes after a stop."""
+    classifiers = learner.fit(examples, progress_dir)
+    return [OccupancyModel(own.encoder, classifier) for own, classifier in zip(examples, classifiers)]
 
 
 class TrainingSet:
@@ -100,12 +101,18 @@ class TrainingSet:
     def examples(self, without: str | None = None) -> Examples:
         """What a learner is given, optionally with a feature removed."""
         encoder = self.encoder.without(without) if without else self.encoder
-        return Examples(self._rows.where("NOT is_held_out"), encoder, self.n_rows, self._n_patterns)
+        return Examples(self._rows, encoder, self.n_rows, self._n_patterns)
 
-    def fit(self, learner: Learner) -> OccupancyModel:
-        """Fit one model."""
-        return fit_models(learner, [self.examples()])[0]
+    def fit(self, learner: Learner, progress_dir: str | None = None) -> OccupancyModel:
+        """Fit one model; see :func:`fit_models`."""
+        return fit_models(learner, [self.examples()], progress_dir)[0]
 
-    def score_held_out(self, model: OccupancyModel) -> DataFrame:
-        """The held-out patterns with the ``prob`` of a model that was fitted on this set."""
-        return model.score_looked_up(self._rows.where("is_held_out"), *self.encoder.features.names, LABEL, WEIGHT)
+    def score_held_out(self, model: OccupancyModel, sizes: Sequence[int] = ()) -> DataFrame:
+        """The held-out patterns with the ``prob`` of a model that was fitted on this set.
+
+        With ``sizes`` each comes once per size, scored by the model's first ``n_trees`` trees.
+        """
+        rows, kept = self._rows.where("is_held_out"), (*self.encoder.features.names, LABEL, WEIGHT)
+        if sizes:
+            return model.classifier.score_stages(rows, model.encoder, sizes, *kept)
+        return model.score_looked_up(rows, *kept)

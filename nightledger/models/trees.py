@@ -1,281 +1,116 @@
-"""Growing tree ensembles on Spark over one-hot vectors of any width.
+"""A fitted ensemble of decision trees: scoring with all its trees or with its first few, saving and loading."""
 
-MLlib's trees keep a bin for every position of every row, which is quadratic in the number of homes. Here a row costs
-its own few entries. One Spark job deepens every growing tree by five levels:
-
-1. Each task leads its rows to their nodes and blanks the positions that none of the next five levels has drawn. Of
-   n positions about 31 times the root of n remain, so at scale most rows become equal and are summed on the spot.
-2. Spark adds up the sums that agree in node and vector, so that one of each is left however many batches there are.
-3. These are shuffled by node, and a task chooses the splits of its nodes from them.
-
-Only the splits are collected. The trees of a forest grow in the same jobs, and so do the models of all folds.
-"""
-
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from nightledger.functions.arrays import mix
-from nightledger.models.encoding import Encoder, Examples
-from nightledger.models.features import LABEL, WEIGHT
-from nightledger.models.tree_splits import (
-    ABSENT,
-    NODE_BITS,
-    NODE_MASK,
-    SPLIT,
-    Draws,
-    best_splits,
-    children,
-    descend,
-    root_values,
-    sum_by,
-)
-from nightledger.operators.rows import union_all
-from nightledger.scaling import materialize
+from nightledger import folders
+from nightledger.functions.arrays import as_matrix, sigmoid
+from nightledger.models.binning import Bins
+from nightledger.models.encoding import Encoder
+from nightledger.models.tree_draws import bag_counts, combine, row_hashes
+from nightledger.models.tree_nodes import LEAF, NODE, Trees, tree_numbers
 from nightledger.shipping import ship_library
 
-LEVELS_PER_JOB = 5
-
-# Boosted scores are stored after this many trees; in between, tasks add the newer trees themselves.
-_TREES_PER_CHECKPOINT = 8
-# Gradients lie on a grid this fine, so their sums are exact and do not depend on the order of the rows.
-_GRID = 2.0**-20
-# Numbers keep 12 bits of their mantissa, which bounds the distinct values of a feature.
-_VALUE_BITS = np.uint32(0xFFFFF800)
-_NO_SPLITS = np.empty(0, SPLIT)
-_SUMS = ("weight", "gradient", "curvature")
-_SUMMARIES = pa.schema({"part": pa.int32(), "identity": pa.binary(), **dict.fromkeys(_SUMS, pa.float64())})
-
-Gradients = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-
-
-def _sigmoid(scores: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(scores / 2)) / 2
-
-
-def _vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    positions, values = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("positions", "values"))
-    return positions, (values.astype(np.float32).view(np.uint32) & _VALUE_BITS).view(np.float32)
-
-
-def _tree_scores(splits: np.ndarray, trees: np.ndarray, vectors: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    n_levels = int((splits["key"] & NODE_MASK).max()).bit_length() + 1
-    return descend(splits, trees << NODE_BITS, *vectors, n_levels)[1]
-
-
-def _as_arrow(splits: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({name: np.ascontiguousarray(splits[name]) for name in SPLIT.names})
-
-
-def _as_splits(table: pa.Table) -> np.ndarray:
-    columns = table.sort_by("key").select(SPLIT.names).columns
-    return np.asarray(np.rec.fromarrays([column.to_numpy() for column in columns], SPLIT))
+# The pairs of a row and a tree that a task follows at once.
+PAIRS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Fitted trees, as their splits sorted by key. Boosted trees add up to log-odds; others are averaged."""
+    """Fitted trees. Their size is bounded by their settings, whatever the size of the data.
 
-    splits: np.ndarray
-    is_boosted: bool
+    Attributes:
+        nodes: the splits and leaves, sorted by key.
+        log_odds: what the leaves of boosted trees are added to. None for a forest, whose leaves are averaged.
+        seed: what the trees' draws were made from.
+    """
+
+    nodes: np.ndarray
+    bins: Bins
+    log_odds: float | None
+    seed: int
+
+    @property
+    def is_boosted(self) -> bool:
+        """Whether each tree corrects those before it."""
+        return self.log_odds is not None
 
     @property
     def n_trees(self) -> int:
         """The number of trees."""
-        return int(self.splits["key"][-1] >> NODE_BITS) + 1
+        return int(tree_numbers(self.nodes[-1])) + 1
+
+    def first(self, n_trees: int) -> Self:
+        """The model that the same settings with fewer trees would have given."""
+        return replace(self, nodes=self.nodes[: tree_numbers(self.nodes).searchsorted(n_trees)])
 
     def score(self, rows: DataFrame, encoder: Encoder, *kept: str) -> DataFrame:
-        """The ``kept`` columns and ``prob`` of looked-up rows. The trees' size is bounded by their settings."""
+        """The ``kept`` columns and ``prob`` of looked-up rows."""
+        return self.score_stages(rows, encoder, [self.n_trees], *kept).drop("n_trees")
+
+    def score_stages(
+        self, rows: DataFrame, encoder: Encoder, sizes: Sequence[int], *kept: str, out_of_bag: bool = False
+    ) -> DataFrame:
+        """Score looked-up rows with the first ``n_trees`` trees for each of ``sizes``, following each tree once.
+
+        With ``out_of_bag``, a training row of a forest is scored only by the trees that did not see it, and has a
+        null ``prob`` if there are none.
+        """
+        if not all(1 <= size <= self.n_trees for size in sizes):
+            raise ValueError(f"The model has {self.n_trees} trees, so it cannot be cut to {list(sizes)}")
+        if out_of_bag and self.is_boosted:
+            raise ValueError("Only a forest leaves rows out of its bags")
         ship_library(rows.sparkSession)
-        shared = rows.sparkSession.sparkContext.broadcast(self)
+        shared, sizes = rows.sparkSession.sparkContext.broadcast(self.first(max(sizes))), np.array(sizes, np.int32)
 
-        def add_probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = shared.value
+            trees, n_rows = Trees(model.nodes), max(PAIRS_AT_ONCE // model.n_trees, 1)
             for batch in filter(len, batches):
-                yield batch.select(kept).append_column("prob", pa.array(shared.value.probabilities(batch)))
-
-        schema = rows.select(*kept, F.lit(0.0).alias("prob")).schema
-        return rows.select(*kept, *encoder.slots()).mapInArrow(add_probabilities, schema)
-
-    def probabilities(self, batch: pa.RecordBatch) -> np.ndarray:
-        """The probability of each row of a batch with ``positions`` and ``values``."""
-        vectors = _vectors(batch)
-        trees = np.split(self.splits, np.flatnonzero(self.splits["key"] & NODE_MASK == 0)[1:])
-        scores = sum(_tree_scores(tree, np.full(len(batch), number), vectors) for number, tree in enumerate(trees))
-        return _sigmoid(scores) if self.is_boosted else (scores / len(trees)).clip(0, 1)
+                parts = np.split(as_matrix(batch["values"]), range(n_rows, len(batch), n_rows))
+                probs = np.concatenate([model._stages(trees, part, sizes, out_of_bag) for part in parts]).ravel()
+                columns = {name: batch[name].take(np.arange(len(batch)).repeat(len(sizes))) for name in kept}
+                stages = {"n_trees": np.tile(sizes, len(batch)), "prob": pa.array(probs, from_pandas=True)}
+                yield pa.record_batch(columns | stages)
+
+        schema = rows.select(*kept).schema.toNullable().add("n_trees", "integer").add("prob", "double")
+        return rows.select(*kept, encoder.values()).mapInArrow(score_batches, schema)
+
+    def _stages(self, trees: Trees, values: np.ndarray, sizes: np.ndarray, out_of_bag: bool) -> np.ndarray:
+        """The probability of each row at each size."""
+        leaf_values = trees.values[trees.descend(self.bins.codes(values), trees.roots)]
+        if self.is_boosted:
+            return sigmoid(self.log_odds + leaf_values.cumsum(axis=1)[:, sizes - 1])
+        votes = np.ones(leaf_values.shape)
+        if out_of_bag:
+            tree_hashes = combine(np.array([self.seed]), np.arange(self.n_trees))
+            votes = bag_counts(combine(tree_hashes, row_hashes(values)[:, None])) == 0
+        total, n_votes = (terms.cumsum(axis=1)[:, sizes - 1] for terms in (leaf_values * votes, votes))
+        return np.divide(total, n_votes, out=np.full(total.shape, np.nan), where=n_votes > 0).clip(0, 1)
 
     def gains(self, n_features: int) -> np.ndarray:
         """The gain from all splits on each feature."""
-        return np.bincount(self.splits["slot"], self.splits["gain"], n_features)
+        splits = self.nodes[self.nodes["slot"] != LEAF]
+        return np.bincount(splits["slot"], splits["gain"], n_features)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the splits as a table."""
-        splits = spark.createDataFrame(pa.table(_as_arrow(self.splits)))
-        splits.withColumn("is_boosted", F.lit(self.is_boosted)).write.parquet(path)
+        """Write the nodes as a table, and the rest as JSON."""
+        nodes = pa.table({name: np.ascontiguousarray(self.nodes[name]) for name in NODE.names})
+        spark.createDataFrame(nodes).write.parquet(f"{path}/nodes")
+        summary = {"cuts": self.bins.cuts, "log_odds": self.log_odds, "seed": self.seed}
+        folders.write_text(spark, f"{path}/ensemble.json", json.dumps(summary))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what :meth:`save` wrote."""
-        table = spark.read.parquet(path).toArrow()
-        return cls(_as_splits(table), table["is_boosted"][0].as_py())
-
-
-@dataclass(frozen=True)
-class _Deepening:
-    """One job that adds ``n_levels`` below ``depth`` to every growing tree.
-
-    Attributes:
-        splits: what has been chosen so far.
-        trees_per_fit: the growing trees of one model have consecutive numbers.
-        n_parts: the tasks among which the nodes are shared.
-    """
-
-    draws: Draws
-    gradients: Gradients
-    trees_per_fit: int
-    n_slots: int
-    n_parts: int
-    splits: np.ndarray
-    depth: int = 0
-    n_levels: int = LEVELS_PER_JOB
-
-    @property
-    def _identity(self) -> np.dtype:
-        """A node and a vector, whose bytes tell the summaries apart."""
-        slots = (self.n_slots,)
-        return np.dtype([("key", "<i8"), ("positions", "<i4", slots), ("values", "<f4", slots)])
-
-    def run(self, rows: DataFrame) -> np.ndarray:
-        """The new splits."""
-        summaries = rows.mapInArrow(self._summarise, from_arrow_schema(_SUMMARIES))
-        summaries = summaries.groupBy("part", "identity").agg(*(F.sum(name).alias(name) for name in _SUMS))
-        schema = from_arrow_schema(_as_arrow(_NO_SPLITS).schema)
-        return _as_splits(summaries.repartitionById(self.n_parts, "part").mapInArrow(self._choose, schema).toArrow())
-
-    def _is_drawn_below(self, keys: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        groups, nodes = pd.factorize(keys)
-        which, pairs = pd.factorize((groups[:, None] << NODE_BITS | positions - ABSENT).ravel())
-        levels = [nodes[pairs >> NODE_BITS, None]]
-        for _ in range(self.n_levels - 1):
-            levels.append(np.hstack([children(levels[-1], side) for side in (0, 1)]))
-        is_drawn = self.draws.includes(np.hstack(levels), (pairs[:, None] & NODE_MASK) + ABSENT).any(axis=1)
-        return is_drawn[which].reshape(positions.shape)
-
-    def _merge(self, identities: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        """One summary for the rows of a batch that agree in node and vector."""
-        packed = pa.Array.from_buffers(pa.binary(identities.itemsize), len(sums), [None, pa.py_buffer(identities)])
-        distinct = packed.dictionary_encode()
-        keys = np.frombuffer(distinct.dictionary.buffers()[1], self._identity, len(distinct.dictionary))["key"]
-        parts = mix(keys.astype(np.uint64)) % self.n_parts
-        columns = [parts, distinct.dictionary.cast(pa.binary()), *sum_by(distinct.indices.to_numpy(), sums).T]
-        return pa.record_batch(columns, schema=_SUMMARIES)
-
-    def _summarise(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            positions, values = _vectors(batch)
-            sums = np.round(np.column_stack([batch[WEIGHT].to_numpy(), *self.gradients(batch)]) / _GRID) * _GRID
-            for tree in range(self.trees_per_fit):
-                keys = (batch["fit"].to_numpy() * self.trees_per_fit + tree) << NODE_BITS | 1
-                keys = descend(self.splits, keys, positions, values, self.depth)[0]
-                is_drawn = self._is_drawn_below(keys, positions)
-                columns = [keys, np.where(is_drawn, positions, ABSENT), np.where(is_drawn, values, 0)]
-                yield self._merge(np.asarray(np.rec.fromarrays(columns, self._identity)), sums)
-
-    def _choose(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if arrived := list(filter(len, batches)):
-            summaries = pa.Table.from_batches(arrived)
-            identities = np.frombuffer(b"".join(summaries["identity"].to_numpy()), self._identity)
-            keys, positions, values = (np.ascontiguousarray(identities[name]) for name in self._identity.names)
-            sums = np.column_stack([summaries[name].to_numpy() for name in _SUMS])
-            chosen = [root_values(keys, sums)] if self.depth == 0 else []
-            for _ in range(self.n_levels):
-                chosen.append(best_splits(self.draws, keys, positions, values, sums))
-                keys = descend(chosen[-1], keys, positions, values, 1)[0]
-            yield _as_arrow(np.concatenate(chosen))
-
-
-class Nursery:
-    """The training rows of several models in one table, marked by ``fit``, on which their trees grow together."""
-
-    def __init__(self, examples: Sequence[Examples]):
-        spark = examples[0].rows.sparkSession
-        ship_library(spark)
-        self._widths = np.array([own.encoder.width for own in examples])
-        self._n_slots = max(len(own.encoder.features.names) for own in examples)
-        self._n_parts = Examples.n_tasks(spark, sum(own.n_patterns for own in examples))
-        rows = union_all(
-            own.rows.select(F.lit(fit).cast("long").alias("fit"), *own.encoder.slots(self._n_slots), LABEL, WEIGHT)
-            for fit, own in enumerate(examples)
-        )
-        merged = rows.repartition(self._n_parts, "positions").groupBy("fit", "positions", "values")
-        merged = merged.agg(F.sum(F.col(WEIGHT) * F.col(LABEL)).alias(LABEL), F.sum(WEIGHT).alias(WEIGHT))
-        self._rows = materialize(merged.sortWithinPartitions("fit"))
-
-    def grow_forests(self, n_trees: int, max_depth: int, seed: int) -> list[TreeEnsemble]:
-        """For each model, independent trees whose leaves hold the occupancy of their rows."""
-        splits = self._grow(self._rows, _occupancy, (seed << NODE_BITS) + np.arange(n_trees), max_depth)
-        fits, trees = np.divmod(splits["key"] >> NODE_BITS, n_trees)
-        return self._ensembles(splits, fits, trees, is_boosted=False)
-
-    def boost(self, n_trees: int, max_depth: int, learning_rate: float, seed: int) -> list[TreeEnsemble]:
-        """For each model, trees that each take a damped Newton step on the log loss, starting from the base rate."""
-        totals = self._rows.groupBy("fit").agg(F.sum(LABEL) / F.sum(WEIGHT)).collect()
-        base_rates = np.clip([rate for _, rate in sorted(totals)], 1e-9, 1 - 1e-9)
-        log_odds = np.log(base_rates / (1 - base_rates))
-        rows = self._rows.withColumn("score", F.get(F.lit(log_odds), F.col("fit").cast("int")))
-        stages, unstored = [], []
-        for number in range(n_trees):
-            if len(unstored) == _TREES_PER_CHECKPOINT:
-                rows, unstored = materialize(rows.mapInArrow(partial(_with_scores, unstored), rows.schema)), []
-            trees = self._grow(rows, partial(_log_loss, unstored), np.array([(seed << NODE_BITS) + number]), max_depth)
-            for side in ("left_step", "right_step"):
-                trees[side] *= learning_rate
-            stages.append(trees)
-            unstored.append(trees)
-        stages[0]["right_step"][stages[0]["key"] & NODE_MASK == 0] += log_odds
-        splits, numbers = np.concatenate(stages), np.repeat(np.arange(n_trees), list(map(len, stages)))
-        return self._ensembles(splits, splits["key"] >> NODE_BITS, numbers, is_boosted=True)
-
-    def _grow(self, rows: DataFrame, gradients: Gradients, seeds: np.ndarray, max_depth: int) -> np.ndarray:
-        """The splits of one tree per model and seed."""
-        draws = Draws(np.tile(seeds, len(self._widths)), np.repeat(self._widths, len(seeds)))
-        job = _Deepening(draws, gradients, len(seeds), self._n_slots, self._n_parts, _NO_SPLITS)
-        for depth in range(0, max_depth, LEVELS_PER_JOB):
-            n_levels, n_parts = min(LEVELS_PER_JOB, max_depth - depth), min(self._n_parts, len(draws.seeds) << depth)
-            job = replace(job, depth=depth, n_levels=n_levels, n_parts=n_parts)
-            splits = np.concatenate([job.splits, job.run(rows)])
-            job = replace(job, splits=splits[np.argsort(splits["key"])])
-        return job.splits
-
-    def _ensembles(
-        self, splits: np.ndarray, fits: np.ndarray, trees: np.ndarray, is_boosted: bool
-    ) -> list[TreeEnsemble]:
-        splits["key"] = trees << NODE_BITS | splits["key"] & NODE_MASK
-        return [TreeEnsemble(splits[fits == fit], is_boosted) for fit in range(len(self._widths))]
-
-
-def _occupancy(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return batch[LABEL].to_numpy(), batch[WEIGHT].to_numpy()
-
-
-def _scores(stages: Sequence[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
-    fits, vectors = batch["fit"].to_numpy(), _vectors(batch)
-    return sum((_tree_scores(trees, fits, vectors) for trees in stages), batch["score"].to_numpy())
-
-
-def _with_scores(stages: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        yield batch.drop_columns("score").append_column("score", pa.array(_scores(stages, batch)))
-
-
-def _log_loss(stages: Sequence[np.ndarray], batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    n_occupied, n_days = _occupancy(batch)
-    chance = _sigmoid(_scores(stages, batch))
-    return n_occupied - n_days * chance, n_days * chance * (1 - chance)
+        table = spark.read.parquet(f"{path}/nodes").toArrow().sort_by("key")
+        nodes = np.asarray(np.rec.fromarrays([table[name].to_numpy() for name in NODE.names], NODE))
+        summary = json.loads(folders.read_text(spark, f"{path}/ensemble.json"))
+        return cls(nodes, Bins(summary.pop("cuts")), **summary)

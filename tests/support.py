@@ -86,6 +86,11 @@ def auc(labels: pd.Series, guesses: pd.Series) -> float:
     return (guesses.rank()[labels == 1].mean() - (n_occupied + 1) / 2) / (len(labels) - n_occupied)
 
 
+def log_loss(scored: pd.DataFrame) -> float:
+    """The mean cross-entropy of rows with ``occupied`` and ``prob``."""
+    return -np.log(np.where(scored.occupied, scored.prob, 1 - scored.prob)).mean()
+
+
 def rule_auc(train: pd.DataFrame, test: pd.DataFrame) -> float:
     """The AUC of predicting the training mean of each season and day type."""
     means = train.groupby(["season", "weekend"], dropna=False).occupied.mean().rename("guess").reset_index()

@@ -1,21 +1,28 @@
 """The sparse tree learners against a dense, exhaustive one, and on a made-up portfolio of thousands of homes."""
 
+from dataclasses import replace
 from datetime import date
+from math import comb
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.functions.arrays import mix
 from nightledger.functions.draws import uniform_draw
-from nightledger.models import encoding, trees
-from nightledger.models.features import Features
+from nightledger.models import boosting, deepening, encoding, nursery
+from nightledger.models.boosting import Boosting
+from nightledger.models.deepening import LEVEL_BITS, Deepening
+from nightledger.models.features import Features, count_patterns
+from nightledger.models.histograms import in_units
 from nightledger.models.learners import BoostedTrees, RandomForest
 from nightledger.models.occupancy import OccupancyModel, TrainingSet, fit_models
-from nightledger.models.tree_splits import NODE_BITS, Draws
+from nightledger.models.tree_draws import bag_counts, combine, is_drawn, row_hashes, sampled_days
+from nightledger.models.validation import Folds, fold_metrics, learning_curve, out_of_bag_curve
 from nightledger.plans.modelling import datasets, training
 from nightledger.sources.schemas import SCHEMAS
 from nightledger.sources.tables import summary_table
-from tests.support import auc, input_frame, rule_auc, start_all, to_frame
+from tests.support import auc, input_frame, log_loss, rule_auc, start_all, stop_before_marker, to_frame
 
 FEATURES = Features(("rating", "weekend"), ("town", "beds"))
 
@@ -29,64 +36,257 @@ def days(spark):
     return rows.withColumn("occupied", (uniform_draw(1, "id") < chance).cast("int"))
 
 
-def dense_tree(matrix, gradients, curvatures, draws, depth, node=1):
-    """Each row's leaf value, found by trying every cut of every drawn column."""
-    if not depth or not len(matrix):
-        return np.full(len(matrix), gradients.sum() / (curvatures.sum() or 1))
+@pytest.fixture(scope="module")
+def training_set(days):
+    return TrainingSet.of_days(days, FEATURES)
+
+
+def with_holdout(days):
+    patterns = count_patterns(days.withColumn("is_test", F.col("id") >= 3000), FEATURES, "is_test")
+    return TrainingSet(patterns.where("NOT is_test"), FEATURES, patterns.where("is_test"))
+
+
+@pytest.fixture
+def jobs(monkeypatch):
+    """Gains an entry for each Spark job that deepens trees."""
+    calls, run = [], Deepening.run
+    monkeypatch.setattr(Deepening, "run", lambda *arguments: calls.append(1) or run(*arguments))
+    return calls
+
+
+class DenseTree:
+    """A tree over a dense matrix of the patterns, which tries every cut of every drawn column."""
+
+    def __init__(self, patterns, learner, number):
+        numbers = patterns[list(FEATURES.numeric)].to_numpy(float)
+        levels = patterns[list(FEATURES.categorical)].rank(method="dense").fillna(0).to_numpy(int)
+        self.columns = {slot << LEVEL_BITS: column for slot, column in enumerate(numbers.T)}
+        for slot, column in enumerate(levels.T, len(self.columns)):
+            self.columns |= {slot << LEVEL_BITS | level: column == level for level in range(1, column.max() + 1)}
+        self.hash = combine(np.array([learner.seed]), np.array([number]))
+        self.chance = np.array(learner.position_chance(len(self.columns)))
+        self.nodes, self.depth = np.ones(len(patterns), int), 0
+
+        lots = combine(self.hash, row_hashes(np.ascontiguousarray(np.column_stack([numbers, levels]))))
+        days = np.array([patterns.n_occupied, patterns.n_days - patterns.n_occupied], float)
+        if learner.name == "rf":
+            days *= bag_counts(lots)
+        elif learner.row_share < 1:
+            days = sampled_days(days, learner.row_share, np.array([lots, mix(lots)]))
+        self.n_occupied, self.n_days = days[0], days.sum(axis=0)
+
+    def deepen(self, gradients):
+        def explained(rows):
+            return (in_units(gradients[rows]).sum() / in_units(1.0)) ** 2 / (self.n_days[rows].sum() or 1)
+
+        goes_right = np.zeros(len(self.nodes), bool)
+        for node in np.unique(self.nodes):
+            own = self.nodes == node
+            drawn = is_drawn(combine(self.hash, np.array([node])), np.array(list(self.columns)), self.chance)
+            columns = [column for column, is_chosen in zip(self.columns.values(), drawn) if is_chosen]
+            cuts = [own & (column >= cut) for column in columns for cut in np.unique(column[own & (self.n_days > 0)])]
+            gains = [round(explained(cut) + explained(own & ~cut) - explained(own), 9) for cut in cuts]
+            goes_right |= cuts[np.argmax(gains)] if any(gains) else False
+        self.nodes, self.depth = 2 * self.nodes + goes_right, self.depth + 1
+
+    def values(self, gradients, curvatures):
+        return np.bincount(self.nodes, gradients)[self.nodes] / np.bincount(self.nodes, curvatures)[self.nodes]
+
+
+def dense_forest(patterns, learner):
+    """Each tree's probability for each pattern, and whether the tree missed the pattern."""
+    forest = [DenseTree(patterns, learner, number) for number in range(learner.n_trees)]
+    for tree in forest * learner.max_depth:
+        tree.deepen(tree.n_occupied)
+    return np.array([(tree.values(tree.n_occupied, tree.n_days), tree.n_days == 0) for tree in forest]).swapaxes(0, 1)
 
-    def error(goes_right):
-        return sum(side.var() * len(side) for side in (gradients[goes_right], gradients[~goes_right]) if len(side))
 
-    drawn = matrix[:, draws.includes(np.array([node]), np.arange(matrix.shape[1]))]
-    cuts = [np.zeros(len(matrix), bool)] + [column > cut for column in drawn.T for cut in np.unique(column)[:-1]]
-    goes_right, values = min(cuts, key=lambda cut: round(error(cut), 7)), np.empty(len(matrix))
-    for side, rows in enumerate([~goes_right, goes_right]):
-        values[rows] = dense_tree(matrix[rows], gradients[rows], curvatures[rows], draws, depth - 1, 2 * node + side)
-    return values
+def dense_boosting(patterns, learner):
+    chances = np.full(len(patterns), patterns.n_occupied.sum() / patterns.n_days.sum())
+    waiting, growing = [DenseTree(patterns, learner, number) for number in range(learner.n_trees)], []
+    while waiting or growing:
+        if waiting and (not growing or growing[-1].depth == learner.head_start):
+            growing.append(waiting.pop(0))
+        for tree in growing:
+            tree.deepen(tree.n_occupied - tree.n_days * chances)
+        if growing[0].depth == learner.max_depth:
+            tree = growing.pop(0)
+            steps = tree.values(tree.n_occupied - tree.n_days * chances, tree.n_days * chances * (1 - chances))
+            chances = 1 / (1 + (1 / chances - 1) * np.exp(-(learner.learning_rate * steps).clip(-1, 1)))
+    return chances
 
 
-@pytest.mark.parametrize("learner", [BoostedTrees(10, 6, learning_rate=0.5), RandomForest(4, 6)], ids=["gbt", "rf"])
-def test_sparse_trees_over_many_tasks_equal_a_dense_exhaustive_search(days, learner, monkeypatch):
+def scored_patterns(model, days):
+    patterns = to_frame(model.score(days)).fillna({"weekend": 0}).groupby(list(FEATURES.names), dropna=False)
+    return patterns.agg(n_days=("id", "size"), n_occupied=("occupied", "sum"), prob=("prob", "max")).reset_index()
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        BoostedTrees(10, 6, learning_rate=0.5, head_start=6),
+        BoostedTrees(10, 6, learning_rate=0.5),
+        BoostedTrees(5, 3, seed=7, feature_sampling="all", row_share=0.5, head_start=2),
+        RandomForest(4, 6),
+    ],
+    ids=["one after the other", "overlapping", "sampled rows", "forest"],
+)
+def test_sparse_trees_over_many_tasks_equal_a_dense_exhaustive_search(days, training_set, learner, monkeypatch):
     monkeypatch.setattr(encoding, "_MIN_PATTERNS_PER_TASK", 1000)
-    training_set = TrainingSet.of_days(days, FEATURES)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(nursery, "_TREES_AT_ONCE", 3)
     _, model = fit_models(learner, [training_set.examples(without="town"), training_set.examples()])
-    scored = to_frame(model.score(days))
-
-    indicators = [scored[name] == level for name in FEATURES.categorical for level in np.unique(scored[name].dropna())]
-    matrix = np.column_stack([scored[list(FEATURES.numeric)].fillna(0), *indicators])
-    labels = scored.occupied.to_numpy(float)
-    draws = [Draws(np.array([(1 << NODE_BITS) + n]), np.array([matrix.shape[1]])) for n in range(learner.n_trees)]
-    if learner.name == "rf":
-        expected = np.mean([dense_tree(matrix, labels, np.ones(len(labels)), tree, 6) for tree in draws], axis=0)
-    else:
-        expected = np.full(len(labels), labels.mean())
-        for tree in draws:
-            step = learner.learning_rate * dense_tree(matrix, labels - expected, expected * (1 - expected), tree, 6)
-            expected = 1 / (1 + (1 / expected - 1) * np.exp(-step))
-    np.testing.assert_allclose(scored.prob, expected, atol=1e-4)
-
-
-def test_what_the_choosing_task_reads_does_not_grow_with_the_number_of_batches(spark, days, monkeypatch):
-    n_bytes, choose = spark.sparkContext.accumulator(0), trees._Deepening._choose
-
-    def count_and_choose(job, batches):
-        batches = list(batches)
-        n_bytes.add(sum(batch.nbytes for batch in batches))
-        return choose(job, iter(batches))
-
-    monkeypatch.setattr(trees._Deepening, "_choose", count_and_choose)
-    examples = [TrainingSet.of_days(days, FEATURES).examples()]
-
-    def fit():
-        n_bytes.value = 0
-        (model,) = trees.Nursery(examples).boost(n_trees=3, max_depth=1, learning_rate=0.5, seed=1)
-        return model.splits, n_bytes.value
-
-    splits_of_one, bytes_of_one = fit()
+    patterns = scored_patterns(model, days)
+    is_forest = learner.name == "rf"
+    expected = dense_forest(patterns, learner)[0].mean(axis=0) if is_forest else dense_boosting(patterns, learner)
+    np.testing.assert_allclose(patterns.prob, expected, atol=1e-4)
+
+
+def test_a_model_is_the_same_however_rows_and_histograms_are_shared_out(training_set, monkeypatch):
+    learner = BoostedTrees(3, 3, feature_sampling="all", row_share=0.5)
+    in_one_task = training_set.fit(learner).classifier
     monkeypatch.setattr(encoding, "_MAX_PATTERNS_PER_TASK", 100)
-    splits_of_many, bytes_of_many = fit()
-    assert bytes_of_many == bytes_of_one > 0
-    np.testing.assert_array_equal(splits_of_many, splits_of_one)
+    monkeypatch.setattr(nursery, "_CELLS_PER_TASK", 200)
+    monkeypatch.setattr(deepening, "FEW_CELLS", 0)
+    np.testing.assert_array_equal(training_set.fit(learner).classifier.nodes, in_one_task.nodes)
+
+
+def test_a_task_sends_histograms_whose_size_does_not_grow_with_its_rows(spark, training_set, monkeypatch):
+    n_cells, histogram = spark.sparkContext.accumulator(0), Deepening._histogram
+
+    def count_cells(*arguments):
+        (sent,) = histogram(*arguments)
+        n_cells.add(len(sent.keys))
+        return [sent]
+
+    monkeypatch.setattr(Deepening, "_histogram", count_cells)
+    training_set.fit(BoostedTrees(1, 1, feature_sampling="all"))
+    # The totals, the bins of the two numbers but their lowest, and the levels of the two categories.
+    assert n_cells.value == 1 + 6 + 1 + 10 + 5
+
+
+def test_overlapping_trees_take_one_job_each_and_fit_as_well_as_successive_ones(days, training_set, jobs):
+    learner = BoostedTrees(30, 4)
+    patterns = scored_patterns(training_set.fit(learner), days)
+    assert len(jobs) == 30 + 3
+
+    def loss(chances):
+        vacant = patterns.n_days - patterns.n_occupied
+        return -(patterns.n_occupied @ np.log(chances) + vacant @ np.log(1 - chances)) / patterns.n_days.sum()
+
+    assert loss(patterns.prob) == pytest.approx(loss(dense_boosting(patterns, replace(learner, head_start=4))), abs=1e-3)
+
+
+def test_a_stopped_fit_goes_on_from_its_stored_trees_to_the_same_model(days, training_set, jobs, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 4)
+    learner = BoostedTrees(14, 3, row_share=0.5)
+    unbroken = training_set.fit(learner).classifier
+    with stop_before_marker("/000000002-"):
+        training_set.fit(learner, str(tmp_path))
+    jobs.clear()
+
+    resumed = TrainingSet.of_days(days.repartition(5), FEATURES).fit(learner, str(tmp_path)).classifier
+
+    assert len(jobs) == 14 - 8
+    np.testing.assert_array_equal(resumed.nodes, unbroken.nodes)
+    assert (resumed.bins, resumed.log_odds) == (unbroken.bins, unbroken.log_odds)
+
+
+def test_stored_progress_serves_only_the_same_rows_and_settings(days, training_set, jobs, tmp_path):
+    others, n_jobs = TrainingSet.of_days(days.where("id > 0"), FEATURES), []
+    for rows, seed in [(training_set, 1), (training_set, 1), (training_set, 2), (others, 1)]:
+        rows.fit(BoostedTrees(1, 1, seed), str(tmp_path))
+        n_jobs.append(len(jobs))
+    assert n_jobs == [1, 1, 2, 3]
+
+
+def test_early_stopping_waits_its_patience_and_learns_nothing_from_the_holdout(days):
+    training_set, held_out = with_holdout(days), days.where("id >= 3000")
+    eager, slow = (BoostedTrees(12, 4, feature_sampling="all", learning_rate=rate) for rate in (0.8, 0.02))
+    stopped, full = Boosting([training_set.examples()] * 2, [eager, slow], patience=3).run()
+
+    assert stopped.ensemble.n_trees == len(stopped.losses) == stopped.best.n_trees + 3 < 12
+    assert full.ensemble.n_trees == len(full.losses) == full.best.n_trees == 12
+    unseen = TrainingSet.of_days(days.where("id < 3000"), FEATURES).fit(replace(eager, n_trees=stopped.best.n_trees))
+    np.testing.assert_array_equal(stopped.best.nodes, unseen.classifier.nodes)
+    assert min(stopped.losses) == pytest.approx(log_loss(to_frame(unseen.score(held_out))))
+
+
+def test_early_stopping_needs_held_out_rows(training_set):
+    with pytest.raises(ValueError, match="held-out"):
+        Boosting([training_set.examples()], [BoostedTrees(5, 1)], patience=3).run()
+
+
+def test_the_learning_curve_measures_the_first_trees_and_never_rises_on_the_training_rows(days):
+    training_set = with_holdout(days)
+    model = training_set.fit(BoostedTrees(9, 5, learning_rate=1.0))
+    curve = to_frame(learning_curve(training_set, model, range(1, 10))).set_index("n_trees").sort_index()
+    scored = to_frame(replace(model, classifier=model.classifier.first(4)).score(days))
+    train, test = scored[scored.id < 3000], scored[scored.id >= 3000]
+    expected = [4000, 1000, log_loss(train), log_loss(test), auc(test.occupied, test.prob)]
+    assert curve.loc[4].tolist() == pytest.approx(expected)
+    assert curve.train_log_loss.is_monotonic_decreasing
+
+
+def test_one_fit_serves_every_smaller_number_of_trees(days, jobs):
+    folds = Folds.of_assigned(days.withColumn("fold", (F.col("id") % 2).cast("int")), 2, FEATURES)
+    small, large = [BoostedTrees(2, 2), RandomForest(2, 2)], [BoostedTrees(5, 2), RandomForest(5, 2)]
+    together = to_frame(fold_metrics(folds.scores(small + large))).set_index(["candidate", "fold"]).sort_index()
+    assert len(jobs) == (5 + 1) + 2
+    alone = to_frame(fold_metrics(folds.scores(small))).set_index(["candidate", "fold"]).sort_index()
+    assert len(together) == 8
+    np.testing.assert_allclose(together[:4], alone)
+
+
+def test_out_of_bag_scores_come_from_the_trees_that_missed_the_pattern(days, training_set):
+    learner = RandomForest(6, 3)
+    model = training_set.fit(learner)
+    patterns = scored_patterns(model, days)
+    values, is_missed = dense_forest(patterns, learner)
+    assert len(np.unique(is_missed, axis=0)) == 6
+    assert is_missed.mean() == pytest.approx(np.exp(-1), abs=0.03)
+    for row in out_of_bag_curve(training_set, model, [2, 6]).collect():
+        n_votes = is_missed[: row.n_trees].sum(axis=0)
+        guessed = patterns.assign(prob=(values * is_missed)[: row.n_trees].sum(axis=0) / n_votes.clip(1))[n_votes > 0]
+        scored = to_frame(days).fillna({"weekend": 0}).merge(guessed)
+        assert (row.n_rows, row.auc) == pytest.approx((len(scored), auc(scored.occupied, scored.prob)))
+
+
+@pytest.mark.parametrize("n_days", [1, 5, 256, 3000])
+def test_sampling_a_pattern_is_like_sampling_each_of_its_days(n_days):
+    kept = sampled_days(np.array(float(n_days)), 0.3, mix(np.arange(1, 200_000, dtype=np.uint64)))
+    assert (kept.mean(), kept.var()) == pytest.approx((0.3 * n_days, 0.21 * n_days), rel=0.02)
+    assert (kept == 1).mean() == pytest.approx(comb(n_days, 1) * 0.3 * 0.7 ** (n_days - 1), abs=0.005)
+
+
+def test_nodes_draw_positions_independently_at_the_given_rate():
+    drawn = is_drawn(mix(np.arange(1, 20_001, dtype=np.uint64))[:, None], np.arange(200), np.array(0.1))
+    np.testing.assert_allclose(drawn.mean(axis=0), 0.1, atol=0.01)
+    assert np.abs(np.corrcoef(drawn.T) - np.eye(200)).max() < 0.05
+
+
+@pytest.mark.parametrize("pair", [(8192.0, 8193.0), (1.0, float(np.nextafter(1, 2))), (-1.7e308, 1.7e308)])
+def test_neighbouring_numbers_are_told_apart(spark, pair):
+    rows = spark.range(40).select((F.col("id") % 2).cast("int").alias("occupied"))
+    rows = rows.withColumn("size", F.get(F.lit(list(pair)), "occupied"))
+    model = TrainingSet.of_days(rows, Features(("size",), ())).fit(BoostedTrees(1, 1))
+    assert model.score(rows).where("prediction <> occupied").count() == 0
+
+
+@pytest.mark.parametrize("n_values", [64, 50_000])
+def test_numbers_are_cut_everywhere_or_else_at_even_quantiles(spark, n_values):
+    rows = spark.range(n_values).selectExpr("exp(id / 5000) AS size", f"int(id >= {n_values} / 4) AS occupied")
+    model = TrainingSet.of_days(rows, Features(("size",), ())).fit(BoostedTrees(1, 1, learning_rate=1, max_bins=64))
+    sizes = np.bincount(model.classifier.bins.codes(np.exp(np.arange(n_values) / 5000)[:, None]).ravel())
+    np.testing.assert_allclose(sizes, np.full(64, n_values / 64), rtol=0.05)
+    scored = to_frame(model.score(rows))
+    assert auc(scored.occupied, scored.prob) > 0.998
+
+
+@pytest.mark.parametrize("fault", [{"n_trees": 0}, {"feature_sampling": "log"}, {"row_share": 0}, {"max_bins": 1}])
+def test_impossible_settings_are_refused(fault):
+    with pytest.raises(ValueError):
+        BoostedTrees(**fault)
 
 
 def test_rows_of_a_single_class_give_a_model_without_splits(days):
