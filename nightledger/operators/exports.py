@@ -1,4 +1,4 @@
-"""Stays from yearly CSV exports that are held as bytes, one file per row.
+"""Stays from yearly CSV exports that are held as bytes, one file or one piece of a large file per row.
 
 Spark's CSV reader matches columns by position and takes one encoding per scan, while every export has its own
 header order and the encoding depends on the year. So files are decoded and split by expressions, which gives one
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.parsing import normalize_name, parse_date, parse_decimal, parse_integer
 from nightledger.scaling import materialize, spread
 from nightledger.settings import LATIN_1_YEARS
+from nightledger.sources.csv_pieces import RECORD_PATTERN, as_pieces
 
 # The only columns that leave an export. Guest identity and payments are never selected.
 STAY_COLUMNS = (
@@ -35,9 +36,7 @@ _PARSERS = {
 
 LARGE_FILE_BYTES = 8 * 2**20
 
-# A record runs to the first line break outside quotes, and a field to the first such comma. No record begins
-# with the byte-order mark that opens a file.
-_RECORD = r'(?!\A\x{FEFF})((?:[^"\r\n]+|"[^"]*")++)'
+# A field runs to the first comma outside quotes.
 _FIELD = r'((?:[^",]+|"[^"]*")*+),'
 
 
@@ -72,7 +71,7 @@ def read_headers(files: DataFrame) -> DataFrame:
     ``missing_columns`` and ``repeated_columns`` list the stay columns that the header does not name exactly
     once. A file is ``accepted`` if both are empty.
     """
-    header = F.regexp_extract(_text(), _RECORD, 1)
+    header = F.regexp_extract(_text(), RECORD_PATTERN, 1)
     raw_names = F.when(F.col("header") != "", F.transform(_raw_fields(F.col("header")), _unquote))
     needed = F.lit(list(STAY_COLUMNS))
     is_repeated = F.filter(needed, lambda name: F.size("names") - F.size(F.array_remove("names", name)) > 1)
@@ -126,28 +125,31 @@ def _with_stay(records: DataFrame, record: Column) -> DataFrame:
 def scan_exports(files: DataFrame, *file_columns: str) -> DataFrame:
     """One pass over the content: a row per stay, and a row per file that has ``record_no`` 0 and its ``verdict``.
 
-    The stays of a large file are only cut out, as ``record`` and ``positions``, and left for other tasks to read.
+    Of a file in pieces, only the last drops a record and gives the verdict. The stays of a large cell are only cut
+    out, as ``record`` and ``positions``, and left for other tasks to read.
     """
-    headed = read_headers(files)
+    headed = read_headers(as_pieces(files))
     n_records = F.size("records")
     verdict = F.struct(
-        *headed.drop("content", "raw_names", "names").columns,
-        F.greatest(n_records - 1, F.lit(0)).cast("bigint").alias("n_rows_read"),
+        *headed.drop("content", "raw_names", "names", "records_before", "is_last").columns,
+        (F.col("records_before") + F.greatest(n_records - 1, F.lit(0))).alias("n_rows_read"),
     )
-    records = headed.withColumn("records", _evaluated_once(F.regexp_extract_all(_text(), F.lit(_RECORD)))).select(
+    records = headed.withColumn("records", _evaluated_once(F.regexp_extract_all(_text(), F.lit(RECORD_PATTERN)))).select(
         *file_columns,
         "file_id",
-        verdict.alias("verdict"),
+        "records_before",
+        F.when(F.col("is_last"), verdict).alias("verdict"),
         F.array(*(F.array_position("names", name).cast("int") - 1 for name in STAY_COLUMNS)).alias("positions"),
         (F.length("content") > LARGE_FILE_BYTES).alias("is_large"),
-        F.when(F.col("accepted"), F.slice("records", 1, n_records - 1)).alias("records"),
+        F.when(F.col("accepted"), F.slice("records", 1, n_records - F.col("is_last").cast("int"))).alias("records"),
     )
     records = records.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
     is_stay, is_large = F.col("record_no") > 0, F.col("is_large")
-    return _with_stay(records.fillna({"record_no": 0}), F.when(is_stay & ~is_large, F.col("record"))).select(
+    records = records.fillna({"record_no": 0}).where(is_stay | F.isnotnull("verdict"))
+    return _with_stay(records, F.when(is_stay & ~is_large, F.col("record"))).select(
         *file_columns,
         "file_id",
-        F.col("record_no").cast("bigint"),
+        F.when(is_stay, F.col("records_before") + F.col("record_no")).otherwise(0).alias("record_no"),
         *STAY_COLUMNS,
         F.when(~is_stay, F.col("verdict")).alias("verdict"),
         *(F.when(is_stay & is_large, F.col(name)).alias(name) for name in ("record", "positions")),
@@ -157,7 +159,7 @@ def scan_exports(files: DataFrame, *file_columns: str) -> DataFrame:
 def read_exports(files: DataFrame, *file_columns: str) -> Exports:
     """Read every file once, into a checkpoint. ``file_columns`` are copied from the file to its stays.
 
-    The records of a large file are dealt out over the cluster before their fields are read.
+    The records of a large cell are dealt out over the cluster before their fields are read.
     """
     scanned = materialize(scan_exports(files, *file_columns))
     columns = [*file_columns, "file_id", "record_no", *STAY_COLUMNS]
@@ -173,7 +175,7 @@ def header_drift(files: DataFrame, base_year: int) -> DataFrame:
     Files are first counted per distinct header, of which there are few, and only those are taken apart.
     """
     layouts = (
-        read_headers(files)
+        read_headers(as_pieces(files).where("is_last"))
         .where(F.size("names") > 0)
         .groupBy("export_year", "raw_names", "names")
         .agg(F.count("*").alias("n_alike"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.operators.exports import type_stay_columns
 from nightledger.settings import LAST_FULL_YEAR
+from nightledger.sources.csv_pieces import PIECE_BYTES
 from nightledger.sources.yearly_csv import conform_schema, normalize_columns, read_yearly_csv, union_years
 
 EXPORT_YEARS = tuple(range(2012, 2019))
@@ -16,18 +17,20 @@ def combine_yearly_files(
     file_name: str = "bookings_{yy}.csv",
     years: tuple[int, ...] = EXPORT_YEARS,
     base_year: int = LAST_FULL_YEAR,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Stack the yearly CSV files in ``data_dir``, of any size, under the base year's header.
 
     ``file_name`` names a year's file, or its folder of files with one header, with ``{year}`` or ``{yy}`` for the
-    year. Every year must have all the base year's columns, apart from the private ones, which are dropped.
+    year. Every year must have all the base year's columns, apart from the private ones, which are dropped. A file
+    of more than ``piece_bytes`` is read by many tasks.
     """
     if base_year not in years:
         raise ValueError(f"The base year {base_year} is not among the years {years}")
 
     def read(year: int) -> DataFrame:
         name = file_name.format(year=year, yy=f"{year % 100:02d}")
-        return normalize_columns(read_yearly_csv(spark, f"{data_dir}/{name}", year))
+        return normalize_columns(read_yearly_csv(spark, f"{data_dir}/{name}", year, piece_bytes))
 
     exports = {year: read(year) for year in years}
     base_columns = exports[base_year].columns

@@ -8,6 +8,7 @@ without one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.sources.csv_pieces import PIECE_BYTES, in_pieces
 from nightledger.sources.tables import read_input
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -15,7 +16,7 @@ FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]
 
 
 def as_export_files(files: DataFrame) -> DataFrame:
-    """Turn the rows of Spark's ``binaryFile`` source, batch or streaming, into export files."""
+    """Turn the rows of Spark's ``binaryFile`` source, or their pieces, into export files."""
     name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
     office = F.coalesce(F.regexp_extract("path", r"/office_id=(\d+)/", 1).try_cast("bigint"), F.lit(0))
     in_name = F.regexp_extract(name, r"(?<!\d)(\d{4}|\d{2})(?!\d)", 1).try_cast("int")
@@ -30,12 +31,15 @@ def as_export_files(files: DataFrame) -> DataFrame:
         year.alias("export_year"),
         name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        "content",
+        *files.drop("path", "modificationTime", "length").columns,
     )
 
 
-def read_export_files(spark: SparkSession, data_dir: str, exports_dir: str | None = None) -> DataFrame:
-    """The CSV files under ``exports_dir`` if it is given, otherwise the ``export_files`` table."""
+def read_export_files(
+    spark: SparkSession, data_dir: str, exports_dir: str | None = None, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The CSV files under ``exports_dir``, the large ones in pieces, or without that the ``export_files`` table."""
     if exports_dir is None:
         return read_input(spark, data_dir, "export_files")
-    return as_export_files(spark.read.load(str(exports_dir), "binaryFile", FILE_SCHEMA, **FILE_OPTIONS))
+    files = spark.read.load(str(exports_dir), "binaryFile", FILE_SCHEMA, **FILE_OPTIONS)
+    return as_export_files(in_pieces(files, piece_bytes))

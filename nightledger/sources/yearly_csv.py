@@ -1,19 +1,19 @@
-"""Yearly exports read with Spark's CSV reader, keeping every column that is not private.
+"""One office's yearly exports, with every column that is not private.
 
-This reader streams a file, so it has no limit on file size, but it needs one scan per header layout. For many
-offices with layouts of their own use :mod:`nightledger.operators.exports`.
+Files may have any size, as they are read in pieces, but each header layout needs a scan of its own. For many offices
+with layouts of their own use :mod:`nightledger.operators.exports`.
 """
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
+import csv
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.parsing import NAME_REPLACEMENTS
 from nightledger.settings import LATIN_1_YEARS
+from nightledger.sources.csv_pieces import PIECE_BYTES, RECORD_PATTERN, in_pieces
 from nightledger.sources.tables import SchemaMismatchError
 
 # Export columns that the analysis must not carry: addresses, guest identity, statuses, taxes and payments.
@@ -31,10 +31,45 @@ PRIVATE_COLUMNS = frozenset(
 )
 
 
-def read_yearly_csv(spark: SparkSession, path: str, year: int) -> DataFrame:
-    """Read one year's file, or folder of files with the same header, as text in that year's encoding."""
-    encoding = "ISO-8859-1" if year in LATIN_1_YEARS else "UTF-8"
-    return spark.read.csv(path, header=True, encoding=encoding, multiLine=True, escape='"', enforceSchema=False)
+def read_records(spark: SparkSession, path: str, year: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The text of each ``record`` of a file or folder, in that year's encoding and without blank lines.
+
+    ``record_no`` counts within the file at ``path``, and its last record ``is_footer``. The header has the number 0
+    and comes once for each piece.
+    """
+    pieces = in_pieces(spark.read.load(path, "binaryFile"), piece_bytes)
+    text = F.decode("content", "ISO-8859-1") if year in LATIN_1_YEARS else F.col("content").cast("string")
+    pieces = pieces.withColumn("records", F.explode(F.array(F.regexp_extract_all(text, F.lit(RECORD_PATTERN)))))
+    last_place = F.when(F.col("is_last"), F.size("records") - 1).alias("last_place")
+    pieces = pieces.select("path", "records_before", last_place, "records")
+    return pieces.select("*", F.posexplode("records").alias("place", "record")).selectExpr(
+        "path",
+        "if(place = 0, 0, records_before + place) AS record_no",
+        "place > 0 AND place <=> last_place AS is_footer",
+        "record",
+    )
+
+
+def drop_footers(records: DataFrame) -> DataFrame:
+    """Drop the last record of each file, which holds the totals. Only a file's last piece loses anything."""
+    return records.where("NOT is_footer")
+
+
+def split_fields(records: DataFrame) -> DataFrame:
+    """One column of text for each name in the header, which all the files must share. Empty fields are null."""
+    header = records.where("record_no = 0").first()
+    if header is None:
+        raise SchemaMismatchError("No file has a header")
+    names, is_data = next(csv.reader([header.record])), F.col("record_no") > 0
+    complaint = F.raise_error(F.concat(F.lit(f"The header differs from that of {header.path} in "), "path"))
+    data = records.where(F.when(is_data | (F.col("record") == header.record), is_data).otherwise(complaint))
+    fields = F.from_csv("record", ", ".join(f"_{place} string" for place in range(len(names))), {"escape": '"'})
+    return data.select(F.inline(F.array(fields))).toDF(*names)
+
+
+def read_yearly_csv(spark: SparkSession, path: str, year: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Read one year's file, or folder of files with the same header, as text and without the totals records."""
+    return split_fields(drop_footers(read_records(spark, path, year, piece_bytes)))
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -55,21 +90,6 @@ def conform_schema(
     return rows.select(*(f"`{name}`" for name in kept))
 
 
-def drop_footers(records: DataFrame) -> DataFrame:
-    """Drop the last record, which holds the totals, of each file of a freshly read year.
-
-    A file is read whole and in order by one task, so holding one record back is all that it takes.
-    """
-
-    def hold_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in filter(len, batches):
-            rows, held = pa.concat_batches([*held, batch]), [batch[-1:]]
-            yield rows[:-1].filter(pc.equal(rows["_file"][:-1], rows["_file"][1:])).drop_columns("_file")
-
-    return records.withColumn("_file", F.input_file_name()).mapInArrow(hold_back, records.schema)
-
-
 def union_years(years: Iterable[DataFrame]) -> DataFrame:
-    """Stack freshly read years by column name, without their totals records. Nothing is shuffled or stored."""
-    return reduce(DataFrame.unionByName, map(drop_footers, years))
+    """Stack the years by column name. Repeated rows stay, and nothing is shuffled."""
+    return reduce(DataFrame.unionByName, years)
