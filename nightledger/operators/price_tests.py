@@ -51,11 +51,26 @@ def demand_slopes(nights: DataFrame, *groups: str) -> DataFrame:
     )
 
 
+def chance_after(change: Column | int, prob: Column, slope: Column | float) -> Column:
+    """The chance of a booking once the rate has changed by so many per cent, if it moves along ``slope``."""
+    return F.greatest(F.least(prob + slope * change / 100, F.lit(1.0)), F.lit(0.0))
+
+
+def best_change_in_range(prob: Column, slope: Column) -> Column:
+    """Of all whole per cents in the tested range, that with the greatest expected rent; in a tie, that nearest 0."""
+
+    def option(change: Column) -> Column:
+        millionths = F.floor((100 + change) * chance_after(change, prob, slope) * 1e6 + 0.5)
+        return F.struct((-millionths).alias("loss"), F.abs(change).alias("distance"), change.alias("change"))
+
+    return F.array_min(F.transform(F.sequence(F.lit(min(TESTED_CHANGES)), F.lit(max(TESTED_CHANGES))), option))["change"]
+
+
 def best_change(prob: Column, slope: float) -> Column:
     """The tested change with the greatest expected rent if the chance of a booking moves along ``slope``."""
 
     def option(change: int) -> Column:
-        chance = F.greatest(F.least(prob + slope * change / 100, F.lit(1.0)), F.lit(0.0))
+        chance = chance_after(change, prob, slope)
         return F.struct((-F.round((100 + change) * chance, 6)).alias("loss"), F.lit(change).alias("change"))
 
     return F.least(*map(option, TESTED_CHANGES))["change"]

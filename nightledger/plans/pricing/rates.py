@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from nightledger import folders, settings
 from nightledger.functions.dates import date_parts, in_months
 from nightledger.models import pricing
-from nightledger.operators.history import slice_days
-from nightledger.operators.price_tests import nights_under_test
+from nightledger.operators.history import latest_attributes, slice_days
+from nightledger.operators.price_tests import best_change_in_range, chance_after, nights_under_test
 from nightledger.operators.ranges import date_spine, day_range
 from nightledger.operators.rate_cards import attach_posted_rate, card_coverage, price_stays
-from nightledger.operators.reports import model_scores
+from nightledger.operators.reports import horizon_start, model_scores
 from nightledger.operators.stays import live_stays, with_stay_range
-from nightledger.scaling import materialize, never_broadcast
+from nightledger.plans.pricing.price_test import price_sensitivity
+from nightledger.scaling import join_lookup, materialize, never_broadcast
 from nightledger.settings import PEAK_SEASON, PRODUCTION_MODEL, PeakSeason
 from nightledger.sources.tables import input_path, read_inputs
 
+# A slope must be below this to show that higher rates sell less.
+_FLATTEST_SLOPE = -0.000001
+
 
 def _priced_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     forecasts, rates = read_inputs(spark, data_dir, "forecast_scores", "season_rates")
@@ -69,7 +73,55 @@ def season_rate_coverage(
     return card_coverage(*read_inputs(spark, data_dir, "listings", "season_rates"), start, n_days)
 
 
+def _peak_nights(spark: SparkSession, data_dir: str, peak: PeakSeason, model: str) -> DataFrame:
+    """The priced forecast of the peak days, and whether the daily table or a live stay shows that one ``is_booked``."""
+    days, reservations, forecasts = read_inputs(spark, data_dir, "property_days", "reservations", "forecast_scores")
+    key, first_day = ["property_code", "day"], horizon_start(forecasts)
+    late_nights = date_spine(live_stays(reservations).where(F.col("last_day") >= first_day))
+    booked = slice_days(days, start=first_day).where("occupied = 1").select(key).union(late_nights.select(key))
+    booked = slice_days(booked, months=peak.months).distinct().withColumn("is_booked", F.lit(True))
+    nights = slice_days(_priced_scores(spark, data_dir, model), months=peak.months)
+    return nights.join(never_broadcast(booked), key, "left").fillna({"is_booked": False})
+
+
 def recommend_daily_rates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = settings.FORECAST_START,
+    peak: PeakSeason = PEAK_SEASON,
+    model: str = PRODUCTION_MODEL,
+) -> DataFrame:
+    """Propose for each home and peak day the rate with the highest expected rent, within the price test's range.
+
+    Demand follows the ``slope`` that the test showed in the peak season for the home's latest series or, unless higher
+    rates sold less there, for the portfolio. Without such a slope or a positive posted rate nothing is proposed.
+    Nights that are already booked are marked, and advised like the others.
+    """
+    slopes = price_sensitivity(spark, data_dir, before=start, peak=peak)
+    slopes = materialize(slopes.where(F.col("is_peak") & (F.col("slope") < _FLATTEST_SLOPE)))
+    homes = latest_attributes(slice_days(*read_inputs(spark, data_dir, "property_days"), before=start), ["series"])
+    homes = join_lookup(homes, slopes.where("NOT is_portfolio"), ["series"], "inner", salt_by=["property_code"])
+    nights = _peak_nights(spark, data_dir, peak, model)
+    nights = nights.join(never_broadcast(homes.select("property_code", "slope")), "property_code", "left")
+    nights = nights.withColumn("slope", F.coalesce("slope", slopes.where("is_portfolio").agg(F.max("slope")).scalar()))
+    prob, slope, change = F.col("prob"), F.col("slope"), F.col("change_pct")
+    is_advised = slope.isNotNull() & (F.col("posted_rate") > 0)
+    rate = F.col("posted_rate") * (1 + change / 100)
+    return nights.withColumn("change_pct", F.when(is_advised, best_change_in_range(prob, slope))).select(
+        "property_code",
+        "day",
+        "prob",
+        "posted_rate",
+        "slope",
+        "change_pct",
+        rate.alias("recommended_rate"),
+        (rate * chance_after(change, prob, slope)).alias("expected_rent"),
+        "is_booked",
+    )
+
+
+def rates_within_paid_bands(
     spark: SparkSession,
     data_dir: str,
     *,
@@ -79,25 +131,18 @@ def recommend_daily_rates(
     min_paid_nights: int = pricing.MIN_PAID_NIGHTS,
     model: str = PRODUCTION_MODEL,
 ) -> DataFrame:
-    """Propose for each home and peak day the rate with the highest expected rent.
+    """Propose peak rates that may leave the tested range, but stay within what each home's guests have paid.
 
     Past peak seasons supply the response to price and each home's band of accepted prices; see
     :mod:`nightledger.models.pricing`. The response comes from ``price_tests`` if there is such a table, and else
     from the posted rates. Nights that are already on the books are listed but not repriced.
     """
-    days, reservations, rates = read_inputs(spark, data_dir, "property_days", "reservations", "season_rates")
+    days, rates = read_inputs(spark, data_dir, "property_days", "season_rates")
     past = slice_days(days, before=start, months=peak.months).select(
         "property_code", "day", "series", "weekend", "occupied", "daily_rental_rate"
     )
     priced_past = materialize(attach_posted_rate(past, rates, day_range(past)))
-    key = ["property_code", "day"]
-    late_nights = date_spine(live_stays(reservations).where(F.col("last_day") >= start))
-    booked = slice_days(days, start=start).where("occupied = 1").select(key).union(late_nights.select(key)).distinct()
-    open_days = (
-        slice_days(_priced_scores(spark, data_dir, model), months=peak.months)
-        .join(never_broadcast(booked.withColumn("is_booked", F.lit(True))), key, "left")
-        .fillna({"is_booked": False})
-    )
+    open_days = _peak_nights(spark, data_dir, peak, model)
     if folders.exists(spark, input_path(data_dir, "price_tests")):
         tested = nights_under_test(priced_past, *read_inputs(spark, data_dir, "price_tests"))
         sensitivity = pricing.tested_sensitivity(tested, assumed_sensitivity)

@@ -64,7 +64,7 @@ def test_every_peak_day_is_listed_and_only_open_priced_ones_are_repriced(spark,
                 UNION SELECT property_code, day FROM property_days WHERE occupied = 1) AS is_booked
             FROM ({statements["rate_review_days"]}) WHERE is_peak""",
     ).to_pandas(date_as_object=False)
-    advice = to_frame(rates.recommend_daily_rates(spark, messy))
+    advice = to_frame(rates.rates_within_paid_bands(spark, messy))
     assert len(advice.merge(expected)) == len(advice) == len(expected)
     is_open = ~advice.is_booked & advice.posted_rate.notna()
     assert (advice.recommended_rate.notna() == is_open).all()
