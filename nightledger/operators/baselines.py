@@ -71,10 +71,11 @@ def home_summaries(history: DataFrame, base_year: int | None = None) -> DataFram
     """
     counted = F.when(F.lit(base_year is None) | (F.year("day") == base_year), F.col("occupied"))
     totals = F.struct(F.count(counted).alias("n_days"), F.sum(counted).alias("n_occupied"))
+    # Grouping sets would do the same, but make Spark forget that a bucketed history is already partitioned by home.
+    slot_or_year = F.stack(F.lit(2), retail_slot("day"), F.lit(None), F.lit(None), F.year("day")).alias("slot", "year")
     return (
-        attach_retail_slot(history)
-        .withColumn("year", F.year("day"))
-        .groupingSets([["property_code", "slot"], ["property_code", "year"]], "property_code", "slot", "year")
+        history.select("property_code", "day", "occupied", slot_or_year)
+        .groupBy("property_code", "slot", "year")
         .agg(totals.alias("totals"), F.min("day").alias("first_day"))
         .groupBy("property_code")
         .agg(

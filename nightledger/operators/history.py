@@ -173,7 +173,7 @@ def slice_days(
         start: the first day to keep.
         before: the first day not to keep.
         months: an inclusive range of calendar months.
-        year: a calendar year.
+        year: a calendar year. If the table is partitioned by the ``year`` of its days, no other partition is read.
     """
     day = F.col("day")
     if property_code is not None:
@@ -186,6 +186,7 @@ def slice_days(
         days = days.where(in_months(day, months))
     if year is not None:
         days = days.where(day.between(date(year, 1, 1), date(year, 12, 31)))
+        days = days.where(F.col("year") == year) if "year" in days.columns else days
     return days
 
 

@@ -12,8 +12,9 @@ from nightledger.operators.horizon import scoring_horizon
 from nightledger.operators.ranges import day_range
 from nightledger.operators.rate_cards import season_periods
 from nightledger.operators.stays import booked_periods, with_stay_range
+from nightledger.sources.catalog import BY_YEAR_AND_HOME, Layout, publish
 from nightledger.sources.schemas import HOME_TABLES
-from nightledger.sources.tables import publish, read_input, read_inputs, store
+from nightledger.sources.tables import read_input, read_inputs, store
 
 
 def training_rows(reservations: DataFrame, homes: DataFrame, rates: DataFrame) -> DataFrame:
@@ -23,23 +24,42 @@ def training_rows(reservations: DataFrame, homes: DataFrame, rates: DataFrame) -
 
 
 def build_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    table: str | None = None,
+    layout: Layout = BY_YEAR_AND_HOME,
 ) -> DataFrame:
     """Store ``history``: every day of every managed home from its first booked night to its last.
 
     Every booking row counts, even if cancelled; where rows overlap, the earliest booking wins the night. Vacant
-    days carry the home's attributes forward from the night before them. The history is partitioned by year, and
-    also replaces ``table`` in the catalog if that is named.
+    days carry the home's attributes forward from the night before them. The history is partitioned by year. If
+    ``table`` is named, it is stored as that catalog table instead, in the given ``layout``.
     """
     homes = managed_homes(*read_inputs(spark, data_dir, *HOME_TABLES))
     history = daily_history(booked_periods(read_input(spark, data_dir, "reservations")), homes)
-    return publish(store(history, f"{output_folder(spark, out_dir, 'build_history')}/history", "year"), table)
+    if table:
+        return publish(history, table, out_dir and f"{out_dir}/{table}.loads", layout)
+    return store(history, f"{output_folder(spark, out_dir, 'build_history')}/history", "year")
 
 
-def build_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store ``training``: the daily history with the season and minimum stay that the rate card gives each day."""
+def build_training_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    table: str | None = None,
+    layout: Layout = Layout(),
+) -> DataFrame:
+    """Store ``training``: the daily history with the season and minimum stay that the rate card gives each day.
+
+    If ``table`` is named, it is stored as that catalog table instead, which every fit takes as ``training_table``.
+    """
     reservations, rates = read_inputs(spark, data_dir, "reservations", "season_rates")
     training = training_rows(reservations, managed_homes(*read_inputs(spark, data_dir, *HOME_TABLES)), rates)
+    if table:
+        return publish(training, table, out_dir and f"{out_dir}/{table}.loads", layout)
     return store(training, f"{output_folder(spark, out_dir, 'build_training_table')}/training")
 
 

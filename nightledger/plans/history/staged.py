@@ -7,8 +7,9 @@ from nightledger.folders import output_folder
 from nightledger.operators.history import history_of_nights
 from nightledger.plans.ingest.exports import build_nights
 from nightledger.plans.ingest.pages import scrape_property_details
+from nightledger.sources.catalog import new_table_name, publish
 from nightledger.sources.staged_csv import read_staged_csv
-from nightledger.sources.tables import new_table_name, publish, read_input
+from nightledger.sources.tables import read_input
 
 NIGHTS_SCHEMA = """
     file_id bigint, record_no bigint, day date, reservation_id bigint, property_code string, property_city string,

@@ -9,16 +9,10 @@ from nightledger import settings
 from nightledger.folders import output_folder
 from nightledger.operators.history import slice_days
 from nightledger.scaling import spread
+from nightledger.sources.catalog import TableExistsError, new_table_name, read_table, write_table
 from nightledger.sources.schemas import SCHEMAS
 from nightledger.sources.staged_csv import read_staged_csv, write_csv
-from nightledger.sources.tables import (
-    TableExistsError,
-    new_table_name,
-    read_input,
-    read_table,
-    summary_table,
-    write_table,
-)
+from nightledger.sources.tables import read_input, summary_table
 
 _LOAD_LOG = """
     step int, mode string, outcome string, n_rows bigint, n_properties bigint, n_occupied bigint, revenue double"""

@@ -16,7 +16,7 @@ from nightledger.operators.metrics import score_metrics
 from nightledger.operators.rows import union_all
 from nightledger.scaling import materialize
 from nightledger.settings import LAST_FULL_YEAR
-from nightledger.sources import tables
+from nightledger.sources import catalog, tables
 
 FEATURE_SETS = MappingProxyType(
     {
@@ -49,8 +49,8 @@ def compare_feature_sets(
     that has a row for the same set and family already.
     """
     folder = output_folder(spark, out_dir, "compare_feature_sets")
-    training_table = training_table or tables.register_input(spark, data_dir, "property_days")
-    days = year_split(tables.read_table(spark, training_table), test_year)
+    training_table = training_table or catalog.register_input(spark, data_dir, "property_days")
+    days = year_split(catalog.read_table(spark, training_table), test_year)
 
     def prepare(features: Features) -> TrainingSet:
         patterns = count_patterns(days, features, "split")
@@ -76,6 +76,6 @@ def compare_feature_sets(
     n_test = F.zeroifnull("n_rows").alias("n_test")
     results = fits.join(measured, _KEY, "left").select(*_KEY, "n_train", n_test, "width", "log_loss", "accuracy", "auc")
     results = materialize(results)
-    name = results_table or tables.new_table_name("feature_set_results")
-    tables.append_new_rows(results, name, _KEY, path=None if results_table else f"{folder}/{name}")
+    name = results_table or catalog.new_table_name("feature_set_results")
+    catalog.append_new_rows(results, name, _KEY, path=None if results_table else f"{folder}/{name}")
     return results

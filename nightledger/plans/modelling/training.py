@@ -1,29 +1,38 @@
-"""Fitting a model on earlier years and applying it to a held-out year."""
+"""Fitting a model on earlier years and applying it to a held-out year.
+
+The rows are those of ``property_days`` or, if ``training_table`` is given, of that catalog table.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.concurrency import run_concurrently
+from nightledger.concurrency import map_concurrently, run_concurrently
 from nightledger.folders import output_folder
+from nightledger.models import dependence
 from nightledger.models.features import DEFAULT_FEATURES, LABEL, ROW_KEY, Features
 from nightledger.models.learners import BoostedTrees, Learner, Logistic, RandomForest
 from nightledger.models.occupancy import OccupancyModel, TrainingSet
 from nightledger.models.splits import year_split
+from nightledger.models.validation import curve_sizes, out_of_bag_curve
 from nightledger.operators.history import slice_days
 from nightledger.settings import LAST_FULL_YEAR
-from nightledger.sources.tables import read_input, summary_table
+from nightledger.sources.catalog import read_days
+from nightledger.sources.tables import summary_table
+
+
+def _years_before(days: DataFrame, year: int, features: Features) -> TrainingSet:
+    return TrainingSet.of_days(slice_days(days, before=date(year, 1, 1)), features)
 
 
 def _fit_before(days: DataFrame, year: int, learner: Learner, features: Features) -> OccupancyModel:
-    return TrainingSet.of_days(slice_days(days, before=date(year, 1, 1)), features).fit(learner)
+    return _years_before(days, year, features).fit(learner)
 
 
 def _fit_and_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None, learner: Learner, features: Features, test_year: int
+    days: DataFrame, out_dir: str | None, learner: Learner, features: Features, test_year: int
 ) -> DataFrame:
-    days = read_input(spark, data_dir, "property_days")
-    model = _fit_before(days, test_year, learner, features)
+    spark, model = days.sparkSession, _fit_before(days, test_year, learner, features)
     folder = output_folder(spark, out_dir, f"fit_{learner.name}")
     test = year_split(days, test_year).where("split = 'test'")
     scored, _ = run_concurrently(spark, lambda: model.score(test), lambda: model.save(f"{folder}/model"))
@@ -38,9 +47,10 @@ def fit_gbt(
     learner: BoostedTrees = BoostedTrees(),
     features: Features = DEFAULT_FEATURES,
     test_year: int = LAST_FULL_YEAR,
+    training_table: str | None = None,
 ) -> DataFrame:
     """Fit boosted trees on earlier years, save them as ``model`` and score the known homes in the test year."""
-    return _fit_and_score(spark, data_dir, out_dir, learner, features, test_year)
+    return _fit_and_score(read_days(spark, data_dir, training_table), out_dir, learner, features, test_year)
 
 
 def fit_logistic(
@@ -51,9 +61,10 @@ def fit_logistic(
     learner: Logistic = Logistic(),
     features: Features = DEFAULT_FEATURES,
     test_year: int = LAST_FULL_YEAR,
+    training_table: str | None = None,
 ) -> DataFrame:
     """Fit a logistic regression on earlier years, save it as ``model`` and score the known homes in the test year."""
-    return _fit_and_score(spark, data_dir, out_dir, learner, features, test_year)
+    return _fit_and_score(read_days(spark, data_dir, training_table), out_dir, learner, features, test_year)
 
 
 def fit_random_forest(
@@ -64,16 +75,22 @@ def fit_random_forest(
     learner: RandomForest = RandomForest(),
     features: Features = DEFAULT_FEATURES,
     test_year: int = LAST_FULL_YEAR,
+    training_table: str | None = None,
 ) -> DataFrame:
     """Fit a random forest on earlier years, save it as ``model`` and score the known homes in the test year."""
-    return _fit_and_score(spark, data_dir, out_dir, learner, features, test_year)
+    return _fit_and_score(read_days(spark, data_dir, training_table), out_dir, learner, features, test_year)
 
 
 def cold_start_forecast(
-    spark: SparkSession, data_dir: str, *, learner: Learner = RandomForest(), test_year: int = LAST_FULL_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: Learner = RandomForest(),
+    test_year: int = LAST_FULL_YEAR,
+    training_table: str | None = None,
 ) -> DataFrame:
     """Forecast the homes that are new in the test year from what they share with older homes."""
-    days = read_input(spark, data_dir, "property_days")
+    days = read_days(spark, data_dir, training_table)
     model = _fit_before(days, test_year, learner, DEFAULT_FEATURES.without("property_code"))
     return model.score(year_split(days, test_year).where("split = 'cold'")).select(*ROW_KEY, LABEL, "prob")
 
@@ -85,12 +102,51 @@ def feature_importance(
     learner: BoostedTrees = BoostedTrees(),
     features: Features = DEFAULT_FEATURES,
     test_year: int = LAST_FULL_YEAR,
+    training_table: str | None = None,
 ) -> DataFrame:
     """Rank the features by their share of the split gain of boosted trees fitted before the test year."""
-    model = _fit_before(read_input(spark, data_dir, "property_days"), test_year, learner, features)
+    model = _fit_before(read_days(spark, data_dir, training_table), test_year, learner, features)
     ranking = sorted(model.importances().items(), key=lambda entry: (-entry[1], entry[0]))
     rows = (
         {"feature": name, "n_positions": model.encoder.n_positions(name), "importance": share, "position": place}
         for place, (name, share) in enumerate(ranking, start=1)
     )
     return summary_table(spark, rows, "feature string, n_positions bigint, importance double, position int")
+
+
+def forest_out_of_bag(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learner: RandomForest = RandomForest(),
+    features: Features = DEFAULT_FEATURES,
+    test_year: int = LAST_FULL_YEAR,
+    curve_step: int = 5,
+    training_table: str | None = None,
+) -> DataFrame:
+    """Show how many trees the forest needs, from one fit and no holdout: each row is scored by the trees that missed it.
+
+    A tree misses all the days of a pattern together, so the scores are for feature values that it never saw combined.
+    """
+    training_set = _years_before(read_days(spark, data_dir, training_table), test_year, features)
+    return out_of_bag_curve(training_set, training_set.fit(learner), curve_sizes(learner.n_trees, curve_step))
+
+
+def partial_dependence(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    learners: tuple[Learner, ...] = (BoostedTrees(), Logistic()),
+    features: Features = DEFAULT_FEATURES,
+    test_year: int = LAST_FULL_YEAR,
+    training_table: str | None = None,
+) -> DataFrame:
+    """Show how each feature but the home moves the forecast with all else held constant, beside actual occupancy.
+
+    The models are fitted on the days before the test year, and ``mean_prob`` is their mean over all those days with
+    the feature set to the value.
+    """
+    training_set = _years_before(read_days(spark, data_dir, training_table), test_year, features)
+    models = dict(zip((learner.name for learner in learners), map_concurrently(spark, training_set.fit, learners)))
+    varied = [name for name in features.names if name != "property_code"]
+    return dependence.partial_dependence(training_set.examples(), models, varied)

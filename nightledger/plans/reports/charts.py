@@ -1,6 +1,8 @@
 """The data behind the dashboard: its menu, its forecast charts and the comparison of models.
 
 The forecast is the ``forecast_scores`` table or, if ``scores_dir`` is given, the ``scores`` that a forecast job stored.
+The history is ``property_days`` or the catalog's ``history_table``. If ``build_history`` stored that, it is bucketed by
+home: one home's chart reads one bucket, and the charts of all homes do not shuffle it.
 """
 
 from datetime import date
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.operators import reports
 from nightledger.operators.history import slice_days
 from nightledger.settings import FORECAST_START, MODEL_NAMES, PEAK_SEASON, PRODUCTION_MODEL, PeakSeason
+from nightledger.sources.catalog import read_days
 from nightledger.sources.tables import read_input, read_stored
 
 
@@ -18,10 +21,10 @@ def _forecasts(spark: SparkSession, data_dir: str, scores_dir: str | None) -> Da
 
 
 def _history_and_scores(
-    spark: SparkSession, data_dir: str, model: str, scores_dir: str | None
+    spark: SparkSession, data_dir: str, model: str, scores_dir: str | None, history_table: str | None
 ) -> tuple[DataFrame, DataFrame]:
     scores = reports.model_scores(_forecasts(spark, data_dir, scores_dir), model)
-    return read_input(spark, data_dir, "property_days"), scores
+    return read_days(spark, data_dir, history_table), scores
 
 
 def property_year_report(
@@ -31,16 +34,24 @@ def property_year_report(
     property_code: str | None = None,
     model: str = PRODUCTION_MODEL,
     scores_dir: str | None = None,
+    history_table: str | None = None,
 ) -> DataFrame:
     """Set the forecast of every home, or of one, beside its occupancy on the same retail day of earlier years."""
-    return reports.property_report(*_history_and_scores(spark, data_dir, model, scores_dir), property_code)
+    history, scores = _history_and_scores(spark, data_dir, model, scores_dir, history_table)
+    return reports.property_report(history, scores, property_code)
 
 
 def portfolio_year_report(
-    spark: SparkSession, data_dir: str, *, model: str = PRODUCTION_MODEL, scores_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str = PRODUCTION_MODEL,
+    scores_dir: str | None = None,
+    history_table: str | None = None,
 ) -> DataFrame:
     """Set the portfolio's mean forecast beside its pooled occupancy on the same retail day of earlier years."""
-    return reports.portfolio_report(*_history_and_scores(spark, data_dir, model, scores_dir))
+    history, scores = _history_and_scores(spark, data_dir, model, scores_dir, history_table)
+    return reports.portfolio_report(history, scores)
 
 
 def property_peak_report(
@@ -51,9 +62,11 @@ def property_peak_report(
     peak: PeakSeason = PEAK_SEASON,
     model: str = PRODUCTION_MODEL,
     scores_dir: str | None = None,
+    history_table: str | None = None,
 ) -> DataFrame:
     """Set the peak-season forecast of every home, or of one, beside its scaled occupancy in the base year."""
-    return reports.property_report(*_history_and_scores(spark, data_dir, model, scores_dir), property_code, peak)
+    history, scores = _history_and_scores(spark, data_dir, model, scores_dir, history_table)
+    return reports.property_report(history, scores, property_code, peak)
 
 
 def portfolio_peak_report(
@@ -63,9 +76,11 @@ def portfolio_peak_report(
     peak: PeakSeason = PEAK_SEASON,
     model: str = PRODUCTION_MODEL,
     scores_dir: str | None = None,
+    history_table: str | None = None,
 ) -> DataFrame:
     """Set the portfolio's peak-season forecast beside its scaled occupancy in the base year."""
-    return reports.portfolio_report(*_history_and_scores(spark, data_dir, model, scores_dir), peak)
+    history, scores = _history_and_scores(spark, data_dir, model, scores_dir, history_table)
+    return reports.portfolio_report(history, scores, peak)
 
 
 def occupancy_report(
@@ -77,10 +92,11 @@ def occupancy_report(
     peak: PeakSeason = PEAK_SEASON,
     model: str = PRODUCTION_MODEL,
     scores_dir: str | None = None,
+    history_table: str | None = None,
 ) -> DataFrame:
     """Answer one request of the dashboard: the ``year`` or ``peak`` chart of a home, or of the portfolio for None."""
     season = reports.chart_season(period, peak)
-    history, scores = _history_and_scores(spark, data_dir, model, scores_dir)
+    history, scores = _history_and_scores(spark, data_dir, model, scores_dir, history_table)
     if choice is None:
         return reports.portfolio_report(history, scores, season)
     return reports.property_report(history, scores, choice, season).drop("property_code")
@@ -98,9 +114,11 @@ def dashboard_series(
     as_of: date = FORECAST_START,
     model: str = PRODUCTION_MODEL,
     scores_dir: str | None = None,
+    history_table: str | None = None,
 ) -> DataFrame:
     """Prepare, for every choice on the menu, the days that have both a baseline and a forecast."""
-    return reports.baseline_vs_forecast(*_history_and_scores(spark, data_dir, model, scores_dir), as_of)
+    history, scores = _history_and_scores(spark, data_dir, model, scores_dir, history_table)
+    return reports.baseline_vs_forecast(history, scores, as_of)
 
 
 def top_peak_properties(

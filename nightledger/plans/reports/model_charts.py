@@ -14,7 +14,8 @@ from nightledger.operators.horizon import scoring_horizon
 from nightledger.operators.reports import CHARTS, menu_charts
 from nightledger.scaling import materialize
 from nightledger.settings import FORECAST_START, HORIZON_DAYS, PEAK_SEASON, PeakSeason
-from nightledger.sources.tables import new_table_name, read_inputs, read_table, write_table
+from nightledger.sources.catalog import new_table_name, read_table, write_table
+from nightledger.sources.tables import read_inputs
 
 
 def chart_saved_model(

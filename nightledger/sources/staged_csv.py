@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from nightledger import folders
+from nightledger.sources.tables import SchemaMismatchError
+
 # Null is an empty field and the empty string is "". Spark's reader turns both into null unless it is given
 # another word for the second, so it gets a pair of Unicode noncharacters.
 _EMPTY_STRING = chr(0xFFFF) + chr(0xFFFE)
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_INDEX = "_index"
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _to_text(field: StructField) -> Column:
@@ -24,21 +26,27 @@ def _from_text(field: StructField) -> Column:
 
 
 def write_csv(rows: DataFrame, path: str, index: bool = False) -> None:
-    """Replace the folder at ``path`` with CSV files that have a header. Lists are written as JSON.
+    """Write CSV files with a header as the new version at ``path``. Until they are complete, the earlier one holds.
 
-    ``index`` adds the unnamed leading column that data-frame tools expect.
+    Lists are written as JSON. ``index`` adds the unnamed leading column that data-frame tools expect.
     """
     leading = [F.monotonically_increasing_id().alias("")] if index else []
-    rows.select(*leading, *map(_to_text, rows.schema)).write.csv(path, mode="overwrite", **_DIALECT)
+    with folders.new_version(rows.sparkSession, path) as folder:
+        rows.select(*leading, *map(_to_text, rows.schema)).write.csv(folder, header=True, **_DIALECT)
 
 
 def read_staged_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read what :func:`write_csv` wrote to a declared schema, discarding the index column if there is one."""
-    fields = StructType.fromDDL(schema)
-    header = spark.read.text(path).first()
-    names = ([_INDEX] if header and header.value.startswith((",", '"",')) else []) + fields.names
+    """Read what :func:`write_csv` wrote last, or plain CSV files, to a declared schema.
+
+    Columns are matched by name, and others, such as the index, are discarded. A header that lacks or repeats a
+    declared name is refused, and so is a file whose header differs from that of the others.
+    """
+    fields, folder = StructType.fromDDL(schema), folders.current_version(spark, path)
+    header = spark.read.csv(folder, multiLine=True, emptyValue=_EMPTY_STRING, **_DIALECT).first()
+    names = [name or "" for name in header] if header else fields.names
+    if faulty := [name for name in fields.names if names.count(name) != 1]:
+        raise SchemaMismatchError(f"The header in {folder} must name these columns once: {', '.join(faulty)}")
     as_text = StructType([StructField(name, StringType()) for name in names])
-    text = spark.read.csv(
-        path, as_text, multiLine=True, lineSep="\n", emptyValue=_EMPTY_STRING, mode="FAILFAST", **_DIALECT
-    )
+    options = {"header": True, "enforceSchema": False, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
+    text = spark.read.csv(folder, as_text, emptyValue=_EMPTY_STRING, **options, **_DIALECT)
     return text.select(*map(_from_text, fields))

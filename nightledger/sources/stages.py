@@ -14,11 +14,17 @@ log = logging.getLogger(__name__)
 _MARKER = "_STAGE"
 
 
+def content_digest(rows: DataFrame, parameters: object = None) -> str:
+    """Digest the parameters and the rows, whatever their order."""
+    hashes = F.xxhash64(*(part for name in rows.columns for part in (name, F.isnull(name))))
+    total = rows.agg(F.sum(hashes.cast("decimal(20,0)"))).first()[0]
+    return hashlib.sha256(repr((total, parameters)).encode()).hexdigest()[:16]
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str], parameters: object = None) -> str:
     """Digest the parameters and the names, sizes and ages of the input files. No content is read."""
     files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
-    listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-    return hashlib.sha256(repr((listing, parameters)).encode()).hexdigest()[:16]
+    return content_digest(files.select("path", "length", "modificationTime"), parameters)
 
 
 class Stages:

@@ -1,7 +1,6 @@
-"""Parquet folders, catalog tables and database tables."""
+"""Parquet folders and database tables. Named tables are in :mod:`nightledger.sources.catalog`."""
 
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 from typing import Any
 
@@ -16,10 +15,6 @@ from nightledger.sources.schemas import SCHEMAS
 _SAVE_MODES = {"fail": "errorifexists", "append": "append", "replace": "overwrite"}
 
 
-class TableExistsError(RuntimeError):
-    """A load in mode ``fail`` found its table already there."""
-
-
 class SchemaMismatchError(ValueError):
     """Input does not have the columns or types that are declared for it."""
 
@@ -75,65 +70,18 @@ def summary_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
-def _save_mode(if_exists: str) -> str:
+def save_mode(if_exists: str) -> str:
+    """Spark's name for the mode of a load."""
     if if_exists not in _SAVE_MODES:
         raise ValueError(f"if_exists must be one of {', '.join(_SAVE_MODES)}, not {if_exists!r}")
     return _SAVE_MODES[if_exists]
 
 
-def write_table(rows: DataFrame, name: str, if_exists: str = "fail", path: str | None = None) -> None:
-    """Bulk-load rows into a catalog table, creating it from their schema if need be.
-
-    Args:
-        rows: what to load.
-        name: the table's name in the session's catalog.
-        if_exists: ``fail`` raises :class:`TableExistsError`, ``append`` adds to the table and ``replace``
-            discards its rows first.
-        path: where the files go; by default the catalog's warehouse.
-    """
-    mode = _save_mode(if_exists)
-    if if_exists == "fail" and rows.sparkSession.catalog.tableExists(name):
-        raise TableExistsError(f"Table {name} already exists")
-    rows.write.saveAsTable(name, format="parquet", mode=mode, **({"path": path} if path else {}))
-
-
-def read_table(spark: SparkSession, name: str, where: str = "true", **values: Any) -> DataFrame:
-    """Read a catalog table. ``where`` may hold ``:markers``, which are bound to ``values``, never pasted."""
-    return spark.sql(f"SELECT * FROM IDENTIFIER(:_table) WHERE {where}", args={"_table": name, **values})
-
-
-def new_table_name(kind: str) -> str:
-    """A name that no table of the catalog has."""
-    return f"{kind}_{uuid.uuid4().hex[:12]}"
-
-
-def register_input(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Make an input table known to the catalog as a view of this session, and return its new name."""
-    name = new_table_name(table)
-    read_input(spark, data_dir, table).createTempView(name)
-    return name
-
-
-def publish(rows: DataFrame, name: str | None, path: str | None = None) -> DataFrame:
-    """Replace the catalog table ``name`` with the rows and read it back; without a name, just return them."""
-    if name is None:
-        return rows
-    write_table(rows, name, "replace", path)
-    return read_table(rows.sparkSession, name)
-
-
-def append_new_rows(rows: DataFrame, name: str, keys: Sequence[str], path: str | None = None) -> None:
-    """Append to a catalog table the rows whose keys it does not have yet."""
-    if rows.sparkSession.catalog.tableExists(name):
-        rows = rows.join(read_table(rows.sparkSession, name), list(keys), "left_anti").select(rows.columns)
-    write_table(rows, name, "append", path)
-
-
 def write_database_table(
     rows: DataFrame, url: str, name: str, if_exists: str = "fail", properties: Mapping[str, str] | None = None
 ) -> None:
     """Bulk-load rows into a database over JDBC, one connection per partition, in the same three modes."""
-    rows.write.jdbc(url, name, mode=_save_mode(if_exists), properties=dict(properties or {}))
+    rows.write.jdbc(url, name, mode=save_mode(if_exists), properties=dict(properties or {}))
 
 
 def read_database_table(

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from nightledger.operators.exports import STAY_COLUMNS, read_exports
+from nightledger.operators.exports import STAY_COLUMNS, header_drift, read_exports
 from nightledger.plans.ingest import exports
 from nightledger.plans.ingest.yearly_files import combine_yearly_files
 from nightledger.sources.export_folder import read_export_files
@@ -71,6 +71,18 @@ def test_large_files_give_the_same_stays_when_their_records_are_dealt_out(spark,
     assert_same_rows(read_exports(read_export_files(spark, inputs)).stays, brute_force.export_stays(files))
 
 
+def test_files_read_in_pieces_give_the_same_stays_numbers_and_verdicts(spark, tmp_path):
+    for file in ODD_FILES:
+        (tmp_path / f"{file['export_year']} {file['file_id']}.csv").write_bytes(file["content"])
+    (tmp_path / "2016 long.csv").write_text(export_text(*AWKWARD[3:] * 300), encoding="utf-8")
+    whole, pieces = (read_export_files(spark, "unused", tmp_path, piece_bytes) for piece_bytes in (1 << 20, 9000))
+    loaded = read_exports(pieces)
+    assert pieces.count() >= whole.count() + 5
+    assert_same_rows(loaded.stays, brute_force.export_stays(whole.toArrow().to_pylist()))
+    assert_same_rows(loaded.audit(), read_exports(whole).audit())
+    assert_same_rows(header_drift(pieces, 2017), header_drift(whole, 2017))
+
+
 def test_the_audit_counts_every_file(spark, inputs, files):
     def audit(file):
         header, *records = brute_force.csv_records(file) or [[]]
@@ -109,7 +121,7 @@ def test_nights_are_built_for_listed_homes_that_are_not_excluded(spark, inputs,
         for day in days
     ]
     assert_same_rows(exports.build_nights(spark, inputs, tmp_path), expected)
-    assert spark.read.csv(f"{tmp_path}/nights", header=True).count() == len(expected)
+    assert spark.read.csv(f"{tmp_path}/nights/*", header=True).count() == len(expected)
     stays_read = dict(rows_of(read_stored(spark, f"{tmp_path}/stays_read")))
     assert (stays_read[None], stays_read[1]) == (len(stays), 7)
 

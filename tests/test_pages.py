@@ -56,9 +56,10 @@ def test_details_are_typed_and_all_three_outputs_are_written(spark, site, tmp_pa
         ("A too", "/a", 6, 2, 1.5, "Yes", "900", 4.5, 4.0),
         ("B", "/b", None, None, None, "", "", 0.0, 0.0),
     ]
-    amenities = read_staged_csv(spark, f"{tmp_path}/amenities", "code string, url string, names array<string>")
+    schema = "property_code string, url string, amenities array<string>"
+    amenities = read_staged_csv(spark, f"{tmp_path}/amenities", schema)
     assert rows_of(amenities) == [(code, "/a", ["Wifi", "Deck", "Wifi"]) for code in ("A", "A too")]
-    assert [spark.read.csv(f"{tmp_path}/{name}", header=True).count() for name in ("details", "rates")] == [3, 9]
+    assert [spark.read.csv(f"{tmp_path}/{name}/*", header=True).count() for name in ("details", "rates")] == [3, 9]
 
 
 def test_only_current_pages_of_listed_homes_reach_the_parser(spark, site):

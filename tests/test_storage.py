@@ -10,17 +10,11 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from nightledger import folders
 from nightledger.plans.ingest.hand_over import staged_csv_round_trip, table_load_modes
+from nightledger.sources.catalog import TableExistsError, read_table, write_table
 from nightledger.sources.keyed_table import KeyedTable
+from nightledger.sources.staged_csv import read_staged_csv, write_csv
 from nightledger.sources.stages import Stages
-from nightledger.sources.tables import (
-    TableExistsError,
-    read_database_table,
-    read_stored,
-    read_table,
-    store,
-    write_database_table,
-    write_table,
-)
+from nightledger.sources.tables import SchemaMismatchError, read_database_table, read_stored, store, write_database_table
 from tests.support import (
     assert_same_rows,
     input_rows,
@@ -52,10 +46,30 @@ def test_csv_hand_over_loses_nothing(spark, tmp_path):
     ]
     inputs = write_inputs(tmp_path / "in", property_details=details)
     assert_same_rows(staged_csv_round_trip(spark, inputs, tmp_path / "out"), input_rows(inputs, "property_details"))
-    header = next((tmp_path / "out" / "details").glob("*.csv")).read_text(encoding="utf-8").splitlines()[0]
+    header = next((tmp_path / "out" / "details").glob("*/*.csv")).read_text(encoding="utf-8").splitlines()[0]
     assert header.replace('"', "").startswith(",row_no,property_code,")
 
 
+def test_staged_columns_are_matched_by_name_and_faulty_headers_are_refused(spark, tmp_path):
+    schema = "code string, town string"
+    (tmp_path / "one.csv").write_text(",town,extra,code\n0,Ashby,x,Hut\n")
+    assert rows_of(read_staged_csv(spark, str(tmp_path), schema)) == [("Hut", "Ashby")]
+    with pytest.raises(SchemaMismatchError, match="once: series"):
+        read_staged_csv(spark, str(tmp_path), f"{schema}, series string")
+    (tmp_path / "two.csv").write_text(",code,extra,town\n0,Barn,x,Ashby\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_staged_csv(spark, str(tmp_path), schema).collect()
+
+
+def test_a_stopped_csv_write_leaves_the_earlier_files_readable(spark, tmp_path):
+    write_csv(spark.range(2), str(tmp_path))
+    with stop_before_marker("_COMPLETE"):
+        write_csv(spark.range(5), str(tmp_path))
+    assert rows_of(read_staged_csv(spark, str(tmp_path), "id long")) == [(0,), (1,)]
+    write_csv(spark.range(0), str(tmp_path))
+    assert rows_of(read_staged_csv(spark, str(tmp_path), "id long")) == []
+
+
 def test_loads_create_append_refuse_and_replace(spark, messy):
     def contents(condition):
         totals = "count(*), count(DISTINCT property_code), count(*) FILTER (occupied = 1), sum(daily_rental_rate)"
