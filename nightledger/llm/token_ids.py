@@ -1,8 +1,9 @@
 """Turning a batch of texts into one array of ids with a tokenizer of the ``tokenizers`` library."""
 
 import json
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +11,58 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from nightledger.llm.arrays import binary_column, flat_bytes, offsets_of
+from nightledger.llm.words import Words
 
-# The words whose ids a worker remembers, and the length above which a word is not worth remembering.
-_CACHED_WORDS = 500_000
-_CACHED_WORD_CHARS = 40
-_ENCODED_AT_ONCE = 4096
+# The words whose ids a worker remembers, at about 50 bytes each.
+CACHED_WORDS = 1 << 22
+
+_BYTES_PER_CACHED_WORD = 24
+_ENCODED_AT_ONCE = 256
 _PROBES = ["It's 12 words, isn't it?", " Lead  and\ttrail \r\n", "a\x0bb\x0cc\n\nΟΔΟΣ e ́ . . 畳 ?!", " ", "x"]
 
 
+class _WordCache:
+    """The ids of recent words, in a fixed amount of memory, looked up a batch at a time.
+
+    Words and their ids alternate in one buffer, which starts anew when it is full. A word's hash leads to the last
+    entry that had the same slot, and that counts only if it holds the very word.
+    """
+
+    def __init__(self, n_words: int):
+        self._slots = np.zeros(2 * n_words, np.int32)
+        self._data = np.zeros(_BYTES_PER_CACHED_WORD * n_words, np.uint8)
+        self._offsets = np.zeros(2 * n_words + 1, np.int32)
+        # The first entry, which empty slots lead to, is the empty word with no ids.
+        self._n_values = 2
+
+    def ids(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words, as bytes. ``encode`` is asked for those that are not remembered."""
+        data, offsets = flat_bytes(words)
+        # White space at the edge of a text gives an empty word, which needs a byte to start at.
+        located = Words(np.append(data, np.uint8(0)), offsets[:-1], offsets[1:], np.array([0, len(words)]))
+        slots = located.hashes() % len(self._slots)
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        stored, entries = pa.Array.from_buffers(pa.binary(), self._n_values, buffers), self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(stored.take(entries), words.cast(pa.binary())))
+        new_words = words.take(new)
+        new_ids, order = encode(new_words), np.arange(len(words))
+        order[new] = len(words) + np.arange(len(new))
+        ids = pa.concat_arrays([stored.take(entries + 1).cast(new_ids.type), new_ids]).take(order)
+        self._remember(slots[new], pa.concat_arrays([new_words.cast(new_ids.type), new_ids]))
+        return ids
+
+    def _remember(self, slots: np.ndarray, words_then_ids: pa.Array) -> None:
+        data, offsets = flat_bytes(words_then_ids.take(np.arange(2 * len(slots)).reshape(2, -1).T.ravel()))
+        first, start = self._n_values, int(self._offsets[self._n_values])
+        if first + len(offsets) > len(self._offsets) or start + len(data) > len(self._data):
+            self._slots[:], self._n_values = 0, 2
+            return
+        self._data[start : start + len(data)] = data
+        self._offsets[first : first + len(offsets)] = start + offsets
+        self._slots[slots] = first + 2 * np.arange(len(slots))
+        self._n_values += 2 * len(slots)
+
+
 class TokenEncoder:
     """Gives exactly the ids of the library, without added special tokens, padding or truncation.
 
@@ -28,31 +73,29 @@ class TokenEncoder:
         id_type: the narrowest little-endian type that holds every id.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {}
+        self._cache = _WordCache(cached_words)
         added = [token["content"] for token in json.loads(definition)["added_tokens"]]
         probes = pa.array(_PROBES + added)
-        self.is_wordwise = self._by_word(probes).equals(self._by_text(probes.to_pylist()))
+        self.is_wordwise = self._by_word(probes).equals(self._by_text(probes))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts back to back, each followed by ``end_id``, and how many each has. Null is empty."""
         texts = texts.fill_null("")
-        data, offsets = flat_bytes(self._by_word(texts) if self.is_wordwise else self._by_text(texts.to_pylist()))
+        data, offsets = flat_bytes(self._by_word(texts) if self.is_wordwise else self._by_text(texts))
         offsets = offsets // self.id_type.itemsize
         return np.insert(data.view(self.id_type), offsets[1:], end_id), np.diff(offsets) + 1
 
-    def _by_text(self, texts: list[str]) -> pa.Array:
+    def _by_text(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
         lists = [
             found.ids
-            for start in range(0, len(texts), _ENCODED_AT_ONCE)
-            for found in self._tokenizer.encode_batch_fast(
-                texts[start : start + _ENCODED_AT_ONCE], add_special_tokens=False
-            )
+            for some in batched(texts.to_numpy(zero_copy_only=False), _ENCODED_AT_ONCE)
+            for found in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
         ids = np.fromiter(chain.from_iterable(lists), self.id_type)
         return binary_column(ids.view(np.uint8), offsets_of(list(map(len, lists))) * self.id_type.itemsize)
@@ -60,17 +103,7 @@ class TokenEncoder:
     def _by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, distinct))
-        if new := [place for place, known in enumerate(ids) if known is None]:
-            if len(self._known) > _CACHED_WORDS:
-                self._known.clear()
-            encoded = self._by_text([distinct[place] for place in new]).to_numpy(zero_copy_only=False)
-            for place, own in zip(new, encoded):
-                ids[place] = own
-                if len(distinct[place]) <= _CACHED_WORD_CHARS:
-                    self._known[distinct[place]] = own
-        data, word_offsets = flat_bytes(pa.array(ids, pa.large_binary()).take(words.indices))
+        data, word_offsets = flat_bytes(self._cache.ids(words.dictionary, self._by_text).take(words.indices))
         return binary_column(data, word_offsets[offsets_of(split.value_lengths().to_numpy())])
 
 

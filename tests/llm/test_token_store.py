@@ -67,6 +67,14 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(pieces):
     assert lengths.tolist() == [len(library_ids(text)) for text in texts]
 
 
+def test_a_cache_whose_slots_collide_and_that_overflows_changes_no_id():
+    draw, encoder = random.Random(8), TokenEncoder(WORD_TOKENIZER.to_str(), cached_words=32)
+    words = prose(draw, 60)
+    for n_words in [0, 300, *draw.choices(range(12), k=100)]:
+        text = " ".join(draw.choices(words, k=n_words))
+        assert encoder.encode(pa.array([text]), 1)[0].tolist() == library_ids(text)
+
+
 @pytest.fixture(scope="module")
 def corpus():
     draw = random.Random(3)
