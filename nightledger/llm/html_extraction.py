@@ -146,8 +146,9 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataF
     """The article of each page: ``page_id``, ``url``, ``text`` and its ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
-    feeds. Left out are the template's own text, repeated records such as comments, lists of links, what is hidden,
-    and elements whose tag, role or name marks them as furniture. A line that many articles merely share stays.
+    feeds. Left out are the template's own text around the article, repeated records such as comments, lists of links,
+    what is hidden, and elements whose tag, role or whole name marks them as furniture. The template's headings and
+    labels inside the article stay, and so does a line that many articles merely share.
 
     A page without a host, or with a layout on fewer than ``least_pages`` pages, is judged by its markup. Null or empty
     ``html`` gives an empty text, and pages of any length are read whole. Of equally heavy elements the same one wins

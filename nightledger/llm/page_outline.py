@@ -43,11 +43,18 @@ _IMPLIED_ENDS = {
 # What marks the parts of a page that are not its article: tags, ARIA roles, and words of class names and ids.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = re.compile(
-    r"\b(ad|adsense|adslot|advert\w*|banner|breadcrumb|comment|commentlist|consent|cookie\w*|copyright|discussion"
-    r"|foot|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup"
-    r"|promo|related|replies|reply|respond|share|sharing|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar"
-    r"|topbar|widget)s?\b"
+_ADVERT_WORDS = frozenset("ad adsense adslot advert advertisement advertising promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """banner breadcrumb comment commentlist consent cookie cookiebar copyright footer gdpr login masthead menu modal
+    nav navbar navigation newsletter notice pager pagination popup related replies reply respond share sharing sidebar
+    signup subscribe toolbar topbar widget""".split()
+)
+# Words that name furniture as often as a subject, and words that only say where or in what something lies.
+_AMBIGUOUS_WORDS = frozenset("discussion foot side social".split())
+_CONTAINER_WORDS = frozenset(
+    """area article author bar block body bottom box button col column container content form global icon inline inner
+    item left link list main media meta outer page panel post primary reader right secondary section site slot stories
+    text thread title top unit user wrap wrapper""".split()
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _HIDING_ATTRIBUTES = frozenset({"hidden", "style"})
@@ -58,18 +65,34 @@ _ODDLY_ENDED_COMMENT = re.compile(r"<!--(?:-?>|[^<>]*--!>)")
 
 
 class Kind(IntEnum):
-    """What a token is. A suspect is furniture by its name, unless it turns out to wrap the whole page."""
+    """What a token is.
+
+    A suspect has a name that is wholly that of furniture, and is taken for such unless it wraps the page. The name of
+    a doubtful element only hints at furniture, so what it holds decides.
+    """
 
     TEXT = 0
     PROSE = 1
-    HEADLINE = 2
-    ITEM = 3
-    GROUP = 4
-    ARTICLE = 5
-    MAIN = 6
-    HEADER = 7
-    SUSPECT = 8
-    FURNITURE = 9
+    HEADING = 2
+    HEADLINE = 3
+    ITEM = 4
+    GROUP = 5
+    CELL = 6
+    SECTION = 7
+    ARTICLE = 8
+    MAIN = 9
+    HEADER = 10
+    DOUBTFUL = 11
+    SUSPECT = 12
+    FURNITURE = 13
+
+
+_KINDS_OF_TAGS = {
+    **dict.fromkeys(_PROSE, Kind.PROSE),
+    **dict.fromkeys(_HEADINGS, Kind.HEADING),
+    **dict.fromkeys(_GROUPS, Kind.GROUP),
+    **{"h1": Kind.HEADLINE, "td": Kind.CELL, "section": Kind.SECTION, "header": Kind.HEADER},
+}
 
 
 @dataclass(slots=True)
@@ -101,27 +124,50 @@ def _token_id(parent: int, name: str) -> int:
     return xxhash.xxh3_64_intdigest(name.encode(), parent) >> 1
 
 
+def _words(name: str) -> set[str]:
+    """The words of a class name or id, in the singular where that is a known word."""
+    known = _FURNITURE_WORDS | _AMBIGUOUS_WORDS | _CONTAINER_WORDS
+    words = re.sub(r"[\W\d_]+|(?<=[a-z])(?=[A-Z])", " ", name).lower().split()
+    return {word[:-1] if word.endswith("s") and word[:-1] in known else word for word in words}
+
+
+def _suspicion(tag: str, words: set[str]) -> Kind:
+    """What one name says: ``comment-list`` is suspect, ``comments-open`` doubtful and ``side-effects`` neither."""
+    is_plain = words & _FURNITURE_WORDS
+    if words - _FURNITURE_WORDS - _AMBIGUOUS_WORDS - _CONTAINER_WORDS:
+        return Kind.DOUBTFUL if is_plain else Kind.GROUP
+    if is_plain or words & _AMBIGUOUS_WORDS and len(words) > 1 and tag != "section":
+        return Kind.SUSPECT
+    return Kind.DOUBTFUL if words & _AMBIGUOUS_WORDS and tag != "section" else Kind.GROUP
+
+
 @lru_cache(maxsize=1 << 14)
-def _describe(tag: str, attributes: tuple[tuple[str, str | None], ...]) -> tuple[str, Kind, bool]:
-    """An element's name within its parent, its kind, and whether a browser shows nothing of it."""
+def _describe(tag: str, attributes: tuple[tuple[str, str | None], ...], in_sentence: bool) -> tuple[str, Kind, bool]:
+    """An element's name within its parent, its kind, and whether nothing of it counts as text.
+
+    Inside a sentence, only an advert is left out for its name.
+    """
     value = {name: text or "" for name, text in reversed(attributes)}.get
     classes, role = value("class", "").split(), value("role", "").lower()
-    names = " ".join(name for name in [*classes, value("id", "")] if not re.match("(tag|category|has|with|no)-", name))
-    words = re.sub(r"[\W\d_]+|(?<=[a-z])(?=[A-Z])", " ", names).lower()
+    names = [_words(name) for name in [*classes, value("id", "")] if not re.match("(tag|category|has|with|no)-", name)]
+    suspicion = max((_suspicion(tag, words) for words in names), default=Kind.GROUP)
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
         kind = Kind.FURNITURE
     elif tag == "main" or role == "main":
         kind = Kind.MAIN
-    elif tag == "form" or _FURNITURE_WORDS.search(words):
+    elif tag == "form" or suspicion == Kind.SUSPECT:
         kind = Kind.SUSPECT
     elif tag == "article" or role == "article":
         kind = Kind.ARTICLE
-    elif tag in _GROUPS or tag == "td":
-        kind = Kind.HEADER if tag == "header" or "header" in words else Kind.GROUP
+    elif suspicion == Kind.DOUBTFUL and tag in _GROUPS | {"ul"}:
+        kind = Kind.DOUBTFUL
+    elif tag in _GROUPS and any("header" in words for words in names):
+        kind = Kind.HEADER
     else:
-        kind = Kind.HEADLINE if tag == "h1" else Kind.PROSE if tag in _PROSE else Kind.ITEM
+        kind = _KINDS_OF_TAGS.get(tag, Kind.ITEM)
     is_hidden = value("hidden") is not None or bool(_HIDING_STYLE.search(value("style", "")))
-    is_inline_furniture = tag not in _BLOCKS and kind >= Kind.SUSPECT
+    is_advert = any(words & _ADVERT_WORDS for words in names)
+    is_inline_furniture = tag not in _BLOCKS and kind >= Kind.SUSPECT and (is_advert or not in_sentence)
     # Numbers in names such as post-123 tell pages or records apart, not places in a template.
     label = re.sub(r"[-_]\d+", "", classes[0]) if classes else re.sub(r"\d+", "", value("id", ""))
     return f"<{tag} {label} {kind}", kind, tag in _UNSEEN or is_hidden or is_inline_furniture
@@ -145,7 +191,8 @@ class _Outliner(HTMLParser):
             self._close({"p"}, _UNSEEN)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        name, kind, is_unseen = _describe(tag, self._telling(tag, attrs))
+        telling = self._telling(tag, attrs)
+        name, kind, is_unseen = _describe(tag, telling, bool(telling) and self._is_in_sentence())
         role, is_unseen = self._open[-1].role, is_unseen or self._open[-1].is_unseen
         if tag in _BLOCKS and not is_unseen:
             self.end_block()
@@ -194,6 +241,9 @@ class _Outliner(HTMLParser):
             return tuple(pair for pair in telling if pair[0] != "id")
         return telling
 
+    def _is_in_sentence(self) -> bool:
+        return bool(self._innermost(_PROSE) or self._pieces and self._pieces[-1].strip())
+
     def _innermost(self, tags: Collection[str]) -> int:
         """The depth of the innermost open element of ``tags``, or 0. Its cost does not grow with the nesting."""
         return max([0, *[depths[-1] for tag in tags if (depths := self._depths.get(tag))]])

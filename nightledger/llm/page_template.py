@@ -1,7 +1,9 @@
 """Nesting a host's equivalence classes into a template, and reading the article from the slots that it leaves."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping
+from itertools import takewhile
 from typing import NamedTuple
 
 from nightledger.llm.page_outline import ROOT, Kind, Outline, Token
@@ -10,7 +12,11 @@ from nightledger.llm.page_outline import ROOT, Kind, Outline, Token
 _MENU_LINK_SHARE = 0.8
 # What lies between the headline and the body belongs to the article if they meet within so many levels.
 _HEADLINE_LEVELS = 2
-_DECLARED_BODIES = (Kind.ARTICLE, Kind.MAIN)
+# A paragraph of a header that has this many characters is a lead, and no byline.
+_LEAD_CHARS = 40
+_DECLARED_BODIES = frozenset({Kind.ARTICLE, Kind.MAIN})
+# What templates print beside each comment or teaser.
+_REACTION = re.compile(r"\b(comment\w*|like|more|permalink|posted|repl(y|ied|ies)|report|said|says|wrote)\b", re.I)
 
 
 class Member(NamedTuple):
@@ -42,19 +48,20 @@ class Template:
     Attributes:
         members: the tokens of those classes.
         fixed: the texts that occur exactly when an element around them does. All other text fills a slot.
-        records: repeated elements that each bring fixed text along, as comments and teasers do.
+        records: repeated elements, such as comments or the steps of a recipe, with the fixed texts of each.
     """
 
     def __init__(self, members: Iterable[Member] = ()):
         self.members = {member.token: member for member in members}
         while loose := {member.class_id for member in self.members.values() if member.parent not in self.members}:
             self.members = {token: member for token, member in self.members.items() if member.class_id not in loose}
-        self.fixed, self.records = set(), set()
+        self.fixed, self.records = set(), defaultdict(set)
         for text in (member for member in self.members.values() if member.kind == Kind.TEXT):
             around = _lineage(self.members, text.parent)
             if carriers := [role for role in around if self.members[role].class_id == text.class_id]:
                 self.fixed.add(text.token)
-                self.records.update(carriers if text.count > 1 else ())
+                for carrier in carriers if text.count > 1 else ():
+                    self.records[carrier].add(text.token)
 
     def article(self, page: Outline) -> list[str]:
         """The blocks of a page's article."""
@@ -65,55 +72,141 @@ class _Slots:
     """The slots of one page, weighed by what the template's pages usually hold in them, or else by this page."""
 
     def __init__(self, template: Template, page: Outline):
-        self._template, self._blocks, self._tokens = template, page.blocks, page.tokens
+        self._fixed, self._blocks, self._tokens = template.fixed, page.blocks, page.tokens
         self._usual = {token: template.members.get(token, own) for token, own in page.tokens.items()}
-        self._roles = self._content_roles()
+        self._elements = [token for token in page.tokens.values() if token.kind != Kind.TEXT]
         self._fixed_chars = Counter()
         for token in template.fixed & page.tokens.keys():
             self._fixed_chars[page.tokens[token].parent] += self._usual[token].n_chars
+        self._sum_up_elements()
+        self._roles = self._content_roles()
+        self._sort_records({role: texts for role, texts in template.records.items() if role in page.tokens})
 
     def article(self) -> list[str]:
         blocks = [(token, text) for token, text in self._blocks if self._is_prose(self._tokens[token])]
         if not blocks:
             return []
-        slots = {self._tokens[token].parent for token, _ in blocks}
+        texts = [self._tokens[token] for token, _ in blocks]
+        slots = {text.parent for text in texts}
         body = self._body({slot: self._usual[slot].n_chars - self._fixed_chars[slot] for slot in sorted(slots)})
         # Where most of the body is fixed, the host's pages are copies of one article and show no template in it.
         if sum(self._usual[slot].n_chars - 2 * self._fixed_chars[slot] for slot in slots & self._inside(body)) < 0:
             return Template().article(Outline(self._tokens, self._blocks))
-        inside = self._inside(body, self._template.records)
-        blocks = [(token, text) for token, text in blocks if token not in self._template.fixed]
-        roles = [self._tokens[token].parent for token, _ in blocks]
-        taken = [place for place, role in enumerate(roles) if role in inside]
-        if taken and not any(self._tokens[roles[place]].kind == Kind.HEADLINE for place in taken):
-            taken = self._lead_in(roles[: taken[0]], body) + taken
+        taken = self._story(texts, body)
+        if taken and not any(self._tokens[texts[place].parent].kind == Kind.HEADLINE for place in taken):
+            taken = self._lead_in(texts[: taken[0]], body) + taken
         return [blocks[place][1] for place in taken]
 
+    def _sum_up_elements(self) -> None:
+        """Find what lies in and below each element. What varies there is counted without evident furniture."""
+        self._n_chars = {token.token: token.n_chars for token in self._elements}
+        self._n_link_chars = {token.token: token.n_link_chars for token in self._elements}
+        self._kinds = {token.token: set() for token in self._elements}
+        self._varying, self._paragraphs = Counter(), Counter()
+        for token in self._elements[::-1]:
+            role, usual = token.token, self._usual[token.token]
+            self._varying[role] += max(usual.n_chars - usual.n_link_chars - self._fixed_chars[role], 0)
+            self._paragraphs[role] = self._varying[role] if token.kind == Kind.PROSE else self._paragraphs[role]
+            if role != ROOT:
+                self._kinds[token.parent] |= self._kinds[role] | {token.kind}
+                unless_furniture = (self._varying, self._paragraphs) if token.kind < Kind.SUSPECT else ()
+                for totals in (self._n_chars, self._n_link_chars, *unless_furniture):
+                    totals[token.parent] += totals[role]
+
+    def _is_within(self, role: int, kinds: Collection[int]) -> bool:
+        return any(self._tokens[outer].kind in kinds for outer in _lineage(self._tokens, role))
+
+    def _is_furniture(self, token: Token) -> bool:
+        """A hint in a name does not outweigh the page's main prose, nor a section with a heading and paragraphs."""
+        role, below = token.token, self._kinds[token.token]
+        wraps_page = Kind.MAIN in below or Kind.HEADLINE in below and 2 * self._n_chars[role] > self._n_chars[ROOT]
+        if token.kind != Kind.DOUBTFUL or wraps_page:
+            return token.kind == Kind.FURNITURE or token.kind == Kind.SUSPECT and not wraps_page
+        around = next((r for r in _lineage(self._tokens, role) if self._tokens[r].kind == Kind.ARTICLE), ROOT)
+        is_section = around != ROOT and Kind.HEADING in below and self._paragraphs[role] >= 1
+        return not is_section and 2 * self._varying[role] <= self._varying[around]
+
     def _content_roles(self) -> set[int]:
-        """The roles that lie in no furniture. Of a header below the top level, only the headline counts."""
-        tokens = [token for token in self._tokens.values() if token.kind != Kind.TEXT]
-        n_chars, kinds = {token.token: token.n_chars for token in tokens}, {token.token: set() for token in tokens}
-        for token in tokens[:0:-1]:
-            n_chars[token.parent] += n_chars[token.token]
-            kinds[token.parent] |= kinds[token.token] | {token.kind}
+        """The roles that lie in no furniture. Of a header below the top level, only what opens a text counts."""
         roles, in_header = {ROOT}, set()
-        for token in tokens[1:]:
-            role, below = token.token, kinds[token.token]
-            wraps_page = Kind.MAIN in below or Kind.HEADLINE in below and 2 * n_chars[role] > n_chars[ROOT]
-            if token.kind == Kind.FURNITURE or token.kind == Kind.SUSPECT and not wraps_page:
+        for token in self._elements[1:]:
+            if token.parent not in roles and token.parent not in in_header or self._is_furniture(token):
                 continue
-            is_header = token.kind == Kind.HEADER and not below & set(_DECLARED_BODIES)
-            if token.parent in in_header or is_header and token.parent in roles and token.parent != ROOT:
-                (roles if token.kind == Kind.HEADLINE else in_header).add(role)
-            elif token.parent in roles and not is_header:
-                roles.add(role)
+            is_header = token.kind == Kind.HEADER and not self._kinds[token.token] & _DECLARED_BODIES
+            if token.parent in in_header or is_header and token.parent != ROOT:
+                (roles if self._opens_text(token) else in_header).add(token.token)
+            elif not is_header:
+                roles.add(token.token)
         return roles
 
+    def _opens_text(self, token: Token) -> bool:
+        if token.kind not in (Kind.PROSE, Kind.HEADING):
+            return token.kind == Kind.HEADLINE
+        is_lead = token.n_chars >= _LEAD_CHARS * token.count
+        return is_lead or self._is_within(token.token, _DECLARED_BODIES | {Kind.SECTION})
+
     def _is_prose(self, text: Token) -> bool:
+        """Links are judged by their whole list or table, and in any other group line by line."""
         slot = self._usual[text.parent]
-        is_menu = slot.kind >= Kind.ITEM and _is_links(slot) or slot.kind >= Kind.GROUP and _is_links(text)
+        if slot.kind == Kind.CELL:
+            is_menu = self._n_link_chars[slot.parent] > _MENU_LINK_SHARE * self._n_chars[slot.parent]
+            is_menu = is_menu and not self._is_within(slot.token, {Kind.ARTICLE})
+        else:
+            is_menu = slot.kind >= Kind.ITEM and _is_links(slot) or slot.kind >= Kind.GROUP and _is_links(text)
         return text.parent in self._roles and not is_menu
 
+    def _sort_records(self, records: Mapping[int, set[int]]) -> None:
+        """Tell the reactions of readers, and other records that stand apart, from the labelled parts of an article.
+
+        A reaction has a link or a telling word among its fixed texts. A part lies in a declared article or a list,
+        and goes on after its last fixed text, which makes that a label.
+        """
+        self._reactions, self._labels = set(), set()
+        wording = dict(self._blocks) if records else {}
+        for role, fixed in records.items():
+            inside = self._inside(role)
+            last = next((token for token, _ in self._blocks[::-1] if token in inside), None)
+            if any(_is_links(self._tokens[token]) or _REACTION.search(wording[token]) for token in fixed):
+                self._reactions.add(role)
+            elif last not in fixed and self._is_within(role, {Kind.ARTICLE, Kind.ITEM}):
+                self._labels |= fixed
+        self._records = {role for role, fixed in records.items() if role in self._reactions or fixed - self._labels}
+
+    def _story(self, texts: list[Token], body: int) -> list[int]:
+        """The places of the body's varying texts, and of whatever else of the template lies between them.
+
+        A body that is not declared goes on in those of its siblings that have paragraphs of their own.
+        """
+        varying = [place for place, text in enumerate(texts) if text.token not in self._fixed]
+        scope = body if self._tokens[body].kind in _DECLARED_BODIES else self._tokens[body].parent
+        unrepeated, parts = self._inside(scope, self._records), {body}
+        for slot in {texts[place].parent for place in varying} & unrepeated if scope != body else ():
+            if self._tokens[slot].kind == Kind.PROSE:
+                parts.update(takewhile(scope.__ne__, _lineage(self._tokens, slot)))
+        for token in self._elements[1:]:
+            if token.parent in parts and token.token in unrepeated:
+                parts.add(token.token)
+        if not (own := [place for place in varying if texts[place].parent in parts]):
+            return []
+        between = self._inside(scope, self._reactions)
+        return [
+            place
+            for place, text in enumerate(texts[: own[-1] + 1])
+            if text.token in between
+            and (place >= own[0] or text.parent in parts and self._is_caption(text))
+            and not self._is_insert(text)
+        ]
+
+    def _is_caption(self, text: Token) -> bool:
+        return text.token in self._labels or self._tokens[text.parent].kind == Kind.HEADING
+
+    def _is_insert(self, text: Token) -> bool:
+        """Whether a text is fixed and lies in a box in which nothing ever varies, as a notice does."""
+        if text.token not in self._fixed or self._is_caption(text):
+            return False
+        box = next(role for role in _lineage(self._tokens, text.parent) if self._tokens[role].kind >= Kind.GROUP)
+        return self._tokens[box].kind == Kind.GROUP and self._varying[box] < 1
+
     def _body(self, weights: Mapping[int, float]) -> int:
         """The element whose slots hold the most varying text outside of records, or the declared body around it."""
         holders, in_record = {ROOT: ROOT}, set()
@@ -122,7 +215,7 @@ class _Slots:
             is_single_group = token.kind >= Kind.GROUP and self._usual[token.token].count <= 1
             is_holder = self._tokens[outer].kind != Kind.ARTICLE and (is_single_group or token.kind == Kind.ARTICLE)
             holders[token.token] = token.token if is_holder else outer
-            if token.parent in in_record or token.token in self._template.records:
+            if token.parent in in_record or token.token in self._records:
                 in_record.add(token.token)
         totals = Counter()
         for slot, weight in weights.items():
@@ -142,11 +235,12 @@ class _Slots:
                 inside.add(token.token)
         return inside
 
-    def _lead_in(self, roles: list[int], body: int) -> list[int]:
-        """Of the blocks before the body, the places of the last headline and, if that is close by, what follows it."""
-        headlines = [place for place, role in enumerate(roles) if self._tokens[role].kind == Kind.HEADLINE]
+    def _lead_in(self, texts: list[Token], body: int) -> list[int]:
+        """Of the texts before the body, the places of the last headline and, if that is close by, what follows it."""
+        roles = {place: text.parent for place, text in enumerate(texts) if text.token not in self._fixed}
+        headlines = [place for place, role in roles.items() if self._tokens[role].kind == Kind.HEADLINE]
         around = [role for role in _lineage(self._tokens, body) if role != ROOT][: _HEADLINE_LEVELS + 1]
-        nearby = self._inside(around[-1], self._template.records) if headlines and around else set()
+        nearby = self._inside(around[-1], self._records) if headlines and around else set()
         if not headlines or roles[headlines[-1]] not in nearby:
             return headlines[-1:]
-        return [place for place in range(headlines[-1], len(roles)) if roles[place] in nearby]
+        return [place for place, role in roles.items() if place >= headlines[-1] and role in nearby]

@@ -1,13 +1,14 @@
 """Articles are read back from the made-up sites that they were rendered into."""
 
 import random
-from itertools import starmap
+from collections import defaultdict
+from itertools import product, starmap
 
 import pytest
 from pyspark.sql import functions as F
 
 from nightledger import scaling
-from nightledger.llm.html_extraction import deduce_templates, extract_main_text, outline_pages
+from nightledger.llm.html_extraction import LEAST_PAGES, deduce_templates, extract_main_text, outline_pages
 from nightledger.llm.page_outline import ROOT, Kind, outline_of
 from nightledger.llm.page_template import Member, Template
 from tests.llm.corpus import prose, table
@@ -61,6 +62,47 @@ def test_a_layout_on_few_of_a_hosts_pages_has_its_own_template(spark, monkeypatc
     assert rows_of(extract_main_text(table(spark, SCHEMA, rows)), "page_id", "text") == expected
 
 
+STEPS = {
+    "list": "<ol>" + "<li><p>Step<p>{}" * 3 + "</ol>",
+    "boxes": "<div class=step><div class=label>Step</div><p>{}</div>" * 3,
+    "lines": "<section><h3>Step</h3>{}</section>" * 3,
+}
+RECIPE_SITE = """<div class=a>Made with love since 1999</div><article><h1>{0}</h1><p>{1}<h2>Ingredients</h2>
+<table><tr><td>Flour<td>{2}</table><div class=b><p>{notice}</div><h2>Method</h2>{steps}{comments}</article>"""
+UNNAMED_COMMENTS = ["<div class=c><p>{0}<p>Answer</div>", "<div class=c><h4>A guest wrote</h4><p>{0}</div>"]
+
+
+def test_a_recipe_keeps_its_shared_headings_and_labelled_steps_on_a_host_of_any_size(spark):
+    draw, rows, expected = random.Random(6), [], []
+    for (style, steps), n_pages in product(STEPS.items(), [3, 4, 400]):
+        for _ in range(n_pages):
+            title, lead, amount, *texts = (" ".join(prose(draw, n_words)) for n_words in (3, 12, 2, 9, 9, 9, 30, 30))
+            # Without a template nothing tells these from the recipe.
+            comments = "".join(map(UNNAMED_COMMENTS[n_pages == 4].format, texts[3:])) * (n_pages > 3)
+            extras = {"steps": steps.format(*texts), "comments": comments, "notice": "Buy our book." * (n_pages > 3)}
+            rows.append((len(rows), f"//{style}{n_pages}.example", RECIPE_SITE.format(title, lead, amount, **extras)))
+            labelled = [block for text in texts[:3] for block in ("Step", text)]
+            expected.append([title, lead, "Ingredients", "Flour", amount, "Method", *labelled])
+    found = rows_of(extract_main_text(table(spark, SCHEMA, rows)), "page_id", "text")
+    assert [text.split("\n") for _, text in found] == expected
+
+
+def test_classes_are_those_of_explicit_occurrence_vectors(spark):
+    draw = random.Random(2)
+    parts = ["<div class=a><p>One<p>Two</div>", "<ul><li>Three</ul>", "<div class=b><h2>Four</h2></div>"]
+    pages = ["".join(part * draw.randint(0, 3) for part in parts) + f"<h1>{number}</h1>" for number in range(30)]
+    outlines, expected, found = list(map(outline_of, pages)), defaultdict(set), defaultdict(set)
+    for token in {token for outline in outlines for token in outline.tokens}:
+        vector = tuple(outline.tokens[token].count if token in outline.tokens else 0 for outline in outlines)
+        if sum(map(bool, vector)) >= LEAST_PAGES:
+            expected[vector].add(token)
+    rows = [(number, "//host.example", html) for number, html in enumerate(pages)]
+    for member in deduce_templates(outline_pages(table(spark, SCHEMA, rows))).collect():
+        found[member.class_id].add(member.token)
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
+    assert len(found) == 5
+
+
 def test_every_odd_row_gives_a_row(spark):
     long = "<p>" + "\U0001f3e0 " * 200_000
     rows = [(None, None, None), (1, "", ""), (2, "::", "<p>a"), (2, "::", "<p>a"), (3, "http://x.example", long)]
@@ -133,3 +175,36 @@ def test_anchors_and_syntax_colours_do_not_mark_furniture(html, blocks):
 )
 def test_broken_markup_is_read_as_a_browser_would(html, blocks):
     assert Template().article(outline_of(html)) == blocks
+
+
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ("<article class='post comments-open'><h2>T</h2><p>text</article>", ["T", "text"]),
+        ("<article><h1>T</h1><div class='entry-content share-enabled'><p>text</div></article>", ["T", "text"]),
+        ("<article><p>long text<section id=side-effects><h2>H</h2><p>a</section></article>", ["long text", "H", "a"]),
+        ("<article><p>long text<section id=discussion><p>a</section></article>", ["long text", "a"]),
+        ("<article><p>long text<div id=related-work><h2>H</h2><p>a</div></article>", ["long text", "H", "a"]),
+        ("<p>The <span class=side>left</span> <a class=related-term>flank</a> <b class=menu>x", ["The left flank x"]),
+        ("<article><p>text<section><header><h2>H</h2></header><p>a</section></article>", ["text", "H", "a"]),
+        ("<article><header><h1>T</h1><p>lead</p><span>by X</span></header><p>text</article>", ["T", "lead", "text"]),
+        ("<div class=a><p>long text</div><h2>H</h2><div class=b><p>b</div><div>no</div>", ["long text", "H", "b"]),
+        ("<article><p>text<table><tr><td>a<td><a href=/x>a link</a></table></article>", ["text", "a", "a link"]),
+    ],
+    ids=["state", "body", "subject", "section", "heading", "sentence", "header", "lead", "siblings", "cell"],
+)
+def test_ordinary_markup_loses_no_text(html, blocks):
+    assert Template().article(outline_of(html)) == blocks
+
+
+@pytest.mark.parametrize(
+    "name", ["comments", "comment-list", "relatedPosts", "share_buttons", "social-links", "side", "promo-blue", "ad-2"]
+)
+def test_named_furniture_goes_even_from_inside_the_article(name):
+    html = f"<article><p>The first half.<div class={name}><p>Not this.</div><p>The second half.</article>"
+    assert Template().article(outline_of(html)) == ["The first half.", "The second half."]
+
+
+def test_of_two_equally_heavy_elements_the_same_wins_in_either_order():
+    halves = ["<div class=a>one</div>", "<div class=b>two</div>"]
+    assert len({tuple(Template().article(outline_of("".join(order)))) for order in (halves, halves[::-1])}) == 1
