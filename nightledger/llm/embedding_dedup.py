@@ -28,8 +28,8 @@ class EmbeddingDedup:
 
     Equal vectors are indexed once, with their number. The rest are dealt to shards by a hash, which also splits a
     crowd of near copies, and each shard gets a graph. Every vector then queries every shard, with a beam that is
-    widened until a recall audit against brute force passes. Each link is verified in double precision. A query that
-    lands in a crowd is answered by an exact scan of that shard, so no beam limits its links. A task returns only
+    widened until a recall audit against brute force passes. Each link is verified in double precision. The beam of
+    a query that lands in a crowd follows the graph's edges until it has covered the crowd. A task returns only
     counts and a spanning forest, never all pairs of a crowd. The work is the number of vectors times the number of
     shards, so shards should be as large as a task's memory allows. Shards meet in passes, so that the shuffle never
     holds more than two copies of the index.
@@ -63,8 +63,8 @@ class EmbeddingDedup:
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """One row per vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``, and how it was searched.
 
-        ``audited_recall`` is the lowest recall among the audits that the vector's shard took part in, and ``beam``
-        the widest beam that they needed.
+        ``audited_recall`` is the lowest recall among the audits that the vector's shard took part in, or null if
+        none of them measured anything. ``beam`` is the widest beam that they needed.
         """
         prepare_workers(embeddings.sparkSession)
         vectors = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
@@ -179,10 +179,11 @@ def _add_links(
     unite(roots, ones, others)
 
 
-def _findings(n_links: np.ndarray, root_ids: np.ndarray, audits: list[Audit]) -> dict[str, np.ndarray]:
+def _findings(n_links: np.ndarray, root_ids: np.ndarray, audits: list[Audit]) -> dict[str, np.ndarray | pa.Array]:
+    recall = min((audit.recall for audit in audits if audit.recall is not None), default=None)
     return {
         "n_links": n_links,
         "root_id": root_ids,
-        "recall": np.full(len(n_links), min((audit.recall for audit in audits), default=1.0)),
+        "recall": pa.repeat(pa.scalar(recall, pa.float64()), len(n_links)),
         "beam": np.full(len(n_links), max((audit.beam for audit in audits), default=0)),
     }

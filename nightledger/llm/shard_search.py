@@ -1,13 +1,14 @@
 """Finding the near copies between two indexed shards of vectors."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
-from nightledger.llm.hnsw import Graph, layer_sizes
+from nightledger.llm.hnsw import NO_NODE, Graph, layer_sizes
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -15,9 +16,8 @@ Pairs = tuple[np.ndarray, np.ndarray]
 _SINGLE_PRECISION_MARGIN = 1e-4
 # A query with more links than this in one shard lies in a crowd, which a beam cannot be trusted to cover.
 CROWD_LINKS = 7
-# Brute force is cheaper than a wider beam.
-_WIDEST_BEAM = 512
 _QUERIES_AT_ONCE = 2048
+_QUERIES_PER_FLOOD = 128
 _MATRIX_CELLS = 1 << 21
 
 
@@ -29,10 +29,10 @@ def unit_vectors(embeddings: pa.ChunkedArray) -> np.ndarray:
 
 
 class Audit(NamedTuple):
-    """The beam width at which a recall audit passed, and the recall that it measured."""
+    """The beam width at which a recall audit ended, and the recall that it measured; None if no probe had a link."""
 
     beam: int
-    recall: float
+    recall: float | None
 
 
 @dataclass(frozen=True)
@@ -56,45 +56,72 @@ class Shard:
         return cls(vectors, Graph(vectors.astype(np.float32), layers), threshold)
 
     def scan(self, queries: np.ndarray) -> Iterator[Pairs]:
-        """Every link from a query to a node, by brute force, in parts of bounded size."""
+        """Every link from a query to a node, by brute force, in parts of bounded size. Only audits use it."""
         step = max(_MATRIX_CELLS // len(self.vectors), 1)
         for start in range(0, len(queries), step):
             rows, nodes = np.nonzero(queries[start : start + step] @ self.vectors.T >= self.threshold)
             yield rows + start, nodes
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The verified links that the graph finds, and a mark on each crowded query.
+        """The verified links that a beam finds, and for each query its ``door``: a node of its crowd, if it is in one.
 
-        The links of a crowded query are left to :meth:`scan`, as are those of all queries beyond the widest beam.
+        The links of a query with a door are left to :meth:`flood`.
         """
-        if beam > _WIDEST_BEAM:
-            return *np.empty((2, 0), np.int64), np.ones(len(queries), bool)
-        found, is_crowded = [], np.zeros(len(queries), bool)
+        found, doors = [np.empty((2, 0), np.int64)], np.full(len(queries), NO_NODE)
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             part = slice(start, start + _QUERIES_AT_ONCE)
             nodes, distances = self.graph.search(queries[part], beam)
             is_near = distances <= 1 - self.threshold + _SINGLE_PRECISION_MARGIN
-            is_crowded[part] = is_near[:, min(CROWD_LINKS, beam - 1)]
-            rows, places = np.nonzero(is_near & ~is_crowded[part, None])
+            is_crowded = is_near[:, min(CROWD_LINKS, beam - 1)]
+            doors[part] = np.where(is_crowded, nodes.min(axis=1, where=is_near, initial=len(self.vectors)), NO_NODE)
+            rows, places = np.nonzero(is_near & ~is_crowded[:, None])
             pairs = np.stack([rows + start, nodes[rows, places]])
             found.append(pairs[:, np.einsum("ij,ij->i", queries[pairs[0]], self.vectors[pairs[1]]) >= self.threshold])
-        return *np.hstack(found), is_crowded
+        return *np.hstack(found), doors
+
+    def flood(self, queries: np.ndarray, doors: np.ndarray) -> Iterator[Pairs]:
+        """The links of the queries that have a door, by a beam that widens until all its rim lies outside the crowd.
+
+        Edges are followed both ways from every node within twice the distance of a link. Queries with the same door
+        share a beam, so a node that it reaches is verified against all of them by one product.
+        """
+        edges, crowded = self.graph.layers[0], np.flatnonzero(doors != NO_NODE)
+        crowded = crowded[np.argsort(doors[crowded])]
+        for start in range(0, len(crowded), _QUERIES_PER_FLOOD):
+            askers = crowded[start : start + _QUERIES_PER_FLOOD]
+            rim, is_seen = np.unique(doors[askers]), np.zeros(len(edges), bool)
+            while len(rim):
+                # The extra last mark is that of NO_NODE.
+                is_seen[rim], is_inside = True, np.zeros(len(edges) + 1, bool)
+                for nodes in np.array_split(rim, len(rim) * len(askers) // _MATRIX_CELLS + 1):
+                    cosines = queries[askers] @ self.vectors[nodes].T
+                    is_inside[nodes] = cosines.max(axis=0) >= 2 * self.threshold - 1
+                    rows, places = np.nonzero(cosines >= self.threshold)
+                    yield askers[rows], nodes[places]
+                is_reached = np.append(is_inside[edges].any(axis=1), False)
+                is_reached[edges[is_inside[:-1]]] = True
+                rim = np.flatnonzero(is_reached[:-1] & ~is_seen)
 
     def audit(self, queries: np.ndarray, beam: int, n_probes: int, least_recall: float) -> Audit:
         """Double the beam until the graph finds, on average, ``least_recall`` of the links that a query has.
 
         Most real queries have no link and would tell nothing. So beside a sample of them, the audit plants probes
-        beside nodes of the shard, barely within the threshold, where a link is hardest to find.
+        beside nodes of the shard, barely within the threshold, where a link is hardest to find. A beam as wide as
+        the shard ends it, with whatever recall that has.
         """
         random = np.random.default_rng(len(self.vectors))
         probes = np.vstack([random.permutation(queries)[:n_probes], self._plant(random, n_probes)])
-        n_true = sum(np.bincount(rows, minlength=len(probes)) for rows, _ in self.scan(probes))
+
+        def count(links: Iterable[Pairs]) -> np.ndarray:
+            return sum((np.bincount(rows, minlength=len(probes)) for rows, _ in links), np.zeros(len(probes)))
+
+        if not (n_true := count(self.scan(probes))).any():
+            return Audit(beam, None)
         while True:
-            rows, _, is_crowded = self.search(probes, beam)
-            is_telling = (n_true > 0) & ~is_crowded
-            shares = np.bincount(rows, minlength=len(probes))[is_telling] / n_true[is_telling]
-            recall = float(shares.mean()) if len(shares) else 1.0
-            if recall >= least_recall:
+            *links, doors = self.search(probes, beam)
+            n_found = count(chain([links], self.flood(probes, doors)))
+            recall = float((n_found[n_true > 0] / n_true[n_true > 0]).mean())
+            if recall >= least_recall or beam >= len(self.vectors):
                 return Audit(beam, min(recall, 1.0))
             beam *= 2
 
@@ -111,15 +138,13 @@ def links_between(left: Shard, right: Shard, left_beam: int, right_beam: int) ->
     """Each link once, whichever side finds it. If both are the same shard, each link comes in both directions."""
     forward = right.search(left.vectors, right_beam)
     backward = forward if left is right else left.search(right.vectors, left_beam)
-    left_crowded, right_crowded = forward[2], backward[2]
+    left_crowded, right_crowded = forward[2] != NO_NODE, backward[2] != NO_NODE
     ones, others = np.unique(np.hstack([forward[:2], backward[1::-1]]), axis=1)
     is_settled = ~left_crowded[ones] & ~right_crowded[others]
     yield ones[is_settled], others[is_settled]
-    for rows, others in right.scan(left.vectors[left_crowded]):
-        yield np.flatnonzero(left_crowded)[rows], others
-    for rows, ones in left.scan(right.vectors[right_crowded]):
-        is_new = ~left_crowded[ones]
-        yield ones[is_new], np.flatnonzero(right_crowded)[rows[is_new]]
+    yield from right.flood(left.vectors, forward[2])
+    for others, ones in left.flood(right.vectors, backward[2]):
+        yield ones[~left_crowded[ones]], others[~left_crowded[ones]]
 
 
 def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:

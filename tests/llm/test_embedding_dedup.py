@@ -5,7 +5,7 @@ import pytest
 
 from nightledger.llm.embedding_dedup import EmbeddingDedup
 from nightledger.llm.hnsw import Graph
-from nightledger.llm.shard_search import Shard
+from nightledger.llm.shard_search import Shard, links_between
 from tests.llm.corpus import smallest_reachable, table
 from tests.support import rows_of
 
@@ -56,3 +56,27 @@ def test_the_audit_widens_the_beam_of_a_poor_graph_until_unseen_queries_are_foun
     assert len(shard.graph.layers) > 2
     assert 8 < audit.beam <= 512
     assert len(shard.search(queries, 8)[0]) < 0.9 * len(queries) <= len(shard.search(queries, audit.beam)[0])
+
+
+@pytest.mark.parametrize(("n_groups", "size"), [(300, 10), (3, 1000)])
+def test_crowds_are_found_along_the_edges_of_the_graph(monkeypatch, n_groups, size):
+    random = np.random.default_rng(6)
+    copies = random.standard_normal((n_groups, 48)).repeat(size, axis=0) + random.normal(0, 0.2, (n_groups * size, 48))
+    vectors = unit(random.permutation(copies))
+    shard = Shard(vectors, Graph.build(vectors, degree=32, beam=32), threshold=0.95)
+    audit = shard.audit(vectors, beam=32, n_probes=100, least_recall=0.95)
+    monkeypatch.delattr(Shard, "scan")
+
+    found = np.zeros((len(vectors), len(vectors)), int)
+    for links in links_between(shard, shard, audit.beam, audit.beam):
+        np.add.at(found, links, 1)
+
+    linked = vectors @ vectors.T >= 0.95
+    assert (found <= linked).all()
+    assert min(audit.recall, found.sum() / linked.sum()) >= 0.95
+
+
+def test_an_audit_without_probes_reports_no_recall_and_a_cosine_at_the_threshold_links(spark):
+    vectors = table(spark, SCHEMA, [(1, [1.0, 0.0, 0.0, 0.0]), (2, [1.0, 1.0, 1.0, 1.0])])
+    found = EmbeddingDedup(threshold=0.5, audit_probes=0).groups(vectors)
+    assert rows_of(found, "vec_id", "component_id", "audited_recall") == [(1, 1, None), (2, 1, None)]
