@@ -10,6 +10,9 @@ By the triangle inequality the distances of two linked documents to a pivot diff
 each pivot that is at most two radii further away, so it meets every partner in the partner's home. A region too
 large for a task is divided in the same way among the remaining pivots. Documents near no pivot share an outer
 region.
+
+Documents that are pieced together from common lines hold a little of many pivots, and none of these separates them.
+Their regions get new pivots, each made of one of the members' rarest shingles.
 """
 
 from dataclasses import dataclass
@@ -35,6 +38,8 @@ _DOCUMENT_WEIGHT = 1000
 _ANCHORS = 16
 # The outer region gets pivots of its own if it has at most this part of the documents.
 _WORTH_NEW_PIVOTS = 0.9
+# A large region is diffuse if the pivots that led to it hold, on average, less than this share of a member.
+_LEAST_COVER = 0.5
 _LINK = ["doc_id", "other_id", "similarity"]
 
 
@@ -117,6 +122,7 @@ class JaccardJoin:
         while not members.where(is_divisible).isEmpty():
             members = scratch.table(self._divide(members.where(is_divisible)))
             leaves = leaves.union(members.where(~is_divisible))
+        leaves = self._redivide_diffuse(leaves, repeats, scratch)
         return union_all([*links, self._join_leaves(docs, leaves, repeats, scratch)])
 
     def _pivot_shares(self, sets: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -143,6 +149,7 @@ class JaccardJoin:
             "n_shingles",
             pivots.alias("pivots"),
             (n_own / size <= self._radius).alias("at_home"),
+            F.lit(0.0).alias("cover"),
         )
 
     def _n_blocks(self, counts: Column | bool = True) -> Column:
@@ -161,12 +168,14 @@ class JaccardJoin:
         windows = F.filter("pivots", lambda pivot: pivot["share"] >= best_share - 2 * self._radius)["pivot"]
         reaches_outer = best_share <= 2 * self._radius + _LEAST_SHARE
         windows = F.when(reaches_outer, F.array_append(windows, F.lit(None).cast("long"))).otherwise(windows)
+        chosen_share = F.get(F.filter("pivots", lambda pivot: pivot["pivot"] == F.col("chosen")), 0)["share"]
         divided = members.withColumn("chosen", F.explode(windows)).select(
             F.xxhash64("region", "chosen").alias("region"),
             "doc_id",
             "n_shingles",
             F.filter("pivots", lambda pivot: pivot["pivot"] != F.col("chosen")).alias("pivots"),
             (F.col("at_home") & home.eqNullSafe(F.col("chosen"))).alias("at_home"),
+            (F.col("cover") + F.zeroifnull(chosen_share)).alias("cover"),
             F.col("chosen").isNull().alias("is_outer"),
         )
         regions = divided.groupBy("region").agg(
@@ -174,6 +183,50 @@ class JaccardJoin:
         )
         return join_lookup(divided, regions.where("has_pair").drop("has_pair"), ["region"], "inner", ["doc_id"])
 
+    def _redivide_diffuse(self, leaves: DataFrame, repeats: DataFrame, scratch: Scratch) -> DataFrame:
+        """Pool the diffuse regions with those that mostly have the same members, and divide the pool by rare pivots.
+
+        The old regions stay if they have fewer pairs, as where the pool is one crowd of near copies.
+        """
+        covers = leaves.where("n_blocks > 1").groupBy("region").agg(F.avg("cover").alias("mean_cover"))
+        if (diffuse := covers.where(F.col("mean_cover") < _LEAST_COVER)).isEmpty():
+            return leaves
+        scattered = join_lookup(leaves, diffuse, ["region"], "inner", salt_by=["doc_id"])
+        scattered = scattered.selectExpr("doc_id", "true AS is_scattered").distinct()
+        regions = leaves.join(never_broadcast(scattered), "doc_id", "left").groupBy("region")
+        regions = regions.agg((2 * F.count("is_scattered") >= F.count("*")).alias("is_pooled"))
+        leaves = scratch.table(join_lookup(leaves, regions, ["region"], "inner", salt_by=["doc_id"]))
+        pool = scratch.table(leaves.where("is_pooled").select("doc_id", "n_shingles").distinct())
+        redivided = scratch.table(self._rare_regions(pool, repeats, scratch))
+        if _n_pairs(redivided) >= _n_pairs(leaves.where("is_pooled")):
+            return leaves
+        return union_all([leaves.where("NOT is_pooled"), redivided])
+
+    def _rare_regions(self, pool: DataFrame, repeats: DataFrame, scratch: Scratch) -> DataFrame:
+        """Regions around single shingles, in which every two linked documents of the pool meet.
+
+        Order each set from its rarest shingle on. All that comes before the first shingle that two documents share
+        adds to their distance. So for linked ones it lies within a radius of the start of both sets, which makes the
+        window, and within about half that in the smaller set, which is at home there. Shingles with the same
+        members make one region.
+        """
+        holders = F.explode(F.array("doc_id", "source_id")).alias("doc_id")
+        held = repeats.select(holders, F.struct("source_id", "source_position").alias("shingle"))
+        held = scratch.table(join_lookup(held, pool, ["doc_id"], "inner", salt_by=["shingle"]).distinct())
+        shared = held.groupBy("shingle").count().where("count > 1")
+        held = join_lookup(held, shared, ["shingle"], "inner", salt_by=["doc_id"])
+        n_from_here = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle"))
+        windows = held.withColumn("skipped", 1 - n_from_here / F.col("n_shingles"))
+        windows = scratch.table(windows.where(F.col("skipped") <= self._radius))
+        regions = windows.groupBy("shingle").agg(
+            F.bit_xor(F.xxhash64("doc_id")).alias("region"),
+            self._n_blocks().alias("n_blocks"),
+            ((F.count("*") > 1) & (F.min("skipped") <= self._radius / (2 - self._radius))).alias("has_pair"),
+        )
+        regions = regions.where("has_pair").groupBy("region", "n_blocks").agg(F.min("shingle").alias("shingle"))
+        members = join_lookup(windows, regions, ["shingle"], "inner", salt_by=["doc_id"])
+        return members.select("region", "doc_id", "n_shingles", "n_blocks")
+
     def _join_leaves(self, docs: DataFrame, leaves: DataFrame, repeats: DataFrame, scratch: Scratch) -> DataFrame:
         """Compare the sets inside each region, which for most is one block.
 
@@ -247,6 +300,10 @@ def _texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
 
 
+def _n_pairs(members: DataFrame) -> float:
+    return members.groupBy("region").count().selectExpr("sum(count / 2 * (count - 1))").first()[0] or 0
+
+
 def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(count)), count)
 

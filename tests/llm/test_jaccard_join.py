@@ -3,10 +3,12 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from math import comb
 
 import pytest
 
 from nightledger.llm.jaccard_join import JaccardJoin
+from nightledger.operators.rows import union_all
 from tests.llm.corpus import ODD_TEXTS, documents, mutated, prose, smallest_reachable, words_of
 from tests.support import rows_of
 
@@ -68,6 +70,34 @@ def test_pages_of_one_template_meet_the_bare_template_but_not_each_other(spark,
     assert 0 < sum(n_pairs) <= 2 * len(bodies)
 
 
+@pytest.mark.parametrize("every_link", [False, True])
+def test_documents_of_common_lines_are_divided_by_their_rarest_shingles(spark, monkeypatch, every_link):
+    draw, compare, n_pairs = random.Random(10), JaccardJoin._compare, []
+
+    def count_pairs(join, *sides):
+        blocks = union_all(side.select("region", "block", "doc_id") for side in sides).distinct()
+        n_pairs.extend(comb(size, 2) for *_, size in blocks.groupBy("region", "block").count().collect())
+        return compare(join, *sides)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", count_pairs)
+    lines = [prose(draw, 20) for _ in range(200)]
+    choices = [draw.sample(lines, 12) for _ in range(1200)]
+    # Around the threshold: a line dropped, a line exchanged, and some of the lines in reverse order.
+    choices += [own for near in choices[:20] for own in (near[1:], [lines[0], *near[1:]])]
+    choices += [near[n_moved::-1] + near[n_moved + 1 :] for near in choices[500:510] for n_moved in (4, 5, 6, 7)]
+    texts = dict(enumerate(" ".join(sum(chosen, [])) for chosen in choices))
+    sets = {doc_id: set(map(hash, shingle_set(text, 4))) for doc_id, text in texts.items()}
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
+    linked = [(a, b) for a, b, common in overlaps if 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common)]
+
+    join = JaccardJoin(4, 0.85, block_weight=200_000, every_link=every_link)
+    found = rows_of(join.links(documents(spark, texts.items())), "other_id", "doc_id")
+
+    assert smallest_reachable(sets, found) == smallest_reachable(sets, linked)
+    assert found == linked or not every_link
+    assert 60 < len(linked) < sum(n_pairs) < comb(len(texts), 2) / 50
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(20)]
     docs = documents(spark, enumerate(map(" ".join, [words, words[:17], words[4:]])))
