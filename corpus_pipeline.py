@@ -5,7 +5,9 @@ the next begins. All but the last return the columns of ``documents``; any other
 Texts of any length are handled whole, and an empty table passes through every stage as an empty table.
 """
 
+import os
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,21 +16,27 @@ from nightledger.folders import output_folder
 from nightledger.llm.jaccard_join import JaccardJoin
 from nightledger.llm.jobs import TRAINING_MIX, read_corpus
 from nightledger.llm.language_id import LanguageModel
-from nightledger.llm.sentence_pieces import PieceCodec
+from nightledger.llm.sentence_pieces import DEFAULT_MODEL, PieceCodec
 from nightledger.llm.substring_dedup import remove_repeated_passages
 from nightledger.sources.stages import Stages
 from nightledger.sources.tables import input_path
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+LEAST_LANGUAGE_SCORE = 0.5
+NEAR_DUPLICATES = JaccardJoin(shingle_words=5, threshold=0.8)
+PASSAGE_WORDS = 13
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not at least half in one of the corpus's languages.
 
     The network learns from the labels that the documents carry. A document needs no label of its own to stay, and
-    repeated rows stay repeated.
+    repeated rows stay repeated. A corpus that has texts but no label at all is refused, as all of it would go.
     """
-    return LanguageModel.fit(docs).keep_identified(docs.select(COLUMNS))
+    model = LanguageModel.fit(docs)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("No document has a lang label, so there is no language to keep")
+    return model.keep_identified(docs.select(COLUMNS), LEAST_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without an id go, one row stays of a repeated id, and texts without words stay.
     """
-    return JaccardJoin(shingle_words=5, threshold=0.8).deduplicate(docs.select(COLUMNS))
+    return NEAR_DUPLICATES.deduplicate(docs.select(COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,17 +52,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is counted anew. Ids are treated as in the stage before, and texts without words stay.
     """
-    cut = remove_repeated_passages(docs.select(COLUMNS)).where("n_removed = 0 OR n_removed < n_words")
+    cut = remove_repeated_passages(docs.select(COLUMNS), PASSAGE_WORDS).where("n_removed = 0 OR n_removed < n_words")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document, under its own id, as often as the training mix takes it. Null is a source too."""
+    """Emit each document, under its own id, as often as the training mix takes it.
+
+    Null is a source too. Ids are treated as in the stage before, and they settle the order of equal documents.
+    """
     return TRAINING_MIX.apply(docs.select(COLUMNS))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row by its SentencePiece ids, null for null, and check that they decode to it."""
+    """Replace the text of every row by its SentencePiece ids, null for null, and check that they decode to it.
+
+    Repeated rows stay repeated, and equal texts get equal ids.
+    """
     return PieceCodec(spark).with_ids(docs.select(COLUMNS)).drop("text")
 
 
@@ -68,8 +82,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. A run with the ``out_dir`` of a stopped one skips the finished stages."""
-    stored = Stages(spark, output_folder(spark, out_dir, "corpus_pipeline"), [input_path(sf_dir, "documents")])
+    """Apply the stages to ``documents``. A run with the ``out_dir`` of a stopped one skips the finished stages.
+
+    They are done again if the documents, a setting or the tokenizer have changed.
+    """
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
+    settings = (LEAST_LANGUAGE_SCORE, NEAR_DUPLICATES, PASSAGE_WORDS, TRAINING_MIX, tokenizer, list(dict(STAGES)))
+    folder = output_folder(spark, out_dir, "corpus_pipeline")
+    stored = Stages(spark, folder, [input_path(sf_dir, "documents")], settings)
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored.table(name, partial(stage, spark, docs, sf_dir))
