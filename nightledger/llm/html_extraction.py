@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from nightledger import scaling
 from nightledger.llm.page_outline import Kind, Outline, Token, outline_of
 from nightledger.llm.page_template import Member, Template
-from nightledger.llm.workspace import Scratch, map_slices, written
+from nightledger.llm.workspace import Keep, Scratch, map_slices, written
 from nightledger.scaling import broadcast_if_small, never_broadcast, spread
 
 # A class is frequent if it is on this many pages, however many its host has.
@@ -68,7 +68,7 @@ def _occurrences(outlines: DataFrame) -> DataFrame:
     return hosted.select("host", "page", F.posexplode("tokens")).select("host", "page", "pos", "col.*")
 
 
-def deduce_templates(outlines: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+def deduce_templates(outlines: DataFrame, least_pages: int = LEAST_PAGES, keep: Keep = written) -> DataFrame:
     """A row for each token of a large, frequent and ordered class: its ``host`` and the fields of a ``Member``.
 
     An occurrence vector is never built: a sum of hashes stands for it, which every task adds up for its own pages.
@@ -92,7 +92,7 @@ def deduce_templates(outlines: DataFrame, least_pages: int = LEAST_PAGES) -> Dat
         votes = orders.where("is_large").groupBy("host", "class_id", "order").count()
         agreement = votes.groupBy("host", "class_id").agg((F.max("count") / F.sum("count")).alias("agreement"))
         members = frequent.join(agreement.where(F.col("agreement") >= _AGREEMENT), ["host", "class_id"], "left_semi")
-        return written(members.select("host", *Member._fields))
+        return keep(members.select("host", *Member._fields))
 
 
 def _tuples(lists: pa.ListArray) -> Iterator[Iterable[tuple]]:
@@ -134,15 +134,15 @@ def _broadcast_members(members: DataFrame) -> Broadcast:
     return members.sparkSession.sparkContext.broadcast(by_host)
 
 
-def _join_members(outlines: DataFrame, members: DataFrame) -> DataFrame:
+def _join_members(outlines: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
     """Add to each page the ``members`` among its own tokens, so that no list is longer than a page's tokens."""
     # Both sides are plain tables, so adaptive execution splits a token that is on very many pages.
     found = _occurrences(outlines).select("host", "page", "token").join(never_broadcast(members), ["host", "token"])
     by_page = found.groupBy("host", "page").agg(F.collect_set(F.struct(*Member._fields)).alias("members"))
-    return outlines.join(never_broadcast(written(by_page)), ["host", "page"], "left")
+    return outlines.join(never_broadcast(keep(by_page)), ["host", "page"], "left")
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES, keep: Keep = written) -> DataFrame:
     """The article of each page: ``page_id``, ``url``, ``text`` and its ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by line
@@ -154,13 +154,16 @@ def extract_main_text(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataF
     ``html`` gives an empty text, and pages of any length are read whole. Of equally heavy elements the same one wins
     in every run. Every row gives one row, whatever its id, so repeated rows stay repeated. Other columns are
     ignored, and no rows give no rows.
+
+    The result reads intermediate tables that hold the pages' text. To release them, pass ``Scratch.table`` as ``keep``
+    and store the result inside that block.
     """
-    outlines = written(outline_pages(pages))
-    members = deduce_templates(outlines, least_pages)
+    outlines = keep(outline_pages(pages))
+    members = deduce_templates(outlines, least_pages, keep)
     # Looking the members up where the pages lie spares the shuffle of all their text.
     if members.count() <= scaling.BROADCAST_ROW_LIMIT:
         extract = partial(_extract_looked_up, _broadcast_members(members))
     else:
-        outlines, extract = _join_members(outlines, members), _extract_joined
+        outlines, extract = _join_members(outlines, members, keep), _extract_joined
     texts = map_slices(outlines, extract, "page_id long, url string, text string", sized_by="blocks")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

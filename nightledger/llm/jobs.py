@@ -65,10 +65,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the pages to WARC files in a new folder, with copies as revisits, and index what is read back."""
+    """Write the pages to WARC files in a new folder, with copies as revisits, and index what is read back.
+
+    The job fails unless every record that it wrote is read again.
+    """
     folder = output_folder(spark, out_dir, "archives")
-    warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
-    return warc.index_pages(warc.read_archives(spark, folder))
+    files = warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    index = warc.index_pages(warc.read_archives(spark, folder))
+    if (n_read := index.count()) != (n_written := files.agg(F.sum("n_records")).first()[0] or 0):
+        raise OSError(f"{n_written} records were written to {folder}, but {n_read} were read back")
+    return index
 
 
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from nightledger import folders
 from nightledger.llm.rows import one_row_per_id
 from nightledger.llm.warc_records import Record, Split, file_system_of, serialize
-from nightledger.llm.workspace import prepare_workers, written
+from nightledger.llm.workspace import Keep, prepare_workers, written
 from nightledger.scaling import broadcast_if_small, join_lookup, materialize
 
 LEAST_REVISIT_BYTES = 100
@@ -88,9 +88,10 @@ def _write_file(folder: str, date: str, compressed: bool, batches: Batches) -> B
     name = f"part-{task.partitionId():06}.warc{'.gz' if compressed else ''}"
     unfinished = f"{path}/_attempt-{task.taskAttemptId()}"
     with file_system.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
-        n_bytes = sum(stream.write(_page_record(page, date, compressed)) for page in chain([first_page], pages))
+        n_records = sum(stream.write(_page_record(page, date, compressed)) > 0 for page in chain([first_page], pages))
+        n_bytes = stream.tell()
     file_system.move(unfinished, f"{path}/{name}")
-    yield pa.record_batch({"path": [f"{folder}/{name}"], "n_bytes": [n_bytes]})
+    yield pa.record_batch({"path": [f"{folder}/{name}"], "n_bytes": [n_bytes], "n_records": [n_records]})
 
 
 def write_archives(
@@ -100,7 +101,7 @@ def write_archives(
     least_revisit_bytes: int = LEAST_REVISIT_BYTES,
     captured_at: datetime | None = None,
 ) -> DataFrame:
-    """Write one record per page into a new folder, and return the ``path`` and ``n_bytes`` of its files.
+    """Write one record per page into a new folder, and return each file's ``path``, ``n_bytes`` and ``n_records``.
 
     The payload is ``html`` in UTF-8, of any length and empty if null. Of pages with equal payloads of at least
     ``least_revisit_bytes``, the one with the smallest id is a response and the others revisit it. The field
@@ -126,7 +127,7 @@ def write_archives(
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(_write_file, folders.qualified(spark, folder), date, compressed)
     prepare_workers(spark)
-    return written(pages.mapInArrow(write, "path string, n_bytes long"))
+    return written(pages.mapInArrow(write, "path string, n_bytes long, n_records long"))
 
 
 def _find_candidates(splits: Batches) -> Batches:
@@ -176,12 +177,13 @@ def _read_chains(splits: Batches) -> Batches:
         yield pa.record_batch(list(map(list, zip(*rows))), schema=_RECORDS)
 
 
-def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES, keep: Keep = written) -> DataFrame:
     """Every record of the ``.warc`` and ``.warc.gz`` files below a folder.
 
     Returns ``path``, ``offset``, ``length``, ``record_type``, the header ``fields`` by lower-case name, and the
     ``payload``. Compressed files need one gzip member per record. Where a file is cut off or damaged, one row of
     type ``unreadable`` stands for all that follows its last good record. An empty folder or file gives no rows.
+    ``keep`` stores the table of candidates; pass ``Scratch.table`` to release it.
     """
     prepare_workers(spark)
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
@@ -192,7 +194,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     n_tasks = min(max(n_splits, 1), _MOST_TASKS)
 
     schema = "path string, start long, end long, offset long, successor long, exit long"
-    candidates = written(splits.repartition(n_tasks).mapInArrow(_find_candidates, schema))
+    candidates = keep(splits.repartition(n_tasks).mapInArrow(_find_candidates, schema))
     marked = candidates.join(_entries(candidates, (last_start or 0) // split_bytes + 1), ["path", "offset"], "left")
     chains = marked.groupBy("path", "start", "end").agg(
         F.max(F.when(F.col("reached"), F.col("offset"))).alias("entry"),
@@ -206,9 +208,13 @@ def index_pages(records: DataFrame) -> DataFrame:
 
     Returns ``page_id``, ``payload_bytes`` and ``payload_digest`` (measured on the response's payload as read),
     ``record_type``, ``refers_to`` (the response's page for a revisit), and the record's ``path`` and ``offset``.
+    An ``unreadable`` row fails the job with its file and range, as the index would lack pages; to index what is left
+    of a damaged archive, filter those rows out first.
     """
     fields, is_response = F.col("fields"), F.col("record_type") == "response"
-    pages = records.where(F.col("record_type").isin("response", "revisit")).select(
+    damage = F.raise_error(F.format_string("%s has %d unreadable bytes from offset %d", "path", "length", "offset"))
+    is_page = F.col("record_type").isin("response", "revisit")
+    pages = records.where(F.when(F.col("record_type") == UNREADABLE, damage).otherwise(is_page)).select(
         fields["warc-page-id"].try_cast("long").alias("page_id"),
         "record_type",
         "path",

@@ -1,5 +1,6 @@
 """Running Python over Arrow batches of bounded size, and keeping intermediate tables in the shared folder."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count, pairwise
@@ -20,6 +21,11 @@ SLICE_BYTES = 2 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_holders: dict[SparkSession, list[str]] = {}
+_cleanup_lock = threading.Lock()
+
+# Stores an intermediate table and reads it back: :func:`written`, or the ``table`` of a :class:`Scratch`.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -73,14 +79,19 @@ def text_function(spark: SparkSession, work: Callable[..., pa.Array], result_typ
 
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
-    if was_off:
+    """The setting belongs to the session, so the last of several threads to finish restores it."""
+    with _cleanup_lock:
+        holders = _cleanup_holders.setdefault(spark, [])
+        holders.append(holders[0] if holders else spark.conf.get(_SHUFFLE_CLEANUP))
         spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+        with _cleanup_lock:
+            earlier = holders.pop()
+            if not holders:
+                spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+                del _cleanup_holders[spark]
 
 
 def written(rows: DataFrame, path: str | None = None) -> DataFrame:

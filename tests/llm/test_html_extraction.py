@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import product, starmap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from nightledger import scaling
 from nightledger.llm.html_extraction import LEAST_PAGES, deduce_templates, extract_main_text, outline_pages
 from nightledger.llm.page_outline import ROOT, Kind, outline_of
 from nightledger.llm.page_template import Member, Template
+from nightledger.llm.workspace import Scratch
 from tests.llm.corpus import prose, table
 from tests.support import rows_of
 
@@ -103,6 +105,15 @@ def test_classes_are_those_of_explicit_occurrence_vectors(spark):
     assert len(found) == 5
 
 
+def test_the_intermediate_tables_can_be_released(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/**/*.parquet"))
+    with Scratch(spark) as scratch:
+        texts = extract_main_text(table(spark, SCHEMA, [(1, "//host.example", "<p>text")]), keep=scratch.table)
+        assert rows_of(texts, "text") == [("text",)]
+    assert set(shared.glob("*/**/*.parquet")) == before
+
+
 def test_every_odd_row_gives_a_row(spark):
     long = "<p>" + "\U0001f3e0 " * 200_000
     rows = [(None, None, None), (1, "", ""), (2, "::", "<p>a"), (2, "::", "<p>a"), (3, "http://x.example", long)]

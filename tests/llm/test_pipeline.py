@@ -42,3 +42,16 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     kept = {doc_id for (doc_id,) in rows_of(stage(spark, documents(spark, rows + rows), "unused"), "doc_id")}
     assert kept == ({3, 5, 6} if name == "language_id" else set(range(len(rows))))
     assert stage(spark, documents(spark, []), "unused").collect() == []
+
+
+def test_a_corpus_without_any_label_is_refused(spark):
+    with pytest.raises(ValueError, match="label"):
+        corpus_pipeline.keep_identified_languages(spark, documents(spark, [(1, "some text")]), "unused")
+
+
+def test_a_changed_setting_redoes_a_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, [(1, "a b c d"), (2, "a b c e")]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2:3])
+    for n_words, kept in [(13, "a b c e"), (3, "e")]:
+        monkeypatch.setattr(corpus_pipeline, "PASSAGE_WORDS", n_words)
+        assert corpus_pipeline.run(spark, str(tmp_path), tmp_path / "out").where("doc_id = 2").first().text == kept

@@ -6,7 +6,7 @@ from itertools import accumulate
 
 import pytest
 
-from nightledger.llm import warc
+from nightledger.llm import jobs, warc
 from nightledger.llm.warc_records import serialize
 from tests.llm.corpus import table
 from tests.support import rows_of
@@ -65,6 +65,33 @@ def test_damage_is_reported_after_the_last_good_record(spark, tmp_path):
     found = warc.read_archives(spark, str(tmp_path), split_bytes=len(good))
     expected = [(0, "resource", len(good)), (0, "unreadable", 10 + len(good)), (len(good), "unreadable", 150)]
     assert rows_of(found, "offset", "record_type", "length") == expected
+    with pytest.raises(Exception, match=f"cut.warc has 150 unreadable bytes from offset {len(good)}"):
+        warc.index_pages(found.where("endswith(path, 'cut.warc')"))
+
+
+def test_the_job_fails_if_a_file_is_lost_before_it_is_read_back(spark, sample, tmp_path, monkeypatch):
+    read_archives = warc.read_archives
+
+    def empty_a_file_and_read(*arguments):
+        next(tmp_path.glob("out/*.gz")).write_bytes(b"")
+        return read_archives(*arguments)
+
+    monkeypatch.setattr(warc, "read_archives", empty_a_file_and_read)
+    with pytest.raises(OSError, match="were read back"):
+        jobs.archived_pages(spark, sample, tmp_path / "out")
+
+
+def test_reading_in_parallel_equals_reading_each_file_from_its_start(spark, sample, tmp_path):
+    warc.write_archives(jobs.read_corpus(spark, sample, "pages"), f"{tmp_path}/out", compressed=False)
+    expected = []
+    for file in tmp_path.glob("out/*.warc"):
+        with file.open("rb") as stream:
+            while (offset := stream.tell()) < file.stat().st_size:
+                header = dict(line.rstrip().partition(b": ")[::2] for line in iter(stream.readline, b"\r\n"))
+                block = stream.read(int(header[b"Content-Length"]) + 4)[:-4]
+                expected.append((offset, block.partition(b"\r\n\r\n")[2]))
+    found = warc.read_archives(spark, f"{tmp_path}/out", split_bytes=9000)
+    assert rows_of(found, "offset", "payload") == sorted(expected)
 
 
 def test_no_pages_give_no_records_and_no_folder_is_overwritten(spark, tmp_path):
