@@ -1,3 +1,4 @@
+-- The integer BM25 score of every item with every document that shares a term, and each item's best 50.
 WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents),
 terms AS (

@@ -1,6 +1,8 @@
 """Content-defined chunks against a byte-by-byte chunker, and the containment that they measure."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -54,3 +56,15 @@ def test_equal_texts_have_equal_fingerprints_and_others_do_not(spark):
     assert found[::2] == found[1::2] and {row[2] for row in found} == {1}
     assert len({row[1] for row in found}) == len({text or "" for text in ODD_TEXTS})
     assert Chunker().with_fingerprints(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_likeness_is_the_share_of_bytes_in_chunks_that_both_texts_have(seed):
+    draw = random.Random(seed)
+    lines = [" ".join(prose(draw, 25, "abcdé")) for _ in range(6)]
+    texts = ["\n".join(draw.choices(lines, k=8)) for _ in range(2)]
+    own, other = (
+        Counter(text.encode()[start:end] for start, end in pairwise(rolling_boundaries(Chunker(), [text])))
+        for text in texts
+    )
+    assert share(*texts) == pytest.approx(sum(map(len, (own & other).elements())) / len(texts[0].encode()))

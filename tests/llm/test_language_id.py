@@ -82,3 +82,17 @@ def test_nothing_to_learn_from_and_nothing_to_identify(spark, model):
     unlabelled = documents(spark, [(1, "text")])
     assert rows_of(LanguageModel.fit(unlabelled).identify(unlabelled), "lang_pred", "score") == [("und", 0)]
     assert model.identify(documents(spark, [])).collect() == []
+
+
+def test_the_network_equals_a_plain_convolution_and_a_tie_goes_to_the_first_language():
+    draw = np.random.default_rng(4)
+    weights = [draw.normal(0, 0.3, shape).astype(np.float32) for shape in [(256, 8), (3 * 8, 5), 5, (5, 2), 2]]
+    embedding, filters, filter_bias, output, output_bias = weights
+    windows, _, _ = cut_windows(pa.array([speak("cc", 30)]))
+    for window, found in zip(windows, ByteNetwork(*weights).predict(windows)):
+        padded = [*window, *b"  "]
+        responses = [embedding[padded[start : start + 3]].ravel() @ filters for start in range(WINDOW_BYTES)]
+        powers = np.exp((np.max(responses, axis=0) + filter_bias).clip(min=0) @ output + output_bias)
+        np.testing.assert_allclose(found, powers / powers.sum(), rtol=1e-4)
+    undecided = LanguageModel(("aa", "bb"), ByteNetwork(*map(np.zeros_like, weights)))
+    assert undecided._classify(pa.array(["text"])).to_pylist() == [{"lang_pred": "aa", "score": 0.5}]

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -51,3 +52,12 @@ def test_named_weights_and_odd_rows(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert MIX.apply(documents(spark, [])).count() == 0
+
+
+def test_one_offset_per_source_explains_every_document_s_copies(spark):
+    plan = to_frame(MIX.plan(documents(spark, corpus({name: range(1, 60) for name in "abcd"})))).sort_values("size")
+    for _, line in plan.groupby("source"):
+        expected = accumulate(line.target / line.source_size)
+        # Each prefix says that the offset is at least its own surplus of copies, and less than that plus 1.
+        surpluses = [0, *(emitted - due for emitted, due in zip(accumulate(line.copies), expected))]
+        assert max(surpluses) < min(surpluses) + 1
