@@ -23,7 +23,8 @@ def csv_text(records: list[list[str]], line_end: str = "\n") -> str:
 
 def made_up_records(seed: int, n_records: int) -> list[list[str]]:
     draw = random.Random(seed)
-    return [["No", "Two\nlines", "Last"], *([str(no), *draw.choices(FIELDS, k=2)] for no in range(n_records)), ["Total"]]
+    records = [[str(number), *draw.choices(FIELDS, k=2)] for number in range(n_records)]
+    return [["No", "Two\nlines", "Last"], *records, ["Total"]]
 
 
 @pytest.mark.parametrize("piece_bytes", [2, 37, 400])

@@ -14,7 +14,7 @@ from nightledger.models.occupancy import OccupancyModel, TrainingSet
 from nightledger.models.splits import random_split, year_split
 from nightledger.operators.rows import union_all
 from nightledger.plans.history.build import build_training_table
-from nightledger.plans.modelling import production, training, validation
+from nightledger.plans.modelling import forecast, production, training, validation
 from nightledger.sources.catalog import read_table, write_table
 from nightledger.sources.tables import read_input, read_stored
 from nightledger.sql_statements import sql_statements
@@ -55,6 +55,9 @@ def test_a_stopped_production_run_resumes_and_each_run_s_curve_is_appended_once(
     assert curve.loc[10].tolist() == pytest.approx(expected)
     assert curve.train_log_loss.is_monotonic_decreasing
 
+    scores = forecast.score_saved_model(spark, sample, model_dir=f"{tmp_path}/model", training_table="production_days")
+    assert scores.where("prob BETWEEN 0 AND 1").count() == 365 * days.property_code.nunique()
+
     production.train_from_table(spark, "production_days", f"{tmp_path}/unbroken", "curves", **options)
     unbroken = OccupancyModel.load(spark, f"{tmp_path}/unbroken")
     np.testing.assert_array_equal(unbroken.classifier.nodes, saved.classifier.nodes)

@@ -14,7 +14,13 @@ from nightledger.sources.catalog import TableExistsError, read_table, write_tabl
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.staged_csv import read_staged_csv, write_csv
 from nightledger.sources.stages import Stages
-from nightledger.sources.tables import SchemaMismatchError, read_database_table, read_stored, store, write_database_table
+from nightledger.sources.tables import (
+    SchemaMismatchError,
+    read_database_table,
+    read_stored,
+    store,
+    write_database_table,
+)
 from tests.support import (
     assert_same_rows,
     input_rows,

@@ -174,7 +174,8 @@ def test_overlapping_trees_take_one_job_each_and_fit_as_well_as_successive_ones(
         vacant = patterns.n_days - patterns.n_occupied
         return -(patterns.n_occupied @ np.log(chances) + vacant @ np.log(1 - chances)) / patterns.n_days.sum()
 
-    assert loss(patterns.prob) == pytest.approx(loss(dense_boosting(patterns, replace(learner, head_start=4))), abs=1e-3)
+    successive = dense_boosting(patterns, replace(learner, head_start=4))
+    assert loss(patterns.prob) == pytest.approx(loss(successive), abs=1e-3)
 
 
 def test_a_stopped_fit_goes_on_from_its_stored_trees_to_the_same_model(days, training_set, jobs, tmp_path, monkeypatch):
