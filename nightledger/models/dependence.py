@@ -23,7 +23,8 @@ def _own_value(rows: DataFrame, varied: Sequence[str], is_number: bool) -> Colum
     """The value of the row's ``feature`` if that is of the given kind, and otherwise null."""
     kind = "double" if is_number else "string"
     names = [name for name in varied if isinstance(rows.schema[name].dataType, NumericType) == is_number]
-    return F.coalesce(*(F.when(F.col("feature") == name, F.col(name).cast(kind)) for name in names), F.lit(None).cast(kind))
+    values = (F.when(F.col("feature") == name, F.col(name).cast(kind)) for name in names)
+    return F.coalesce(*values, F.lit(None).cast(kind))
 
 
 def partial_dependence(examples: Examples, models: Mapping[str, OccupancyModel], varied: Sequence[str]) -> DataFrame:

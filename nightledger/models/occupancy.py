@@ -61,7 +61,7 @@ class OccupancyModel:
 
 
 def fit_models(learner: Learner, examples: Sequence[Examples], progress_dir: str | None = None) -> list[OccupancyModel]:
-    """Fit one learner on several sets of training rows at once. With ``progress_dir``, boosting resumes after a stop."""
+    """Fit one learner on several sets of training rows at once. With ``progress_dir``, boosting can resume."""
     classifiers = learner.fit(examples, progress_dir)
     return [OccupancyModel(own.encoder, classifier) for own, classifier in zip(examples, classifiers)]
 

@@ -8,7 +8,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightledger import folders
 from nightledger.functions.arrays import as_matrix, sigmoid

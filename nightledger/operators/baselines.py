@@ -1,7 +1,5 @@
 """Historical baselines: how full a home or the portfolio was on the same retail day of earlier years."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -134,7 +134,8 @@ def scan_exports(files: DataFrame, *file_columns: str) -> DataFrame:
         *headed.drop("content", "raw_names", "names", "records_before", "is_last").columns,
         (F.col("records_before") + F.greatest(n_records - 1, F.lit(0))).alias("n_rows_read"),
     )
-    records = headed.withColumn("records", _evaluated_once(F.regexp_extract_all(_text(), F.lit(RECORD_PATTERN)))).select(
+    records = headed.withColumn("records", _evaluated_once(F.regexp_extract_all(_text(), F.lit(RECORD_PATTERN))))
+    records = records.select(
         *file_columns,
         "file_id",
         "records_before",

@@ -63,7 +63,8 @@ def best_change_in_range(prob: Column, slope: Column) -> Column:
         millionths = F.floor((100 + change) * chance_after(change, prob, slope) * 1e6 + 0.5)
         return F.struct((-millionths).alias("loss"), F.abs(change).alias("distance"), change.alias("change"))
 
-    return F.array_min(F.transform(F.sequence(F.lit(min(TESTED_CHANGES)), F.lit(max(TESTED_CHANGES))), option))["change"]
+    changes = F.sequence(F.lit(min(TESTED_CHANGES)), F.lit(max(TESTED_CHANGES)))
+    return F.array_min(F.transform(changes, option))["change"]
 
 
 def best_change(prob: Column, slope: float) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.concurrency import map_concurrently
 from nightledger.operators.exports import type_stay_columns
 from nightledger.settings import LAST_FULL_YEAR
 from nightledger.sources.csv_pieces import PIECE_BYTES
@@ -32,6 +33,6 @@ def combine_yearly_files(
         name = file_name.format(year=year, yy=f"{year % 100:02d}")
         return normalize_columns(read_yearly_csv(spark, f"{data_dir}/{name}", year, piece_bytes))
 
-    exports = {year: read(year) for year in years}
+    exports = dict(zip(years, map_concurrently(spark, read, years)))
     base_columns = exports[base_year].columns
     return type_stay_columns(union_years(conform_schema(rows, base_columns) for rows in exports.values()))

@@ -20,9 +20,14 @@ from nightledger.operators.rows import union_all
 from nightledger.plans.history.build import training_rows
 from nightledger.scaling import materialize
 from nightledger.settings import FORECAST_START, HORIZON_DAYS, PRODUCTION_MODEL
+from nightledger.sources.catalog import read_days
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.stages import Stages
-from nightledger.sources.tables import input_path, read_inputs, store, summary_table
+from nightledger.sources.tables import input_path, read_input, read_inputs, store, summary_table
+
+
+def _fit(history: DataFrame, learner: Learner, features: Features, folder: str) -> OccupancyModel:
+    return TrainingSet.of_days(history, features).fit(learner, progress_dir=f"{folder}/_progress")
 
 
 def _forecast(model: OccupancyModel, name: str, horizon: DataFrame) -> DataFrame:
@@ -53,16 +58,18 @@ def score_saved_model(
     features: Features = DEFAULT_FEATURES,
     start: date = FORECAST_START,
     n_days: int = HORIZON_DAYS,
+    training_table: str | None = None,
 ) -> DataFrame:
     """Score every known home on each coming day with a saved model, and store the ``scores``.
 
-    Without ``model_dir`` a model is first fitted on the days before ``start`` and saved as ``model``.
+    Without ``model_dir`` a model is first fitted on the days before ``start`` and saved as ``model``. The homes and
+    their days are those of ``property_days`` or, if it is named, of the catalog's ``training_table``.
     """
     folder = output_folder(spark, out_dir, "score_saved_model")
-    days, rates = read_inputs(spark, data_dir, "property_days", "season_rates")
+    days, rates = read_days(spark, data_dir, training_table), read_input(spark, data_dir, "season_rates")
     if model_dir is None:
         model_dir = f"{folder}/model"
-        TrainingSet.of_days(slice_days(days, before=start), features).fit(learner).save(model_dir)
+        _fit(slice_days(days, before=start), learner, features, folder).save(model_dir)
     scores = _production_forecast(str(model_dir), scoring_horizon(days, rates, start, n_days))
     return store(scores, f"{folder}/scores").drop("model")
 
@@ -80,7 +87,7 @@ def forecast_end_to_end(
     """Go from bookings to the portfolio chart: each coming day's mean forecast beside its historical baseline.
 
     Stores ``training`` (the days before ``start``), ``model``, ``scores`` and ``report``. Run again with the same
-    inputs, arguments and ``out_dir``, it does only the stages that are not finished.
+    inputs, arguments and ``out_dir``, it does only the stages that are not finished, and only the missing trees.
     """
     tables = ("reservations", "season_rates", *HOME_TABLES)
     folder = output_folder(spark, out_dir, "forecast_end_to_end")
@@ -90,7 +97,7 @@ def forecast_end_to_end(
     homes = managed_homes(*home_tables)
 
     history = stages.table("training", lambda: slice_days(training_rows(reservations, homes, rates), before=start))
-    model_dir = stages.run("model", lambda path: TrainingSet.of_days(history, features).fit(learner).save(path))
+    model_dir = stages.run("model", lambda path: _fit(history, learner, features, folder).save(path))
     scores = stages.table(
         "scores", lambda: _production_forecast(model_dir, scoring_horizon(history, rates, start, n_days))
     )

@@ -1,3 +1,4 @@
+-- What partial_dependence shows beside the models' forecasts: the rows and occupancy of each feature value.
 WITH training AS (FROM property_days WHERE day < DATE '2017-01-01'),
 texts AS (
     UNPIVOT (SELECT occupied, property_city, property_zip, series, season FROM training)

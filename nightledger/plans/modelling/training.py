@@ -12,7 +12,7 @@ from nightledger.folders import output_folder
 from nightledger.models import dependence
 from nightledger.models.features import DEFAULT_FEATURES, LABEL, ROW_KEY, Features
 from nightledger.models.learners import BoostedTrees, Learner, Logistic, RandomForest
-from nightledger.models.occupancy import OccupancyModel, TrainingSet
+from nightledger.models.occupancy import TrainingSet
 from nightledger.models.splits import year_split
 from nightledger.models.validation import curve_sizes, out_of_bag_curve
 from nightledger.operators.history import slice_days
@@ -25,15 +25,12 @@ def _years_before(days: DataFrame, year: int, features: Features) -> TrainingSet
     return TrainingSet.of_days(slice_days(days, before=date(year, 1, 1)), features)
 
 
-def _fit_before(days: DataFrame, year: int, learner: Learner, features: Features) -> OccupancyModel:
-    return _years_before(days, year, features).fit(learner)
-
-
 def _fit_and_score(
     days: DataFrame, out_dir: str | None, learner: Learner, features: Features, test_year: int
 ) -> DataFrame:
-    spark, model = days.sparkSession, _fit_before(days, test_year, learner, features)
+    spark = days.sparkSession
     folder = output_folder(spark, out_dir, f"fit_{learner.name}")
+    model = _years_before(days, test_year, features).fit(learner, progress_dir=f"{folder}/_progress")
     test = year_split(days, test_year).where("split = 'test'")
     scored, _ = run_concurrently(spark, lambda: model.score(test), lambda: model.save(f"{folder}/model"))
     return scored.select(*ROW_KEY, LABEL, "prob", "prediction")
@@ -49,7 +46,10 @@ def fit_gbt(
     test_year: int = LAST_FULL_YEAR,
     training_table: str | None = None,
 ) -> DataFrame:
-    """Fit boosted trees on earlier years, save them as ``model`` and score the known homes in the test year."""
+    """Fit boosted trees on earlier years, save them as ``model`` and score the known homes in the test year.
+
+    Run again with the ``out_dir`` of a stopped run, it goes on from the trees already grown.
+    """
     return _fit_and_score(read_days(spark, data_dir, training_table), out_dir, learner, features, test_year)
 
 
@@ -91,7 +91,7 @@ def cold_start_forecast(
 ) -> DataFrame:
     """Forecast the homes that are new in the test year from what they share with older homes."""
     days = read_days(spark, data_dir, training_table)
-    model = _fit_before(days, test_year, learner, DEFAULT_FEATURES.without("property_code"))
+    model = _years_before(days, test_year, DEFAULT_FEATURES.without("property_code")).fit(learner)
     return model.score(year_split(days, test_year).where("split = 'cold'")).select(*ROW_KEY, LABEL, "prob")
 
 
@@ -105,7 +105,7 @@ def feature_importance(
     training_table: str | None = None,
 ) -> DataFrame:
     """Rank the features by their share of the split gain of boosted trees fitted before the test year."""
-    model = _fit_before(read_days(spark, data_dir, training_table), test_year, learner, features)
+    model = _years_before(read_days(spark, data_dir, training_table), test_year, features).fit(learner)
     ranking = sorted(model.importances().items(), key=lambda entry: (-entry[1], entry[0]))
     rows = (
         {"feature": name, "n_positions": model.encoder.n_positions(name), "importance": share, "position": place}
@@ -124,7 +124,7 @@ def forest_out_of_bag(
     curve_step: int = 5,
     training_table: str | None = None,
 ) -> DataFrame:
-    """Show how many trees the forest needs, from one fit and no holdout: each row is scored by the trees that missed it.
+    """Show how many trees the forest needs, scoring each training row by the trees that missed it.
 
     A tree misses all the days of a pattern together, so the scores are for feature values that it never saw combined.
     """

@@ -1,5 +1,7 @@
+-- Every whole change from -20 to 20 per cent is tried on every peak night.
 WITH slopes AS (FROM {{price_sensitivity}} WHERE is_peak AND slope < -0.000001),
-homes AS (SELECT property_code, arg_max(series, day) AS series FROM property_days WHERE day < '2018-02-01' GROUP BY ALL),
+homes AS (
+    SELECT property_code, arg_max(series, day) AS series FROM property_days WHERE day < '2018-02-01' GROUP BY ALL),
 booked AS (
     SELECT property_code, day, true AS is_booked FROM {{live_nights}}
     UNION SELECT property_code, day, true FROM property_days WHERE occupied = 1),

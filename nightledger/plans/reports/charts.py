@@ -8,11 +8,13 @@ home: one home's chart reads one bucket, and the charts of all homes do not shuf
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from nightledger.folders import output_folder
 from nightledger.operators import reports
 from nightledger.operators.history import slice_days
 from nightledger.settings import FORECAST_START, MODEL_NAMES, PEAK_SEASON, PRODUCTION_MODEL, PeakSeason
-from nightledger.sources.catalog import read_days
+from nightledger.sources.catalog import BY_YEAR_AND_HOME, Layout, new_table_name, read_days, write_table
 from nightledger.sources.tables import read_input, read_stored
 
 
@@ -41,6 +43,25 @@ def property_year_report(
     return reports.property_report(history, scores, property_code)
 
 
+def report_from_published_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    table: str | None = None,
+    layout: Layout = BY_YEAR_AND_HOME,
+) -> DataFrame:
+    """Publish the daily rows as the named table that the charts read, and make every home's year report from it.
+
+    The table is partitioned by year and bucketed by home, and charts can read it while it is being replaced. Without
+    ``table`` a new name is chosen.
+    """
+    name = table or new_table_name("history")
+    days = read_input(spark, data_dir, "property_days").withColumn("year", F.year("day"))
+    write_table(days, name, "replace", out_dir if table else output_folder(spark, out_dir, name), layout)
+    return property_year_report(spark, data_dir, history_table=name)
+
+
 def portfolio_year_report(
     spark: SparkSession,
     data_dir: str,
