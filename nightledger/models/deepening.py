@@ -12,6 +12,7 @@ query for each costs several times as much as running it.
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 from typing import Protocol
 
 import numpy as np
@@ -25,8 +26,8 @@ from nightledger.models.trees import PAIRS_AT_ONCE
 
 # A position is a feature's slot followed by this many bits for its level, which for a number is 0.
 LEVEL_BITS = 32
-# Up to this many cells from all tasks together, 32 bytes each, are added up without a shuffle.
-FEW_CELLS = 1 << 20
+# The cells, of 32 bytes each, that are added up in one place. If all tasks together send no more, none is shuffled.
+CELLS_AT_ONCE = 1 << 20
 
 _LEAST_GAIN = 1e-9
 
@@ -106,15 +107,14 @@ class Deepening:
     """The job.
 
     Attributes:
-        n_parts: the tasks that make the histograms, and those that add them up.
-        n_salts: among how many of those the levels of one leaf are shared.
-        cells_per_leaf: the cells that a leaf draws, if its rows have every code.
+        n_patterns, n_tasks: the rows of all the models, and the tasks that hold them.
+        n_codes: the most bins and levels that a model has.
     """
 
     models: Models
-    n_parts: int
-    n_salts: int
-    cells_per_leaf: float
+    n_patterns: int
+    n_tasks: int
+    n_codes: int
 
     def run(self, blocks: RDD, growing: np.ndarray, objective: Objective) -> tuple[np.ndarray, np.ndarray]:
         """The trees, one level deeper, and each model's mean loss on its held-out rows (NaN without any).
@@ -122,15 +122,25 @@ class Deepening:
         The value of a new leaf is its gradient over its curvature.
         """
         histograms = blocks.mapPartitions(partial(self._histogram, growing, objective))
-        if self.n_parts * np.count_nonzero(growing["slot"] == LEAF) * self.cells_per_leaf <= FEW_CELLS:
+        n_parts, n_salts = self._shares(growing)
+        if n_parts == 1:
             splits = Histogram.merged(histograms.collect()).best_splits()
         else:
-            dealt = histograms.flatMap(lambda histogram: histogram.dealt(self.n_parts, self.n_salts))
-            splits = dealt.partitionBy(self.n_parts, int).mapPartitions(_choose).reduce(_better)
+            dealt = histograms.flatMap(lambda histogram: histogram.dealt(n_parts, n_salts))
+            splits = dealt.partitionBy(n_parts, int).mapPartitions(_choose).reduce(_better)
         losses, measured = np.full(len(self.models), np.nan), splits[splits["leaf"] < 0]
         losses[~measured["leaf"]] = measured["total"][:, 1] / measured["total"][:, 0]
         return _deepened(growing, splits[splits["leaf"] >= 0]), losses
 
+    def _shares(self, growing: np.ndarray) -> tuple[int, int]:
+        """Among how many tasks the histograms must be added up, and among how many of them the levels of one leaf."""
+        chance, n_trees = self.models.chances.max(), len(np.unique(tree_numbers(growing))) / len(self.models)
+        per_leaf = min(self.n_tasks * self.n_codes, self.n_patterns * self.models.n_slots) * chance + self.n_tasks
+        per_tree = self.n_patterns * (self.models.n_slots * chance + 1)
+        n_cells = min(per_leaf * np.count_nonzero(growing["slot"] == LEAF), per_tree * n_trees)
+        n_parts = min(max(ceil(n_cells / CELLS_AT_ONCE), 1), self.n_tasks + 1)
+        return n_parts, min(ceil(per_leaf / CELLS_AT_ONCE), n_parts)
+
     def _histogram(self, growing: np.ndarray, objective: Objective, blocks: Iterable[np.ndarray]) -> list[Histogram]:
         return [Histogram.merged(self._chunk_histograms(growing, objective, blocks))]
 

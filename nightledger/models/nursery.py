@@ -7,7 +7,6 @@ code per feature, and a job is one pass over the rows; see :mod:`nightledger.mod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 from typing import Self
 
 import numpy as np
@@ -32,9 +31,8 @@ FEATURE_SAMPLINGS = ("sqrt", "all")
 
 _DEEPEST_TREE = 30
 _PATTERNS_PER_BLOCK = 4096
-# The trees of a forest that grow side by side, and the cells of one leaf that a task adds up.
+# The trees of a forest that grow side by side.
 _TREES_AT_ONCE = 64
-_CELLS_PER_TASK = 1 << 18
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -105,10 +103,10 @@ class Nursery:
         if self.models.n_slots > MOST_FEATURES:
             raise ValueError(f"Trees take at most {MOST_FEATURES} features")
         self._max_bins = settings[0].max_bins
-        self._n_tasks = Examples.n_tasks(spark, sum(own.n_patterns for own in examples))
-        n_cells = 1 + ((widths + self.models.n_numbers * self._max_bins) * self.models.chances).max()
-        n_salts = ceil(n_cells / _CELLS_PER_TASK)
-        self._deepening = Deepening(self.models, max(self._n_tasks, n_salts), n_salts, n_cells)
+        n_patterns = sum(own.n_patterns for own in examples)
+        self._n_tasks = Examples.n_tasks(spark, n_patterns)
+        n_codes = int((widths + self.models.n_numbers * self._max_bins).max())
+        self._deepening = Deepening(self.models, n_patterns, self._n_tasks, n_codes)
         self._blocks = spark.sparkContext.emptyRDD()
 
         rows = union_all(
@@ -140,8 +138,12 @@ class Nursery:
         return learn_bins(training.select("fit", numbers), len(self.models), self._max_bins)
 
     def pack(self, bins: Sequence[Bins], scores: np.ndarray) -> None:
-        """Turn the patterns into blocks of codes. ``scores`` has each model's first score."""
-        shared, row_type = self._patterns.repartition(self._n_tasks).sortWithinPartitions("fit"), self.models.row_type
+        """Turn the patterns into blocks of codes. ``scores`` has each model's first score.
+
+        Similar rows of a model go to the same task, so that few tasks have a share in any one cell.
+        """
+        ranges = self._patterns.repartitionByRange(self._n_tasks, "fit", "values").sortWithinPartitions("fit")
+        shared, row_type = ranges.coalesce(self._n_tasks), self.models.row_type
         packed = shared.mapInArrow(partial(_pack, self.models, bins, scores), "block binary")
         self._keep(packed.rdd.map(lambda row: np.frombuffer(row.block, row_type)))
 

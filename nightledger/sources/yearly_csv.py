@@ -4,7 +4,6 @@ Files may have any size, as they are read in pieces, but each header layout need
 with layouts of their own use :mod:`nightledger.operators.exports`.
 """
 
-import csv
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
@@ -31,6 +30,10 @@ PRIVATE_COLUMNS = frozenset(
 )
 
 
+def _encoding(year: int) -> str:
+    return "ISO-8859-1" if year in LATIN_1_YEARS else "UTF-8"
+
+
 def read_records(spark: SparkSession, path: str, year: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The text of each ``record`` of a file or folder, in that year's encoding and without blank lines.
 
@@ -38,7 +41,7 @@ def read_records(spark: SparkSession, path: str, year: int, piece_bytes: int = P
     and comes once for each piece.
     """
     pieces = in_pieces(spark.read.load(path, "binaryFile"), piece_bytes)
-    text = F.decode("content", "ISO-8859-1") if year in LATIN_1_YEARS else F.col("content").cast("string")
+    text = F.decode("content", _encoding(year))
     pieces = pieces.withColumn("records", F.explode(F.array(F.regexp_extract_all(text, F.lit(RECORD_PATTERN)))))
     last_place = F.when(F.col("is_last"), F.size("records") - 1).alias("last_place")
     pieces = pieces.select("path", "records_before", last_place, "records")
@@ -55,21 +58,22 @@ def drop_footers(records: DataFrame) -> DataFrame:
     return records.where("NOT is_footer")
 
 
-def split_fields(records: DataFrame) -> DataFrame:
-    """One column of text for each name in the header, which all the files must share. Empty fields are null."""
-    header = records.where("record_no = 0").first()
-    if header is None:
-        raise SchemaMismatchError("No file has a header")
-    names, is_data = next(csv.reader([header.record])), F.col("record_no") > 0
-    complaint = F.raise_error(F.concat(F.lit(f"The header differs from that of {header.path} in "), "path"))
-    data = records.where(F.when(is_data | (F.col("record") == header.record), is_data).otherwise(complaint))
+def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One column of text for each name, with null for an empty field. Every header must have exactly these names."""
     fields = F.from_csv("record", ", ".join(f"_{place} string" for place in range(len(names))), {"escape": '"'})
-    return data.select(F.inline(F.array(fields))).toDF(*names)
+    parsed = records.select("path", "record_no", F.inline(F.array(fields)))
+    texts, is_data = parsed.columns[2:], F.col("record_no") > 0
+    is_header = F.array(*(F.coalesce(text, F.lit("")) for text in texts)) == F.lit(list(names))
+    complaint = F.raise_error(F.concat(F.lit("The header differs from that of the year's other files in "), "path"))
+    return parsed.where(F.when(is_data | is_header, is_data).otherwise(complaint)).select(texts).toDF(*names)
 
 
 def read_yearly_csv(spark: SparkSession, path: str, year: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Read one year's file, or folder of files with the same header, as text and without the totals records."""
-    return split_fields(drop_footers(read_records(spark, path, year, piece_bytes)))
+    header = spark.read.csv(path, encoding=_encoding(year), multiLine=True, escape='"').first()
+    if header is None:
+        raise SchemaMismatchError(f"No file at {path} has a header")
+    return split_fields(drop_footers(read_records(spark, path, year, piece_bytes)), [name or "" for name in header])
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:

@@ -68,3 +68,9 @@ def test_the_files_of_one_year_must_share_their_header(spark, tmp_path):
     (tmp_path / "two.csv").write_text("b,a\n2,1\nTotal\n")
     with pytest.raises(Exception, match="header differs"):
         read_yearly_csv(spark, str(tmp_path), 2016).collect()
+
+
+def test_a_byte_order_mark_and_uneven_records_do_not_disturb_the_columns(spark, tmp_path):
+    (tmp_path / "16.csv").write_bytes('\N{BYTE ORDER MARK}"a",b\r\n1\r\n\r\n2,é,surplus\r\nTotal'.encode())
+    rows = read_yearly_csv(spark, str(tmp_path), 2016, piece_bytes=12)
+    assert (rows.columns, rows_of(rows)) == (["a", "b"], [("1", None), ("2", "é")])

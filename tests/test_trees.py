@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 from math import comb
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -146,9 +147,10 @@ def test_a_model_is_the_same_however_rows_and_histograms_are_shared_out(training
     learner = BoostedTrees(3, 3, feature_sampling="all", row_share=0.5)
     in_one_task = training_set.fit(learner).classifier
     monkeypatch.setattr(encoding, "_MAX_PATTERNS_PER_TASK", 100)
-    monkeypatch.setattr(nursery, "_CELLS_PER_TASK", 200)
-    monkeypatch.setattr(deepening, "FEW_CELLS", 0)
-    np.testing.assert_array_equal(training_set.fit(learner).classifier.nodes, in_one_task.nodes)
+    monkeypatch.setattr(deepening, "CELLS_AT_ONCE", 2000)
+    with patch.object(Deepening, "_shares", autospec=True, side_effect=Deepening._shares) as shares:
+        np.testing.assert_array_equal(training_set.fit(learner).classifier.nodes, in_one_task.nodes)
+    assert min(Deepening._shares(*shares.call_args.args)) > 2
 
 
 def test_a_task_sends_histograms_whose_size_does_not_grow_with_its_rows(spark, training_set, monkeypatch):
