@@ -131,10 +131,16 @@ def _words(name: str) -> set[str]:
     return {word[:-1] if word.endswith("s") and word[:-1] in known else word for word in words}
 
 
+def names_furniture(text: str) -> bool:
+    """Whether a short text has a word such as "Advertisement"."""
+    return bool(_words(text) & _FURNITURE_WORDS)
+
+
 def _suspicion(tag: str, words: set[str]) -> Kind:
     """What one name says: ``comment-list`` is suspect, ``comments-open`` doubtful and ``side-effects`` neither."""
     is_plain = words & _FURNITURE_WORDS
-    if words - _FURNITURE_WORDS - _AMBIGUOUS_WORDS - _CONTAINER_WORDS:
+    may_name_layout = "sidebar" in words and len(words) > 1
+    if may_name_layout or words - _FURNITURE_WORDS - _AMBIGUOUS_WORDS - _CONTAINER_WORDS:
         return Kind.DOUBTFUL if is_plain else Kind.GROUP
     if is_plain or words & _AMBIGUOUS_WORDS and len(words) > 1 and tag != "section":
         return Kind.SUSPECT

@@ -6,17 +6,20 @@ from collections.abc import Collection, Iterable, Iterator, Mapping
 from itertools import takewhile
 from typing import NamedTuple
 
-from nightledger.llm.page_outline import ROOT, Kind, Outline, Token
+from nightledger.llm.page_outline import ROOT, Kind, Outline, Token, names_furniture
 
 # A slot with more of its text in links is a menu.
 _MENU_LINK_SHARE = 0.8
 # What lies between the headline and the body belongs to the article if they meet within so many levels.
 _HEADLINE_LEVELS = 2
-# A paragraph of a header that has this many characters is a lead, and no byline.
-_LEAD_CHARS = 40
+# Labels and bylines are shorter than this.
+_LABEL_CHARS = 40
 _DECLARED_BODIES = frozenset({Kind.ARTICLE, Kind.MAIN})
+_HOMES_OF_PARTS = _DECLARED_BODIES | {Kind.ITEM}
 # What templates print beside each comment or teaser.
-_REACTION = re.compile(r"\b(comment\w*|like|more|permalink|posted|repl(y|ied|ies)|report|said|says|wrote)\b", re.I)
+_REACTION_WORDS = frozenset(
+    "anonymous comment commented guest like more permalink posted reader replied reply report said says wrote".split()
+)
 
 
 class Member(NamedTuple):
@@ -78,6 +81,7 @@ class _Slots:
         self._fixed_chars = Counter()
         for token in template.fixed & page.tokens.keys():
             self._fixed_chars[page.tokens[token].parent] += self._usual[token].n_chars
+        self._wording = {token: text for token, text in page.blocks if token in template.fixed}
         self._sum_up_elements()
         self._roles = self._content_roles()
         self._sort_records({role: texts for role, texts in template.records.items() if role in page.tokens})
@@ -142,7 +146,7 @@ class _Slots:
     def _opens_text(self, token: Token) -> bool:
         if token.kind not in (Kind.PROSE, Kind.HEADING):
             return token.kind == Kind.HEADLINE
-        is_lead = token.n_chars >= _LEAD_CHARS * token.count
+        is_lead = token.n_chars >= _LABEL_CHARS * token.count
         return is_lead or self._is_within(token.token, _DECLARED_BODIES | {Kind.SECTION})
 
     def _is_prose(self, text: Token) -> bool:
@@ -158,20 +162,23 @@ class _Slots:
     def _sort_records(self, records: Mapping[int, set[int]]) -> None:
         """Tell the reactions of readers, and other records that stand apart, from the labelled parts of an article.
 
-        A reaction has a link or a telling word among its fixed texts. A part lies in a declared article or a list,
-        and goes on after its last fixed text, which makes that a label.
+        A reaction has a link or a telling word among its fixed texts. A part begins with a fixed text, its label;
+        in a declared body or a list it is enough that it goes on after the last one.
         """
         self._reactions, self._labels = set(), set()
-        wording = dict(self._blocks) if records else {}
         for role, fixed in records.items():
             inside = self._inside(role)
-            last = next((token for token, _ in self._blocks[::-1] if token in inside), None)
-            if any(_is_links(self._tokens[token]) or _REACTION.search(wording[token]) for token in fixed):
+            texts = [token for token, _ in self._blocks if token in inside]
+            if any(map(self._marks_reaction, fixed)):
                 self._reactions.add(role)
-            elif last not in fixed and self._is_within(role, {Kind.ARTICLE, Kind.ITEM}):
+            elif texts[0] in fixed or texts[-1] not in fixed and self._is_within(role, _HOMES_OF_PARTS):
                 self._labels |= fixed
         self._records = {role for role, fixed in records.items() if role in self._reactions or fixed - self._labels}
 
+    def _marks_reaction(self, fixed: int) -> bool:
+        words = re.findall(r"\w+", self._wording[fixed].lower()) if len(self._wording[fixed]) < _LABEL_CHARS else ()
+        return _is_links(self._tokens[fixed]) or not _REACTION_WORDS.isdisjoint(words)
+
     def _story(self, texts: list[Token], body: int) -> list[int]:
         """The places of the body's varying texts, and of whatever else of the template lies between them.
 
@@ -201,11 +208,13 @@ class _Slots:
         return text.token in self._labels or self._tokens[text.parent].kind == Kind.HEADING
 
     def _is_insert(self, text: Token) -> bool:
-        """Whether a text is fixed and lies in a box in which nothing ever varies, as a notice does."""
+        """Whether a text is fixed, is no mere label, and lies in a box in which nothing varies, as a notice does."""
         if text.token not in self._fixed or self._is_caption(text):
             return False
         box = next(role for role in _lineage(self._tokens, text.parent) if self._tokens[role].kind >= Kind.GROUP)
-        return self._tokens[box].kind == Kind.GROUP and self._varying[box] < 1
+        wording = self._wording[text.token]
+        is_label = len(wording) < _LABEL_CHARS and wording[-1] not in ".!?" and not names_furniture(wording)
+        return not is_label and self._tokens[box].kind == Kind.GROUP and self._varying[box] < 1
 
     def _body(self, weights: Mapping[int, float]) -> int:
         """The element whose slots hold the most varying text outside of records, or the declared body around it."""

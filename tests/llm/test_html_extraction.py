@@ -69,20 +69,22 @@ STEPS = {
     "boxes": "<div class=step><div class=label>Step</div><p>{}</div>" * 3,
     "lines": "<section><h3>Step</h3>{}</section>" * 3,
 }
-RECIPE_SITE = """<div class=a>Made with love since 1999</div><article><h1>{0}</h1><p>{1}<h2>Ingredients</h2>
+RECIPE_SITE = """<div class=a>Made with love since 1999</div><article><h1>{0}</h1><p>{1}<div>Ingredients</div>
 <table><tr><td>Flour<td>{2}</table><div class=b><p>{notice}</div><h2>Method</h2>{steps}{comments}</article>"""
 UNNAMED_COMMENTS = ["<div class=c><p>{0}<p>Answer</div>", "<div class=c><h4>A guest wrote</h4><p>{0}</div>"]
 
 
-def test_a_recipe_keeps_its_shared_headings_and_labelled_steps_on_a_host_of_any_size(spark):
-    draw, rows, expected = random.Random(6), [], []
-    for (style, steps), n_pages in product(STEPS.items(), [3, 4, 400]):
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_a_recipe_keeps_its_shared_headings_and_labelled_steps_on_a_host_of_any_size(spark, container):
+    draw, layout, rows, expected = random.Random(6), RECIPE_SITE.replace("article", container), [], []
+    notices = {3: "", 4: "Buy our book.", 400: "Advertisement"}
+    for (style, steps), n_pages in product(STEPS.items(), notices):
         for _ in range(n_pages):
             title, lead, amount, *texts = (" ".join(prose(draw, n_words)) for n_words in (3, 12, 2, 9, 9, 9, 30, 30))
             # Without a template nothing tells these from the recipe.
             comments = "".join(map(UNNAMED_COMMENTS[n_pages == 4].format, texts[3:])) * (n_pages > 3)
-            extras = {"steps": steps.format(*texts), "comments": comments, "notice": "Buy our book." * (n_pages > 3)}
-            rows.append((len(rows), f"//{style}{n_pages}.example", RECIPE_SITE.format(title, lead, amount, **extras)))
+            extras = {"steps": steps.format(*texts), "comments": comments, "notice": notices[n_pages]}
+            rows.append((len(rows), f"//{style}{n_pages}.example", layout.format(title, lead, amount, **extras)))
             labelled = [block for text in texts[:3] for block in ("Step", text)]
             expected.append([title, lead, "Ingredients", "Flour", amount, "Method", *labelled])
     found = rows_of(extract_main_text(table(spark, SCHEMA, rows)), "page_id", "text")
@@ -201,8 +203,9 @@ def test_broken_markup_is_read_as_a_browser_would(html, blocks):
         ("<article><header><h1>T</h1><p>lead</p><span>by X</span></header><p>text</article>", ["T", "lead", "text"]),
         ("<div class=a><p>long text</div><h2>H</h2><div class=b><p>b</div><div>no</div>", ["long text", "H", "b"]),
         ("<article><p>text<table><tr><td>a<td><a href=/x>a link</a></table></article>", ["text", "a", "a link"]),
+        ("<div class='content right-sidebar'><h2>T</h2><p>long text<div class=sidebar>no</div>", ["T", "long text"]),
     ],
-    ids=["state", "body", "subject", "section", "heading", "sentence", "header", "lead", "siblings", "cell"],
+    ids=["state", "body", "subject", "section", "heading", "sentence", "header", "lead", "siblings", "cell", "layout"],
 )
 def test_ordinary_markup_loses_no_text(html, blocks):
     assert Template().article(outline_of(html)) == blocks
