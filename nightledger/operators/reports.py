@@ -63,6 +63,11 @@ def with_baseline(
     return first_n_days(align_by_slot(series, baseline, *by), shown, *by)
 
 
+def _cut(peak: PeakSeason | None) -> tuple[tuple[int, int] | None, int | None, float]:
+    """The months, the base year and the divisor of a chart."""
+    return (peak.months, peak.base_year, peak.divisor) if peak else (None, None, 1.0)
+
+
 def _beside_summaries(scores: DataFrame, summaries: DataFrame, how: str, divisor: float = 1.0) -> DataFrame:
     """Join each scored day to its home's summary, and read the home's own baseline from it."""
     series = scores.join(never_broadcast(summaries), _HOME, how).withColumn("occupied", own_slot_mean() / divisor)
@@ -74,7 +79,7 @@ def property_report(
 ) -> DataFrame:
     """Forecast, baseline and depth of history for every home, or for the one named."""
     past = slice_days(history, property_code, before=horizon_start(scores))
-    months, base_year, divisor = (peak.months, peak.base_year, peak.divisor) if peak else (None, None, 1.0)
+    months, base_year, divisor = _cut(peak)
     shown = slice_days(scores, property_code, months=months)
     series = _beside_summaries(shown, home_summaries(past, base_year), "left", divisor)
     return series.select(_HOME, "day", "occupied", "prob", F.coalesce("num_years", F.lit(-1)).alias("num_years"))
@@ -138,18 +143,25 @@ def menu_charts(
     choices: Sequence[str | None] = (),
     charts: Sequence[str] = CHARTS,
 ) -> DataFrame:
-    """The ``charts`` of the menu's ``choices``: codes of eligible homes and None for the portfolio, by default all."""
-    homes = eligible_properties(history, as_of)
-    if choices:
-        homes = homes.where(F.col(_HOME).isin([code for code in choices if code is not None]))
+    """The ``charts`` of the menu's ``choices``: codes of eligible homes and None for the portfolio, by default all.
+
+    Each chart scans the history once, and without the portfolio only that of the chosen homes.
+    """
+    shows_portfolio = not choices or None in choices
+    is_chosen = F.col(_HOME).isin([code for code in choices if code is not None]) if choices else F.lit(True)
+    past = slice_days(history if shows_portfolio else history.where(is_chosen), before=horizon_start(scores))
+    shown = ("occupied", "prob", "num_years")
 
     def draw(chart: str) -> DataFrame:
-        season = chart_season(chart, peak)
-        portfolio = portfolio_report(history, scores, season).where(F.lit(not choices or None in choices))
-        series = _as_choices(portfolio, property_report(history, scores, peak=season).join(homes, _HOME), *shown)
+        months, base_year, divisor = _cut(chart_season(chart, peak))
+        days, summaries = slice_days(scores, months=months), materialize(home_summaries(past, base_year))
+        on_menu = summaries.where(is_chosen & _is_eligible(as_of, settings.MENU_MIN_HISTORY_DAYS))
+        pooled = pooled_slot_means(summaries).withColumn("occupied", F.col("occupied") / divisor)
+        portfolio = first_n_days(align_by_slot(portfolio_forecast(days), pooled), settings.PORTFOLIO_BASELINE_DAYS)
+        portfolio = portfolio.withColumn("num_years", F.lit(settings.PORTFOLIO_NUM_YEARS)).where(F.lit(shows_portfolio))
+        series = _as_choices(portfolio, _beside_summaries(days, on_menu, "inner", divisor), *shown)
         return series.select("is_portfolio", "choice", F.lit(chart).alias("chart"), "day", *shown)
 
-    shown = ("occupied", "prob", "num_years")
     return union_all(map(draw, charts))
 
 

@@ -14,7 +14,7 @@ from nightledger.operators.horizon import scoring_horizon
 from nightledger.operators.reports import CHARTS, menu_charts
 from nightledger.scaling import materialize
 from nightledger.settings import FORECAST_START, HORIZON_DAYS, PEAK_SEASON, PeakSeason
-from nightledger.sources.catalog import new_table_name, read_table, write_table
+from nightledger.sources.catalog import Layout, new_table_name, read_table, write_table
 from nightledger.sources.tables import read_inputs
 
 
@@ -65,7 +65,7 @@ def charts_from_saved_model(
         days, rates = read_inputs(spark, data_dir, "property_days", "season_rates")
         name = new_table_name(kind)
         rows = scoring_horizon(days, rates, start, HORIZON_DAYS) if kind == "horizon" else days
-        write_table(rows, name, path=f"{folder}/{name}")
+        write_table(rows, name, path=f"{folder}/{name}", layout=Layout(bucket_by="property_code"))
         return name
 
     sources = run_concurrently(

@@ -65,11 +65,12 @@ def test_rows_of_a_single_class_are_fitted_and_a_fit_cut_short_warns(days, caplo
     assert "not converged" in caplog.text
 
 
-def test_features_too_wide_for_newton_s_method_are_left_to_the_wide_learner(days, monkeypatch):
+def test_features_too_wide_for_newton_s_method_are_left_to_the_wide_learner(spark, days, tmp_path, monkeypatch):
     monkeypatch.setattr(logistic, "MOST_SHARED_WEIGHTS", 3)
     features = Features(("weekend",), ("town",))
     training_set = TrainingSet.of_days(days, features)
     with pytest.raises(ValueError, match="WideLogistic"):
         training_set.fit(Logistic())
-    scored = to_frame(training_set.fit(WideLogistic()).score(days))
+    training_set.fit(WideLogistic()).save(str(tmp_path))
+    scored = to_frame(OccupancyModel.load(spark, str(tmp_path)).score(days))
     np.testing.assert_allclose(scored.prob, exact_probabilities(scored, features), atol=0.005)

@@ -195,6 +195,13 @@ def test_a_stopped_fit_goes_on_from_its_stored_trees_to_the_same_model(days, tra
     assert (resumed.bins, resumed.log_odds) == (unbroken.bins, unbroken.log_odds)
 
 
+def test_a_fit_that_keeps_losing_its_cached_rows_gives_the_same_model(training_set, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    undisturbed, run = training_set.fit(BoostedTrees(5, 2)).classifier, Deepening.run
+    monkeypatch.setattr(Deepening, "run", lambda job, blocks, *others: run(job, blocks.unpersist(True), *others))
+    np.testing.assert_array_equal(training_set.fit(BoostedTrees(5, 2)).classifier.nodes, undisturbed.nodes)
+
+
 def test_stored_progress_serves_only_the_same_rows_and_settings(days, training_set, jobs, tmp_path):
     others, n_jobs = TrainingSet.of_days(days.where("id > 0"), FEATURES), []
     for rows, seed in [(training_set, 1), (training_set, 1), (training_set, 2), (others, 1)]:
