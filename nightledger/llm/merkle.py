@@ -32,6 +32,7 @@ FAN_OUT = 16
 _TOP = "top"
 # A subroot's parent is its seat, the leaf of the top tree that has its digest. A seat has this level in its name.
 _SEAT_LEVEL = -1
+_NODES_PER_TASK = 20_000
 _SEGMENTS = "array<struct<left: string, right: string>>"
 
 
@@ -60,21 +61,27 @@ def _name(level: Column, place: Column) -> Column:
     return F.struct(F.col("tree"), level.cast("int").alias("level"), place.cast("long").alias("place"))
 
 
+def _sized_for(rows: DataFrame, n_nodes: int) -> DataFrame:
+    """Each level is a fraction of the one below, and should not take as many tasks."""
+    return rows.coalesce(n_nodes // _NODES_PER_TASK + 1)
+
+
 def _numbered(rows: DataFrame, *order: str) -> DataFrame:
     """Add each row's ``place`` from 0 in its ``tree``, and the ``last_place`` there."""
-    counted = running_totals(rows, ["tree"], order, {"n": F.lit(1)})
+    counted = _sized_for(running_totals(rows, ["tree"], order, {"n": F.lit(1)}), rows.count())
     return materialize(counted.selectExpr(*rows.columns, "n - 1 AS place", "n_total - 1 AS last_place"))
 
 
 def _levels(bottom: DataFrame, fan_out: int) -> list[DataFrame]:
     """The numbered nodes and the levels above them, each node with its ``node`` name and that of its ``parent``."""
-    levels, widest = [bottom], bottom.agg(F.max("last_place")).first()[0]
+    levels, (n_nodes, widest) = [bottom], bottom.agg(F.count("*"), F.max("last_place")).first()
     run = [F.expr(f"{name} div {fan_out}").alias(name) for name in ("place", "last_place")]
     while widest:
         children = F.sort_array(F.collect_list(F.struct("place", "digest")))["digest"].alias("children")
         runs = levels[-1].where("last_place > 0").groupBy("tree", *run).agg(children)
-        levels.append(materialize(runs.withColumn("digest", _sha256(F.array_join("children", "")))))
-        widest //= fan_out
+        runs = runs.withColumn("digest", _sha256(F.array_join("children", "")))
+        levels.append(materialize(_sized_for(runs, n_nodes)))
+        n_nodes, widest = levels[-1].count(), widest // fan_out
     level, is_top = F.col("level"), F.col("last_place") == 0
     parent = F.when(is_top, _name(F.lit(_SEAT_LEVEL), F.lit(0))).otherwise(_name(level + 1, run[0]))
     names = {"node": _name(level, F.col("place")), "parent": parent}
@@ -162,9 +169,10 @@ class Manifest:
         :meth:`foreign_rows`.
         """
         key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
-        found = materialize(copy.select(key, leaf_digest(self.fields).alias("digest")).distinct())
+        found = materialize(copy.select(key, leaf_digest(self.fields).alias("digest")))
+        found = materialize(_sized_for(found.distinct(), n_found := found.count()))
         by_id = found.groupBy("key").agg(F.min("digest").alias("least"), F.count("*").alias("n_versions"))
-        by_id = materialize(by_id)
+        by_id = materialize(_sized_for(by_id, n_found))
         leaves = join_lookup(self.leaves.select("*", key), by_id.drop("n_versions"), ["key"], "left", ["place"])
         rivals = join_lookup(found, by_id.where("n_versions > 1"), ["key"], "inner", salt_by=["digest"])
         leaves = join_lookup(leaves, rivals.selectExpr("digest", "digest AS equal"), ["digest"], "left", ["place"])
@@ -182,7 +190,7 @@ class Manifest:
         run = Window.partitionBy("parent", F.col("node") == F.col("parent")).orderBy("place")
         siblings = F.collect_list("digest").over(run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         segments = _segments(F.col("siblings"), F.col("place") % self.fan_out).alias("segments")
-        paths = self.nodes.withColumn("siblings", siblings)
+        paths = _sized_for(self.nodes.withColumn("siblings", siblings), self.nodes.count())
         paths = paths.select("node", "height", F.col("parent").alias("ancestor"), segments, "subroot")
         distance = 1
         while distance <= self.depth:
