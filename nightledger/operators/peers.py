@@ -3,7 +3,11 @@
 A home's *profile* is its town, its bedrooms and its set of amenities. Homes of one profile have the same peers, so
 the search runs once per profile, and only the lowest few codes of a profile can be anyone's peer. Profiles are
 compared in blocks of bounded size, and only the best of each block leave a task: pairs are never listed or shuffled.
-The comparisons still grow with the square of a town's distinct profiles.
+
+A town's homes are ordered by their number of amenities and then by the amenities themselves, so a block holds similar
+homes. Each profile searches its own block first. The weakest of the peers found there is its *floor*, and it then
+visits only the blocks whose sizes and amenities leave room for a better one. The search is exact. It saves most where
+homes have close peers; where all are equally unlike, every profile still visits every block.
 """
 
 import numpy as np
@@ -13,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.operators.homes import amenity_names
-from nightledger.scaling import join_lookup, materialize
+from nightledger.operators.rows import running_totals
+from nightledger.scaling import join_lookup, materialize, never_broadcast
 from nightledger.shipping import ship_library
 
 # The rows on either side of a block. Its similarities take about 30 MB.
@@ -21,6 +26,7 @@ BLOCK_ROWS = 2000
 
 _CELL = ["property_city", "num_bedrooms"]
 _PROFILE = [*_CELL, "amenities"]
+_BLOCK = [*_CELL, "block"]
 _AMENITIES_AT_ONCE = 1024
 
 
@@ -41,13 +47,15 @@ def nearest_peers(homes: DataFrame, k: int, bedroom_gap: int = 1, block_rows: in
     leading = materialize(homes.withColumn("place", place).where(F.col("place") <= n_best))
     profiles = leading.where("place = 1").drop("place")
 
-    ship_library(homes.sparkSession)
-    blocks = _in_blocks(profiles, leading.drop("place"), bedroom_gap, block_rows).groupBy(*_CELL, "row", "column")
-    schema = "property_code string, peer_code string, similarity double"
+    offered = _in_blocks(leading, bedroom_gap, block_rows)
+    found = _search(offered.withColumn("is_offered", F.lit(True)), _BLOCK, n_best)
+    if offered.agg(F.max("block")).first()[0]:
+        found = materialize(found)
+        meetings = _meetings(_visits(offered, found, n_best), offered, block_rows)
+        found = found.union(_search(meetings, [*_BLOCK, "party"], n_best))
     place = F.row_number().over(Window.partitionBy("property_code").orderBy(F.desc("similarity"), "peer_code"))
     shortlists = (
-        blocks.applyInArrow(lambda block: _best_in_block(block, n_best), schema)
-        .withColumn("place", place)
+        found.withColumn("place", place)
         .where(F.col("place") <= n_best)
         .groupBy("property_code")
         .agg(F.sort_array(F.collect_list(F.struct("place", "peer_code", "similarity"))).alias("peers"))
@@ -62,24 +70,73 @@ def nearest_peers(homes: DataFrame, k: int, bedroom_gap: int = 1, block_rows: in
     )
 
 
-def _in_blocks(asking: DataFrame, offered: DataFrame, bedroom_gap: int, block_rows: int) -> DataFrame:
-    """Lay a grid over each town and size. An asking profile goes to one ``row``, an offered home to one ``column``."""
+def _in_blocks(leading: DataFrame, bedroom_gap: int, block_rows: int) -> DataFrame:
+    """Offer each home under every number of bedrooms near its own. The first of a profile ``asks`` under its own."""
     bedrooms = F.col("num_bedrooms").cast("long")
-    offered = offered.withColumn("num_bedrooms", F.explode(F.sequence(bedrooms - bedroom_gap, bedrooms + bedroom_gap)))
-    sides = asking.withColumn("asks", F.lit(True)).unionByName(offered.withColumn("asks", F.lit(False)))
-    axes = {"row": F.col("asks"), "column": ~F.col("asks")}
-    extents = (F.ceil(F.count_if(is_dealt) / block_rows).alias(axis) for axis, is_dealt in axes.items())
-    grids = sides.groupBy(*_CELL).agg(*extents).where(F.col("row") > 0)
-    placed = join_lookup(sides, grids, _CELL, "inner", salt_by=["property_code"])
-    for axis, is_dealt in axes.items():
-        one, every = F.array(F.pmod(F.xxhash64("property_code"), axis)), F.sequence(F.lit(0), F.col(axis) - 1)
-        placed = placed.withColumn(axis, F.explode(F.when(is_dealt, one).otherwise(every)))
-    return placed
+    near = leading.withColumn("near", F.explode(F.sequence(bedrooms - bedroom_gap, bedrooms + bedroom_gap)))
+    asks = (F.col("place") == 1) & (F.col("near") == bedrooms)
+    offered = near.withColumns({"asks": asks, "num_bedrooms": F.col("near"), "size": F.size("amenities")})
+    numbered = running_totals(offered, _CELL, ["size", "amenities", "property_code"], {"number": F.lit(1)})
+    block = F.expr(f"(number - 1) div {block_rows} AS block")
+    return materialize(numbered.select("property_code", *_PROFILE, "size", "asks", block))
+
+
+def _outlines(offered: DataFrame) -> DataFrame:
+    """Per block: its range of sizes, its lowest code, and the amenities that some and that all of its homes have."""
+    blocks = offered.groupBy(*_CELL, F.col("block").alias("other")).agg(
+        F.min("size").alias("fewest"),
+        F.max("size").alias("most"),
+        F.min("property_code").alias("lowest_code"),
+        F.collect_list("amenities").alias("lists"),
+    )
+    in_all = F.aggregate("lists", F.col("lists")[0], lambda common, own: F.array_intersect(common, own))
+    blocks = blocks.withColumns({"in_some": F.array_distinct(F.flatten("lists")), "in_all": in_all})
+    return materialize(blocks.drop("lists"))
+
+
+def _visits(offered: DataFrame, found: DataFrame, n_best: int) -> DataFrame:
+    """Each asking profile with every other ``block`` that could hold a better peer than the last one ``found``.
+
+    Pairs of blocks are ruled out by their sizes alone, and single profiles then by the outline of the other block.
+    """
+    last = found.where(F.col("place") == n_best).selectExpr("property_code", "peer_code", "similarity AS floor")
+    asking = offered.where("asks").join(never_broadcast(last), "property_code", "left").fillna({"floor": 0.0})
+    needs = asking.groupBy(*_BLOCK).agg(
+        F.min("floor").alias("floor"), F.min("size").alias("own_fewest"), F.max("size").alias("own_most")
+    )
+    outlines = _outlines(offered)
+    pairs = join_lookup(needs, outlines.select(*_CELL, "other", "fewest", "most"), _CELL, "inner", salt_by=["block"])
+    pairs = pairs.where("other != block AND least(own_most / fewest, most / own_fewest) >= floor")
+    pairs = pairs.select(*_BLOCK, "other").join(never_broadcast(outlines), [*_CELL, "other"])
+
+    most_shared = F.least(F.size(F.array_intersect("amenities", "in_some")), "most")
+    fewest_extra = F.greatest(F.size(F.array_except("in_all", "amenities")), F.col("fewest") - most_shared)
+    ceiling, floor = most_shared / (F.col("size") + fewest_extra), F.col("floor")
+    has_room = F.when(F.col("lowest_code") < F.col("peer_code"), ceiling >= floor).otherwise(ceiling > floor)
+    visits = asking.join(never_broadcast(pairs), _BLOCK).where(has_room)
+    return materialize(visits.select("property_code", *_PROFILE, F.col("other").alias("block")))
+
+
+def _meetings(visits: DataFrame, offered: DataFrame, block_rows: int) -> DataFrame:
+    """Split a block's visitors into parties of about its own size, and give each ``party`` a copy of the block."""
+    parties = visits.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / block_rows).alias("n_parties"))
+    guests = join_lookup(visits, parties, _BLOCK, "inner", salt_by=["property_code"]).withColumns(
+        {"party": F.pmod(F.xxhash64("property_code"), "n_parties"), "asks": F.lit(True)}
+    )
+    hosts = offered.join(never_broadcast(parties), _BLOCK).withColumn("asks", F.lit(False))
+    hosts = hosts.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1)))
+    return guests.union(hosts.select(guests.columns)).withColumn("is_offered", ~F.col("asks"))
+
+
+def _search(homes: DataFrame, by: list[str], n_best: int) -> DataFrame:
+    ship_library(homes.sparkSession)
+    schema = "property_code string, place long, peer_code string, similarity double"
+    return homes.groupBy(*by).applyInArrow(lambda block: _best_in_block(block, n_best), schema)
 
 
 def _best_in_block(block: pa.Table, n_best: int) -> pa.Table:
     """For each asking profile, the ``n_best`` offered homes that share anything with it."""
-    asking, offered = block.filter(pc.field("asks")), block.filter(~pc.field("asks")).sort_by("property_code")
+    asking, offered = block.filter(pc.field("asks")), block.filter(pc.field("is_offered")).sort_by("property_code")
     similarities = _similarities(asking["amenities"].combine_chunks(), offered["amenities"].combine_chunks())
     rows = np.arange(len(asking))
     peers = np.empty((len(asking), min(n_best, len(offered))), np.int64)
@@ -92,6 +149,7 @@ def _best_in_block(block: pa.Table, n_best: int) -> pa.Table:
     return pa.table(
         {
             "property_code": asking["property_code"].take(np.nonzero(is_peer)[0]),
+            "place": np.nonzero(is_peer)[1] + 1,
             "peer_code": offered["property_code"].take(peers[is_peer]),
             "similarity": best[is_peer],
         }

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from nightledger import scaling
+from nightledger.operators import peers
 from nightledger.operators.peers import BLOCK_ROWS, nearest_peers
 from tests.support import rows_of
 
@@ -37,6 +38,27 @@ def test_peers_are_those_of_all_pairs_however_a_town_is_cut(spark, monkeypatch,
     assert rows_of(found) == peers_from_all_pairs(homes, 5)
 
 
+def test_homes_with_close_peers_skip_most_blocks_and_lose_no_peer(spark, monkeypatch):
+    draw, visits, find_visits = random.Random(7), [], peers._visits
+    monkeypatch.setattr(peers, "_visits", lambda *arguments: visits.append(find_visits(*arguments)) or visits[0])
+    names = [f"amenity {number}" for number in range(60)]
+    fittings = [draw.sample(names, size) for size in range(6, 46, 4)]
+    homes = [
+        (f"home {number}", "x", 2, draw.choice(fittings) + draw.sample("uvwxyz", draw.randint(0, 3)))
+        for number in range(600)
+    ]
+
+    found = nearest_peers(spark.createDataFrame(homes, SCHEMA), 5, block_rows=20)
+
+    assert rows_of(found) == peers_from_all_pairs(homes, 5)
+    n_profiles, n_blocks = len({frozenset(home[3]) for home in homes}), len(homes) // 20
+    assert 0 < visits[0].count() < 0.2 * n_profiles * n_blocks
+
+
+def test_no_homes_have_no_peers(spark):
+    assert nearest_peers(spark.createDataFrame([], SCHEMA), 5).count() == 0
+
+
 def test_a_worked_example_with_homes_that_have_no_peers(spark):
     many = [f"extra {number}" for number in range(1499)]
     homes = [
