@@ -4,7 +4,8 @@ A store is a folder of shards, which follow one another in order of ``doc_id``::
 
     manifest/     Parquet: each shard's name, range of doc_id, size and ``start`` in the whole corpus
     NAME.ids      the ids of its documents back to back, little-endian, 2 or 4 bytes each, and nothing else
-    NAME.index    a header, then two Elias-Fano sequences: the documents' boundaries, and their ids less the first
+    NAME.index    a header, then two Elias-Fano sequences: the documents' boundaries, and their ids less the first;
+                  then a CRC-32 for each page of NAME.ids, so that a reader of one document can tell damage too
 
 The index takes about ``2 + log2(mean length)`` bits for a boundary, where a table of offsets would take 64.
 
@@ -48,7 +49,8 @@ _DOCUMENTS_AT_ONCE = 1 << 13
 _MOST_TASKS = 1 << 17
 _LEAST_ID, _GREATEST_ID = -(1 << 63), (1 << 63) - 1
 
-_MAGIC = b"NLTOKEN1"
+_MAGIC = b"NLTOKEN2"
+_PAGE_BYTES = 1 << 16
 # The magic, the bytes of an id, the first doc_id and the CRC-32 of the rest of the file.
 _INDEX_HEADER = struct.Struct("<8sBqI")
 _SHARD_FIGURES = ("part", "number", "first_doc_id", "last_doc_id", "n_docs", "n_tokens", "index_bytes")
@@ -71,16 +73,18 @@ class ShardIndex:
     first_doc_id: int
     boundaries: EliasFano
     id_gaps: EliasFano
+    page_checksums: np.ndarray
 
     @classmethod
-    def of(cls, doc_ids: np.ndarray, lengths: np.ndarray, id_bytes: int) -> Self:
+    def of(cls, doc_ids: np.ndarray, lengths: np.ndarray, id_bytes: int, page_checksums: list[int]) -> Self:
         """Index documents that are in ascending order."""
         gaps = (doc_ids - doc_ids[0]).view(np.uint64)
-        return cls(id_bytes, int(doc_ids[0]), EliasFano.encode(offsets_of(lengths)), EliasFano.encode(gaps))
+        sequences = EliasFano.encode(offsets_of(lengths)), EliasFano.encode(gaps)
+        return cls(id_bytes, int(doc_ids[0]), *sequences, np.array(page_checksums, "<u4"))
 
     def to_bytes(self) -> bytes:
         """The content of the index file."""
-        body = self.boundaries.to_bytes() + self.id_gaps.to_bytes()
+        body = self.boundaries.to_bytes() + self.id_gaps.to_bytes() + self.page_checksums.tobytes()
         return _INDEX_HEADER.pack(_MAGIC, self.id_bytes, self.first_doc_id, zlib.crc32(body)) + body
 
     @classmethod
@@ -89,8 +93,9 @@ class ShardIndex:
         stream = io.BytesIO(content.ljust(_INDEX_HEADER.size))
         magic, id_bytes, first_doc_id, checksum = _INDEX_HEADER.unpack(stream.read(_INDEX_HEADER.size))
         if magic != _MAGIC or checksum != zlib.crc32(content[_INDEX_HEADER.size :]):
-            raise DamagedShardError("The index of a shard is damaged")
-        return cls(id_bytes, first_doc_id, EliasFano.read(stream), EliasFano.read(stream))
+            raise DamagedShardError("The index of a shard is damaged, or of another version of the format")
+        sequences = EliasFano.read(stream), EliasFano.read(stream)
+        return cls(id_bytes, first_doc_id, *sequences, np.frombuffer(stream.read(), "<u4"))
 
     def ranks_between(self, least_id: int, greatest_id: int) -> range:
         """The numbers, within the shard, of the documents in an inclusive range of ids."""
@@ -108,19 +113,38 @@ def _encode(definition: Broadcast, end_id: int, shard_tokens: int, batches: Batc
             yield docs["doc_id"].to_numpy(), *encoder_for(definition.value).encode(docs["text"], end_id)
 
 
+def _extend_checksums(checksums: list[int], n_bytes_before: int, content: np.ndarray) -> None:
+    """Account for bytes that are appended to a file, whose last page may be partly filled."""
+    room = -n_bytes_before % _PAGE_BYTES
+    if room:
+        checksums[-1] = zlib.crc32(content[:room], checksums[-1])
+    checksums += (zlib.crc32(content[start : start + _PAGE_BYTES]) for start in range(room, len(content), _PAGE_BYTES))
+
+
+def _read_checked(stream: pa.NativeFile, name: str, checksums: np.ndarray, start: int, end: int) -> memoryview:
+    """The bytes from ``start`` to ``end``, once the pages that they lie in have proved intact."""
+    pages = range(start // _PAGE_BYTES, -(-end // _PAGE_BYTES))
+    content = memoryview(stream.read_at(len(pages) * _PAGE_BYTES, pages.start * _PAGE_BYTES))
+    for place, page in enumerate(pages):
+        if zlib.crc32(content[place * _PAGE_BYTES :][:_PAGE_BYTES]) != checksums[page]:
+            raise DamagedShardError(f"{name} is damaged in the page that begins at byte {page * _PAGE_BYTES}")
+    return content[start % _PAGE_BYTES :][: end - start]
+
+
 def _write_shard(stem: str, shard_tokens: int, slices: Iterator[Encoded]) -> dict[str, int]:
     """Take slices until the shard is full. The ids are streamed; only two numbers per document are held."""
     file_system, path = file_system_of(stem)
-    doc_ids, lengths, n_docs, n_tokens = [], [], 0, 0
+    doc_ids, lengths, checksums, n_docs, n_tokens = [], [], [], 0, 0
     with file_system.open_output_stream(f"{path}.ids") as stream:
         for own_ids, tokens, own_lengths in slices:
             stream.write(tokens)
+            _extend_checksums(checksums, n_tokens * tokens.itemsize, tokens.view(np.uint8))
             doc_ids.append(own_ids.copy())
             lengths.append(own_lengths)
             n_docs, n_tokens = n_docs + len(own_ids), n_tokens + len(tokens)
             if n_tokens >= shard_tokens or n_docs >= _SHARD_DOCUMENTS:
                 break
-    index = ShardIndex.of(np.concatenate(doc_ids), np.concatenate(lengths), tokens.itemsize)
+    index = ShardIndex.of(np.concatenate(doc_ids), np.concatenate(lengths), tokens.itemsize, checksums)
     with file_system.open_output_stream(f"{path}.index") as stream:
         index_bytes = stream.write(index.to_bytes())
     ends = {"first_doc_id": index.first_doc_id, "last_doc_id": int(doc_ids[-1][-1])}
@@ -148,7 +172,8 @@ def _read_shard(stem: str, start: int, id_range: tuple[int, int], packed: bool)
             boundaries = index.boundaries.take(ranks).astype(np.int64)
             for low, high in slice_bounds(np.diff(boundaries) * 4):
                 offsets = boundaries[low : high + 1] - boundaries[low]
-                content = stream.read_at(offsets[-1] * id_bytes, boundaries[low] * id_bytes)
+                extent = (boundaries[[low, high]] * id_bytes).tolist()
+                content = _read_checked(stream, f"{stem}.ids", index.page_checksums, *extent)
                 ids = np.frombuffer(content, f"<u{id_bytes}").astype("<i4")
                 if packed:
                     token_ids = binary_column(ids.view(np.uint8), offsets * 4).cast(pa.binary())
@@ -211,11 +236,11 @@ class TokenStore:
         return cls(spark, folder)
 
     def documents(self, least_id: int = _LEAST_ID, greatest_id: int = _GREATEST_ID, packed: bool = False) -> DataFrame:
-        """Read the documents in an inclusive range of ids, by default all. Only their own bytes are fetched.
+        """Read the documents in an inclusive range of ids, by default all. Only their own pages are fetched.
 
         Returns ``doc_id``, ``start`` (the ids of all the store's documents before it), ``n_tokens`` and
         ``token_ids``: a list or, if ``packed``, little-endian 32-bit integers. A shard whose index is damaged or
-        whose ids are cut off raises :class:`DamagedShardError`.
+        whose ids are cut off, or changed in a page that is read, raises :class:`DamagedShardError`.
         """
         shards = self.manifest.where((F.col("last_doc_id") >= least_id) & (F.col("first_doc_id") <= greatest_id))
         n_tasks = min(max(shards.count(), 1), _MOST_TASKS)

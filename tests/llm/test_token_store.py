@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from nightledger.llm import jobs
 from nightledger.llm.elias_fano import EliasFano
 from nightledger.llm.token_ids import TokenEncoder
-from nightledger.llm.token_store import DEFAULT_TOKENIZER, TokenStore
+from nightledger.llm.token_store import _PAGE_BYTES, DEFAULT_TOKENIZER, TokenStore, _extend_checksums
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import input_rows, rows_of
 
@@ -160,6 +160,29 @@ def test_files_of_a_lost_attempt_are_ignored_and_damage_is_reported(spark, tmp_p
         file.write_bytes(content)
 
 
+def test_one_changed_bit_fails_the_documents_of_its_page_and_no_others(spark, tmp_path):
+    draw = random.Random(5)
+    corpus = {doc_id: " ".join(draw.choices("abcdefgh", k=25_000)) for doc_id in range(48)}
+    store = TokenStore.write(documents(spark, corpus.items()), tmp_path / "store", 1)
+    shard = max(store.manifest.collect(), key=lambda row: row.n_docs)
+    # The damage is made up for the test.
+    ids = np.memmap(tmp_path / "store" / f"{shard.name}.ids", "<u2")
+    ids[0] ^= 1
+    ids.flush()
+    with pytest.raises(Exception, match=f"{shard.name}.ids is damaged in the page that begins at byte 0"):
+        store.documents(shard.first_doc_id, shard.first_doc_id).collect()
+    beyond = shard.first_doc_id + 2
+    assert rows_of(store.documents(beyond, beyond), "token_ids") == [(library_ids(corpus[beyond]),)]
+
+
+@given(st.lists(st.sampled_from([1, 7, _PAGE_BYTES - 8, _PAGE_BYTES, 2 * _PAGE_BYTES + 1]), max_size=6))
+def test_the_checksums_of_pages_do_not_depend_on_how_the_bytes_arrive(sizes):
+    content, checksums = np.random.default_rng(2).integers(0, 256, sum(sizes), np.uint8), []
+    for start, size in zip(accumulate(sizes, initial=0), sizes):
+        _extend_checksums(checksums, start, content[start : start + size])
+    assert checksums == [zlib.crc32(content[start:][:_PAGE_BYTES]) for start in range(0, len(content), _PAGE_BYTES)]
+
+
 def test_the_job_lists_checksums_of_what_it_stored(spark, sample):
     corpus = {row["doc_id"]: row["text"] for row in input_rows(sample, "documents")}
     expected = [(*row[:3], zlib.crc32(np.array(row[3], "<u4"))) for row in expected_rows(corpus)]
