@@ -96,6 +96,11 @@ class _Corpus:
         """A term's inverse document frequency, in thousandths."""
         return math.floor(1000 * math.log((2 * self.n_docs + 2) / (2 * n_holders + 1)))
 
+    def relative_lengths(self, n_terms: np.ndarray, scale: int) -> np.ndarray:
+        """``scale`` times each length over the mean length, rounded down. The product on the way may pass 64 bits."""
+        lengths, places = np.unique(n_terms, return_inverse=True)
+        return (lengths.astype(object) * scale * self.n_docs // self.n_terms).astype(np.int64)[places]
+
 
 @dataclass(frozen=True)
 class LexicalSearch:
@@ -175,7 +180,7 @@ class LexicalSearch:
         rankings = Rankings(items.value, self.k, floors)
         for docs in _tree_loads(batches):
             lengths, counts = docs["terms"].value_lengths().to_numpy(), docs["counts"].flatten().to_numpy()
-            relative = self.b_percent * docs["n_terms"].to_numpy() * corpus.n_docs // corpus.n_terms
+            relative = corpus.relative_lengths(docs["n_terms"].to_numpy(), self.b_percent)
             damping = np.repeat(self.k1_tenths * (100 - self.b_percent + relative), lengths)
             impacts = np.int64(10**9) * counts // (np.int64(1000) * counts + damping)
             tree = MaximaTree.of(lengths, docs["terms"].flatten().to_numpy(), impacts)

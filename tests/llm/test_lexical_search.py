@@ -10,7 +10,7 @@ import pytest
 
 from nightledger.llm import dual_tree
 from nightledger.llm.dual_tree import MaximaTree, Rankings
-from nightledger.llm.lexical_search import LexicalSearch
+from nightledger.llm.lexical_search import LexicalSearch, _Corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support import rows_of
 
@@ -110,3 +110,8 @@ def test_repeated_ids_count_once_and_rows_without_id_not_at_all(spark):
 )
 def test_nothing_to_find_gives_no_rows(spark, items, docs):
     assert LexicalSearch().rank(items_table(spark, items), documents(spark, docs)).count() == 0
+
+
+def test_a_very_long_document_in_a_very_large_corpus_keeps_its_relative_length():
+    corpus = _Corpus(n_docs=50 * 10**9, n_terms=20 * 10**12)
+    assert corpus.relative_lengths(np.array([400, 8_000_000, 7, 400]), 50).tolist() == [50, 1_000_000, 0, 50]
