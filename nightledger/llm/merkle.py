@@ -185,6 +185,28 @@ class Manifest:
         found = copy.select("doc_id", leaf_digest(self.fields).alias("digest")).distinct()
         return found.join(self.leaves.select("digest").distinct(), "digest", "left_anti").select(found.columns)
 
+    def changes_since(self, earlier: Self) -> DataFrame:
+        """What differs from an earlier manifest: ``source``, ``doc_id``, and ``change``. No text is needed.
+
+        The change is ``added``, ``removed`` or ``changed``; a row that moved to another source is removed there and
+        added here. Rows that share an id, also a null one, count together: they have changed if some came and others
+        went. The leaves of a source whose subroot is the same in both manifests are not compared.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError(f"The manifests digest different fields: {self.fields} and {earlier.fields}")
+
+        def surplus(new: DataFrame, old: DataFrame) -> DataFrame:
+            signed = new.withColumn("n", F.lit(1)).union(old.withColumn("n", F.lit(-1)))
+            return signed.groupBy(new.columns).agg(F.sum("n").alias("n")).where("n != 0")
+
+        subroots = (own.nodes.where("subroot IS NOT NULL").select("node.tree", "subroot") for own in (self, earlier))
+        touched = surplus(*subroots).select("tree").distinct()
+        leaves = (own.leaves.select("parent.tree", "doc_id", "digest") for own in (self, earlier))
+        differing = surplus(*(join_lookup(own, touched, ["tree"], "left_semi", ["digest"]) for own in leaves))
+        change = F.when(F.min("n") > 0, "added").when(F.max("n") < 0, "removed").otherwise("changed")
+        source = F.substr(F.nullif("tree", F.lit("")), F.lit(2)).alias("source")
+        return differing.groupBy(source, "doc_id").agg(change.alias("change"))
+
     def _paths(self) -> DataFrame:
         """Each inner node's ``segments`` up to the root, and the ``subroot`` on its way."""
         run = Window.partitionBy("parent", F.col("node") == F.col("parent")).orderBy("place")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from dataclasses import replace
 from itertools import batched, groupby
 
 import pytest
@@ -99,6 +100,25 @@ def test_an_audit_names_the_changed_missing_and_added_rows(spark, tmp_path, monk
     assert rows_of(manifest.foreign_rows(copy), "doc_id") == [(100,), (101,), (900,)]
 
 
+def test_two_manifests_tell_what_changed_between_them(spark, tmp_path):
+    same = [(1, "a", "en", "still", 1), (2, "b", "en", "web", 1), (3, "twice", "en", "web", 5)]
+    before = [*same, same[2], (4, "old", "en", "web", 3), (5, "moves", "en", "", 5), (None, "gone", "en", "lone", 4)]
+    after = [*same, (4, "new", "en", "web", 3), (5, "moves", "en", None, 5), (0, None, None, "web", None)]
+    earlier, later = (Manifest.build(documents(spark, rows), tmp_path) for rows in (before, after))
+
+    assert rows_of(later.changes_since(earlier)) == [
+        (None, 5, "added"),
+        ("", 5, "removed"),
+        ("lone", None, "removed"),
+        ("web", 0, "added"),
+        ("web", 3, "removed"),
+        ("web", 4, "changed"),
+    ]
+    assert later.changes_since(later).count() == 0
+    with pytest.raises(ValueError, match="different fields"):
+        later.changes_since(replace(earlier, fields=["text"]))
+
+
 def test_no_rows_give_a_manifest_without_root(spark, tmp_path):
     manifest = Manifest.build(documents(spark, []), tmp_path)
     assert manifest.root is None
