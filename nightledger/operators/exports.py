@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.parsing import normalize_name, parse_date, parse_decimal, parse_integer
 from nightledger.scaling import materialize, spread
 from nightledger.settings import LATIN_1_YEARS
-from nightledger.sources.csv_pieces import RECORD_PATTERN, as_pieces
+from nightledger.sources.csv_pieces import PIECE_BYTES, RECORD_PATTERN, as_pieces, join_ranges, slice_large_cells
 
 # The only columns that leave an export. Guest identity and payments are never selected.
 STAY_COLUMNS = (
@@ -34,7 +34,7 @@ _PARSERS = {
     "rental_rate": parse_decimal,
 }
 
-LARGE_FILE_BYTES = 8 * 2**20
+LARGE_FILE_BYTES = PIECE_BYTES
 
 # A field runs to the first comma outside quotes.
 _FIELD = r'((?:[^",]+|"[^"]*")*+),'
@@ -125,8 +125,7 @@ def _with_stay(records: DataFrame, record: Column) -> DataFrame:
 def scan_exports(files: DataFrame, *file_columns: str) -> DataFrame:
     """One pass over the content: a row per stay, and a row per file that has ``record_no`` 0 and its ``verdict``.
 
-    Of a file in pieces, only the last drops a record and gives the verdict. The stays of a large cell are only cut
-    out, as ``record`` and ``positions``, and left for other tasks to read.
+    Of a file in pieces, only the last drops a record and gives the verdict.
     """
     headed = read_headers(as_pieces(files))
     n_records = F.size("records")
@@ -141,33 +140,33 @@ def scan_exports(files: DataFrame, *file_columns: str) -> DataFrame:
         "records_before",
         F.when(F.col("is_last"), verdict).alias("verdict"),
         F.array(*(F.array_position("names", name).cast("int") - 1 for name in STAY_COLUMNS)).alias("positions"),
-        (F.length("content") > LARGE_FILE_BYTES).alias("is_large"),
         F.when(F.col("accepted"), F.slice("records", 1, n_records - F.col("is_last").cast("int"))).alias("records"),
     )
     records = records.select("*", F.posexplode_outer("records").alias("record_no", "record")).drop("records")
-    is_stay, is_large = F.col("record_no") > 0, F.col("is_large")
+    is_stay = F.col("record_no") > 0
     records = records.fillna({"record_no": 0}).where(is_stay | F.isnotnull("verdict"))
-    return _with_stay(records, F.when(is_stay & ~is_large, F.col("record"))).select(
+    return _with_stay(records, F.when(is_stay, F.col("record"))).select(
         *file_columns,
         "file_id",
         F.when(is_stay, F.col("records_before") + F.col("record_no")).otherwise(0).alias("record_no"),
         *STAY_COLUMNS,
         F.when(~is_stay, F.col("verdict")).alias("verdict"),
-        *(F.when(is_stay & is_large, F.col(name)).alias(name) for name in ("record", "positions")),
     )
 
 
 def read_exports(files: DataFrame, *file_columns: str) -> Exports:
     """Read every file once, into a checkpoint. ``file_columns`` are copied from the file to its stays.
 
-    The records of a large cell are dealt out over the cluster before their fields are read.
+    A large cell passes the first scan as ranges of bytes. Other tasks find its records, decode and read them.
     """
-    scanned = materialize(scan_exports(files, *file_columns))
-    columns = [*file_columns, "file_id", "record_no", *STAY_COLUMNS]
-    dealt_out = scanned.where("record IS NOT NULL").drop(*STAY_COLUMNS).repartition("file_id", "record_no")
-    stays = scanned.where("record_no > 0 AND record IS NULL").select(columns)
-    stays = stays.union(_with_stay(dealt_out, F.col("record")).select(columns))
-    return Exports(stays, scanned.where("record_no = 0").select("verdict.*"))
+    scanned = materialize(scan_exports(slice_large_cells(files, LARGE_FILE_BYTES), *file_columns))
+    ranges = scanned.where("verdict.range IS NOT NULL").select("verdict.*")
+    scanned = scanned.where("verdict.range IS NULL").withColumn("verdict", F.col("verdict").dropFields("range"))
+    if n_ranges := ranges.count():
+        ranges = ranges.select(*files.drop("content", "records_before", "is_last").columns, "range")
+        pieces = join_ranges(ranges, "file_id", LARGE_FILE_BYTES, n_ranges)
+        scanned = scanned.unionByName(materialize(scan_exports(pieces, *file_columns)))
+    return Exports(scanned.where("record_no > 0").drop("verdict"), scanned.where("record_no = 0").select("verdict.*"))
 
 
 def header_drift(files: DataFrame, base_year: int) -> DataFrame:

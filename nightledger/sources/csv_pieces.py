@@ -7,21 +7,24 @@ of quotes before it is odd. So a large file is read twice, in ranges of bytes.
 2. A running sum over a file's ranges gives each its true state, and with that the number of records before it.
 3. Each range is read again, from its first record to the first of a later range, behind a copy of the header.
 
-Tasks open large files through Arrow, so those must lie on a mounted file system, HDFS or an object store.
+Tasks open large files through Arrow, so those must lie on a mounted file system, HDFS or an object store. A large
+file that is a cell of a table cannot be opened in the middle. The task that fetches it only slices its bytes into
+ranges, and the same three steps then work on those rows.
 """
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.scaling import broadcast_if_small, materialize
+from nightledger.scaling import broadcast_if_small, materialize, never_broadcast
 from nightledger.shipping import ship_library
 
 PIECE_BYTES = 4 << 20
@@ -47,11 +50,15 @@ def _open(path: str) -> pa.NativeFile:
     return file_system.open_input_file(name)
 
 
-def _survey(path: str, start: int, n_bytes: int) -> dict:
-    """For a start outside quotes and for one inside: the records that begin in a range, and where the first two do."""
+def _survey_file(path: str, start: int, n_bytes: int) -> dict:
     with _open(path) as file:
-        before, content = file.read_at(1, start - 1) if start else b"\n", file.read_at(n_bytes, start)
-        n_marked = len(codecs.BOM_UTF8) * (file.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8)
+        opening, before = file.read_at(len(codecs.BOM_UTF8), 0), file.read_at(1, max(start - 1, 0))
+        return _survey(path, start, opening, before, file.read_at(n_bytes, start))
+
+
+def _survey(_path: str, start: int, opening: bytes, before: bytes, content: bytes) -> dict:
+    """For a start outside quotes and for one inside: the records that begin in a range, and where the first two do."""
+    n_marked = len(opening) * (opening == codecs.BOM_UTF8)
     data = np.frombuffer(before + content, np.uint8)
     is_break = (data == ord("\n")) | (data == ord("\r"))
     is_break[: max(n_marked + 1 - start, 0)] = True
@@ -60,12 +67,12 @@ def _survey(path: str, start: int, n_bytes: int) -> dict:
     return {"parity": len(quotes) % 2, "n_records": list(map(len, records)), "firsts": [own[:2] for own in records]}
 
 
-def _survey_ranges(ranges: Batches) -> Batches:
+def _survey_ranges(survey: Callable[..., dict], ranges: Batches) -> Batches:
     for batch in filter(len, ranges):
         yield pa.RecordBatch.from_pylist(
             [
-                {"path": path, "length": length, "start": start, **_survey(path, start, n_bytes)}
-                for path, length, start, n_bytes in zip(*batch.to_pydict().values())
+                {"path": path, "length": length, "start": start, **survey(path, start, *rest)}
+                for path, length, start, *rest in zip(*batch.to_pydict().values())
             ]
         )
 
@@ -91,14 +98,16 @@ def _piece_bounds(surveys: DataFrame) -> DataFrame:
     ranges = ranges.withColumn("n_before", F.sum("n_records").over(in_order) - F.col("n_records"))
     following = F.lead(F.get("firsts", 0)).over(in_order)
     second_record = F.max(F.when(F.col("n_before") < 2, F.get("firsts", (1 - F.col("n_before")).cast("int"))))
-    return ranges.where("n_records > 0 OR start = 0").select(
+    pieces = ranges.where("n_records > 0 OR start = 0").select(
         "path",
+        "n_records",
         F.greatest(F.col("n_before") - 1, F.lit(0)).alias("records_before"),
         following.isNull().alias("is_last"),
         F.when(F.col("n_before") > 0, F.get("firsts", 0)).otherwise(0).alias("first_byte"),
         F.coalesce(following, "length").alias("end"),
         F.coalesce(second_record.over(file), "length").alias("header_end"),
     )
+    return pieces.where("n_records > 0 OR is_last").drop("n_records")
 
 
 def in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -117,6 +126,55 @@ def in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(piece_bytes))).alias("start")
     ranges = large.select("path", "length", starts, F.lit(piece_bytes).alias("n_bytes"))
     n_tasks = min(n_ranges, _MOST_TASKS)
-    surveys = materialize(ranges.repartition(n_tasks).mapInArrow(_survey_ranges, _SURVEYS))
+    surveys = materialize(ranges.repartition(n_tasks).mapInArrow(partial(_survey_ranges, _survey_file), _SURVEYS))
     pieces = _piece_bounds(surveys).repartition(n_tasks).mapInArrow(_read_pieces, _PIECES)
     return whole.unionByName(pieces.join(broadcast_if_small(large, n_files), "path"))
+
+
+def slice_large_cells(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Replace each large ``content`` by null, in one row for each ``range`` of its bytes; see :func:`join_ranges`.
+
+    Other rows have a null ``range``. A file with an odd number of quotes has no safe place for a cut and stays whole.
+    """
+    content, length = F.col("content"), F.length("content")
+    n_quotes = length - F.octet_length(F.replace(content.cast("string"), F.lit('"')))
+    is_whole = F.col("is_last") & (F.col("records_before") == 0)
+
+    def range_at(start: Column) -> Column:
+        return F.struct(
+            length.cast("long").alias("length"),
+            start.cast("long").alias("start"),
+            content.substr(1, len(codecs.BOM_UTF8)).alias("opening"),
+            content.substr(start, F.lit(1)).alias("before"),
+            content.substr(start + 1, F.lit(piece_bytes)).alias("bytes"),
+        )
+
+    is_sliced = F.when(is_whole & (length > piece_bytes), n_quotes % 2 == 0).otherwise(False)
+    ranges = F.transform(F.sequence(F.lit(0), length - 1, F.lit(piece_bytes)), range_at)
+    sliced = as_pieces(files).withColumn("range", F.when(is_sliced, ranges))
+    sliced = sliced.withColumn("content", F.when(F.isnull("range"), content))
+    return sliced.withColumn("range", F.explode_outer("range"))
+
+
+def join_ranges(ranges: DataFrame, key: str, piece_bytes: int, n_ranges: int) -> DataFrame:
+    """Put the stored rows of :func:`slice_large_cells` together to pieces like those of :func:`in_pieces`.
+
+    ``key`` tells the files apart. The columns beside ``range`` describe the file, and are copied to its pieces.
+    """
+    ship_library(ranges.sparkSession)
+    n_tasks, own_columns = min(n_ranges, _MOST_TASKS), ranges.drop("range").columns
+    ranges = ranges.select(F.struct(*own_columns).alias("file"), F.col(key).cast("string").alias("path"), "range.*")
+    ranges = ranges.repartition(n_tasks, "path", "start")
+    bounds = _piece_bounds(ranges.drop("file").mapInArrow(partial(_survey_ranges, _survey), _SURVEYS))
+    header_and_body = "stack(2, 0L, least(header_end, first_byte), first_byte, end) AS (low, high)"
+    wanted = bounds.selectExpr("*", header_and_body).where("low < high")
+    low, high, start = F.col("low"), F.col("high"), F.col("start")
+    wanted = wanted.withColumn("start", F.explode(F.sequence(low - low % piece_bytes, high - 1, F.lit(piece_bytes))))
+    first = F.greatest(low, start)
+    stretch = F.col("bytes").substr((first - start + 1).cast("int"), (high - first).cast("int"))
+    piece = ["path", "first_byte", "file", "records_before", "is_last"]
+    stretches = wanted.join(never_broadcast(ranges), ["path", "start"])
+    stretches = stretches.select(*piece, F.struct(first, stretch.alias("bytes")).alias("stretch"))
+    content = F.aggregate(F.sort_array(F.collect_list("stretch"))["bytes"], F.lit(b""), lambda a, b: F.concat(a, b))
+    pieces = stretches.repartition(n_tasks, "path", "first_byte").groupBy(*piece).agg(content.alias("content"))
+    return pieces.select("file.*", "content", "records_before", "is_last")

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.sources.csv_pieces import in_pieces
+from nightledger.sources.csv_pieces import in_pieces, join_ranges, slice_large_cells
 from nightledger.sources.yearly_csv import read_records, read_yearly_csv
 from tests.support import rows_of
 
@@ -57,6 +57,26 @@ def test_one_file_is_read_by_many_tasks_and_loses_only_its_totals(spark, tmp_pat
     assert pieces.agg(F.max(F.length("content"))).first()[0] < 2500
 
 
+@pytest.mark.parametrize("piece_bytes", [2, 61])
+def test_the_pieces_of_a_cell_are_csv_files_that_hold_each_record_once(spark, piece_bytes):
+    header, *records = made_up_records(5, 30)
+    text = csv_text([header, *records], "\r\n")
+    cells = [(encoding, text.encode(encoding)) for encoding in ("latin-1", "utf-8-sig")]
+    uncut = [("null", None), ("short", b"a"), ("unclosed", b'a\n"' + b"x\n" * 99)]
+    sliced = slice_large_cells(spark.createDataFrame(cells + uncut, "name string, content binary"), piece_bytes)
+    assert rows_of(sliced.where("range IS NULL"), "name", "content") == uncut
+
+    pieces = join_ranges(sliced.where("range IS NOT NULL").select("name", "range"), "name", piece_bytes, 4).collect()
+
+    found = []
+    for piece in pieces:
+        first, *own = csv.reader(io.StringIO(piece.content.decode(piece.name), newline=""))
+        assert (first, piece.is_last) == (header, own[-1:] == records[-1:])
+        found += [(piece.name, *numbered) for numbered in enumerate(own, piece.records_before)]
+    assert sorted(found) == [(name, *numbered) for name, _ in cells for numbered in enumerate(records)]
+    assert len(pieces) > 10
+
+
 def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
     (tmp_path / "broken.csv").write_text('a,b\n1,"open\n' + "2,x\n" * 50)
     with pytest.raises(Exception, match="never closed in .*broken.csv"):

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightledger.operators.exports import STAY_COLUMNS, header_drift, read_exports
 from nightledger.plans.ingest import exports
@@ -68,9 +69,22 @@ def test_stays_are_loaded_and_rejections_explained(spark, inputs, files, tmp_pat
 
 def test_large_files_give_the_same_stays_when_their_records_are_dealt_out(spark, inputs, files, monkeypatch):
     monkeypatch.setattr("nightledger.operators.exports.LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr("nightledger.sources.csv_pieces._MOST_TASKS", 8)
     assert_same_rows(read_exports(read_export_files(spark, inputs)).stays, brute_force.export_stays(files))
 
 
+def test_a_large_cell_is_read_by_many_tasks_and_keeps_its_numbers_and_verdict(spark, tmp_path, monkeypatch):
+    long = ODD_FILES[0] | {"file_id": -1, "export_year": 2016, "content": export_text(*AWKWARD[3:] * 300).encode()}
+    files = read_export_files(spark, write_inputs(tmp_path, export_files=[*ODD_FILES, long]))
+    whole = read_exports(files)
+    monkeypatch.setattr("nightledger.operators.exports.LARGE_FILE_BYTES", 97)
+    monkeypatch.setattr("nightledger.sources.csv_pieces._MOST_TASKS", 6)
+    loaded = read_exports(files)
+    assert_same_rows(loaded.stays, brute_force.export_stays([*ODD_FILES, long]))
+    assert_same_rows(loaded.audit(), whole.audit())
+    assert loaded.stays.where("file_id = -1").select(F.spark_partition_id()).distinct().count() == 6
+
+
 def test_files_read_in_pieces_give_the_same_stays_numbers_and_verdicts(spark, tmp_path):
     for file in ODD_FILES:
         (tmp_path / f"{file['export_year']} {file['file_id']}.csv").write_bytes(file["content"])
