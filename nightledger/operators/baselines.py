@@ -69,19 +69,34 @@ def home_summaries(history: DataFrame, base_year: int | None = None) -> DataFram
     """
     counted = F.when(F.lit(base_year is None) | (F.year("day") == base_year), F.col("occupied"))
     totals = F.struct(F.count(counted).alias("n_days"), F.sum(counted).alias("n_occupied"))
-    # Grouping sets would do the same, but make Spark forget that a bucketed history is already partitioned by home.
-    slot_or_year = F.stack(F.lit(2), retail_slot("day"), F.lit(None), F.lit(None), F.year("day")).alias("slot", "year")
-    return (
-        history.select("property_code", "day", "occupied", slot_or_year)
-        .groupBy("property_code", "slot", "year")
-        .agg(totals.alias("totals"), F.min("day").alias("first_day"))
-        .groupBy("property_code")
-        .agg(
-            F.min("first_day").alias("first_day"),
-            (F.count("year") - 1).cast("int").alias("num_years"),
-            F.map_from_entries(F.collect_list(F.when(F.isnotnull("slot"), F.struct("slot", "totals")))).alias("slots"),
-        )
+    # A year is one bit in the mask of its era of 64 years. Only a mistyped date gives a home a second era.
+    days = attach_retail_slot(history).withColumn("era", F.shiftright(F.year("day"), 6))
+    cells = days.groupBy("property_code", "era", "slot").agg(
+        totals.alias("totals"), F.min("day").alias("first_day"), F.expr("bit_or(shiftleft(1L, year(day))) AS years")
     )
+    homes = cells.groupBy("property_code").agg(
+        F.min("first_day").alias("first_day"),
+        F.collect_set(F.struct("era", "years")).alias("masks"),
+        F.collect_list(F.struct("slot", "totals")).alias("cells"),
+    )
+    eras = F.array_distinct("masks.era")
+    num_years = F.aggregate(eras, F.lit(-1), lambda n, era: n + F.bit_count(_years_of(F.col("masks"), era)))
+    slots = F.map_from_entries(F.when(F.size(eras) == 1, F.col("cells")).otherwise(_one_per_slot(F.col("cells"))))
+    return homes.select("property_code", "first_day", num_years.alias("num_years"), slots.alias("slots"))
+
+
+def _years_of(masks: Column, era: Column) -> Column:
+    own = F.filter(masks, lambda mask: mask["era"] == era)
+    return F.aggregate(own, F.lit(0).cast("long"), lambda years, mask: years.bitwiseOR(mask["years"]))
+
+
+def _one_per_slot(cells: Column) -> Column:
+    def added_up(slot: Column) -> Column:
+        own, zero = F.filter(cells, lambda cell: cell["slot"] == slot)["totals"], F.lit(0).cast("long")
+        sums = (F.aggregate(own[name], zero, lambda a, b: a + b).alias(name) for name in ("n_days", "n_occupied"))
+        return F.struct(slot.alias("slot"), F.struct(*sums).alias("totals"))
+
+    return F.transform(F.array_distinct(cells["slot"]), added_up)
 
 
 def own_slot_mean() -> Column:
