@@ -123,6 +123,12 @@ def occupancy_report(
     return reports.property_report(history, scores, choice, season).drop("property_code")
 
 
+def high_summer_report(spark: SparkSession, data_dir: str, *, base_year: int = 2016) -> DataFrame:
+    """Set the portfolio's forecast for July and August beside its unscaled occupancy in an earlier summer."""
+    summer = PeakSeason(months=(7, 8), base_year=base_year, divisor=1.0)
+    return occupancy_report(spark, data_dir, period="peak", peak=summer)
+
+
 def property_options(spark: SparkSession, data_dir: str, *, as_of: date = FORECAST_START) -> DataFrame:
     """List the dashboard's menu: the portfolio, then the homes with more than two years of history."""
     return reports.menu_options(reports.eligible_properties(read_input(spark, data_dir, "property_days"), as_of))
