@@ -1,6 +1,7 @@
 """Turning a batch of texts into one array of ids with a tokenizer of the ``tokenizers`` library."""
 
 import json
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import batched, chain
@@ -20,6 +21,11 @@ _BYTES_PER_CACHED_WORD = 24
 _ENCODED_AT_ONCE = 256
 _PROBES = ["It's 12 words, isn't it?", " Lead  and\ttrail \r\n", "a\x0bb\x0cc\n\nΟΔΟΣ e ́ . . 畳 ?!", " ", "x"]
 
+# A plain word: letters, and at most one closing mark, which is expected to be a piece of its own.
+_PLAIN_WORD = "^[A-Za-z]+[.,;:!?]?$"
+_PLAIN_PROBES = ["a", "camelCase", "XQZJK", "long" * 40, *(f"word{mark}" for mark in ".,;:!?")]
+_WORDS_PER_LINE = 64
+
 
 class _WordCache:
     """The ids of recent words, in a fixed amount of memory, looked up a batch at a time.
@@ -63,11 +69,16 @@ class _WordCache:
         self._n_values += 2 * len(slots)
 
 
+def _expected_pieces(plain_words: pa.Array) -> np.ndarray:
+    return 2 - pc.ascii_is_alpha(plain_words).to_numpy(zero_copy_only=False)
+
+
 class TokenEncoder:
     """Gives exactly the ids of the library, without added special tokens, padding or truncation.
 
     A tokenizer that drops white space treats every word by itself. It is then asked once per distinct word, which
-    is many times faster; any other is given whole texts.
+    is many times faster; any other is given whole texts. If its tokens also mark where a word ends, plain words are
+    sent in lines of many and told apart again by those marks, which halves the cost of a new word.
 
     Attributes:
         id_type: the narrowest little-endian type that holds every id.
@@ -80,6 +91,7 @@ class TokenEncoder:
         self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
         self._cache = _WordCache(cached_words)
         added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        self._ends_piece = self._find_piece_ends(added)
         probes = pa.array(_PROBES + added)
         self.is_wordwise = self._by_word(probes).equals(self._by_text(probes))
 
@@ -100,10 +112,39 @@ class TokenEncoder:
         ids = np.fromiter(chain.from_iterable(lists), self.id_type)
         return binary_column(ids.view(np.uint8), offsets_of(list(map(len, lists))) * self.id_type.itemsize)
 
+    def _find_piece_ends(self, added: list[str]) -> np.ndarray | None:
+        """For each id, whether it closes a piece of a word; None if plain words cannot be told apart by that."""
+        suffix, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        if not suffix or any(re.fullmatch("[A-Za-z.,;:!? ]+", token) for token in added):
+            return None
+        ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_piece[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        found = [ends_piece[self._tokenizer.encode(word, add_special_tokens=False).ids].sum() for word in _PLAIN_PROBES]
+        return ends_piece if np.array_equal(found, _expected_pieces(pa.array(_PLAIN_PROBES))) else None
+
+    def _in_lines(self, plain_words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes. Unless every line has the expected pieces, the words are sent one by one."""
+        lines = map(" ".join, batched(plain_words.to_numpy(zero_copy_only=False), _WORDS_PER_LINE))
+        data, line_offsets = flat_bytes(self._by_text(pa.array(lines, pa.string())))
+        piece_offsets = np.append(0, np.flatnonzero(self._ends_piece[data.view(self.id_type)]) + 1)
+        pieces_before = offsets_of(_expected_pieces(plain_words))
+        if len(piece_offsets) == pieces_before[-1] + 1:
+            offsets = piece_offsets[pieces_before] * self.id_type.itemsize
+            if np.array_equal([*offsets[:-1:_WORDS_PER_LINE], offsets[-1]], line_offsets):
+                return binary_column(data, offsets)
+        return self._by_text(plain_words)
+
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        if self._ends_piece is None:
+            return self._by_text(words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._in_lines(words.filter(is_plain)), self._by_text(words.filter(~is_plain))])
+        return ids.take(np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1)
+
     def _by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        data, word_offsets = flat_bytes(self._cache.ids(words.dictionary, self._by_text).take(words.indices))
+        data, word_offsets = flat_bytes(self._cache.ids(words.dictionary, self._new_words).take(words.indices))
         return binary_column(data, word_offsets[offsets_of(split.value_lengths().to_numpy())])
 
 

@@ -75,6 +75,27 @@ def test_a_cache_whose_slots_collide_and_that_overflows_changes_no_id():
         assert encoder.encode(pa.array([text]), 1)[0].tolist() == library_ids(text)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abZ.,!?'sé7", min_size=1, max_size=9), min_size=100, max_size=300))
+def test_plain_words_sent_in_lines_get_the_ids_that_they_get_alone(words):
+    text = " ".join(words)
+    assert WORD_ENCODER._ends_piece is not None
+    assert WORD_ENCODER.encode(pa.array([text]), 1)[0].tolist() == library_ids(text)
+
+
+def test_a_line_with_unexpected_pieces_is_encoded_word_by_word():
+    words = ["plain", "three-piece", "word."]
+    found = WORD_ENCODER._in_lines(pa.array(words)).to_pylist()
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in found] == [library_ids(word)[:-1] for word in words]
+
+
+def test_an_added_token_inside_plain_words_changes_no_id():
+    tokenizer = Tokenizer.from_str(WORD_TOKENIZER.to_str())
+    tokenizer.add_tokens(["qqx"])
+    text = "qqx aqqxb other."
+    assert TokenEncoder(tokenizer.to_str()).encode(pa.array([text]), 1)[0].tolist() == library_ids(text, tokenizer)
+
+
 @pytest.fixture(scope="module")
 def corpus():
     draw = random.Random(3)
