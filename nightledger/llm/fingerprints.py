@@ -66,17 +66,6 @@ class Chunker:
         """The fingerprint of a text column, in Base64."""
         return text_function(spark, self.fingerprint_texts, "string")(text)
 
-    def fingerprints(self, spark: SparkSession, *texts: Column | str) -> Column:
-        """The fingerprints of several text columns, as a list. A text that recurs in nearby rows is chunked once."""
-
-        def of_columns(*columns: pa.Array) -> pa.Array:
-            coded = pa.concat_arrays(columns).fill_null("").dictionary_encode()
-            by_row = coded.indices.to_numpy().reshape(len(columns), -1).T.ravel()
-            offsets = np.arange(0, len(by_row) + 1, len(columns))
-            return pa.ListArray.from_arrays(offsets, self.fingerprint_texts(coded.dictionary).take(by_row))
-
-        return text_function(spark, of_columns, "array<string>")(*texts)
-
     def with_fingerprints(self, docs: DataFrame) -> DataFrame:
         """Add the ``fingerprint`` of ``text``, in place of any column of that name."""
         return docs.withColumn("fingerprint", self.fingerprint(docs.sparkSession, "text"))

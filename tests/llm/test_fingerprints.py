@@ -68,11 +68,3 @@ def test_likeness_is_the_share_of_bytes_in_chunks_that_both_texts_have(seed):
         for text in texts
     )
     assert share(*texts) == pytest.approx(sum(map(len, (own & other).elements())) / len(texts[0].encode()))
-
-
-def test_several_columns_get_the_fingerprints_that_each_gets_alone(spark):
-    chunker, docs = Chunker(), documents(spark, enumerate(ODD_TEXTS)).selectExpr("text", "upper(text) AS other")
-    together = chunker.fingerprints(spark, "text", "other", "text")
-    found = docs.select(together, chunker.fingerprint(spark, "text"), chunker.fingerprint(spark, "other")).collect()
-    assert len(found) == len(ODD_TEXTS)
-    assert all(several == [own, other, own] for several, own, other in found)
