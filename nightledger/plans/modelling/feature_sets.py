@@ -51,9 +51,10 @@ def compare_feature_sets(
     folder = output_folder(spark, out_dir, "compare_feature_sets")
     training_table = training_table or catalog.register_input(spark, data_dir, "property_days")
     days = year_split(catalog.read_table(spark, training_table), test_year)
+    names = dict.fromkeys(name for features in feature_sets.values() for name in features.names)
+    patterns = count_patterns(days, Features((), tuple(names)), "split")
 
     def prepare(features: Features) -> TrainingSet:
-        patterns = count_patterns(days, features, "split")
         return TrainingSet(patterns.where("split = 'train'"), features, patterns.where("split = 'test'"), len(learners))
 
     sets = dict(zip(feature_sets, map_concurrently(spark, prepare, feature_sets.values())))
