@@ -1,16 +1,28 @@
 """Partial dependence: how a model's mean forecast moves when one feature is set to each of its values."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from nightledger.functions.arrays import as_matrix, sigmoid
+from nightledger.models.code_table import CodeTable
 from nightledger.models.encoding import Examples
 from nightledger.models.features import LABEL, WEIGHT
+from nightledger.models.logistic import LogisticModel
 from nightledger.models.occupancy import OccupancyModel
+from nightledger.models.tree_nodes import Trees
+from nightledger.models.trees import TreeEnsemble
 from nightledger.operators.rows import running_totals, union_all
 from nightledger.scaling import join_lookup, materialize
+from nightledger.shipping import ship_library
+
+_CHOICE = ["feature", "position"]
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def _per_feature(examples: Examples, varied: Sequence[str]) -> DataFrame:
@@ -27,6 +39,80 @@ def _own_value(rows: DataFrame, varied: Sequence[str], is_number: bool) -> Colum
     return F.coalesce(*values, F.lit(None).cast(kind))
 
 
+def _weighted_means(scores: DataFrame) -> DataFrame:
+    return scores.groupBy(_CHOICE).agg((F.sum(F.col("prob") * F.col(WEIGHT)) / F.sum(WEIGHT)).alias("mean_prob"))
+
+
+def _means_of_any(model: OccupancyModel, backgrounds: DataFrame, choices: DataFrame) -> DataFrame:
+    """Score each background with each choice of its feature."""
+    inputs = choices.drop(*_CHOICE).columns
+    choices = choices.withColumnsRenamed({name: f"_set_{name}" for name in inputs})
+    variants = join_lookup(backgrounds, choices, ["feature"], "inner", salt_by=inputs)
+    variants = variants.withColumns({name: F.coalesce(f"_set_{name}", name) for name in inputs})
+    return _weighted_means(model.score_looked_up(variants, *_CHOICE, WEIGHT))
+
+
+def _means_of_logistic(model: OccupancyModel, backgrounds: DataFrame, choices: DataFrame) -> DataFrame:
+    """A choice adds the same term to the log-odds of every background, so each side is looked up once."""
+    regression = model.classifier
+    terms = regression.log_odds(choices, model.encoder, *_CHOICE)
+    terms = terms.select(*_CHOICE, (F.col("log_odds") - regression.weights[0]).alias("term"))
+    rows = regression.log_odds(backgrounds, model.encoder, "feature", WEIGHT)
+    variants = join_lookup(rows, terms, ["feature"], "inner", salt_by=["log_odds"])
+    return _weighted_means(variants.withColumn("prob", 1 / (1 + F.exp(-F.col("log_odds") - F.col("term")))))
+
+
+def _distinguished_codes(ensemble: TreeEnsemble, slot: int) -> np.ndarray:
+    """0 and the codes at which a split begins. Any other level goes the way of 0, and a bin that of the one below."""
+    return np.union1d([0], ensemble.nodes["low"][ensemble.nodes["slot"] == slot])
+
+
+def _varied_sums(ensemble: TreeEnsemble, batches: Batches) -> Batches:
+    trees = Trees(ensemble.nodes)
+    for batch in filter(len, batches):
+        slots, codes = batch["slot"].to_numpy(), ensemble.bins.codes(as_matrix(batch["values"]))
+        for slot in np.unique(slots).tolist():
+            table, weights = CodeTable(codes[slots == slot]), batch[WEIGHT].to_numpy()[slots == slot]
+            unset, sums = trees.given(slot, 0), []
+            base = unset.total(table)
+            for code in _distinguished_codes(ensemble, slot).tolist():
+                roots = trees.telling_apart(slot, code)
+                total = base - unset.total(table, roots) + trees.given(slot, code).total(table, roots)
+                probs = sigmoid(ensemble.log_odds + total) if ensemble.is_boosted else total / ensemble.n_trees
+                expected = float((probs.clip(0, 1) * weights).sum())
+                sums.append({"slot": slot, "code": code, "n_days": int(weights.sum()), "n_expected": expected})
+            yield pa.RecordBatch.from_pylist(sums)
+
+
+def _chosen_codes(ensemble: TreeEnsemble, batches: Batches) -> Batches:
+    for batch in filter(len, batches):
+        slots = batch["slot"].to_numpy()
+        codes = ensemble.bins.codes(as_matrix(batch["values"]))[np.arange(len(batch)), slots].astype(np.int64)
+        for slot in np.unique(slots):
+            known, own = _distinguished_codes(ensemble, slot), codes[slots == slot]
+            below = known[known.searchsorted(own, "right") - 1]
+            codes[slots == slot] = below if slot < len(ensemble.bins.cuts) else np.where(below == own, own, 0)
+        yield batch.select([*_CHOICE, "slot"]).append_column("code", pa.array(codes))
+
+
+def _means_of_trees(model: OccupancyModel, backgrounds: DataFrame, choices: DataFrame) -> DataFrame:
+    """Lead a background through all the trees once, and for each choice only through those that split on it."""
+    ship_library(backgrounds.sparkSession)
+    shared = backgrounds.sparkSession.sparkContext.broadcast(model.classifier)
+    slot = (F.array_position(F.lit(list(model.encoder.features.names)), F.col("feature")) - 1).alias("slot")
+    sums = backgrounds.select(slot, WEIGHT, model.encoder.values()).mapInArrow(
+        lambda batches: _varied_sums(shared.value, batches), "slot long, code long, n_days long, n_expected double"
+    )
+    codes = choices.select(*_CHOICE, slot, model.encoder.values()).mapInArrow(
+        lambda batches: _chosen_codes(shared.value, batches), "feature string, position long, slot long, code long"
+    )
+    means = sums.groupBy("slot", "code").agg((F.sum("n_expected") / F.sum("n_days")).alias("mean_prob"))
+    return codes.join(means, ["slot", "code"]).select(*_CHOICE, "mean_prob")
+
+
+_MEANS = {TreeEnsemble: _means_of_trees, LogisticModel: _means_of_logistic}
+
+
 def partial_dependence(examples: Examples, models: Mapping[str, OccupancyModel], varied: Sequence[str]) -> DataFrame:
     """For each ``model``, varied ``feature`` and non-null value of it in the training rows, the ``mean_prob`` of all
     those rows with the feature set to the value, beside the ``n_rows`` that really have it and their ``occupancy``.
@@ -47,18 +133,15 @@ def partial_dependence(examples: Examples, models: Mapping[str, OccupancyModel],
     values = materialize(running_totals(values, ["feature"], ["number_value", "text_value"], {"position": F.lit(1)}))
 
     others = (F.when(~is_varied[name], F.col(column)).alias(column) for name, column in inputs.items())
-    n_tasks = Examples.n_tasks(rows.sparkSession, examples.n_patterns * max(values.count(), 1))
+    n_tasks = Examples.n_tasks(rows.sparkSession, examples.n_patterns * len(varied))
     backgrounds = rows.groupBy("feature", *others).agg(F.sum(WEIGHT).alias(WEIGHT))
-    backgrounds = materialize(backgrounds.repartition(n_tasks))
-    choices = values.select("feature", "position", *(f"_set_{name}" for name in varied))
-    variants = join_lookup(backgrounds, choices, ["feature"], "inner", salt_by=list(inputs.values()))
-    variants = variants.withColumns({inputs[name]: F.coalesce(f"_set_{name}", inputs[name]) for name in varied})
+    backgrounds = materialize(backgrounds.repartition(n_tasks).sortWithinPartitions("feature"))
+    chosen = {name: F.col(f"_set_{name}") if name in varied else F.lit(None).cast("int") for name in inputs}
+    choices = values.select(*_CHOICE, *(chosen[name].alias(column) for name, column in inputs.items()))
 
-    scores = union_all(
-        model.score_looked_up(variants, "feature", "position", WEIGHT).withColumn("model", F.lit(name))
+    means = union_all(
+        _MEANS.get(type(model.classifier), _means_of_any)(model, backgrounds, choices).withColumn("model", F.lit(name))
         for name, model in models.items()
-    )
-    mean_prob = (F.sum(F.col("prob") * F.col(WEIGHT)) / F.sum(WEIGHT)).alias("mean_prob")
-    means = scores.groupBy("model", "feature", "position").agg(mean_prob).join(values, ["feature", "position"])
+    ).join(values, _CHOICE)
     shown = "text_value", "number_value", "n_rows", "occupancy", "mean_prob"
     return means.select("model", "feature", F.col("position").cast("int"), *shown)
