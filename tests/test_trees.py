@@ -19,6 +19,7 @@ from nightledger.models.histograms import in_units
 from nightledger.models.learners import BoostedTrees, RandomForest
 from nightledger.models.occupancy import OccupancyModel, TrainingSet, fit_models
 from nightledger.models.tree_draws import bag_counts, combine, is_drawn, row_hashes, sampled_days
+from nightledger.models.tree_nodes import tree_numbers
 from nightledger.models.validation import Folds, fold_metrics, learning_curve, out_of_bag_curve
 from nightledger.plans.modelling import datasets, training
 from nightledger.sources.schemas import SCHEMAS
@@ -202,6 +203,20 @@ def test_a_fit_that_keeps_losing_its_cached_rows_gives_the_same_model(training_s
     np.testing.assert_array_equal(training_set.fit(BoostedTrees(5, 2)).classifier.nodes, undisturbed.nodes)
 
 
+def test_large_tasks_follow_few_finished_trees_again_and_give_the_same_model(training_set, monkeypatch):
+    learner, n_newer, run = BoostedTrees(12, 2), [], Deepening.run
+    expected = training_set.fit(learner).classifier
+
+    def count_newer(job, blocks, growing, objective):
+        n_newer.append(len(np.unique(tree_numbers(objective.newer))))
+        return run(job, blocks, growing, objective)
+
+    monkeypatch.setattr(boosting, "_MANY_PATTERNS", 1)
+    monkeypatch.setattr(Deepening, "run", count_newer)
+    np.testing.assert_array_equal(training_set.fit(learner).classifier.nodes, expected.nodes)
+    assert max(n_newer) == 4
+
+
 def test_stored_progress_serves_only_the_same_rows_and_settings(days, training_set, jobs, tmp_path):
     others, n_jobs = TrainingSet.of_days(days.where("id > 0"), FEATURES), []
     for rows, seed in [(training_set, 1), (training_set, 1), (training_set, 2), (others, 1)]:
