@@ -237,6 +237,20 @@ def test_early_stopping_waits_its_patience_and_learns_nothing_from_the_holdout(d
     assert min(stopped.losses) == pytest.approx(log_loss(to_frame(unseen.score(held_out))))
 
 
+def test_every_task_has_a_share_of_each_model_that_may_stop_early(days, monkeypatch):
+    fits, run = [], Deepening.run
+
+    def note_fits(job, blocks, *others):
+        fits.extend(blocks.mapPartitions(lambda own: [{block.fit for block in own}]).collect())
+        return run(job, blocks, *others)
+
+    monkeypatch.setattr(encoding, "_MAX_PATTERNS_PER_TASK", 1000)
+    monkeypatch.setattr(Deepening, "run", note_fits)
+    Boosting([with_holdout(days).examples()] * 2, [BoostedTrees(1, 1)] * 2, patience=1).run()
+    assert len(fits) > 2
+    assert all(own == {0, 1} for own in fits)
+
+
 def test_early_stopping_needs_held_out_rows(training_set):
     with pytest.raises(ValueError, match="held-out"):
         Boosting([training_set.examples()], [BoostedTrees(5, 1)], patience=3).run()
