@@ -16,6 +16,7 @@ import codecs
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
+from math import ceil
 from urllib.parse import quote, unquote
 
 import numpy as np
@@ -33,6 +34,7 @@ PIECE_BYTES = 4 << 20
 RECORD_PATTERN = r'(?!\A\x{FEFF})((?:[^"\r\n]+|"[^"]*")++)'
 
 _MOST_TASKS = 1 << 17
+_BYTES_PER_TASK = 16 << 20
 _SURVEYS = "path string, length long, start long, parity long, n_records array<long>, firsts array<array<long>>"
 _PIECES = "path string, records_before long, is_last boolean, content binary"
 
@@ -45,6 +47,12 @@ def as_pieces(files: DataFrame) -> DataFrame:
     return files if "is_last" in files.columns else files.withColumns(whole)
 
 
+def _n_tasks(ranges: DataFrame, n_ranges: int, piece_bytes: int) -> int:
+    """Every task reports to the application, so small ranges share one once all the cores are busy."""
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
+    return min(n_ranges, max(cores, ceil(n_ranges * piece_bytes / _BYTES_PER_TASK)), _MOST_TASKS)
+
+
 def _open(path: str) -> pa.NativeFile:
     file_system, name = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", unquote(path)), safe=":/@"))
     return file_system.open_input_file(name)
@@ -125,7 +133,7 @@ def in_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     ship_library(files.sparkSession)
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(piece_bytes))).alias("start")
     ranges = large.select("path", "length", starts, F.lit(piece_bytes).alias("n_bytes"))
-    n_tasks = min(n_ranges, _MOST_TASKS)
+    n_tasks = _n_tasks(ranges, n_ranges, piece_bytes)
     surveys = materialize(ranges.repartition(n_tasks).mapInArrow(partial(_survey_ranges, _survey_file), _SURVEYS))
     pieces = _piece_bounds(surveys).repartition(n_tasks).mapInArrow(_read_pieces, _PIECES)
     return whole.unionByName(pieces.join(broadcast_if_small(large, n_files), "path"))
@@ -162,7 +170,7 @@ def join_ranges(ranges: DataFrame, key: str, piece_bytes: int, n_ranges: int) ->
     ``key`` tells the files apart. The columns beside ``range`` describe the file, and are copied to its pieces.
     """
     ship_library(ranges.sparkSession)
-    n_tasks, own_columns = min(n_ranges, _MOST_TASKS), ranges.drop("range").columns
+    n_tasks, own_columns = _n_tasks(ranges, n_ranges, piece_bytes), ranges.drop("range").columns
     ranges = ranges.select(F.struct(*own_columns).alias("file"), F.col(key).cast("string").alias("path"), "range.*")
     ranges = ranges.repartition(n_tasks, "path", "start")
     bounds = _piece_bounds(ranges.drop("file").mapInArrow(partial(_survey_ranges, _survey), _SURVEYS))
