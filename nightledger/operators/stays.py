@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import each_day
 from nightledger.operators.ranges import settle_overlaps, won_periods
 from nightledger.operators.rows import first_per_key
-from nightledger.scaling import join_lookup
+from nightledger.scaling import join_lookup, tasks_for
+
+# About the days of history, vacant ones included, that a booking row stands for. It only sizes tasks.
+_DAYS_PER_BOOKING = 8
 
 
 def stay_length() -> Column:
@@ -39,14 +42,19 @@ def expand_stays(stays: DataFrame) -> DataFrame:
     )
 
 
-def winning_periods(ranges: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+def history_tasks(reservations: DataFrame) -> int | None:
+    """Among how many tasks to share the homes whose daily history is built from these bookings."""
+    return tasks_for(reservations, _DAYS_PER_BOOKING)
+
+
+def winning_periods(ranges: DataFrame, newest_by: Sequence[str], n_tasks: int | None = None) -> DataFrame:
     """Cut overlapping bookings back so that each night belongs to the earliest one, in its newest state."""
-    return won_periods(settle_overlaps(ranges, [F.asc_nulls_last("reservation_id"), *map(F.desc, newest_by)]))
+    return won_periods(settle_overlaps(ranges, [F.asc_nulls_last("reservation_id"), *map(F.desc, newest_by)], n_tasks))
 
 
-def booked_periods(reservations: DataFrame) -> DataFrame:
+def booked_periods(reservations: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """The nights that each booking row, cancelled or not, wins, as ranges with their ``daily_rental_rate``."""
-    return winning_periods(prorate_rate(with_stay_range(reservations)), newest_by=["exported_at"])
+    return winning_periods(prorate_rate(with_stay_range(reservations)), ["exported_at"], n_tasks)
 
 
 def current_states(reservations: DataFrame) -> DataFrame:

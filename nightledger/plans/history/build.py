@@ -11,7 +11,7 @@ from nightledger.operators.homes import managed_homes
 from nightledger.operators.horizon import scoring_horizon
 from nightledger.operators.ranges import day_range
 from nightledger.operators.rate_cards import season_periods
-from nightledger.operators.stays import booked_periods, with_stay_range
+from nightledger.operators.stays import booked_periods, history_tasks, with_stay_range
 from nightledger.sources.catalog import BY_YEAR_AND_HOME, Layout, publish
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.tables import read_input, read_inputs, store
@@ -20,7 +20,8 @@ from nightledger.sources.tables import read_input, read_inputs, store
 def training_rows(reservations: DataFrame, homes: DataFrame, rates: DataFrame) -> DataFrame:
     """The daily history of the homes with each day's season and minimum stay."""
     within = day_range(with_stay_range(reservations), "first_day", "last_day")
-    return daily_history(booked_periods(reservations), homes, season_periods(rates, within))
+    n_tasks = history_tasks(reservations)
+    return daily_history(booked_periods(reservations, n_tasks), homes, season_periods(rates, within, n_tasks=n_tasks))
 
 
 def build_history(
@@ -38,7 +39,8 @@ def build_history(
     ``table`` is named, it is stored as that catalog table instead, in the given ``layout``.
     """
     homes = managed_homes(*read_inputs(spark, data_dir, *HOME_TABLES))
-    history = daily_history(booked_periods(read_input(spark, data_dir, "reservations")), homes)
+    reservations = read_input(spark, data_dir, "reservations")
+    history = daily_history(booked_periods(reservations, history_tasks(reservations)), homes)
     if table:
         return publish(history, table, out_dir and f"{out_dir}/{table}.loads", layout)
     return store(history, f"{output_folder(spark, out_dir, 'build_history')}/history", "year")

@@ -1,6 +1,12 @@
 """The number of tasks follows the size of the input, and daily rows are not moved more often than need be."""
 
+import pytest
+
+from nightledger import scaling
+from nightledger.cli import find_jobs
 from nightledger.sources.csv_pieces import in_pieces
+from nightledger.sql_statements import sql_statements
+from tests.support import assert_same_rows, physical_plan, recorded_plans, run_sql
 
 
 def test_small_ranges_of_a_file_share_their_tasks(spark, tmp_path):
@@ -8,3 +14,19 @@ def test_small_ranges_of_a_file_share_their_tasks(spark, tmp_path):
     pieces = in_pieces(spark.read.load(str(tmp_path), "binaryFile"), piece_bytes=16)
     assert pieces.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
     assert pieces.count() == 500
+
+
+@pytest.fixture
+def small_limits(monkeypatch):
+    """Make the sample too large for a broadcast and for the session's number of tasks."""
+    monkeypatch.setattr(scaling, "BROADCAST_ROW_LIMIT", -1)
+    monkeypatch.setattr(scaling, "DAYS_PER_TASK", 800)
+
+
+@pytest.mark.parametrize("name", ["build_history"])
+def test_many_days_are_sorted_by_more_tasks(spark, sample, small_limits, name):
+    with recorded_plans(spark) as plans:
+        result = find_jobs()[name](spark, sample)
+    lines = "\n".join([*plans, physical_plan(result)]).splitlines()
+    assert any("hashpartitioning(property_code" in line and "REPARTITION_BY_NUM" in line for line in lines)
+    assert_same_rows(result, run_sql(sample, sql_statements()[name]))
