@@ -1,16 +1,18 @@
 """What bookings that arrive after a load change in the stored daily table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import weekend_flag
 from nightledger.operators.history import BOOKED_ATTRIBUTES, VACANT, fill_defaults, merge_timelines, revert_after
 from nightledger.operators.homes import DETAIL_COLUMNS, distinct_properties, keep_managed
-from nightledger.operators.ranges import date_spine
+from nightledger.operators.ranges import as_periods, date_spine
 from nightledger.operators.rate_cards import NO_SEASON
 from nightledger.operators.rows import union_all
-from nightledger.operators.stays import booked_periods
-from nightledger.scaling import broadcast_if_small, materialize
+from nightledger.operators.stays import booked_periods, history_tasks
+from nightledger.scaling import broadcast_if_small, materialize, tasks_for
+
+_ATTRIBUTES = (*BOOKED_ATTRIBUTES, *DETAIL_COLUMNS)
 
 
 def late_stay_changes(stored: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -18,34 +20,40 @@ def late_stay_changes(stored: DataFrame, reservations: DataFrame) -> DataFrame:
 
     Bookings of unknown homes are ignored, and occupied days are never overwritten. Days missing from a home's span
     are inserted as vacant. An inserted day takes the home's attributes from the latest stored day before it and has
-    no season. Only homes with bookings or missing days are looked at day by day.
+    no season. Stored and booked days are compared as ranges, and only those that can change become days again.
     """
     has_gaps = F.count("*") <= F.datediff(F.max("day"), F.min("day"))
     homes = materialize(stored.groupBy("property_code").agg(has_gaps.alias("has_gaps")))
     stays = keep_managed(reservations, homes)
     affected = materialize(distinct_properties(union_all([homes.where("has_gaps"), stays.select("property_code")])))
     their_days = stored.join(broadcast_if_small(affected, affected.count()), "property_code", "left_semi")
-    return _changed_days(their_days, booked_periods(stays))
+    n_tasks = max(tasks_for(stored) or 0, history_tasks(reservations) or 0)
+    periods = as_periods(their_days.select("property_code", "day", *_ATTRIBUTES, *NO_SEASON, "occupied"), n_tasks)
+    return _changed_days(periods, booked_periods(stays, n_tasks))
 
 
 def _changed_days(stored: DataFrame, booked: DataFrame) -> DataFrame:
-    key, attributes = ("property_code", "day"), (*BOOKED_ATTRIBUTES, *DETAIL_COLUMNS)
-    nights = date_spine(fill_defaults(booked)).withColumn("occupied", F.lit(1))
+    stays = fill_defaults(booked).withColumn("occupied", F.lit(1))
     merged = merge_timelines(
-        old=stored.select(*key, *attributes, *NO_SEASON, "occupied"), new=nights.select(*key, *VACANT)
+        old=stored.withColumnRenamed("first_day", "day"),
+        new=stays.select("property_code", F.col("first_day").alias("day"), "last_day", *VACANT),
     )
-    is_stored, is_booked = (F.col("day").eqNullSafe(F.col(f"{side}.day")) for side in ("old", "new"))
     stretches = merged.select(
         "property_code",
         F.col("day").alias("first_day"),
-        F.coalesce(F.date_sub("next_day", 1), "day").alias("last_day"),
-        F.col("day").alias("known_day"),
-        F.col("old.day").alias("stored_day"),
-        *(f"old.{name}" for name in (*attributes, *NO_SEASON)),
+        F.coalesce(F.date_sub("next_day", 1), F.greatest("old.last_day", "new.last_day")).alias("last_day"),
+        F.col("old.last_day").alias("stored_end"),
+        F.col("new.last_day").alias("stay_end"),
+        (F.col("old.occupied") == 0).alias("was_vacant"),
+        *(f"old.{name}" for name in (*_ATTRIBUTES, *NO_SEASON)),
         *(f"new.{name}" for name in VACANT),
-        F.when(~is_stored, "inserted").when(is_booked & (F.col("old.occupied") == 0), "updated").alias("action"),
     )
-    days = date_spine(stretches.where("action IS NOT NULL OR last_day > first_day"))
-    days = revert_after(revert_after(days, "known_day", {**VACANT, "action": "inserted"}), "stored_day", NO_SEASON)
-    weekend = weekend_flag("day").alias("weekend")
-    return days.dropna(subset="action").select(*key, *attributes, weekend, *NO_SEASON, *VACANT, "action")
+
+    def action(first: str, last: str) -> Column:
+        is_missing = F.isnull("stored_end") | (F.col(last) > F.col("stored_end"))
+        return F.when(is_missing, "inserted").when(F.col("was_vacant") & (F.col(first) <= F.col("stay_end")), "updated")
+
+    days = date_spine(stretches.where(action("first_day", "last_day").isNotNull()))
+    days = revert_after(revert_after(days, "stay_end", VACANT), "stored_end", NO_SEASON)
+    days = days.withColumns({"weekend": weekend_flag("day"), "action": action("day", "day")}).dropna(subset="action")
+    return days.select("property_code", "day", *_ATTRIBUTES, "weekend", *NO_SEASON, *VACANT, "action")

@@ -11,7 +11,7 @@ from nightledger.operators.homes import keep_managed, managed_homes
 from nightledger.operators.late_stays import late_stay_changes
 from nightledger.operators.rows import union_all
 from nightledger.operators.stays import booked_periods
-from nightledger.scaling import materialize, spread
+from nightledger.scaling import materialize
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.schemas import HOME_TABLES
 from nightledger.sources.stages import fingerprint
@@ -67,9 +67,10 @@ def merge_late_stays(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     ``action`` tells how each day came by its values: kept from the copy, updated from vacant, or inserted.
     """
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir, 'merge_late_stays')}/daily", ["property_code", "day"])
+    folder = output_folder(spark, out_dir, "merge_late_stays")
+    table = KeyedTable(spark, f"{folder}/daily", [_HOME, "day"], bucket_by=[_HOME])
     days, reservations = read_inputs(spark, data_dir, "property_days", "reservations")
-    table.commit(spread(days, "property_code").withColumn("action", F.lit("kept")), "copy")
+    table.commit(days.withColumn("action", F.lit("kept")), "copy", days.count())
     label = f"bookings-{fingerprint(spark, [input_path(data_dir, 'reservations')])}"
     if label not in table.labels():
         table.commit(late_stay_changes(table.read(), reservations), label)

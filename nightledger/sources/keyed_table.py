@@ -4,13 +4,13 @@ import json
 from collections.abc import Collection, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightledger import folders
+from nightledger import folders, scaling
 from nightledger.operators.rows import first_per_key, union_all
-from nightledger.scaling import broadcast_if_small, materialize
+from nightledger.scaling import broadcast_if_small, materialize, share_out, tasks_for
 from nightledger.sources.tables import summary_table
 
 _MARKER, _LAYOUT = "_COMMITTED", "_LAYOUT"
@@ -35,6 +35,8 @@ class KeyedTable:
         schema: the table's columns. With it a table without commits reads as empty instead of raising.
         max_change_sets: how many change sets may pile up before they are folded into a new snapshot.
         bucket_rows: the rows of a bucket. Each commit has as many buckets, a power of two, as its size asks for.
+        bucket_by: the keys that a new table's buckets go by, if not all. They must not own more rows than a task can
+            sort. A home's days that stay together compress far better, in shuffles and in files.
     """
 
     def __init__(
@@ -45,6 +47,7 @@ class KeyedTable:
         schema: StructType | str | None = None,
         max_change_sets: int = 16,
         bucket_rows: int = 250_000,
+        bucket_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path
@@ -52,6 +55,12 @@ class KeyedTable:
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._max_change_sets = max_change_sets
         self._bucket_rows = bucket_rows
+        self._wanted_bucket_by = list(bucket_by or keys)
+
+    @cached_property
+    def _bucket_by(self) -> list[str]:
+        commits = self._commits()
+        return self._layout(commits[0]).get("bucket_by", self.keys) if commits else self._wanted_bucket_by
 
     @cached_property
     def schema(self) -> StructType:
@@ -66,8 +75,11 @@ class KeyedTable:
         """The labels of all commits, oldest first."""
         return [_label(name) for name in self._commits()]
 
-    def commit(self, rows: DataFrame, label: str) -> bool:
-        """Replace the stored rows of every key in ``rows``. Does nothing and returns False for a known label."""
+    def commit(self, rows: DataFrame, label: str, n_rows: int | None = None) -> bool:
+        """Replace the stored rows of every key in ``rows``. Does nothing and returns False for a known label.
+
+        With ``n_rows``, which may be an estimate, the rows need not be checkpointed in order to be counted.
+        """
         commits = self._commits()
         if label in map(_label, commits):
             return False
@@ -75,14 +87,17 @@ class KeyedTable:
         if len(_current(commits)) > self._max_change_sets:
             rows = materialize(rows)
             kind, rows = _SNAPSHOT, self._matching(self.read(), self._keys_of(rows), "left_anti").unionByName(rows)
+            n_rows = None
         version = _version(commits[-1]) + 1 if commits else 0
         folder = f"{self._path}/{version:09d}-{kind}-{label}"
-        rows = materialize(rows)
-        n_buckets = min(1 << (rows.count() // self._bucket_rows).bit_length(), _MOST_BUCKETS)
+        if n_rows is None:
+            rows = materialize(rows)
+            n_rows = rows.count()
+        n_buckets = self._n_buckets(n_rows)
         bucketed = rows.withColumn(_BUCKET, self._bucket(n_buckets))
         bucketed = bucketed.hint("rebalance", _BUCKET) if n_buckets > 1 else bucketed
         bucketed.write.parquet(folder, "overwrite", partitionBy=_BUCKET)
-        layout = {"n_buckets": n_buckets, "schema": rows.schema.jsonValue()}
+        layout = {"n_buckets": n_buckets, "bucket_by": self._bucket_by, "schema": rows.schema.jsonValue()}
         folders.write_text(self._spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
         folders.create_marker(self._spark, f"{folder}/{_MARKER}")
         return True
@@ -93,6 +108,11 @@ class KeyedTable:
         if not change_sets:
             return snapshot.drop(_VERSION)
         changes = union_all(change_sets)
+        if self._bucket_by != self.keys and changes.count() > scaling.BROADCAST_ROW_LIMIT:
+            versions = snapshot.unionByName(changes)
+            is_newest = F.col(_VERSION) == F.max(_VERSION).over(Window.partitionBy(self.keys))
+            marked = share_out(versions, tasks_for(versions), *self._bucket_by).withColumn("_is_newest", is_newest)
+            return marked.where("_is_newest").drop(_VERSION, "_is_newest")
         newest = materialize(changes.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION)))
         untouched = self._matching(snapshot, newest.drop(_VERSION), "left_anti")
         return untouched.unionByName(self._matching(changes, newest, "left_semi")).drop(_VERSION)
@@ -124,8 +144,11 @@ class KeyedTable:
     def _layout(self, commit: str) -> dict:
         return json.loads(folders.read_text(self._spark, f"{self._path}/{commit}/{_LAYOUT}"))
 
+    def _n_buckets(self, n_rows: int) -> int:
+        return min(1 << (n_rows // self._bucket_rows).bit_length(), _MOST_BUCKETS)
+
     def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self.keys)), F.lit(n_buckets))
+        return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in self._bucket_by)), F.lit(n_buckets))
 
     def _scan(self, commit: str, buckets: Collection[int] | None = None) -> DataFrame:
         """The rows of a commit, or of some of its buckets, with its version."""

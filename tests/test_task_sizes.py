@@ -4,7 +4,9 @@ import pytest
 
 from nightledger import scaling
 from nightledger.cli import find_jobs
+from nightledger.operators.ranges import as_periods, date_spine
 from nightledger.sources.csv_pieces import in_pieces
+from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sql_statements import sql_statements
 from tests.support import assert_same_rows, physical_plan, recorded_plans, run_sql
 
@@ -30,3 +32,24 @@ def test_many_days_are_sorted_by_more_tasks(spark, sample, small_limits, name):
     lines = "\n".join([*plans, physical_plan(result)]).splitlines()
     assert any("hashpartitioning(property_code" in line and "REPARTITION_BY_NUM" in line for line in lines)
     assert_same_rows(result, run_sql(sample, sql_statements()[name]))
+
+
+def test_like_days_travel_as_ranges(spark):
+    day = "date_add(DATE '2018-01-01', int(id)) AS day"
+    days = spark.range(59).where("id <> 40").selectExpr("'Hut' AS property_code", "int(id < 9) AS occupied", day)
+    periods = as_periods(days.union(days))
+    assert periods.count() == 4
+    assert_same_rows(date_spine(periods), days)
+
+
+def test_a_table_bucketed_by_home_still_replaces_single_days(spark, tmp_path, small_limits):
+    days = spark.range(60).selectExpr("nullif(id % 3, 0) AS home", "id div 3 AS day", "'old' AS state")
+    changed = days.where("day < 5").replace("old", "new")
+    table = KeyedTable(spark, str(tmp_path), ["home", "day"], bucket_rows=10, bucket_by=["home"])
+    table.commit(days, "first", n_rows=60)
+    (snapshot,) = tmp_path.glob("*-first")
+    assert spark.read.parquet(str(snapshot)).select("home", "key_bucket").distinct().count() == 3
+    reopened = KeyedTable(spark, str(tmp_path), ["home", "day"], bucket_rows=10)
+    reopened.commit(changed, "second")
+    assert_same_rows(reopened.read(), days.where("day >= 5").union(changed))
+    assert_same_rows(reopened.look_up(days.where("day = 9")), days.where("day = 9"))
