@@ -4,6 +4,7 @@ import pytest
 
 from nightledger import scaling
 from nightledger.cli import find_jobs
+from nightledger.operators.pages import detail_blocks
 from nightledger.operators.ranges import as_periods, date_spine
 from nightledger.sources.csv_pieces import in_pieces
 from nightledger.sources.keyed_table import KeyedTable
@@ -53,3 +54,20 @@ def test_a_table_bucketed_by_home_still_replaces_single_days(spark, tmp_path, sm
     reopened.commit(changed, "second")
     assert_same_rows(reopened.read(), days.where("day >= 5").union(changed))
     assert_same_rows(reopened.look_up(days.where("day = 9")), days.where("day = 9"))
+
+
+def test_pages_reach_the_parser_a_few_megabytes_at_a_time(spark, monkeypatch):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    pages = spark.range(0, 120, 1, 1).selectExpr("id", "concat(id, repeat('x', 100000)) AS html")
+    n_large, map_in_arrow = spark.sparkContext.accumulator(0), type(pages).mapInArrow
+
+    def noted(batch):
+        n_large.add(batch.nbytes > 4 << 20)
+        return batch
+
+    def watch(rows, read, schema):
+        return map_in_arrow(rows, lambda batches: read(map(noted, batches)), schema)
+
+    monkeypatch.setattr(type(pages), "mapInArrow", watch)
+    assert len(detail_blocks(pages).collect()) == 120
+    assert n_large.value == 0
