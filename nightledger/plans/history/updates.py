@@ -1,6 +1,7 @@
 """Keeping a stored daily table current without rebuilding it."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from nightledger.operators.history import VACANT, daily_history
 from nightledger.operators.homes import keep_managed, managed_homes
 from nightledger.operators.late_stays import late_stay_changes
 from nightledger.operators.rows import union_all
-from nightledger.operators.stays import booked_periods
+from nightledger.operators.stays import booked_periods, history_tasks, with_stay_range
 from nightledger.scaling import materialize
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.schemas import HOME_TABLES
@@ -31,6 +32,13 @@ def _input_digests(reservations: DataFrame, homes: DataFrame) -> DataFrame:
     return described.select(_HOME, F.xxhash64("bookings", "hash").alias("digest"))
 
 
+def _count_days(stays: DataFrame, homes: DataFrame) -> int:
+    """The rows that the history of these homes will have."""
+    n_days = (F.datediff(F.max("last_day"), F.min("first_day")) + 1).alias("n_days")
+    spans = with_stay_range(stays).groupBy(_HOME).agg(n_days).join(homes, _HOME, "left_semi")
+    return spans.agg(F.sum("n_days")).first()[0] or 0
+
+
 def refresh_history_incrementally(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, first_load_end: date = FIRST_LOAD_END
 ) -> DataFrame:
@@ -48,8 +56,11 @@ def refresh_history_incrementally(
     homes = materialize(managed_homes(*read_inputs(spark, data_dir, *HOME_TABLES)))
 
     def load(stays: DataFrame, digests: DataFrame, rebuilt: bool) -> None:
-        history = daily_history(booked_periods(stays), homes).withColumn("rebuilt", F.lit(rebuilt))
-        table.commit(union_all([history, digests]), f"load-{len(table.labels())}")
+        n_rows = _count_days(stays, homes)
+        arrange = partial(table.arrange, n_rows=n_rows)
+        history = daily_history(booked_periods(stays, history_tasks(stays)), homes, arrange=arrange)
+        rows = union_all([history.withColumn("rebuilt", F.lit(rebuilt)), arrange(digests)])
+        table.commit(rows, f"load-{len(table.labels())}", n_rows, is_arranged=True)
 
     if not table.labels():
         first_exports = reservations.where(F.col("exported_at") < first_load_end)

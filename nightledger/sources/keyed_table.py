@@ -75,10 +75,16 @@ class KeyedTable:
         """The labels of all commits, oldest first."""
         return [_label(name) for name in self._commits()]
 
-    def commit(self, rows: DataFrame, label: str, n_rows: int | None = None) -> bool:
+    def arrange(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Give each bucket of a commit of ``n_rows`` to one task. Rows can be expanded there without moving again."""
+        n_buckets = self._n_buckets(n_rows)
+        return rows.repartitionById(n_buckets, self._bucket(n_buckets).cast("int"))
+
+    def commit(self, rows: DataFrame, label: str, n_rows: int | None = None, is_arranged: bool = False) -> bool:
         """Replace the stored rows of every key in ``rows``. Does nothing and returns False for a known label.
 
-        With ``n_rows``, which may be an estimate, the rows need not be checkpointed in order to be counted.
+        With ``n_rows``, which may be an estimate, the rows need not be checkpointed in order to be counted. If they
+        come from :meth:`arrange` with that number, ``is_arranged`` spares them the shuffle too.
         """
         commits = self._commits()
         if label in map(_label, commits):
@@ -87,7 +93,7 @@ class KeyedTable:
         if len(_current(commits)) > self._max_change_sets:
             rows = materialize(rows)
             kind, rows = _SNAPSHOT, self._matching(self.read(), self._keys_of(rows), "left_anti").unionByName(rows)
-            n_rows = None
+            n_rows, is_arranged = None, False
         version = _version(commits[-1]) + 1 if commits else 0
         folder = f"{self._path}/{version:09d}-{kind}-{label}"
         if n_rows is None:
@@ -95,7 +101,7 @@ class KeyedTable:
             n_rows = rows.count()
         n_buckets = self._n_buckets(n_rows)
         bucketed = rows.withColumn(_BUCKET, self._bucket(n_buckets))
-        bucketed = bucketed.hint("rebalance", _BUCKET) if n_buckets > 1 else bucketed
+        bucketed = bucketed.hint("rebalance", _BUCKET) if n_buckets > 1 and not is_arranged else bucketed
         bucketed.write.parquet(folder, "overwrite", partitionBy=_BUCKET)
         layout = {"n_buckets": n_buckets, "bucket_by": self._bucket_by, "schema": rows.schema.jsonValue()}
         folders.write_text(self._spark, f"{folder}/{_LAYOUT}", json.dumps(layout))
@@ -115,7 +121,8 @@ class KeyedTable:
             return marked.where("_is_newest").drop(_VERSION, "_is_newest")
         newest = materialize(changes.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION)))
         untouched = self._matching(snapshot, newest.drop(_VERSION), "left_anti")
-        return untouched.unionByName(self._matching(changes, newest, "left_semi")).drop(_VERSION)
+        current = self._matching(changes, newest, "left_semi") if len(change_sets) > 1 else changes
+        return untouched.unionByName(current).drop(_VERSION)
 
     def versions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows, replaced ones included, of the keys in ``rows``. Only their buckets are read."""

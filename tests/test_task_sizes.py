@@ -71,3 +71,14 @@ def test_pages_reach_the_parser_a_few_megabytes_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(type(pages), "mapInArrow", watch)
     assert len(detail_blocks(pages).collect()) == 120
     assert n_large.value == 0
+
+
+def test_a_refresh_generates_its_days_in_the_tasks_that_write_them(spark, sample):
+    with recorded_plans(spark) as plans:
+        find_jobs()["refresh_history_incrementally"](spark, sample)
+    loads = [plan for plan in plans if "Generate" in plan]
+    assert len(loads) == 2
+    for plan in loads:
+        after_the_days = plan[: plan.index("Generate")]
+        assert "key_bucket" in after_the_days
+        assert "Exchange" not in after_the_days
