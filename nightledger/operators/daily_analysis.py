@@ -8,18 +8,24 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import date_parts
 from nightledger.operators.homes import amenity_names
+from nightledger.scaling import share_out, tasks_for
 
 
 def _by_day() -> WindowSpec:
     return Window.partitionBy("property_code").orderBy("day")
 
 
+def _by_home(days: DataFrame) -> DataFrame:
+    return share_out(days, tasks_for(days), "property_code")
+
+
 def missing_days(days: DataFrame, start: date) -> DataFrame:
     """Per home: its span, the days and runs of days missing from it, and its years of history before ``start``."""
     gap = F.coalesce(F.datediff("day", "previous") - 1, F.lit(0))
     opens_year = ~F.year("day").eqNullSafe(F.year("previous"))
     return (
-        days.withColumn("previous", F.lag("day").over(_by_day()))
+        _by_home(days)
+        .withColumn("previous", F.lag("day").over(_by_day()))
         .groupBy("property_code")
         .agg(
             F.min("day").alias("first_day"),
@@ -51,7 +57,7 @@ def trailing_occupancy(days: DataFrame, lengths: Sequence[int]) -> DataFrame:
         n_days = trailing_sum(F.lit(1), length)
         occupancy = trailing_sum(F.col("occupied"), length) / n_days
         measures += [n_days.alias(f"n_days_{length}"), occupancy.alias(f"occupancy_{length}")]
-    return days.withColumn("day_no", F.unix_date("day")).select("property_code", "day", *measures)
+    return _by_home(days).withColumn("day_no", F.unix_date("day")).select("property_code", "day", *measures)
 
 
 def vacant_runs(days: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def vacant_runs(days: DataFrame) -> DataFrame:
         is_adjacent = F.lead("day", offset).over(_by_day()) == F.date_add("day", offset)
         return F.when(is_adjacent, F.lead("occupied", offset).over(_by_day())).otherwise(-1)
 
-    ends = days.withColumns({"before": neighbour(-1), "after": neighbour(1)}).where(
+    ends = _by_home(days).withColumns({"before": neighbour(-1), "after": neighbour(1)}).where(
         "occupied = 0 AND (before != 0 OR after != 0)"
     )
     end = F.struct("day", "after")
