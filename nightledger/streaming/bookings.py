@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from nightledger import settings
 from nightledger.folders import output_folder
 from nightledger.functions.dates import each_day
-from nightledger.operators.ranges import day_range
+from nightledger.operators.ranges import date_spine, day_range
 from nightledger.operators.reports import model_scores
-from nightledger.operators.stays import expand_stays, is_live, stay_length, with_stay_range
-from nightledger.scaling import broadcast_if_small, join_lookup, materialize
+from nightledger.operators.stays import history_tasks, is_live, prorate_rate, stay_length, with_stay_range
+from nightledger.scaling import broadcast_if_small, join_lookup, materialize, share_out
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sources.tables import read_input
 from nightledger.streaming import runner
@@ -31,12 +31,16 @@ _FORECAST_CHECKS = """
     mean_prob double, n_unlikely_nights bigint"""
 
 
-def _night_entries(states: DataFrame, sign: int) -> DataFrame:
-    """The nights of the live states, as entries that add to the books (+1) or withdraw from them (-1)."""
-    rent = F.coalesce("daily_rental_rate", F.lit(0.0)) * sign
-    return expand_stays(states.where(is_live())).select(
-        *_NIGHT_KEY, F.lit(sign).cast("bigint").alias("n_stays"), rent.cast(_MONEY).alias("revenue")
-    )
+def _night_entries(entered: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The nights of the live states, as entries that add to the books or withdraw from them, partitioned by home.
+
+    Stays over the same days are added up first, so a much-booked home is no hot key, and no night is shuffled.
+    """
+    states = entered.withColumn("sign", F.lit(1)).unionByName(withdrawn.withColumn("sign", F.lit(-1)))
+    rent = (F.coalesce("daily_rental_rate", F.lit(0.0)) * F.col("sign")).cast(_MONEY)
+    stays = prorate_rate(with_stay_range(states.where(is_live())))
+    ranges = stays.groupBy(_RANGE).agg(F.sum("sign").alias("n_stays"), F.sum(rent).alias("revenue"))
+    return date_spine(share_out(ranges, history_tasks(states), "property_code"))
 
 
 def stream_nights_on_books(
@@ -50,14 +54,14 @@ def stream_nights_on_books(
     folder = output_folder(spark, out_dir, "stream_nights_on_books")
     stream = runner.read_input_stream(spark, data_dir, "reservations", files_per_batch).select(*_STATE_KEY, *_STAY)
     bookings = KeyedTable(spark, f"{folder}/bookings", ["reservation_id"], stream.schema)
-    nights = KeyedTable(spark, f"{folder}/nights", _NIGHT_KEY, _NIGHT_TOTALS)
+    nights = KeyedTable(spark, f"{folder}/nights", _NIGHT_KEY, _NIGHT_TOTALS, bucket_by=["property_code"])
 
     def enter(batch: DataFrame, label: str) -> None:
         entered = materialize(bookings.newer_rows(batch, ["exported_at"]))
         withdrawn = bookings.look_up(entered)
         # In this order a batch that is replayed after the first commit still finds the states that it replaces.
-        runner.add_to_totals(nights, _night_entries(entered, 1).union(_night_entries(withdrawn, -1)), label)
-        bookings.commit(entered, label)
+        runner.add_to_totals(nights, _night_entries(entered, withdrawn), label)
+        bookings.commit(entered, label, entered.count())
 
     runner.catch_up(stream, folder, enter)
     return nights.read().where("n_stays > 0").withColumn("revenue", F.col("revenue").cast("double"))

@@ -82,3 +82,11 @@ def test_a_refresh_generates_its_days_in_the_tasks_that_write_them(spark, sample
         after_the_days = plan[: plan.index("Generate")]
         assert "key_bucket" in after_the_days
         assert "Exchange" not in after_the_days
+
+
+def test_new_nights_are_added_up_without_a_shuffle_by_day(spark, sample):
+    with recorded_plans(spark) as plans:
+        find_jobs()["stream_nights_on_books"](spark, sample)
+    shuffles = [line for line in "\n".join(plans).splitlines() if "Exchange hashpartitioning(property_code" in line]
+    assert shuffles
+    assert not any(" day#" in line for line in shuffles)
