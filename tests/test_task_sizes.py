@@ -26,7 +26,7 @@ def small_limits(monkeypatch):
     monkeypatch.setattr(scaling, "DAYS_PER_TASK", 800)
 
 
-@pytest.mark.parametrize("name", ["build_history", "vacancy_gaps", "history_gap_check"])
+@pytest.mark.parametrize("name", ["build_history", "vacancy_gaps", "history_gap_check", "price_sensitivity"])
 def test_many_days_are_sorted_by_more_tasks(spark, sample, small_limits, name):
     with recorded_plans(spark) as plans:
         result = find_jobs()[name](spark, sample)
