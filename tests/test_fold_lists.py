@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from nightledger.models.day_lists import as_day_lists
 from nightledger.models.features import Features
 from nightledger.models.learners import BoostedTrees
-from nightledger.models.splits import stratified_folds
+from nightledger.models.splits import random_split, stratified_folds
+from nightledger.models.validation import Folds
 from nightledger.plans.modelling import validation
 from tests.support import recorded_plans
 
@@ -61,3 +62,15 @@ def test_cross_validation_neither_sorts_nor_joins_daily_rows(spark, sample):
     assert not sorts_by_day(plans)
     (by_row,) = (plan for plan in plans if "explode(days" in plan)
     assert by_row.index("explode(days") < by_row.index("Join")
+
+
+def test_a_holdout_and_the_folds_beside_it_need_no_sort_of_daily_rows(spark, days):
+    with recorded_plans(spark) as plans:
+        folds = Folds.with_holdout(days, 2, FEATURES)
+    assert not sorts_by_day(plans)
+    split = random_split(days.dropna(subset="occupied"))
+    held_out = [(*row, -1) for row in split.where("split = 'test'").collect()]
+    assigned = [*held_out, *dealt_one_by_one(split.where("split = 'train'"), 2).elements()]
+    found = folds.patterns.groupBy("occupied", "weekend", "season", "split", "fold").sum("weight").collect()
+    assert {row[:-1]: row[-1] for row in found} == Counter(row[2:] for row in assigned)
+    assert folds.examples(0).n_rows == sum(row[-1] == 1 for row in assigned)
