@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from nightledger.functions.arrays import mix
@@ -154,6 +155,17 @@ def test_a_model_is_the_same_however_rows_and_histograms_are_shared_out(training
     assert min(Deepening._shares(*shares.call_args.args)) > 2
 
 
+@pytest.mark.parametrize(("few_cells", "n_shuffles"), [(1000, 0), (0, 4)])
+def test_only_histograms_that_turn_out_large_are_shuffled(training_set, monkeypatch, few_cells, n_shuffles):
+    learner = BoostedTrees(3, 2)
+    expected = training_set.fit(learner).classifier
+    monkeypatch.setattr(deepening, "CELLS_AT_ONCE", 10)
+    monkeypatch.setattr(deepening, "_FEW_CELLS", few_cells)
+    with patch.object(RDD, "partitionBy", autospec=True, side_effect=RDD.partitionBy) as shuffle:
+        np.testing.assert_array_equal(training_set.fit(learner).classifier.nodes, expected.nodes)
+    assert shuffle.call_count == n_shuffles
+
+
 def test_a_task_sends_histograms_whose_size_does_not_grow_with_its_rows(spark, training_set, monkeypatch):
     n_cells, histogram = spark.sparkContext.accumulator(0), Deepening._histogram
 
