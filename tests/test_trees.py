@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.arrays import mix
 from nightledger.functions.draws import uniform_draw
-from nightledger.models import boosting, deepening, encoding, nursery
+from nightledger.models import boosting, deepening, encoding, nursery, validation
 from nightledger.models.boosting import Boosting
 from nightledger.models.deepening import LEVEL_BITS, Deepening
 from nightledger.models.features import Features, count_patterns
@@ -279,6 +279,14 @@ def test_the_learning_curve_measures_the_first_trees_and_never_rises_on_the_trai
     assert curve.train_log_loss.is_monotonic_decreasing
 
 
+def test_the_learning_curve_stores_each_combination_of_features_once(days):
+    training_set = with_holdout(days)
+    model = training_set.fit(BoostedTrees(3, 1))
+    with patch.object(validation, "materialize", side_effect=validation.materialize) as stored:
+        assert learning_curve(training_set, model, [1, 2, 3]).count() == 3
+    assert [call.args[0].count() for call in stored.call_args_list] == [days.select(*FEATURES.names).distinct().count()]
+
+
 def test_one_fit_serves_every_smaller_number_of_trees(days, jobs):
     folds = Folds.of_assigned(days.withColumn("fold", (F.col("id") % 2).cast("int")), 2, FEATURES)
     small, large = [BoostedTrees(2, 2), RandomForest(2, 2)], [BoostedTrees(5, 2), RandomForest(5, 2)]
