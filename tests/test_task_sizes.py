@@ -4,6 +4,8 @@ import pytest
 
 from nightledger import scaling
 from nightledger.cli import find_jobs
+from nightledger.models import features
+from nightledger.models.encoding import Examples
 from nightledger.operators.pages import detail_blocks
 from nightledger.operators.ranges import as_periods, date_spine
 from nightledger.sources.csv_pieces import in_pieces
@@ -90,3 +92,21 @@ def test_new_nights_are_added_up_without_a_shuffle_by_day(spark, sample):
     shuffles = [line for line in "\n".join(plans).splitlines() if "Exchange hashpartitioning(property_code" in line]
     assert shuffles
     assert not any(" day#" in line for line in shuffles)
+
+
+@pytest.mark.parametrize("results_per_task", [1, 1000])
+def test_many_scores_reach_their_days_without_a_sort(spark, small_limits, monkeypatch, results_per_task):
+    monkeypatch.setattr(features, "_RESULTS_PER_TASK", results_per_task)
+    # A null and a 1 have the same hash in either order.
+    days = spark.range(120).selectExpr("id", "double(nullif(id % 3, 0)) AS beds", "double(nullif(id % 4, 0)) AS baths")
+    prob = "ifnull(beds, 0) / 10 + ifnull(baths, 0) / 100 AS prob"
+    scored = features.join_on_values(days, days.drop("id").distinct().selectExpr("*", prob), ["beds", "baths"])
+    assert "Sort" not in physical_plan(scored)
+    assert physical_plan(scored).count("Exchange") == 2
+    assert_same_rows(scored, days.selectExpr("*", prob))
+
+
+def test_the_tasks_of_a_large_fit_fill_their_last_wave(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert Examples.n_tasks(spark, cores * 500_000) == cores
+    assert Examples.n_tasks(spark, cores * 500_000 + 1) == 2 * cores
