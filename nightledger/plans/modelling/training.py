@@ -13,7 +13,7 @@ from nightledger.models import dependence
 from nightledger.models.features import DEFAULT_FEATURES, LABEL, ROW_KEY, Features
 from nightledger.models.learners import BoostedTrees, Learner, Logistic, RandomForest
 from nightledger.models.occupancy import TrainingSet
-from nightledger.models.splits import year_split
+from nightledger.models.splits import year_side
 from nightledger.models.validation import curve_sizes, out_of_bag_curve
 from nightledger.operators.history import slice_days
 from nightledger.settings import LAST_FULL_YEAR
@@ -31,7 +31,7 @@ def _fit_and_score(
     spark = days.sparkSession
     folder = output_folder(spark, out_dir, f"fit_{learner.name}")
     model = _years_before(days, test_year, features).fit(learner, progress_dir=f"{folder}/_progress")
-    test = year_split(days, test_year).where("split = 'test'")
+    test = year_side(days, test_year, "test")
     scored, _ = run_concurrently(spark, lambda: model.score(test), lambda: model.save(f"{folder}/model"))
     return scored.select(*ROW_KEY, LABEL, "prob", "prediction")
 
@@ -92,7 +92,7 @@ def cold_start_forecast(
     """Forecast the homes that are new in the test year from what they share with older homes."""
     days = read_days(spark, data_dir, training_table)
     model = _years_before(days, test_year, DEFAULT_FEATURES.without("property_code")).fit(learner)
-    return model.score(year_split(days, test_year).where("split = 'cold'")).select(*ROW_KEY, LABEL, "prob")
+    return model.score(year_side(days, test_year, "cold")).select(*ROW_KEY, LABEL, "prob")
 
 
 def feature_importance(

@@ -6,6 +6,7 @@ from nightledger import scaling
 from nightledger.cli import find_jobs
 from nightledger.models import features
 from nightledger.models.encoding import Examples
+from nightledger.models.learners import BoostedTrees
 from nightledger.operators.pages import detail_blocks
 from nightledger.operators.ranges import as_periods, date_spine
 from nightledger.sources.csv_pieces import in_pieces
@@ -110,3 +111,11 @@ def test_the_tasks_of_a_large_fit_fill_their_last_wave(spark):
     cores = spark.sparkContext.defaultParallelism
     assert Examples.n_tasks(spark, cores * 500_000) == cores
     assert Examples.n_tasks(spark, cores * 500_000 + 1) == 2 * cores
+
+
+def test_scoring_a_year_searches_the_history_for_known_homes_once(spark, sample):
+    options = {"learner": BoostedTrees(1, 1), "features": features.Features(("weekend",), ())}
+    with recorded_plans(spark) as plans:
+        scored = find_jobs()["fit_gbt"](spark, sample, **options)
+    assert sum("min(day" in plan for plan in [*plans, physical_plan(scored)]) == 1
+    assert "Exchange hashpartitioning" not in physical_plan(scored)
