@@ -74,3 +74,10 @@ def test_a_holdout_and_the_folds_beside_it_need_no_sort_of_daily_rows(spark, day
     found = folds.patterns.groupBy("occupied", "weekend", "season", "split", "fold").sum("weight").collect()
     assert {row[:-1]: row[-1] for row in found} == Counter(row[2:] for row in assigned)
     assert folds.examples(0).n_rows == sum(row[-1] == 1 for row in assigned)
+
+
+def test_a_grid_search_sorts_no_daily_rows(spark, sample):
+    with recorded_plans(spark) as plans:
+        grid = validation.grid_search(spark, sample, n_trees=(1,), max_depths=(1,), features=FEATURES, n_folds=2)
+    assert not sorts_by_day(plans)
+    assert grid.where("is_best").count() == 2
