@@ -14,7 +14,7 @@ from nightledger.operators.horizon import scoring_horizon
 from nightledger.operators.reports import CHARTS, menu_charts
 from nightledger.scaling import materialize
 from nightledger.settings import FORECAST_START, HORIZON_DAYS, PEAK_SEASON, PeakSeason
-from nightledger.sources.catalog import Layout, new_table_name, read_table, write_table
+from nightledger.sources.catalog import new_table_name, read_table, write_table
 from nightledger.sources.tables import read_inputs
 
 
@@ -52,7 +52,8 @@ def charts_from_saved_model(
 ) -> DataFrame:
     """Make the year and peak charts of the portfolio and of every eligible home from a saved model.
 
-    Whichever of the model and the two catalog tables is not named is first made from the input tables.
+    Whichever of the model and the two catalog tables is not named is first made from the input tables. Those
+    tables get no buckets: dealing whole daily rows to them costs more than shuffling the charts' sums.
     """
     folder = output_folder(spark, out_dir, "charts_from_saved_model")
 
@@ -65,7 +66,7 @@ def charts_from_saved_model(
         days, rates = read_inputs(spark, data_dir, "property_days", "season_rates")
         name = new_table_name(kind)
         rows = scoring_horizon(days, rates, start, HORIZON_DAYS) if kind == "horizon" else days
-        write_table(rows, name, path=f"{folder}/{name}", layout=Layout(bucket_by="property_code"))
+        write_table(rows, name, path=f"{folder}/{name}")
         return name
 
     sources = run_concurrently(

@@ -9,6 +9,7 @@ from nightledger.models.encoding import Examples
 from nightledger.models.learners import BoostedTrees
 from nightledger.operators.pages import detail_blocks
 from nightledger.operators.ranges import as_periods, date_spine
+from nightledger.sources.catalog import Layout
 from nightledger.sources.csv_pieces import in_pieces
 from nightledger.sources.keyed_table import KeyedTable
 from nightledger.sql_statements import sql_statements
@@ -119,3 +120,11 @@ def test_scoring_a_year_searches_the_history_for_known_homes_once(spark, sample)
         scored = find_jobs()["fit_gbt"](spark, sample, **options)
     assert sum("min(day" in plan for plan in [*plans, physical_plan(scored)]) == 1
     assert "Exchange hashpartitioning" not in physical_plan(scored)
+
+
+def test_the_charts_store_their_history_without_a_shuffle(spark, sample, monkeypatch):
+    stored, arrange = [], Layout.arrange
+    monkeypatch.setattr(Layout, "arrange", lambda *arguments: stored.append(rows := arrange(*arguments)) or rows)
+    find_jobs()["charts_from_saved_model"](spark, sample, learner=BoostedTrees(1, 1), charts=("peak",))
+    (history,) = (rows for rows in stored if "occupied" in rows.columns)
+    assert "Exchange" not in physical_plan(history)
