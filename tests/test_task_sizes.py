@@ -6,7 +6,7 @@ from nightledger import scaling
 from nightledger.cli import find_jobs
 from nightledger.models import features
 from nightledger.models.encoding import Examples
-from nightledger.models.learners import BoostedTrees
+from nightledger.models.learners import BoostedTrees, RandomForest
 from nightledger.operators.pages import detail_blocks
 from nightledger.operators.ranges import as_periods, date_spine
 from nightledger.sources.catalog import Layout
@@ -128,3 +128,11 @@ def test_the_charts_store_their_history_without_a_shuffle(spark, sample, monkeyp
     find_jobs()["charts_from_saved_model"](spark, sample, learner=BoostedTrees(1, 1), charts=("peak",))
     (history,) = (rows for rows in stored if "occupied" in rows.columns)
     assert "Exchange" not in physical_plan(history)
+
+
+def test_all_model_families_share_one_join_with_the_horizon(spark, sample):
+    options = {"learners": (BoostedTrees(1, 1), RandomForest(1, 1)), "features": features.Features(("weekend",), ())}
+    with recorded_plans(spark) as plans:
+        assert find_jobs()["select_model"](spark, sample, **options).count() == 2
+    (scoring,) = (plan for plan in plans if "prediction" in plan)
+    assert scoring.count("Join ") == 1
