@@ -3,7 +3,11 @@
 import numpy as np
 import pytest
 
+from nightledger.functions.arrays import mix
+from nightledger.models import tree_nodes
 from nightledger.models.code_table import CodeTable
+from nightledger.models.histograms import Histogram
+from nightledger.models.leaf_sums import LeafSums
 from nightledger.models.tree_nodes import LEAF, NODE, NODE_BITS, Trees
 
 
@@ -32,3 +36,37 @@ def test_only_the_smaller_side_of_a_split_is_followed(low, high, followed):
     trees = Trees(np.array([(1, 0, low, high, 0, 0), (2, LEAF, 0, 0, 0, 0), (3, LEAF, 0, 0, 1, 0)], NODE))
     (routes,) = trees.descend(CodeTable(np.arange(5000, dtype=np.int32)[:, None]))
     assert routes.rows.tolist() == followed
+
+
+def test_many_rows_that_turn_off_together_are_not_followed_one_by_one():
+    homes = np.arange(9000, dtype=np.int32)
+    splits = [(1, 0, 1, 1, 0, 0), (3, 1, 4, 4, 0, 0)]
+    trees = Trees(np.array(sorted(splits + [(key, LEAF, 0, 0, key, 0) for key in (2, 6, 7)]), NODE))
+    (routes,) = trees.descend(CodeTable(np.column_stack([homes % 3, homes])))
+    assert routes.rows.tolist() == [4]
+    np.testing.assert_array_equal(routes.look_up(trees.values), [np.where(homes % 3 == 1, 6 + (homes == 4), 2)])
+
+
+@pytest.mark.parametrize("least_crowd", [1, 20, 200])
+@pytest.mark.parametrize("n_lines", [1, 30], ids=["shared sums", "sums by tree"])
+def test_crowds_have_the_leaves_and_histograms_of_their_single_rows(monkeypatch, least_crowd, n_lines):
+    monkeypatch.setattr(tree_nodes, "_LEAST_CROWD", least_crowd)
+    random, nodes = np.random.default_rng(least_crowd), []
+    for tree, node in np.ndindex(30, 63):
+        low = random.integers(1, 7)
+        split = random.integers(3), low, random.choice([low, low + 3, 1000])
+        nodes.append((tree << NODE_BITS | node + 1, *((*split, 0, 0) if node < 31 else (LEAF, 0, 0, node, 0))))
+    table, trees = CodeTable(random.integers(0, 6, (2000, 3), np.int32)), Trees(np.array(nodes, NODE))
+    sums, numbers = random.integers(1, 99, (3, n_lines, len(table))), np.arange(len(nodes))
+
+    def cells(routes):
+        draws = np.arange(len(table.codes)), table.slots > 0, mix(numbers.astype(np.uint64)), np.float64(0.4)
+        histogram = Histogram.merged(LeafSums(table, routes, sums, *draws).histograms(numbers))
+        return dict(zip(histogram.keys.tolist(), histogram.sums.T.tolist()))
+
+    for own in (trees, trees.given(1, 3)):
+        (together,), (alone,) = own.descend(table), own.descend(table, least_crowd=np.inf)
+        assert together.crowds and not alone.crowds
+        np.testing.assert_array_equal(together.look_up(numbers), alone.look_up(numbers))
+        np.testing.assert_array_equal(own.total(table), alone.look_up(own.values).sum(axis=0))
+        assert cells(together) == cells(alone)
